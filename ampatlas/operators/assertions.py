@@ -1,0 +1,47 @@
+"""Checks that stop a job before it hands on a wrong table."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from ampatlas.errors import DataQualityError
+
+
+def require_unique(key: Sequence[str], *tables: DataFrame) -> None:
+    """Fail if one of the tables holds a value of the key twice."""
+    keys = [table.selectExpr(f"{number} AS table_no", *key) for number, table in enumerate(tables)]
+    repeats = reduce(DataFrame.union, keys).groupBy("table_no", *key).count().where("count > 1")
+    example = repeats.orderBy(*key).first()
+    if example:
+        value = ", ".join(f"{name} = {example[name]!r}" for name in key)
+        raise DataQualityError(f"{value} occurs {example['count']} times")
+
+
+def require_filled(df: DataFrame, columns: Sequence[str], rows: int | None = None) -> None:
+    """Fail if one of the columns holds a null, or if the table does not have the expected number of rows."""
+    found, *filled = df.selectExpr("count(*)", *(f"count({name})" for name in columns)).first()
+    if rows is not None:
+        require_equal("rows", found, rows)
+    gaps = [f"{name} ({found - count})" for name, count in zip(columns, filled) if count < found]
+    if gaps:
+        raise DataQualityError(f"missing values in {', '.join(gaps)}")
+
+
+def require_equal(what: str, found, expected) -> None:
+    """Fail if two totals do not reconcile."""
+    if found != expected:
+        raise DataQualityError(f"{what}: found {found}, expected {expected}")
+
+
+def require_columns(name: str, found: StructType, declared: str) -> None:
+    """Fail unless the table has every declared column with its type."""
+    types = {field.name: field.dataType.simpleString() for field in found}
+    wrong = [
+        f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'missing')}"
+        for field in StructType.fromDDL(declared)
+        if types.get(field.name) != field.dataType.simpleString()
+    ]
+    if wrong:
+        raise DataQualityError(f"{name}: {'; '.join(wrong)}")

@@ -1,0 +1,65 @@
+"""Whole-table jobs on polygons: cleaning rings, merging outlines and finding interior points."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ampatlas.functions.geometry import SEGMENT, TIE_M, complete_vertices
+from ampatlas.operators import shapes
+from ampatlas.operators.ranking import first_per_group
+
+# Scan lines run at the golden section between two vertex heights, where a symmetric ring does not cross itself.
+_SCAN_FRACTION = 0.3819660112501051
+
+
+def clean_rings(polygons: DataFrame, *keep: str) -> DataFrame:
+    """One row per usable ring of ``geom``: closed, and without incomplete or repeated vertices.
+
+    A ring needs three distinct vertices, and a polygon goes with its outer ring. ``polygon_no`` and
+    ``ring_no`` are the places in the input, from 1.
+    """
+    usable = "size(array_distinct({})) >= 3".format
+    return (
+        polygons.selectExpr(*keep, "posexplode(geom) AS (polygon_no, rings)")
+        .selectExpr(*keep, "polygon_no", f"transform(rings, ring -> {complete_vertices('ring')}) AS rings")
+        .where(usable("get(rings, 0)"))
+        .selectExpr(*keep, "polygon_no", "posexplode(rings) AS (ring_no, ring)")
+        .where(usable("ring"))
+        .selectExpr("*", "filter(ring, (v, i) -> NOT v <=> get(ring, i - 1)) AS path")
+        .withColumn("ring", F.expr("if(path[0] = element_at(path, -1), path, array_append(path, path[0]))"))
+        .selectExpr(*keep, "polygon_no + 1 AS polygon_no", "ring_no + 1 AS ring_no", "size(ring) AS vertices", "ring")
+    )
+
+
+def dissolve(polygons: DataFrame, by: str) -> DataFrame:
+    """The outline of each group of polygons as undirected edges.
+
+    Neighbours share their border vertices, so an inner border occurs twice and cancels out.
+    """
+    rings = clean_rings(polygons, by).selectExpr(by, "array(array(slice(ring, 2, vertices))) AS geom")
+    return shapes.ring_edges(rings, by).groupBy(by, *SEGMENT).count().where("count % 2 = 1").drop("count")
+
+
+def interior_points(polygons: DataFrame, key: str) -> DataFrame:
+    """A point ``x``, ``y`` strictly inside each feature that encloses any area.
+
+    One horizontal line runs between every two vertex heights, so no part of a feature is missed and no vertex
+    is hit. Its crossings with the edges pair up into inside spans; the middle of the widest span is taken.
+    """
+    edges = shapes.sized_edges(polygons, key).repartition(key)
+    scan_lines = (
+        edges.selectExpr(key, "cell", "explode(array(y1, y2)) AS low")
+        .selectExpr("*", f"lead(low) OVER (PARTITION BY {key} ORDER BY low) AS high")
+        .selectExpr("*", f"low + (high - low) * {_SCAN_FRACTION}D AS y")
+        .where("y > low AND y < high")
+        .selectExpr(key, "floor(y / cell) AS cell_y", "y")
+    )
+    along_line = f"PARTITION BY {key}, y ORDER BY x"
+    spans = (
+        scan_lines.join(shapes.in_bands(edges).hint("merge"), [key, "cell_y"])
+        .where("(y1 > y) != (y2 > y)")
+        .selectExpr(key, "y", "x1 + (x2 - x1) * (y - y1) / (y2 - y1) AS x")
+        .selectExpr("*", f"row_number() OVER ({along_line}) AS place", f"lead(x) OVER ({along_line}) - x AS width")
+        .where(f"place % 2 = 1 AND width > {TIE_M}")
+    )
+    widest = first_per_group(spans, [key], [F.desc("width"), "y", "x"])
+    return widest.selectExpr(key, "x + width / 2 AS x", "y")

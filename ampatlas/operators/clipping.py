@@ -1,0 +1,110 @@
+"""Cut lines at polygon borders and find out which polygons each piece belongs to."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ampatlas.functions.geometry import LENGTH, SEGMENT, SQUARED_LENGTH, TIE_M, along, side
+from ampatlas.functions.numbers import double
+from ampatlas.operators import shapes
+from ampatlas.operators.containment import locate
+from ampatlas.operators.joins import cell_join, row_bytes, spread
+from ampatlas.sources.scratch import stage
+
+# A piece this close to an edge runs along it. Shorter pieces than twice this are rounding noise.
+_ON_EDGE_M = 1e-7
+_MIN_CELL_M = 100.0
+
+
+def _cut_positions() -> str:
+    """Where the border edge (bx1, by1)-(bx2, by2) meets the segment's line, as fractions of the segment.
+
+    An end that lies on the line cuts there, which also bounds every stretch that runs along the border.
+    """
+    sides = [side(f"bx{end}", f"by{end}") for end in (1, 2)]
+    spots = [f"{along(f'bx{end}', f'by{end}')} / {SQUARED_LENGTH}" for end in (1, 2)]
+    on_line = [f"abs({value}) <= {_ON_EDGE_M} * {LENGTH}" for value in sides]
+    crossing = f"{spots[0]} + ({spots[1]} - {spots[0]}) * try_divide({sides[0]}, {sides[0]} - {sides[1]})"
+    crosses = f"NOT ({on_line[0]} OR {on_line[1]}) AND ({sides[0]} > 0) != ({sides[1]} > 0)"
+    cases = zip([*on_line, crosses], [*spots, crossing])
+    return f"array({', '.join(f'if({condition}, {value}, NULL)' for condition, value in cases)})"
+
+
+def _point_at(fraction: str) -> tuple[str, str]:
+    return tuple(f"if({fraction} = 1, {axis}2, {axis}1 + ({fraction}) * ({axis}2 - {axis}1))" for axis in "xy")
+
+
+def split_lines(lines: DataFrame, line_key: str, polygons: DataFrame) -> DataFrame:
+    """Cut the segments near the polygons wherever they meet a border.
+
+    A piece is its segment's columns with the fractions ``start`` and ``stop``. No piece crosses a border, so
+    each one is wholly inside, outside or on the edge of every polygon.
+    """
+    edges = shapes.ring_edges(polygons)
+    count, length, west, east, south, north = edges.selectExpr(
+        "count(*)", f"sum({LENGTH})", "min(x1)", "max(x2)", "min(least(y1, y2))", "max(greatest(y1, y2))"
+    ).fillna(0.0).first()
+    cell = max(length / max(count, 1), _MIN_CELL_M)
+    segments = shapes.line_segments(spread(lines, line_key), line_key).where(
+        f"""{SQUARED_LENGTH} > 0
+        AND greatest(x1, x2) >= {double(west - 1)} AND least(x1, x2) <= {double(east + 1)}
+        AND greatest(y1, y2) >= {double(south - 1)} AND least(y1, y2) <= {double(north + 1)}"""
+    )
+
+    def gridded(df: DataFrame) -> DataFrame:
+        return shapes.in_cells(df.selectExpr("*", f"{double(cell)} AS cell"), TIE_M).drop("cell")
+
+    borders = gridded(edges).withColumnsRenamed({name: f"b{name}" for name in SEGMENT})
+    segment_key = [line_key, "line_no", "segment_no"]
+    cuts = (
+        cell_join(borders, gridded(segments), ["cell_x", "cell_y"], borders.count() * row_bytes(borders))
+        .selectExpr(*segment_key, f"explode({_cut_positions()}) AS cut")
+        .where("cut > 0 AND cut < 1")
+        .groupBy(*segment_key)
+        .agg(F.expr("sort_array(collect_set(cut)) AS cuts"))
+    )
+    return (
+        segments.join(stage(cuts), segment_key, "left")
+        .withColumn("cuts", F.expr("coalesce(cuts, array())"))
+        .selectExpr("*", "inline(arrays_zip(array(0D) || cuts, cuts || array(1D))) AS (start, stop)")
+        .selectExpr(*segment_key, *SEGMENT, "start", "stop", f"(stop - start) * {LENGTH} AS length_m")
+        .where(f"length_m > {2 * _ON_EDGE_M}")
+    )
+
+
+def _pieces_by_polygon(
+    lines: DataFrame, line_key: str, polygons: DataFrame, polygon_key: str, *carry: str
+) -> DataFrame:
+    """One row per piece and polygon that holds its midpoint, edges included."""
+    x, y = _point_at("(start + stop) / 2")
+    midpoints = split_lines(lines, line_key, polygons).selectExpr(
+        line_key, "line_no", "segment_no", "start", "length_m", f"{x} AS x", f"{y} AS y", *carry
+    )
+    return locate(midpoints, polygons, polygon_key, _ON_EDGE_M).drop("x", "y", "inside", "distance")
+
+
+def length_by_polygon(lines: DataFrame, line_key: str, polygons: DataFrame, polygon_key: str) -> DataFrame:
+    """``length_m`` of each line in each polygon it enters. A stretch on a shared border counts for both sides."""
+    pieces = _pieces_by_polygon(lines, line_key, polygons, polygon_key)
+    return pieces.groupBy(line_key, polygon_key).agg(F.sum("length_m").alias("length_m"))
+
+
+def clip_lines(lines: DataFrame, line_key: str, polygons: DataFrame, polygon_key: str) -> DataFrame:
+    """``length_m`` and ``geom`` of the part of each line in the union of the polygons.
+
+    A stretch on a border between two of them counts once, and pieces that follow each other form one line.
+    """
+    ends = [f"{value} AS {name}" for name, value in zip(SEGMENT, (*_point_at("start"), *_point_at("stop")))]
+    pieces = _pieces_by_polygon(lines, line_key, polygons, polygon_key, *ends).drop(polygon_key)
+    in_order = f"PARTITION BY {line_key} ORDER BY line_no, segment_no, start"
+    piece = "struct(line_no, segment_no, start, (x1 AS x, y1 AS y) AS head, (x2 AS x, y2 AS y) AS tail)"
+    return (
+        pieces.repartition(line_key)
+        .distinct()
+        .selectExpr("*", f"NOT (lag(array(x2, y2)) OVER ({in_order}) <=> array(x1, y1)) AS starts_part")
+        .selectExpr("*", f"count_if(starts_part) OVER ({in_order}) AS part_no")
+        .groupBy(line_key, "part_no")
+        .agg(F.expr("sum(length_m) AS length_m"), F.expr(f"sort_array(collect_list({piece})) AS pieces"))
+        .selectExpr("*", "array(pieces[0].head) || pieces.tail AS path")
+        .groupBy(line_key)
+        .agg(F.expr("sum(length_m) AS length_m"), F.expr("sort_array(collect_list((part_no, path))).path AS geom"))
+    )

@@ -1,0 +1,54 @@
+"""Join points to the polygons that hold them or lie near them."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ampatlas.functions.geometry import CROSSES_RAY, segment_distance
+from ampatlas.functions.numbers import double
+from ampatlas.operators import shapes
+from ampatlas.operators.joins import cell_join, fits_broadcast, row_bytes
+from ampatlas.operators.ranking import closest_per_group
+
+# Rays run east, so wide cells mean fewer copies of each edge.
+_ASPECT = 8
+
+
+def locate(points: DataFrame, polygons: DataFrame, key: str, reach: float) -> DataFrame:
+    """One row per point and polygon that holds it or has an edge within ``reach`` metres of it.
+
+    The rows of ``points`` must be distinct. They gain the polygon's ``key``; ``inside``, true if the point is
+    on no edge and a ray from it crosses the rings an odd number of times; and ``distance`` to the nearest
+    edge, which is only meaningful up to ``reach``. A point meets just the edges in its own band of the grid.
+    """
+    edges = shapes.west_of_edges(shapes.sized_edges(polygons, key, max(2 * reach, 1.0)), reach, _ASPECT)
+    edge_rows, cells = edges.selectExpr("count(*)", "collect_set(cell)").first()
+    probes = shapes.own_cell(shapes.on_levels(points, cells), _ASPECT)
+    edge_bytes, probe_bytes = edge_rows * row_bytes(edges), math.inf
+    if not fits_broadcast(points.sparkSession, edge_bytes):
+        probe_bytes = points.count() * len(cells) * row_bytes(probes)
+    pad = double(reach)
+    relevant = f"""x BETWEEN min_x - {pad} AND x2 + {pad}
+        AND y BETWEEN least(y1, y2) - {pad} AND greatest(y1, y2) + {pad}"""
+    return (
+        cell_join(probes, edges, shapes.CELL, probe_bytes, edge_bytes)
+        .where(relevant)
+        .groupBy(*points.columns, key)
+        .agg(F.expr(f"count_if({CROSSES_RAY}) AS crossings"), F.expr(f"min({segment_distance()}) AS distance"))
+        .selectExpr(*points.columns, key, "crossings % 2 = 1 AND distance > 0 AS inside", "distance")
+        .where(f"inside OR distance <= {pad}")
+    )
+
+
+def best_polygon(points: DataFrame, polygons: DataFrame, key: str, reach: float, edges_cover: bool) -> DataFrame:
+    """For each point the polygon that covers it or, failing that, the nearest one within ``reach``.
+
+    Ties go to the lowest ``key``, and points without any match are left out. ``edges_cover`` says whether a
+    point on an edge is ``covered``. ``distance`` is 0 for a covered point.
+    """
+    covered = "inside OR distance = 0" if edges_cover else "inside"
+    candidates = locate(points, polygons, key, reach).selectExpr(
+        *points.columns, key, f"{covered} AS covered", "if(inside, 0D, distance) AS distance"
+    )
+    return closest_per_group(candidates, points.columns, key, exact="covered")

@@ -1,0 +1,197 @@
+"""Moran's I with a permutation test (Moran 1950).
+
+A permutation is a keyed bijection of the station positions that can be evaluated for any single position. A
+task therefore tests one block of nearby stations under a batch of permutations without seeing the rest of
+the graph. The values reach it by broadcast while they are small enough, and by a join beyond that.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ampatlas.functions.numbers import double, stable_sum
+from ampatlas.operators.joins import fits_broadcast
+from ampatlas.operators.local_moran import pseudo_p_value, spatial_lag
+from ampatlas.operators.moments import Moments, moments
+from ampatlas.settings import DEFAULTS
+
+BLOCK_STATIONS = 4096
+_BATCH_PERMUTATIONS = 125
+_MIXING_STEPS = 6
+
+# A permutation that falls short of the observed I by less than this only differs by rounding.
+_ROUNDING = 1e-12
+
+
+@dataclass(frozen=True)
+class Shuffles:
+    """``count`` seeded permutations of the positions 0 to ``stations`` - 1."""
+
+    stations: int
+    count: int
+    seed: int
+
+    def batch(self, number: int) -> range:
+        return range(self.count)[number * _BATCH_PERMUTATIONS:][:_BATCH_PERMUTATIONS]
+
+    def apply(self, permutation: int, positions: np.ndarray) -> np.ndarray:
+        """A Feistel network with random tables; results past the last station are fed through it again."""
+        bits = max(3, ((self.stations - 1).bit_length() + 1) // 2)
+        sizes = (max(8, math.ceil(self.stations / 2**bits)), 2**bits)
+        random = np.random.default_rng([self.seed % 2**64, permutation])
+        rows = random.integers(sizes[0], size=(_MIXING_STEPS // 2, sizes[1]))
+        columns = random.integers(sizes[1], size=(_MIXING_STEPS // 2, sizes[0]))
+        wrapped = np.tile(np.arange(sizes[0]), 2)
+        result, pending = positions.copy(), np.arange(len(positions))
+        while len(pending):
+            row, column = result[pending] >> bits, result[pending] & (sizes[1] - 1)
+            for row_shift, column_mask in zip(rows, columns):
+                row = wrapped[row + row_shift[column]]
+                column ^= column_mask[row]
+            result[pending] = row << bits | column
+            pending = pending[result[pending] >= self.stations]
+        return result
+
+
+class _Block:
+    """Some stations and their links, renumbered into the ``slots`` that they and their neighbours occupy."""
+
+    def __init__(self, rows: pa.Table, shuffles: Shuffles):
+        links = rows.sort_by("position")["links"].combine_chunks().flatten().to_numpy()
+        slots, links = np.unique(links, return_inverse=True)
+        self.links = links.reshape(rows.num_rows, -1).T
+        self.permutations = shuffles.batch(rows["batch"][0].as_py())
+        self.sources = np.stack([shuffles.apply(number, slots) for number in self.permutations], axis=1)
+
+    def cross_products(self, values: np.ndarray) -> pa.Table:
+        """The block's part of I per permutation and indicator, from values by slot, permutation and indicator."""
+        own, *neighbours = self.links
+        lag = np.zeros_like(values[own])
+        for neighbour in neighbours:
+            lag += values[neighbour]
+        parts = np.einsum("spi,spi->pi", values[own], lag) / len(neighbours)
+        return pa.table({"permutation": np.array(self.permutations, np.int32), "parts": list(parts)})
+
+
+_PARTS = "permutation int, parts array<double>"
+
+
+def _parts_by_broadcast(blocks: DataFrame, values: DataFrame, shuffles: Shuffles) -> DataFrame:
+    ordered = values.toArrow().sort_by("source")["z"].combine_chunks()
+    shared = blocks.sparkSession.sparkContext.broadcast(ordered.flatten().to_numpy().reshape(len(ordered), -1))
+
+    def test_block(rows: pa.Table) -> pa.Table:
+        block = _Block(rows, shuffles)
+        return block.cross_products(shared.value[block.sources])
+
+    return blocks.groupBy("block", "batch").applyInArrow(test_block, _PARTS)
+
+
+def _parts_by_join(blocks: DataFrame, values: DataFrame, shuffles: Shuffles) -> DataFrame:
+    def request(rows: pa.Table) -> pa.Table:
+        sources = _Block(rows, shuffles).sources.ravel()
+        return rows.select(["block", "batch"]).slice(0, 1).append_column("sources", pa.array([sources]))
+
+    def test_block(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block(rows, shuffles)
+        found = answers.sort_by("place")["z"].combine_chunks().flatten().to_numpy()
+        return block.cross_products(found.reshape(*block.sources.shape, -1))
+
+    requests = blocks.groupBy("block", "batch").applyInArrow(request, "block bigint, batch int, sources array<bigint>")
+    answers = requests.selectExpr("block", "batch", "posexplode(sources) AS (place, source)")
+    answers = answers.join(values.hint("merge"), "source")
+    return blocks.groupBy("block", "batch").cogroup(answers.groupBy("block", "batch")).applyInArrow(test_block, _PARTS)
+
+
+def _simulate(graph: DataFrame, found: dict[str, Moments], shuffles: Shuffles, block_stations: int) -> DataFrame:
+    """``simulated`` values of I: one row per permutation and ``indicator``."""
+    spark = graph.sparkSession
+    scaled = (f"({name} - {double(mean)}) / {double(math.sqrt(squares))}" for name, (_, mean, squares) in found.items())
+    values = graph.selectExpr("position AS source", f"array({', '.join(scaled)}) AS z")
+    batches = math.ceil(shuffles.count / _BATCH_PERMUTATIONS)
+    tasks = max(spark.sparkContext.defaultParallelism, shuffles.stations // (64 * block_stations))
+    blocks = graph.selectExpr(
+        f"position div {block_stations} AS block",
+        f"explode(sequence(0, {batches - 1})) AS batch",
+        "position",
+        "array_prepend(neighbours.position, position) AS links",
+    ).repartition(tasks, "block", "batch")
+    small = fits_broadcast(spark, 8 * len(found) * shuffles.stations)
+    parts = (_parts_by_broadcast if small else _parts_by_join)(blocks, values, shuffles)
+    names = f"array({', '.join(map(repr, found))})"
+    return (
+        parts.selectExpr("permutation", f"inline(arrays_zip({names}, parts)) AS (indicator, part)")
+        .groupBy("indicator", "permutation")
+        .agg(F.expr(f"double({stable_sum('part')}) AS simulated"))
+    )
+
+
+def _observed(graph: DataFrame, found: dict[str, Moments]) -> DataFrame:
+    def moran_i(name: str, mean: float, squares: float) -> str:
+        term = f"try_divide(({name} - {double(mean)}) * {spatial_lag(name, mean)}, {double(squares)})"
+        return f"('{name}' AS indicator, count(*) AS stations, double({stable_sum(term)}) AS moran_i)"
+
+    results = ", ".join(moran_i(name, mean, squares) for name, (_, mean, squares) in found.items())
+    return graph.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
+
+
+def moran_index(graph: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``stations`` and ``moran_i`` per ``indicator``, without a test; null with under two distinct values.
+
+    ``graph`` is a stored result of ``nearest_neighbours`` that carries the columns.
+    """
+    return _observed(graph, moments(graph, columns))
+
+
+def global_moran(
+    graph: DataFrame,
+    columns: Sequence[str],
+    permutations: int = DEFAULTS.permutations,
+    seed: int = DEFAULTS.seed,
+    block_stations: int = BLOCK_STATIONS,
+) -> DataFrame:
+    """``moran_index`` with its ``expected_i``, and its ``z_score`` and ``p_value`` among shuffled values."""
+    found = moments(graph, columns)
+    varying = {name: moment for name, moment in found.items() if moment.squares}
+    results = _observed(graph, found)
+    if varying:
+        shuffles = Shuffles(found[columns[0]].count, permutations, seed)
+        simulated = _simulate(graph, varying, shuffles, block_stations).groupBy("indicator")
+        simulated = simulated.agg(F.expr("sort_array(collect_list(simulated)) AS simulated"))
+        results = results.join(simulated, "indicator", "left")
+    else:
+        results = results.selectExpr("*", "CAST(NULL AS array<double>) AS simulated")
+
+    def average(term: str) -> str:
+        return f"aggregate(simulated, 0D, (total, i) -> total + {term}) / {permutations}"
+
+    return (
+        results.selectExpr("*", f"{average('i')} AS centre")
+        .selectExpr(
+            "*",
+            f"sqrt({average('pow(i - centre, 2)')}) AS deviation",
+            f"array_size(filter(simulated, i -> i >= moran_i - {_ROUNDING})) AS at_least",
+        )
+        .selectExpr(
+            "indicator",
+            "stations",
+            "moran_i",
+            "if(moran_i IS NULL, NULL, try_divide(-1, stations - 1)) AS expected_i",
+            f"if(deviation > {_ROUNDING}, try_divide(moran_i - centre, deviation), NULL) AS z_score",
+            f"{pseudo_p_value('at_least', permutations)} AS p_value",
+        )
+    )
+
+
+def interpret(results: DataFrame, alpha: float = DEFAULTS.alpha) -> DataFrame:
+    """Add an ``interpretation`` of each test in words."""
+    direction = "CASE sign(moran_i) WHEN 1 THEN 'Positive' WHEN -1 THEN 'Negative' ELSE 'No' END"
+    finding = f"{direction} || ' spatial autocorrelation'"
+    return results.selectExpr(
+        "*", f"if(p_value < {double(alpha)}, {finding}, 'Not statistically significant') AS interpretation"
+    )

@@ -1,0 +1,136 @@
+"""K-means that gives the same clusters for the same rows, however they are ordered or partitioned.
+
+MLlib seeds its centres partition by partition, so its result changes with the layout, and every restart and
+every k costs its own series of scans. Here Spark first reduces the rows to the weighted means of a bounded
+number of grid cells. Restarts compete on that summary, and Lloyd's iteration then refines the winners on all
+rows, for every k in the same scan.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ampatlas.functions.numbers import double, stable_sum
+from ampatlas.settings import DEFAULTS
+
+MAX_CELLS = 2048
+_RESTARTS = 24
+_MAX_ITERATIONS = 100
+
+# The iteration ends once no more than this share of the rows would still change cluster.
+_SETTLED = 0.01
+
+
+@dataclass(frozen=True)
+class Partition:
+    """Rows belong to the nearest of the ``centres``, which are numbered by their cluster's rising mean."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    within_ss: float
+    total_ss: float
+
+
+def _squared_distances(features: Sequence[str], centres: np.ndarray) -> list[str]:
+    gaps = [[f"({name} - {double(value)})" for name, value in zip(features, centre)] for centre in centres]
+    return [" + ".join(f"{gap} * {gap}" for gap in centre) for centre in gaps]
+
+
+def nearest_centre(features: Sequence[str], centres: np.ndarray) -> str:
+    """The number of the centre nearest to a row, as an SQL expression."""
+    options = (f"({gap} AS gap, {number} AS no)" for number, gap in enumerate(_squared_distances(features, centres)))
+    return f"array_min(array({', '.join(options)})).no"
+
+
+def _summarise(df: DataFrame, features: Sequence[str], min_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The means and sizes of the occupied cells of a grid that has at most ``MAX_CELLS`` of them."""
+
+    def cells(width: float) -> list:
+        grid = df.groupBy(*(F.expr(f"floor({name} / {double(width)})") for name in features))
+        means = ", ".join(f"double({stable_sum(name)}) / count(*)" for name in features)
+        mixed = " OR ".join(f"min({name}) < max({name})" for name in features)
+        found = grid.agg(F.expr(f"array({means}) AS mean"), F.expr("count(*) AS size"), F.expr(f"{mixed} AS mixed"))
+        return sorted(found.select("mean", "size", "mixed").limit(MAX_CELLS + 1).collect())
+
+    summary = cells(width := 0.25)
+    while len(summary) < min_cells and any(cell.mixed for cell in summary) and width > 1e-12:
+        summary = cells(width := width / 8)
+    while len(summary) > MAX_CELLS:
+        summary = cells(width := width * 1.5)
+    return np.array([cell.mean for cell in summary]), np.array([cell.size for cell in summary], dtype=float)
+
+
+def _restart(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+    """One weighted k-means++ run on the summary (Arthur and Vassilvitskii 2007): its cost and its centres."""
+    centres, odds, gaps = np.empty((k, points.shape[1])), weights, np.inf
+    for number in range(k):
+        centres[number] = points[random.choice(len(points), p=odds / odds.sum())]
+        gaps = np.minimum(gaps, ((points - centres[number]) ** 2).sum(axis=1))
+        odds = weights * gaps
+    labels = None
+    for _ in range(_MAX_ITERATIONS):
+        previous, labels = labels, ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        if np.array_equal(labels, previous):
+            break
+        mass = np.bincount(labels, weights, k)[:, None]
+        sums = np.stack([np.bincount(labels, weights * axis, k) for axis in points.T], axis=1)
+        np.divide(sums, mass, out=centres, where=mass > 0)
+    return float(weights @ ((points - centres[labels]) ** 2).sum(axis=1)), centres
+
+
+def _scan(df: DataFrame, features: Sequence[str], centres: dict[int, np.ndarray], before: dict[int, Partition]) -> list:
+    """Per k and cluster: the rows, their feature sums and squares, and how many came from another cluster."""
+    choices = (
+        f"""({k} AS k, {nearest_centre(features, now)} AS cluster,
+            {nearest_centre(features, before[k].centres) if k in before else -1} AS former)"""
+        for k, now in centres.items()
+    )
+    terms = [*features, " + ".join(f"{name} * {name}" for name in features)]
+    sums = f"array({', '.join(f'double({stable_sum(term)})' for term in terms)}) AS sums"
+    clusters = df.selectExpr(*features, f"inline(array({', '.join(choices)}))").groupBy("k", "cluster")
+    totals = clusters.agg(F.expr("count(*) AS size"), F.expr(sums), F.expr("count_if(cluster != former) AS moved"))
+    return sorted(totals.collect())
+
+
+def _farthest_row(df: DataFrame, features: Sequence[str], centres: np.ndarray) -> np.ndarray:
+    gap = f"array_min(array({', '.join(_squared_distances(features, centres))}))"
+    return np.array(df.selectExpr(f"max(array({gap}, {', '.join(features)}))").first()[0][1:])
+
+
+def kmeans(
+    df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = DEFAULTS.seed
+) -> dict[int, Partition]:
+    """Partition a stored table by its standardised, non-null ``features`` into k non-empty clusters, for each k.
+
+    A k above the number of distinct feature vectors is lowered to that number; no rows give no partition.
+    """
+    points, weights = _summarise(df, features, min_cells=16 * max(ks))
+    centres = {}
+    for k in sorted({min(k, len(points)) for k in ks} - {0}):
+        random = np.random.default_rng([seed % 2**64, k])
+        centres[k] = min((_restart(points, weights, k, random) for _ in range(_RESTARTS)), key=lambda run: run[0])[1]
+
+    partitions: dict[int, Partition] = {}
+    for _ in range(_MAX_ITERATIONS):
+        if not centres:
+            break
+        totals = _scan(df, features, centres, partitions)
+        for k in list(centres):
+            clusters = [row for row in totals if row.k == k]
+            sizes, sums = np.array([row.size for row in clusters]), np.array([row.sums for row in clusters])
+            if sum(row.moved for row in clusters) <= _SETTLED * sizes.sum():
+                del centres[k]
+                continue
+            means, squares = sums[:, :-1] / sizes[:, None], sums[:, -1].sum()
+            if len(clusters) < k:
+                centres[k] = np.vstack([means, _farthest_row(df, features, means)])
+                continue
+            order = np.lexsort(means.T[::-1])
+            within_ss = max(squares - sizes @ (means**2).sum(axis=1), 0.0)
+            total_ss = squares - (sums[:, :-1].sum(axis=0) ** 2).sum() / sizes.sum()
+            partitions[k] = Partition(centres[k][order], sizes[order], float(within_ss), float(total_ss))
+            centres[k] = means[order]
+    return partitions

@@ -1,0 +1,110 @@
+"""Local Moran statistics with a conditional permutation test (Anselin 1995).
+
+The test replaces a station's k neighbours by k random other stations, many times. All stations share the same
+draws: a draw picks k stations and one spare, and a station that was picked itself swaps with the spare. So a
+draw gives one sum for nearly everybody, a station finds its place among the sorted sums by bisection, and
+only the few picked stations need a correction. The work per station hardly grows with the number of draws.
+"""
+
+import json
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ampatlas.functions.labels import NOT_SIGNIFICANT, QUADRANTS
+from ampatlas.functions.numbers import double
+from ampatlas.operators.moments import moments
+from ampatlas.settings import DEFAULTS
+
+# Sums of the same values in another order differ by less than this many standard deviations.
+_ROUNDING = 1e-10
+
+
+def pseudo_p_value(at_least: str, permutations: int) -> str:
+    """The p-value of the nearer tail, given how many permutations reached the observed statistic."""
+    return f"(least({at_least}, {permutations} - {at_least}) + 1) / {double(permutations + 1)}"
+
+
+def _draws(graph: DataFrame, stations: int, size: int, permutations: int, seed: int) -> DataFrame:
+    """For each draw, ``size`` distinct stations with their ``z``, the ``total`` of these and the ``spare`` one's.
+
+    Floyd's sampling algorithm, with hashes in place of random numbers so that a retried task draws the same.
+    """
+    pick = f"pmod(xxhash64({seed}L, id, top), top + 1)"
+    sample = f"""aggregate(sequence({stations - size}L, {stations - 1}L), CAST(array() AS array<bigint>),
+        (picked, top) -> array_append(picked, if(array_contains(picked, {pick}), top, {pick})))"""
+    picks = graph.sparkSession.range(permutations).selectExpr("id AS draw", f"explode({sample}) AS position")
+    return (
+        graph.join(F.broadcast(picks), "position")
+        .groupBy("draw")
+        .agg(F.expr("sort_array(collect_list((position, z))) AS picked"))
+        .selectExpr(
+            "picked",
+            "aggregate(picked.z, 0D, (total, z) -> total + z) AS total",
+            f"picked[int(pmod(xxhash64({seed}L, draw), {size}))].z AS spare",
+        )
+    )
+
+
+def _count_below(sums: list[float], limit: str) -> str:
+    """How many of the sums are less than ``limit``, by bisection."""
+    ordered = f"from_json('{json.dumps(sorted(sums))}', 'array<double>')"
+    steps = ", ".join(str(2**bit) for bit in reversed(range(len(sums).bit_length())))
+    return f"aggregate(array({steps}), 0, (n, step) -> if(get({ordered}, n + step - 1) < {limit}, n + step, n))"
+
+
+def _permutation_test(scored: DataFrame, stations: int, slack: float, permutations: int, seed: int) -> DataFrame:
+    """Add ``at_least``: in how many draws the station's statistic is at least the observed one."""
+    degree = scored.selectExpr("size(neighbours.position)").first()[0]
+    draws = _draws(scored, stations, degree + 1, permutations, seed)
+    sums = [row[0] for row in draws.selectExpr("total - spare").collect()]
+    swaps = (
+        draws.selectExpr("total - spare AS common", "total", "inline(picked)")
+        .groupBy("position")
+        .agg(F.expr("collect_list((common, total - z AS own)) AS swaps"))
+    )
+    correction = "aggregate(swaps, 0, (n, swap) -> n + int(swap.own < bar) - int(swap.common < bar))"
+    return (
+        scored.join(F.broadcast(swaps), "position", "left")
+        .selectExpr("*", f"spatial_lag * {degree} - sign(z) * {double(slack)} AS bar")
+        .selectExpr("*", f"{_count_below(sums, 'bar')} + coalesce({correction}, 0) AS below")
+        .selectExpr("*", f"if(z < 0, below, {permutations} - if(z > 0, below, 0)) AS at_least")
+    )
+
+
+def local_moran(
+    graph: DataFrame, column: str, permutations: int = DEFAULTS.permutations, seed: int = DEFAULTS.seed
+) -> DataFrame:
+    """Replace the graph columns by ``z``, ``spatial_lag``, ``local_i``, ``quadrant`` and ``p_value``.
+
+    ``graph`` is a stored result of ``nearest_neighbours`` that carries ``column``. With under two distinct
+    values the statistics are null. What is broadcast has at most ``permutations * (k + 1)`` rows.
+    """
+    stations, mean, squares = moments(graph, [column])[column]
+    own = [name for name in graph.columns if name not in ("position", "neighbours")]
+    if not squares:
+        blank = (f"double(NULL) AS {name}" for name in ("z", "spatial_lag", "local_i"))
+        return graph.selectExpr(*own, *blank, "int(NULL) AS quadrant", "double(NULL) AS p_value")
+    scored = graph.selectExpr("*", f"{column} - {double(mean)} AS z", f"{spatial_lag(column, mean)} AS spatial_lag")
+    slack = _ROUNDING * (squares / stations) ** 0.5
+    return _permutation_test(scored, stations, slack, permutations, seed).selectExpr(
+        *own,
+        "z",
+        "spatial_lag",
+        f"{stations - 1} * z * spatial_lag / {double(squares)} AS local_i",
+        "if(spatial_lag > 0, if(z > 0, 1, 2), if(z > 0, 4, 3)) AS quadrant",
+        f"{pseudo_p_value('at_least', permutations)} AS p_value",
+    )
+
+
+def spatial_lag(column: str, mean: float) -> str:
+    """The mean of the neighbours' values, each less the overall ``mean``."""
+    total = f"aggregate(neighbours.{column}, 0D, (total, value) -> total + (value - {double(mean)}))"
+    return f"try_divide({total}, size(neighbours.{column}))"
+
+
+def lisa_classes(statistics: DataFrame, alpha: float = DEFAULTS.alpha) -> DataFrame:
+    """Add ``significant`` and ``lisa_class``: the quadrant's name where the uncorrected p-value is below alpha."""
+    name = f"elt(quadrant, {', '.join(map(repr, QUADRANTS))})"
+    tested = statistics.selectExpr("*", f"coalesce(p_value < {double(alpha)}, false) AS significant")
+    return tested.selectExpr("*", f"if(significant, {name}, '{NOT_SIGNIFICANT}') AS lisa_class")

@@ -1,0 +1,43 @@
+"""Means and deviations that are the same to the last bit however the rows are partitioned."""
+
+import math
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ampatlas.functions.numbers import double, stable_sum
+
+
+class Moments(NamedTuple):
+    count: int
+    mean: float
+    squares: float
+    """The summed squared distance to the mean; exactly 0 with under two distinct values."""
+
+
+def moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
+    """The moments of each column's non-null values, in two scans."""
+    first = df.selectExpr(
+        *(f"(count({name}), {stable_sum(name)}, double(max({name})) - min({name}))" for name in columns)
+    ).first()
+    means = [float(total / count) if count else 0.0 for count, total, _ in first]
+    spans = [span or 0.0 for _, _, span in first]
+    scaled = [f"try_divide({name} - {double(mean)}, {double(span)})" for name, mean, span in zip(columns, means, spans)]
+    second = df.selectExpr(*(stable_sum(f"pow({value}, 2)") for value in scaled)).first()
+    return {
+        name: Moments(count, mean, float(squares or 0) * span**2)
+        for name, (count, _, _), mean, span, squares in zip(columns, first, means, spans, second)
+    }
+
+
+def standardise(df: DataFrame, scores: Mapping[str, str]) -> DataFrame:
+    """Add z-scores, given as ``{new column: SQL expression}``, by the sample deviation; 0 for a constant."""
+    found = moments(df, list(scores.values()))
+
+    def score(value: str) -> str:
+        count, mean, squares = found[value]
+        return f"({value} - {double(mean)}) / {double(math.sqrt(squares / (count - 1)))}" if squares else "0D"
+
+    return df.withColumns({name: F.expr(score(value)) for name, value in scores.items()})

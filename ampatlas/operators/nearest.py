@@ -1,0 +1,142 @@
+"""Exact nearest-neighbour searches without a distance limit.
+
+Both searches take two steps. Sorting along a space-filling curve puts some near partners next to each point;
+the distance to them is a ``reach`` within which the true answer must lie. Then each point looks at the few
+cells around it on the grid level that suits its reach. Cities get small cells and the countryside large
+ones, so the number of candidates per point does not grow with the density.
+"""
+
+from bisect import bisect_left
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ampatlas.functions.geometry import LENGTH, SEGMENT, TIE_M, distance, segment_distance, z_order
+from ampatlas.functions.numbers import double
+from ampatlas.operators import shapes
+from ampatlas.operators.joins import cell_join, row_bytes
+from ampatlas.operators.ranking import closest_per_group, first_per_group, rank_rows
+from ampatlas.sources.scratch import stage_observed
+
+_CURVE = ("z_coarse", "z_fine")
+
+# Farther than any two points of a map, for a run that is too short to give a bound.
+_EVERYWHERE = "1e12"
+
+
+def _with_reach(points: DataFrame, bound: str, min_cell: float = 0.0) -> DataFrame:
+    """Add the ``reach``, which leaves room for ties, and the grid level to search."""
+    padded = points.selectExpr("*", f"({bound}) + {2 * TIE_M} AS reach")
+    return padded.selectExpr("*", f"{shapes.grid_level(f'greatest(reach, {double(min_cell)})')} AS cell")
+
+
+def _pairs_in_reach(searchers: DataFrame, searcher_rows: int, targets: DataFrame, measure: str) -> DataFrame:
+    probes = shapes.cells_in_reach(searchers)
+    pairs = cell_join(probes, targets, shapes.CELL, 9 * searcher_rows * row_bytes(probes))
+    return pairs.selectExpr("*", f"{measure} AS distance").where("distance <= reach")
+
+
+def nearest_neighbours(points: DataFrame, key: str, k: int, carry: Sequence[str] = ()) -> DataFrame:
+    """Add to each point its ``position`` along the curve, from 0, and its ``k`` nearest other points.
+
+    ``neighbours`` is an array ordered by distance, then ``key``. Its elements hold ``distance``, ``key``,
+    ``position`` and the ``carry`` columns, so that statistics over neighbours need no further join.
+    """
+    numbered = rank_rows(points.selectExpr("*", *z_order()), [*_CURVE, "x", "y", key])
+    frame = f"PARTITION BY run ORDER BY rank ROWS BETWEEN {k} PRECEDING AND {k} FOLLOWING"
+    numbered = numbered.selectExpr("*", "rank - 1 AS position", f"collect_list((x, y)) OVER ({frame}) AS nearby")
+    kth = f"get(sort_array(transform(nearby, p -> {distance('x', 'y', 'p.x', 'p.y')})), {k})"
+    bounded, seen = stage_observed(
+        _with_reach(numbered, f"coalesce({kth}, {_EVERYWHERE})").drop(*_CURVE, "run", "rank", "nearby"),
+        cells="collect_set(cell)",
+        stacked=f"any(reach <= {2 * TIE_M})",
+    )
+
+    # Of many points on one spot, only the first k + 1 by key can be anybody's neighbour.
+    eligible = first_per_group(bounded, ["x", "y"], [key], k + 1) if seen["stacked"] else bounded
+    fields = [key, "position", *carry]
+    targets = shapes.own_cell(shapes.on_levels(eligible.drop("cell"), seen["cells"]))
+    targets = targets.selectExpr(*shapes.CELL, *(f"{name} AS other_{name}" for name in ["x", "y", *fields]))
+    searchers = bounded.selectExpr("position", "x", "y", "reach", "cell")
+    pairs = _pairs_in_reach(searchers, seen["rows"], targets, distance("x", "y", "other_x", "other_y"))
+
+    kept = first_per_group(pairs.where("position != other_position"), ["position"], ["distance", f"other_{key}"], k)
+    neighbour = f"struct(distance, {', '.join(f'other_{name} AS {name}' for name in fields)})"
+    lists = kept.groupBy("position").agg(F.expr(f"sort_array(collect_list({neighbour})) AS neighbours"))
+    return bounded.join(lists, "position", "left").selectExpr(
+        *points.columns, "position", "coalesce(neighbours, array()) AS neighbours"
+    )
+
+
+def first_neighbours(graph: DataFrame, k: int) -> DataFrame:
+    """The graph for a smaller ``k``, which needs no new search."""
+    return graph.withColumn("neighbours", F.slice("neighbours", 1, k))
+
+
+def spatial_weights(graph: DataFrame, key: str) -> DataFrame:
+    """The graph as one row per link, with weights that add up to 1 for each point."""
+    links = graph.selectExpr(key, "size(neighbours) AS degree", "posexplode(neighbours) AS (place, other)")
+    return links.selectExpr(
+        key,
+        f"other.{key} AS neighbour_id",
+        "place + 1 AS neighbour_rank",
+        "other.distance AS distance_m",
+        "1 / degree AS weight",
+    )
+
+
+def _bound_by_vertices(points: DataFrame, segments: DataFrame, min_cell: float) -> tuple[DataFrame, dict]:
+    """Give each point a reach: the distance to the nearer of the line vertices before and after it on the curve."""
+    vertices = segments.selectExpr("x1 AS x", "y1 AS y", "(x1 AS x, y1 AS y) AS vertex")
+    both = points.unionByName(vertices, allowMissingColumns=True).selectExpr("*", *z_order())
+    in_run = f"PARTITION BY run ORDER BY {', '.join(_CURVE)}"
+    beside = (
+        both.repartitionByRange(*_CURVE)
+        .selectExpr("*", "spark_partition_id() AS run")
+        .selectExpr(
+            "*",
+            f"lag(vertex) IGNORE NULLS OVER ({in_run}) AS before",
+            f"lead(vertex) IGNORE NULLS OVER ({in_run}) AS after",
+        )
+        .where("vertex IS NULL OR before IS NULL OR after IS NULL")
+    )
+
+    def bounded(df: DataFrame) -> tuple[DataFrame, dict]:
+        bound = f"least({distance('x', 'y', 'before.x', 'before.y')}, {distance('x', 'y', 'after.x', 'after.y')})"
+        return stage_observed(
+            _with_reach(df, bound, min_cell),
+            cells="collect_set(if(vertex IS NULL, cell, NULL))",
+            bare_runs="collect_set(if(vertex IS NULL AND reach IS NULL, run, NULL))",
+        )
+
+    staged, seen = bounded(beside)
+    if seen["bare_runs"]:
+        staged, seen = bounded(_borrow_vertices(staged.drop("reach", "cell"), seen["bare_runs"]))
+    return staged.where("vertex IS NULL").selectExpr(*points.columns, "reach", "cell"), seen
+
+
+def _borrow_vertices(beside: DataFrame, bare_runs: list[int]) -> DataFrame:
+    """Lend each run that has no vertex the closest ones of the other runs, of which each offers its two ends."""
+    ends = beside.where("vertex IS NOT NULL").orderBy("run", *_CURVE).select("run", "vertex").collect()
+    places = {run: bisect_left(ends, run, key=lambda end: end.run) for run in bare_runs}
+    loans = [(run, ends[max(at - 1, 0)].vertex, ends[min(at, len(ends) - 1)].vertex) for run, at in places.items()]
+    point = beside.schema["vertex"].dataType.simpleString()
+    loans = beside.sparkSession.createDataFrame(loans, f"run int, lent_before {point}, lent_after {point}")
+    filled = {side: F.coalesce(side, f"lent_{side}") for side in ("before", "after")}
+    return beside.join(F.broadcast(loans), "run", "left").withColumns(filled)
+
+
+def nearest_line(points: DataFrame, lines: DataFrame, key: str) -> DataFrame:
+    """Add to each of the distinct ``points`` the ``key`` of the nearest line and the ``distance`` to it.
+
+    Distances within a micrometre tie, and the lowest key wins. Without any segment the result is empty.
+    """
+    segments = shapes.line_segments(shapes.distinct_shapes(lines, key), key).selectExpr(key, *SEGMENT)
+    segments, network = stage_observed(segments, mean_length=f"avg({LENGTH})")
+    if not network["rows"]:
+        return points.unionByName(lines.selectExpr(key, "0D AS distance"), allowMissingColumns=True).limit(0)
+    searchers, seen = _bound_by_vertices(points, segments, min_cell=network["mean_length"] / 2)
+    targets = shapes.in_cells(shapes.on_levels(segments, seen["cells"]), TIE_M)
+    pairs = _pairs_in_reach(searchers, seen["rows"], targets, segment_distance())
+    return closest_per_group(pairs.selectExpr(*points.columns, key, "distance"), points.columns, key)

@@ -1,0 +1,102 @@
+"""Exact quantiles per group, however large a group is.
+
+Spark's ``percentile`` gathers a group's values in one task. Here a group with more than ``MAX_VALUES`` rows
+is first narrowed: a quantile sketch, whose rank error is guaranteed, gives a bracket that must hold the
+answer. Values outside the bracket are only counted, and the few inside it are sorted.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ampatlas.functions.numbers import double
+from ampatlas.sources.scratch import stage, stage_observed
+
+MAX_VALUES = 1_000_000
+
+# A pass cuts the bracket into slices of equal rank and keeps at most _KEPT_SLICES of them.
+_SLICES = 500
+_KEPT_SLICES = 5
+
+Wanted = Mapping[str, tuple[str, float]]
+
+
+def _with_brackets(df: DataFrame, brackets: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    if not keys:
+        bounds = brackets.first().asDict()
+        return df.withColumns({name: F.lit(value).cast("double") for name, value in bounds.items()})
+    theirs = {key: f"_group_{key}" for key in keys}
+    same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
+    return df.join(brackets.withColumnsRenamed(theirs), same_group, how).drop(*theirs.values())
+
+
+def _split(name: str, column: str, fraction: float) -> tuple[str, str]:
+    """A row's value if it is strictly inside the bracket, and the quantile's position among such values."""
+    value = f"double({column})"
+    at_or_below, at_or_above = f"{value} <= {name}_low", f"{value} >= {name}_high"
+    position = f"{double(fraction)} * (count({column}) - 1) - count_if({at_or_below})"
+    return f"if({at_or_below} OR {at_or_above}, NULL, {value})", position
+
+
+def _narrow(df: DataFrame, brackets: DataFrame, keys: Sequence[str], wanted: Wanted) -> DataFrame:
+    """Shrink every bracket to the slices around its quantile, with one slice of margin on either side."""
+    fractions = f"from_json('{[cut / _SLICES for cut in range(_SLICES + 1)]}', 'array<double>')"
+    aggregates, bounds = [], []
+    for name, spec in wanted.items():
+        inside, position = _split(name, *spec)
+        aggregates += [
+            f"percentile_approx({inside}, {fractions}, {4 * _SLICES}) AS {name}_cuts",
+            f"count({inside}) AS {name}_inside",
+            f"{position} AS {name}_at",
+            f"first({name}_low) AS {name}_low",
+            f"first({name}_high) AS {name}_high",
+        ]
+        first = f"floor(try_divide(floor({name}_at) * {_SLICES}, {name}_inside)) - 1"
+        last = f"ceil(try_divide((ceil({name}_at) + 1) * {_SLICES}, {name}_inside)) + 1"
+        bounds += [
+            f"coalesce(get({name}_cuts, try_cast(least({first}, {_SLICES}) AS int)), {name}_low) AS {name}_low",
+            f"coalesce(get({name}_cuts, try_cast(greatest({last}, 0) AS int)), {name}_high) AS {name}_high",
+        ]
+    sketched = _with_brackets(df, brackets, keys, "inner").groupBy(*keys).agg(*map(F.expr, aggregates))
+    return stage(sketched.selectExpr(*keys, *bounds))
+
+
+def _bracketed(df: DataFrame, keys: Sequence[str], wanted: Wanted, max_values: int) -> DataFrame:
+    """Add bounds, null where a side is open, that leave no group more than ``max_values`` values inside."""
+    unbounded = [f"double(NULL) AS {name}_{end}" for name in wanted for end in ("low", "high")]
+    if df.count() <= max_values:
+        return df.selectExpr("*", *unbounded)
+    large = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {max_values}")
+    large, seen = stage_observed(large, largest="max(_rows)")
+    if not seen["rows"]:
+        return df.selectExpr("*", *unbounded)
+    brackets, inside = large.selectExpr(*keys, *unbounded), seen["largest"]
+    while inside > max_values:
+        brackets = _narrow(df, brackets, keys, wanted)
+        inside = inside * _KEPT_SLICES / _SLICES
+    return _with_brackets(df, brackets, keys, "left")
+
+
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], wanted: Wanted, also: Sequence[str] = (), max_values: int = MAX_VALUES
+) -> DataFrame:
+    """One row per group with the ``wanted`` quantiles, given as ``{name: (column, fraction)}``.
+
+    A quantile is interpolated at ``fraction * (n - 1)`` of the group's n sorted non-null values. ``also``
+    lists further SQL aggregates for the same pass. ``df`` is scanned more than once and should be stored.
+    """
+    aggregates, results = list(also), {}
+    for name, spec in wanted.items():
+        inside, position = _split(name, *spec)
+        aggregates.append(
+            f"""named_struct('sorted', sort_array(collect_list({inside})), 'at', {position},
+                'low', first({name}_low), 'high', first({name}_high)) AS {name}"""
+        )
+        lower, upper = (
+            f"if({index} < 0, {name}.low, coalesce(get({name}.sorted, try_cast({index} AS int)), {name}.high))"
+            for index in (f"floor({name}.at)", f"ceil({name}.at)")
+        )
+        results[name] = F.expr(f"{lower} + ({name}.at - floor({name}.at)) * ({upper} - {lower})")
+    grouped = _bracketed(df, keys, wanted, max_values).groupBy(*keys)
+    return grouped.agg(*map(F.expr, aggregates)).withColumns(results)

@@ -1,0 +1,119 @@
+"""Take lines and polygons apart into one row per segment, and lay segments on grids.
+
+Spatial joins here are equi-joins on grid cells followed by an exact test (Patel and DeWitt 1996). Working
+on single segments means that no geometry is ever copied whole, however many vertices or partners it has.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ampatlas.functions.geometry import bounding_box, complete_vertices, join_parts
+from ampatlas.functions.numbers import double
+
+# A grid cell: its side in metres, its column and its row.
+CELL = ("cell", "cell_x", "cell_y")
+
+_ENDS = ("a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
+
+
+def grid_level(size: str) -> str:
+    """The least power of four that is at least ``size``. Few such cell sizes span any range of scales."""
+    return f"pow(4, ceil(log(4, {size})))"
+
+
+def on_levels(df: DataFrame, cells: list[float]) -> DataFrame:
+    """One copy of each row per grid level in use, with its ``cell`` size."""
+    return df.selectExpr("*", f"explode(CAST(array({', '.join(map(double, cells))}) AS array<double>)) AS cell")
+
+
+def _indexes(low: str, high: str, size: str = "cell") -> str:
+    return f"explode(sequence(floor(({low}) / ({size})), floor(({high}) / ({size}))))"
+
+
+def distinct_shapes(features: DataFrame, key: str) -> DataFrame:
+    """Each geometry once, under its lowest key. Copies cannot win a search that breaks ties by key."""
+    return features.where("geom IS NOT NULL").groupBy("geom").agg(F.min(key).alias(key))
+
+
+def line_segments(lines: DataFrame, *keep: str) -> DataFrame:
+    """The segments of the lines in ``geom``, numbered by ``line_no`` and ``segment_no``."""
+    pairs = "arrays_zip(slice(path, 1, size(path) - 1), slice(path, 2, size(path)))"
+    return (
+        lines.selectExpr(*keep, "posexplode(geom) AS (line_no, path)")
+        .selectExpr(*keep, "line_no", f"{complete_vertices('path')} AS path")
+        .selectExpr(*keep, "line_no", f"posexplode(if(size(path) > 1, {pairs}, NULL)) AS (segment_no, ends)")
+        .selectExpr(*keep, "line_no", "segment_no", "ends.`0` AS a", "ends.`1` AS b")
+        .selectExpr(*keep, "line_no", "segment_no", *_ENDS)
+    )
+
+
+def ring_edges(polygons: DataFrame, *keep: str) -> DataFrame:
+    """The edges of the rings in ``geom``, each ring taken as closed.
+
+    The lesser end comes first, so that two neighbours compute exactly the same for the border they share.
+    """
+    return (
+        polygons.selectExpr(*keep, f"explode({join_parts('geom')}) AS ring")
+        .selectExpr(*keep, f"{complete_vertices('ring')} AS ring")
+        .selectExpr(*keep, "inline(arrays_zip(ring, slice(ring, 2, size(ring)) || slice(ring, 1, 1))) AS (p, q)")
+        .selectExpr(*keep, "least(p, q) AS a", "greatest(p, q) AS b")
+        .selectExpr(*keep, *_ENDS)
+    )
+
+
+def sized_edges(polygons: DataFrame, key: str, min_cell: float = 1.0) -> DataFrame:
+    """Ring edges with their feature's ``min_x`` and a ``cell`` size that suits the feature.
+
+    A feature of n vertices is about the square root of n cells high, be it a car park or a county.
+    """
+    vertices = complete_vertices(join_parts(join_parts("geom")))
+    height = "greatest(max_x - min_x, max_y - min_y) / sqrt(greatest(size(vertices), 1))"
+    sized = (
+        polygons.selectExpr(key, "geom", f"{vertices} AS vertices")
+        .selectExpr("*", *bounding_box("vertices"))
+        .selectExpr(key, "geom", f"struct(min_x, {grid_level(f'greatest({height}, {min_cell})')} AS cell) AS grid")
+    )
+    # Unpacking with a generator keeps later filters from being pushed down into the arithmetic above.
+    return ring_edges(sized.selectExpr(key, "geom", "inline(array(grid))"), key, "min_x", "cell")
+
+
+def in_bands(segments: DataFrame, margin: float = 0.0) -> DataFrame:
+    """One row per segment and grid row ``cell_y`` that comes within ``margin`` of it."""
+    rows = _indexes(f"least(y1, y2) - {double(margin)}", f"greatest(y1, y2) + {double(margin)}")
+    return segments.selectExpr("*", f"{rows} AS cell_y")
+
+
+def in_cells(segments: DataFrame, margin: float) -> DataFrame:
+    """One row per segment and grid cell that comes within ``margin`` of it.
+
+    The segment is followed column by column, so a long diagonal does not fill its whole bounding box.
+    """
+    pad = double(margin)
+    columns = _indexes(f"least(x1, x2) - {pad}", f"greatest(x1, x2) + {pad}")
+
+    def height(x: str, if_vertical: int) -> str:
+        return f"y1 + (y2 - y1) * least(1, greatest(0, coalesce(try_divide({x} - x1, x2 - x1), {if_vertical})))"
+
+    heights = f"{height(f'cell_x * cell - {pad}', 0)}, {height(f'(cell_x + 1) * cell + {pad}', 1)}"
+    rows = _indexes(f"least({heights}) - {pad}", f"greatest({heights}) + {pad}")
+    return segments.selectExpr("*", f"{columns} AS cell_x").selectExpr("*", f"{rows} AS cell_y")
+
+
+def west_of_edges(edges: DataFrame, margin: float, aspect: int) -> DataFrame:
+    """One row per sized edge and cell from which a ray to the east may meet it or pass within ``margin``.
+
+    Cells are ``aspect`` times as wide as high, and stop at the feature's western end.
+    """
+    columns = _indexes(f"min_x - {double(margin)}", f"x2 + {double(margin)}", f"{aspect} * cell")
+    return in_bands(edges, margin).selectExpr("*", f"{columns} AS cell_x")
+
+
+def own_cell(points: DataFrame, aspect: int = 1) -> DataFrame:
+    """Add the column and row of the cell that holds each point."""
+    return points.selectExpr("*", f"floor(x / ({aspect} * cell)) AS cell_x", "floor(y / cell) AS cell_y")
+
+
+def cells_in_reach(points: DataFrame) -> DataFrame:
+    """One row per point and cell within its ``reach``: at most nine, as a cell is no smaller than the reach."""
+    columns, rows = (_indexes(f"{axis} - reach", f"{axis} + reach") for axis in "xy")
+    return points.selectExpr("*", f"{columns} AS cell_x").selectExpr("*", f"{rows} AS cell_y")

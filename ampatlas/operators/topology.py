@@ -1,0 +1,148 @@
+"""Rebuild self-crossing and overlapping rings as valid polygons.
+
+The ground that a feature covers is defined by the even-odd rule, as in every point-in-polygon test here. The
+repair keeps that ground exactly: edges are split where they meet, pieces that come in pairs cancel, the rest
+is directed with the inside on its left, and the directed pieces are linked up into simple rings.
+"""
+
+import math
+from collections import defaultdict
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ampatlas.functions.geometry import CROSSES_RAY, SEGMENT, SQUARED_LENGTH, along, segment_distance
+from ampatlas.operators import shapes
+from ampatlas.sources.scratch import stage
+from ampatlas.sources.tables import POLYGONS
+
+# Computed crossings snap to this grid, about a micrometre, so that three edges through one point share a node.
+_NODE_GRID = 2.0**-20
+_ON_EDGE_M = 1e-9
+
+Point = tuple[float, float]
+
+
+def _odd_edges(edges: DataFrame, key: str) -> DataFrame:
+    counted = edges.where(f"{SQUARED_LENGTH} > 0").groupBy(key, "cell", *SEGMENT).count()
+    return counted.where("count % 2 = 1").drop("count")
+
+
+def _nodes(edges: DataFrame, key: str) -> DataFrame:
+    """Each edge with every point ``x``, ``y`` at which an edge of the same feature, or itself, ends or crosses."""
+    gridded = shapes.in_cells(edges.withColumn("cell", F.expr("cell / 8")), _ON_EDGE_M)
+    others = gridded.selectExpr(key, "cell_x", "cell_y", f"({', '.join(SEGMENT)}) AS other")
+    # Both edges of a crossing compute it from the same ordered pair, and so get the same node.
+    turn = "(({0}.x2 - {0}.x1) * ({1}.y{2} - {0}.y1) - ({0}.y2 - {0}.y1) * ({1}.x{2} - {0}.x1))".format
+    crosses = f"{turn('p', 'q', 1)} * {turn('p', 'q', 2)} < 0 AND {turn('q', 'p', 1)} * {turn('q', 'p', 2)} < 0"
+    fraction = f"try_divide({turn('q', 'p', 1)}, {turn('q', 'p', 1)} - {turn('q', 'p', 2)})"
+    crossing = ", ".join(
+        f"rint((p.{axis}1 + {fraction} * (p.{axis}2 - p.{axis}1)) / {_NODE_GRID}) * {_NODE_GRID} AS {axis}"
+        for axis in "xy"
+    )
+    touches = [f"{segment_distance(f'other.x{end}', f'other.y{end}')} <= {_ON_EDGE_M}" for end in (1, 2)]
+    return (
+        gridded.join(others.hint("merge"), [key, "cell_x", "cell_y"])
+        .where("other.x1 <= x2 + 1 AND x1 <= other.x2 + 1")
+        .selectExpr("*", f"({', '.join(SEGMENT)}) AS own")
+        .selectExpr("*", "least(own, other) AS p", "greatest(own, other) AS q")
+        .selectExpr(
+            key,
+            "cell * 8 AS cell",
+            *SEGMENT,
+            f"""inline(array(
+                if({touches[0]}, (other.x1 AS x, other.y1 AS y), NULL),
+                if({touches[1]}, (other.x2 AS x, other.y2 AS y), NULL),
+                if({crosses}, ({crossing}), NULL)))""",
+        )
+        .where("x IS NOT NULL")
+    )
+
+
+def _split_at_nodes(edges: DataFrame, key: str) -> DataFrame:
+    on_edge = f"PARTITION BY {key}, {', '.join(SEGMENT)} ORDER BY {along('x', 'y')}, x, y"
+    return (
+        _nodes(edges, key)
+        .selectExpr(key, "cell", "(x, y) AS p", f"lead((x, y)) OVER ({on_edge}) AS q")
+        .where("q IS NOT NULL")
+        .selectExpr(key, "cell", "least(p, q) AS a", "greatest(p, q) AS b")
+        .selectExpr(key, "cell", "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
+    )
+
+
+def _inside_on_left(pieces: DataFrame, key: str) -> DataFrame:
+    """Direct each piece by casting a ray from its middle.
+
+    An odd number of crossings puts the inside east of the piece, or north of it if the piece is horizontal.
+    """
+    middles = pieces.selectExpr(key, "cell", f"({', '.join(SEGMENT)}) AS own", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y")
+    return (
+        middles.selectExpr(key, "own", "x", "y", "floor(y / cell) AS cell_y")
+        .join(shapes.in_bands(pieces).hint("merge"), [key, "cell_y"])
+        .groupBy(key, "own")
+        .agg(F.expr(f"count_if({CROSSES_RAY} AND own != ({', '.join(SEGMENT)})) % 2 = 1 AS odd"))
+        .selectExpr(key, "own.*", "odd = (own.y2 <= own.y1) AS forward")
+    )
+
+
+def _simple_rings(links: list[tuple[Point, Point]]) -> list[list[Point]]:
+    """Follow the links, always taking the sharpest left turn, and close a ring whenever a node comes again."""
+    leaving = defaultdict(list)
+    for tail, head in sorted(links):
+        leaving[tail].append(head)
+
+    def bearing(origin: Point, target: Point) -> float:
+        return math.atan2(target[1] - origin[1], target[0] - origin[0])
+
+    rings, unused = [], set(links)
+    for tail, head in sorted(links):
+        path, place = [tail], {tail: 0}
+        while (tail, head) in unused:
+            unused.remove((tail, head))
+            if head in place:
+                rings.append([*path[place[head]:], head])
+                while path[-1] != head:
+                    del place[path.pop()]
+            else:
+                place[head] = len(path)
+                path.append(head)
+            turns = [((bearing(head, tail) - bearing(head, node)) % math.tau, node) for node in leaving[head]]
+            tail, head = head, min(turns, default=(0, None))[1]
+    return rings
+
+
+def _signed_area(ring: np.ndarray) -> float:
+    x, y = (ring - ring[0]).T
+    return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
+
+
+def _encloses(ring: np.ndarray, point: np.ndarray) -> bool:
+    (x1, y1), (x2, y2) = (ring[:-1] - point).T, (ring[1:] - point).T
+    return bool(np.count_nonzero(((y1 > 0) != (y2 > 0)) & ((x1 * y2 > x2 * y1) == (y2 > y1))) % 2)
+
+
+def _assemble(pieces: pd.DataFrame) -> pd.DataFrame:
+    """Turn one feature's directed pieces into polygons: each hole goes to the smallest shell around it."""
+    ends = zip(zip(pieces.x1, pieces.y1), zip(pieces.x2, pieces.y2), pieces.forward)
+    rings = [np.array(ring) for ring in _simple_rings([(a, b) if forward else (b, a) for a, b, forward in ends])]
+    rings.sort(key=_signed_area)
+    polygons = [[ring] for ring in rings if _signed_area(ring) > 0]
+    for hole in (ring for ring in rings if _signed_area(ring) < 0):
+        probe = (hole[0] + hole[1]) / 2
+        next((polygon for polygon in polygons if _encloses(polygon[0], probe)), []).append(hole)
+    geom = [[[{"x": x, "y": y} for x, y in ring] for ring in polygon] for polygon in reversed(polygons)]
+    return pd.DataFrame([(pieces.iloc[0, 0], sum(map(_signed_area, rings)), geom)])
+
+
+def make_valid(polygons: DataFrame, key: str) -> DataFrame:
+    """``area_m2`` and a valid ``geom`` for each feature that encloses any area.
+
+    Rings are simple and closed and meet only at nodes; outer rings run anticlockwise and holes clockwise.
+    Only the final linking sees a whole feature at once, as the input row did.
+    """
+    edges = stage(_odd_edges(shapes.sized_edges(polygons, key), key))
+    pieces = _inside_on_left(stage(_odd_edges(_split_at_nodes(edges, key), key)), key)
+    key_type = polygons.schema[key].dataType.simpleString()
+    return pieces.groupBy(key).applyInPandas(_assemble, f"{key} {key_type}, area_m2 double, geom {POLYGONS}")

@@ -1,0 +1,49 @@
+"""Small-file access through Hadoop's file system layer, so that paths may be local, HDFS or an object store."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that the session can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """The entries of the folder or of one of its subfolders; none if it does not exist."""
+        if not self.has(subfolder):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._child(subfolder)))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a new file that readers see whole or not at all."""
+        pending = self._child(f"{name}.pending")
+        stream = self._fs.create(pending, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._fs.rename(pending, self._child(name)):
+            raise OSError(f"could not publish {self.path}/{name}")
+
+    def create_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self.has(""):
+            raise FileExistsError(self.path)
+        self._fs.mkdirs(self._child(""))
+        self._fs.deleteOnExit(self._child(""))

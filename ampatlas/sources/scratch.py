@@ -1,0 +1,54 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A staged table cuts the lineage, survives the loss of any executor and gives later steps column pruning and
+true sizes. Each application works in a new folder of its own, which goes away when the application ends.
+"""
+
+import tempfile
+import threading
+from pathlib import Path
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from ampatlas.sources.folders import Folder
+
+_application_folders: dict[str, str] = {}
+_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing has used yet."""
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _application_folders:
+            folder = Folder(spark, f"{shared_folder(spark)}/ampatlas-{uuid4().hex}")
+            folder.create_temporary()
+            _application_folders[application] = folder.path
+    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and return it as a scan of the written rows."""
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stage_observed(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Stage ``df`` and, in the same pass, compute its number of ``rows`` and the named SQL aggregates."""
+    observation = Observation()
+    metrics = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **aggregates}.items()]
+    staged = stage(df.observe(observation, *metrics))
+    return staged, observation.get

@@ -1,0 +1,119 @@
+"""Result tables that are replaced in one step and never deleted.
+
+Spark's overwrite mode first removes what is there, so a stop halfway loses the old rows and a table cannot
+be rewritten from itself. Here every write goes to a new ``version=N`` folder. A small commit file, written
+last, lists the folders that make up the table; a write that did not get that far is never read.
+"""
+
+import json
+from collections.abc import Iterable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ampatlas.functions.projection import SRID
+from ampatlas.operators.assertions import require_unique
+from ampatlas.sources.folders import Folder
+
+_COMMIT = "_commit.json"
+
+# Standard quoting, with white space, line breaks and the difference of null and empty text preserved.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}}
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0", "enforceSchema": False}}
+
+
+class StoredTable:
+    """A table under ``path`` with a single writer, partitioned by the date column ``month`` if one is named."""
+
+    def __init__(self, spark: SparkSession, path: str, month: str | None = None, file_format: str = "parquet"):
+        self.spark = spark
+        self.month = month
+        self._folder = Folder(spark, path)
+        self._format = file_format
+
+    def exists(self) -> bool:
+        return bool(self._last_commit())
+
+    def tag(self) -> str | None:
+        """The note that came with the last write; it tells a restarted job what is already done."""
+        return self._last_commit().get("tag")
+
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows. All others under ``path`` may be archived or removed."""
+        return [f"{self._folder.path}/{name}" for name in self._last_commit().get("folders", [])]
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        commit = self._last_commit()
+        if not commit:
+            raise FileNotFoundError(f"no table has been stored in {self._folder.path}")
+        return self._scan(commit["folders"], schema or StructType.fromJson(commit["schema"]))
+
+    def replace(self, df: DataFrame, key: Sequence[str] = (), tag: str | None = None) -> DataFrame:
+        """Make ``df`` the whole table. If a ``key`` comes twice, fail and leave the table as it was."""
+        return self._write(df, [], key, tag)
+
+    def replace_months(self, df: DataFrame, months: Iterable[date]) -> DataFrame:
+        """Make ``df`` the rows of the given months, also where it has none; other months are not touched."""
+        replaced = tuple(f"/{self.month}={month}" for month in months)
+        kept = [name for name in self._last_commit().get("folders", []) if not name.endswith(replaced)]
+        return self._write(df, kept)
+
+    def append(self, df: DataFrame, tag: str) -> DataFrame:
+        """Add the rows of ``df``, unless the last write already carried this ``tag``."""
+        commit = self._last_commit()
+        if commit.get("tag") == tag:
+            return self.read()
+        return self._write(df, commit.get("folders", []), tag=tag)
+
+    def _versions(self) -> list[int]:
+        names = (name for name in self._folder.names() if name.startswith("version="))
+        return sorted((int(name.removeprefix("version=")) for name in names), reverse=True)
+
+    def _last_commit(self) -> dict:
+        for version in self._versions():
+            if self._folder.has(f"version={version}/{_COMMIT}"):
+                return json.loads(self._folder.read_text(f"version={version}/{_COMMIT}"))
+        return {}
+
+    def _write(self, df: DataFrame, kept: list[str], key: Sequence[str] = (), tag: str | None = None) -> DataFrame:
+        version = f"version={max(self._versions(), default=0) + 1}"
+        path = f"{self._folder.path}/{version}"
+        df.write.save(path, self._format, partitionBy=self.month, **_WRITE_OPTIONS[self._format])
+        if self.month:
+            written = [f"{version}/{name}" for name in self._folder.names(version) if name.startswith(self.month)]
+        else:
+            written = [version]
+        table = self._scan(kept + written, df.schema)
+        if key:
+            require_unique(key, table)
+        commit = {"folders": kept + written, "tag": tag, "schema": df.schema.jsonValue()}
+        self._folder.publish_text(f"{version}/{_COMMIT}", json.dumps(commit))
+        return table
+
+    def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
+        if isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        paths = [f"{self._folder.path}/{name}" for name in folders]
+        options = {"basePath": self._folder.path, **_READ_OPTIONS[self._format]}
+        rows = self.spark.read.load(paths, self._format, schema, **options)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write a result as CSV with a header, replacing an earlier export."""
+    StoredTable(df.sparkSession, path, file_format="csv").replace(df)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read the latest export under ``path``. Its header must match the declared schema."""
+    return StoredTable(spark, path, file_format="csv").read(schema)
+
+
+def write_points(df: DataFrame, path: str) -> None:
+    """Store a table with ``x`` and ``y`` for map tools: as Parquet, with a ``point`` and its ``srid``."""
+    points = df.selectExpr("*", "struct(x, y) AS point", f"{SRID} AS srid").drop("x", "y")
+    StoredTable(df.sparkSession, path).replace(points)
