@@ -4,6 +4,8 @@ By convention a point is the columns ``x`` and ``y``, and a segment the columns
 ``y2``. Tests of a point against a segment are plain arithmetic and stay inside whole-stage code generation.
 """
 
+import re
+
 SEGMENT = ("x1", "y1", "x2", "y2")
 
 # Distances that differ by no more than this many metres are equal.
@@ -41,6 +43,11 @@ def segment_distance(x: str = "x", y: str = "y") -> str:
 CROSSES_RAY = f"((y1 > y) != (y2 > y) AND ({side('x', 'y')} > 0) = (y2 > y1))"
 
 
+def of_struct(name: str, test: str) -> str:
+    """The same test for a segment that is the struct ``name`` instead of four columns."""
+    return re.sub(r"\b[xy][12]\b", rf"{name}.\g<0>", test)
+
+
 def complete_vertices(path: str) -> str:
     """The vertices of a line or ring that have two finite coordinates."""
     return f"filter({path}, v -> abs(v.x) + abs(v.y) < double('inf'))"

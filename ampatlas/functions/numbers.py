@@ -1,11 +1,18 @@
 """Arithmetic that is safe against empty groups and does not depend on the order of rows."""
 
+import json
+
 
 def double(value: float) -> str:
     """A Python number as an SQL literal of exactly the same value."""
     return f"({float(value)!r}D)"
 
 
+def constant(values: list, data_type: str) -> str:
+    """A list of numbers as an SQL constant that adds one node to a plan, however long it is."""
+    return f"from_json('{json.dumps(values)}', '{data_type}')"
+
+
 def ratio(numerator: str, denominator: str, scale: int = 1) -> str:
     """``scale * numerator / denominator`` as a double; null if the denominator is 0."""
     return f"try_divide({scale} * double({numerator}), double({denominator}))"

@@ -64,8 +64,8 @@ def _origin_northing() -> float:
 def _series(table) -> tuple[str, str]:
     """The north and east angles of the point ``p`` after applying a series."""
     terms = _harmonics(table)
-    north = " + ".join(f"{double(a)} * sin({m} * p.xi) * cosh({m} * p.eta)" for m, a in terms)
-    east = " + ".join(f"{double(a)} * cos({m} * p.xi) * sinh({m} * p.eta)" for m, a in terms)
+    north = " + ".join(f"{double(a)} * sin({m}D * p.xi) * cosh({m}D * p.eta)" for m, a in terms)
+    east = " + ".join(f"{double(a)} * cos({m}D * p.xi) * sinh({m}D * p.eta)" for m, a in terms)
     return f"(p.xi + ({north}))", f"(p.eta + ({east}))"
 
 
@@ -101,7 +101,7 @@ def to_metres(path: str) -> str:
 def to_degrees(path: str) -> str:
     """Turn an array of projected points back into longitudes (x) and latitudes (y)."""
     north, east = _series(_GRID_TO_SPHERE)
-    correction = " + ".join(f"{double(a)} * sin({m} * p.chi)" for m, a in _harmonics(_CONFORMAL_TO_LATITUDE))
+    correction = " + ".join(f"{double(a)} * sin({m}D * p.chi)" for m, a in _harmonics(_CONFORMAL_TO_LATITUDE))
     return _map_points(
         path,
         {"xi": f"(p.y + {double(_origin_northing())}) / {double(_RADIUS)}", "eta": f"p.x / {double(_RADIUS)}"},

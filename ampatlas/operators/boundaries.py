@@ -45,7 +45,7 @@ def interior_points(polygons: DataFrame, key: str) -> DataFrame:
     One horizontal line runs between every two vertex heights, so no part of a feature is missed and no vertex
     is hit. Its crossings with the edges pair up into inside spans; the middle of the widest span is taken.
     """
-    edges = shapes.sized_edges(polygons, key).repartition(key)
+    edges = shapes.sized_edges(polygons, key)
     scan_lines = (
         edges.selectExpr(key, "cell", "explode(array(y1, y2)) AS low")
         .selectExpr("*", f"lead(low) OVER (PARTITION BY {key} ORDER BY low) AS high")

@@ -93,14 +93,15 @@ def clip_lines(lines: DataFrame, line_key: str, polygons: DataFrame, polygon_key
 
     A stretch on a border between two of them counts once, and pieces that follow each other form one line.
     """
-    ends = [f"{value} AS {name}" for name, value in zip(SEGMENT, (*_point_at("start"), *_point_at("stop")))]
+    names = ("from_x", "from_y", "to_x", "to_y")
+    ends = (f"{value} AS {name}" for name, value in zip(names, (*_point_at("start"), *_point_at("stop"))))
     pieces = _pieces_by_polygon(lines, line_key, polygons, polygon_key, *ends).drop(polygon_key)
     in_order = f"PARTITION BY {line_key} ORDER BY line_no, segment_no, start"
-    piece = "struct(line_no, segment_no, start, (x1 AS x, y1 AS y) AS head, (x2 AS x, y2 AS y) AS tail)"
+    piece = "(line_no, segment_no, start, (from_x AS x, from_y AS y) AS head, (to_x AS x, to_y AS y) AS tail)"
     return (
         pieces.repartition(line_key)
         .distinct()
-        .selectExpr("*", f"NOT (lag(array(x2, y2)) OVER ({in_order}) <=> array(x1, y1)) AS starts_part")
+        .selectExpr("*", f"NOT lag(array(to_x, to_y)) OVER ({in_order}) <=> array(from_x, from_y) AS starts_part")
         .selectExpr("*", f"count_if(starts_part) OVER ({in_order}) AS part_no")
         .groupBy(line_key, "part_no")
         .agg(F.expr("sum(length_m) AS length_m"), F.expr(f"sort_array(collect_list({piece})) AS pieces"))

@@ -59,7 +59,7 @@ def connected_components(links: DataFrame, link_count: int, links_per_task: int
     bridges = seen.where("component != least").selectExpr("k", "least AS tail", "component AS head").distinct()
     bridges, count = stage_observed(bridges)
     merged = connected_components(bridges, count["rows"], links_per_task).withColumnRenamed("node", "least")
-    nodes = lookup_join(seen.where("component = least").drop("component"), merged, ["k", "least"], ["node"], "left")
+    nodes = lookup_join(seen.drop("component").distinct(), merged, ["k", "least"], ["node"], "left")
     return stage(nodes.selectExpr("k", "node", "coalesce(component, least) AS component"))
 
 

@@ -1,11 +1,16 @@
-"""Join points to the polygons that hold them or lie near them."""
+"""Join points to the polygons that hold them or lie near them.
+
+A point is inside a polygon if it is on no edge and a ray from it crosses the rings an odd number of times. Only
+the edges in the point's own horizontal band matter, so that band is the join key.
+"""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampatlas.functions.geometry import CROSSES_RAY, segment_distance
+from ampatlas.functions.geometry import CROSSES_RAY, SEGMENT, TIE_M, of_struct, segment_distance
 from ampatlas.functions.numbers import double
 from ampatlas.operators import shapes
 from ampatlas.operators.joins import cell_join, fits_broadcast, row_bytes
@@ -14,13 +19,20 @@ from ampatlas.operators.ranking import closest_per_group
 # Rays run east, so wide cells mean fewer copies of each edge.
 _ASPECT = 8
 
+# The bands of a broadcast layer are this many average edges high, and an edge takes this many bytes in one.
+_EDGES_PER_BAND = 4
+_EDGE_BYTES = 48
+
+
+def _at_height(reach: float) -> str:
+    return f"y BETWEEN least(y1, y2) - {double(reach)} AND greatest(y1, y2) + {double(reach)}"
+
 
 def locate(points: DataFrame, polygons: DataFrame, key: str, reach: float) -> DataFrame:
     """One row per point and polygon that holds it or has an edge within ``reach`` metres of it.
 
-    The rows of ``points`` must be distinct. They gain the polygon's ``key``; ``inside``, true if the point is
-    on no edge and a ray from it crosses the rings an odd number of times; and ``distance`` to the nearest
-    edge, which is only meaningful up to ``reach``. A point meets just the edges in its own band of the grid.
+    The rows of ``points`` must be distinct. They gain the polygon's ``key``, whether they are ``inside``, and the
+    ``distance`` to its nearest edge, which is only meaningful up to ``reach``. Both tables may be of any size.
     """
     edges = shapes.west_of_edges(shapes.sized_edges(polygons, key, max(2 * reach, 1.0)), reach, _ASPECT)
     edge_rows, cells = edges.selectExpr("count(*)", "collect_set(cell)").first()
@@ -29,11 +41,9 @@ def locate(points: DataFrame, polygons: DataFrame, key: str, reach: float) -> Da
     if not fits_broadcast(points.sparkSession, edge_bytes):
         probe_bytes = points.count() * len(cells) * row_bytes(probes)
     pad = double(reach)
-    relevant = f"""x BETWEEN min_x - {pad} AND x2 + {pad}
-        AND y BETWEEN least(y1, y2) - {pad} AND greatest(y1, y2) + {pad}"""
     return (
         cell_join(probes, edges, shapes.CELL, probe_bytes, edge_bytes)
-        .where(relevant)
+        .where(f"x BETWEEN min_x - {pad} AND x2 + {pad} AND {_at_height(reach)}")
         .groupBy(*points.columns, key)
         .agg(F.expr(f"count_if({CROSSES_RAY}) AS crossings"), F.expr(f"min({segment_distance()}) AS distance"))
         .selectExpr(*points.columns, key, "crossings % 2 = 1 AND distance > 0 AS inside", "distance")
@@ -52,3 +62,45 @@ def best_polygon(points: DataFrame, polygons: DataFrame, key: str, reach: float,
         *points.columns, key, f"{covered} AS covered", "if(inside, 0D, distance) AS distance"
     )
     return closest_per_group(candidates, points.columns, key, exact="covered")
+
+
+def _match_by_broadcast(rows: DataFrame, edges: DataFrame, key: str, reach: float, band: float) -> DataFrame:
+    strip = f"({key} AS id, min(x1) AS west, max(x2) AS east, collect_list(({', '.join(SEGMENT)})) AS edges)"
+    bands = (
+        shapes.in_bands(edges.selectExpr("*", f"{double(band)} AS cell"), reach)
+        .repartition("cell_y")
+        .groupBy("cell_y", key)
+        .agg(F.expr(f"{strip} AS strip"))
+        .groupBy("cell_y")
+        .agg(F.expr("collect_list(strip) AS strips"))
+    )
+    near = f"filter(strips, s -> x BETWEEN s.west - {double(reach)} AND s.east + {double(reach)})"
+    level = f"transform({near}, s -> (s.id AS id, filter(s.edges, e -> {of_struct('e', _at_height(reach))}) AS edges))"
+    odd = f"size(filter(s.edges, e -> {of_struct('e', CROSSES_RAY)})) % 2 = 1"
+    gap = f"array_min(transform(s.edges, e -> {of_struct('e', segment_distance())}))"
+    holding = "array_min(filter(found, p -> p.odd AND p.gap > 0).id)"
+    nearest = f"array_min(filter(found, p -> p.gap <= least({double(reach)}, array_min(found.gap) + {TIE_M})).id)"
+    return (
+        rows.selectExpr("*", f"floor(y / {double(band)}) AS cell_y")
+        .join(F.broadcast(bands), "cell_y", "left")
+        .selectExpr(*rows.columns, f"transform({level}, s -> (s.id AS id, {odd} AS odd, {gap} AS gap)) AS found")
+        # Unpacking with a generator keeps later filters from being pushed down into the tests above.
+        .selectExpr(*rows.columns, f"inline(array(({holding} AS holding, {nearest} AS nearest)))")
+        .selectExpr(*rows.columns, f"coalesce(holding, nearest) AS {key}", "holding IS NOT NULL AS covered")
+    )
+
+
+def add_polygon(rows: DataFrame, polygons: DataFrame, key: str, reach: float, lot: Sequence[str]) -> DataFrame:
+    """Add ``key`` and ``covered`` as in ``best_polygon`` to every row; a point on an edge is not covered.
+
+    Polygons that are small enough are broadcast band by band, and the rows are never shuffled. Otherwise the
+    distinct points are joined to them by grid cell; the ``lot`` columns split the rows of a crowded point.
+    """
+    edges = shapes.ring_edges(polygons, key)
+    count, rise = edges.selectExpr("count(*)", "coalesce(avg(abs(y2 - y1)), 0)").first()
+    band = max(_EDGES_PER_BAND * rise, 2 * reach, 1.0)
+    if fits_broadcast(rows.sparkSession, count * (2 + (rise + 2 * reach) / band) * _EDGE_BYTES):
+        return _match_by_broadcast(rows, edges, key, reach, band)
+    spot = ["x", "y", *lot]
+    matches = best_polygon(rows.select(*spot).distinct(), polygons, key, reach, edges_cover=False)
+    return rows.join(matches, spot, "left").selectExpr(*rows.columns, key, "coalesce(covered, false) AS covered")

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampatlas.functions.numbers import double, stable_sum
+from ampatlas.functions.numbers import constant, double, stable_sum
 from ampatlas.settings import DEFAULTS
 
 MAX_CELLS = 2048
@@ -34,15 +34,15 @@ class Partition:
     total_ss: float
 
 
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> list[str]:
-    gaps = [[f"({name} - {double(value)})" for name, value in zip(features, centre)] for centre in centres]
-    return [" + ".join(f"{gap} * {gap}" for gap in centre) for centre in gaps]
+def _nearest(features: Sequence[str], centres: np.ndarray) -> str:
+    gap = " + ".join(f"pow({name} - _centre[{axis}], 2)" for axis, name in enumerate(features))
+    options = constant(centres.tolist(), "array<array<double>>")
+    return f"array_min(transform({options}, (_centre, _no) -> named_struct('gap', {gap}, 'no', _no)))"
 
 
 def nearest_centre(features: Sequence[str], centres: np.ndarray) -> str:
     """The number of the centre nearest to a row, as an SQL expression."""
-    options = (f"({gap} AS gap, {number} AS no)" for number, gap in enumerate(_squared_distances(features, centres)))
-    return f"array_min(array({', '.join(options)})).no"
+    return f"{_nearest(features, centres)}.no"
 
 
 def _summarise(df: DataFrame, features: Sequence[str], min_cells: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +96,7 @@ def _scan(df: DataFrame, features: Sequence[str], centres: dict[int, np.ndarray]
 
 
 def _farthest_row(df: DataFrame, features: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    gap = f"array_min(array({', '.join(_squared_distances(features, centres))}))"
+    gap = f"{_nearest(features, centres)}.gap"
     return np.array(df.selectExpr(f"max(array({gap}, {', '.join(features)}))").first()[0][1:])
 
 

@@ -6,15 +6,14 @@ draw gives one sum for nearly everybody, a station finds its place among the sor
 only the few picked stations need a correction. The work per station hardly grows with the number of draws.
 """
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampatlas.functions.labels import NOT_SIGNIFICANT, QUADRANTS
-from ampatlas.functions.numbers import double
-from ampatlas.operators.moments import moments
+from ampatlas.functions.numbers import constant, double
+from ampatlas.operators.moments import Moments, moments
 from ampatlas.settings import DEFAULTS
+from ampatlas.sources.scratch import stage_observed
 
 # Sums of the same values in another order differ by less than this many standard deviations.
 _ROUNDING = 1e-10
@@ -33,7 +32,7 @@ def _draws(graph: DataFrame, stations: int, size: int, permutations: int, seed:
     pick = f"pmod(xxhash64({seed}L, id, top), top + 1)"
     sample = f"""aggregate(sequence({stations - size}L, {stations - 1}L), CAST(array() AS array<bigint>),
         (picked, top) -> array_append(picked, if(array_contains(picked, {pick}), top, {pick})))"""
-    picks = graph.sparkSession.range(permutations).selectExpr("id AS draw", f"explode({sample}) AS position")
+    picks = graph.sparkSession.range(permutations, numPartitions=2).selectExpr("id AS draw", f"explode({sample}) AS position")
     return (
         graph.join(F.broadcast(picks), "position")
         .groupBy("draw")
@@ -48,7 +47,7 @@ def _draws(graph: DataFrame, stations: int, size: int, permutations: int, seed:
 
 def _count_below(sums: list[float], limit: str) -> str:
     """How many of the sums are less than ``limit``, by bisection."""
-    ordered = f"from_json('{json.dumps(sorted(sums))}', 'array<double>')"
+    ordered = constant(sorted(sums), "array<double>")
     steps = ", ".join(str(2**bit) for bit in reversed(range(len(sums).bit_length())))
     return f"aggregate(array({steps}), 0, (n, step) -> if(get({ordered}, n + step - 1) < {limit}, n + step, n))"
 
@@ -57,7 +56,7 @@ def _permutation_test(scored: DataFrame, stations: int, slack: float, permutatio
     """Add ``at_least``: in how many draws the station's statistic is at least the observed one."""
     degree = scored.selectExpr("size(neighbours.position)").first()[0]
     draws = _draws(scored, stations, degree + 1, permutations, seed)
-    sums = [row[0] for row in draws.selectExpr("total - spare").collect()]
+    draws, seen = stage_observed(draws, sums="collect_list(total - spare)")
     swaps = (
         draws.selectExpr("total - spare AS common", "total", "inline(picked)")
         .groupBy("position")
@@ -67,20 +66,25 @@ def _permutation_test(scored: DataFrame, stations: int, slack: float, permutatio
     return (
         scored.join(F.broadcast(swaps), "position", "left")
         .selectExpr("*", f"spatial_lag * {degree} - sign(z) * {double(slack)} AS bar")
-        .selectExpr("*", f"{_count_below(sums, 'bar')} + coalesce({correction}, 0) AS below")
+        .selectExpr("*", f"{_count_below(seen['sums'], 'bar')} + coalesce({correction}, 0) AS below")
         .selectExpr("*", f"if(z < 0, below, {permutations} - if(z > 0, below, 0)) AS at_least")
     )
 
 
 def local_moran(
-    graph: DataFrame, column: str, permutations: int = DEFAULTS.permutations, seed: int = DEFAULTS.seed
+    graph: DataFrame,
+    column: str,
+    permutations: int = DEFAULTS.permutations,
+    seed: int = DEFAULTS.seed,
+    known: Moments | None = None,
 ) -> DataFrame:
     """Replace the graph columns by ``z``, ``spatial_lag``, ``local_i``, ``quadrant`` and ``p_value``.
 
-    ``graph`` is a stored result of ``nearest_neighbours`` that carries ``column``. With under two distinct
-    values the statistics are null. What is broadcast has at most ``permutations * (k + 1)`` rows.
+    ``graph`` is a stored result of ``nearest_neighbours`` that carries ``column``, whose moments may be
+    ``known`` already. With under two distinct values the statistics are null. What is broadcast has at most
+    ``permutations * (k + 1)`` rows.
     """
-    stations, mean, squares = moments(graph, [column])[column]
+    stations, mean, squares = known or moments(graph, [column])[column]
     own = [name for name in graph.columns if name not in ("position", "neighbours")]
     if not squares:
         blank = (f"double(NULL) AS {name}" for name in ("z", "spatial_lag", "local_i"))

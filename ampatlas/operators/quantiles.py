@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampatlas.functions.numbers import double
+from ampatlas.functions.numbers import constant, double
 from ampatlas.sources.scratch import stage, stage_observed
 
 MAX_VALUES = 1_000_000
@@ -41,7 +41,7 @@ def _split(name: str, column: str, fraction: float) -> tuple[str, str]:
 
 def _narrow(df: DataFrame, brackets: DataFrame, keys: Sequence[str], wanted: Wanted) -> DataFrame:
     """Shrink every bracket to the slices around its quantile, with one slice of margin on either side."""
-    fractions = f"from_json('{[cut / _SLICES for cut in range(_SLICES + 1)]}', 'array<double>')"
+    fractions = constant([cut / _SLICES for cut in range(_SLICES + 1)], "array<double>")
     aggregates, bounds = [], []
     for name, spec in wanted.items():
         inside, position = _split(name, *spec)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import TIE_M
-from ampatlas.functions.numbers import percent, ratio
+from ampatlas.functions.numbers import constant, percent, ratio
 from ampatlas.sources.scratch import stage
 
 Order = Sequence[Column | str]
@@ -16,7 +16,7 @@ Order = Sequence[Column | str]
 def _earlier_runs(totals: dict[int, int]) -> Column:
     """For each row, the sum of ``totals`` over the runs before its own."""
     offsets = accumulate((totals.get(run, 0) for run in range(max(totals, default=0))), initial=0)
-    return F.expr(f"from_json('{list(offsets)}', 'array<bigint>')[run]")
+    return F.expr(f"{constant(list(offsets), 'array<bigint>')}[run]")
 
 
 def rank_rows(df: DataFrame, order: Order, running: str | None = None) -> DataFrame:
@@ -62,13 +62,14 @@ def closest_per_group(candidates: DataFrame, keys: Sequence[str], tie_break: str
     """
     group = f"PARTITION BY {', '.join(keys)}"
     steps = f"NOT ({exact}), if({exact}, {tie_break}, NULL), floor(distance / {TIE_M})"
+    others = ", ".join(name for name in candidates.columns if name not in keys)
     return (
         candidates.selectExpr("*", f"dense_rank() OVER ({group} ORDER BY {steps}) AS _step")
         .where("_step <= 2")
         .selectExpr("*", f"distance > min(distance) OVER ({group}) + {TIE_M} AS _farther")
-        .selectExpr("*", f"row_number() OVER ({group} ORDER BY NOT ({exact}), _farther, {tie_break}) AS _place")
-        .where("_place = 1")
-        .drop("_step", "_farther", "_place")
+        .groupBy(*keys)
+        .agg(F.expr(f"min_by(struct({others}), (NOT ({exact}), _farther, {tie_break})) AS _best"))
+        .selectExpr(*keys, "_best.*")
     )
 
 

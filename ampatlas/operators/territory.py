@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import distance
 from ampatlas.functions.projection import project_points, unproject_points
-from ampatlas.operators.containment import best_polygon
+from ampatlas.operators.containment import add_polygon, best_polygon
 from ampatlas.operators.joins import lookup_join
 from ampatlas.operators.nearest import nearest_line
 from ampatlas.operators.ranking import closest_per_group
@@ -17,7 +17,7 @@ from ampatlas.sources.tables import COVER_CLASSES
 TERRITORY = ("municipality_code", "municipality", "district", "nuts_3", "nuts_2", "nuts_1")
 PLACE = TERRITORY[:3]
 
-# Rows on one spot are located once per this many consecutive ids, which bounds the rows of any join key.
+# Where rows are joined by their point, this many consecutive ids at most share a join key.
 _IDS_PER_LOT = 2**16
 
 
@@ -40,14 +40,12 @@ def assign_territory(
     ``method`` is ``within`` for a point strictly inside. A point on a border or just off the coast is
     ``snapped`` to the nearest municipality within ``tolerance`` metres. Other rows stay, without territory.
     """
-    assets = registry.withColumnRenamed("id_charging_station", "station_id")
-    assets = assets.selectExpr("*", f"asset_id div {_IDS_PER_LOT} AS lot")
-    spot = ["longitude", "latitude", "lot"]
-    spots = project_points(assets.selectExpr(*spot).distinct())
-    matches = best_polygon(spots, municipalities, "municipality_code", tolerance, edges_cover=False)
-    matches = matches.join(municipalities.selectExpr(*TERRITORY), "municipality_code")
-    matches = matches.selectExpr(*spot, "if(covered, 'within', 'snapped') AS method", *TERRITORY)
-    return project_points(assets.join(matches, spot, "left").drop("lot"))
+    assets = project_points(registry.withColumnRenamed("id_charging_station", "station_id"))
+    in_lots = assets.selectExpr("*", f"asset_id div {_IDS_PER_LOT} AS lot")
+    matched = add_polygon(in_lots, municipalities, "municipality_code", tolerance, ["lot"])
+    named = matched.join(municipalities.selectExpr(*TERRITORY), "municipality_code", "left")
+    method = "CASE WHEN covered THEN 'within' WHEN municipality_code IS NOT NULL THEN 'snapped' END AS method"
+    return named.selectExpr(*assets.columns, method, *TERRITORY)
 
 
 def unmatched_assets(located: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ from ampatlas.sources.tables import POLYGONS
 _NODE_GRID = 2.0**-20
 _ON_EDGE_M = 1e-9
 
+_ARROW_POLYGONS = pa.list_(pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))))
+
 Point = tuple[float, float]
 
 
@@ -96,6 +98,10 @@ def _simple_rings(links: list[tuple[Point, Point]]) -> list[list[Point]]:
     def bearing(origin: Point, target: Point) -> float:
         return math.atan2(target[1] - origin[1], target[0] - origin[0])
 
+    def sharpest_left(tail: Point, head: Point) -> Point | None:
+        back = bearing(head, tail)
+        return min(leaving[head], key=lambda node: (back - bearing(head, node)) % math.tau, default=None)
+
     rings, unused = [], set(links)
     for tail, head in sorted(links):
         path, place = [tail], {tail: 0}
@@ -108,8 +114,7 @@ def _simple_rings(links: list[tuple[Point, Point]]) -> list[list[Point]]:
             else:
                 place[head] = len(path)
                 path.append(head)
-            turns = [((bearing(head, tail) - bearing(head, node)) % math.tau, node) for node in leaving[head]]
-            tail, head = head, min(turns, default=(0, None))[1]
+            tail, head = head, sharpest_left(tail, head)
     return rings
 
 
@@ -123,17 +128,19 @@ def _encloses(ring: np.ndarray, point: np.ndarray) -> bool:
     return bool(np.count_nonzero(((y1 > 0) != (y2 > 0)) & ((x1 * y2 > x2 * y1) == (y2 > y1))) % 2)
 
 
-def _assemble(pieces: pd.DataFrame) -> pd.DataFrame:
+def _assemble(pieces: pa.Table) -> pa.Table:
     """Turn one feature's directed pieces into polygons: each hole goes to the smallest shell around it."""
-    ends = zip(zip(pieces.x1, pieces.y1), zip(pieces.x2, pieces.y2), pieces.forward)
-    rings = [np.array(ring) for ring in _simple_rings([(a, b) if forward else (b, a) for a, b, forward in ends])]
+    x1, y1, x2, y2, forward = (pieces[name].to_pylist() for name in (*SEGMENT, "forward"))
+    links = [(a, b) if onward else (b, a) for a, b, onward in zip(zip(x1, y1), zip(x2, y2), forward)]
+    rings = [np.array(ring) for ring in _simple_rings(links)]
     rings.sort(key=_signed_area)
     polygons = [[ring] for ring in rings if _signed_area(ring) > 0]
     for hole in (ring for ring in rings if _signed_area(ring) < 0):
         probe = (hole[0] + hole[1]) / 2
         next((polygon for polygon in polygons if _encloses(polygon[0], probe)), []).append(hole)
-    geom = [[[{"x": x, "y": y} for x, y in ring] for ring in polygon] for polygon in reversed(polygons)]
-    return pd.DataFrame([(pieces.iloc[0, 0], sum(map(_signed_area, rings)), geom)])
+    geom = [[[{"x": x, "y": y} for x, y in ring.tolist()] for ring in polygon] for polygon in reversed(polygons)]
+    feature = pieces.select([0]).slice(0, 1).append_column("area_m2", [[float(sum(map(_signed_area, rings)))]])
+    return feature.append_column("geom", pa.array([geom], _ARROW_POLYGONS))
 
 
 def make_valid(polygons: DataFrame, key: str) -> DataFrame:
@@ -145,4 +152,5 @@ def make_valid(polygons: DataFrame, key: str) -> DataFrame:
     edges = stage(_odd_edges(shapes.sized_edges(polygons, key), key))
     pieces = _inside_on_left(stage(_odd_edges(_split_at_nodes(edges, key), key)), key)
     key_type = polygons.schema[key].dataType.simpleString()
-    return pieces.groupBy(key).applyInPandas(_assemble, f"{key} {key_type}, area_m2 double, geom {POLYGONS}")
+    features = pieces.repartition(polygons.sparkSession.sparkContext.defaultParallelism, key).groupBy(key)
+    return features.applyInArrow(_assemble, f"{key} {key_type}, area_m2 double, geom {POLYGONS}")

@@ -23,13 +23,9 @@ FEATURES = {
     "z_dc": "has_dc",
 }
 
-# The outlier screen wants the opposite, so its features are not damped. None of them grows with a station's
-# size, which keeps a busy but sound hub among the others.
-_SCREEN_FEATURES = {
-    "z_energy": "coalesce(mean_kwh, 0)",
-    "z_load": "coalesce(load_factor, 0)",
-    "z_minutes": "mean_minutes",
-}
+# The outlier screen wants the opposite, so its features are not damped. Both measure energy, where the errors
+# are, and neither grows with a station's size, which keeps a busy but sound hub among the others.
+_SCREEN_FEATURES = {"z_energy": "coalesce(mean_kwh, 0)", "z_load": "coalesce(load_factor, 0)"}
 
 
 def _clustered(stations: DataFrame, features: Mapping[str, str], k: int, seed: int) -> DataFrame:
@@ -96,7 +92,6 @@ def outlier_screen(valid: DataFrame, settings: Settings = DEFAULTS, tiny_share:
         implausible_sessions=f"count_if({plausible_energy(settings)} IS NOT TRUE)",
         mean_kwh=mean("energy_kwh"),
         max_kwh="double(max(energy_kwh))",
-        mean_minutes=f"{mean('elapsed_seconds')} / 60",
         load_factor=ratio("sum(energy_kwh)", "double(sum(elapsed_seconds)) / 3600 * max(max_watts) / 1000"),
     )
     stations, seen = stage_observed(stations)

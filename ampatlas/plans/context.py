@@ -137,7 +137,7 @@ def station_context(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     stations, selected = (study.exported(name, STATIONS_CSV) for name in ("studied_stations", "priority_stations"))
     stations = flag_members(stations.drop("is_priority"), selected, "station_id", "is_priority")
     context = stage(context_table(stations, cover, roads))
-    placed = context.join(study.supply.select("station_id", "x", "y"), "station_id", "left")
+    placed = context.join(study.analysed.select("station_id", "x", "y"), "station_id", "left")
     require_filled(placed, ["x", "y", "cluster", "lisa_class"], rows=study.analysed.count())
 
     def export_distances(by: str) -> None:
@@ -193,7 +193,7 @@ def district_case_study(spark: SparkSession, data_dir: str, **options) -> DataFr
         artificial_stations=f"count_if(land_cover = '{ARTIFICIAL_COVER}')",
         mean_road_m="avg(road_distance_m)",
     )
-    table = only_district(coverage.municipal_context(study.demographics, study.supply), district)
+    table = only_district(coverage.municipal_context(study.demographics, study.computed(Study.supply)), district)
     table = table.join(by_municipality, "municipality_code", "left").fillna(0, [*counts, "artificial_stations"])
     return summaries.with_shares(table, {"priority_pct": "priority_stations"}, scale=100).selectExpr(
         "municipality_code", "municipality", "population", "stations", "stations_per_10k", *counts,

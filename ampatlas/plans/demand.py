@@ -157,7 +157,8 @@ def demand_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
         _publish_top_stations(study, totals)
 
     def headline() -> DataFrame:
-        totals = combine_totals(profiles.session_summary(tagged), supply.network_totals(study.located_assets))
+        installed = supply.network_totals(study.located_assets)
+        totals = summaries.combine_totals(profiles.session_summary(tagged), installed)
         summary = totals.selectExpr(
             "sessions", "energy_kwh", "mean_kwh", "stations AS active_stations", "connectors AS active_connectors",
             "estimated_evses AS active_evses", "daytime_share", "working_hours_share", "installed_stations",

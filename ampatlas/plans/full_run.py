@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ampatlas.operators.quality import stage_counts
 from ampatlas.plans.expansion import export_stations
 from ampatlas.plans.study import Study
+from ampatlas.sources.scratch import scratch_path
 from ampatlas.sources.tables import check_schema
 
 STAGES = (
@@ -16,13 +17,13 @@ STAGES = (
 )
 
 
-def full_study_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Run the study from the raw tables to stored stages and final exports, and count each stage's rows.
 
     A stage counts as finished once it is written and its key is checked. Started again with the same
     ``output_dir``, the run skips the finished stages whose inputs have not changed and redoes the others.
     """
-    study = Study(spark, data_dir, stored=STAGES, **options)
+    study = Study(spark, data_dir, output_dir or scratch_path(spark, "study"), **settings)
     inputs = sorted({name for stage in STAGES for name in stage.reads})
     study.side_by_side(*(partial(check_schema, spark, data_dir, name) for name in inputs))
     tables = study.side_by_side(*STAGES)

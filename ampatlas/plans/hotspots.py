@@ -9,7 +9,7 @@ from ampatlas.functions.labels import LISA_CLASSES
 from ampatlas.operators import components, nearest, summaries
 from ampatlas.operators import global_moran as moran
 from ampatlas.operators.assertions import require_equal
-from ampatlas.operators.scope import exclude_districts, filter_categories
+from ampatlas.operators.scope import filter_categories
 from ampatlas.plans.study import MORAN_INDICATORS, Study
 from ampatlas.sources.scratch import stage
 
@@ -59,7 +59,7 @@ def minimum_connected_k(spark: SparkSession, data_dir: str, **options) -> DataFr
 
     found = study.side_by_side(
         lambda: search("national", study.analysed),
-        lambda: search("without_metros", exclude_districts(study.analysed, study.settings.excluded_districts)),
+        lambda: search("without_metros", study.reduced_stations),
     )
     return spark.createDataFrame(found, "scenario string, stations bigint, k int, components_before bigint")
 

@@ -6,8 +6,9 @@ never leaves rows doubled or missing. ``target`` can then serve as the ``data_di
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from ampatlas.operators.joins import lookup_join
 from ampatlas.operators.ranking import rank_rows
 from ampatlas.operators.sessions import clean_months
 from ampatlas.operators.summaries import aggregate
+from ampatlas.session import side_by_side
 from ampatlas.settings import DEFAULTS, Settings
 from ampatlas.sources import geopackages, session_files, shapefiles
 from ampatlas.sources.census_files import read_census
@@ -50,25 +52,40 @@ def _store_account(files: DataFrame, target: str, table: str) -> None:
     log.info("%s: %d rows loaded, %d skipped; %d of %d files refused", table, *files.selectExpr(*totals).first())
 
 
-def _in_load_order(rows: DataFrame, table: str, after: int = 0) -> DataFrame:
-    """Add the table's serial key, which counts through the files by name."""
+def _with_account(delivery: Delivery, target: str, table: str, store_rows: Callable):
+    """Store the account of the files while the rows are stored, and return what storing the rows returns."""
+    store_account = partial(_store_account, delivery.files, target, table)
+    return side_by_side(delivery.rows.sparkSession, store_rows, store_account)[0]
+
+
+def _in_load_order(delivery: Delivery, table: str, after: int = 0) -> DataFrame:
+    """The rows with the table's serial key. Each file, by name, reserves a range, so no row is shuffled."""
     key, place = _SERIALS[table]
-    return rank_rows(rows, ["file_name", place]).selectExpr(f"rank + {after} AS {key}", *rows.columns)
+    files = delivery.files.where("records > 0").selectExpr("file_name", "last_no", "last_no - first_no + 1 AS ids")
+    shifts = rank_rows(files, ["file_name"], running="ids").selectExpr("file_name", "running_total - last_no AS shift")
+    numbered = lookup_join(delivery.rows, shifts, ["file_name"], [place])
+    return numbered.selectExpr(f"{after} + shift + {place} AS {key}", *delivery.rows.columns)
 
 
 def store_delivery(delivery: Delivery, target: str, table: str) -> DataFrame:
     """Make a delivery the whole content of one of the study's input tables."""
-    _store_account(delivery.files, target, table)
-    rows = _in_load_order(delivery.rows, table) if table in _SERIALS else delivery.rows
-    return StoredTable(rows.sparkSession, f"{target}/{table}").replace(rows)
+
+    def store_rows() -> DataFrame:
+        rows = _in_load_order(delivery, table) if table in _SERIALS else delivery.rows
+        return StoredTable(rows.sparkSession, f"{target}/{table}").replace(rows)
+
+    return _with_account(delivery, target, table, store_rows)
 
 
 def store_session_months(delivery: Delivery, target: str) -> list[date]:
     """Replace or add the months for which the delivery has records, and return them. Other months stay."""
-    _store_account(delivery.files, target, "charge_sessions")
-    months = delivery.files.where("records > 0").selectExpr("sort_array(collect_set(source_month))").first()[0]
-    raw_sessions(delivery.rows.sparkSession, target).replace_months(delivery.rows, months)
-    return months
+
+    def store_rows() -> list[date]:
+        months = delivery.files.where("records > 0").selectExpr("sort_array(collect_set(source_month))").first()[0]
+        raw_sessions(delivery.rows.sparkSession, target).replace_months(delivery.rows, months)
+        return months
+
+    return _with_account(delivery, target, "charge_sessions", store_rows)
 
 
 def clean_stored_months(
@@ -88,16 +105,18 @@ def upsert_stations(delivery: Delivery, target: str) -> DataFrame:
     Rows without a station id are left out. New rows are numbered after the kept ones, so applying the same
     workbooks again gives the same table.
     """
-    _store_account(delivery.files, target, "asset_registry")
     table = StoredTable(delivery.rows.sparkSession, f"{target}/asset_registry")
     station = ["id_charging_station"]
-    delivered = delivery.rows.dropna(subset=station)
-    latest = stage(aggregate(delivered, station, latest="max(file_name)"))
-    fresh = lookup_join(delivered, latest, station, ["file_name", "sheet_row"]).where("file_name = latest")
-    kept = lookup_join(table.read().dropna(subset=station), latest, station, ["asset_id"], "left_anti")
-    last_id = kept.selectExpr("coalesce(max(asset_id), 0)").first()[0]
-    fresh = _in_load_order(fresh.drop("latest"), "asset_registry", after=last_id)
-    return table.replace(fresh.unionByName(kept, allowMissingColumns=True))
+
+    def store_rows() -> DataFrame:
+        latest = stage(aggregate(delivery.rows.dropna(subset=station), station, latest="max(file_name)"))
+        join_latest = partial(lookup_join, lookup=latest, on=station, spread_by=["asset_id"])
+        kept = join_latest(table.read().dropna(subset=station), how="left_anti")
+        last_id = kept.selectExpr("coalesce(max(asset_id), 0)").first()[0]
+        fresh = join_latest(_in_load_order(delivery, "asset_registry", after=last_id)).where("file_name = latest")
+        return table.replace(kept.unionByName(fresh.drop("latest"), allowMissingColumns=True))
+
+    return _with_account(delivery, target, "asset_registry", store_rows)
 
 
 def load_sessions(spark: SparkSession, folder: str, target: str, month: date | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The layers of the study, from the input tables to the priority stations and their surroundings."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from ampatlas.operators.assertions import require_filled
 from ampatlas.operators.components import minimum_connected_k
 from ampatlas.operators.joins import merge_one_to_one
 from ampatlas.operators.local_moran import lisa_classes, local_moran
+from ampatlas.operators.moments import moments
 from ampatlas.operators.scope import exclude_districts
 from ampatlas.plans.workspace import Workspace, layer
 from ampatlas.sources.scratch import stage
@@ -19,6 +21,8 @@ EXPANSION_COLUMNS = (
     *MORAN_INDICATORS, "total_kw", "is_priority",
 )
 
+_HOT_SPOT_MEASURE = "sessions_per_evse"
+
 _ASSETS = ("asset_registry", "municipalities")
 _DEMAND = ("charge_sessions", *_ASSETS)
 
@@ -39,7 +43,7 @@ class Study(Workspace):
         registry = self.table("asset_registry")
         return territory.assign_territory(registry, self.boundaries, self.settings.snap_tolerance_m)
 
-    @layer("station_supply", "station_id", _ASSETS, reused=True)
+    @layer("station_supply", "station_id", _ASSETS)
     def supply(self) -> DataFrame:
         return supply.station_supply(self.located_assets)
 
@@ -49,11 +53,12 @@ class Study(Workspace):
 
     @layer("station_land_cover", "station_id", (*_ASSETS, "land_cover"), reused=True)
     def land_cover(self) -> DataFrame:
-        return territory.assign_land_cover(self.supply, self.table("land_cover"), self.settings.cover_radius_m)
+        stations = self.computed(Study.supply)
+        return territory.assign_land_cover(stations, self.table("land_cover"), self.settings.cover_radius_m)
 
     @layer("nearest_road", "station_id", (*_ASSETS, "roads"), reused=True)
     def nearest_roads(self) -> DataFrame:
-        return territory.nearest_road(self.supply, self.roads)
+        return territory.nearest_road(self.computed(Study.supply), self.roads)
 
     @property
     def demographics(self) -> DataFrame:
@@ -141,25 +146,30 @@ class Study(Workspace):
     def graph(self) -> DataFrame:
         return nearest.nearest_neighbours(self.analysed, "station_id", self.settings.neighbours, MORAN_INDICATORS)
 
-    def _select_priorities(self, graph: DataFrame) -> DataFrame:
-        settings = self.settings
-        statistics, criteria = self.side_by_side(
-            partial(local_moran, graph, "sessions_per_evse", settings.permutations, settings.seed),
-            partial(priority.priority_criteria, graph, [settings.priority_percentile]),
+    def _select_priorities(self, stations: DataFrame, graph: Callable[[], DataFrame]) -> DataFrame:
+        settings, level = self.settings, self.settings.priority_percentile
+        linked, spread, criteria = self.side_by_side(
+            graph,
+            lambda: moments(stations, [_HOT_SPOT_MEASURE])[_HOT_SPOT_MEASURE],
+            lambda: priority.priority_criteria(stations, [level])[level],
         )
-        classified = lisa_classes(statistics, settings.alpha)
-        return priority.explain_priority(classified, criteria[settings.priority_percentile])
+        statistics = local_moran(linked, _HOT_SPOT_MEASURE, settings.permutations, settings.seed, spread)
+        return priority.explain_priority(lisa_classes(statistics, settings.alpha), criteria)
 
     @layer("station_priorities", "station_id", _DEMAND, reused=True)
     def priorities(self) -> DataFrame:
         """The analysed stations with their local Moran statistics, class and priority."""
-        return self._select_priorities(self.graph)
+        return self._select_priorities(self.analysed, lambda: self.graph)
+
+    @property
+    def reduced_stations(self) -> DataFrame:
+        return exclude_districts(self.analysed, self.settings.excluded_districts)
 
     @layer("reduced_neighbour_graph", "station_id", _DEMAND, reused=True)
     def reduced_wide_graph(self) -> DataFrame:
         """The stations outside the excluded districts, with as many neighbours as may be needed."""
-        stations = exclude_districts(self.analysed, self.settings.excluded_districts)
-        return nearest.nearest_neighbours(stations, "station_id", self.settings.max_neighbours, MORAN_INDICATORS)
+        widest = self.settings.max_neighbours
+        return nearest.nearest_neighbours(self.reduced_stations, "station_id", widest, MORAN_INDICATORS)
 
     @property
     def reduced_k(self) -> tuple[int, bool]:
@@ -176,7 +186,7 @@ class Study(Workspace):
 
     @layer("reduced_priorities", "station_id", _DEMAND, reused=True)
     def reduced_priorities(self) -> DataFrame:
-        return self._select_priorities(self.reduced_graph)
+        return self._select_priorities(self.reduced_stations, lambda: self.reduced_graph)
 
     @property
     def typed_priorities(self) -> DataFrame:

@@ -3,14 +3,13 @@
 import logging
 import threading
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Hashable
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ampatlas.session import side_by_side
 from ampatlas.settings import Settings
 from ampatlas.sources.scratch import scratch_path, stage
 from ampatlas.sources.store import StoredTable, export_csv, read_csv
@@ -23,8 +22,8 @@ log = logging.getLogger(__name__)
 class Layer:
     """A derived table: its stored name, its unique key, the inputs it depends on and how to build it.
 
-    A ``reused`` layer is read several times and always written out. Others stay lazy unless they are stored
-    on request, so that Spark prunes their columns and fuses them into the job that reads them.
+    A ``reused`` layer is read several times, so it is written out even when it is not stored. The others stay
+    lazy, so that Spark prunes their columns and fuses them into the job that reads them.
     """
 
     name: str
@@ -46,26 +45,17 @@ def layer(name: str, key: str, reads: tuple[str, ...], **options) -> Callable[[C
 class Workspace:
     """The input tables in ``data_dir``; keyword arguments override the default ``Settings``.
 
-    Stored layers and exports go to ``output_dir``. A later run with the same folder reads the layers that are
-    finished there instead of building them, provided that their inputs and the settings are unchanged.
-    Without ``output_dir`` everything goes to a new scratch folder that lasts as long as the application.
-    ``stored`` names layers to store whenever they are built, even if they could stay lazy.
+    With an ``output_dir``, every layer that gets built is stored there, next to the exports. A later run reads
+    the finished layers instead of building them, provided that their inputs and the settings are unchanged.
+    Without one, what a job stores or exports goes to a new scratch folder that lasts as long as the application.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        output_dir: str | None = None,
-        stored: Sequence[Layer] = (),
-        **settings,
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings):
         self.spark = spark
         self.data_dir = str(data_dir)
         self.output_dir = str(output_dir or scratch_path(spark, "study"))
         self.settings = Settings(**settings)
         self._lasting = output_dir is not None
-        self._to_store = set(stored)
         self._stored: set[Layer] = set()
         self._built: dict = {}
         self._locks = defaultdict(threading.Lock)
@@ -94,23 +84,26 @@ class Workspace:
     def side_by_side(self, *steps: Callable | Layer) -> list:
         """Run independent steps, or build independent layers, as concurrent Spark jobs."""
         tasks = [partial(self.layer, step) if isinstance(step, Layer) else step for step in steps]
-        with ThreadPoolExecutor(len(tasks)) as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(task)) for task in tasks]
-            return [future.result() for future in running]
+        return side_by_side(self.spark, *tasks)
 
     def layer(self, layer: Layer) -> DataFrame:
         return self._once(layer, partial(self._resume_or_build, layer))
 
+    def computed(self, layer: Layer) -> DataFrame:
+        """The layer written out, for a job that scans an otherwise lazy one several times."""
+        rows = self.layer(layer)
+        return rows if layer.reused or layer in self._stored else self._once((layer,), partial(stage, rows))
+
     def store(self, layer: Layer, refresh: bool = False) -> DataFrame:
-        """Make sure that the layer is stored in ``output_dir``, with its key checked, and read it from there.
+        """Make sure that the layer is stored, with its key checked, and read it from there.
 
         With ``refresh`` it is built again even if the stored table is up to date.
         """
-        self._to_store.add(layer)
-        rows = layer.build(self) if refresh else self.layer(layer)
+        if self._lasting and not refresh:
+            return self.layer(layer)
         with self._locks[layer]:
             if refresh or layer not in self._stored:
-                self._built[layer] = self._write(layer, rows)
+                self._built[layer] = self._write(layer, layer.build(self))
             return self._built[layer]
 
     def _once(self, key: Hashable, build: Callable):
@@ -137,7 +130,7 @@ class Workspace:
             self._stored.add(layer)
             return self._table_of(layer).read()
         rows = layer.build(self)
-        if layer in self._to_store or (layer.reused and self._lasting):
+        if self._lasting:
             return self._write(layer, rows)
         return stage(rows) if layer.reused else rows
 

@@ -31,5 +31,5 @@ def read_census(files: DataFrame) -> Delivery:
             *(f"{to_count(f'get(fields, {number})')} AS {name}" for number, name in enumerate(CENSUS_COUNTS, 2)),
         )
     )
-    account = aggregate(lines, ["file_name"], records=f"count_if({is_place})")
-    return Delivery(rows, account.selectExpr("*", "0L AS skipped", "string(NULL) AS reason"))
+    account = aggregate(lines, ["file_name"], records=f"count_if({is_place})", last_no="count(*)")
+    return Delivery(rows, account.selectExpr("*", "1L AS first_no", "0L AS skipped", "string(NULL) AS reason"))

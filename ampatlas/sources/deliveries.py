@@ -91,7 +91,8 @@ def accept_whole_files(unpacked: DataFrame, wanted: str = "true") -> Delivery:
         name: f"if(max(reason) IS NULL, count(record_no) FILTER (WHERE {condition}), 0)"
         for name, condition in (("records", wanted), ("skipped", f"NOT ({wanted})"))
     }
-    return Delivery(rows, aggregate(unpacked, ["file_name"], **counts, reason="max(reason)"))
+    numbers = {"first_no": "min(record_no)", "last_no": "max(record_no)"}
+    return Delivery(rows, aggregate(unpacked, ["file_name"], **counts, reason="max(reason)", **numbers))
 
 
 def shape_in_metres() -> str:
