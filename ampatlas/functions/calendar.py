@@ -6,6 +6,8 @@ zone and shift readings near a change of daylight saving time, so neither is use
 
 from ampatlas.functions.numbers import flag
 
+MICROSECONDS_PER_MINUTE = 60_000_000
+
 # The periods of the day with their hours, and the seasons with their months.
 DAY_PERIODS = {
     "madrugada": range(0, 7),
@@ -28,9 +30,14 @@ def month_of(timestamp: str) -> str:
     return f"trunc(date({timestamp}), 'month')"
 
 
-def seconds_between(start: str, end: str) -> str:
-    """The exact difference of two readings, as a decimal."""
-    return f"CAST({end} - {start} AS decimal(18,6))"
+def microseconds_between(start: str, end: str) -> str:
+    """The exact difference of two readings up to 100 days apart. An interval casts to its whole seconds."""
+    return f"bigint(({end} - {start}) * 1000000)"
+
+
+def total_minutes(microseconds: str) -> str:
+    """The sum of a column of microseconds. Seconds and their fractions add up apart, lest the sum overflow."""
+    return f"(sum({microseconds} div 1000000) / 60 + sum({microseconds} % 1000000) / {MICROSECONDS_PER_MINUTE})"
 
 
 def clock_time(timestamp: str) -> str:

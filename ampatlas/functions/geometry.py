@@ -50,7 +50,10 @@ def of_struct(name: str, test: str) -> str:
 
 def complete_vertices(path: str) -> str:
     """The vertices of a line or ring that have two finite coordinates."""
-    return f"filter({path}, v -> abs(v.x) + abs(v.y) < double('inf'))"
+    # Nearly all paths are complete, which array functions establish much faster than a test per vertex.
+    numbers = f"({path}.x || {path}.y)"
+    complete = f"NOT array_contains({numbers}, double('-inf')) AND array_max({numbers}) < double('inf')"
+    return f"if({complete}, {path}, filter({path}, v -> abs(v.x) + abs(v.y) < double('inf')))"
 
 
 def join_parts(parts: str) -> str:

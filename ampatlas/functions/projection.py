@@ -1,10 +1,12 @@
-"""The national map projection, EPSG:3763, as SQL expressions over arrays of points.
+"""The national map projection, EPSG:3763, for columns and for arrays of points.
 
 Transverse Mercator by Krüger's series to sixth order, as given in Karney (2011), "Transverse Mercator with
-an accuracy of a few nanometers". Each step is a ``transform`` of its own, so no term is computed twice.
+an accuracy of a few nanometers". A conversion is a list of steps that each turn the struct ``p`` into the
+next one, so no term is computed twice.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -69,11 +71,8 @@ def _series(table) -> tuple[str, str]:
     return f"(p.xi + ({north}))", f"(p.eta + ({east}))"
 
 
-def _map_points(path: str, *steps: dict[str, str]) -> str:
-    for step in steps:
-        fields = ", ".join(f"'{name}', {value}" for name, value in step.items())
-        path = f"transform({path}, p -> named_struct({fields}))"
-    return path
+def _struct(**fields: str) -> str:
+    return f"named_struct({', '.join(f'{name!r}, {value}' for name, value in fields.items())})"
 
 
 def projectable(longitude: str, latitude: str) -> str:
@@ -81,47 +80,52 @@ def projectable(longitude: str, latitude: str) -> str:
     return f"(abs({latitude}) <= 90 AND abs({longitude}) <= 50)"
 
 
-def to_metres(path: str) -> str:
-    """Project an array of points whose x is a longitude and y a latitude. Points out of range get nulls."""
-    e = double(_ECCENTRICITY)
+def _to_metres() -> list[str]:
+    """From a longitude ``x`` and a latitude ``y`` to metres. A point out of range gets nulls."""
+    e, radius = double(_ECCENTRICITY), double(_RADIUS)
     north, east = _series(_SPHERE_TO_GRID)
-    return _map_points(
-        path,
-        {
-            "lon": f"radians(p.x - {double(ORIGIN_LONGITUDE)})",
-            "lat": f"if({projectable('p.x', 'p.y')}, radians(p.y), NULL)",
-            "shift": f"{e} * atanh({e} * sin(radians(p.y)))",
-        },
-        {"lon": "p.lon", "tau": "tan(p.lat) * cosh(p.shift) - sinh(p.shift) / cos(p.lat)"},
-        {"xi": "atan2(p.tau, cos(p.lon))", "eta": "atanh(sin(p.lon) / sqrt(1 + p.tau * p.tau))"},
-        {"x": f"{double(_RADIUS)} * {east}", "y": f"{double(_RADIUS)} * {north} - {double(_origin_northing())}"},
-    )
-
-
-def to_degrees(path: str) -> str:
-    """Turn an array of projected points back into longitudes (x) and latitudes (y)."""
+    return [
+        _struct(
+            lon=f"radians(p.x - {double(ORIGIN_LONGITUDE)})",
+            lat=f"if({projectable('p.x', 'p.y')}, radians(p.y), NULL)",
+            shift=f"{e} * atanh({e} * sin(radians(p.y)))",
+        ),
+        _struct(lon="p.lon", tau="tan(p.lat) * cosh(p.shift) - sinh(p.shift) / cos(p.lat)"),
+        _struct(xi="atan2(p.tau, cos(p.lon))", eta="atanh(sin(p.lon) / sqrt(1 + p.tau * p.tau))"),
+        _struct(x=f"{radius} * {east}", y=f"{radius} * {north} - {double(_origin_northing())}"),
+    ]
+
+
+def _to_degrees() -> list[str]:
     north, east = _series(_GRID_TO_SPHERE)
     correction = " + ".join(f"{double(a)} * sin({m}D * p.chi)" for m, a in _harmonics(_CONFORMAL_TO_LATITUDE))
-    return _map_points(
-        path,
-        {"xi": f"(p.y + {double(_origin_northing())}) / {double(_RADIUS)}", "eta": f"p.x / {double(_RADIUS)}"},
-        {"xi": north, "eta": east},
-        {"lon": "atan2(sinh(p.eta), cos(p.xi))", "chi": "atan2(sin(p.xi), hypot(sinh(p.eta), cos(p.xi)))"},
-        {"x": f"degrees(p.lon) + {double(ORIGIN_LONGITUDE)}", "y": f"degrees(p.chi + ({correction}))"},
-    )
+    return [
+        _struct(xi=f"(p.y + {double(_origin_northing())}) / {double(_RADIUS)}", eta=f"p.x / {double(_RADIUS)}"),
+        _struct(xi=north, eta=east),
+        _struct(lon="atan2(sinh(p.eta), cos(p.xi))", chi="atan2(sin(p.xi), hypot(sinh(p.eta), cos(p.xi)))"),
+        _struct(longitude=f"degrees(p.lon) + {double(ORIGIN_LONGITUDE)}", latitude=f"degrees(p.chi + ({correction}))"),
+    ]
 
 
-def reproject(path: str, srid: str) -> str:
-    """An array of points in metres, projected only if the column ``srid`` says that it is in degrees."""
-    return f"if({srid} IN {DEGREE_SRIDS}, {to_metres(path)}, {path})"
+def _add_converted(df: DataFrame, x: str, y: str, steps: list[str]) -> DataFrame:
+    """Each step is a generator of one row. That keeps it in generated code, and keeps filters from inlining it."""
+    df = df.selectExpr("*", f"{_struct(x=x, y=y)} AS p")
+    for step in steps:
+        df = df.selectExpr("* EXCEPT (p)", f"explode(array({step})) AS p")
+    return df.selectExpr("* EXCEPT (p)", "p.*")
 
 
 def project_points(df: DataFrame, longitude: str = "longitude", latitude: str = "latitude") -> DataFrame:
     """Add ``x`` and ``y`` in metres; both are null if either coordinate is missing or out of range."""
-    point = f"array(named_struct('x', {longitude}, 'y', {latitude}))"
-    return df.selectExpr("*", f"inline({to_metres(point)})")
+    return _add_converted(df, longitude, latitude, _to_metres())
 
 
 def unproject_points(df: DataFrame) -> DataFrame:
     """Add the ``longitude`` and ``latitude`` of the columns ``x`` and ``y``."""
-    return df.selectExpr("*", f"inline({to_degrees('array(struct(x, y))')}) AS (longitude, latitude)")
+    return _add_converted(df, "x", "y", _to_degrees())
+
+
+def reproject(path: str, srid: str) -> str:
+    """An array of points in metres, projected only if the column ``srid`` says that it is in degrees."""
+    projected = reduce(lambda points, step: f"transform({points}, p -> {step})", _to_metres(), path)
+    return f"if({srid} IN {DEGREE_SRIDS}, {projected}, {path})"

@@ -21,11 +21,7 @@ _ASPECT = 8
 
 # The bands of a broadcast layer are this many average edges high, and an edge takes this many bytes in one.
 _EDGES_PER_BAND = 4
-_EDGE_BYTES = 48
-
-
-def _at_height(reach: float) -> str:
-    return f"y BETWEEN least(y1, y2) - {double(reach)} AND greatest(y1, y2) + {double(reach)}"
+_EDGE_BYTES = 80
 
 
 def locate(points: DataFrame, polygons: DataFrame, key: str, reach: float) -> DataFrame:
@@ -43,7 +39,8 @@ def locate(points: DataFrame, polygons: DataFrame, key: str, reach: float) -> Da
     pad = double(reach)
     return (
         cell_join(probes, edges, shapes.CELL, probe_bytes, edge_bytes)
-        .where(f"x BETWEEN min_x - {pad} AND x2 + {pad} AND {_at_height(reach)}")
+        .where(f"y BETWEEN least(y1, y2) - {pad} AND greatest(y1, y2) + {pad}")
+        .where(f"x BETWEEN min_x - {pad} AND x2 + {pad}")
         .groupBy(*points.columns, key)
         .agg(F.expr(f"count_if({CROSSES_RAY}) AS crossings"), F.expr(f"min({segment_distance()}) AS distance"))
         .selectExpr(*points.columns, key, "crossings % 2 = 1 AND distance > 0 AS inside", "distance")
@@ -65,7 +62,9 @@ def best_polygon(points: DataFrame, polygons: DataFrame, key: str, reach: float,
 
 
 def _match_by_broadcast(rows: DataFrame, edges: DataFrame, key: str, reach: float, band: float) -> DataFrame:
-    strip = f"({key} AS id, min(x1) AS west, max(x2) AS east, collect_list(({', '.join(SEGMENT)})) AS edges)"
+    pad = double(reach)
+    edge = f"({', '.join(SEGMENT)}, least(y1, y2) - {pad} AS south, greatest(y1, y2) + {pad} AS north)"
+    strip = f"({key} AS id, min(x1) - {pad} AS west, max(x2) + {pad} AS east, collect_list({edge}) AS edges)"
     bands = (
         shapes.in_bands(edges.selectExpr("*", f"{double(band)} AS cell"), reach)
         .repartition("cell_y")
@@ -74,12 +73,13 @@ def _match_by_broadcast(rows: DataFrame, edges: DataFrame, key: str, reach: floa
         .groupBy("cell_y")
         .agg(F.expr("collect_list(strip) AS strips"))
     )
-    near = f"filter(strips, s -> x BETWEEN s.west - {double(reach)} AND s.east + {double(reach)})"
-    level = f"transform({near}, s -> (s.id AS id, filter(s.edges, e -> {of_struct('e', _at_height(reach))}) AS edges))"
+    ahead = f"filter(s.edges, e -> e.south <= y AND e.north >= y AND e.x2 + {pad} >= x)"
+    level = f"transform(filter(strips, s -> s.west <= x AND s.east >= x), s -> (s.id AS id, {ahead} AS edges))"
     odd = f"size(filter(s.edges, e -> {of_struct('e', CROSSES_RAY)})) % 2 = 1"
-    gap = f"array_min(transform(s.edges, e -> {of_struct('e', segment_distance())}))"
+    if_near = f"if(e.x1 - {pad} <= x, {of_struct('e', segment_distance())}, double('inf'))"
+    gap = f"array_min(transform(s.edges, e -> {if_near}))"
     holding = "array_min(filter(found, p -> p.odd AND p.gap > 0).id)"
-    nearest = f"array_min(filter(found, p -> p.gap <= least({double(reach)}, array_min(found.gap) + {TIE_M})).id)"
+    nearest = f"array_min(filter(found, p -> p.gap <= least({pad}, array_min(found.gap) + {TIE_M})).id)"
     return (
         rows.selectExpr("*", f"floor(y / {double(band)}) AS cell_y")
         .join(F.broadcast(bands), "cell_y", "left")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampatlas.functions.calendar import DAY_PERIODS, REST_PERIODS, SEASONS
+from ampatlas.functions.calendar import DAY_PERIODS, MICROSECONDS_PER_MINUTE, REST_PERIODS, SEASONS, total_minutes
 from ampatlas.functions.labels import pressure_class
 from ampatlas.functions.numbers import flag, mean, ratio
 from ampatlas.operators.quantiles import exact_quantiles
@@ -19,15 +19,15 @@ from ampatlas.operators.territory import PLACE
 from ampatlas.settings import DEFAULTS
 
 ENERGY = {"energy_kwh": "double(sum(energy_kwh))", "mean_kwh": mean("energy_kwh")}
-MINUTES = {"mean_minutes": f"{mean('elapsed_seconds')} / 60"}
+MINUTES = {"mean_minutes": f"{total_minutes('elapsed_micros')} / count(*)"}
 COST = {"total_cost": "double(sum(cost))", "mean_cost": mean("cost")}
-MEDIANS = {"median_kwh": ("energy_kwh", 0.5), "median_minutes": ("elapsed_minutes", 0.5)}
+MEDIANS = {
+    "median_kwh": ("energy_kwh", 0.5),
+    "median_minutes": (f"elapsed_micros / {MICROSECONDS_PER_MINUTE}", 0.5),
+}
 
 # The session columns that the measures need, apart from the start.
-SESSION_MEASURES = (
-    "station_id", "connector_id", "evse_estimated", "user_id", "energy_kwh", "cost", "elapsed_seconds",
-    "elapsed_minutes",
-)
+SESSION_MEASURES = ("station_id", "connector_id", "user_id", "energy_kwh", "cost", "elapsed_micros")
 DEMAND_COLUMNS = (
     "station_id", "sessions", "active_connectors", "active_evses", "users", "users_2023", "users_2024",
     "energy_kwh", "mean_kwh", "median_kwh", "mean_minutes", "median_minutes", "total_cost", "mean_cost",

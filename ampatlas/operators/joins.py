@@ -47,9 +47,9 @@ def table_bytes(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Deal out rows that each cause much work, if they come from fewer files than there are cores."""
+    """Deal out rows that each cause much work by an SQL ``key``, if there are more cores than input files."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if len(df.inputFiles()) < cores else df
+    return df.repartition(cores, F.expr(key)) if len(df.inputFiles()) < cores else df
 
 
 def crowded_keys(df: DataFrame, on: Sequence[str], rows: int) -> pa.Table:

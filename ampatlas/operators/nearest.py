@@ -45,10 +45,11 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, carry: Sequence[str]
     """
     numbered = rank_rows(points.selectExpr("*", *z_order()), [*_CURVE, "x", "y", key])
     frame = f"PARTITION BY run ORDER BY rank ROWS BETWEEN {k} PRECEDING AND {k} FOLLOWING"
-    numbered = numbered.selectExpr("*", "rank - 1 AS position", f"collect_list((x, y)) OVER ({frame}) AS nearby")
-    kth = f"get(sort_array(transform(nearby, p -> {distance('x', 'y', 'p.x', 'p.y')})), {k})"
+    nearby = (f"collect_list({axis}) OVER ({frame}) AS near_{axis}" for axis in "xy")
+    numbered = numbered.selectExpr(*points.columns, "rank - 1 AS position", *nearby)
+    kth = f"get(sort_array(zip_with(near_x, near_y, (a, b) -> hypot(a - x, b - y))), {k})"
     bounded, seen = stage_observed(
-        _with_reach(numbered, f"coalesce({kth}, {_EVERYWHERE})").drop(*_CURVE, "run", "rank", "nearby"),
+        _with_reach(numbered, f"coalesce({kth}, {_EVERYWHERE})").drop("near_x", "near_y"),
         cells="collect_set(cell)",
         stacked=f"any(reach <= {2 * TIE_M})",
     )

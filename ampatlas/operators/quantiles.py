@@ -31,11 +31,11 @@ def _with_brackets(df: DataFrame, brackets: DataFrame, keys: Sequence[str], how:
     return df.join(brackets.withColumnsRenamed(theirs), same_group, how).drop(*theirs.values())
 
 
-def _split(name: str, column: str, fraction: float) -> tuple[str, str]:
+def _split(name: str, fraction: float) -> tuple[str, str]:
     """A row's value if it is strictly inside the bracket, and the quantile's position among such values."""
-    value = f"double({column})"
+    value = f"{name}_value"
     at_or_below, at_or_above = f"{value} <= {name}_low", f"{value} >= {name}_high"
-    position = f"{double(fraction)} * (count({column}) - 1) - count_if({at_or_below})"
+    position = f"{double(fraction)} * (count({value}) - 1) - count_if({at_or_below})"
     return f"if({at_or_below} OR {at_or_above}, NULL, {value})", position
 
 
@@ -43,8 +43,8 @@ def _narrow(df: DataFrame, brackets: DataFrame, keys: Sequence[str], wanted: Wan
     """Shrink every bracket to the slices around its quantile, with one slice of margin on either side."""
     fractions = constant([cut / _SLICES for cut in range(_SLICES + 1)], "array<double>")
     aggregates, bounds = [], []
-    for name, spec in wanted.items():
-        inside, position = _split(name, *spec)
+    for name, (_, fraction) in wanted.items():
+        inside, position = _split(name, fraction)
         aggregates += [
             f"percentile_approx({inside}, {fractions}, {4 * _SLICES}) AS {name}_cuts",
             f"count({inside}) AS {name}_inside",
@@ -87,8 +87,8 @@ def exact_quantiles(
     lists further SQL aggregates for the same pass. ``df`` is scanned more than once and should be stored.
     """
     aggregates, results = list(also), {}
-    for name, spec in wanted.items():
-        inside, position = _split(name, *spec)
+    for name, (_, fraction) in wanted.items():
+        inside, position = _split(name, fraction)
         aggregates.append(
             f"""named_struct('sorted', sort_array(collect_list({inside})), 'at', {position},
                 'low', first({name}_low), 'high', first({name}_high)) AS {name}"""
@@ -98,5 +98,6 @@ def exact_quantiles(
             for index in (f"floor({name}.at)", f"ceil({name}.at)")
         )
         results[name] = F.expr(f"{lower} + ({name}.at - floor({name}.at)) * ({upper} - {lower})")
-    grouped = _bracketed(df, keys, wanted, max_values).groupBy(*keys)
+    values = df.selectExpr("*", *(f"double({column}) AS {name}_value" for name, (column, _) in wanted.items()))
+    grouped = _bracketed(values, keys, wanted, max_values).groupBy(*keys)
     return grouped.agg(*map(F.expr, aggregates)).withColumns(results)

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampatlas.functions.calendar import month_of, seconds_between, time_tags
+from ampatlas.functions.calendar import MICROSECONDS_PER_MINUTE, microseconds_between, month_of, time_tags
 from ampatlas.functions.numbers import flag
 from ampatlas.operators.joins import lookup_join
 from ampatlas.operators.ranking import first_per_group
@@ -98,8 +98,8 @@ def normalize_ids(sessions: DataFrame) -> DataFrame:
 
 def duration_check(sessions: DataFrame) -> DataFrame:
     """Add the time from start to end, and how far the reported duration is from it."""
-    elapsed = sessions.selectExpr("*", f"{seconds_between('start_time', 'end_time')} AS elapsed_seconds")
-    minutes = "double(elapsed_seconds) / 60"
+    elapsed = sessions.selectExpr("*", f"{microseconds_between('start_time', 'end_time')} AS elapsed_micros")
+    minutes = f"elapsed_micros / {MICROSECONDS_PER_MINUTE}"
     return elapsed.selectExpr("*", f"{minutes} AS elapsed_minutes", f"abs(duration - {minutes}) AS duration_gap")
 
 
@@ -113,12 +113,13 @@ def valid_sessions(unified: DataFrame, supply: DataFrame, records: DataFrame | N
 
 def plausible_energy(settings: Settings = DEFAULTS) -> str:
     """Whether the station could have delivered the energy in the reported duration, with a wide margin."""
-    return f"(max_watts IS NULL OR energy_kwh * 1000 <= duration * max_watts * {settings.energy_factor})"
+    watts = f"CAST(bigint(max_watts) * {settings.energy_factor} AS decimal(15, 2))"
+    return f"(max_watts IS NULL OR energy_kwh * 1000 <= duration * {watts})"
 
 
 def clean_sessions(valid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Drop the recording errors, and keep the columns that the analyses use."""
-    extra = ("source_month", "start_month", "elapsed_seconds", "energia_total_periodo", *TARIFFS)
+    extra = ("source_month", "start_month", "elapsed_micros", "energia_total_periodo", *TARIFFS)
     return valid.where(plausible_energy(settings)).selectExpr(*SESSION_COLUMNS, *extra)
 
 

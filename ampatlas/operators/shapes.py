@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import bounding_box, complete_vertices, join_parts
 from ampatlas.functions.numbers import double
+from ampatlas.operators.joins import spread
 
 # A grid cell: its side in metres, its column and its row.
 CELL = ("cell", "cell_x", "cell_y")
@@ -32,7 +33,7 @@ def _indexes(low: str, high: str, size: str = "cell") -> str:
 
 def distinct_shapes(features: DataFrame, key: str) -> DataFrame:
     """Each geometry once, under its lowest key. Copies cannot win a search that breaks ties by key."""
-    return features.where("geom IS NOT NULL").groupBy("geom").agg(F.min(key).alias(key))
+    return spread(features.where("geom IS NOT NULL"), key).groupBy("geom").agg(F.min(key).alias(key))
 
 
 def line_segments(lines: DataFrame, *keep: str) -> DataFrame:
@@ -66,10 +67,10 @@ def sized_edges(polygons: DataFrame, key: str, min_cell: float = 1.0) -> DataFra
 
     A feature of n vertices is about the square root of n cells high, be it a car park or a county.
     """
-    vertices = complete_vertices(join_parts(join_parts("geom")))
     height = "greatest(max_x - min_x, max_y - min_y) / sqrt(greatest(size(vertices), 1))"
     sized = (
-        polygons.selectExpr(key, "geom", f"{vertices} AS vertices")
+        polygons.selectExpr(key, "geom", f"{join_parts(join_parts('geom'))} AS vertices")
+        .selectExpr(key, "geom", f"{complete_vertices('vertices')} AS vertices")
         .selectExpr("*", *bounding_box("vertices"))
         .selectExpr(key, "geom", f"struct(min_x, {grid_level(f'greatest({height}, {min_cell})')} AS cell) AS grid")
     )

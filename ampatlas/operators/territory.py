@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ampatlas.functions.geometry import distance
 from ampatlas.functions.projection import project_points, unproject_points
 from ampatlas.operators.containment import add_polygon, best_polygon
-from ampatlas.operators.joins import lookup_join
+from ampatlas.operators.joins import lookup_join, spread
 from ampatlas.operators.nearest import nearest_line
 from ampatlas.operators.ranking import closest_per_group
 from ampatlas.operators.shapes import distinct_shapes
@@ -40,6 +40,8 @@ def assign_territory(
     ``method`` is ``within`` for a point strictly inside. A point on a border or just off the coast is
     ``snapped`` to the nearest municipality within ``tolerance`` metres. Other rows stay, without territory.
     """
+    # A station's rows usually follow each other, and runs of ids keep them together.
+    registry = spread(registry, "asset_id div 256")
     assets = project_points(registry.withColumnRenamed("id_charging_station", "station_id"))
     in_lots = assets.selectExpr("*", f"asset_id div {_IDS_PER_LOT} AS lot")
     matched = add_polygon(in_lots, municipalities, "municipality_code", tolerance, ["lot"])
@@ -81,7 +83,8 @@ def assign_land_cover(
 ) -> DataFrame:
     """The patch under each station (``cobertura``) or else the nearest within ``radius`` (``proximidade``)."""
     spots = stations.selectExpr("x", "y").distinct()
-    matches = best_polygon(spots, distinct_shapes(land_cover, "cover_id"), "cover_id", radius, edges_cover=True)
+    patches = stage(distinct_shapes(land_cover, "cover_id"))
+    matches = best_polygon(spots, patches, "cover_id", radius, edges_cover=True)
     classes = land_cover.selectExpr("cover_id", *(f"{old} AS {new}" for old, new in COVER_CLASSES.items()))
     method = "CASE covered WHEN true THEN 'cobertura' WHEN false THEN 'proximidade' END AS method"
     described = _describe_matches(stations, matches, classes, "cover_id")

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from ampatlas.functions.calendar import total_minutes
 from ampatlas.functions.numbers import mean, percent, ratio
 from ampatlas.operators.kmeans import kmeans, nearest_centre
 from ampatlas.operators.moments import standardise
@@ -92,7 +93,7 @@ def outlier_screen(valid: DataFrame, settings: Settings = DEFAULTS, tiny_share:
         implausible_sessions=f"count_if({plausible_energy(settings)} IS NOT TRUE)",
         mean_kwh=mean("energy_kwh"),
         max_kwh="double(max(energy_kwh))",
-        load_factor=ratio("sum(energy_kwh)", "double(sum(elapsed_seconds)) / 3600 * max(max_watts) / 1000"),
+        load_factor=ratio("sum(energy_kwh)", f"{total_minutes('elapsed_micros')} / 60 * max(max_watts) / 1000"),
     )
     stations, seen = stage_observed(stations)
     tiny = f"cluster_size <= {max(1, int(tiny_share * seen['rows']))} AND cluster_size < {seen['rows']}"

@@ -18,7 +18,8 @@ _CATEGORIES = {"day_type": DAY_TYPES, "day_period": DAY_PERIODS, "season": SEASO
 
 def station_demand(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sessions, users, energy, duration, cost and monthly rates of every station in use."""
-    return demand.station_demand(Study(spark, data_dir, **options).sessions(*demand.SESSION_MEASURES))
+    study = Study(spark, data_dir, **options)
+    return demand.station_demand(study.sessions("evse_estimated", *demand.SESSION_MEASURES))
 
 
 def station_usage_shares(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -128,7 +129,7 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str, **options) -> D
 def demand_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The national demand study: export every time profile and the concentration, and return the headline row."""
     study = Study(spark, data_dir, **options)
-    tagged = study.tagged_sessions("evse_id", *demand.SESSION_MEASURES)
+    tagged = study.tagged_sessions("evse_id", "evse_estimated", *demand.SESSION_MEASURES)
     window = study.settings.window
 
     def monthly_profile() -> None:

@@ -124,7 +124,7 @@ def quality_checks(spark: SparkSession, data_dir: str, strict: bool = False, **o
 def preparation_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Confirm the counts, period and identifiers of the prepared data, and export station demand for maps."""
     study = Study(spark, data_dir, **options)
-    clean = study.sessions("evse_id", *demand.SESSION_MEASURES)
+    clean = study.sessions("evse_id", "evse_estimated", *demand.SESSION_MEASURES)
     supply, by_station, summary = study.side_by_side(
         lambda: study.computed(Study.supply),
         lambda: stage(demand.station_demand(clean)),

@@ -85,7 +85,7 @@ def station_pressure(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def station_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The widest table per used station: demand, usage shares, supply and their ratios, for further modelling."""
     study = Study(spark, data_dir, **options)
-    tagged = study.tagged_sessions(*demand.SESSION_MEASURES, *demand.TARIFF_ENERGY.values())
+    tagged = study.tagged_sessions("evse_estimated", *demand.SESSION_MEASURES, *demand.TARIFF_ENERGY.values())
     observed = demand.station_demand(tagged).join(demand.station_usage_shares(tagged), "station_id")
     return demand.station_features(observed, study.supply.drop("max_watts"), study.settings.pressure_cuts)
 

@@ -15,7 +15,7 @@ View = Callable[[Study], DataFrame]
 
 def _measured_sessions(study: Study) -> DataFrame:
     """For views with exact medians, which scan the sessions more than once."""
-    return study.sessions("district", "evse_id", *demand.SESSION_MEASURES)
+    return study.sessions("district", "evse_id", "evse_estimated", *demand.SESSION_MEASURES)
 
 
 def _profile_views(suffix: str, scope: Callable[[Study, DataFrame], DataFrame]) -> dict[str, View]:

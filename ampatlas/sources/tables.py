@@ -1,7 +1,9 @@
 """The input tables and their declared schemas. Geometries are in EPSG:3763 metres."""
 
 from hashlib import sha256
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -105,7 +107,11 @@ def read_files(
 ) -> DataFrame:
     """The files of a folder or list whose names match the glob ``pattern``, as ``file_name``, ``file_bytes``."""
     files = spark.read.load(paths if isinstance(paths, list) else str(paths), "binaryFile", pathGlobFilter=pattern)
-    return named_files(files if max_bytes is None else files.where(f"length <= {max_bytes}"))
+    # Spark lists files of no bytes but returns no row for them, and a loader must be able to refuse them.
+    listed = pa.table({"file_name": pa.array((unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()), pa.string())})
+    empty = spark.createDataFrame(listed).join(named_files(files), "file_name", "left_anti")
+    filled = named_files(files if max_bytes is None else files.where(f"length <= {max_bytes}"))
+    return filled.union(empty.selectExpr("file_name", "binary('')"))
 
 
 def named_files(binary_files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import io
 import re
+from contextlib import suppress
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -91,7 +92,9 @@ def test_large_session_files_are_read_in_blocks_with_the_same_result(spark, deli
 def test_session_table_equals_what_the_csv_module_reads(results, rough_dir):
     def typed(name: str, text: str):
         if name in SESSION_TIMES:
-            return datetime.fromisoformat(text).replace(tzinfo=None) if text[:2] == "20" else None
+            with suppress(ValueError):
+                return datetime.fromisoformat(text).replace(tzinfo=None)
+            return None
         return Decimal(text).quantize(Decimal("1e-15")) if name in SESSION_AMOUNTS else text
 
     expected = []

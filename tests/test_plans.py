@@ -50,4 +50,4 @@ def test_spatial_joins_are_equi_joins(shuffling, small_dir, plan):
     plan(nearest.nearest_neighbours(points, "station_id", 13))
     plan(nearest.nearest_line(points, study.roads, "road_id"))
     plan(clipping.length_by_polygon(study.roads, "road_id", study.table("land_cover"), "cover_id"))
-    plan(territory.representative_points(points.selectExpr("*", "1 AS key"), "key", "station_id"))
+    plan(territory.representative_points(points.selectExpr("*", "length(station_id) AS key"), "key", "station_id"))
