@@ -6,7 +6,7 @@ Spark's casts alone accept too much, such as ``1d`` for a number or a bare year
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?0*\d{1,4})?\s*\z"
-_READING = r"^(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+_READING = r"^(?!0000)(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 _PADDING = r"[\s\u0085\u00a0\ufeff]+"
 
 # A CSV field: either quoted, with inner quotes doubled and any line breaks, or plain up to the next comma.

@@ -64,8 +64,7 @@ def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each named table and, where it has station ids, its distinct ``stations``."""
 
     def count(name: str, df: DataFrame) -> DataFrame:
-        ids = [column for column in ("station_id", "id_charging_station") if column in df.columns]
-        stations = f"count(DISTINCT {ids[0]})" if ids else "bigint(NULL)"
+        stations = "count(DISTINCT station_id)" if "station_id" in df.columns else "bigint(NULL)"
         return df.selectExpr(f"'{name}' AS stage", "count(*) AS row_count", f"{stations} AS stations")
 
     return reduce(DataFrame.union, (count(name, df) for name, df in stages.items()))
@@ -74,14 +73,14 @@ def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
 def cleaning_funnel(outcomes: DataFrame) -> DataFrame:
     """The ``records`` and distinct ``stations`` left after each ``step``, from records with their ``outcome``."""
     reached = " ".join(f"WHEN '{outcome}' THEN {step}" for step, outcome in enumerate(_FUNNEL.values()) if outcome)
-    steps = outcomes.selectExpr("id_charging_station", f"CASE outcome {reached} ELSE 0 END AS reached")
+    steps = outcomes.selectExpr("station_id", f"CASE outcome {reached} ELSE 0 END AS reached")
     left = {f"left_{step}": f"count_if(reached >= {step})" for step in range(len(_FUNNEL))}
     totals = (
         f"""({step} AS step_no, '{name}' AS step, coalesce(sum(left_{step}), 0) AS records,
-            count(id_charging_station) FILTER (WHERE left_{step} > 0) AS stations)"""
+            count(station_id) FILTER (WHERE left_{step} > 0) AS stations)"""
         for step, name in enumerate(_FUNNEL)
     )
-    by_station = aggregate(steps, ["id_charging_station"], **left)
+    by_station = aggregate(steps, ["station_id"], **left)
     return aggregate(by_station, [], steps=f"array({', '.join(totals)})").selectExpr("inline(steps)")
 
 

@@ -36,7 +36,7 @@ def rank_rows(df: DataFrame, order: Order, running: str | None = None) -> DataFr
         so_far = F.sum(amount).over(in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         columns["running_total"] = so_far + _earlier_runs(totals)
         columns["grand_total"] = F.lit(sum(totals.values())).cast("bigint")
-    return runs.withColumns(columns)
+    return runs.repartitionById(max((run for run, *_ in sizes), default=0) + 1, "run").withColumns(columns)
 
 
 def first_per_group(df: DataFrame, keys: Order, order: Order, count: int = 1) -> DataFrame:

@@ -17,7 +17,7 @@ from ampatlas.operators.ranking import first_per_group
 from ampatlas.settings import DEFAULTS, Settings
 from ampatlas.sources.tables import TARIFFS
 
-RECORD_NAMES = {"id_charging_station": "station_id", "start_date_time": "start_time", "end_date_time": "end_time"}
+_RECORD_NAMES = {"id_charging_station": "station_id", "start_date_time": "start_time", "end_date_time": "end_time"}
 _AMOUNT_NAMES = {"total_energy": "energy_kwh", "total_duration": "duration", "total_cost_excl_vat": "cost"}
 
 SESSION_COLUMNS = (
@@ -31,11 +31,16 @@ CALENDAR_COLUMNS = (
 )
 
 
+def with_plain_names(records: DataFrame) -> DataFrame:
+    """Call a raw record's station, start and end what every later table calls them."""
+    return records.withColumnsRenamed(_RECORD_NAMES)
+
+
 def _record_limits(settings: Settings) -> dict[str, str]:
     """What a raw record must satisfy, by the name of the fault that it has otherwise."""
-    elapsed = "end_date_time - start_date_time"
+    elapsed = "end_time - start_time"
     return {
-        "missing_time": "start_date_time IS NOT NULL AND end_date_time IS NOT NULL",
+        "missing_time": "start_time IS NOT NULL AND end_time IS NOT NULL",
         "too_short": f"{elapsed} >= INTERVAL {settings.min_session_minutes} MINUTES",
         "too_long": f"{elapsed} <= INTERVAL {settings.max_session_hours} HOURS",
         "no_energy": "energia_total_periodo > 0",
@@ -44,7 +49,7 @@ def _record_limits(settings: Settings) -> dict[str, str]:
 
 def filter_session_bounds(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Drop records that are implausibly short or long, or that metered no energy."""
-    return records.where(" AND ".join(_record_limits(settings).values()))
+    return with_plain_names(records).where(" AND ".join(_record_limits(settings).values()))
 
 
 def dedup_sessions(records: DataFrame) -> DataFrame:
@@ -52,12 +57,12 @@ def dedup_sessions(records: DataFrame) -> DataFrame:
 
     Records without a session number are told apart by their connector, lest unrelated ones collapse.
     """
-    session = ["start_date_time", "id_session", "source_month", F.expr("if(id_session IS NULL, connector_id, NULL)")]
-    return first_per_group(records, session, [F.desc("end_date_time"), "record_id"]).drop("rank")
+    session = ["start_time", "id_session", "source_month", F.expr("if(id_session IS NULL, connector_id, NULL)")]
+    return first_per_group(records, session, [F.desc("end_time"), "record_id"]).drop("rank")
 
 
 def clean_months(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The usable records of any number of deliveries, with all their columns unchanged."""
+    """The usable records of any number of deliveries, with all their values unchanged."""
     return dedup_sessions(filter_session_bounds(records, settings))
 
 
@@ -75,14 +80,14 @@ def repair_swapped_columns(records: DataFrame, first: str, second: str, months:
 def unify_sessions(cleaned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One history with energy and duration in their right columns; ``valid_session`` is 0 if either is 0."""
     repaired = repair_swapped_columns(cleaned, "total_energy", "total_duration", settings.swapped_months)
-    return repaired.withColumnsRenamed(RECORD_NAMES | _AMOUNT_NAMES).selectExpr(
+    return repaired.withColumnsRenamed(_AMOUNT_NAMES).selectExpr(
         "*", f"{month_of('start_time')} AS start_month", "if(energy_kwh = 0 OR duration = 0, 0, 1) AS valid_session"
     )
 
 
 def _with_station(sessions: DataFrame, supply: DataFrame, how: str, records: DataFrame | None) -> DataFrame:
     stations = supply.selectExpr("station_id", "municipality_code", "district", "max_watts")
-    keys = None if records is None else records.withColumnsRenamed(RECORD_NAMES)
+    keys = None if records is None else with_plain_names(records)
     return lookup_join(sessions, stations, ["station_id"], ["record_id"], how, keys_like=keys)
 
 
@@ -156,6 +161,7 @@ def tag_holidays(sessions: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def record_outcomes(records: DataFrame, supply: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every raw record with its ``outcome``: ``kept``, or the first cleaning rule that removes it."""
+    records = with_plain_names(records)
     survivors = _with_station(unify_sessions(clean_months(records, settings), settings), supply, "left", records)
     later = f"""CASE WHEN valid_session = 0 THEN 'zero_value'
         WHEN municipality_code IS NULL THEN 'no_mainland_station'

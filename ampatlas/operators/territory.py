@@ -66,7 +66,8 @@ def representative_points(rows: DataFrame, key: str, tie_break: str, size: int |
     """
     points = rows.where("x IS NOT NULL").selectExpr(key, tie_break, "x", "y")
     centres = points.groupBy(key).agg(F.expr("avg(x) AS mean_x"), F.expr("avg(y) AS mean_y"))
-    candidates = lookup_join(points, centres, [key], [tie_break], lookup_bytes=size)
+    spots = points.groupBy(key, "x", "y").agg(F.min(tie_break).alias(tie_break))
+    candidates = lookup_join(spots, centres, [key], [tie_break], lookup_bytes=size, keys_like=points)
     candidates = candidates.selectExpr("*", f"{distance('x', 'y', 'mean_x', 'mean_y')} AS distance")
     return closest_per_group(candidates, [key], tie_break).selectExpr(key, "x", "y")
 

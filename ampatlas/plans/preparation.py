@@ -40,7 +40,7 @@ def clean_session_months(
     """Store the final record of each plausible session by source month; ``months`` limits a run to these."""
     study = Study(spark, data_dir, **options)
     cleaned = ingest.clean_stored_months(study.table("charge_sessions"), study.output_dir, months, study.settings)
-    return cleaned.withColumnsRenamed(sessions.RECORD_NAMES).selectExpr(
+    return cleaned.selectExpr(
         "record_id", "source_month", "id_session", "station_id", "connector_id", "start_time", "end_time",
         "total_energy", "total_duration", "total_cost_excl_vat", "energia_total_periodo",
     )

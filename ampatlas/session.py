@@ -11,6 +11,8 @@ _TUNING = {
     "spark.ui.enabled": "false",
     # A study has many small plans. By default only 100 generated classes are kept, and the rest compiled again.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Otherwise every column expression records the Python line that made it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -79,7 +79,8 @@ def split_folder(
     A large file is read in blocks unless one of its quoted fields spans lines, as only then a block's first
     record cannot be found without reading all that comes before.
     """
-    lines = (
+    # The numbers depend on how blocks are packed into tasks, so they are fixed by writing them out.
+    lines = stage(
         spark.read.text(str(folder), pathGlobFilter="*.csv")
         .where(f"_metadata.file_size > {whole_file_bytes}")
         .selectExpr(

@@ -73,7 +73,7 @@ class StationMonths:
 
     def apply_batch(self, records: DataFrame, batch_id: int | None = None) -> None:
         usable = sessions.filter_session_bounds(records, self._settings)
-        touched = _upsert(self.records, usable.selectExpr("*", f"{month_of('start_date_time')} AS start_month"))
+        touched = _upsert(self.records, usable.selectExpr("*", f"{month_of('start_time')} AS start_month"))
         final = self.records.read().where(F.col("start_month").isin(touched)).drop("start_month")
         valid = sessions.valid_sessions(sessions.unify_sessions(final, self._settings), self._supply)
         clean = sessions.clean_sessions(valid, self._settings)

@@ -36,7 +36,7 @@ def test_the_registry_is_placed_without_being_shuffled(study, plan):
 
 def test_sessions_are_pruned_filtered_and_reduced_before_their_only_shuffle(study, plan):
     text = plan(profiles.hourly_totals(study_window(study.sessions())))
-    assert shuffle_keys(text) == ["start_date", "start_date_time", "station_id"]
+    assert shuffle_keys(text) == ["start_date", "start_time", "station_id"]
     assert "row_number(), 1, Partial" in text
     assert re.search(r"PushedFilters: .*GreaterThan\(energia_total_periodo.*", text)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(start_date_time", text)

@@ -62,11 +62,9 @@ def test_the_final_record_of_a_session_wins_within_its_delivery(spark):
 def test_the_delivery_decides_whether_amounts_were_exchanged(spark):
     august = frame(spark, "charge_sessions", [record(1, source_month=date(2023, 8, 1), total_duration=None)])
     september = frame(spark, "charge_sessions", [record(2, datetime(2023, 8, 31), source_month=date(2023, 9, 1))])
-    found = by_key(sessions.unify_sessions(sessions.union_months([august.drop("token_uid"), september])), "record_id")
-    assert [(row["energy_kwh"], row["duration"], row["valid_session"]) for row in found.values()] == [
-        (None, 20, 1),
-        (20, 1, 1),
-    ]
+    history = sessions.clean_months(sessions.union_months([august.drop("token_uid"), september]))
+    found = sessions.unify_sessions(history).select("record_id", "energy_kwh", "duration", "valid_session")
+    assert sorted(map(tuple, found.collect())) == [(1, None, 20, 1), (2, 20, 1, 1)]
 
 
 def test_ids_are_repaired(spark, supply):
