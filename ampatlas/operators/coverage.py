@@ -61,7 +61,8 @@ def _per_resident(demographics: DataFrame, supply: DataFrame, *shown: str) -> Da
         for measure, name in _SUPPLY.items()
         for label, residents in (("1k", 1_000), ("10k", 10_000))
     )
-    return _with_supply(demographics, supply).selectExpr(*PLACE, "population", "people_per_km2", *shown, *_SUPPLY, *rates)
+    served = _with_supply(demographics, supply)
+    return served.selectExpr(*PLACE, "population", "people_per_km2", *shown, *_SUPPLY, *rates)
 
 
 def population_coverage(demographics: DataFrame, municipal_supply: DataFrame) -> DataFrame:
@@ -99,7 +100,8 @@ def road_coverage(road_lengths: DataFrame, municipal_supply: DataFrame) -> DataF
 
 def coverage_extremes(by_population: DataFrame, by_road: DataFrame, count: int = 20) -> DataFrame:
     """The best and the worst served municipalities by stations per resident."""
-    sides = by_population.where("stations_per_10k IS NOT NULL").selectExpr("*", "explode(array('best', 'worst')) AS side")
+    rated = by_population.where("stations_per_10k IS NOT NULL")
+    sides = rated.selectExpr("*", "explode(array('best', 'worst')) AS side")
     order = [F.expr("if(side = 'best', -stations_per_10k, stations_per_10k)"), "municipality_code"]
     return (
         first_per_group(sides, ["side"], order, count)

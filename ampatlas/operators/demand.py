@@ -14,6 +14,7 @@ from ampatlas.functions.labels import pressure_class
 from ampatlas.functions.numbers import flag, mean, ratio
 from ampatlas.operators.quantiles import exact_quantiles
 from ampatlas.operators.ranking import pseudonymize
+from ampatlas.operators.scope import complete_case
 from ampatlas.operators.summaries import aggregate, scale_to_maximum
 from ampatlas.operators.territory import PLACE
 from ampatlas.settings import DEFAULTS
@@ -124,7 +125,7 @@ def station_features(demand: DataFrame, supply: DataFrame, cuts: Sequence[float]
     return features.selectExpr(
         "*",
         f"{pressure_class('sessions_per_month', cuts)} AS pressure_class",
-        "(sessions_per_evse + sessions_per_connector + kwh_per_kw) IS NOT NULL AS analysed",
+        f"{complete_case('sessions_per_evse', 'sessions_per_connector', 'kwh_per_kw')} AS analysed",
     )
 
 

@@ -32,7 +32,8 @@ def _draws(graph: DataFrame, stations: int, size: int, permutations: int, seed:
     pick = f"pmod(xxhash64({seed}L, id, top), top + 1)"
     sample = f"""aggregate(sequence({stations - size}L, {stations - 1}L), CAST(array() AS array<bigint>),
         (picked, top) -> array_append(picked, if(array_contains(picked, {pick}), top, {pick})))"""
-    picks = graph.sparkSession.range(permutations, numPartitions=2).selectExpr("id AS draw", f"explode({sample}) AS position")
+    numbers = graph.sparkSession.range(permutations, numPartitions=2)
+    picks = numbers.selectExpr("id AS draw", f"explode({sample}) AS position")
     return (
         graph.join(F.broadcast(picks), "position")
         .groupBy("draw")

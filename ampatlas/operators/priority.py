@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampatlas.functions.labels import HOT_SPOT
-from ampatlas.functions.numbers import double, percent, ratio, stable_sum
+from ampatlas.functions.numbers import double, percent, stable_sum
 from ampatlas.operators.joins import flag_members
 from ampatlas.operators.quantiles import exact_quantiles
 from ampatlas.operators.ranking import first_per_group

@@ -3,16 +3,17 @@
 A session counts wholly at its start. Daily rates divide by the days on which the group had a session.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ampatlas.functions.calendar import time_tags
 from ampatlas.functions.labels import DAY_TYPES, recode
 from ampatlas.functions.numbers import ratio
 from ampatlas.operators.demand import COST, ENERGY, MEDIANS, MINUTES
-from ampatlas.operators.quantiles import exact_quantiles
+from ampatlas.operators.quantiles import Wanted, exact_quantiles
 from ampatlas.operators.ranking import mark_peak
 from ampatlas.operators.scope import in_window, study_window
 from ampatlas.operators.summaries import aggregate, stack, with_shares
@@ -29,7 +30,6 @@ _COUNTED = {
     "estimated_evses": "evse_estimated",
     "connectors": "connector_id",
     "users": "user_id",
-    "observed_days": "start_date",
     "active_months": "start_month",
 }
 _DAILY = ("sessions", "observed_days", "energy_kwh", "mean_kwh", "sessions_per_day", "kwh_per_day")
@@ -101,15 +101,19 @@ def hourly_weekend_profile(hourly: DataFrame, window: Window = DEFAULTS.window)
     return mark_peak(profile, "sessions_per_day", "start_hour", by=["week_part"])
 
 
-def _with_medians(sessions: DataFrame, keys: Sequence[str], medians: Mapping, **measures: str) -> DataFrame:
-    totals = aggregate(sessions, keys, sessions="count(*)", **measures)
-    return totals.join(exact_quantiles(sessions, keys, medians).hint("merge"), list(keys))
+def _summarise(
+    sessions: DataFrame, keys: Sequence[str], counted: Sequence[str], medians: Wanted, **sums: str
+) -> DataFrame:
+    """Sums ride along with the medians, so that the rows shuffled for the distinct counts are bare keys."""
+    also = [f"{sql} AS {name}" for name, sql in {"sessions": "count(*)", **sums}.items()]
+    counts = aggregate(sessions, keys, **_distinct(*counted))
+    return exact_quantiles(sessions, keys, medians, also).join(counts.hint("merge"), list(keys), "left")
 
 
 def monthly_demand(sessions: DataFrame, window: Window = DEFAULTS.window) -> DataFrame:
     """Demand, active infrastructure, users, energy, duration and cost per month, from stored sessions."""
-    counts = _distinct("stations", "raw_evses", "connectors", "users")
-    months = _with_medians(study_window(sessions, window), ["start_month"], MEDIANS, **counts, **ENERGY, **MINUTES, **COST)
+    counts = ("stations", "raw_evses", "connectors", "users")
+    months = _summarise(study_window(sessions, window), ["start_month"], counts, MEDIANS, **ENERGY, **MINUTES, **COST)
     return months.selectExpr(
         "start_month", "sessions", *counts, *ENERGY, "median_kwh", *MINUTES, "median_minutes", *COST
     )
@@ -121,13 +125,14 @@ def demand_by_category(
     """Demand per ``bucket`` of each ``dimension``, a tag column of the stored sessions, with its share."""
     tagged = study_window(sessions, window)
     buckets = stack(tagged, dimensions, "dimension", "bucket", keep=["station_id", "energy_kwh"])
-    totals = _with_medians(buckets, ["dimension", "bucket"], _MEDIAN_ENERGY, **_distinct("stations"), **ENERGY)
+    totals = _summarise(buckets, ["dimension", "bucket"], ["stations"], _MEDIAN_ENERGY, **ENERGY)
+    totals = totals.selectExpr("dimension", "bucket", "sessions", "stations", *ENERGY, "median_kwh")
     return with_shares(totals, {"session_share": "sessions"}, by=["dimension"])
 
 
 def demand_by_day_type(tagged: DataFrame, window: Window = DEFAULTS.window) -> DataFrame:
-    days = demand_by_category(tagged, ["day_type"], window).withColumn("label", recode("bucket", DAY_TYPES))
-    return days.selectExpr("bucket AS day_type", "label", "sessions", "stations", *ENERGY, "median_kwh", "session_share")
+    days = demand_by_category(tagged, ["day_type"], window)
+    return days.select(F.col("bucket").alias("day_type"), recode("bucket", DAY_TYPES).alias("label"), *days.columns[2:])
 
 
 def demand_by_period_and_season(sessions: DataFrame, window: Window = DEFAULTS.window) -> DataFrame:
@@ -144,8 +149,9 @@ def time_profiles(sessions: DataFrame, window: Window = DEFAULTS.window) -> Data
     """All of ``PROFILES`` in one long table, from stored sessions."""
     kept = ["station_id", "user_id", "start_date", "energy_kwh"]
     buckets = stack(study_window(sessions, window), PROFILES, "profile", "bucket", keep=kept)
-    counts = _distinct("stations", "users", "observed_days")
-    return _with_medians(buckets, ["profile", "bucket"], _MEDIAN_ENERGY, **counts, **ENERGY).selectExpr("*", *_RATES)
+    counts, sums = ("stations", "users"), {"observed_days": "bigint(size(collect_set(start_date)))", **ENERGY}
+    totals = _summarise(buckets, ["profile", "bucket"], counts, _MEDIAN_ENERGY, **sums)
+    return totals.selectExpr("profile", "bucket", "sessions", *counts, *sums, "median_kwh", *_RATES)
 
 
 def session_summary(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:

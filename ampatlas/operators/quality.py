@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from ampatlas.functions.geometry import join_parts
 from ampatlas.functions.projection import SRID, projectable
 from ampatlas.operators.coverage import with_municipality_code
+from ampatlas.operators.scope import complete_case
 from ampatlas.operators.summaries import aggregate, stack
 
 # The cleaning steps in order, each with the outcome of a record that gets this far and no farther.
@@ -26,7 +27,7 @@ def _violations(df: DataFrame, **rules: str) -> DataFrame:
 
 
 def _incomplete(*columns: str) -> str:
-    return f"count_if({' OR '.join(f'{name} IS NULL' for name in columns)})"
+    return f"count_if(NOT {complete_case(*columns)})"
 
 
 def _repeated(rule: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -46,7 +47,8 @@ def input_violations(
     used = records.where(f"{station} IS NOT NULL").groupBy(station).count()
     unknown = used.join(registry.select(station).distinct(), station, "left_anti")
     places = located.select("station_id", "municipality_code").dropna().distinct()
-    counted = boundaries.join(with_municipality_code(census).groupBy("municipality_code").count(), "municipality_code", "left")
+    census_rows = with_municipality_code(census).groupBy("municipality_code").count()
+    counted = boundaries.join(census_rows, "municipality_code", "left")
     rules = [
         _violations(records, session_required=_incomplete(station, "start_date_time", "end_date_time")),
         _violations(unknown, session_station_known="coalesce(sum(count), 0)"),
@@ -104,7 +106,8 @@ def geometry_census(
         for layers, geometry_type, vertices in descriptions
         for name, df in layers.items()
     )
-    counts = aggregate(reduce(DataFrame.union, features), ["layer", "geometry_type"], features="count(*)", vertices="sum(n)")
+    all_features = reduce(DataFrame.union, features)
+    counts = aggregate(all_features, ["layer", "geometry_type"], features="count(*)", vertices="sum(n)")
     srid = f"if(geometry_type = 'null', NULL, {SRID}) AS srid"
     return counts.selectExpr("layer", "geometry_type", srid, "features", "vertices")
 

@@ -45,3 +45,8 @@ def only_district(df: DataFrame, district: str = DEFAULTS.district, column: str
 def filter_categories(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """Keep the rows whose value is exactly one of the given ones."""
     return df.where(F.col(column).isin(list(values)))
+
+
+def complete_case(*columns: str) -> str:
+    """Whether a row has a value in every one of the columns, as an SQL condition."""
+    return f"({' AND '.join(f'{name} IS NOT NULL' for name in columns)})"

@@ -113,7 +113,7 @@ def valid_sessions(unified: DataFrame, supply: DataFrame, records: DataFrame | N
 
     ``records`` are the raw records, if at hand: the busiest stations are cheaper to find there.
     """
-    return duration_check(normalize_ids(_with_station(unified.where("valid_session = 1"), supply, "inner", records)))
+    return duration_check(_with_station(unified.where("valid_session = 1"), supply, "inner", records))
 
 
 def plausible_energy(settings: Settings = DEFAULTS) -> str:
@@ -123,9 +123,9 @@ def plausible_energy(settings: Settings = DEFAULTS) -> str:
 
 
 def clean_sessions(valid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Drop the recording errors, and keep the columns that the analyses use."""
+    """Drop the recording errors, repair the ids, and keep the columns that the analyses use."""
     extra = ("source_month", "start_month", "elapsed_micros", "energia_total_periodo", *TARIFFS)
-    return valid.where(plausible_energy(settings)).selectExpr(*SESSION_COLUMNS, *extra)
+    return normalize_ids(valid.where(plausible_energy(settings))).selectExpr(*SESSION_COLUMNS, *extra)
 
 
 def calendar_features(sessions: DataFrame) -> DataFrame:
@@ -167,5 +167,5 @@ def record_outcomes(records: DataFrame, supply: DataFrame, settings: Settings =
         WHEN municipality_code IS NULL THEN 'no_mainland_station'
         WHEN {plausible_energy(settings)} THEN 'kept' ELSE 'implausible_energy' END"""
     faults = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{fault}'" for fault, rule in _record_limits(settings).items())
-    judged = records.join(survivors.selectExpr("record_id", f"{later} AS outcome"), "record_id", "left")
-    return judged.withColumn("outcome", F.expr(f"CASE {faults} ELSE coalesce(outcome, 'duplicate') END"))
+    traced = records.join(survivors.selectExpr("record_id", f"{later} AS outcome"), "record_id", "left")
+    return traced.withColumn("outcome", F.expr(f"CASE {faults} ELSE coalesce(outcome, 'duplicate') END"))

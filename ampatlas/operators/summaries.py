@@ -53,10 +53,13 @@ def with_shares(summary: DataFrame, shares: Mapping[str, str], by: Sequence[str]
     return summary.withColumns(added)
 
 
-def scale_to_maximum(df: DataFrame, scaled: Mapping[str, str], by: str) -> DataFrame:
-    """Add values, given as ``{new column: column}``, as a percentage of their group's maximum."""
-    maxima = aggregate(df, [by], **{f"_max_{name}": f"max({column})" for name, column in scaled.items()})
-    joined = df.join(maxima.withColumnRenamed(by, "_group"), F.expr(f"{by} <=> _group"))
+def scale_to_maximum(df: DataFrame, scaled: Mapping[str, str], by: str | None = None) -> DataFrame:
+    """Add values, given as ``{new column: column}``, as a percentage of their group's or the overall maximum."""
+    maxima = {f"_max_{name}": f"max({column})" for name, column in scaled.items()}
+    if by:
+        joined = df.join(aggregate(df, [by], **maxima).withColumnRenamed(by, "_group"), F.expr(f"{by} <=> _group"))
+    else:
+        joined = df.withColumns({name: df.selectExpr(maximum).scalar() for name, maximum in maxima.items()})
     added = (f"100 * {ratio(column, f'_max_{name}')} AS {name}" for name, column in scaled.items())
     return joined.selectExpr(*df.columns, *added)
 

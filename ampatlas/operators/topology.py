@@ -22,6 +22,7 @@ from ampatlas.sources.tables import POLYGONS
 _NODE_GRID = 2.0**-20
 _ON_EDGE_M = 1e-9
 
+_EDGE = f"struct({', '.join(SEGMENT)})"
 _ARROW_POLYGONS = pa.list_(pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))))
 
 Point = tuple[float, float]
@@ -35,7 +36,7 @@ def _odd_edges(edges: DataFrame, key: str) -> DataFrame:
 def _nodes(edges: DataFrame, key: str) -> DataFrame:
     """Each edge with every point ``x``, ``y`` at which an edge of the same feature, or itself, ends or crosses."""
     gridded = shapes.in_cells(edges.withColumn("cell", F.expr("cell / 8")), _ON_EDGE_M)
-    others = gridded.selectExpr(key, "cell_x", "cell_y", f"({', '.join(SEGMENT)}) AS other")
+    others = gridded.selectExpr(key, "cell_x", "cell_y", f"{_EDGE} AS other")
     # Both edges of a crossing compute it from the same ordered pair, and so get the same node.
     turn = "(({0}.x2 - {0}.x1) * ({1}.y{2} - {0}.y1) - ({0}.y2 - {0}.y1) * ({1}.x{2} - {0}.x1))".format
     crosses = f"{turn('p', 'q', 1)} * {turn('p', 'q', 2)} < 0 AND {turn('q', 'p', 1)} * {turn('q', 'p', 2)} < 0"
@@ -48,7 +49,7 @@ def _nodes(edges: DataFrame, key: str) -> DataFrame:
     return (
         gridded.join(others.hint("merge"), [key, "cell_x", "cell_y"])
         .where("other.x1 <= x2 + 1 AND x1 <= other.x2 + 1")
-        .selectExpr("*", f"({', '.join(SEGMENT)}) AS own")
+        .selectExpr("*", f"{_EDGE} AS own")
         .selectExpr("*", "least(own, other) AS p", "greatest(own, other) AS q")
         .selectExpr(
             key,
@@ -79,12 +80,12 @@ def _inside_on_left(pieces: DataFrame, key: str) -> DataFrame:
 
     An odd number of crossings puts the inside east of the piece, or north of it if the piece is horizontal.
     """
-    middles = pieces.selectExpr(key, "cell", f"({', '.join(SEGMENT)}) AS own", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y")
+    middles = pieces.selectExpr(key, "cell", f"{_EDGE} AS own", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y")
     return (
         middles.selectExpr(key, "own", "x", "y", "floor(y / cell) AS cell_y")
         .join(shapes.in_bands(pieces).hint("merge"), [key, "cell_y"])
         .groupBy(key, "own")
-        .agg(F.expr(f"count_if({CROSSES_RAY} AND own != ({', '.join(SEGMENT)})) % 2 = 1 AS odd"))
+        .agg(F.expr(f"count_if({CROSSES_RAY} AND own != {_EDGE}) % 2 = 1 AS odd"))
         .selectExpr(key, "own.*", "odd = (own.y2 <= own.y1) AS forward")
     )
 

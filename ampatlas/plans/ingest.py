@@ -6,14 +6,14 @@ never leaves rows doubled or missing. ``target`` can then serve as the ``data_di
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampatlas.operators.joins import lookup_join
+from ampatlas.operators.joins import lookup_join, spread
 from ampatlas.operators.ranking import rank_rows
 from ampatlas.operators.sessions import clean_months
 from ampatlas.operators.summaries import aggregate
@@ -88,8 +88,17 @@ def store_session_months(delivery: Delivery, target: str) -> list[date]:
     return _with_account(delivery, target, "charge_sessions", store_rows)
 
 
+def store_missing_months(history: DataFrame, target: str) -> None:
+    """Add the months of an existing session table that the stored one does not have."""
+    table = raw_sessions(history.sparkSession, target)
+    missing = {row[0] for row in history.select("source_month").distinct().collect()} - table.months()
+    if missing or not table.exists():
+        records = history.where(F.col("source_month").isin(missing))
+        table.replace_months(spread(records, "record_id div 4096"), missing)
+
+
 def clean_stored_months(
-    records: DataFrame, target: str, months: Sequence[date] | None = None, settings: Settings = DEFAULTS
+    records: DataFrame, target: str, months: Collection[date] | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the cleaned table from the raw ``records``: all of it, or only the given source months."""
     table = cleaned_sessions(records.sparkSession, target)

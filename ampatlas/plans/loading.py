@@ -96,18 +96,18 @@ def load_road_files(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def reload_session_months(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Bring new and corrected months into the stored history and its cleaned table; report every month.
 
-    The first run stores the history by source month. After that only the delivered months are written.
+    Months of the history that are not stored yet are stored first. After that only delivered months are written.
     """
     study = Study(spark, data_dir, **options)
     target, history = study.output_dir, study.table("charge_sessions")
     raw, cleaned = ingest.raw_sessions(spark, target), ingest.cleaned_sessions(spark, target)
-    delivery, *_ = study.side_by_side(
+    delivery, _ = study.side_by_side(
         lambda: read_sessions(split_records(study.table("session_files"))),
-        lambda: raw.exists() or raw.replace(history),
-        lambda: cleaned.exists() or ingest.clean_stored_months(history, target, settings=study.settings),
+        lambda: ingest.store_missing_months(history, target),
     )
     months = ingest.store_session_months(delivery, target)
-    kept = ingest.clean_stored_months(raw.read(), target, months, study.settings)
+    stale = (raw.months() - cleaned.months()).union(months)
+    kept = ingest.clean_stored_months(raw.read(), target, stale, study.settings)
 
     month = ["source_month"]
     delivered = F.col("source_month").isin(months)

@@ -39,7 +39,7 @@ def typology_crosstabs(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 
 def typology_count_scan(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Fit two to eight station types and compare the fits, to judge how many there should be."""
+    """Fit two to eight station types and compare the fits, to see how many there should be."""
     study = Study(spark, data_dir, **options)
     return typology.typology_count_scan(study.analysed, seed=study.settings.seed)
 

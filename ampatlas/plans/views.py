@@ -51,6 +51,7 @@ CORE_VIEWS: dict[str, View] = {
 }
 VIEWS: dict[str, View] = {
     **CORE_VIEWS,
+    "boundaries": lambda study: study.boundaries,
     "valid_boundaries": _valid_boundaries,
     "located_assets": lambda study: study.located_assets,
     "mainland_assets": lambda study: filter_mainland(study.located_assets),

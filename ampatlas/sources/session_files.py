@@ -1,7 +1,7 @@
 """Charge records from monthly CSV deliveries.
 
 Every file orders its columns in its own way and must be refused whole if one amount is bad. Spark's CSV reader
-takes one header for all files and judges row by row, so the files are split into records here and each
+takes one header for all files and accepts row by row, so the files are split into records here and each
 record is read by its own file's header. All of it runs as built-in expressions.
 """
 
@@ -123,7 +123,7 @@ def _typed(records: DataFrame) -> DataFrame:
 
 
 def _account(records: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Judge every file, and reserve the ids from ``first_id`` up to ``next_id`` for its records."""
+    """Check every file, and reserve the ids from ``first_id`` up to ``next_id`` for its records."""
     bad = " ".join(f"WHEN {name} IS NULL THEN 'bad amount in {HEADINGS[name]}'" for name in SESSION_AMOUNTS)
     files = aggregate(
         _typed(records),

@@ -44,6 +44,10 @@ class StoredTable:
         """The folders that hold the current rows. All others under ``path`` may be archived or removed."""
         return [f"{self._folder.path}/{name}" for name in self._last_commit().get("folders", [])]
 
+    def months(self) -> set[date]:
+        """The months that a partitioned table has rows for."""
+        return {date.fromisoformat(folder.rpartition("=")[2]) for folder in self.folders()}
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         commit = self._last_commit()
         if not commit:

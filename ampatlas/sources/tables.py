@@ -108,7 +108,8 @@ def read_files(
     """The files of a folder or list whose names match the glob ``pattern``, as ``file_name``, ``file_bytes``."""
     files = spark.read.load(paths if isinstance(paths, list) else str(paths), "binaryFile", pathGlobFilter=pattern)
     # Spark lists files of no bytes but returns no row for them, and a loader must be able to refuse them.
-    listed = pa.table({"file_name": pa.array((unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()), pa.string())})
+    names = [unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()]
+    listed = pa.table({"file_name": pa.array(names, pa.string())})
     empty = spark.createDataFrame(listed).join(named_files(files), "file_name", "left_anti")
     filled = named_files(files if max_bytes is None else files.where(f"length <= {max_bytes}"))
     return filled.union(empty.selectExpr("file_name", "binary('')"))

@@ -19,6 +19,12 @@ from ampatlas.sources.store import StoredTable
 from ampatlas.sources.tables import SCHEMAS
 from ampatlas.streaming import arrivals
 
+# All that is needed to find a session's final record and to add it to its station's month.
+_COUNTED_COLUMNS = (
+    "record_id", "source_month", "id_session", "station_id", "connector_id", "start_time", "end_time",
+    "total_energy", "total_duration",
+)
+
 
 def _upsert(table: StoredTable, records: DataFrame) -> list[date]:
     """Merge records that are within the limits into the table, and return the months that were touched."""
@@ -73,10 +79,11 @@ class StationMonths:
 
     def apply_batch(self, records: DataFrame, batch_id: int | None = None) -> None:
         usable = sessions.filter_session_bounds(records, self._settings)
-        touched = _upsert(self.records, usable.selectExpr("*", f"{month_of('start_time')} AS start_month"))
+        dated = usable.selectExpr(*_COUNTED_COLUMNS, f"{month_of('start_time')} AS start_month")
+        touched = _upsert(self.records, dated)
         final = self.records.read().where(F.col("start_month").isin(touched)).drop("start_month")
         valid = sessions.valid_sessions(sessions.unify_sessions(final, self._settings), self._supply)
-        clean = sessions.clean_sessions(valid, self._settings)
+        clean = valid.where(sessions.plausible_energy(self._settings))
         self.months.replace_months(station_months(clean, self._supply, self._settings.pressure_cuts), touched)
 
     def read(self) -> DataFrame:

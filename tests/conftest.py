@@ -13,6 +13,9 @@ from ampatlas.session import start_session
 from ampatlas.sources.tables import SCHEMAS
 from tests.helpers import SqlTables
 
+# Short runs on small data are over before the optimising compiler pays off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
+
 # The columns that are never null.
 REQUIRED = {
     "record_id", "source_month", "connector_id", "asset_id", "dtmn", "cover_id", "road_id", "census_id",
@@ -32,8 +35,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Short runs on small data are over before the optimising compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -122,7 +124,8 @@ def results(spark, rough_dir, study_dir) -> Results:
         for name in names:
             rewrites = JOBS[name].__module__.endswith("loading") or name == "clean_session_months"
             try:
-                found.outcomes[name] = JOBS[name](spark, rough_dir, output_dir=None if rewrites else study_dir).toArrow()
+                result = JOBS[name](spark, rough_dir, output_dir=None if rewrites else study_dir)
+                found.outcomes[name] = result.toArrow()
             except Exception as error:
                 found.outcomes[name] = error
 

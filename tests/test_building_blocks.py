@@ -52,14 +52,16 @@ def test_a_merge_refuses_repeated_keys_and_keeps_existing_columns(spark):
 
 def test_ranks_and_running_totals_continue_across_partitions(shuffling):
     counts = np.random.default_rng(1).integers(1, 9, 1500).tolist()
-    stations = frame(shuffling, "station_id string, sessions long", [(f"S{n}", count) for n, count in enumerate(counts)])
+    stations = frame(shuffling, "station_id int, sessions long", list(enumerate(counts)))
     curve = ranking.pareto_curve(stations).toPandas().sort_values("station_rank")
     assert list(curve.station_rank) == list(range(1, 1501))
     assert list(curve.cumulative_sessions) == np.cumsum(sorted(counts, reverse=True)).tolist()
     assert list(curve.station_label.iloc[[0, 999]]) == ["CS001", "CS1000"]
 
 
-@pytest.mark.parametrize("counts, within", [([40, 30, 20, 10], [1, 2]), ([5, 3, 2], [1, 2]), ([9], [0, 0]), ([], [0, 0])])
+@pytest.mark.parametrize(
+    "counts, within", [([40, 30, 20, 10], [1, 2]), ([5, 3, 2], [1, 2]), ([9], [0, 0]), ([], [0, 0])]
+)
 def test_the_station_that_crosses_a_level_is_not_counted(spark, counts, within):
     stations = frame(spark, "station_id string, sessions long", [(f"S{n}", n) for n in counts])
     assert column(ranking.concentration(stations), "level_pct", "stations") == dict(zip((50, 80), within))
@@ -102,6 +104,13 @@ def test_histogram_edges(spark):
     assert (len(bins), bins["single", 1]["lower_edge"], bins["single", 10]["upper_edge"]) == (20, 6.5, 7.5)
 
 
+def test_values_are_scaled_within_their_group_or_overall(spark):
+    values = frame(spark, "id int, g string, v int", [(1, "a", 0), (2, None, 2), (3, None, 4), (4, "b", 8)])
+    by_group, overall = (summaries.scale_to_maximum(values, {"scaled": "v"}, by) for by in ("g", None))
+    assert column(by_group, "id", "scaled") == {1: None, 2: 50, 3: 100, 4: 100}
+    assert column(overall, "id", "scaled") == {1: 0, 2: 25, 3: 50, 4: 100}
+
+
 def test_correlation_needs_variation(spark):
     rows = [("line", 1, 0.1), ("line", 2, 0.2), ("line", 3, 0.3), ("flat", 1, 0.1), ("flat", 2, 0.1), ("one", 1, 1.0)]
     found = summaries.correlation(frame(spark, "g string, a int, b double", rows), "a", "b", ["g"])

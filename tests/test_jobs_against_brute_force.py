@@ -143,7 +143,7 @@ def test_outlier_screen_singles_out_stations_with_recording_errors(results, expe
 def test_distinct_users_are_within_five_percent(results, expected):
     sessions = expected["plausible_sessions"].to_pandas().dropna(subset=["user_id", "district"])
     estimates = rows_of(results["approx_distinct_users"])
-    groups = len(sessions.groupby(["district", "start_month"])), sessions.district.nunique(), sessions.start_month.nunique()
+    groups = (sessions.groupby(keys).ngroups for keys in (["district", "start_month"], "district", "start_month"))
     assert len(estimates) == sum(groups) + 1
     for row in estimates:
         keys = [name for name in ("district", "start_month") if row[name] is not None]
@@ -176,7 +176,8 @@ def test_label_points_lie_strictly_inside(results, municipalities):
     assert set(points) == set(municipalities)
     for code, point in points.items():
         geom = municipalities[code]["geom"]
-        assert point["x"] is None if geom is None else brute_force.inside(point["x"], point["y"], brute_force.edges(geom))
+        assert (point["x"] is None) == (geom is None)
+        assert geom is None or brute_force.inside(point["x"], point["y"], brute_force.edges(geom))
 
 
 def test_repaired_boundaries_cover_the_same_ground(results, municipalities):

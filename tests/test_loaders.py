@@ -40,7 +40,9 @@ def reasons(spark, target, table: str) -> dict:
 
 def test_session_files_are_typed_or_refused_whole(spark, deliver, tmp_path):
     shuffled = [f'{BYTE_ORDER_MARK}"extra"', *(f" {heading} " for heading in reversed(SOUND_FIELDS))]
-    quoted = {"cdr_id": '"a,""b""\r\nc"', "cdr_token_uid": "", "total_time": " 15e-1 ", "dt_crtd": "2024-02-30 10:00:00"}
+    quoted = {
+        "cdr_id": '"a,""b""\r\nc"', "cdr_token_uid": "", "total_time": " 15e-1 ", "dt_crtd": "2024-02-30 10:00:00",
+    }
     stray = {"cdr_id": 'say "hi', "start_date_time": "2024-03-31T01:30:00.25+01:00", "dt_crtd": "2024"}
     refused = {
         "2024-01 comma.csv": session_csv({}, {"total_energy": '"1,5"'}),
@@ -52,9 +54,13 @@ def test_session_files_are_typed_or_refused_whole(spark, deliver, tmp_path):
         "2024-01 void.csv": b"",
         "undated.csv": session_csv({}),
     }
-    accepted = {"2024-01.csv": session_csv(quoted, stray, headings=shuffled, line_end="\r\n\r\n"), "2024-02.csv": session_csv()}
+    accepted = {
+        "2024-01.csv": session_csv(quoted, stray, headings=shuffled, line_end="\r\n\r\n"),
+        "2024-02.csv": session_csv(),
+    }
     first, second = ingest.load_sessions(spark, deliver(accepted | refused), tmp_path).orderBy("record_id").collect()
-    assert (first.cdr_id, first.token_uid, first.total_duration, first.dt_crtd) == ('a,"b"\r\nc', "", Decimal("1.5"), None)
+    assert (first.cdr_id, first.token_uid) == ('a,"b"\r\nc', "")
+    assert (first.total_duration, first.dt_crtd) == (Decimal("1.5"), None)
     assert (second.cdr_id, second.source_month, second.dt_crtd) == ('say "hi', date(2024, 1, 1), None)
     assert (second.start_date_time, second.start_clock) == (datetime(2024, 3, 31, 1, 30, 0, 250_000), "01:30:00")
     why = [f"bad amount in {name}" for name in ("total_energy", "energia_ponta", "total_energia_total_periodo")]
@@ -97,16 +103,16 @@ def test_session_table_equals_what_the_csv_module_reads(results, rough_dir):
             return None
         return Decimal(text).quantize(Decimal("1e-15")) if name in SESSION_AMOUNTS else text
 
-    expected = []
+    expected, headings = [], session_files.HEADINGS
     for file in rows_of(pq.read_table(f"{rough_dir}/session_files.parquet")):
         reader = csv.DictReader(io.StringIO(file["file_bytes"].decode("utf-8-sig"), newline=""))
         reader.fieldnames = [name.strip() for name in reader.fieldnames]
         try:
-            expected += [{name: typed(name, row[heading]) for name, heading in session_files.HEADINGS.items()} for row in reader]
+            expected += [{name: typed(name, row[heading]) for name, heading in headings.items()} for row in reader]
         except (ArithmeticError, KeyError, TypeError):
             continue
     loaded = results["load_session_files"].rename_columns({"station_id": "id_charging_station"})
-    assert_same_rows(loaded.select(list(session_files.HEADINGS)), expected)
+    assert_same_rows(loaded.select(list(headings)), expected)
 
 
 def test_census_table_equals_a_plain_reading(results, rough_dir):
@@ -117,13 +123,15 @@ def test_census_table_equals_a_plain_reading(results, rough_dir):
             counts = ["".join(field.split()) for field in fields[:12]]
             if ":" in place:
                 names = map(str.strip, place.split(":", 1))
-                expected.append((file["file_name"], *names, *(int(n) if re.fullmatch(r"-?\d+", n) else None for n in counts)))
+                numbers = (int(count) if re.fullmatch(r"-?\d+", count) else None for count in counts)
+                expected.append((file["file_name"], *names, *numbers))
     loaded = results["load_census_files"]
     assert_same_rows(loaded, [dict(zip(loaded.column_names, row)) for row in expected])
 
 
 def test_census_preamble_footer_and_bad_counts(spark, deliver, tmp_path):
-    lines = [";Note: no place"] * 12 + ["2021;0603 : Évora: sul;1\xa0234;2 147 483 648;1.0;-7", "Source: none;", ";7:Short"]
+    preamble = [";Note: no place"] * 12
+    lines = [*preamble, "2021;0603 : Évora: sul;1\xa0234;2 147 483 648;1.0;-7", "Source: none;", ";7:Short"]
     loaded = ingest.load_census(spark, deliver({"a.csv": "\r\n".join(lines).encode("latin-1")}), tmp_path)
     assert [tuple(row)[3:10] for row in loaded.orderBy("census_id").collect()] == [
         ("0603", "Évora: sul", 1234, None, None, -7, None),
@@ -132,17 +140,20 @@ def test_census_preamble_footer_and_bad_counts(spark, deliver, tmp_path):
 
 
 def test_workbooks_are_loaded_and_then_merged_by_station(spark, deliver, tmp_path):
-    headings = [f"{BYTE_ORDER_MARK}location_uid", " name ", "parking_type", "publish", "max_electric_power", "latitude", "longitude"]
-    first = workbook({1: headings, 2: ["A", " Largo ", "NaN", True, 7400.9, " 40.0 ", -8.0], 3: [], 5: ["B", None, None, False, None, "nan", -8.0]})
+    same_names = ["parking_type", "publish", "max_electric_power", "latitude"]
+    headings = [f"{BYTE_ORDER_MARK}location_uid", " name ", *same_names, "longitude"]
+    complete, sparse = ["A", " Largo ", "NaN", True, 7400.9, " 40.0 ", -8.0], ["B", None, None, False, None, "nan", -8]
+    first = workbook({1: headings, 2: complete, 3: [], 5: sparse})
     loaded = ingest.load_registry(spark, deliver({"1.xlsx": first, "2.xlsx": first[:-40]}), tmp_path)
-    shown = ["sheet_row", "id_charging_station", "station_name", "parking_type", "publish", "max_electric_power", "latitude", "x", "y"]
+    shown = ["sheet_row", "id_charging_station", "station_name", *same_names, "x", "y"]
     assert list(map(tuple, loaded.orderBy("asset_id").select(shown).collect())) == [
         pytest.approx((2, "A", " Largo ", None, True, 7400, 40.0, *brute_force.project(-8.0, 40.0))),
         (5, "B", None, None, False, None, None, None, None),
     ]
-    assert reasons(spark, tmp_path, "asset_registry") == {"1.xlsx": None, "2.xlsx": "BadZipFile: File is not a zip file"}
+    refusal = "BadZipFile: File is not a zip file"
+    assert reasons(spark, tmp_path, "asset_registry") == {"1.xlsx": None, "2.xlsx": refusal}
 
-    older, newer = ({1: headings, 2: ["B", name], 3: [station, name]} for name, station in (("old", "C"), ("new", None)))
+    older, newer = {1: headings, 2: ["B", "old"], 3: ["C", "old"]}, {1: headings, 2: ["B", "new"], 3: [None, "new"]}
     updates = deliver({"3.xlsx": workbook(older), "4.xlsx": workbook(newer)})
     once = rows_of(ingest.update_registry(spark, updates, tmp_path))
     assert column(once, "id_charging_station", "station_name") == {"A": " Largo ", "B": "new", "C": "old"}
@@ -167,7 +178,8 @@ def test_boundaries_in_both_byte_orders_and_coordinate_systems(spark, deliver, t
     assert (loaded["0101"]["geom"], loaded["0101"]["area_ha"]) == ([[path(*TRIANGLE)] * 2, [path(*TRIANGLE)]], 0.25)
     assert loaded["0102"]["geom"] is None
     assert tuple(loaded["0201"]["geom"][0][0][2].values()) == pytest.approx(brute_force.project(-8.0, 40.1))
-    assert {name for name, reason in reasons(spark, tmp_path, "municipalities").items() if reason} == set(list(files)[2:])
+    refused = {name for name, reason in reasons(spark, tmp_path, "municipalities").items() if reason}
+    assert refused == {"foreign.gpkg", "cut.gpkg", "late_fault.gpkg"}
 
 
 def test_land_cover_comes_from_the_named_layer(spark, deliver, tmp_path):
@@ -189,7 +201,8 @@ def test_roads_from_zipped_and_loose_shapefiles(spark, deliver, tmp_path):
     cut = archive(named(metres | {"dbf": metres["dbf"][:-9]}))
     folder = deliver({**named(metres), "zipped.zip": archive(named(degrees)), "cut.zip": cut})
     loose, zipped = sorted(rows_of(ingest.load_roads(spark, folder, tmp_path)), key=lambda row: row["road_id"])
-    assert (loose["record_no"], loose["categoria"], loose["geom"]) == (2, "Itinerário Principal", [path(*line) for line in lines])
+    assert (loose["record_no"], loose["categoria"]) == (2, "Itinerário Principal")
+    assert loose["geom"] == [path(*line) for line in lines]
     assert zipped["categoria"] is None
     assert tuple(zipped["geom"][0][0].values()) == pytest.approx(brute_force.project(-8.0, 40.0))
     account = by_key(StoredTable(spark, f"{tmp_path}/roads_deliveries").read(), "file_name")
@@ -198,7 +211,9 @@ def test_roads_from_zipped_and_loose_shapefiles(spark, deliver, tmp_path):
     }
 
 
-@pytest.mark.parametrize("job, place", [("load_boundary_files", "fid"), ("load_land_cover_files", "fid"), ("load_road_files", "record_no")])
+@pytest.mark.parametrize(
+    "job, place", [("load_boundary_files", "fid"), ("load_land_cover_files", "fid"), ("load_road_files", "record_no")]
+)
 def test_delivered_maps_all_end_up_in_metres(results, job, place):
     features = [row for row in by_key(results[job], "file_name", place).values() if row["vertices"]]
     assert features

@@ -39,7 +39,8 @@ def test_each_record_gets_the_first_rule_that_removes_it(spark, supply):
         ("kept", {"total_energy": -5}),
     ]
     records = [record(number, **changes) for number, (_, changes) in enumerate(cases)]
-    outcomes = column(sessions.record_outcomes(frame(spark, "charge_sessions", records), supply), "record_id", "outcome")
+    outcomes = sessions.record_outcomes(frame(spark, "charge_sessions", records), supply)
+    outcomes = column(outcomes, "record_id", "outcome")
     assert outcomes == {number: outcome for number, (outcome, _) in enumerate(cases)}
     assert set(by_key(clean(spark, supply, records), "record_id")) == {n for n in outcomes if outcomes[n] == "kept"}
 
@@ -87,7 +88,8 @@ def test_clock_readings_ignore_daylight_saving_time(spark, supply):
 
 def test_calendar_and_holiday_tags(spark, supply):
     sunday, saturday, monday = datetime(2024, 1, 7, 10), datetime(2024, 6, 1, 22), datetime(2024, 9, 2, 17, 59)
-    records = [record(1, sunday), record(2, saturday), record(3, monday), record(4, monday, id_charging_station="UNRATED")]
+    elsewhere = record(4, monday, id_charging_station="UNRATED")
+    records = [record(1, sunday), record(2, saturday), record(3, monday), elsewhere]
     holidays = [
         (1, saturday.date(), "nacional", None, None),
         (2, saturday.date(), "nacional", None, "Second"),
@@ -97,7 +99,8 @@ def test_calendar_and_holiday_tags(spark, supply):
         (4, monday.date(), "municipal", "0603", "Feast"),
         (5, sunday.date(), "Nacional", None, "Other scope"),
     ]
-    tagged = sessions.tag_holidays(sessions.calendar_features(clean(spark, supply, records)), frame(spark, "holidays", holidays))
+    dated = sessions.calendar_features(clean(spark, supply, records))
+    tagged = sessions.tag_holidays(dated, frame(spark, "holidays", holidays))
     tags = tagged.orderBy("record_id").select(*sessions.CALENDAR_COLUMNS[4:]).collect()
     assert list(map(tuple, tags)) == [
         (0, 1, 1, 0, "laboral", "inverno", 0, 0, 0, None, "fim_semana"),

@@ -13,7 +13,7 @@ from ampatlas.functions.projection import ORIGIN_LATITUDE, ORIGIN_LONGITUDE, pro
 from ampatlas.operators import boundaries, clipping, containment, nearest, topology
 from ampatlas.sources.tables import LINES, POLYGONS
 from tests import brute_force
-from tests.helpers import box, by_key, column, frame, path, rows_of
+from tests.helpers import box, by_key, frame, path, rows_of
 
 POINTS = "point_id long, x double, y double"
 AREAS = f"area_id long, geom {POLYGONS}"
@@ -60,7 +60,8 @@ def test_points_find_the_same_polygon_as_by_brute_force(any_session, edges_cover
     outlines, expected = [brute_force.edges(area) for area in areas], {}
     for number, spot in enumerate(spots):
         gaps = [brute_force.distance(*spot, edges) for edges in outlines]
-        covering = [n for n, edges in enumerate(outlines) if brute_force.inside(*spot, edges) or edges_cover and not gaps[n]]
+        within = [brute_force.inside(*spot, edges) for edges in outlines]
+        covering = [n for n, gap in enumerate(gaps) if within[n] or (edges_cover and gap == 0)]
         near = [n for n, gap in enumerate(gaps) if gap <= min(5 + 1e-12, min(gaps) + 1e-6)]
         if covering or near:
             expected[number] = ((covering or near)[0], bool(covering))
@@ -76,7 +77,8 @@ def test_nearest_line_is_exact_at_any_distance(any_session):
     town = random.normal(80_000, 50, (900, 2))
     spots = np.vstack([random.integers(-60, 110, (300, 2)) * 5, town, [(-3e6, 2e6)]]).tolist()
     points = frame(any_session, POINTS, [(number, *spot) for number, spot in enumerate(spots)])
-    found = by_key(nearest.nearest_line(points, frame(any_session, ROADS, list(enumerate(lines))), "road_id"), "point_id")
+    roads = frame(any_session, ROADS, list(enumerate(lines)))
+    found = by_key(nearest.nearest_line(points, roads, "road_id"), "point_id")
     assert len(found) == len(spots)
     segments = [brute_force.segments(line) for line in lines]
     for number, spot in enumerate(spots):
@@ -106,8 +108,9 @@ def test_nearest_neighbours_are_exact_at_any_density(any_session):
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_with_few_points_all_others_are_neighbours(spark, count):
     points = frame(spark, POINTS, [(number, 10.0**number, 0.0) for number in range(count)])
-    links = by_key(nearest.spatial_weights(nearest.nearest_neighbours(points, "point_id", 13), "point_id"), "point_id", "neighbour_id")
-    assert {pair: row["weight"] for pair, row in links.items()} == dict.fromkeys(itertools.permutations(range(count), 2), 0.5)
+    links = nearest.spatial_weights(nearest.nearest_neighbours(points, "point_id", 13), "point_id")
+    weights = {pair: row["weight"] for pair, row in by_key(links, "point_id", "neighbour_id").items()}
+    assert weights == dict.fromkeys(itertools.permutations(range(count), 2), 0.5)
 
 
 def test_borders_count_for_both_sides_but_once_in_a_union(any_session):

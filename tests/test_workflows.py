@@ -6,21 +6,23 @@ from datetime import date
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from ampatlas.__main__ import main
 from ampatlas.errors import DataQualityError
 from ampatlas.functions.labels import LISA_CLASSES
-from ampatlas.plans import full_run, preparation, views
+from ampatlas.plans import full_run, loading, preparation, views
 from ampatlas.plans.study import Study
 from ampatlas.plans.workspace import Workspace, layer
 from ampatlas.sources.store import StoredTable
-from tests.helpers import assert_same_rows, by_key
+from tests.helpers import assert_same_rows, by_key, rows_of
 
 
 def versions(folder) -> dict[str, int]:
-    return {table.name: len(list(table.glob("version=*"))) for table in Path(folder).iterdir() if table.name != "exports"}
+    tables = (table for table in Path(folder).iterdir() if table.name != "exports")
+    return {table.name: len(list(table.glob("version=*"))) for table in tables}
 
 
 @pytest.fixture
@@ -58,7 +60,8 @@ def test_a_stored_layer_is_rebuilt_when_it_is_stale_or_on_demand(spark, small_di
     pq.write_table(census, tmp_path / "census.parquet")
 
     def built(refresh=False, **settings) -> tuple[int, int]:
-        return Places(spark, tmp_path, output, **settings).store(Places.places, refresh).count(), versions(output)["places"]
+        stored = Places(spark, tmp_path, output, **settings).store(Places.places, refresh)
+        return stored.count(), versions(output)["places"]
 
     assert built() == built(district="Porto") == (len(census), 1)
     assert (built(refresh=True), built(seed=1)) == ((len(census), 2), (len(census), 3))
@@ -74,6 +77,16 @@ def test_cleaning_one_month_again_leaves_the_other_months(spark, small_dir, tmp_
     assert [name for name in folders if name.startswith("version=2")] == ["version=2/source_month=2024-03-01"]
 
 
+def test_reloading_again_rewrites_only_the_delivered_months(spark, small_dir, tmp_path):
+    first = rows_of(loading.reload_session_months(spark, small_dir, output_dir=tmp_path))
+    assert_same_rows(loading.reload_session_months(spark, small_dir, output_dir=tmp_path), first)
+    kept = {f"source_month={row['source_month']}" for row in first if row["outcome"] == "kept"}
+    assert 0 < len(kept) < len(first)
+    for name in ("charge_sessions", "clean_session_months"):
+        folders = map(Path, StoredTable(spark, tmp_path / name).folders())
+        assert {folder.name for folder in folders if folder.parent.name == "version=1"} == kept
+
+
 @pytest.mark.parametrize(
     "name", ["monthly_demand", "hourly_profile", "weekday_profile", "weekend_comparison", "hourly_weekend_profile",
              "demand_by_day_type", "demand_by_day_period", "demand_by_season"]
@@ -91,7 +104,8 @@ def test_published_tables_hold_no_real_id(exported, expected, name):
 
 def test_study_exports_agree_with_the_results(exported, results):
     stations = results["station_context"].to_pandas()
-    assert set(exported("studied_stations").station_id) == set(exported("station_clusters").station_id) == set(stations.station_id)
+    for name in ("studied_stations", "station_clusters"):
+        assert sorted(exported(name).station_id) == sorted(stations.station_id)
     assert set(exported("priority_stations").station_id) == set(stations[stations.is_priority].station_id)
     assert exported("land_cover_by_class")[list(LISA_CLASSES)].to_numpy().sum() == stations.land_cover.count()
     medians = exported("road_distance_by_cluster").set_index("cluster").median_value
@@ -102,7 +116,7 @@ def test_study_exports_agree_with_the_results(exported, results):
 
 def test_map_layers_carry_their_points(spark, study_dir, expected):
     points = by_key(StoredTable(spark, f"{study_dir}/district_demand_points").read(), "station_id")
-    stations = {key: row for key, row in by_key(expected["station_pressure"], "station_id").items() if row["district"] == "Coimbra"}
+    stations = by_key(expected["station_pressure"].filter(pc.field("district") == "Coimbra"), "station_id")
     assert set(points) == set(stations)
     for key, row in points.items():
         assert (row["srid"], row["point"]) == (3763, pytest.approx({axis: stations[key][axis] for axis in "xy"}))
