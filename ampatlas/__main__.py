@@ -14,7 +14,7 @@ from ampatlas.plans.catalog import JOBS
 from ampatlas.plans.study import Study
 from ampatlas.session import start_session
 from ampatlas.settings import DEFAULTS
-from ampatlas.sources.store import StoredTable
+from ampatlas.storage.store import StoredTable
 
 LOADERS = {
     "sessions": ingest.load_sessions,

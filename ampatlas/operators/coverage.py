@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.labels import MAIN_ROADS
 from ampatlas.functions.numbers import ratio
-from ampatlas.operators.clipping import clip_lines, length_by_polygon
 from ampatlas.operators.ranking import first_per_group
 from ampatlas.operators.scope import filter_mainland
+from ampatlas.operators.spatial.clipping import clip_lines, length_by_polygon
 from ampatlas.operators.summaries import aggregate
 from ampatlas.operators.supply import supply_summary
 from ampatlas.operators.territory import PLACE

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from ampatlas.functions.calendar import DAY_PERIODS, MICROSECONDS_PER_MINUTE, REST_PERIODS, SEASONS, total_minutes
 from ampatlas.functions.labels import pressure_class
 from ampatlas.functions.numbers import flag, mean, ratio
-from ampatlas.operators.quantiles import exact_quantiles
 from ampatlas.operators.ranking import pseudonymize
 from ampatlas.operators.scope import complete_case
+from ampatlas.operators.stats.quantiles import exact_quantiles
 from ampatlas.operators.summaries import aggregate, scale_to_maximum
 from ampatlas.operators.territory import PLACE
 from ampatlas.settings import DEFAULTS

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ampatlas.operators.assertions import require_unique
+from ampatlas.assertions import require_unique
 
 BROADCAST_BYTES = 32 * 2**20
 _SAMPLE_ROWS_PER_SHARE = 200

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from ampatlas.functions.labels import HOT_SPOT
 from ampatlas.functions.numbers import double, percent, stable_sum
 from ampatlas.operators.joins import flag_members
-from ampatlas.operators.quantiles import exact_quantiles
 from ampatlas.operators.ranking import first_per_group
+from ampatlas.operators.stats.quantiles import exact_quantiles
 from ampatlas.operators.summaries import aggregate, stack, stack_numbers, with_shares
 from ampatlas.settings import DEFAULTS
-from ampatlas.sources.scratch import stage
+from ampatlas.storage.scratch import stage
 
 IS_HOT_SPOT = f"lisa_class = '{HOT_SPOT}'"
 SELECTION_COUNTS = {

@@ -13,9 +13,9 @@ from ampatlas.functions.calendar import time_tags
 from ampatlas.functions.labels import DAY_TYPES, recode
 from ampatlas.functions.numbers import ratio
 from ampatlas.operators.demand import COST, ENERGY, MEDIANS, MINUTES
-from ampatlas.operators.quantiles import Wanted, exact_quantiles
 from ampatlas.operators.ranking import mark_peak
 from ampatlas.operators.scope import in_window, study_window
+from ampatlas.operators.stats.quantiles import Wanted, exact_quantiles
 from ampatlas.operators.summaries import aggregate, stack, with_shares
 from ampatlas.settings import DEFAULTS
 

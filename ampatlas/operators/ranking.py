@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import TIE_M
 from ampatlas.functions.numbers import constant, percent, ratio
-from ampatlas.sources.scratch import stage
+from ampatlas.storage.scratch import stage
 
 Order = Sequence[Column | str]
 

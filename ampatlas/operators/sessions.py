@@ -14,8 +14,8 @@ from ampatlas.functions.calendar import MICROSECONDS_PER_MINUTE, microseconds_be
 from ampatlas.functions.numbers import flag
 from ampatlas.operators.joins import lookup_join
 from ampatlas.operators.ranking import first_per_group
+from ampatlas.schemas import TARIFFS
 from ampatlas.settings import DEFAULTS, Settings
-from ampatlas.sources.tables import TARIFFS
 
 _RECORD_NAMES = {"id_charging_station": "station_id", "start_date_time": "start_time", "end_date_time": "end_time"}
 _AMOUNT_NAMES = {"total_energy": "energy_kwh", "total_duration": "duration", "total_cost_excl_vat": "cost"}

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import SEGMENT, TIE_M, complete_vertices
-from ampatlas.operators import shapes
 from ampatlas.operators.ranking import first_per_group
+from ampatlas.operators.spatial import shapes
 
 # Scan lines run at the golden section between two vertex heights, where a symmetric ring does not cross itself.
 _SCAN_FRACTION = 0.3819660112501051

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import LENGTH, SEGMENT, SQUARED_LENGTH, TIE_M, along, side
 from ampatlas.functions.numbers import double
-from ampatlas.operators import shapes
-from ampatlas.operators.containment import locate
 from ampatlas.operators.joins import cell_join, row_bytes, spread
-from ampatlas.sources.scratch import stage
+from ampatlas.operators.spatial import shapes
+from ampatlas.operators.spatial.containment import locate
+from ampatlas.storage.scratch import stage
 
 # A piece this close to an edge runs along it. Shorter pieces than twice this are rounding noise.
 _ON_EDGE_M = 1e-7

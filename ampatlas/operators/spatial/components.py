@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampatlas.operators.joins import lookup_join
-from ampatlas.sources.scratch import stage, stage_observed
+from ampatlas.storage.scratch import stage, stage_observed
 
 LINKS_PER_TASK = 1_000_000
 

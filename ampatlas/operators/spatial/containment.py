@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import CROSSES_RAY, SEGMENT, TIE_M, of_struct, segment_distance
 from ampatlas.functions.numbers import double
-from ampatlas.operators import shapes
 from ampatlas.operators.joins import cell_join, fits_broadcast, row_bytes
 from ampatlas.operators.ranking import closest_per_group
+from ampatlas.operators.spatial import shapes
 
 # Rays run east, so wide cells mean fewer copies of each edge.
 _ASPECT = 8

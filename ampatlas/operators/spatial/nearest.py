@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import LENGTH, SEGMENT, TIE_M, distance, segment_distance, z_order
 from ampatlas.functions.numbers import double
-from ampatlas.operators import shapes
 from ampatlas.operators.joins import cell_join, row_bytes
 from ampatlas.operators.ranking import closest_per_group, first_per_group, rank_rows
-from ampatlas.sources.scratch import stage_observed
+from ampatlas.operators.spatial import shapes
+from ampatlas.storage.scratch import stage_observed
 
 _CURVE = ("z_coarse", "z_fine")
 

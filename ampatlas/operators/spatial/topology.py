@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import CROSSES_RAY, SEGMENT, SQUARED_LENGTH, along, segment_distance
-from ampatlas.operators import shapes
-from ampatlas.sources.scratch import stage
-from ampatlas.sources.tables import POLYGONS
+from ampatlas.operators.spatial import shapes
+from ampatlas.schemas import POLYGONS
+from ampatlas.storage.scratch import stage
 
 # Computed crossings snap to this grid, about a micrometre, so that three edges through one point share a node.
 _NODE_GRID = 2.0**-20

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.numbers import double, stable_sum
 from ampatlas.operators.joins import fits_broadcast
-from ampatlas.operators.local_moran import pseudo_p_value, spatial_lag
-from ampatlas.operators.moments import Moments, moments
+from ampatlas.operators.stats.local_moran import pseudo_p_value, spatial_lag
+from ampatlas.operators.stats.moments import Moments, moments
 from ampatlas.settings import DEFAULTS
 
 BLOCK_STATIONS = 4096

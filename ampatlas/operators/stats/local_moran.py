@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.labels import NOT_SIGNIFICANT, QUADRANTS
 from ampatlas.functions.numbers import constant, double
-from ampatlas.operators.moments import Moments, moments
+from ampatlas.operators.stats.moments import Moments, moments
 from ampatlas.settings import DEFAULTS
-from ampatlas.sources.scratch import stage_observed
+from ampatlas.storage.scratch import stage_observed
 
 # Sums of the same values in another order differ by less than this many standard deviations.
 _ROUNDING = 1e-10

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampatlas.functions.numbers import constant, double
-from ampatlas.sources.scratch import stage, stage_observed
+from ampatlas.storage.scratch import stage, stage_observed
 
 MAX_VALUES = 1_000_000
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampatlas.functions.numbers import percent, ratio
-from ampatlas.operators.quantiles import exact_quantiles
-from ampatlas.sources.scratch import stage
+from ampatlas.operators.stats.quantiles import exact_quantiles
+from ampatlas.storage.scratch import stage
 
 
 def aggregate(df: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:

@@ -12,7 +12,7 @@ from ampatlas.operators.ranking import first_per_group
 from ampatlas.operators.scope import ON_MAINLAND, filter_mainland
 from ampatlas.operators.summaries import aggregate, stack, with_shares
 from ampatlas.operators.territory import PLACE, TERRITORY, representative_points
-from ampatlas.sources.scratch import stage_observed
+from ampatlas.storage.scratch import stage_observed
 
 FAST_WATTS = 50_000
 FACILITY_FLAGS = tuple(f"has_{facility.lower()}" for facility in FACILITIES)

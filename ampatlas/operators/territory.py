@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import distance
 from ampatlas.functions.projection import project_points, unproject_points
-from ampatlas.operators.containment import add_polygon, best_polygon
 from ampatlas.operators.joins import lookup_join, spread
-from ampatlas.operators.nearest import nearest_line
 from ampatlas.operators.ranking import closest_per_group
-from ampatlas.operators.shapes import distinct_shapes
+from ampatlas.operators.spatial.containment import add_polygon, best_polygon
+from ampatlas.operators.spatial.nearest import nearest_line
+from ampatlas.operators.spatial.shapes import distinct_shapes
+from ampatlas.schemas import COVER_CLASSES
 from ampatlas.settings import DEFAULTS
-from ampatlas.sources.scratch import stage
-from ampatlas.sources.tables import COVER_CLASSES
+from ampatlas.storage.scratch import stage
 
 TERRITORY = ("municipality_code", "municipality", "district", "nuts_3", "nuts_2", "nuts_1")
 PLACE = TERRITORY[:3]

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from ampatlas.functions.calendar import total_minutes
 from ampatlas.functions.numbers import mean, percent, ratio
-from ampatlas.operators.kmeans import kmeans, nearest_centre
-from ampatlas.operators.moments import standardise
 from ampatlas.operators.priority import SELECTION_COUNTS
 from ampatlas.operators.scope import outside_districts
 from ampatlas.operators.sessions import plausible_energy
+from ampatlas.operators.stats.kmeans import kmeans, nearest_centre
+from ampatlas.operators.stats.moments import standardise
 from ampatlas.operators.summaries import aggregate, with_shares
 from ampatlas.settings import DEFAULTS, Settings
-from ampatlas.sources.scratch import stage, stage_observed
+from ampatlas.storage.scratch import stage, stage_observed
 
 # Logarithms keep a few very busy stations from taking a cluster for themselves. Demand comes first, so the
 # clusters are numbered by it.

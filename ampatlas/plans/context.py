@@ -5,16 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ampatlas.assertions import require_equal, require_filled
 from ampatlas.functions.labels import ARTIFICIAL_COVER, LAND_COVER, LISA_CLASSES, ROAD_CATEGORIES, recode
 from ampatlas.operators import coverage, summaries, supply
-from ampatlas.operators.assertions import require_equal, require_filled
 from ampatlas.operators.joins import flag_members
 from ampatlas.operators.priority import IS_HOT_SPOT
 from ampatlas.operators.ranking import pseudonymize
 from ampatlas.operators.scope import only_district
 from ampatlas.plans.expansion import STATIONS_CSV, export_stations
 from ampatlas.plans.study import Study, context_table, surroundings
-from ampatlas.sources.scratch import stage, stage_observed
+from ampatlas.storage.scratch import stage, stage_observed
 
 # The order in which the case study lists the classes, and their column names.
 _CLASS_COLUMNS = {

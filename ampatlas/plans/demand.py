@@ -9,8 +9,8 @@ from ampatlas.functions.labels import DAY_TYPES
 from ampatlas.operators import demand, profiles, ranking, sketches, summaries, supply
 from ampatlas.operators.scope import exclude_districts
 from ampatlas.plans.study import Study
-from ampatlas.sources.scratch import stage
-from ampatlas.sources.store import StoredTable
+from ampatlas.storage.scratch import stage
+from ampatlas.storage.store import StoredTable
 
 _TOP_STATION_HEADINGS = ("Station", "District", "Municipality", "Sessions", "Unique Users", "Energy (MWh)")
 _CATEGORIES = {"day_type": DAY_TYPES, "day_period": DAY_PERIODS, "season": SEASONS}

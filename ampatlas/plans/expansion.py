@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ampatlas.operators import priority, summaries
-from ampatlas.operators.components import component_counts
-from ampatlas.operators.global_moran import moran_index
 from ampatlas.operators.joins import merge_one_to_one
+from ampatlas.operators.spatial.components import component_counts
+from ampatlas.operators.stats.global_moran import moran_index
 from ampatlas.operators.territory import PLACE
 from ampatlas.plans.hotspots import moran_tests, report_connectivity
 from ampatlas.plans.study import MORAN_INDICATORS, Study, expansion_table

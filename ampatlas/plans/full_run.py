@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ampatlas.operators.quality import stage_counts
 from ampatlas.plans.expansion import export_stations
 from ampatlas.plans.study import Study
-from ampatlas.sources.scratch import scratch_path
 from ampatlas.sources.tables import check_schema
+from ampatlas.storage.scratch import scratch_path
 
 STAGES = (
     Study.located_assets, Study.cleaned_records, Study.supply, Study.clean_sessions, Study.session_calendar,

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ampatlas.assertions import require_equal
 from ampatlas.functions.labels import LISA_CLASSES
-from ampatlas.operators import components, nearest, summaries
-from ampatlas.operators import global_moran as moran
-from ampatlas.operators.assertions import require_equal
+from ampatlas.operators import summaries
 from ampatlas.operators.scope import filter_categories
+from ampatlas.operators.spatial import components, nearest
+from ampatlas.operators.stats import global_moran as moran
 from ampatlas.plans.study import MORAN_INDICATORS, Study
-from ampatlas.sources.scratch import stage
+from ampatlas.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 

@@ -22,10 +22,10 @@ from ampatlas.settings import DEFAULTS, Settings
 from ampatlas.sources import geopackages, session_files, shapefiles
 from ampatlas.sources.census_files import read_census
 from ampatlas.sources.deliveries import Delivery
-from ampatlas.sources.scratch import stage
-from ampatlas.sources.store import StoredTable
 from ampatlas.sources.tables import read_files
 from ampatlas.sources.workbooks import read_registry
+from ampatlas.storage.scratch import stage
+from ampatlas.storage.store import StoredTable
 
 log = logging.getLogger(__name__)
 

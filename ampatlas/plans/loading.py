@@ -12,14 +12,14 @@ from ampatlas.operators.summaries import aggregate
 from ampatlas.operators.territory import TERRITORY, boundaries
 from ampatlas.plans import ingest
 from ampatlas.plans.study import Study
+from ampatlas.schemas import CENSUS_COUNTS, COVER_CLASSES, SESSION_AMOUNTS
 from ampatlas.sources.census_files import read_census
 from ampatlas.sources.deliveries import Delivery
 from ampatlas.sources.geopackages import read_boundaries, read_land_cover
 from ampatlas.sources.session_files import read_sessions, split_records
 from ampatlas.sources.shapefiles import read_roads
-from ampatlas.sources.store import StoredTable
-from ampatlas.sources.tables import CENSUS_COUNTS, COVER_CLASSES, SESSION_AMOUNTS
 from ampatlas.sources.workbooks import read_registry
+from ampatlas.storage.store import StoredTable
 
 
 def _load_layer(study: Study, kind: str, read: Callable[[DataFrame], Delivery], table: str) -> DataFrame:

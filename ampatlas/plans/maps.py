@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ampatlas.operators import boundaries, coverage, demand, topology
+from ampatlas.operators import coverage, demand
 from ampatlas.operators.scope import filter_mainland, only_district
+from ampatlas.operators.spatial import boundaries, topology
 from ampatlas.plans.study import Study
-from ampatlas.sources.scratch import stage
+from ampatlas.storage.scratch import stage
 
 
 def clean_boundaries(spark: SparkSession, data_dir: str, **options) -> DataFrame:

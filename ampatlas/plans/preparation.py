@@ -14,9 +14,9 @@ from ampatlas.operators.summaries import aggregate, combine_totals, with_shares
 from ampatlas.operators.supply import idle_stations
 from ampatlas.plans import ingest
 from ampatlas.plans.study import Study
-from ampatlas.sources.scratch import stage
-from ampatlas.sources.store import StoredTable, write_points
 from ampatlas.sources.tables import check_schema
+from ampatlas.storage.scratch import stage
+from ampatlas.storage.store import StoredTable, write_points
 
 log = logging.getLogger(__name__)
 

@@ -5,15 +5,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ampatlas.operators import coverage, demand, nearest, priority, sessions, supply, territory, typology
-from ampatlas.operators.assertions import require_filled
-from ampatlas.operators.components import minimum_connected_k
+from ampatlas.assertions import require_filled
+from ampatlas.operators import coverage, demand, priority, sessions, supply, territory, typology
 from ampatlas.operators.joins import merge_one_to_one
-from ampatlas.operators.local_moran import lisa_classes, local_moran
-from ampatlas.operators.moments import moments
 from ampatlas.operators.scope import exclude_districts
+from ampatlas.operators.spatial import nearest
+from ampatlas.operators.spatial.components import minimum_connected_k
+from ampatlas.operators.stats.local_moran import lisa_classes, local_moran
+from ampatlas.operators.stats.moments import moments
 from ampatlas.plans.workspace import Workspace, layer
-from ampatlas.sources.scratch import stage
+from ampatlas.storage.scratch import stage
 
 MORAN_INDICATORS = ("sessions_per_month", "sessions_per_evse", "kwh_per_kw")
 EXPANSION_COLUMNS = (

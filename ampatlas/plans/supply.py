@@ -10,7 +10,7 @@ from ampatlas.operators import demand, summaries, supply
 from ampatlas.operators.ranking import pseudonymize
 from ampatlas.operators.territory import PLACE
 from ampatlas.plans.study import Study
-from ampatlas.sources.scratch import stage
+from ampatlas.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 

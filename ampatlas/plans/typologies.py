@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ampatlas.assertions import require_equal
 from ampatlas.operators import summaries, typology
-from ampatlas.operators.assertions import require_equal
 from ampatlas.plans.study import Study
-from ampatlas.sources.scratch import stage_observed
+from ampatlas.storage.scratch import stage_observed
 
 
 def station_typologies(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -6,8 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ampatlas.operators import coverage, demand, profiles, supply, topology
+from ampatlas.operators import coverage, demand, profiles, supply
 from ampatlas.operators.scope import exclude_districts, filter_mainland
+from ampatlas.operators.spatial import topology
 from ampatlas.plans.study import Study
 
 View = Callable[[Study], DataFrame]

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ampatlas.session import side_by_side
 from ampatlas.settings import Settings
-from ampatlas.sources.scratch import scratch_path, stage
-from ampatlas.sources.store import StoredTable, export_csv, read_csv
 from ampatlas.sources.tables import read_table, table_fingerprint
+from ampatlas.storage.scratch import scratch_path, stage
+from ampatlas.storage.store import StoredTable, export_csv, read_csv
 
 log = logging.getLogger(__name__)
 

@@ -1 +1 @@
-"""Reading delivered files and input tables, and storing results."""
+"""Reading the input tables and the delivered files."""

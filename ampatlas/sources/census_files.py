@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from ampatlas.functions.parsing import stripped, to_count
 from ampatlas.operators.summaries import aggregate
+from ampatlas.schemas import CENSUS_COUNTS
 from ampatlas.sources.deliveries import Delivery
-from ampatlas.sources.tables import CENSUS_COUNTS
 
 PREAMBLE_LINES = 12
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ampatlas.functions.projection import reproject
 from ampatlas.operators.joins import lookup_join, spread
 from ampatlas.operators.summaries import aggregate
-from ampatlas.sources.scratch import stage_observed
+from ampatlas.storage.scratch import stage_observed
 
 
 class Delivery(NamedTuple):

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from ampatlas.errors import RefusedFile
 from ampatlas.functions.projection import DEGREE_SRIDS, SRID
+from ampatlas.schemas import COVER_CLASSES
 from ampatlas.sources.deliveries import Delivery, Record, accept_whole_files, shape_in_metres, unpack
-from ampatlas.sources.tables import COVER_CLASSES
 
 LAND_COVER_LAYER = "COS2018v2"
 

@@ -14,9 +14,10 @@ from ampatlas.functions import parsing
 from ampatlas.functions.calendar import clock_time
 from ampatlas.operators.joins import lookup_join, spread
 from ampatlas.operators.summaries import aggregate
+from ampatlas.schemas import AMOUNT, SESSION_AMOUNTS, SESSION_TIMES
 from ampatlas.sources.deliveries import Delivery
-from ampatlas.sources.scratch import stage
-from ampatlas.sources.tables import AMOUNT, SESSION_AMOUNTS, SESSION_TIMES, read_files
+from ampatlas.sources.tables import read_files
+from ampatlas.storage.scratch import stage
 
 # Files above this size are read line by line, by as many tasks as they have blocks.
 WHOLE_FILE_BYTES = 32 * 2**20

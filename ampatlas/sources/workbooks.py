@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from ampatlas.errors import RefusedFile
 from ampatlas.functions.parsing import BYTE_ORDER_MARK, to_number
 from ampatlas.functions.projection import project_points
+from ampatlas.schemas import SCHEMAS
 from ampatlas.sources.deliveries import Delivery, Record, accept_whole_files, unpack
-from ampatlas.sources.tables import SCHEMAS
 
 # Registry columns that have another heading in the workbooks.
 _HEADINGS = {

@@ -10,6 +10,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._temporary = False
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -47,3 +48,9 @@ class Folder:
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._child(""))
         self._fs.deleteOnExit(self._child(""))
+        self._temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove the folder now, but only if ``create_temporary`` made it."""
+        if self._temporary:
+            self._fs.delete(self._child(""), True)

@@ -12,9 +12,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ampatlas.sources.folders import Folder
+from ampatlas.storage.folders import Folder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, Folder] = {}
 _lock = threading.Lock()
 
 
@@ -35,8 +35,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         if application not in _application_folders:
             folder = Folder(spark, f"{shared_folder(spark)}/ampatlas-{uuid4().hex}")
             folder.create_temporary()
-            _application_folders[application] = folder.path
-    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+            _application_folders[application] = folder
+    return f"{_application_folders[application].path}/{label}-{uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Free the space early, in an application that runs for long. Results that were not stored become invalid."""
+    with _lock:
+        if folder := _application_folders.pop(spark.sparkContext.applicationId, None):
+            folder.remove_temporary()
 
 
 def stage(df: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ampatlas.assertions import require_unique
 from ampatlas.functions.projection import SRID
-from ampatlas.operators.assertions import require_unique
-from ampatlas.sources.folders import Folder
+from ampatlas.storage.folders import Folder
 
 _COMMIT = "_commit.json"
 

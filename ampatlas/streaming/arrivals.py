@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ampatlas.schemas import SCHEMAS
 from ampatlas.sources.session_files import with_month
-from ampatlas.sources.tables import SCHEMAS, named_files
+from ampatlas.sources.tables import named_files
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ampatlas.schemas import SCHEMAS
 from ampatlas.sources.session_files import read_sessions, split_records
-from ampatlas.sources.store import StoredTable
-from ampatlas.sources.tables import SCHEMAS
+from ampatlas.storage.store import StoredTable
 from ampatlas.streaming import arrivals
 
 

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ampatlas.functions.calendar import month_of
 from ampatlas.operators import sessions
 from ampatlas.operators.demand import station_months
+from ampatlas.schemas import SCHEMAS
 from ampatlas.settings import DEFAULTS, Settings
-from ampatlas.sources.store import StoredTable
-from ampatlas.sources.tables import SCHEMAS
+from ampatlas.storage.store import StoredTable
 from ampatlas.streaming import arrivals
 
 # All that is needed to find a session's final record and to add it to its station's month.

@@ -9,8 +9,8 @@ import pytest
 from ampatlas.plans import sql
 from ampatlas.plans.catalog import JOBS
 from ampatlas.plans.study import Study
+from ampatlas.schemas import SCHEMAS
 from ampatlas.session import start_session
-from ampatlas.sources.tables import SCHEMAS
 from tests.helpers import SqlTables
 
 # Short runs on small data are over before the optimising compiler pays off.

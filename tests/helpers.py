@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from ampatlas.plans import sql
-from ampatlas.sources.tables import SCHEMAS
+from ampatlas.schemas import SCHEMAS
 
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:

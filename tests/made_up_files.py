@@ -7,8 +7,8 @@ from contextlib import closing
 from zipfile import ZipFile
 
 from ampatlas.functions.parsing import BYTE_ORDER_MARK
+from ampatlas.schemas import SESSION_AMOUNTS, SESSION_TIMES
 from ampatlas.sources.session_files import HEADINGS
-from ampatlas.sources.tables import SESSION_AMOUNTS, SESSION_TIMES
 
 SOUND_FIELDS = {
     heading: "1.5" if name in SESSION_AMOUNTS else "2024-01-08 10:00:00" if name in SESSION_TIMES else "text"

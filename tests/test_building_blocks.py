@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from ampatlas.errors import DataQualityError
 from ampatlas.functions.labels import pressure_class, recode
 from ampatlas.operators import demand, joins, ranking, summaries, supply
-from ampatlas.operators.quantiles import exact_quantiles
 from ampatlas.operators.scope import exclude_districts, only_district
+from ampatlas.operators.stats.quantiles import exact_quantiles
 from tests.helpers import by_key, column, frame, rows_of
 
 

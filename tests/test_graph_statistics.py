@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ampatlas.operators import components, kmeans
-from ampatlas.operators.global_moran import Shuffles, global_moran, interpret
-from ampatlas.operators.local_moran import lisa_classes, local_moran
+from ampatlas.operators.spatial import components
+from ampatlas.operators.stats import kmeans
+from ampatlas.operators.stats.global_moran import Shuffles, global_moran, interpret
+from ampatlas.operators.stats.local_moran import lisa_classes, local_moran
 from tests import brute_force
 from tests.helpers import by_key, column, frame, rows_of
 

@@ -12,9 +12,10 @@ import pytest
 
 from ampatlas.functions.parsing import BYTE_ORDER_MARK
 from ampatlas.plans import ingest
+from ampatlas.schemas import SESSION_AMOUNTS, SESSION_TIMES
 from ampatlas.sources import session_files
-from ampatlas.sources.store import StoredTable
-from ampatlas.sources.tables import SESSION_AMOUNTS, SESSION_TIMES, read_table
+from ampatlas.sources.tables import read_table
+from ampatlas.storage.store import StoredTable
 from tests import brute_force
 from tests.helpers import assert_same_rows, by_key, column, path, rows_of
 from tests.made_up_files import SOUND_FIELDS, archive, geopackage, polygon_blob, session_csv, shapefile, workbook

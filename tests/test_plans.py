@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from ampatlas.operators import clipping, nearest, profiles, territory
-from ampatlas.operators.containment import locate
+from ampatlas.operators import profiles, territory
 from ampatlas.operators.scope import study_window
+from ampatlas.operators.spatial import clipping, nearest
+from ampatlas.operators.spatial.containment import locate
 from ampatlas.plans.study import Study
 
 

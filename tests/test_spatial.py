@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 
 from ampatlas.functions.projection import ORIGIN_LATITUDE, ORIGIN_LONGITUDE, project_points, unproject_points
-from ampatlas.operators import boundaries, clipping, containment, nearest, topology
-from ampatlas.sources.tables import LINES, POLYGONS
+from ampatlas.operators.spatial import boundaries, clipping, containment, nearest, topology
+from ampatlas.schemas import LINES, POLYGONS
 from tests import brute_force
 from tests.helpers import box, by_key, frame, path, rows_of
 

@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from ampatlas.errors import DataQualityError
-from ampatlas.sources.scratch import shared_folder, stage
-from ampatlas.sources.store import StoredTable, export_csv, read_csv
+from ampatlas.storage.scratch import discard_scratch, shared_folder, stage
+from ampatlas.storage.store import StoredTable, export_csv, read_csv
 from tests.helpers import assert_same_rows, column, frame
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -53,9 +53,14 @@ def test_text_survives_an_export(spark, tmp_path):
         read_csv(spark, tmp_path, "other string, share double").collect()
 
 
-def test_stages_go_to_the_checkpoint_folder(spark):
-    folder = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(name.startswith(folder) for name in stage(spark.range(3)).inputFiles())
+def test_stages_go_to_the_checkpoint_folder_and_only_they_are_discarded(spark, monkeypatch):
+    monkeypatch.setattr("ampatlas.storage.scratch._application_folders", {})
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    others = set(folder.iterdir())
+    assert all(name.startswith(folder.as_uri()) for name in stage(spark.range(3)).inputFiles())
+    assert set(folder.iterdir()) > others
+    discard_scratch(spark)
+    assert set(folder.iterdir()) == others
 
 
 def test_a_cluster_needs_a_checkpoint_folder():

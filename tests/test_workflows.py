@@ -16,7 +16,7 @@ from ampatlas.functions.labels import LISA_CLASSES
 from ampatlas.plans import full_run, loading, preparation, views
 from ampatlas.plans.study import Study
 from ampatlas.plans.workspace import Workspace, layer
-from ampatlas.sources.store import StoredTable
+from ampatlas.storage.store import StoredTable
 from tests.helpers import assert_same_rows, by_key, rows_of
 
 
