@@ -4,7 +4,7 @@ Sums are taken in exact decimals and divided once. Distinct counts shuffle by th
 sessions are spread over all tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from ampatlas.functions.labels import pressure_class
 from ampatlas.functions.numbers import flag, mean, ratio
 from ampatlas.operators.ranking import pseudonymize
 from ampatlas.operators.scope import complete_case
-from ampatlas.operators.stats.quantiles import exact_quantiles
+from ampatlas.operators.stats.quantiles import Wanted, exact_quantiles
 from ampatlas.operators.summaries import aggregate, scale_to_maximum
 from ampatlas.operators.territory import PLACE
 from ampatlas.settings import DEFAULTS
@@ -27,6 +27,15 @@ MEDIANS = {
     "median_minutes": (f"elapsed_micros / {MICROSECONDS_PER_MINUTE}", 0.5),
 }
 
+_STATION_COUNTS = {
+    "active_connectors": "count(DISTINCT connector_id)",
+    "active_evses": "count(DISTINCT evse_estimated)",
+    "users": "count(DISTINCT user_id)",
+    **{f"users_{year}": f"count(DISTINCT user_id) FILTER (WHERE start_year = {year})" for year in (2023, 2024)},
+    "active_months": "count(DISTINCT start_month)",
+}
+_STATION_SUMS = {**ENERGY, **MINUTES, **COST, "first_start": "min(start_time)", "last_start": "max(start_time)"}
+
 # The session columns that the measures need, apart from the start.
 SESSION_MEASURES = ("station_id", "connector_id", "user_id", "energy_kwh", "cost", "elapsed_micros")
 DEMAND_COLUMNS = (
@@ -60,28 +69,7 @@ def _with_ratios(df: DataFrame, **ratios: tuple[str, str]) -> DataFrame:
     return df.selectExpr("*", *(f"{ratio(*operands)} AS {name}" for name, operands in ratios.items()))
 
 
-def station_totals(sessions: DataFrame, **more: str) -> DataFrame:
-    """All per-station measures but the medians, from sessions with calendar features.
-
-    Spark computes only the measures that a caller goes on to use. ``more`` adds SQL aggregates to the pass.
-    """
-    totals = aggregate(
-        sessions,
-        ["station_id"],
-        sessions="count(*)",
-        active_connectors="count(DISTINCT connector_id)",
-        active_evses="count(DISTINCT evse_estimated)",
-        users="count(DISTINCT user_id)",
-        **{f"users_{year}": f"count(DISTINCT user_id) FILTER (WHERE start_year = {year})" for year in (2023, 2024)},
-        **ENERGY,
-        **MINUTES,
-        **COST,
-        active_months="count(DISTINCT start_month)",
-        first_start="min(start_time)",
-        last_start="max(start_time)",
-        working_hours_share=USAGE_SHARES["working_hours_share"],
-        **more,
-    )
+def _with_rates(totals: DataFrame) -> DataFrame:
     return _with_ratios(
         totals,
         sessions_per_month=("sessions", "active_months"),
@@ -92,10 +80,32 @@ def station_totals(sessions: DataFrame, **more: str) -> DataFrame:
     )
 
 
+def summarise(
+    sessions: DataFrame, keys: Sequence[str], counts: Mapping[str, str], medians: Wanted, sums: Mapping[str, str]
+) -> DataFrame:
+    """The number of ``sessions`` per group with distinct ``counts``, exact ``medians`` and plain ``sums``.
+
+    The sums ride along with the medians, so that the many rows shuffled for the counts are bare keys.
+    """
+    also = [f"{sql} AS {name}" for name, sql in {"sessions": "count(*)", **sums}.items()]
+    counted = aggregate(sessions, keys, **counts).hint("merge")
+    return exact_quantiles(sessions, keys, medians, also).join(counted, list(keys), "left")
+
+
+def station_totals(sessions: DataFrame, **more: str) -> DataFrame:
+    """All per-station measures but the medians, in one pass over sessions with calendar features.
+
+    Spark computes only the measures that a caller goes on to use. ``more`` adds SQL aggregates to the pass.
+    """
+    measures = {"sessions": "count(*)", **_STATION_COUNTS, **_STATION_SUMS, **more}
+    working_hours = USAGE_SHARES["working_hours_share"]
+    return _with_rates(aggregate(sessions, ["station_id"], **measures, working_hours_share=working_hours))
+
+
 def station_demand(sessions: DataFrame) -> DataFrame:
     """Sessions, users, energy, duration, cost and monthly rates per station, from stored sessions."""
-    medians = exact_quantiles(sessions, ["station_id"], MEDIANS)
-    return station_totals(sessions).join(medians.hint("merge"), "station_id").selectExpr(*DEMAND_COLUMNS)
+    totals = summarise(sessions, ["station_id"], _STATION_COUNTS, MEDIANS, _STATION_SUMS)
+    return _with_rates(totals).selectExpr(*DEMAND_COLUMNS)
 
 
 def station_usage_shares(tagged: DataFrame) -> DataFrame:

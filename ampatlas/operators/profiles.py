@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from ampatlas.functions.calendar import time_tags
 from ampatlas.functions.labels import DAY_TYPES, recode
 from ampatlas.functions.numbers import ratio
-from ampatlas.operators.demand import COST, ENERGY, MEDIANS, MINUTES
+from ampatlas.operators.demand import COST, ENERGY, MEDIANS, MINUTES, summarise
 from ampatlas.operators.ranking import mark_peak
 from ampatlas.operators.scope import in_window, study_window
-from ampatlas.operators.stats.quantiles import Wanted, exact_quantiles
 from ampatlas.operators.summaries import aggregate, stack, with_shares
 from ampatlas.settings import DEFAULTS
 
@@ -101,19 +100,10 @@ def hourly_weekend_profile(hourly: DataFrame, window: Window = DEFAULTS.window)
     return mark_peak(profile, "sessions_per_day", "start_hour", by=["week_part"])
 
 
-def _summarise(
-    sessions: DataFrame, keys: Sequence[str], counted: Sequence[str], medians: Wanted, **sums: str
-) -> DataFrame:
-    """Sums ride along with the medians, so that the rows shuffled for the distinct counts are bare keys."""
-    also = [f"{sql} AS {name}" for name, sql in {"sessions": "count(*)", **sums}.items()]
-    counts = aggregate(sessions, keys, **_distinct(*counted))
-    return exact_quantiles(sessions, keys, medians, also).join(counts.hint("merge"), list(keys), "left")
-
-
 def monthly_demand(sessions: DataFrame, window: Window = DEFAULTS.window) -> DataFrame:
     """Demand, active infrastructure, users, energy, duration and cost per month, from stored sessions."""
-    counts = ("stations", "raw_evses", "connectors", "users")
-    months = _summarise(study_window(sessions, window), ["start_month"], counts, MEDIANS, **ENERGY, **MINUTES, **COST)
+    counts = _distinct("stations", "raw_evses", "connectors", "users")
+    months = summarise(study_window(sessions, window), ["start_month"], counts, MEDIANS, ENERGY | MINUTES | COST)
     return months.selectExpr(
         "start_month", "sessions", *counts, *ENERGY, "median_kwh", *MINUTES, "median_minutes", *COST
     )
@@ -125,7 +115,7 @@ def demand_by_category(
     """Demand per ``bucket`` of each ``dimension``, a tag column of the stored sessions, with its share."""
     tagged = study_window(sessions, window)
     buckets = stack(tagged, dimensions, "dimension", "bucket", keep=["station_id", "energy_kwh"])
-    totals = _summarise(buckets, ["dimension", "bucket"], ["stations"], _MEDIAN_ENERGY, **ENERGY)
+    totals = summarise(buckets, ["dimension", "bucket"], _distinct("stations"), _MEDIAN_ENERGY, ENERGY)
     totals = totals.selectExpr("dimension", "bucket", "sessions", "stations", *ENERGY, "median_kwh")
     return with_shares(totals, {"session_share": "sessions"}, by=["dimension"])
 
@@ -149,8 +139,9 @@ def time_profiles(sessions: DataFrame, window: Window = DEFAULTS.window) -> Data
     """All of ``PROFILES`` in one long table, from stored sessions."""
     kept = ["station_id", "user_id", "start_date", "energy_kwh"]
     buckets = stack(study_window(sessions, window), PROFILES, "profile", "bucket", keep=kept)
-    counts, sums = ("stations", "users"), {"observed_days": "bigint(size(collect_set(start_date)))", **ENERGY}
-    totals = _summarise(buckets, ["profile", "bucket"], counts, _MEDIAN_ENERGY, **sums)
+    counts = _distinct("stations", "users")
+    sums = {"observed_days": "bigint(size(collect_set(start_date)))", **ENERGY}
+    totals = summarise(buckets, ["profile", "bucket"], counts, _MEDIAN_ENERGY, sums)
     return totals.selectExpr("profile", "bucket", "sessions", *counts, *sums, "median_kwh", *_RATES)
 
 

@@ -3,9 +3,10 @@
 Both searches take two steps. Sorting along a space-filling curve puts some near partners next to each point;
 the distance to them is a ``reach`` within which the true answer must lie. Then each point looks at the few
 cells around it on the grid level that suits its reach. Cities get small cells and the countryside large
-ones, so the number of candidates per point does not grow with the density.
+ones, so a point has few candidates wherever it lies.
 """
 
+import math
 from bisect import bisect_left
 from collections.abc import Sequence
 
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import LENGTH, SEGMENT, TIE_M, distance, segment_distance, z_order
-from ampatlas.functions.numbers import double
 from ampatlas.operators.joins import cell_join, row_bytes
 from ampatlas.operators.ranking import closest_per_group, first_per_group, rank_rows
 from ampatlas.operators.spatial import shapes
@@ -24,11 +24,14 @@ _CURVE = ("z_coarse", "z_fine")
 # Farther than any two points of a map, for a run that is too short to give a bound.
 _EVERYWHERE = "1e12"
 
+# The finest grid cuts a segment of average length into no more than this many cells.
+_MAX_CELLS_PER_SEGMENT = 64
 
-def _with_reach(points: DataFrame, bound: str, min_cell: float = 0.0) -> DataFrame:
+
+def _with_reach(points: DataFrame, bound: str) -> DataFrame:
     """Add the ``reach``, which leaves room for ties, and the grid level to search."""
     padded = points.selectExpr("*", f"({bound}) + {2 * TIE_M} AS reach")
-    return padded.selectExpr("*", f"{shapes.grid_level(f'greatest(reach, {double(min_cell)})')} AS cell")
+    return padded.selectExpr("*", f"{shapes.grid_level('reach')} AS cell")
 
 
 def _pairs_in_reach(searchers: DataFrame, searcher_rows: int, targets: DataFrame, measure: str) -> DataFrame:
@@ -87,7 +90,7 @@ def spatial_weights(graph: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _bound_by_vertices(points: DataFrame, segments: DataFrame, min_cell: float) -> tuple[DataFrame, dict]:
+def _bound_by_vertices(points: DataFrame, segments: DataFrame) -> tuple[DataFrame, dict]:
     """Give each point a reach: the distance to the nearer of the line vertices before and after it on the curve."""
     vertices = segments.selectExpr("x1 AS x", "y1 AS y", "(x1 AS x, y1 AS y) AS vertex")
     both = points.unionByName(vertices, allowMissingColumns=True).selectExpr("*", *z_order())
@@ -104,9 +107,10 @@ def _bound_by_vertices(points: DataFrame, segments: DataFrame, min_cell: float)
     )
 
     def bounded(df: DataFrame) -> tuple[DataFrame, dict]:
-        bound = f"least({distance('x', 'y', 'before.x', 'before.y')}, {distance('x', 'y', 'after.x', 'after.y')})"
+        gaps = ", ".join(distance("x", "y", f"{side}.x", f"{side}.y") for side in ("before", "after"))
         return stage_observed(
-            _with_reach(df, bound, min_cell),
+            _with_reach(df, f"least({gaps})"),
+            spacing=f"percentile_approx(greatest({gaps}), 0.25, 100)",
             cells="collect_set(if(vertex IS NULL, cell, NULL))",
             bare_runs="collect_set(if(vertex IS NULL AND reach IS NULL, run, NULL))",
         )
@@ -128,6 +132,13 @@ def _borrow_vertices(beside: DataFrame, bare_runs: list[int]) -> DataFrame:
     return beside.join(F.broadcast(loans), "run", "left").withColumns(filled)
 
 
+def _finest_cell(segment_length: float, vertex_spacing: float, segments_per_point: float) -> float:
+    """Smaller cells give each point fewer candidates, but copy each segment more often; this balances the two."""
+    balanced = vertex_spacing * math.sqrt(segments_per_point) / 2
+    size = max(min(balanced, segment_length / 2), segment_length / _MAX_CELLS_PER_SEGMENT, TIE_M)
+    return 4.0 ** math.ceil(math.log(size, 4))
+
+
 def nearest_line(points: DataFrame, lines: DataFrame, key: str) -> DataFrame:
     """Add to each of the distinct ``points`` the ``key`` of the nearest line and the ``distance`` to it.
 
@@ -137,7 +148,10 @@ def nearest_line(points: DataFrame, lines: DataFrame, key: str) -> DataFrame:
     segments, network = stage_observed(segments, mean_length=f"avg({LENGTH})")
     if not network["rows"]:
         return points.unionByName(lines.selectExpr(key, "0D AS distance"), allowMissingColumns=True).limit(0)
-    searchers, seen = _bound_by_vertices(points, segments, min_cell=network["mean_length"] / 2)
-    targets = shapes.in_cells(shapes.on_levels(segments, seen["cells"]), TIE_M)
+    searchers, seen = _bound_by_vertices(points, segments)
+    finest = _finest_cell(network["mean_length"], seen["spacing"] or 0.0, network["rows"] / seen["rows"])
+    searchers = searchers.withColumn("cell", F.greatest("cell", F.lit(finest)))
+    cells = sorted({max(cell, finest) for cell in seen["cells"]})
+    targets = shapes.in_cells(shapes.on_levels(segments, cells), TIE_M)
     pairs = _pairs_in_reach(searchers, seen["rows"], targets, segment_distance())
     return closest_per_group(pairs.selectExpr(*points.columns, key, "distance"), points.columns, key)

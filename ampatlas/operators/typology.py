@@ -24,6 +24,14 @@ FEATURES = {
     "z_dc": "has_dc",
 }
 
+# What a low and a high value of each feature mean.
+_TRAITS = {
+    "z_demand": ("low demand", "high demand"),
+    "z_minutes": ("short sessions", "long sessions"),
+    "z_working": ("used outside working hours", "used in working hours"),
+    "z_dc": ("AC", "DC"),
+}
+
 # The outlier screen wants the opposite, so its features are not damped. Both measure energy, where the errors
 # are, and neither grows with a station's size, which keeps a busy but sound hub among the others.
 _SCREEN_FEATURES = {"z_energy": "coalesce(mean_kwh, 0)", "z_load": "coalesce(load_factor, 0)"}
@@ -59,6 +67,19 @@ def typology_count_scan(stations: DataFrame, ks: Sequence[int] = range(2, 9), se
     )
 
 
+def describe_typologies(typologies: DataFrame, marked: float = 0.5) -> DataFrame:
+    """Each cluster's centre, and a ``description`` made of the features in which it stands out.
+
+    A feature stands out if the centre is more than ``marked`` standard deviations from the average station.
+    """
+    centres = aggregate(typologies, ["cluster"], stations="count(*)", **{name: f"avg({name})" for name in FEATURES})
+    traits = ", ".join(
+        f"CASE WHEN {name} < -{marked} THEN '{low}' WHEN {name} > {marked} THEN '{high}' END"
+        for name, (low, high) in _TRAITS.items()
+    )
+    return centres.selectExpr("*", f"coalesce(nullif(concat_ws(', ', {traits}), ''), 'average') AS description")
+
+
 def typology_profiles(
     stations: DataFrame, excluded_districts: Sequence[str] = DEFAULTS.excluded_districts
 ) -> DataFrame:

@@ -1,12 +1,13 @@
 """Jobs on what surrounds the stations, and on what sets the priority stations apart."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampatlas.assertions import require_equal, require_filled
-from ampatlas.functions.labels import ARTIFICIAL_COVER, LAND_COVER, LISA_CLASSES, ROAD_CATEGORIES, recode
+from ampatlas.functions.labels import ARTIFICIAL_COVER, LAND_COVER, LISA_CLASSES, PARKING_TYPES, ROAD_CATEGORIES, recode
 from ampatlas.operators import coverage, summaries, supply
 from ampatlas.operators.joins import flag_members
 from ampatlas.operators.priority import IS_HOT_SPOT
@@ -39,8 +40,9 @@ def _labelled_frequency(stations: DataFrame, column: str, labels: dict[str, str]
     return summaries.frequency(stations, column).select(column, label, "stations", "station_pct")
 
 
-def _class_crosstabs(stations: DataFrame) -> DataFrame:
-    categories = summaries.stack(stations, _SURROUNDINGS, "dimension", "category", keep=["lisa_class"])
+def _class_crosstabs(stations: DataFrame, dimensions: Sequence[str] = _SURROUNDINGS) -> DataFrame:
+    as_text = {name: f"string({name})" for name in dimensions}
+    categories = summaries.stack(stations, as_text, "dimension", "category", keep=["lisa_class"])
     return summaries.crosstab(categories, "category", "lisa_class", LISA_CLASSES, by=["dimension"])
 
 
@@ -82,6 +84,12 @@ def road_category_distribution(spark: SparkSession, data_dir: str, **options) ->
     return _labelled_frequency(stations, "road_category", ROAD_CATEGORIES)
 
 
+def parking_distribution(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Where cars park at the analysed stations."""
+    study = Study(spark, data_dir, **options)
+    return _labelled_frequency(supply.active_stations(study.amenities, study.analysed), "parking_type", PARKING_TYPES)
+
+
 def road_distance_by_group(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Box-plot figures of the distance to a road: for the network, the priority stations and each class."""
     stations, roads = Study(spark, data_dir, **options).side_by_side(Study.priorities, Study.nearest_roads)
@@ -170,6 +178,12 @@ def publish_priority_stations(spark: SparkSession, data_dir: str, **options) ->
     return _priority_listing(_priorities_in_context(Study(spark, data_dir, **options)))
 
 
+def district_crosstabs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """In one ``district``, cross the national hot-spot classes with station types, land cover and road categories."""
+    study = Study(spark, data_dir, **options)
+    return _class_crosstabs(only_district(study.context, study.settings.district), ["cluster", *_SURROUNDINGS])
+
+
 def district_case_study(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """One ``district`` per municipality: coverage, hot-spot classes and priorities, by the national standards."""
     study = Study(spark, data_dir, **options)

@@ -4,8 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ampatlas.functions.calendar import DAY_PERIODS, SEASONS
-from ampatlas.functions.labels import DAY_TYPES
+from ampatlas.functions.labels import DAY_PERIOD_NAMES, DAY_TYPES, SEASON_NAMES, recode
 from ampatlas.operators import demand, profiles, ranking, sketches, summaries, supply
 from ampatlas.operators.scope import exclude_districts
 from ampatlas.plans.study import Study
@@ -13,7 +12,7 @@ from ampatlas.storage.scratch import stage
 from ampatlas.storage.store import StoredTable
 
 _TOP_STATION_HEADINGS = ("Station", "District", "Municipality", "Sessions", "Unique Users", "Energy (MWh)")
-_CATEGORIES = {"day_type": DAY_TYPES, "day_period": DAY_PERIODS, "season": SEASONS}
+_CATEGORIES = {"day_type": DAY_TYPES, "day_period": DAY_PERIOD_NAMES, "season": SEASON_NAMES}
 
 
 def station_demand(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -126,6 +125,12 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str, **options) -> D
     return sketches.session_quantiles(Study(spark, data_dir, **options).clean_sessions)
 
 
+def _category_table(rows: DataFrame, dimension: str) -> DataFrame:
+    labels = _CATEGORIES[dimension]
+    table = rows.where(f"dimension = '{dimension}'").select(recode("bucket", labels).alias("label"), *rows.columns[1:])
+    return ranking.in_category_order(table, "bucket", labels)
+
+
 def demand_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The national demand study: export every time profile and the concentration, and return the headline row."""
     study = Study(spark, data_dir, **options)
@@ -146,11 +151,7 @@ def demand_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
     def category_profiles() -> None:
         rows = stage(profiles.demand_by_category(tagged, list(_CATEGORIES), window))
-        tables = {
-            f"demand_by_{name}": ranking.in_category_order(rows.where(f"dimension = '{name}'"), "bucket", order)
-            for name, order in _CATEGORIES.items()
-        }
-        study.export(**tables)
+        study.export(**{f"demand_by_{name}": _category_table(rows, name) for name in _CATEGORIES})
 
     def station_tables() -> None:
         totals = stage(demand.station_totals(tagged).selectExpr("station_id", "sessions", "users", "energy_kwh"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ampatlas.operators import coverage, demand
 from ampatlas.operators.scope import filter_mainland, only_district
 from ampatlas.operators.spatial import boundaries, topology
+from ampatlas.operators.supply import CONNECTOR_ATTRIBUTES, distinct_assets
 from ampatlas.plans.study import Study
 from ampatlas.storage.scratch import stage
 
@@ -45,3 +46,9 @@ def demand_map_layer(spark: SparkSession, data_dir: str, **options) -> DataFrame
     stations = Study(spark, data_dir, **options).supply_with_demand
     stations = stage(stations.select("station_id", "district", "x", "y", "total_kw", "sessions"))
     return demand.demand_map_layer(stations)
+
+
+def connector_map_layer(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """A point layer with every mainland connector once, for maps by power type, plug standard or format."""
+    connectors = distinct_assets(Study(spark, data_dir, **options).located_assets, "connector_uid")
+    return connectors.select("connector_uid", "station_id", "district", *CONNECTOR_ATTRIBUTES, "x", "y")

@@ -1,7 +1,5 @@
-WITH firsts AS (
-    SELECT power_type, connector_standard, connector_format FROM mainland_assets WHERE connector_uid IS NOT NULL
-    QUALIFY asset_id = min(asset_id) OVER (PARTITION BY connector_uid)
-)
-SELECT attribute, category, count(*) AS connectors, 100 * count(*) / (SELECT count(*) FROM firsts) AS connector_pct
-FROM firsts UNPIVOT INCLUDE NULLS (category FOR attribute IN (power_type, connector_standard, connector_format))
+SELECT attribute, category, count(*) AS connectors,
+       100 * count(*) / (SELECT count(*) FROM connector_map_layer) AS connector_pct
+FROM connector_map_layer
+UNPIVOT INCLUDE NULLS (category FOR attribute IN (power_type, connector_standard, connector_format))
 GROUP BY attribute, category

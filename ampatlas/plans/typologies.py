@@ -15,6 +15,11 @@ def station_typologies(spark: SparkSession, data_dir: str, **options) -> DataFra
     return study.typologies
 
 
+def typology_descriptions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Put each station type into words, by the features in which its centre stands out."""
+    return typology.describe_typologies(Study(spark, data_dir, **options).typologies)
+
+
 def typology_profiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Describe each station type, and show which types hold the hot spots and priority stations."""
     study = Study(spark, data_dir, **options)
