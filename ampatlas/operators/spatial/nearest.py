@@ -17,6 +17,7 @@ from ampatlas.functions.geometry import LENGTH, SEGMENT, TIE_M, distance, segmen
 from ampatlas.operators.joins import cell_join, row_bytes
 from ampatlas.operators.ranking import closest_per_group, first_per_group, rank_rows
 from ampatlas.operators.spatial import shapes
+from ampatlas.session import small_table
 from ampatlas.storage.scratch import stage_observed
 
 _CURVE = ("z_coarse", "z_fine")
@@ -127,7 +128,7 @@ def _borrow_vertices(beside: DataFrame, bare_runs: list[int]) -> DataFrame:
     places = {run: bisect_left(ends, run, key=lambda end: end.run) for run in bare_runs}
     loans = [(run, ends[max(at - 1, 0)].vertex, ends[min(at, len(ends) - 1)].vertex) for run, at in places.items()]
     point = beside.schema["vertex"].dataType.simpleString()
-    loans = beside.sparkSession.createDataFrame(loans, f"run int, lent_before {point}, lent_after {point}")
+    loans = small_table(beside.sparkSession, f"run int, lent_before {point}, lent_after {point}", loans)
     filled = {side: F.coalesce(side, f"lent_{side}") for side in ("before", "after")}
     return beside.join(F.broadcast(loans), "run", "left").withColumns(filled)
 

@@ -1,8 +1,8 @@
 """Rebuild self-crossing and overlapping rings as valid polygons.
 
 The ground that a feature covers is defined by the even-odd rule, as in every point-in-polygon test here. The
-repair keeps that ground exactly: edges are split where they meet, pieces that come in pairs cancel, the rest
-is directed with the inside on its left, and the directed pieces are linked up into simple rings.
+repair keeps that ground to a micrometre: edges are split where they meet, pieces that come in pairs cancel, the
+rest is directed with the inside on its left, and the directed pieces are linked up into simple rings.
 """
 
 import math
@@ -13,14 +13,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampatlas.functions.geometry import CROSSES_RAY, SEGMENT, SQUARED_LENGTH, along, segment_distance
+from ampatlas.functions.geometry import (
+    CROSSES_RAY,
+    LENGTH,
+    SEGMENT,
+    SQUARED_LENGTH,
+    along,
+    of_struct,
+    segment_distance,
+    side,
+)
 from ampatlas.operators.spatial import shapes
 from ampatlas.schemas import POLYGONS
 from ampatlas.storage.scratch import stage
 
-# Computed crossings snap to this grid, about a micrometre, so that three edges through one point share a node.
+# Nodes snap to this grid, about a micrometre, so that all edges through one point share it despite rounding.
 _NODE_GRID = 2.0**-20
-_ON_EDGE_M = 1e-9
+_ON_EDGE_M = 1e-8
 
 _EDGE = f"struct({', '.join(SEGMENT)})"
 _ARROW_POLYGONS = pa.list_(pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))))
@@ -33,34 +42,35 @@ def _odd_edges(edges: DataFrame, key: str) -> DataFrame:
     return counted.where("count % 2 = 1").drop("count")
 
 
+def _crossing() -> str:
+    """The point at which the edges ``p`` and ``q`` cross, or null. An end on the other's line is no crossing."""
+
+    def sides(edge: str, other: str) -> list[str]:
+        return [of_struct(edge, side("{0}", "{1}")).format(f"{other}.x{end}", f"{other}.y{end}") for end in (1, 2)]
+
+    def separates(edge: str, other: str) -> str:
+        both, margin = ", ".join(sides(edge, other)), f"{_ON_EDGE_M} * {of_struct(edge, LENGTH)}"
+        return f"least({both}) < -{margin} AND greatest({both}) > {margin}"
+
+    start, end = sides("q", "p")
+    x, y = (f"p.{axis}1 + (p.{axis}2 - p.{axis}1) * try_divide({start}, {start} - {end})" for axis in "xy")
+    return f"if({separates('p', 'q')} AND {separates('q', 'p')}, ({x} AS x, {y} AS y), NULL)"
+
+
 def _nodes(edges: DataFrame, key: str) -> DataFrame:
     """Each edge with every point ``x``, ``y`` at which an edge of the same feature, or itself, ends or crosses."""
     gridded = shapes.in_cells(edges.withColumn("cell", F.expr("cell / 8")), _ON_EDGE_M)
     others = gridded.selectExpr(key, "cell_x", "cell_y", f"{_EDGE} AS other")
-    # Both edges of a crossing compute it from the same ordered pair, and so get the same node.
-    turn = "(({0}.x2 - {0}.x1) * ({1}.y{2} - {0}.y1) - ({0}.y2 - {0}.y1) * ({1}.x{2} - {0}.x1))".format
-    crosses = f"{turn('p', 'q', 1)} * {turn('p', 'q', 2)} < 0 AND {turn('q', 'p', 1)} * {turn('q', 'p', 2)} < 0"
-    fraction = f"try_divide({turn('q', 'p', 1)}, {turn('q', 'p', 1)} - {turn('q', 'p', 2)})"
-    crossing = ", ".join(
-        f"rint((p.{axis}1 + {fraction} * (p.{axis}2 - p.{axis}1)) / {_NODE_GRID}) * {_NODE_GRID} AS {axis}"
-        for axis in "xy"
-    )
-    touches = [f"{segment_distance(f'other.x{end}', f'other.y{end}')} <= {_ON_EDGE_M}" for end in (1, 2)]
+    ends = [(f"other.x{end}", f"other.y{end}") for end in (1, 2)]
+    touching = ", ".join(f"if({segment_distance(x, y)} <= {_ON_EDGE_M}, ({x} AS x, {y} AS y), NULL)" for x, y in ends)
     return (
         gridded.join(others.hint("merge"), [key, "cell_x", "cell_y"])
         .where("other.x1 <= x2 + 1 AND x1 <= other.x2 + 1")
-        .selectExpr("*", f"{_EDGE} AS own")
-        .selectExpr("*", "least(own, other) AS p", "greatest(own, other) AS q")
-        .selectExpr(
-            key,
-            "cell * 8 AS cell",
-            *SEGMENT,
-            f"""inline(array(
-                if({touches[0]}, (other.x1 AS x, other.y1 AS y), NULL),
-                if({touches[1]}, (other.x2 AS x, other.y2 AS y), NULL),
-                if({crosses}, ({crossing}), NULL)))""",
-        )
+        # Both edges of a crossing compute it from the same ordered pair, and so get the same node.
+        .selectExpr("*", f"least({_EDGE}, other) AS p", f"greatest({_EDGE}, other) AS q")
+        .selectExpr(key, "cell * 8 AS cell", *SEGMENT, f"inline(array({touching}, {_crossing()}))")
         .where("x IS NOT NULL")
+        .withColumns({axis: F.expr(f"rint({axis} / {_NODE_GRID}) * {_NODE_GRID}") for axis in "xy"})
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.numbers import percent, ratio
 from ampatlas.operators.stats.quantiles import exact_quantiles
+from ampatlas.session import small_table
 from ampatlas.storage.scratch import stage
 
 
@@ -70,7 +71,7 @@ def frequency(
     """Count the rows per value, with percentages. Listed ``categories`` appear even if nothing has them."""
     rows = (df if keep_null else df.where(f"{column} IS NOT NULL")).selectExpr(column, "1L AS weight")
     if categories:
-        rows = rows.union(df.sparkSession.createDataFrame([(value, 0) for value in categories], rows.schema))
+        rows = rows.union(small_table(df.sparkSession, rows.schema, [(value, 0) for value in categories]))
     counts = aggregate(rows, [column], **{f"{unit}s": "sum(weight)"})
     return with_shares(counts, {f"{unit}_pct": f"{unit}s"}, scale=100)
 

@@ -12,6 +12,7 @@ from ampatlas.operators.sessions import plausible_energy
 from ampatlas.operators.stats.kmeans import kmeans, nearest_centre
 from ampatlas.operators.stats.moments import standardise
 from ampatlas.operators.summaries import aggregate, with_shares
+from ampatlas.session import small_table
 from ampatlas.settings import DEFAULTS, Settings
 from ampatlas.storage.scratch import stage, stage_observed
 
@@ -61,7 +62,7 @@ def typology_count_scan(stations: DataFrame, ks: Sequence[int] = range(2, 9), se
         if k in ks
     ]
     schema = "k int, stations long, total_ss double, within_ss double, smallest_cluster long, largest_cluster long"
-    return stations.sparkSession.createDataFrame(fits, schema).selectExpr(
+    return small_table(stations.sparkSession, schema, fits).selectExpr(
         "k", "stations", "total_ss", "within_ss", f"1 - {ratio('within_ss', 'total_ss')} AS explained_share",
         "smallest_cluster", "largest_cluster",
     )

@@ -11,6 +11,7 @@ from ampatlas.operators.stats.global_moran import moran_index
 from ampatlas.operators.territory import PLACE
 from ampatlas.plans.hotspots import moran_tests, report_connectivity
 from ampatlas.plans.study import MORAN_INDICATORS, Study, expansion_table
+from ampatlas.session import small_table
 
 # The exports that later jobs read back.
 CLUSTERS_CSV = "station_id string, cluster int"
@@ -109,7 +110,7 @@ def sensitivity_comparison(spark: SparkSession, data_dir: str, **options) -> Dat
     shared = national.join(reduced, "station_id", "left_semi").count()
     schema = """scenario string, k int, stations bigint, hotspots bigint, priority_stations bigint,
         moran_demand double, moran_pressure double, moran_energy double"""
-    return spark.createDataFrame(rows, schema).selectExpr(
+    return small_table(spark, schema, rows).selectExpr(
         "scenario", "stations", "k", "hotspots", "priority_stations", f"{shared}L AS shared_priority",
         "moran_demand", "moran_pressure", "moran_energy",
     )

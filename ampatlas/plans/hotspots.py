@@ -12,6 +12,7 @@ from ampatlas.operators.scope import filter_categories
 from ampatlas.operators.spatial import components, nearest
 from ampatlas.operators.stats import global_moran as moran
 from ampatlas.plans.study import MORAN_INDICATORS, Study
+from ampatlas.session import small_table
 from ampatlas.storage.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,7 @@ def minimum_connected_k(spark: SparkSession, data_dir: str, **options) -> DataFr
         lambda: search("national", study.analysed),
         lambda: search("without_metros", study.reduced_stations),
     )
-    return spark.createDataFrame(found, "scenario string, stations bigint, k int, components_before bigint")
+    return small_table(spark, "scenario string, stations bigint, k int, components_before bigint", found)
 
 
 def global_moran(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Starting a Spark session that suits the jobs, and running several jobs in it at once."""
+"""Starting a Spark session that suits the jobs, and small conveniences for working with one."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # The jobs give the same results in any session; these settings only save time.
 _TUNING = {
@@ -28,3 +31,10 @@ def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]
+
+
+def small_table(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple] = ()) -> DataFrame:
+    """A few rows as a table. Built through Arrow it needs no Python worker, and Spark knows its size."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from ampatlas.assertions import require_unique
 from ampatlas.functions.projection import SRID
+from ampatlas.session import small_table
 from ampatlas.storage.folders import Folder
 
 _COMMIT = "_commit.json"
@@ -100,7 +101,7 @@ class StoredTable:
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_table(self.spark, schema)
         paths = [f"{self._folder.path}/{name}" for name in folders]
         options = {"basePath": self._folder.path, **_READ_OPTIONS[self._format]}
         rows = self.spark.read.load(paths, self._format, schema, **options)

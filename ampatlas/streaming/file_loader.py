@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ampatlas.schemas import SCHEMAS
+from ampatlas.session import small_table
 from ampatlas.sources.session_files import read_sessions, split_records
 from ampatlas.storage.store import StoredTable
 from ampatlas.streaming import arrivals
@@ -42,6 +43,6 @@ class SessionFileLoader:
     def account(self) -> DataFrame:
         """One row per file that arrived: whether it was loaded or refused, and what it contributed."""
         if not self.files.exists():
-            self.apply_batch(self.files.spark.createDataFrame([], SCHEMAS["session_files"]), -1)
+            self.apply_batch(small_table(self.files.spark, SCHEMAS["session_files"]), -1)
         shown = ("file_name", "source_month", "outcome", "records", "null_starts", "metered_kwh")
         return self.files.read().select(*shown)

@@ -15,6 +15,7 @@ from ampatlas.functions.calendar import month_of
 from ampatlas.operators import sessions
 from ampatlas.operators.demand import station_months
 from ampatlas.schemas import SCHEMAS
+from ampatlas.session import small_table
 from ampatlas.settings import DEFAULTS, Settings
 from ampatlas.storage.store import StoredTable
 from ampatlas.streaming import arrivals
@@ -35,10 +36,6 @@ def _upsert(table: StoredTable, records: DataFrame) -> list[date]:
     return months
 
 
-def _no_records(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS["charge_sessions"])
-
-
 class SessionUpserts:
     """The cleaned session table under ``target``, in which later records correct earlier ones."""
 
@@ -56,7 +53,7 @@ class SessionUpserts:
     def read(self) -> DataFrame:
         """The current sessions, with energy and duration repaired."""
         if not self.records.exists():
-            self.apply_batch(_no_records(self.records.spark))
+            self.apply_batch(small_table(self.records.spark, SCHEMAS["charge_sessions"]))
         return sessions.unify_sessions(self.records.read(), self._settings)
 
 
@@ -88,5 +85,5 @@ class StationMonths:
 
     def read(self) -> DataFrame:
         if not self.months.exists():
-            self.apply_batch(_no_records(self.months.spark))
+            self.apply_batch(small_table(self.months.spark, SCHEMAS["charge_sessions"]))
         return self.months.read()
