@@ -5,7 +5,6 @@ are dealt out over several tasks, and only the partners of those keys are copied
 """
 
 import math
-import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -15,19 +14,16 @@ from pyspark.sql.types import StringType
 
 from ampatlas.assertions import require_unique
 
+# The session setting that limits a broadcast, and its default.
+BROADCAST_SETTING = "spark.ampatlas.maxBroadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
+
 _SAMPLE_ROWS_PER_SHARE = 200
 
 
 def fits_broadcast(spark: SparkSession, size: float) -> bool:
-    """Whether ``size`` bytes may go to every executor: up to 32 MB, or the session's higher threshold.
-
-    A session that has turned broadcast joins off gets none here either.
-    """
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    threshold = int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-    return threshold >= 0 and size <= max(threshold, BROADCAST_BYTES)
+    """Whether ``size`` bytes may go to every executor."""
+    return size <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
 def row_bytes(df: DataFrame) -> int:
@@ -46,6 +42,11 @@ def table_bytes(df: DataFrame) -> int:
     return df.selectExpr(f"sum({row_bytes(df)} + {text_bytes(df)})").first()[0] or 0
 
 
+def broadcast_if_small(df: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a calendar or summary for broadcast if it fits, by its measured or a known ``size``."""
+    return F.broadcast(df) if fits_broadcast(df.sparkSession, table_bytes(df) if size is None else size) else df
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Deal out rows that each cause much work by an SQL ``key``, if there are more cores than input files."""
     cores = df.sparkSession.sparkContext.defaultParallelism

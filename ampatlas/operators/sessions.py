@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.calendar import MICROSECONDS_PER_MINUTE, microseconds_between, month_of, time_tags
 from ampatlas.functions.numbers import flag
-from ampatlas.operators.joins import lookup_join
+from ampatlas.operators.joins import broadcast_if_small, lookup_join, table_bytes
 from ampatlas.operators.ranking import first_per_group
 from ampatlas.schemas import TARIFFS
 from ampatlas.settings import DEFAULTS, Settings
@@ -145,8 +145,10 @@ def _holidays_of_scope(holidays: DataFrame, scope: str, *keys: str) -> DataFrame
 
 def tag_holidays(sessions: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add the holiday flags, scope and name and the ``day_type`` to sessions that have calendar features."""
+    # Gathering a holiday's id and name into a struct at most doubles its row.
+    size = 2 * table_bytes(holidays)
     for scope, *keys in (("nacional", "start_date"), ("municipal", "start_date", "municipality_code")):
-        sessions = sessions.join(_holidays_of_scope(holidays, scope, *keys), keys, "left")
+        sessions = sessions.join(broadcast_if_small(_holidays_of_scope(holidays, scope, *keys), size), keys, "left")
     scope = "CASE WHEN nacional IS NOT NULL THEN 'nacional' WHEN municipal IS NOT NULL THEN 'municipal' END"
     return sessions.selectExpr(
         "*",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import CROSSES_RAY, SEGMENT, TIE_M, of_struct, segment_distance
 from ampatlas.functions.numbers import double
-from ampatlas.operators.joins import cell_join, fits_broadcast, row_bytes
+from ampatlas.operators.joins import cell_join, fits_broadcast, lookup_join, row_bytes, text_bytes
 from ampatlas.operators.ranking import closest_per_group
 from ampatlas.operators.spatial import shapes
 
@@ -62,6 +62,7 @@ def best_polygon(points: DataFrame, polygons: DataFrame, key: str, reach: float,
 
 
 def _match_by_broadcast(rows: DataFrame, edges: DataFrame, key: str, reach: float, band: float) -> DataFrame:
+    """Each band lists its strips, one per polygon. A row tests only the edges east of it in the strips around it."""
     pad = double(reach)
     edge = f"({', '.join(SEGMENT)}, least(y1, y2) - {pad} AS south, greatest(y1, y2) + {pad} AS north)"
     strip = f"({key} AS id, min(x1) - {pad} AS west, max(x2) + {pad} AS east, collect_list({edge}) AS edges)"
@@ -91,16 +92,17 @@ def _match_by_broadcast(rows: DataFrame, edges: DataFrame, key: str, reach: floa
 
 
 def add_polygon(rows: DataFrame, polygons: DataFrame, key: str, reach: float, lot: Sequence[str]) -> DataFrame:
-    """Add ``key`` and ``covered`` as in ``best_polygon`` to every row; a point on an edge is not covered.
+    """Add to every row the columns of its ``best_polygon``, if any, and whether it is strictly ``covered``.
 
     Polygons that are small enough are broadcast band by band, and the rows are never shuffled. Otherwise the
     distinct points are joined to them by grid cell; the ``lot`` columns split the rows of a crowded point.
     """
-    edges = shapes.ring_edges(polygons, key)
-    count, rise = edges.selectExpr("count(*)", "coalesce(avg(abs(y2 - y1)), 0)").first()
-    band = max(_EDGES_PER_BAND * rise, 2 * reach, 1.0)
-    if fits_broadcast(rows.sparkSession, count * (2 + (rise + 2 * reach) / band) * _EDGE_BYTES):
-        return _match_by_broadcast(rows, edges, key, reach, band)
-    spot = ["x", "y", *lot]
-    matches = best_polygon(rows.select(*spot).distinct(), polygons, key, reach, edges_cover=False)
-    return rows.join(matches, spot, "left").selectExpr(*rows.columns, key, "coalesce(covered, false) AS covered")
+    attributes = polygons.drop("geom")
+    widths = polygons.selectExpr(key, "geom", f"{row_bytes(attributes)} + {text_bytes(attributes)} AS width")
+    edges = shapes.ring_edges(widths, key, "width")
+    count, rise, width = edges.selectExpr("count(*)", "avg(abs(y2 - y1))", "max(width)").fillna(0).first()
+    band, spot = max(_EDGES_PER_BAND * rise, 2 * reach, 1.0), ["x", "y", *lot]
+    if fits_broadcast(rows.sparkSession, count * ((2 + (rise + 2 * reach) / band) * _EDGE_BYTES + width)):
+        return _match_by_broadcast(rows, edges, key, reach, band).join(F.broadcast(attributes), key, "left")
+    matches = best_polygon(rows.select(*spot).distinct(), polygons, key, reach, edges_cover=False).drop("distance")
+    return rows.join(lookup_join(matches, attributes, [key], spot), spot, "left").fillna(False, ["covered"])

@@ -93,11 +93,11 @@ def spatial_weights(graph: DataFrame, key: str) -> DataFrame:
 
 def _bound_by_vertices(points: DataFrame, segments: DataFrame) -> tuple[DataFrame, dict]:
     """Give each point a reach: the distance to the nearer of the line vertices before and after it on the curve."""
-    vertices = segments.selectExpr("x1 AS x", "y1 AS y", "(x1 AS x, y1 AS y) AS vertex")
+    vertices = segments.selectExpr("x1 AS x", "y1 AS y", "(x1 AS x, y1 AS y) AS vertex", "hash(*) AS salt")
     both = points.unionByName(vertices, allowMissingColumns=True).selectExpr("*", *z_order())
     in_run = f"PARTITION BY run ORDER BY {', '.join(_CURVE)}"
     beside = (
-        both.repartitionByRange(*_CURVE)
+        both.repartitionByRange(*_CURVE, "salt")
         .selectExpr("*", "spark_partition_id() AS run")
         .selectExpr(
             "*",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampatlas.functions.numbers import constant, double
+from ampatlas.operators.joins import broadcast_if_small
 from ampatlas.storage.scratch import stage, stage_observed
 
 MAX_VALUES = 1_000_000
@@ -28,7 +29,7 @@ def _with_brackets(df: DataFrame, brackets: DataFrame, keys: Sequence[str], how:
         return df.withColumns({name: F.lit(value).cast("double") for name, value in bounds.items()})
     theirs = {key: f"_group_{key}" for key in keys}
     same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
-    return df.join(brackets.withColumnsRenamed(theirs), same_group, how).drop(*theirs.values())
+    return df.join(broadcast_if_small(brackets.withColumnsRenamed(theirs)), same_group, how).drop(*theirs.values())
 
 
 def _split(name: str, fraction: float) -> tuple[str, str]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampatlas.functions.numbers import percent, ratio
+from ampatlas.operators.joins import broadcast_if_small
 from ampatlas.operators.stats.quantiles import exact_quantiles
 from ampatlas.session import small_table
 from ampatlas.storage.scratch import stage
@@ -58,7 +59,8 @@ def scale_to_maximum(df: DataFrame, scaled: Mapping[str, str], by: str | None =
     """Add values, given as ``{new column: column}``, as a percentage of their group's or the overall maximum."""
     maxima = {f"_max_{name}": f"max({column})" for name, column in scaled.items()}
     if by:
-        joined = df.join(aggregate(df, [by], **maxima).withColumnRenamed(by, "_group"), F.expr(f"{by} <=> _group"))
+        groups = aggregate(df, [by], **maxima).withColumnRenamed(by, "_group")
+        joined = df.join(broadcast_if_small(groups), F.expr(f"{by} <=> _group"))
     else:
         joined = df.withColumns({name: df.selectExpr(maximum).scalar() for name, maximum in maxima.items()})
     added = (f"100 * {ratio(column, f'_max_{name}')} AS {name}" for name, column in scaled.items())
@@ -124,7 +126,7 @@ def box_stats(df: DataFrame, by: str, column: str) -> DataFrame:
     summary = stage(group_stats(values, [by], column))
     within = f"{column} BETWEEN q1 - 1.5D * (q3 - q1) AND q3 + 1.5D * (q3 - q1)"
     whiskers = aggregate(
-        values.join(summary, by),
+        values.join(broadcast_if_small(summary), by),
         [by],
         low_whisker=f"min({column}) FILTER (WHERE {within})",
         high_whisker=f"max({column}) FILTER (WHERE {within})",
@@ -149,7 +151,8 @@ def histogram(df: DataFrame, by: str, column: str, bins: int = 50) -> DataFrame:
     ranges = stage(ranges.selectExpr("*", f"(high - low) / {bins} AS width"))
     # A value that misses an edge only by rounding is on it.
     own_bin = f"int(least(floor(({column} - low) / width + 1e-9) + 1, {bins})) AS bin"
-    counts = aggregate(values.join(ranges, by).selectExpr(by, own_bin), [by, "bin"], stations="count(*)")
+    binned = values.join(broadcast_if_small(ranges), by).selectExpr(by, own_bin)
+    counts = aggregate(binned, [by, "bin"], stations="count(*)")
     return (
         ranges.selectExpr("*", f"explode(sequence(1, {bins})) AS bin")
         .join(counts, [by, "bin"], "left")

@@ -44,10 +44,10 @@ def assign_territory(
     registry = spread(registry, "asset_id div 256")
     assets = project_points(registry.withColumnRenamed("id_charging_station", "station_id"))
     in_lots = assets.selectExpr("*", f"asset_id div {_IDS_PER_LOT} AS lot")
-    matched = add_polygon(in_lots, municipalities, "municipality_code", tolerance, ["lot"])
-    named = matched.join(municipalities.selectExpr(*TERRITORY), "municipality_code", "left")
+    areas = municipalities.selectExpr(*TERRITORY, "geom")
+    matched = add_polygon(in_lots, areas, "municipality_code", tolerance, ["lot"])
     method = "CASE WHEN covered THEN 'within' WHEN municipality_code IS NOT NULL THEN 'snapped' END AS method"
-    return named.selectExpr(*assets.columns, method, *TERRITORY)
+    return matched.selectExpr(*assets.columns, method, *TERRITORY)
 
 
 def unmatched_assets(located: DataFrame) -> DataFrame:

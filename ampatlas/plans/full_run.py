@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ampatlas.operators.quality import stage_counts
 from ampatlas.plans.expansion import export_stations
 from ampatlas.plans.study import Study
+from ampatlas.schemas import SCHEMAS
 from ampatlas.sources.tables import check_schema
 from ampatlas.storage.scratch import scratch_path
 
@@ -24,7 +25,7 @@ def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``output_dir``, the run skips the finished stages whose inputs have not changed and redoes the others.
     """
     study = Study(spark, data_dir, output_dir or scratch_path(spark, "study"), **settings)
-    inputs = sorted({name for stage in STAGES for name in stage.reads})
+    inputs = sorted({name for stage in STAGES for name in stage.depends_on if name in SCHEMAS})
     study.side_by_side(*(partial(check_schema, spark, data_dir, name) for name in inputs))
     tables = study.side_by_side(*STAGES)
     study.side_by_side(

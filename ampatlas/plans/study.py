@@ -24,8 +24,16 @@ EXPANSION_COLUMNS = (
 
 _HOT_SPOT_MEASURE = "sessions_per_evse"
 
-_ASSETS = ("asset_registry", "municipalities")
-_DEMAND = ("charge_sessions", *_ASSETS)
+# The input tables and settings that the layers depend on.
+_ASSETS = ("asset_registry", "municipalities", "snap_tolerance_m")
+_COVER = ("land_cover", "cover_radius_m")
+_RECORDS = ("charge_sessions", "min_session_minutes", "max_session_hours")
+_SESSIONS = (*_RECORDS, *_ASSETS, "swapped_months", "energy_factor")
+_PRESSURE = (*_SESSIONS, "pressure_cuts")
+_GRAPH = (*_PRESSURE, "neighbours")
+_REDUCED_GRAPH = (*_PRESSURE, "excluded_districts", "max_neighbours")
+_SELECTION = ("permutations", "seed", "alpha", "priority_percentile")
+_EXPANSION = (*_GRAPH, *_SELECTION, "clusters")
 
 
 class Study(Workspace):
@@ -52,7 +60,7 @@ class Study(Workspace):
     def amenities(self) -> DataFrame:
         return supply.station_amenities(self.table("asset_registry"))
 
-    @layer("station_land_cover", "station_id", (*_ASSETS, "land_cover"), reused=True)
+    @layer("station_land_cover", "station_id", (*_ASSETS, *_COVER), reused=True)
     def land_cover(self) -> DataFrame:
         stations = self.computed(Study.supply)
         return territory.assign_land_cover(stations, self.table("land_cover"), self.settings.cover_radius_m)
@@ -81,7 +89,7 @@ class Study(Workspace):
     def road_coverage(self) -> DataFrame:
         return coverage.road_coverage(*self.side_by_side(Study.road_lengths, Study.municipal_supply))
 
-    @layer("clean_session_months", "record_id", ("charge_sessions",), month="source_month")
+    @layer("clean_session_months", "record_id", _RECORDS, month="source_month")
     def cleaned_records(self) -> DataFrame:
         return sessions.clean_months(self.table("charge_sessions"), self.settings)
 
@@ -93,7 +101,7 @@ class Study(Workspace):
     def valid_sessions(self) -> DataFrame:
         return sessions.valid_sessions(self.unified_sessions, self.supply, self.table("charge_sessions"))
 
-    @layer("clean_sessions", "record_id", _DEMAND)
+    @layer("clean_sessions", "record_id", _SESSIONS)
     def clean_sessions(self) -> DataFrame:
         return sessions.clean_sessions(self.valid_sessions, self.settings)
 
@@ -114,7 +122,7 @@ class Study(Workspace):
         columns = ("municipality_code", *rescanned) if rescanned else ()
         return sessions.tag_holidays(self.sessions(*columns), self.table("holidays"))
 
-    @layer("session_calendar", "record_id", (*_DEMAND, "holidays"))
+    @layer("session_calendar", "record_id", (*_SESSIONS, "holidays"))
     def session_calendar(self) -> DataFrame:
         return self.tagged_sessions().selectExpr(*sessions.CALENDAR_COLUMNS)
 
@@ -131,19 +139,19 @@ class Study(Workspace):
     def features(self) -> DataFrame:
         return demand.station_features(self.station_totals, self.supply, self.settings.pressure_cuts)
 
-    @layer("station_pressure", "station_id", _DEMAND)
+    @layer("station_pressure", "station_id", _PRESSURE)
     def pressure(self) -> DataFrame:
         return self.features.selectExpr(*demand.PRESSURE_COLUMNS, "mean_minutes", "working_hours_share")
 
-    @layer("analysed_stations", "station_id", _DEMAND, reused=True)
+    @layer("analysed_stations", "station_id", _PRESSURE, reused=True)
     def analysed(self) -> DataFrame:
         return self.pressure.where("analysed").drop("analysed", "active_connector_rate", "active_evse_rate")
 
-    @layer("station_typologies", "station_id", _DEMAND, reused=True)
+    @layer("station_typologies", "station_id", (*_PRESSURE, "clusters", "seed"), reused=True)
     def typologies(self) -> DataFrame:
         return typology.station_typologies(self.analysed, self.settings.clusters, self.settings.seed)
 
-    @layer("neighbour_graph", "station_id", _DEMAND, reused=True)
+    @layer("neighbour_graph", "station_id", _GRAPH, reused=True)
     def graph(self) -> DataFrame:
         return nearest.nearest_neighbours(self.analysed, "station_id", self.settings.neighbours, MORAN_INDICATORS)
 
@@ -157,7 +165,7 @@ class Study(Workspace):
         statistics = local_moran(linked, _HOT_SPOT_MEASURE, settings.permutations, settings.seed, spread)
         return priority.explain_priority(lisa_classes(statistics, settings.alpha), criteria)
 
-    @layer("station_priorities", "station_id", _DEMAND, reused=True)
+    @layer("station_priorities", "station_id", (*_GRAPH, *_SELECTION), reused=True)
     def priorities(self) -> DataFrame:
         """The analysed stations with their local Moran statistics, class and priority."""
         return self._select_priorities(self.analysed, lambda: self.graph)
@@ -166,7 +174,7 @@ class Study(Workspace):
     def reduced_stations(self) -> DataFrame:
         return exclude_districts(self.analysed, self.settings.excluded_districts)
 
-    @layer("reduced_neighbour_graph", "station_id", _DEMAND, reused=True)
+    @layer("reduced_neighbour_graph", "station_id", _REDUCED_GRAPH, reused=True)
     def reduced_wide_graph(self) -> DataFrame:
         """The stations outside the excluded districts, with as many neighbours as may be needed."""
         widest = self.settings.max_neighbours
@@ -185,7 +193,7 @@ class Study(Workspace):
         graph = nearest.first_neighbours(self.reduced_wide_graph, k)
         return graph.selectExpr("*", f"{k} AS k", f"{connected} AS connected")
 
-    @layer("reduced_priorities", "station_id", _DEMAND, reused=True)
+    @layer("reduced_priorities", "station_id", (*_REDUCED_GRAPH, *_SELECTION), reused=True)
     def reduced_priorities(self) -> DataFrame:
         return self._select_priorities(self.reduced_stations, lambda: self.reduced_graph)
 
@@ -195,11 +203,11 @@ class Study(Workspace):
         priorities, typologies = self.side_by_side(Study.priorities, Study.typologies)
         return priorities.join(typologies.selectExpr("station_id", "cluster"), "station_id")
 
-    @layer("expansion_study", "station_id", _DEMAND)
+    @layer("expansion_study", "station_id", _EXPANSION)
     def expansion(self) -> DataFrame:
         return expansion_table(*self.side_by_side(Study.priorities, Study.typologies))
 
-    @layer("station_context", "station_id", (*_DEMAND, "land_cover", "roads"))
+    @layer("station_context", "station_id", (*_EXPANSION, *_COVER, "roads"))
     def context(self) -> DataFrame:
         return context_table(*self.side_by_side(Study.expansion, Study.land_cover, Study.nearest_roads))
 

@@ -4,11 +4,12 @@ import logging
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Hashable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ampatlas.schemas import SCHEMAS
 from ampatlas.session import side_by_side
 from ampatlas.settings import Settings
 from ampatlas.sources.tables import read_table, table_fingerprint
@@ -20,15 +21,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Layer:
-    """A derived table: its stored name, its unique key, the inputs it depends on and how to build it.
+    """A derived table: its stored name, its unique key, what it depends on and how to build it.
 
+    ``depends_on`` names all input tables and settings behind it, directly or through other layers.
     A ``reused`` layer is read several times, so it is written out even when it is not stored. The others stay
     lazy, so that Spark prunes their columns and fuses them into the job that reads them.
     """
 
     name: str
     key: str
-    reads: tuple[str, ...]
+    depends_on: tuple[str, ...]
     build: Callable[..., DataFrame]
     reused: bool = False
     month: str | None = None
@@ -37,16 +39,16 @@ class Layer:
         return self if workspace is None else workspace.layer(self)
 
 
-def layer(name: str, key: str, reads: tuple[str, ...], **options) -> Callable[[Callable], Layer]:
+def layer(name: str, key: str, depends_on: tuple[str, ...], **options) -> Callable[[Callable], Layer]:
     """Declare a method as a ``Layer``, which then reads like a property."""
-    return partial(Layer, name, key, reads, **options)
+    return partial(Layer, name, key, depends_on, **options)
 
 
 class Workspace:
     """The input tables in ``data_dir``; keyword arguments override the default ``Settings``.
 
     With an ``output_dir``, every layer that gets built is stored there, next to the exports. A later run reads
-    the finished layers instead of building them, provided that their inputs and the settings are unchanged.
+    the finished layers instead of building them, provided that nothing they depend on has changed.
     Without one, what a job stores or exports goes to a new scratch folder that lasts as long as the application.
     """
 
@@ -92,7 +94,9 @@ class Workspace:
     def computed(self, layer: Layer) -> DataFrame:
         """The layer written out, for a job that scans an otherwise lazy one several times."""
         rows = self.layer(layer)
-        return rows if layer.reused or layer in self._stored else self._once((layer,), partial(stage, rows))
+        if layer.reused or layer in self._stored:
+            return rows
+        return self._once(("staged", layer), partial(stage, rows))
 
     def store(self, layer: Layer, refresh: bool = False) -> DataFrame:
         """Make sure that the layer is stored, with its key checked, and read it from there.
@@ -116,13 +120,15 @@ class Workspace:
     def _table_of(self, layer: Layer) -> StoredTable:
         return StoredTable(self.spark, self.path(layer.name), layer.month)
 
+    def _state_of(self, name: str) -> str:
+        if name in SCHEMAS:
+            return self._once(("fingerprint", name), partial(table_fingerprint, self.spark, self.data_dir, name))
+        value = getattr(self.settings, name)
+        return repr(tuple(value) if isinstance(value, list) else value)
+
     def _origin(self, layer: Layer) -> str | None:
-        """What a stored layer was made from. No layer depends on the district of the case study."""
-        if not self._lasting:
-            return None
-        fingerprint = partial(table_fingerprint, self.spark, self.data_dir)
-        inputs = [self._once(("fingerprint", name), partial(fingerprint, name)) for name in layer.reads]
-        return repr((replace(self.settings, district=""), inputs))
+        """What a stored layer was made from."""
+        return "; ".join(f"{name}={self._state_of(name)}" for name in layer.depends_on) if self._lasting else None
 
     def _resume_or_build(self, layer: Layer) -> DataFrame:
         if self._lasting and self._table_of(layer).tag() == self._origin(layer):

@@ -6,6 +6,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from ampatlas.operators.joins import BROADCAST_SETTING
 from ampatlas.plans import sql
 from ampatlas.plans.catalog import JOBS
 from ampatlas.plans.study import Study
@@ -53,6 +54,7 @@ def spark(tmp_path_factory):
 def shuffling(spark):
     """A session that behaves as on large data: nothing is broadcast and small partitions are not merged."""
     session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "5")

@@ -161,9 +161,21 @@ def test_a_shared_border_vanishes_only_within_a_group(spark):
     assert {(1, 2, 0, 2, 1), (2, 2, 0, 2, 1)} <= outline and (1, 1, 0, 1, 1) not in outline
 
 
-def turn_and_move(vertex: dict) -> dict:
-    point = complex(vertex["x"], vertex["y"]) * (1.096 + 0.822j) + (-91234.567 + 271828.183j)
-    return {"x": point.real, "y": point.imag}
+def turned_tangles(flat: bool) -> list:
+    """Shapes turned and moved far from the origin, so that edges overlap and touch only up to rounding.
+
+    A ``flat`` one has all its vertices on one line.
+    """
+
+    def turn(ring: list[dict]) -> list[dict]:
+        points = (complex(v["x"], v["y"]) * (1.096 + 0.822j) + (-91234.567 + 271828.183j) for v in ring)
+        return [{"x": point.real, "y": point.imag} for point in points]
+
+    def is_flat(geom: list) -> bool:
+        corners = brute_force.edges(geom)[:, :2]
+        return np.linalg.matrix_rank(corners - corners[0]) < 2
+
+    return [[list(map(turn, polygon)) for polygon in geom] for geom in tangles(77, 80) if is_flat(geom) == flat]
 
 
 @pytest.fixture(scope="module")
@@ -171,12 +183,10 @@ def awkward_areas():
     bow_tie, apart = [[path(0, 0, 10, 10, 0, 10, 10, 0)]], [[box(0, 0, 1, 1)], [box(0, 90, 1, 91)]]
     side_by_side, touching_hole = [[box(0, 0, 4, 4)], [box(4, 1, 8, 3)]], [[box(0, 0, 8, 8), path(0, 4, 3, 3, 3, 5)]]
     nested = [[box(-size, -size, size, size)] for size in (1, 2, 3, 4)]
-    # Turned and moved far from the origin, edges overlap and touch only up to rounding.
-    turned = [[[list(map(turn_and_move, ring)) for ring in polygon] for polygon in geom] for geom in tangles(77, 80)]
-    return [WITH_HOLE, bow_tie, apart, side_by_side, touching_hole, nested, *tangles(9, 60), *turned]
+    return [WITH_HOLE, bow_tie, apart, side_by_side, touching_hole, nested, *tangles(9, 60), *turned_tangles(False)]
 
 
-NO_AREA = [[[path(0, 0, 5, 5, 10, 10)]], [[box(0, 0, 3, 3)], [box(0, 0, 3, 3)]], *UNUSABLE]
+NO_AREA = [[[path(0, 0, 5, 5, 10, 10)]], [[box(0, 0, 3, 3)], [box(0, 0, 3, 3)]], *UNUSABLE, *turned_tangles(True)]
 
 
 def test_interior_points_exist_exactly_where_there_is_area(spark, awkward_areas):

@@ -13,9 +13,10 @@ import pytest
 from ampatlas.__main__ import main
 from ampatlas.errors import DataQualityError
 from ampatlas.functions.labels import LISA_CLASSES
-from ampatlas.plans import full_run, loading, preparation, views
+from ampatlas.plans import expansion, full_run, loading, preparation, views
 from ampatlas.plans.study import Study
-from ampatlas.plans.workspace import Workspace, layer
+from ampatlas.plans.workspace import Layer, Workspace, layer
+from ampatlas.settings import DEFAULTS
 from ampatlas.storage.store import StoredTable
 from tests.helpers import assert_same_rows, by_key, rows_of
 
@@ -49,8 +50,21 @@ def test_a_restart_redoes_only_the_unfinished_stages(spark, rough_dir, study_dir
     assert_same_rows(StoredTable(spark, stopped / "station_context").read(), results["station_context"])
 
 
+def test_a_new_threshold_redoes_only_the_selection(spark, rough_dir, study_dir, results, tmp_path):
+    output = shutil.copytree(study_dir, tmp_path / "study")
+    selected = expansion.station_priorities(spark, rough_dir, output_dir=output, priority_percentile=85)
+    assert {name for name, count in versions(output).items() if count > 1} == {"station_priorities"}
+    swept = by_key(results["threshold_sweep"], "percentile_level")[85]
+    assert selected.where("is_priority").count() == swept["priority_stations"]
+
+
+def test_every_setting_that_shapes_a_layer_is_among_its_dependencies():
+    declared = {name for value in vars(Study).values() if isinstance(value, Layer) for name in value.depends_on}
+    assert set(vars(DEFAULTS)) - declared == {"window", "district"}
+
+
 class Places(Workspace):
-    @layer("places", "census_id", ("census",))
+    @layer("places", "census_id", ("census", "seed"))
     def places(self):
         return self.table("census").select("census_id")
 
