@@ -37,9 +37,14 @@ def text_bytes(df: DataFrame) -> str:
     return " + ".join(["0L", *(f"coalesce(octet_length({name}), 0)" for name in texts)])
 
 
+def total_bytes(df: DataFrame) -> str:
+    """The size of a table of flat columns, as an SQL aggregate."""
+    return f"coalesce(sum({row_bytes(df)} + {text_bytes(df)}), 0)"
+
+
 def table_bytes(df: DataFrame) -> int:
     """The measured size of a table of flat columns."""
-    return df.selectExpr(f"sum({row_bytes(df)} + {text_bytes(df)})").first()[0] or 0
+    return df.selectExpr(total_bytes(df)).first()[0]
 
 
 def broadcast_if_small(df: DataFrame, size: int | None = None) -> DataFrame:
@@ -108,16 +113,19 @@ def lookup_join(
 
 
 def cell_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_bytes: float, right_bytes: float = math.inf
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_bytes: float = math.inf, right_bytes: float = math.inf
 ) -> DataFrame:
-    """Pair the rows of two tables that share a grid cell, given bounds on their sizes.
+    """Pair the rows of two tables that share a grid cell, given bounds on their sizes where these are known.
 
     Spark's own size estimates ignore that rows were exploded over cells, so the strategy is set here.
     """
     if fits_broadcast(left.sparkSession, min(left_bytes, right_bytes)):
         small, large = (left, right) if left_bytes < right_bytes else (right, left)
         return large.join(F.broadcast(small), list(on))
-    crowded_left, crowded_right = (crowded_keys(side, on, side.count()) for side in (left, right))
+    crowded_left, crowded_right = (
+        crowded_keys(side, on, side.count() if math.isinf(size) else int(size) // row_bytes(side))
+        for side, size in ((left, left_bytes), (right, right_bytes))
+    )
     left, right = _salt(crowded_left, left, right, left.columns, "_left_salt")
     right, left = _salt(crowded_right, right, left, right.columns, "_right_salt")
     salts = ["_left_salt", "_right_salt"]

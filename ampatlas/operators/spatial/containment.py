@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import CROSSES_RAY, SEGMENT, TIE_M, of_struct, segment_distance
 from ampatlas.functions.numbers import double
-from ampatlas.operators.joins import cell_join, fits_broadcast, lookup_join, row_bytes, text_bytes
+from ampatlas.operators.joins import cell_join, fits_broadcast, lookup_join, row_bytes, text_bytes, total_bytes
 from ampatlas.operators.ranking import closest_per_group
 from ampatlas.operators.spatial import shapes
+from ampatlas.storage.scratch import stage_observed
 
 # Rays run east, so wide cells mean fewer copies of each edge.
 _ASPECT = 8
@@ -31,11 +32,12 @@ def locate(points: DataFrame, polygons: DataFrame, key: str, reach: float) -> Da
     ``distance`` to its nearest edge, which is only meaningful up to ``reach``. Both tables may be of any size.
     """
     edges = shapes.west_of_edges(shapes.sized_edges(polygons, key, max(2 * reach, 1.0)), reach, _ASPECT)
-    edge_rows, cells = edges.selectExpr("count(*)", "collect_set(cell)").first()
-    probes = shapes.own_cell(shapes.on_levels(points, cells), _ASPECT)
-    edge_bytes, probe_bytes = edge_rows * row_bytes(edges), math.inf
+    edge_bytes, cells = edges.selectExpr(total_bytes(edges), "collect_set(cell)").first()
+    probe_bytes = math.inf
     if not fits_broadcast(points.sparkSession, edge_bytes):
-        probe_bytes = points.count() * len(cells) * row_bytes(probes)
+        points, seen = stage_observed(points, size=total_bytes(points))
+        probe_bytes = (seen["size"] + seen["rows"] * 8 * len(shapes.CELL)) * len(cells)
+    probes = shapes.own_cell(shapes.on_levels(points, cells), _ASPECT)
     pad = double(reach)
     return (
         cell_join(probes, edges, shapes.CELL, probe_bytes, edge_bytes)

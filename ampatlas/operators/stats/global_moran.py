@@ -89,23 +89,23 @@ def _parts_by_broadcast(blocks: DataFrame, values: DataFrame, shuffles: Shuffles
         block = _Block(rows, shuffles)
         return block.cross_products(shared.value[block.sources])
 
-    return blocks.groupBy("block", "batch").applyInArrow(test_block, _PARTS)
+    return blocks.groupBy("unit").applyInArrow(test_block, _PARTS)
 
 
 def _parts_by_join(blocks: DataFrame, values: DataFrame, shuffles: Shuffles) -> DataFrame:
     def request(rows: pa.Table) -> pa.Table:
         sources = _Block(rows, shuffles).sources.ravel()
-        return rows.select(["block", "batch"]).slice(0, 1).append_column("sources", pa.array([sources]))
+        return rows.select(["unit"]).slice(0, 1).append_column("sources", pa.array([sources]))
 
     def test_block(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows, shuffles)
         found = answers.sort_by("place")["z"].combine_chunks().flatten().to_numpy()
         return block.cross_products(found.reshape(*block.sources.shape, -1))
 
-    requests = blocks.groupBy("block", "batch").applyInArrow(request, "block bigint, batch int, sources array<bigint>")
-    answers = requests.selectExpr("block", "batch", "posexplode(sources) AS (place, source)")
+    requests = blocks.groupBy("unit").applyInArrow(request, "unit int, sources array<bigint>")
+    answers = requests.selectExpr("unit", "posexplode(sources) AS (place, source)")
     answers = answers.join(values.hint("merge"), "source")
-    return blocks.groupBy("block", "batch").cogroup(answers.groupBy("block", "batch")).applyInArrow(test_block, _PARTS)
+    return blocks.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(test_block, _PARTS)
 
 
 def _simulate(graph: DataFrame, found: dict[str, Moments], shuffles: Shuffles, block_stations: int) -> DataFrame:
@@ -115,12 +115,13 @@ def _simulate(graph: DataFrame, found: dict[str, Moments], shuffles: Shuffles, b
     values = graph.selectExpr("position AS source", f"array({', '.join(scaled)}) AS z")
     batches = math.ceil(shuffles.count / _BATCH_PERMUTATIONS)
     tasks = max(spark.sparkContext.defaultParallelism, shuffles.stations // (64 * block_stations))
-    blocks = graph.selectExpr(
-        f"position div {block_stations} AS block",
-        f"explode(sequence(0, {batches - 1})) AS batch",
-        "position",
-        "array_prepend(neighbours.position, position) AS links",
-    ).repartition(tasks, "block", "batch")
+    links = "array_prepend(neighbours.position, position) AS links"
+    # A unit of work is one block of stations under one batch of permutations.
+    blocks = (
+        graph.selectExpr("position", links, f"explode(sequence(0, {batches - 1})) AS batch")
+        .selectExpr("*", f"int(position div {block_stations} * {batches} + batch) AS unit")
+        .repartitionById(tasks, "unit")
+    )
     small = fits_broadcast(spark, 8 * len(found) * shuffles.stations)
     parts = (_parts_by_broadcast if small else _parts_by_join)(blocks, values, shuffles)
     names = f"array({', '.join(map(repr, found))})"

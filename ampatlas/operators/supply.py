@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.labels import FACILITIES
 from ampatlas.functions.numbers import flag, ratio
-from ampatlas.operators.joins import flag_members, row_bytes, text_bytes
+from ampatlas.operators.joins import flag_members, total_bytes
 from ampatlas.operators.ranking import first_per_group
 from ampatlas.operators.scope import ON_MAINLAND, filter_mainland
 from ampatlas.operators.summaries import aggregate, stack, with_shares
@@ -30,9 +30,8 @@ _POWER = {
 def _per_station(located: DataFrame, columns: Sequence[str], **measures: str) -> DataFrame:
     """Aggregate located registry rows by station and add the station's representative point."""
     rows = located.where("station_id IS NOT NULL").selectExpr("asset_id", "station_id", "x", "y", *columns)
-    point = rows.selectExpr("station_id", "x", "y")
-    rows, seen = stage_observed(rows, size=f"sum({row_bytes(point)} + {text_bytes(point)})")
-    points = representative_points(rows, "station_id", "asset_id", seen["size"] or 0)
+    rows, seen = stage_observed(rows, size=total_bytes(rows.selectExpr("station_id", "x", "y")))
+    points = representative_points(rows, "station_id", "asset_id", seen["size"])
     return aggregate(rows, ["station_id"], **measures).join(points.hint("merge"), "station_id", "left")
 
 

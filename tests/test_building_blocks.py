@@ -34,7 +34,7 @@ def test_a_lookup_deals_out_crowded_keys_and_loses_nothing(shuffling):
 def test_a_cell_join_gives_each_pair_once_when_both_sides_are_crowded(shuffling):
     left = shuffling.range(900).selectExpr("id AS a", "if(id < 600, 0, id) AS cell")
     right = shuffling.range(900).selectExpr("id AS b", "if(id < 500, 0, id) AS cell")
-    pairs = joins.cell_join(left, right, ["cell"], 1)
+    pairs = joins.cell_join(left, right, ["cell"], left_bytes=900 * joins.row_bytes(left))
     assert tuple(pairs.selectExpr("count(*)", "count(DISTINCT a, b)").first()) == (600 * 500 + 300,) * 2
     assert largest_partition(pairs) < 600 * 500 / 2
 
