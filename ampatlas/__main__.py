@@ -1,4 +1,4 @@
-"""The command line: load deliveries, run jobs and ask questions in SQL."""
+"""The command line: load or stream deliveries, run jobs and ask questions in SQL."""
 
 import argparse
 import inspect
@@ -15,6 +15,9 @@ from ampatlas.plans.study import Study
 from ampatlas.session import start_session
 from ampatlas.settings import DEFAULTS
 from ampatlas.storage.store import StoredTable
+from ampatlas.streaming.arrivals import watch_session_files, watch_table
+from ampatlas.streaming.file_loader import SessionFileLoader
+from ampatlas.streaming.upserts import SessionUpserts, StationMonths
 
 LOADERS = {
     "sessions": ingest.load_sessions,
@@ -28,10 +31,12 @@ LOADERS = {
 
 
 def month(text: str) -> date:
+    """The first day of a month given as ``YYYY-MM``."""
     return date.fromisoformat(f"{text}-01")
 
 
 def name_and_value(text: str) -> tuple[str, str]:
+    """The two parts of ``NAME=VALUE``."""
     name, value = text.split("=", 1)
     return name, value
 
@@ -68,6 +73,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--month", type=month, metavar="YYYY-MM", help="sessions: the month that the files deliver")
     load.add_argument("--layer", help="boundaries, land-cover: the GeoPackage layer")
 
+    stream = command("stream", "keep a table current with what arrives in a folder")
+    stream.add_argument("table", choices=("raw-sessions", "clean-sessions", "station-months"))
+    stream.add_argument("inbox", help="CSV deliveries for raw-sessions, otherwise Parquet files of charge records")
+    stream.add_argument("target", help="the folder of the tables; station-months reads the registry from it")
+    stream.add_argument("--every", default=None, help='an interval such as "5 minutes"; by default stop when idle')
+
     run = command("run", "run a job")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--months", type=month, nargs="+", metavar="YYYY-MM", help="clean_session_months: only these")
@@ -82,9 +93,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stream(spark: SparkSession, table: str, inbox: str, target: str, every: str | None) -> DataFrame:
+    if table == "raw-sessions":
+        loader = SessionFileLoader(spark, target)
+        loader.start(watch_session_files(spark, inbox), every).awaitTermination()
+        return loader.account()
+    if table == "clean-sessions":
+        current = SessionUpserts(spark, target)
+    else:
+        current = StationMonths(Study(spark, target).computed(Study.supply), target)
+    current.start(watch_table(spark, inbox, "charge_sessions"), every).awaitTermination()
+    return current.read()
+
+
 def _execute(spark: SparkSession, command: str, **options) -> DataFrame:
     if command == "load":
         return LOADERS[options.pop("kind")](spark, **options)
+    if command == "stream":
+        return _stream(spark, **options)
     if command == "sql":
         statement, parameters = options.pop("statement"), dict(options.pop("param"))
         return views.run_sql(Study(spark, **options), statement, **parameters)
@@ -96,6 +122,7 @@ def _execute(spark: SparkSession, command: str, **options) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command; ``argv`` defaults to the process's arguments."""
     parser = _parser()
     options = vars(parser.parse_args(argv))
     if options["command"] == "list":

@@ -13,6 +13,7 @@ TIE_M = 1e-6
 
 
 def distance(ax: str, ay: str, bx: str, by: str) -> str:
+    """The distance between two points."""
     return f"sqrt(({ax} - {bx}) * ({ax} - {bx}) + ({ay} - {by}) * ({ay} - {by}))"
 
 

@@ -19,6 +19,7 @@ def ratio(numerator: str, denominator: str, scale: int = 1) -> str:
 
 
 def percent(part: str, whole: str) -> str:
+    """The part as a percentage of the whole; null if the whole is 0."""
     return ratio(part, whole, 100)
 
 

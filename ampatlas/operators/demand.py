@@ -150,6 +150,7 @@ def station_months(sessions: DataFrame, supply: DataFrame, cuts: Sequence[float]
 
 
 def municipal_demand(features: DataFrame) -> DataFrame:
+    """Used stations, their sessions and energy, and their mean monthly rate per municipality."""
     return aggregate(
         features,
         PLACE,

@@ -80,20 +80,24 @@ def _daily_profile(hourly: DataFrame, keys: Sequence[str], window: Window) -> Da
 
 
 def hourly_profile(hourly: DataFrame, window: Window = DEFAULTS.window) -> DataFrame:
+    """Demand by hour of the day, from ``hourly_totals``. The peak is the earliest of the busiest hours."""
     profile = _daily_profile(hourly, ["start_hour"], window).selectExpr("start_hour", *_ALL_DATES, *_DAILY)
     return mark_peak(profile, "sessions_per_day", "start_hour")
 
 
 def weekday_profile(hourly: DataFrame, window: Window = DEFAULTS.window) -> DataFrame:
+    """Demand by day of the week, from ``hourly_totals``."""
     name = f"elt(day_of_week + 1, {', '.join(map(repr, DAY_NAMES))}) AS day_name"
     return _daily_profile(hourly, ["day_of_week"], window).selectExpr("day_of_week", name, *_ALL_DATES, *_DAILY)
 
 
 def weekend_comparison(hourly: DataFrame, window: Window = DEFAULTS.window) -> DataFrame:
+    """Demand on weekdays and on weekends in the window, from ``hourly_totals``. Holidays play no part."""
     return _daily_profile(hourly, ["week_part"], window).where("sessions > 0").selectExpr("week_part", *_DAILY)
 
 
 def hourly_weekend_profile(hourly: DataFrame, window: Window = DEFAULTS.window) -> DataFrame:
+    """Demand by hour on weekdays and on weekends, each with its shares and its peak, from ``hourly_totals``."""
     keys = ["start_hour", "week_part"]
     profile = _daily_profile(hourly, keys, window).where("sessions > 0").selectExpr(*keys, *_DAILY).drop("mean_kwh")
     profile = with_shares(profile, {"session_share": "sessions"}, by=["week_part"])
@@ -121,11 +125,13 @@ def demand_by_category(
 
 
 def demand_by_day_type(tagged: DataFrame, window: Window = DEFAULTS.window) -> DataFrame:
+    """Demand by type of day. A national holiday goes before a municipal one, and both before the weekend."""
     days = demand_by_category(tagged, ["day_type"], window)
     return days.select(F.col("bucket").alias("day_type"), recode("bucket", DAY_TYPES).alias("label"), *days.columns[2:])
 
 
 def demand_by_period_and_season(sessions: DataFrame, window: Window = DEFAULTS.window) -> DataFrame:
+    """Demand by period of the day and by season; the seasons pool the years."""
     return demand_by_category(sessions, ["day_period", "season"], window).drop("stations")
 
 

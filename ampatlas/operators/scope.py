@@ -34,6 +34,7 @@ def outside_districts(districts: Sequence[str], column: str = "district") -> Col
 
 
 def exclude_districts(df: DataFrame, districts: Sequence[str] = DEFAULTS.excluded_districts) -> DataFrame:
+    """Drop the given districts, in any case, and the rows without a district."""
     return df.where(outside_districts(districts))
 
 

@@ -11,10 +11,11 @@ from ampatlas.functions.numbers import double, stable_sum
 
 
 class Moments(NamedTuple):
+    """``squares`` is the summed squared distance to the mean; exactly 0 with under two distinct values."""
+
     count: int
     mean: float
     squares: float
-    """The summed squared distance to the mean; exactly 0 with under two distinct values."""
 
 
 def moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:

@@ -117,6 +117,7 @@ def active_stations(supply: DataFrame, demand: DataFrame) -> DataFrame:
 
 
 def mark_used(supply: DataFrame, demand: DataFrame) -> DataFrame:
+    """Add ``used``: whether the installed station has any demand."""
     return flag_members(supply, demand, "station_id", "used")
 
 

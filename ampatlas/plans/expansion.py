@@ -48,6 +48,7 @@ def threshold_sweep(
 
 
 def export_stations(study: Study, stations: DataFrame) -> None:
+    """Export all studied stations and, apart, the priority ones, as ``STATIONS_CSV``."""
     study.export(studied_stations=stations, priority_stations=stations.where("is_priority"))
 
 

@@ -39,23 +39,28 @@ _SERIALS = {
 
 
 def raw_sessions(spark: SparkSession, target: str) -> StoredTable:
+    """The stored charge records as they were delivered."""
     return StoredTable(spark, f"{target}/charge_sessions", month="source_month")
 
 
 def cleaned_sessions(spark: SparkSession, target: str) -> StoredTable:
+    """The stored final records of the plausible sessions."""
     return StoredTable(spark, f"{target}/clean_session_months", month="source_month")
 
 
+def _account_table(spark: SparkSession, target: str, table: str) -> StoredTable:
+    return StoredTable(spark, f"{target}/{table}_deliveries")
+
+
 def _store_account(files: DataFrame, target: str, table: str) -> None:
-    files = StoredTable(files.sparkSession, f"{target}/{table}_deliveries").replace(files)
+    files = _account_table(files.sparkSession, target, table).replace(files)
     totals = ("coalesce(sum(records), 0)", "coalesce(sum(skipped), 0)", "count(reason)", "count(*)")
     log.info("%s: %d rows loaded, %d skipped; %d of %d files refused", table, *files.selectExpr(*totals).first())
 
 
-def _with_account(delivery: Delivery, target: str, table: str, store_rows: Callable):
-    """Store the account of the files while the rows are stored, and return what storing the rows returns."""
-    store_account = partial(_store_account, delivery.files, target, table)
-    return side_by_side(delivery.rows.sparkSession, store_rows, store_account)[0]
+def _with_account(files: DataFrame, target: str, table: str, store_rows: Callable[[], DataFrame]) -> DataFrame:
+    """Store the account of the files while the rows are stored, and return the stored rows."""
+    return side_by_side(files.sparkSession, store_rows, partial(_store_account, files, target, table))[0]
 
 
 def _in_load_order(delivery: Delivery, table: str, after: int = 0) -> DataFrame:
@@ -74,18 +79,21 @@ def store_delivery(delivery: Delivery, target: str, table: str) -> DataFrame:
         rows = _in_load_order(delivery, table) if table in _SERIALS else delivery.rows
         return StoredTable(rows.sparkSession, f"{target}/{table}").replace(rows)
 
-    return _with_account(delivery, target, table, store_rows)
+    return _with_account(delivery.files, target, table, store_rows)
 
 
 def store_session_months(delivery: Delivery, target: str) -> list[date]:
     """Replace or add the months for which the delivery has records, and return them. Other months stay."""
-
-    def store_rows() -> list[date]:
-        months = delivery.files.where("records > 0").selectExpr("sort_array(collect_set(source_month))").first()[0]
-        raw_sessions(delivery.rows.sparkSession, target).replace_months(delivery.rows, months)
-        return months
-
-    return _with_account(delivery, target, "charge_sessions", store_rows)
+    rows, files = delivery
+    months = files.where("records > 0").selectExpr("sort_array(collect_set(source_month))").first()[0]
+    earlier = _account_table(files.sparkSession, target, "charge_sessions")
+    if earlier.exists():
+        # The account goes on listing the files behind the months that stay, and the ids that they took.
+        staying = earlier.read().where("records > 0").where(~F.col("source_month").isin(months))
+        files = files.unionByName(staying)
+    table = raw_sessions(rows.sparkSession, target)
+    _with_account(files, target, "charge_sessions", partial(table.replace_months, rows, months))
+    return months
 
 
 def store_missing_months(history: DataFrame, target: str) -> None:
@@ -125,7 +133,7 @@ def upsert_stations(delivery: Delivery, target: str) -> DataFrame:
         fresh = join_latest(_in_load_order(delivery, "asset_registry", after=last_id)).where("file_name = latest")
         return table.replace(kept.unionByName(fresh.drop("latest"), allowMissingColumns=True))
 
-    return _with_account(delivery, target, "asset_registry", store_rows)
+    return _with_account(delivery.files, target, "asset_registry", store_rows)
 
 
 def load_sessions(spark: SparkSession, folder: str, target: str, month: date | None = None) -> DataFrame:

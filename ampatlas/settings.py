@@ -33,5 +33,18 @@ class Settings:
     clusters: int = 4
     seed: int = 42
 
+    def __post_init__(self):
+        valid = {
+            "max_session_hours": 0 < self.max_session_hours <= 2400,
+            "excluded_districts": not isinstance(self.excluded_districts, str),
+            "pressure_cuts": len(self.pressure_cuts) == 3 and list(self.pressure_cuts) == sorted(self.pressure_cuts),
+            "alpha": 0 < self.alpha < 1,
+            "priority_percentile": isinstance(self.priority_percentile, int) and 0 <= self.priority_percentile <= 100,
+            **{name: getattr(self, name) >= 0 for name in ("snap_tolerance_m", "cover_radius_m")},
+            **{name: getattr(self, name) >= 1 for name in ("neighbours", "max_neighbours", "permutations", "clusters")},
+        }
+        if wrong := [f"{name}={getattr(self, name)!r}" for name, is_valid in valid.items() if not is_valid]:
+            raise ValueError(f"invalid settings: {', '.join(wrong)}")
+
 
 DEFAULTS = Settings()

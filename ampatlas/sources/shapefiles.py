@@ -93,6 +93,7 @@ def read_parts(named_parts: Iterable[tuple[str, bytes]]) -> Iterator[Record]:
 
 
 def read_archive(data: bytes) -> Iterator[Record]:
+    """The records of the one Shapefile in a ZIP archive."""
     with ZipFile(io.BytesIO(data)) as archive:
         members = {name: name.rpartition(".")[2].lower() for name in archive.namelist() if "/._" not in name}
         if list(members.values()).count("shp") > 1:

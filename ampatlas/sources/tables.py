@@ -59,4 +59,5 @@ def read_files(
 
 
 def named_files(binary_files: DataFrame) -> DataFrame:
+    """The rows of Spark's binary file source as ``file_name`` and ``file_bytes``."""
     return binary_files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS file_bytes")

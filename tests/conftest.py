@@ -14,9 +14,6 @@ from ampatlas.schemas import SCHEMAS
 from ampatlas.session import start_session
 from tests.helpers import SqlTables
 
-# Short runs on small data are over before the optimising compiler pays off.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
-
 # The columns that are never null.
 REQUIRED = {
     "record_id", "source_month", "connector_id", "asset_id", "dtmn", "cover_id", "road_id", "census_id",
@@ -36,7 +33,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -6,11 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ampatlas.__main__ import main
 from ampatlas.plans.study import Study
+from ampatlas.sources.tables import read_table
 from ampatlas.streaming.arrivals import watch_session_files, watch_table
 from ampatlas.streaming.file_loader import SessionFileLoader
 from ampatlas.streaming.upserts import SessionUpserts, StationMonths
-from tests.helpers import assert_same_rows, by_key, frame, record, rows_of
+from tests.helpers import assert_same_rows, by_key, column, frame, record, rows_of
+from tests.made_up_files import session_csv
 
 
 def arrive(records, inbox, part: int) -> None:
@@ -51,6 +54,19 @@ def test_files_are_loaded_once_across_a_crash_between_two_writes(spark, rough_di
     assert refused and set(by_key(loader.quarantine.read(), "file_name")) == refused
 
 
+def test_a_stream_goes_on_where_the_batch_loads_stopped(spark, tmp_path):
+    target = str(tmp_path / "tables")
+    deliveries = {"first": ["2024-01 a"], "second": ["2024-02 a"], "inbox": ["2024-01 a", "2024-01 b"]}
+    for folder, names in deliveries.items():
+        (tmp_path / folder).mkdir()
+        for name in names:
+            (tmp_path / folder / f"{name}.csv").write_bytes(session_csv({"cdr_id": name}))
+        command = ["stream", "raw-sessions"] if folder == "inbox" else ["load", "sessions"]
+        main([*command, str(tmp_path / folder), target])
+    records = column(read_table(spark, target, "charge_sessions"), "record_id", "cdr_id")
+    assert [records[key] for key in sorted(records)] == ["2024-01 a", "2024-01 b", "2024-02 a"]
+
+
 def test_upserts_end_with_the_cleaned_table(spark, rough_dir, expected, tmp_path):
     records, inbox = pq.read_table(f"{rough_dir}/charge_sessions.parquet"), tmp_path / "inbox"
     table = SessionUpserts(spark, tmp_path)

@@ -16,7 +16,8 @@ from ampatlas.functions.labels import LISA_CLASSES
 from ampatlas.plans import expansion, full_run, loading, preparation, views
 from ampatlas.plans.study import Study
 from ampatlas.plans.workspace import Layer, Workspace, layer
-from ampatlas.settings import DEFAULTS
+from ampatlas.schemas import SCHEMAS
+from ampatlas.settings import DEFAULTS, Settings
 from ampatlas.storage.store import StoredTable
 from tests.helpers import assert_same_rows, by_key, rows_of
 
@@ -151,6 +152,21 @@ def test_a_wrong_schema_stops_the_run_before_anything_is_stored(spark, small_dir
     assert not (tmp_path / "output").exists()
 
 
+def test_empty_tables_give_empty_results_and_complete_reports(spark, small_dir, tmp_path):
+    for name in SCHEMAS:
+        pq.write_table(pq.read_schema(f"{small_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+    stages = full_run.full_study_run(spark, tmp_path, tmp_path / "output")
+    assert [row.row_count for row in stages.collect()] == [0] * len(full_run.STAGES)
+    sweep = expansion.threshold_sweep(spark, tmp_path, output_dir=tmp_path / "output")
+    assert [(row.evse_threshold, row.priority_stations) for row in sweep.collect()] == [(None, 0)] * 3
+
+
+@pytest.mark.parametrize("setting", [{"excluded_districts": "Porto"}, {"priority_percentile": 0.9}, {"neighbours": 0}])
+def test_settings_that_would_mislead_are_refused(setting):
+    with pytest.raises(ValueError, match=next(iter(setting))):
+        Settings(**setting)
+
+
 def test_all_views_can_be_queried_and_parameters_are_only_values(spark, rough_dir, study_dir, expected):
     study = Study(spark.newSession(), rough_dir, study_dir)
     views.register_views(study)
