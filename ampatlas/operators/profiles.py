@@ -15,6 +15,7 @@ from ampatlas.functions.numbers import ratio
 from ampatlas.operators.demand import COST, ENERGY, MEDIANS, MINUTES, summarise
 from ampatlas.operators.ranking import mark_peak
 from ampatlas.operators.scope import in_window, study_window
+from ampatlas.operators.stats.quantiles import exact_quantiles
 from ampatlas.operators.summaries import aggregate, stack, with_shares
 from ampatlas.settings import DEFAULTS
 
@@ -141,14 +142,25 @@ def holiday_demand(tagged: DataFrame, window: Window = DEFAULTS.window) -> DataF
     return scopes.drop("dimension").withColumnRenamed("bucket", "holiday_scope")
 
 
+def _distinct_per_bucket(sessions: DataFrame, name: str) -> DataFrame:
+    """Each id first gathers its buckets, of which the calendar has few, so it is shuffled once for all profiles."""
+    gathered = {f"in_{profile}": f"collect_set({bucket})" for profile, bucket in PROFILES.items()}
+    ids = aggregate(sessions.dropna(subset=_COUNTED[name]), [_COUNTED[name]], **gathered)
+    buckets = stack(ids, dict(zip(PROFILES, gathered)), "profile", "buckets")
+    buckets = buckets.selectExpr("profile", "explode(buckets) AS bucket")
+    return aggregate(buckets, ["profile", "bucket"], **{name: "count(*)"})
+
+
 def time_profiles(sessions: DataFrame, window: Window = DEFAULTS.window) -> DataFrame:
     """All of ``PROFILES`` in one long table, from stored sessions."""
-    kept = ["station_id", "user_id", "start_date", "energy_kwh"]
-    buckets = stack(study_window(sessions, window), PROFILES, "profile", "bucket", keep=kept)
-    counts = _distinct("stations", "users")
-    sums = {"observed_days": "bigint(size(collect_set(start_date)))", **ENERGY}
-    totals = summarise(buckets, ["profile", "bucket"], counts, _MEDIAN_ENERGY, sums)
-    return totals.selectExpr("profile", "bucket", "sessions", *counts, *sums, "median_kwh", *_RATES)
+    sessions, keys, counts = study_window(sessions, window), ["profile", "bucket"], ["stations", "users"]
+    sums = {"sessions": "count(*)", "observed_days": "bigint(size(collect_set(start_date)))", **ENERGY}
+    buckets = stack(sessions, PROFILES, *keys, keep=["start_date", "energy_kwh"])
+    totals = exact_quantiles(buckets, keys, _MEDIAN_ENERGY, [f"{sql} AS {name}" for name, sql in sums.items()])
+    for name in counts:
+        totals = totals.join(_distinct_per_bucket(sessions, name).hint("merge"), keys, "left")
+    totals = totals.fillna(0, counts)
+    return totals.selectExpr(*keys, "sessions", *counts, "observed_days", *ENERGY, "median_kwh", *_RATES)
 
 
 def session_summary(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -57,7 +57,8 @@ def _layout(header: str, is_utf8: str) -> str:
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record of the files given as ``file_bytes``, or one without a record if a file has none."""
     records = (
-        files.selectExpr("file_name", "source_month", "try_validate_utf8(string(file_bytes)) AS text")
+        spread(files, "file_name")
+        .selectExpr("file_name", "source_month", "try_validate_utf8(string(file_bytes)) AS text")
         .selectExpr("*", f"{parsing.csv_records(parsing.without_mark('text'))} AS lines")
         .selectExpr("file_name", "source_month", "lines", _layout("get(lines, 0)", "(text IS NOT NULL)"))
         .selectExpr("*", "posexplode_outer(slice(lines, 2, size(lines))) AS (record_no, record)")
