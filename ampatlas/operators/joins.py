@@ -7,12 +7,12 @@ are dealt out over several tasks, and only the partners of those keys are copied
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ampatlas.assertions import require_unique
+from ampatlas.storage.scratch import stage_observed
 
 # The session setting that limits a broadcast, and its default.
 BROADCAST_SETTING = "spark.ampatlas.maxBroadcastBytes"
@@ -58,7 +58,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, F.expr(key)) if len(df.inputFiles()) < cores else df
 
 
-def crowded_keys(df: DataFrame, on: Sequence[str], rows: int) -> pa.Table:
+def crowded_keys(df: DataFrame, on: Sequence[str], rows: int) -> DataFrame | None:
     """The keys that hold more than a quarter of a task's fair share, and into how many ``parts`` to cut them.
 
     They are estimated from a sample, and there can be only about four of them per shuffle partition.
@@ -67,18 +67,19 @@ def crowded_keys(df: DataFrame, on: Sequence[str], rows: int) -> pa.Table:
     fraction = min(1.0, shares * _SAMPLE_ROWS_PER_SHARE / max(rows, 1))
     counts = df.select(*on).sample(fraction, seed=0).groupBy(*on).count()
     parts = counts.selectExpr(*on, f"int(ceil(count / {_SAMPLE_ROWS_PER_SHARE})) AS parts")
-    return parts.where("parts > 1").toArrow()
+    crowded, seen = stage_observed(parts.where("parts > 1"))
+    return crowded if seen["rows"] else None
 
 
 def _salt(
-    crowded: pa.Table, dealt: DataFrame, copied: DataFrame, spread_by: Sequence[str], salt: str
+    crowded: DataFrame | None, dealt: DataFrame, copied: DataFrame, spread_by: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``dealt`` one of its key's salts, and each row of ``copied`` all of them."""
-    if not crowded.num_rows:
+    if crowded is None:
         return dealt.selectExpr("*", f"0 AS {salt}"), copied.selectExpr("*", f"0 AS {salt}")
-    on = crowded.column_names[:-1]
-    names = [f"_crowded_{name}" for name in crowded.column_names]
-    keys = F.broadcast(dealt.sparkSession.createDataFrame(crowded.rename_columns(names)))
+    on = crowded.columns[:-1]
+    names = [f"_crowded_{name}" for name in crowded.columns]
+    keys = F.broadcast(crowded.toDF(*names))
     same_key = F.expr(" AND ".join(f"{name} <=> _crowded_{name}" for name in on))
     parts = "coalesce(_crowded_parts, 1)"
 

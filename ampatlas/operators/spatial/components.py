@@ -1,68 +1,18 @@
-"""Connected components of neighbour graphs.
+"""Connected components of neighbour graphs, at several numbers of neighbours at once."""
 
-Such graphs have long paths, so passing labels from node to node would take thousands of shuffles. Instead the
-links are cut into ranges of nearby nodes, every task merges what its own links connect, and only the nodes
-that several tasks saw link the merged groups in the next, much smaller pass.
-"""
+from collections.abc import Sequence
 
-import math
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ampatlas.operators.graphs import LINKS_PER_TASK, connected_components
 from ampatlas.operators.joins import lookup_join
 from ampatlas.storage.scratch import stage, stage_observed
 
-LINKS_PER_TASK = 1_000_000
-
 # At this many neighbours most of a graph has merged, so few links are left to try for greater counts.
 _CORE_NEIGHBOURS = 3
 
 
-def _least_connected(tails: np.ndarray, heads: np.ndarray, nodes: int) -> np.ndarray:
-    """For each of the nodes 0 to ``nodes`` - 1, the least node that the links connect it with."""
-    root = np.arange(nodes)
-    while len(tails):
-        np.minimum.at(root, np.maximum(tails, heads), np.minimum(tails, heads))
-        while not np.array_equal(root, higher := root[root]):
-            root = higher
-        apart = root[tails] != root[heads]
-        tails, heads = root[tails[apart]], root[heads[apart]]
-    return root
-
-
-def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    links = np.concatenate(parts, axis=1) if parts else np.empty((3, 0))
-    for graph in np.unique(links[0]):
-        nodes, ends = np.unique(links[1:, links[0] == graph].ravel(), return_inverse=True)
-        labels = nodes[_least_connected(*ends.reshape(2, -1), len(nodes))]
-        yield pa.record_batch({"k": np.full(len(nodes), graph, np.int32), "node": nodes, "component": labels})
-
-
-def connected_components(links: DataFrame, link_count: int, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Label every linked ``node`` with the least node of its ``component``, ignoring the links' direction.
-
-    ``links`` has the columns ``k``, which tells separate graphs apart, ``tail`` and ``head``, and at most
-    ``link_count`` rows. Nodes are whole numbers; the closer the numbers of linked nodes, the fewer the passes.
-    """
-    tasks = max(1, math.ceil(link_count / links_per_task))
-    ranges = links.select("k", "tail", "head").repartitionByRange(tasks, "k", "tail", "head")
-    seen = stage(ranges.mapInArrow(_merge_partition, "k int, node bigint, component bigint"))
-    if tasks == 1:
-        return seen
-    # A node has at most one row per task.
-    seen = seen.selectExpr("*", "min(component) OVER (PARTITION BY k, node) AS least")
-    bridges = seen.where("component != least").selectExpr("k", "least AS tail", "component AS head").distinct()
-    bridges, count = stage_observed(bridges)
-    merged = connected_components(bridges, count["rows"], links_per_task).withColumnRenamed("node", "least")
-    nodes = lookup_join(seen.drop("component").distinct(), merged, ["k", "least"], ["node"], "left")
-    return stage(nodes.selectExpr("k", "node", "coalesce(component, least) AS component"))
-
-
 def _nested_components(graph: DataFrame, ks: Sequence[int], links_per_task: int) -> tuple[DataFrame, DataFrame]:
     """Components at several neighbour counts, which only merge as the count grows.
 
@@ -71,7 +21,7 @@ def _nested_components(graph: DataFrame, ks: Sequence[int], links_per_task: int)
     """
     least, greatest = min(ks), max(ks)
     near = f"array_append(slice(neighbours.position, 1, {least}), position)"
-    links = graph.selectExpr(f"{least} AS k", "position AS tail", f"explode({near}) AS head")
+    links = graph.selectExpr(f"{least} AS graph", "position AS tail", f"explode({near}) AS head")
     size = graph.count()
     members = connected_components(links, size * (least + 1), links_per_task)
     members = members.selectExpr("node AS position", "component AS core")
@@ -85,9 +35,9 @@ def _nested_components(graph: DataFrame, ks: Sequence[int], links_per_task: int)
         .where("core != other_core")
         .groupBy(F.expr("least(core, other_core) AS tail"), F.expr("greatest(core, other_core) AS head"))
         .agg(F.expr(f"min(place) + {least + 1} AS first_k"))
-        .selectExpr(f"explode(filter({every_k}, k -> k >= first_k)) AS k", "tail", "head")
+        .selectExpr(f"explode(filter({every_k}, k -> k >= first_k)) AS graph", "tail", "head")
     )
-    merged = connected_components(bridges, count["rows"], links_per_task).withColumnRenamed("node", "core")
+    merged = connected_components(bridges, count["rows"], links_per_task).toDF("k", "core", "component")
     cores = members.where("position = core").selectExpr(f"explode({every_k}) AS k", "core")
     cores = cores.join(merged, ["k", "core"], "left").selectExpr("k", "core", "coalesce(component, core) AS component")
     return members, cores

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ampatlas.operators import graphs
 from ampatlas.operators.spatial import components
 from ampatlas.operators.stats import kmeans
 from ampatlas.operators.stats.global_moran import Shuffles, global_moran, interpret
@@ -25,23 +26,52 @@ def graph_of(spark, spots, values, k):
     return frame(spark, GRAPH, rows)
 
 
+def component_labels(spark, pairs_by_graph: dict, links_per_task: int) -> dict:
+    links = [(graph, *link) for graph, pairs in pairs_by_graph.items() for link in pairs]
+    table = frame(spark, "graph int, tail long, head long", links)
+    found = by_key(graphs.connected_components(table, len(links), links_per_task), "graph", "node")
+    return {key: row["component"] for key, row in found.items()}
+
+
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """The number of tasks and the leading end of the links, for every pass over a graph."""
+    seen, contract = [], graphs._contract
+
+    def watched(links, tasks, ends):
+        seen.append((tasks, ends[0]))
+        return contract(links, tasks, ends)
+
+    monkeypatch.setattr(graphs, "_contract", watched)
+    return seen
+
+
 def test_components_of_long_paths_and_hubs_across_many_tasks(spark):
-    random = np.random.default_rng(11)
-    scrambled = random.permutation(900).tolist()
-    graphs = {
+    scrambled = np.random.default_rng(11).permutation(900).tolist()
+    pairs_by_graph = {
         1: [*zip(scrambled[:499], scrambled[1:500]), *zip(scrambled[500:], scrambled[501:])],
         2: [(node, 450) for node in range(0, 900, 3)] + [(node, node + 3) for node in range(1, 890, 3)],
     }
-    links = [(k, *link) for k, pairs in graphs.items() for link in pairs]
-    found = components.connected_components(frame(spark, "k int, tail long, head long", links), len(links), 300)
-    labels = {key: row["component"] for key, row in by_key(found, "k", "node").items()}
-    assert labels == {
-        (k, node): least
-        for k, pairs in graphs.items()
+    assert component_labels(spark, pairs_by_graph, 300) == {
+        (graph, node): least
+        for graph, pairs in pairs_by_graph.items()
         for node, least in brute_force.components(set(itertools.chain(*pairs)), pairs).items()
     }
 
 
+def test_the_first_pass_over_a_small_graph_uses_every_core(spark, passes):
+    assert component_labels(spark, {0: [(3, 2), (2, 1)]}, 1000) == {(0, 1): 1, (0, 2): 1, (0, 3): 1}
+    assert passes == [(spark.sparkContext.defaultParallelism, "tail")]
+
+
+def test_a_stalled_pass_is_followed_by_one_over_the_other_ends(spark, passes):
+    # The links of each hub lie so far apart that no range of tails holds two of them.
+    spokes = [(node, 1000 + node % 40) for node in range(400)]
+    labels = component_labels(spark, {0: spokes}, 30)
+    assert labels == {(0, node): node % 40 for node in range(400)} | {(0, 1000 + hub): hub for hub in range(40)}
+    assert [end for _, end in passes[:2]] == ["tail", "head"]
+
+
 def test_components_are_named_by_their_least_id(shuffling):
     graph = graph_of(shuffling, [0, 1, 10, 11], [0.0] * 4, 2)
     found = components.label_components(graph, "id", [1, 2])
