@@ -29,11 +29,15 @@ _STEM_BYTES = (4, 6)
 # The ideographic full stop, and the full-width exclamation and question marks.
 _WIDE_STOPS = [int.from_bytes(stop.encode(), "little") for stop in "。！？"]
 
-# A feature is tried if it leans this many standard deviations towards toxic documents.
+# A feature is tried if it leans this many standard deviations towards toxic documents, and is this many times
+# as common in them as in others.
 _MIN_LEANING = 3
-# A sentence without any feature is toxic once in nine million, so that length alone condemns no document.
-_BIAS = -16.0
-_PENALTY = 0.15
+_MIN_LIFT = 5
+
+_BIAS = -2.0
+_PENALTY = 2.0
+# Letting a toxic document through costs twice as much as losing a clean one.
+_MISS_COST = 2.0
 _STEPS = 300
 
 
@@ -81,11 +85,16 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _occurrences(sentences: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which sentences hold which of the features: both as numbers, each pair once, in the order of the sentences."""
+    """The number of the sentence and of the feature for each occurrence of one, in the order of the sentences."""
     hashes, sentence = _features(sentences)
     feature = pc.index_in(hashes, pa.array(features, pa.int64())).fill_null(-1).to_numpy()
     stride = max(len(features), 1)
-    return np.divmod(np.unique(sentence[feature >= 0] * stride + feature[feature >= 0]), stride)
+    return np.divmod(np.sort(sentence[feature >= 0] * stride + feature[feature >= 0]), stride)
+
+
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """-log P(the sentence is clean). It is 0 without evidence, so that length alone condemns no document."""
+    return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +115,9 @@ def _screen(examples: DataFrame, toxic_share: float, max_features: int) -> np.nd
     counts = counts.groupBy("key").agg(F.expr("sum(if(toxic, count, 0)) AS hits"), F.expr("sum(count) AS seen"))
     hits, seen = F.col("hits"), F.col("seen")
     leaning = (hits - toxic_share * seen) / F.sqrt(seen * toxic_share * (1 - toxic_share))
-    best = counts.where((hits > 1) & (leaning >= _MIN_LEANING)).orderBy(leaning.desc(), "key").take(max_features)
+    lifted = hits / toxic_share >= _MIN_LIFT * (seen - hits) / (1 - toxic_share)
+    telling = counts.where((hits > 1) & (leaning >= _MIN_LEANING) & lifted)
+    best = telling.orderBy(leaning.desc(), "key").take(max_features)
     return np.array([row.key for row in best], np.int64)
 
 
@@ -130,26 +141,24 @@ def _gather_bags(examples: DataFrame, features: np.ndarray, max_occurrences: int
 def _fit_noisy_or(bags: pa.Table, feature_count: int) -> tuple[np.ndarray, float]:
     """The non-negative weights and the leak that best explain the labels, under a lasso penalty.
 
-    A document is clean with probability exp(-hazard), where the hazard is the leak plus the softplus of each
-    sentence's logit. The steps are those of Adam (Kingma and Ba, 2015).
+    A document is clean with probability exp(-hazard), where the hazard is the leak plus those of its sentences.
+    The steps are those of Adam (Kingma and Ba, 2015).
     """
     toxic, sentences = bags["toxic"].to_numpy(), bags["sentences"].to_numpy()
     owners, feature = pc.list_parent_indices(bags["feature"]).to_numpy(), pc.list_flatten(bags["feature"]).to_numpy()
     numbers = blocks.offsets_of(sentences)[owners] + pc.list_flatten(bags["sentence"]).to_numpy()
     _, firsts, sentence = np.unique(numbers, return_index=True, return_inverse=True)
     document = owners[firsts]
-    featureless = (sentences - np.bincount(document, minlength=len(toxic))) * np.exp(_BIAS)
 
     # At first, a feature is as strong as it is exclusive to toxic documents. The last parameter is -log(leak).
     precision = np.bincount(feature, toxic[owners], feature_count) / (np.bincount(feature, None, feature_count) + 2)
     parameters = np.append(-_BIAS * precision**2, 4.0)
     mean, square = np.zeros((2, len(parameters)))
     for step in range(1, _STEPS + 1):
-        hazards = np.logaddexp(0, _BIAS + np.bincount(sentence, parameters[feature]))
-        leak = np.exp(-parameters[-1])
-        total = leak + featureless + np.bincount(document, hazards, len(toxic))
-        slope = np.where(toxic, np.exp(-total) / np.expm1(-total), 1)
-        blame = slope[document] * -np.expm1(-hazards)
+        evidence, leak = np.bincount(sentence, parameters[feature]), np.exp(-parameters[-1])
+        total = leak + np.bincount(document, _hazards(evidence), len(toxic))
+        slope = np.where(toxic, _MISS_COST * np.exp(-total) / np.expm1(-total), 1)
+        blame = slope[document] / (1 + np.exp(-_BIAS - evidence))
         gradient = np.append(np.bincount(feature, blame[sentence], feature_count), -leak * slope.sum()) + _PENALTY
         mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
         direction = mean / (np.sqrt(square * (1 - 0.9**step)) + 1e-9)
@@ -197,7 +206,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
         sentences, counts = split_sentences(texts)
         sentence, feature = _occurrences(sentences, model.features)
         evidence = np.bincount(sentence, model.weights[feature], len(sentences))
-        hazards = np.logaddexp(0, _BIAS + evidence)
+        hazards = _hazards(evidence)
         scores, alone = -np.expm1(-model.leak - blocks.sum_runs(hazards, counts)), -np.expm1(-hazards)
 
         document, worst = np.repeat(np.arange(len(texts)), counts), np.zeros(len(texts))
