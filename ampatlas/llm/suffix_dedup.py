@@ -8,6 +8,8 @@ anchor. Neighbouring windows mostly share their anchor and travel together as on
 2. A piece whose anchor occurs nowhere else cannot hold a repeat. Of identical pieces one is kept, with a count.
 3. The bytes of those that are left go to their buckets, where deep-shallow sorting brings equal windows together.
 4. The repeated stretch of each piece is carried back to every place where the piece occurs.
+
+Steps 3 and 4 are one plan and share one shuffle of the texts. Nothing that grows with the corpus is broadcast.
 """
 
 import math
@@ -22,9 +24,10 @@ from xxhash import xxh3_64_intdigest
 
 from ampatlas.llm import blocks
 from ampatlas.llm.blocks import TextBlock
-from ampatlas.llm.corpus import ROW_KEY, row_key, utf8_bytes, whole_row
+from ampatlas.llm.corpus import ROW_KEY, row_key, utf8_bytes
 from ampatlas.llm.deep_shallow import rank_suffixes
 from ampatlas.operators.joins import lookup_join, row_bytes
+from ampatlas.operators.ranking import first_per_group
 from ampatlas.storage.scratch import stage, stage_observed
 
 LENGTH = 400
@@ -75,12 +78,12 @@ def _candidates(docs: DataFrame, length: int) -> DataFrame:
     keyed = docs.select(*row_key(), cut.alias("pieces"))
     pieces = stage(keyed.select(*ROW_KEY, F.inline_outer("pieces")).where("anchor IS NOT NULL"))
     uses = pieces.groupBy("anchor").agg(F.expr("sum(if(periodic, 2, 1)) AS uses"))
-    shared, seen = stage_observed(uses.where("uses > 1").select("anchor"))
-    return stage(lookup_join(pieces, shared, ["anchor"], ROW_KEY, "left_semi", seen["rows"] * row_bytes(shared)))
+    shared = uses.where("uses > 1").select("anchor")
+    return stage(lookup_join(pieces, shared, ["anchor"], ROW_KEY, "left_semi", lookup_bytes=math.inf))
 
 
-def _with_bytes(docs: DataFrame, distinct: DataFrame, count: int, length: int) -> DataFrame:
-    """Fetch the ``bytes`` of each of ``count`` distinct pieces from the one document that was chosen for it."""
+def _with_bytes(texts: DataFrame, distinct: DataFrame, length: int) -> DataFrame:
+    """Fetch the ``bytes`` of each distinct piece from the one text that was chosen for it."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (rows for batch in batches for rows in blocks.in_blocks(batch)):
@@ -92,10 +95,8 @@ def _with_bytes(docs: DataFrame, distinct: DataFrame, count: int, length: int) -
 
     piece = F.struct(*_PIECE_ID, "copies", "windows", "start")
     wanted = distinct.groupBy(*ROW_KEY).agg(F.collect_list(piece).alias("wanted"))
-    texts = docs.select(*row_key(), utf8_bytes().alias("text"))
-    found = lookup_join(texts, wanted, ROW_KEY, ROW_KEY, lookup_bytes=2 * count * row_bytes(distinct), keys_like=wanted)
-    schema = "anchor bigint, digest bigint, copies bigint, windows int, bytes binary"
-    return found.select("text", "wanted").mapInArrow(fetch, schema)
+    found = texts.join(wanted.hint("merge"), ROW_KEY).select(utf8_bytes().alias("text"), "wanted")
+    return found.mapInArrow(fetch, "anchor bigint, digest bigint, copies bigint, windows int, bytes binary")
 
 
 def _sort_bucket(pieces: pa.Table, length: int) -> pa.Table:
@@ -119,31 +120,34 @@ def _sorted_stretches(pieces: DataFrame, suffixes: int, length: int) -> DataFram
     return dealt.applyInArrow(lambda bucket: _sort_bucket(bucket, length), _STRETCHES)
 
 
-def _counted_stretches(pieces: DataFrame, length: int) -> DataFrame:
-    """The same for pieces whose anchor is too crowded for one task: their windows are spread by a 128-bit hash."""
-    windows = pieces.selectExpr("*", "explode(sequence(0L, windows - 1)) AS place")
-    windows = windows.selectExpr(*_PIECE_ID, "copies", "place", f"substring(bytes, place + 1, {length}) AS window")
-    windows = windows.withColumn("window", F.unhex(F.md5("window")))
-    totals = windows.groupBy("window").agg(F.sum("copies").alias("copies"))
-    repeated, seen = stage_observed(totals.where("copies > 1").select("window"))
-    found = lookup_join(windows, repeated, ["window"], ["digest"], "left_semi", 32 * seen["rows"])
-    return found.groupBy(*_PIECE_ID).agg(F.min("place").alias("first"), F.max("place").alias("last"))
+def _counted_stretches(pieces: DataFrame, distinct: DataFrame, length: int) -> DataFrame:
+    """The same for pieces whose anchor is too crowded for one task.
+
+    Their windows are spread and counted by a 128-bit hash. Those that occur once name their piece, and all
+    other windows are repeats, so a frequent window is never a join key.
+    """
+    window = f"unhex(md5(substring(bytes, place + 1, {length})))"
+    windows = pieces.selectExpr("*", "explode(sequence(0L, windows - 1)) AS place").groupBy(F.expr(window))
+    counted = windows.agg(F.sum("copies").alias("copies"), *(F.min(name).alias(name) for name in [*_PIECE_ID, "place"]))
+    unique = counted.where("copies = 1").groupBy(*_PIECE_ID).agg(F.collect_list("place").alias("places"))
+    repeated = "array_except(sequence(0L, windows - 1), coalesce(places, array())) AS repeated"
+    stretches = distinct.join(unique, _PIECE_ID, "left").selectExpr(*_PIECE_ID, repeated).where("size(repeated) > 0")
+    return stretches.selectExpr(*_PIECE_ID, "array_min(repeated) AS first", "array_max(repeated) AS last")
 
 
-def _repeated_stretches(docs: DataFrame, candidates: DataFrame, length: int, max_anchor_suffixes: int) -> DataFrame:
+def _repeated_stretches(texts: DataFrame, candidates: DataFrame, length: int, max_anchor_suffixes: int) -> DataFrame:
     chosen = F.min(F.struct(*ROW_KEY, "start", "windows")).alias("chosen")
     distinct = candidates.groupBy(*_PIECE_ID).agg(F.count("*").alias("copies"), chosen)
     distinct, seen = stage_observed(distinct.select(*_PIECE_ID, "copies", "chosen.*"), suffixes="sum(windows)")
     loads = distinct.groupBy("anchor").agg(F.sum("windows").alias("load"))
-    crowded, crowding = stage_observed(loads.where(F.col("load") > max_anchor_suffixes))
-
-    pieces = _with_bytes(docs, distinct, seen["rows"], length)
+    loads, crowding = stage_observed(loads.where(F.col("load") > max_anchor_suffixes))
     if not crowding["rows"]:
-        return _sorted_stretches(pieces, seen["suffixes"] or 0, length)
-    size = crowding["rows"] * row_bytes(crowded)
-    pieces = stage(lookup_join(pieces, crowded, ["anchor"], ["digest"], "left", size, keys_like=distinct))
-    ordinary = _sorted_stretches(pieces.where("load IS NULL"), seen["suffixes"], length)
-    return ordinary.unionByName(_counted_stretches(pieces.where("load IS NOT NULL"), length))
+        return _sorted_stretches(_with_bytes(texts, distinct, length), seen["suffixes"] or 0, length)
+
+    loaded = lookup_join(distinct, loads, ["anchor"], ["digest"], "left", crowding["rows"] * row_bytes(loads))
+    ordinary, crowded = loaded.where("load IS NULL"), loaded.where("load IS NOT NULL")
+    stretches = _sorted_stretches(_with_bytes(texts, ordinary, length), seen["suffixes"], length)
+    return stretches.unionByName(_counted_stretches(_with_bytes(texts, crowded, length), crowded, length))
 
 
 def _maximal_spans(spans: DataFrame) -> DataFrame:
@@ -183,14 +187,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, max_anchor_suffixes: i
     if length < 8:
         raise ValueError("a repeat has at least 8 bytes")
     candidates = _candidates(docs, length)
-    stretches, seen = stage_observed(_repeated_stretches(docs, candidates, length, max_anchor_suffixes))
-    spans = lookup_join(candidates, stretches, _PIECE_ID, ROW_KEY, lookup_bytes=seen["rows"] * row_bytes(stretches))
-    spans = spans.selectExpr(*ROW_KEY, "start + first AS start", f"start + last + {length} AS end")
-    spans, seen = stage_observed(_maximal_spans(spans), size="coalesce(sum(48 + 32 * size(removed_spans)), 0)")
+    texts = first_per_group(docs.select(*row_key(), "text").repartition(*ROW_KEY), ROW_KEY, ROW_KEY).drop("rank")
+    stretches = _repeated_stretches(texts, candidates, length, max_anchor_suffixes)
+    spans = lookup_join(candidates, stretches, _PIECE_ID, ROW_KEY, lookup_bytes=math.inf)
+    spans = _maximal_spans(spans.selectExpr(*ROW_KEY, "start + first AS start", f"start + last + {length} AS end"))
 
-    rows = lookup_join(docs.select(*row_key(), whole_row()), spans, ROW_KEY, ROW_KEY, "left", seen["size"], spans)
+    others = docs.select(*row_key(), F.struct("*").withField("text", F.lit("")).alias("row"))
     removed = F.coalesce("removed_spans", F.array())
-    rows = rows.select(F.col("row").withField("removed_spans", removed).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("text")).withField("removed_spans", removed)
+    rows = texts.join(spans.hint("merge"), ROW_KEY, "left").join(others.hint("merge"), ROW_KEY)
+    rows = rows.select(row.alias("row")).select("row.*")
     inputs = utf8_bytes(), F.col("removed_spans")
     return rows.withColumns(
         blocks.block_columns(_kept_bytes, "kept_bytes binary", *inputs)

@@ -91,6 +91,12 @@ def test_characters_that_a_span_cuts_leave_the_text_and_rows_without_id_are_copi
     ]
 
 
+def test_the_texts_are_shuffled_once(spark):
+    result = suffix_dedup.remove_repeats(documents(spark, [prose(1, 100)] * 2)).select("doc_id", "kept_text")
+    assert [row.kept_text for row in result.collect()] == ["", ""]
+    assert re.search(r"ReusedExchange \[id_hash#\w+, content_hash#\w+, text#", result._jdf.queryExecution().toString())
+
+
 def test_repeated_passages(spark, small_dir):
     texts = column(read_corpus_table(spark, small_dir, "documents"), "doc_id", "text")
     found = by_key(queries.repeated_passages(spark, small_dir), "doc_id")
