@@ -12,6 +12,14 @@ _PADDING = r"[\s\u0085\u00a0\ufeff]+"
 # A CSV field: either quoted, with inner quotes doubled and any line breaks, or plain up to the next comma.
 _QUOTED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_QUOTED}"?)?+[^,\r\n]*+'
+_RECORD = rf"(?![ \t\ufeff]*+(?:[\r\n]|\z)){_FIELD}(?:,{_FIELD})*+"
+# A code point that Unicode sets aside for use inside programs.
+_END_MARK = "\ufdd0"
+
+
+def text_literal(text: str) -> str:
+    """Any text as an SQL constant, whatever quotes or backslashes it holds."""
+    return f"string(X'{text.encode().hex()}')"
 
 
 def stripped(text: str) -> str:
@@ -42,7 +50,12 @@ def to_clock_reading(text: str) -> str:
 
 def csv_records(text: str) -> str:
     """The records of a CSV text, without blank lines. A line break inside quotes does not end a record."""
-    return rf"regexp_extract_all({text}, r'(?![ \t]*+(?:[\r\n]|\z)){_FIELD}(?:,{_FIELD})*+', 0)"
+    return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
+
+
+def first_csv_record(text: str) -> str:
+    """The first of ``csv_records``; null if there is none."""
+    return f"regexp_substr({text}, r'{_RECORD}')"
 
 
 def ends_inside_quotes(line: str) -> str:
@@ -50,9 +63,16 @@ def ends_inside_quotes(line: str) -> str:
     return rf"""(contains({line}, '"') AND {line} RLIKE r'^(?:{_FIELD},)*+{_QUOTED}\z')"""
 
 
-def csv_fields(record: str) -> str:
-    """The fields of one CSV record, however many there are, with their quotes removed."""
-    fields = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
-    unquoted = """replace(regexp_replace(f, r'^"((?:[^"]++|"")*+)"?', '$1'), '""', '"')"""
-    return f"""if(contains({record}, '"'),
-        transform({fields}, f -> if(startswith(f, '"'), {unquoted}, f)), split({record}, ','))"""
+def csv_fields(record: str, widest: int, usual: str | None = None) -> str:
+    """The first ``widest`` fields of one CSV record, with their quotes removed.
+
+    ``from_csv`` gives null both for an empty field and for one that is not there, so a mark is put after the
+    last. Records with the ``usual`` number of fields are also filled up, which spares Spark an exception each.
+    """
+    filling = f"repeat(',', {widest} - {usual or widest})"
+    names = [f"f{place}" for place in range(widest + 1)]
+    schema = ", ".join(f"{name} string" for name in names)
+    parsed = f"""from_csv({record} || ',{_END_MARK}' || {filling}, '{schema}', map('escape', '"'))"""
+    fields = f"""transform(array({parsed}), r -> array({", ".join(f"coalesce(r.{name}, '')" for name in names)}))"""
+    count = f"int(pmod(array_position(fields, '{_END_MARK}') - 1, {widest + 1}))"
+    return f"if({record} IS NULL, NULL, transform({fields}, fields -> slice(fields, 1, {count}))[0])"

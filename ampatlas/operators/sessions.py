@@ -3,7 +3,7 @@
 The records are shuffled once, to drop repeats. Everything after that is a projection or a lookup.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
 
@@ -12,14 +12,22 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.calendar import MICROSECONDS_PER_MINUTE, microseconds_between, month_of, time_tags
 from ampatlas.functions.numbers import flag
-from ampatlas.operators.joins import broadcast_if_small, lookup_join, table_bytes
+from ampatlas.functions.parsing import text_literal
+from ampatlas.operators.joins import broadcast_if_small, lookup_join, table_bytes, total_bytes
 from ampatlas.operators.ranking import first_per_group
+from ampatlas.operators.summaries import aggregate
 from ampatlas.schemas import TARIFFS
 from ampatlas.settings import DEFAULTS, Settings
+from ampatlas.storage.scratch import stage, stage_observed
 
 _RECORD_NAMES = {"id_charging_station": "station_id", "start_date_time": "start_time", "end_date_time": "end_time"}
 _AMOUNT_NAMES = {"total_energy": "energy_kwh", "total_duration": "duration", "total_cost_excl_vat": "cost"}
 
+# What the records of one session share. Those without a session number are told apart by their connector, lest
+# unrelated ones collapse. The final record has the latest end and, among such, was loaded first.
+SESSION_KEY = ("start_time", "id_session", "source_month", "if(id_session IS NULL, connector_id, NULL)")
+FINAL_FIRST = "end_time DESC, record_id"
+
 SESSION_COLUMNS = (
     "record_id", "station_id", "municipality_code", "district", "evse_id", "evse_estimated", "connector_id",
     "user_id", "has_user", "start_time", "end_time", "energy_kwh", "duration", "cost", "elapsed_minutes",
@@ -53,12 +61,8 @@ def filter_session_bounds(records: DataFrame, settings: Settings = DEFAULTS) ->
 
 
 def dedup_sessions(records: DataFrame) -> DataFrame:
-    """Keep the final record of each session in each monthly delivery: the latest end, then the first loaded.
-
-    Records without a session number are told apart by their connector, lest unrelated ones collapse.
-    """
-    session = ["start_time", "id_session", "source_month", F.expr("if(id_session IS NULL, connector_id, NULL)")]
-    return first_per_group(records, session, [F.desc("end_time"), "record_id"]).drop("rank")
+    """Keep the final record of each session in each monthly delivery."""
+    return first_per_group(records, list(map(F.expr, SESSION_KEY)), [F.desc("end_time"), "record_id"]).drop("rank")
 
 
 def clean_months(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,8 +91,9 @@ def unify_sessions(cleaned: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def _with_station(sessions: DataFrame, supply: DataFrame, how: str, records: DataFrame | None) -> DataFrame:
     stations = supply.selectExpr("station_id", "municipality_code", "district", "max_watts")
+    stations, seen = stage_observed(stations, size=total_bytes(stations))
     keys = None if records is None else with_plain_names(records)
-    return lookup_join(sessions, stations, ["station_id"], ["record_id"], how, keys_like=keys)
+    return lookup_join(sessions, stations, ["station_id"], ["record_id"], how, seen["size"], keys)
 
 
 def normalize_ids(sessions: DataFrame) -> DataFrame:
@@ -116,16 +121,44 @@ def valid_sessions(unified: DataFrame, supply: DataFrame, records: DataFrame | N
     return duration_check(_with_station(unified.where("valid_session = 1"), supply, "inner", records))
 
 
-def plausible_energy(settings: Settings = DEFAULTS) -> str:
-    """Whether the station could have delivered the energy in the reported duration, with a wide margin."""
+def plausible_energy(settings: Settings = DEFAULTS, in_minutes: str | None = None) -> str:
+    """Whether the station could have delivered the energy in the reported duration, with a wide margin.
+
+    A duration is in hours unless the condition ``in_minutes`` holds; by default, for the ``minute_operators``.
+    """
+    named = " OR ".join(["false", *(f"party_id <=> {text_literal(name)}" for name in settings.minute_operators)])
     watts = f"CAST(bigint(max_watts) * {settings.energy_factor} AS decimal(15, 2))"
-    return f"(max_watts IS NULL OR energy_kwh * 1000 <= duration * {watts})"
+    return f"(max_watts IS NULL OR energy_kwh * if({in_minutes or named}, 60000, 1000) <= duration * {watts})"
 
 
 def clean_sessions(valid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Drop the recording errors, repair the ids, and keep the columns that the analyses use."""
-    extra = ("source_month", "start_month", "elapsed_micros", "energia_total_periodo", *TARIFFS)
-    return normalize_ids(valid.where(plausible_energy(settings))).selectExpr(*SESSION_COLUMNS, *extra)
+    extra = ("source_month", "start_month", "party_id", "max_watts", "elapsed_micros", "energia_total_periodo")
+    return normalize_ids(valid.where(plausible_energy(settings))).selectExpr(*SESSION_COLUMNS, *extra, *TARIFFS)
+
+
+def in_hours(clean: DataFrame, units: Mapping[str | None, str], settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the operator's ``duration_unit``, ``duration_hours``, and whether the energy is still ``plausible``.
+
+    Unless ``units`` names it, an operator sends minutes if over half of its positive durations are nearer to the
+    elapsed minutes than to the elapsed hours. ``clean`` is scanned twice and should be stored.
+    """
+    if unknown := set(units.values()) - {"hours", "minutes"}:
+        raise ValueError(f"a duration is in hours or minutes, not in {unknown.pop()}")
+    # Halfway between the two readings lie 61/120 of the elapsed minutes.
+    nearer_minutes = f"elapsed_micros > 0 AND duration * {120 * MICROSECONDS_PER_MINUTE} > 61 * elapsed_micros"
+    voted = f"if(2 * count_if({nearer_minutes}) > count_if(duration > 0), 'minutes', 'hours')"
+    keyed = clean.withColumn("operator", F.array("party_id"))
+    given = (F.when(F.col("operator")[0].eqNullSafe(name), unit) for name, unit in units.items())
+    operators = aggregate(keyed, ["operator"], duration_unit=voted)
+    operators = stage(operators.withColumn("duration_unit", F.coalesce(*given, "duration_unit")))
+    minutes = "duration_unit = 'minutes'"
+    return lookup_join(keyed, operators, ["operator"], ["record_id"]).selectExpr(
+        *clean.columns,
+        "duration_unit",
+        f"double(duration) / if({minutes}, 60, 1) AS duration_hours",
+        f"{plausible_energy(settings, minutes)} IS TRUE AS plausible",
+    )
 
 
 def calendar_features(sessions: DataFrame) -> DataFrame:
@@ -164,10 +197,13 @@ def tag_holidays(sessions: DataFrame, holidays: DataFrame) -> DataFrame:
 def record_outcomes(records: DataFrame, supply: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every raw record with its ``outcome``: ``kept``, or the first cleaning rule that removes it."""
     records = with_plain_names(records)
-    survivors = _with_station(unify_sessions(clean_months(records, settings), settings), supply, "left", records)
-    later = f"""CASE WHEN valid_session = 0 THEN 'zero_value'
-        WHEN municipality_code IS NULL THEN 'no_mainland_station'
-        WHEN {plausible_energy(settings)} THEN 'kept' ELSE 'implausible_energy' END"""
     faults = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{fault}'" for fault, rule in _record_limits(settings).items())
-    traced = records.join(survivors.selectExpr("record_id", f"{later} AS outcome"), "record_id", "left")
-    return traced.withColumn("outcome", F.expr(f"CASE {faults} ELSE coalesce(outcome, 'duplicate') END"))
+    # A faulty record competes with no other, which also spreads the many that lack a time.
+    rivals = f"PARTITION BY {', '.join(SESSION_KEY)}, if(fault IS NULL, NULL, record_id) ORDER BY {FINAL_FIRST}"
+    ranked = records.selectExpr("*", f"CASE {faults} END AS fault")
+    ranked = ranked.selectExpr("*", f"row_number() OVER ({rivals}) > 1 AS superseded", "struct(*) AS delivered")
+    outcome = f"""CASE WHEN fault IS NOT NULL THEN fault WHEN superseded THEN 'duplicate'
+        WHEN valid_session = 0 THEN 'zero_value' WHEN municipality_code IS NULL THEN 'no_mainland_station'
+        WHEN {plausible_energy(settings)} THEN 'kept' ELSE 'implausible_energy' END AS outcome"""
+    judged = _with_station(unify_sessions(ranked, settings), supply, "left", records)
+    return judged.selectExpr(*(f"delivered.{name}" for name in records.columns), outcome)

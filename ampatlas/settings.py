@@ -13,6 +13,8 @@ class Settings:
     max_session_hours: int = 48
     swapped_months: tuple[date, date] = (date(2023, 2, 1), date(2023, 8, 31))
     energy_factor: int = 5
+    # The operators whose reported durations the energy limit reads as minutes instead of hours
+    minute_operators: tuple[str, ...] = ()
 
     # Scope; date ranges include both ends
     window: tuple[date, date] = (date(2023, 2, 1), date(2024, 12, 31))
@@ -36,10 +38,10 @@ class Settings:
     def __post_init__(self):
         valid = {
             "max_session_hours": 0 < self.max_session_hours <= 2400,
-            "excluded_districts": not isinstance(self.excluded_districts, str),
             "pressure_cuts": len(self.pressure_cuts) == 3 and list(self.pressure_cuts) == sorted(self.pressure_cuts),
             "alpha": 0 < self.alpha < 1,
             "priority_percentile": isinstance(self.priority_percentile, int) and 0 <= self.priority_percentile <= 100,
+            **{name: not isinstance(getattr(self, name), str) for name in ("minute_operators", "excluded_districts")},
             **{name: getattr(self, name) >= 0 for name in ("snap_tolerance_m", "cover_radius_m")},
             **{name: getattr(self, name) >= 1 for name in ("neighbours", "max_neighbours", "permutations", "clusters")},
         }

@@ -6,6 +6,7 @@ from ampatlas.functions.parsing import stripped, to_count
 from ampatlas.operators.summaries import aggregate
 from ampatlas.schemas import CENSUS_COUNTS
 from ampatlas.sources.deliveries import Delivery
+from ampatlas.sources.tables import UNREAD_REASON
 
 PREAMBLE_LINES = 12
 
@@ -14,10 +15,10 @@ def read_census(files: DataFrame) -> Delivery:
     """The columns of the census table but ``census_id``, with ``file_name`` and ``line_no``.
 
     A line after the preamble is a place if its second field has the form ``code:name``. Any bytes are valid
-    Latin-1, so no file is refused.
+    Latin-1, so no file that can be read is refused.
     """
     text = r"split(decode(file_bytes, 'ISO-8859-1'), r'\r?\n')"
-    lines = files.selectExpr("file_name", f"posexplode({text}) AS (line_no, line)")
+    lines = files.selectExpr("file_name", f"posexplode_outer({text}) AS (line_no, line)")
     is_place = f"line_no >= {PREAMBLE_LINES} AND line RLIKE '^[^;]*;[^;]*:'"
     rows = (
         lines.where(is_place)
@@ -31,5 +32,6 @@ def read_census(files: DataFrame) -> Delivery:
             *(f"{to_count(f'get(fields, {number})')} AS {name}" for number, name in enumerate(CENSUS_COUNTS, 2)),
         )
     )
-    account = aggregate(lines, ["file_name"], records=f"count_if({is_place})", last_no="count(*)")
-    return Delivery(rows, account.selectExpr("*", "1L AS first_no", "0L AS skipped", "string(NULL) AS reason"))
+    account = aggregate(lines, ["file_name"], records=f"count_if({is_place})", last_no="count(line)")
+    reason = f"if(last_no = 0, {UNREAD_REASON}, NULL) AS reason"
+    return Delivery(rows, account.selectExpr("*", "1L AS first_no", "0L AS skipped", reason))

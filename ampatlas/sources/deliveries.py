@@ -3,9 +3,9 @@
 import sqlite3
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
-from typing import Any, NamedTuple
+from typing import NamedTuple
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile
 
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ampatlas.functions.projection import reproject
 from ampatlas.operators.joins import lookup_join, spread
 from ampatlas.operators.summaries import aggregate
+from ampatlas.sources.tables import UNREAD_REASON
 from ampatlas.storage.scratch import stage_observed
 
 
@@ -45,7 +46,7 @@ _UNPACKED = pa.schema(
         "shape": pa.list_(pa.list_(pa.list_(pa.float64()))),
     }
 )
-_BATCH_ROWS = 2000
+_BATCH_ROWS = 500
 
 # How cut or garbled content shows in the standard library's readers.
 _DAMAGE = (
@@ -54,16 +55,24 @@ _DAMAGE = (
 )
 
 
-def unpack(files: DataFrame, read: Callable[[Any], Iterator[Record]], content: str = "file_bytes") -> DataFrame:
-    """Stream out the records of every file, followed by a closing row that holds the reason for any failure."""
+def unpack(
+    files: DataFrame,
+    read: Callable[..., Iterator[NamedTuple]],
+    inputs: Sequence[str] = ("file_bytes",),
+    schema: pa.Schema = _UNPACKED,
+) -> DataFrame:
+    """Stream out what ``read`` finds in each row's ``inputs``, then a closing row with the reason for any failure.
+
+    Bytes are handed over as a view of the batch, without a copy.
+    """
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for name, data in zip(batch["file_name"].to_pylist(), batch[content]):
-                reason = None
+            for name, reason, *values in zip(*batch.columns):
+                name, reason = name.as_py(), reason.as_py()
                 try:
-                    for record in read(data.as_py()):
-                        yield {"file_name": name, **record._asdict()}
+                    for found in () if reason else read(*map(_as_argument, values)):
+                        yield {"file_name": name, **found._asdict()}
                 except _DAMAGE as error:
                     reason = f"{type(error).__name__}: {error}"
                 yield {"file_name": name, "reason": reason}
@@ -71,10 +80,16 @@ def unpack(files: DataFrame, read: Callable[[Any], Iterator[Record]], content: s
     def unpack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = rows_of(batches)
         while chunk := list(islice(rows, _BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(chunk, _UNPACKED)
+            yield pa.RecordBatch.from_pylist(chunk, schema)
+
+    unread = f"if({inputs[0]} IS NULL, {UNREAD_REASON}, NULL) AS reason"
+    files = spread(files.selectExpr("file_name", unread, *inputs), f"(file_name, length({inputs[0]}))")
+    return files.mapInArrow(unpack_partition, from_arrow_schema(schema))
+
 
-    files = spread(files.select("file_name", content), "file_name")
-    return files.mapInArrow(unpack_partition, from_arrow_schema(_UNPACKED))
+def _as_argument(value: pa.Scalar):
+    is_bytes = isinstance(value, pa.BinaryScalar) and not isinstance(value, pa.StringScalar) and value.is_valid
+    return memoryview(value.as_buffer()).cast("B") if is_bytes else value.as_py()
 
 
 def accept_whole_files(unpacked: DataFrame, wanted: str = "true") -> Delivery:

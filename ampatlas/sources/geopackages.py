@@ -70,13 +70,14 @@ def _shape(blob: bytes | None) -> list | None:
     return _polygons(io.BytesIO(blob[8 + _ENVELOPE_BYTES[blob[3] >> 1 & 7]:]))
 
 
-def read_layer(layer: str | None, data: bytes) -> Iterator[Record]:
+def read_layer(layer: str | None, data: memoryview) -> Iterator[Record]:
     """The features of the named layer, or of the file's only layer."""
-    if not data.startswith(b"SQLite format 3"):
+    if data[:15] != b"SQLite format 3":
         raise RefusedFile("not a GeoPackage")
     with closing(sqlite3.connect(":memory:")) as package:
         # Bytes 18 and 19 may ask for a write-ahead log, which an image in memory cannot have.
-        package.deserialize(data[:18] + b"\x01\x01" + data[20:])
+        no_log = b"\x01\x01"
+        package.deserialize(data if data[18:20] == no_log else b"".join([data[:18], no_log, data[20:]]))
         layers = package.execute(_LAYERS, [layer]).fetchall()
         if len(layers) != 1:
             raise RefusedFile(f"no layer {layer}" if layer else f"{len(layers)} layers instead of one")

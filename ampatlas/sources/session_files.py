@@ -1,26 +1,27 @@
 """Charge records from monthly CSV deliveries.
 
 Every file orders its columns in its own way and must be refused whole if one amount is bad. Spark's CSV reader
-takes one header for all files and accepts row by row, so the files are split into records here and each
-record is read by its own file's header. All of it runs as built-in expressions.
+takes one header for all files and accepts row by row, so the files are split into records here, ``from_csv``
+splits each record into fields, and these are read by their own file's header.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampatlas.functions import parsing
 from ampatlas.functions.calendar import clock_time
-from ampatlas.operators.joins import lookup_join, spread
+from ampatlas.operators.joins import lookup_join, spread, total_bytes
 from ampatlas.operators.summaries import aggregate
 from ampatlas.schemas import AMOUNT, SESSION_AMOUNTS, SESSION_TIMES
 from ampatlas.sources.deliveries import Delivery
-from ampatlas.sources.tables import read_files
-from ampatlas.storage.scratch import stage
+from ampatlas.sources.tables import UNREAD_REASON, list_files, read_files
+from ampatlas.storage.scratch import stage, stage_observed
 
-# Files above this size are read line by line, by as many tasks as they have blocks.
-WHOLE_FILE_BYTES = 32 * 2**20
+# A first line with more fields than this is no header, and must not widen the schema for all other files.
+MAX_COLUMNS = 1000
 
 _TEXTS = (
     "cdr_id", "id_charging_station", "evse_id", "connector_id", "party_id", "token_uid", "nivel_tensao_transacao",
@@ -43,28 +44,27 @@ _TIME_PARTS = dict(zip(SESSION_TIMES, ("start", "end", "created", "updated")))
 _IDS_PER_MONTH = 2**44
 
 
-def _layout(header: str, is_utf8: str) -> str:
-    """A generator of ``places``, where the header has each needed column, and the file's ``fault``, if any."""
-    needed = f"array({', '.join(map(repr, HEADINGS.values()))})"
-    names = f"""transform({parsing.csv_fields(header)}, name -> btrim({parsing.stripped("name")}, '"'))"""
-    fault = f"""CASE WHEN NOT {is_utf8} THEN 'not UTF-8' WHEN {header} IS NULL THEN 'no header'
-        WHEN source_month IS NULL THEN 'no month in the file name'
-        ELSE 'no column ' || get(array_except({needed}, names), 0) END"""
-    places = f"transform({needed}, name -> int(array_position(names, name)) - 1)"
-    return f"inline(transform(array({names}), names -> named_struct('places', {places}, 'fault', {fault})))"
+class SplitFiles(NamedTuple):
+    """Every file with its ``header`` or ``fault``, and every ``record`` with its ``record_no``, from 0 in its file."""
+
+    headers: DataFrame
+    records: DataFrame
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per record of the files given as ``file_bytes``, or one without a record if a file has none."""
+def split_records(files: DataFrame) -> SplitFiles:
+    """Split files given as ``file_name``, ``source_month`` and ``file_bytes``."""
+    text, unmarked = "try_validate_utf8(string(file_bytes)) AS text", parsing.without_mark("text")
+    fault = f"CASE WHEN file_bytes IS NULL THEN {UNREAD_REASON} WHEN text IS NULL THEN 'not UTF-8' END AS fault"
+    header = f"{parsing.first_csv_record(unmarked)} AS header"
     records = (
         spread(files, "file_name")
-        .selectExpr("file_name", "source_month", "try_validate_utf8(string(file_bytes)) AS text")
-        .selectExpr("*", f"{parsing.csv_records(parsing.without_mark('text'))} AS lines")
-        .selectExpr("file_name", "source_month", "lines", _layout("get(lines, 0)", "(text IS NOT NULL)"))
-        .selectExpr("*", "posexplode_outer(slice(lines, 2, size(lines))) AS (record_no, record)")
-        .drop("lines")
+        .selectExpr("file_name", text)
+        .selectExpr("file_name", f"posexplode({parsing.csv_records(unmarked)}) AS (place, record)")
+        .where("place > 0")
+        .selectExpr("file_name", "bigint(place - 1) AS record_no", "record")
     )
-    return spread(records, "record")
+    headers = files.selectExpr("*", text).selectExpr("file_name", "source_month", header, fault)
+    return SplitFiles(headers, spread(records, "record"))
 
 
 def with_month(files: DataFrame, month: date | None = None) -> DataFrame:
@@ -73,98 +73,125 @@ def with_month(files: DataFrame, month: date | None = None) -> DataFrame:
     return files.withColumn("source_month", named if month is None else F.lit(month.replace(day=1)))
 
 
-def split_folder(
-    spark: SparkSession, folder: str, month: date | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """``split_records`` for the CSV files of a folder, however large they are.
+def _filled_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that are not blank, with their ``block`` of the file and a ``line_id`` that counts up within it."""
+    lines = spark.read.text(str(folder), pathGlobFilter="*.csv").selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS block",
+        "value AS record",
+    )
+    # A byte order mark may stand alone in the first line.
+    filled = rf"record RLIKE r'[^ \t{parsing.BYTE_ORDER_MARK}]'"
+    # The ids depend on how blocks are packed into tasks, so they are fixed by writing them out.
+    return stage(lines.where(filled).withColumn("line_id", F.monotonically_increasing_id()))
+
+
+def split_folder(spark: SparkSession, folder: str, month: date | None = None) -> SplitFiles:
+    """``split_records`` for the CSV files of a folder, each read by as many tasks as it has blocks.
 
-    A large file is read in blocks unless one of its quoted fields spans lines, as only then a block's first
-    record cannot be found without reading all that comes before.
+    Only a file in which a quoted field spans lines is read whole, as there a block's first record cannot be
+    found without reading all that comes before. Both ways give the same records with the same numbers.
     """
-    # The numbers depend on how blocks are packed into tasks, so they are fixed by writing them out.
-    lines = stage(
-        spark.read.text(str(folder), pathGlobFilter="*.csv")
-        .where(f"_metadata.file_size > {whole_file_bytes}")
-        .selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            # Rises through a file, as a block has fewer lines than bytes.
-            f"_metadata.file_block_start + monotonically_increasing_id() % {2**33}L AS record_no",
-            "value AS record",
-        )
-        .where(r"record RLIKE r'[^ \t]'")
-    )
-    large = aggregate(
+    lines = _filled_lines(spark, folder)
+    blocks = aggregate(
         lines,
-        ["file_name"],
-        header=parsing.without_mark("min_by(record, record_no)"),
-        header_no="min(record_no)",
+        ["file_name", "block"],
+        lines="count(*)",
+        first_id="min(line_id)",
+        first_line="min_by(record, line_id)",
         is_utf8="every(is_valid_utf8(record))",
         multiline=f"any({parsing.ends_inside_quotes('record')})",
     )
-    large = stage(with_month(large, month))
-    layouts = large.where("NOT multiline").selectExpr(
-        "file_name", "source_month", "header_no", _layout("header", "is_utf8")
+    in_order, whole_file = "OVER (PARTITION BY file_name ORDER BY block)", "OVER (PARTITION BY file_name)"
+    blocks = stage(
+        blocks.selectExpr(
+            "file_name",
+            "block",
+            f"sum(lines) {in_order} - lines - first_id - 1 AS shift",
+            f"first({parsing.without_mark('first_line')}) {in_order} AS header",
+            f"if(every(is_utf8) {whole_file}, NULL, 'not UTF-8') AS fault",
+            f"any(multiline) {whole_file} AS multiline",
+        )
     )
-    by_line = lookup_join(lines, layouts, ["file_name"], ["record_no"])
-    by_line = by_line.withColumn("record", F.expr("if(record_no = header_no, NULL, record)")).drop("header_no")
+    splittable = blocks.where("NOT multiline")
+    numbered = lookup_join(lines, splittable.select("file_name", "block", "shift"), ["file_name", "block"], ["line_id"])
+    records = numbered.selectExpr("file_name", "line_id + shift AS record_no", "record").where("record_no >= 0")
+    headers = with_month(splittable.select("file_name", "header", "fault").distinct(), month)
+
+    others = list_files(spark, folder, "*.csv").join(splittable, "file_name", "left_anti")
+    whole = split_records(with_month(read_files(spark, folder, "*.csv", [name for name, in others.collect()]), month))
+    return SplitFiles(whole.headers.unionByName(headers), whole.records.unionByName(records))
+
 
-    whole = read_files(spark, folder, "*.csv", max_bytes=whole_file_bytes)
-    if multiline := [f"{folder}/{row.file_name}" for row in large.where("multiline").collect()]:
-        whole = whole.union(read_files(spark, multiline, "*.csv"))
-    return split_records(with_month(whole, month)).unionByName(by_line)
+def _layouts(headers: DataFrame) -> tuple[DataFrame, int]:
+    """Each file's ``places``, where its header has the needed columns, its ``width`` and ``fault``; the widest."""
+    commas = "regexp_count(header, ',')"
+    fault = f"""CASE WHEN fault IS NOT NULL THEN fault WHEN header IS NULL THEN 'no header'
+        WHEN {commas} >= {MAX_COLUMNS} THEN 'over {MAX_COLUMNS} columns'
+        WHEN source_month IS NULL THEN 'no month in the file name' END"""
+    widest = f"coalesce(max(if(fault IS NULL, {commas}, 0)), 0) + 1"
+    headers, seen = stage_observed(headers.withColumn("fault", F.expr(fault)), widest=widest)
+
+    needed = f"array({', '.join(map(repr, HEADINGS.values()))})"
+    fields = parsing.csv_fields("if(fault IS NULL, header, NULL)", seen["widest"])
+    named = headers.selectExpr("*", f"""transform({fields}, name -> btrim({parsing.stripped("name")}, '"')) AS names""")
+    layouts = named.selectExpr(
+        "file_name",
+        "source_month",
+        f"transform({needed}, name -> int(array_position(names, name)) - 1) AS places",
+        "array_size(names) AS width",
+        f"coalesce(fault, 'no column ' || get(array_except({needed}, names), 0)) AS fault",
+    )
+    return stage(layouts), seen["widest"]
 
 
-def _typed(records: DataFrame) -> DataFrame:
+def _typed(split: SplitFiles) -> DataFrame:
+    """The columns of every record, with a bad amount as its ``fault``, and a row without a record for every file."""
+    layouts, widest = _layouts(split.headers)
+    size = layouts.selectExpr(f"{total_bytes(layouts)} + {8 * len(HEADINGS)} * count(*)").first()[0]
+    records = lookup_join(split.records, layouts.where("fault IS NULL"), ["file_name"], ["record_no"], "inner", size)
     text = {name: f"get(fields, places[{number}])" for number, name in enumerate(HEADINGS)}
-    return records.selectExpr("*", f"{parsing.csv_fields('record')} AS fields").selectExpr(
-        "*",
+    typed = records.selectExpr("*", f"{parsing.csv_fields('record', widest, usual='width')} AS fields").selectExpr(
+        "file_name", "source_month", "record_no",
         *(f"{text[name]} AS {name}" for name in _TEXTS),
         *(f"{parsing.to_clock_reading(text[name])} AS {name}" for name in SESSION_TIMES),
         *(f"{parsing.to_number(text[name], AMOUNT)} AS {name}" for name in SESSION_AMOUNTS),
     )
+    bad = " ".join(f"WHEN {name} IS NULL THEN 'bad amount in {HEADINGS[name]}'" for name in SESSION_AMOUNTS)
+    files = layouts.select("file_name", "source_month", "fault")
+    return typed.selectExpr("*", f"CASE {bad} END AS fault").unionByName(files, allowMissingColumns=True)
 
 
-def _account(records: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def _account(typed: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Check every file, and reserve the ids from ``first_id`` up to ``next_id`` for its records."""
-    bad = " ".join(f"WHEN {name} IS NULL THEN 'bad amount in {HEADINGS[name]}'" for name in SESSION_AMOUNTS)
     files = aggregate(
-        _typed(records),
+        typed,
         ["file_name", "source_month"],
-        reason=f"min(coalesce(fault, CASE WHEN record IS NULL THEN NULL {bad} END))",
-        records="count(record)",
-        null_starts="count(record) - count(start_date_time)",
-        metered_kwh="double(sum(energia_total_periodo))",
-        ids="coalesce(max(record_no), 0) + 1",
+        outcome="if(min(fault) IS NULL, 'loaded', 'refused')",
+        records="if(min(fault) IS NULL, count(record_no), 0)",
+        null_starts="if(min(fault) IS NULL, count(record_no) - count(start_date_time), 0)",
+        metered_kwh="if(min(fault) IS NULL, double(sum(energia_total_periodo)), NULL)",
+        skipped="0L",
+        reason="min(fault)",
     )
-    month_start = f"(12L * year(source_month) + month(source_month)) * {_IDS_PER_MONTH}L"
+    shown, month_start = files.columns, f"(12L * year(source_month) + month(source_month)) * {_IDS_PER_MONTH}L"
     if earlier is not None:
         files = files.join(aggregate(earlier, ["source_month"], taken="max(next_id)"), "source_month", "left")
         month_start = f"coalesce(taken, {month_start})"
-    next_id = f"{month_start} + sum(ids) OVER (PARTITION BY source_month ORDER BY file_name)"
-    return files.selectExpr(
-        "file_name",
-        "source_month",
-        "if(reason IS NULL, 'loaded', 'refused') AS outcome",
-        "if(reason IS NULL, records, 0) AS records",
-        "if(reason IS NULL, null_starts, 0) AS null_starts",
-        "if(reason IS NULL, metered_kwh, NULL) AS metered_kwh",
-        "0L AS skipped",
-        "reason",
-        f"{next_id} - ids AS first_id",
-        f"{next_id} AS next_id",
-    )
+    next_id = f"{month_start} + sum(records) OVER (PARTITION BY source_month ORDER BY file_name)"
+    return files.selectExpr(*shown, f"{next_id} - records AS first_id", f"{next_id} AS next_id")
 
 
-def read_sessions(records: DataFrame, earlier: DataFrame | None = None) -> Delivery:
-    """Type the split records, and refuse every file that lacks a column or has a bad amount.
+def read_sessions(split: SplitFiles, earlier: DataFrame | None = None) -> Delivery:
+    """Type the split records, each once, and refuse every file that lacks a column or has a bad amount.
 
     The rows have the columns of the session table, ``file_name``, and the date and clock time of each
     timestamp. ``record_id`` follows the order of files and lines; it continues after the ``earlier`` account.
     """
-    files = stage(_account(records, earlier))
+    typed = stage(_typed(split))
+    files = stage(_account(typed, earlier))
     accepted = files.where("reason IS NULL").select("file_name", "first_id")
-    records = lookup_join(records.where("record IS NOT NULL"), accepted, ["file_name"], ["record_no"])
-    rows = _typed(records).selectExpr(
+    rows = lookup_join(typed.where("record_no IS NOT NULL"), accepted, ["file_name"], ["record_no"]).selectExpr(
         "first_id + record_no AS record_id",
         "source_month",
         "bigint(NULL) AS id_session",

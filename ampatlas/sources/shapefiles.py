@@ -1,20 +1,31 @@
-"""The road network from Shapefiles, zipped or as loose parts."""
+"""The road network from Shapefiles, zipped or as loose parts.
+
+The shapes and their attributes lie in two parts, record for record. Each part is first cut into ranges of
+records, which needs only their lengths. Matching ranges then meet and are decoded all over the cluster, so no
+task holds a whole Shapefile.
+"""
 
 import io
 import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import count, islice
+from typing import IO, NamedTuple
 from zipfile import ZipFile
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ampatlas.errors import RefusedFile
 from ampatlas.functions.projection import DEGREE_SRIDS, SRID
+from ampatlas.operators.joins import lookup_join
 from ampatlas.operators.summaries import aggregate
 from ampatlas.sources.deliveries import Delivery, Record, accept_whole_files, shape_in_metres, unpack
+from ampatlas.storage.scratch import stage
 
 PARTS = ("shp", "dbf", "prj", "cpg")
+RANGE_RECORDS = 500
 
 # Each column of the roads table with its field in the Shapefile.
 _FIELDS = {
@@ -34,6 +45,19 @@ _SYSTEM_NAMES = {"ETRS_1989_Portugal_TM06": SRID, "GCS_WGS_1984": 4326, "GCS_ETR
 _LINE_TYPES = (3, 13, 23)
 
 
+class _Range(NamedTuple):
+    """The records from ``first_no`` on of the shapes or the attributes, or all of one of the small parts."""
+
+    part: str
+    first_no: int | None
+    content: bytes
+
+
+_RANGES = pa.schema(
+    {**dict.fromkeys(["file_name", "reason", "part"], pa.string()), "first_no": pa.int64(), "content": pa.binary()}
+)
+
+
 def _coordinate_system(definition: str) -> int:
     code = re.search(r'"EPSG"\s*,\s*"?(\d+)"?\s*\]\s*\]\s*$', definition)
     srid = int(code[1]) if code else _SYSTEM_NAMES.get(definition.split('"')[1])
@@ -42,63 +66,120 @@ def _coordinate_system(definition: str) -> int:
     return srid
 
 
-def _encoding(code_page: bytes) -> str:
-    name = code_page.decode("ascii").strip().removeprefix("ANSI ") or "latin-1"
+def _encoding(code_page: str) -> str:
+    name = code_page.strip().removeprefix("ANSI ") or "latin-1"
     if name.startswith("8859"):
         return f"iso8859-{name[4:].lstrip('-')}"
     return f"cp{name}" if name.isdigit() else name
 
 
-def _lines(shp: bytes) -> Iterator[list[np.ndarray]]:
-    """The lines of each record; none for a shape of another kind."""
-    if 2 * struct.unpack_from(">I", shp, 24)[0] != len(shp):
+def _exactly(stream: IO[bytes], size: int, part: str) -> bytes:
+    if len(data := stream.read(size)) < size:
+        raise RefusedFile(f"the .{part} part does not have its stated length")
+    return data
+
+
+def _shape_records(shp: IO[bytes]) -> Iterator[bytes]:
+    left = 2 * struct.unpack_from(">I", _exactly(shp, 100, "shp"), 24)[0] - 100
+    while left > 0:
+        record = _exactly(shp, 8, "shp")
+        record += _exactly(shp, 2 * struct.unpack(">II", record)[1], "shp")
+        left -= len(record)
+        yield record
+    if left or shp.read(1):
         raise RefusedFile("the .shp part does not have its stated length")
-    start = 100
+
+
+def cut_part(stream: IO[bytes], part: str) -> Iterator[_Range]:
+    """The ranges of one part. Each range of attributes starts with the header that describes its fields."""
+    if part not in ("shp", "dbf"):
+        content = stream.read()
+        if part == "prj":
+            _coordinate_system(content.decode("latin-1"))
+        yield _Range(part, None, content)
+        return
+    header, records = b"", _shape_records(stream)
+    if part == "dbf":
+        total, header_size, record_size = struct.unpack_from("<IHH", header := _exactly(stream, 32, part), 4)
+        header += _exactly(stream, max(header_size - 32, 0), part)
+        records = (_exactly(stream, max(record_size, 1), part) for _ in range(total))
+    for first_no in count(1, RANGE_RECORDS):
+        some = list(islice(records, RANGE_RECORDS))
+        yield _Range(part, first_no, header + b"".join(some))
+        if len(some) < RANGE_RECORDS:
+            return
+
+
+def cut_archive(data: memoryview) -> Iterator[_Range]:
+    """The ranges of the one Shapefile in a ZIP archive, which is unpacked piece by piece."""
+    with ZipFile(io.BytesIO(data)) as archive:
+        members = {name: name.rpartition(".")[2].lower() for name in archive.namelist() if "/._" not in name}
+        if list(members.values()).count("shp") > 1:
+            raise RefusedFile("more than one Shapefile in the archive")
+        for part, name in {part: name for name, part in members.items() if part in PARTS}.items():
+            with archive.open(name) as stream:
+                yield from cut_part(stream, part)
+                # Only reading to the end verifies the member's checksum.
+                stream.read()
+
+
+def _lines(shp: memoryview) -> Iterator[list[np.ndarray]]:
+    """The lines of each record; none for a shape of another kind."""
+    start = 0
     while start < len(shp):
         (words,) = struct.unpack_from(">I", shp, start + 4)
         shape, start = shp[start + 8:start + 8 + 2 * words], start + 8 + 2 * words
         if struct.unpack_from("<I", shape)[0] not in _LINE_TYPES:
             yield []
             continue
-        count, vertices = struct.unpack_from("<II", shape, 36)
-        firsts = struct.unpack_from(f"<{count}I", shape, 44)
-        flat = np.frombuffer(shape, "<f8", 2 * vertices, 44 + 4 * count).astype(float)
+        lines, vertices = struct.unpack_from("<II", shape, 36)
+        firsts = struct.unpack_from(f"<{lines}I", shape, 44)
+        flat = np.frombuffer(shape, "<f8", 2 * vertices, 44 + 4 * lines).astype(float)
         yield [flat[2 * first:2 * end] for first, end in zip(firsts, (*firsts[1:], vertices))]
 
 
 def _attributes(dbf: bytes, encoding: str) -> Iterator[dict[str, str | None] | None]:
     """The fields of each record as text; ``None`` for a record that is marked as deleted."""
-    count, header_size, record_size = struct.unpack_from("<IHH", dbf, 4)
+    header_size, record_size = struct.unpack_from("<HH", dbf, 8)
     names, layout = [], "c"
     for start in range(32, header_size - 1, 32):
         if dbf[start] == 0x0D:
             break
         names.append(dbf[start:start + 11].split(b"\0")[0].decode(encoding).lower())
         layout += f"{dbf[start + 16]}s"
-    for number in range(count):
-        mark, *values = struct.unpack_from(layout, dbf, header_size + number * record_size)
+    for start in range(header_size, len(dbf), record_size):
+        mark, *values = struct.unpack_from(layout, dbf, start)
         fields = {name: value.rstrip(b" \0").decode(encoding) or None for name, value in zip(names, values)}
         yield None if mark == b"*" else fields
 
 
-def read_parts(named_parts: Iterable[tuple[str, bytes]]) -> Iterator[Record]:
-    """The records of a Shapefile, given its parts by extension. A record that is no line has no shape."""
-    parts = dict(named_parts)
-    if missing := [name for name in PARTS[:3] if name not in parts]:
-        raise RefusedFile(f"no .{missing[0]} part")
-    srid = _coordinate_system(parts["prj"].decode("latin-1"))
-    records = zip(_lines(parts["shp"]), _attributes(parts["dbf"], _encoding(parts.get("cpg", b""))), strict=True)
-    for number, (lines, fields) in enumerate(records, 1):
+def read_range(shp: memoryview, dbf: memoryview, first_no: int, projection: str, code_page: str) -> Iterator[Record]:
+    """The records of one range. A record that is no line has no shape."""
+    srid = _coordinate_system(projection)
+    records = zip(_lines(shp), _attributes(bytes(dbf), _encoding(code_page)), strict=True)
+    for number, (lines, fields) in enumerate(records, first_no):
         yield Record(number, fields or {}, srid, [lines] if lines and fields is not None else None)
 
 
-def read_archive(data: bytes) -> Iterator[Record]:
-    """The records of the one Shapefile in a ZIP archive."""
-    with ZipFile(io.BytesIO(data)) as archive:
-        members = {name: name.rpartition(".")[2].lower() for name in archive.namelist() if "/._" not in name}
-        if list(members.values()).count("shp") > 1:
-            raise RefusedFile("more than one Shapefile in the archive")
-        return read_parts([(part, archive.read(name)) for name, part in members.items() if part in PARTS])
+def _decode(ranges: DataFrame) -> DataFrame:
+    """The records of all files, as ``unpack`` gives them, from the stored ranges of their parts."""
+
+    def content(part: str) -> str:
+        return f"coalesce(max(content) FILTER (WHERE part = '{part}'), binary(''))"
+
+    missing = " ".join(f"WHEN count_if(part = '{part}') = 0 THEN 'RefusedFile: no .{part} part'" for part in PARTS[:3])
+    files = aggregate(
+        ranges.where("first_no IS NULL OR first_no = 1"),
+        ["file_name"],
+        reason=f"coalesce(max(reason), CASE {missing} END)",
+        projection=f"decode({content('prj')}, 'ISO-8859-1')",
+        code_page=f"decode({content('cpg')}, 'ISO-8859-1')",
+    )
+    files = stage(files)
+    pairs = aggregate(ranges.where("first_no > 0"), ["file_name", "first_no"], shp=content("shp"), dbf=content("dbf"))
+    pairs = lookup_join(pairs, files.where("reason IS NULL"), ["file_name"], ["first_no"], keys_like=ranges)
+    records = unpack(pairs, read_range, ["shp", "dbf", "first_no", "projection", "code_page"])
+    return records.unionByName(files.select("file_name", "reason"), allowMissingColumns=True)
 
 
 def read_roads(archives: DataFrame, loose_parts: DataFrame | None = None) -> Delivery:
@@ -106,15 +187,16 @@ def read_roads(archives: DataFrame, loose_parts: DataFrame | None = None) -> Del
 
     Records that are no lines are counted as ``skipped``. Loose parts belong together by the stem of their name.
     """
-    unpacked = unpack(archives, read_archive)
+    ranges = unpack(archives, cut_archive, schema=_RANGES)
     if loose_parts is not None:
         named = loose_parts.selectExpr(
             r"regexp_replace(file_name, r'\.\w+\z', '.shp') AS file_name",
-            "(lower(substring_index(file_name, '.', -1)), file_bytes) AS part",
+            "lower(substring_index(file_name, '.', -1)) AS part",
+            "file_bytes",
         )
-        sets = aggregate(named, ["file_name"], parts="map_from_entries(collect_list(part))")
-        unpacked = unpacked.union(unpack(sets, read_parts, content="parts"))
-    records, account = accept_whole_files(unpacked, wanted="shape IS NOT NULL")
+        loose = unpack(named, lambda data, part: cut_part(pa.BufferReader(data), part), ["file_bytes", "part"], _RANGES)
+        ranges = ranges.union(loose)
+    records, account = accept_whole_files(_decode(stage(ranges)), wanted="shape IS NOT NULL")
     columns = (f"fields['{field}'] AS {name}" for name, field in _FIELDS.items())
     lines = f"{shape_in_metres()}[0] AS geom"
     return Delivery(records.selectExpr("file_name", "int(record_no) AS record_no", *columns, lines), account)

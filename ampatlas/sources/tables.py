@@ -1,16 +1,26 @@
 """Reading the input tables, and folders of files as tables."""
 
+from collections.abc import Collection
 from hashlib import sha256
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ampatlas.assertions import require_columns
 from ampatlas.schemas import SCHEMAS
+from ampatlas.session import small_table
+from ampatlas.storage.folders import Folder
 from ampatlas.storage.store import StoredTable
 
+# Why ``read_files`` has no bytes for a file.
+UNREAD_REASON = "if(file_name RLIKE '^[_.]', 'Spark reads no file whose name starts with _ or .', 'too large to read')"
+
+# The session setting that limits a file which is read whole.
+MAX_FILE_SETTING = "spark.sql.sources.binaryFile.maxLength"
+_MAX_ROW_BYTES = 2**31 - 2**20
+
 
 def _loaded(spark: SparkSession, data_dir: str, name: str) -> StoredTable | None:
     table = StoredTable(spark, f"{data_dir}/{name}")
@@ -40,22 +50,39 @@ def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
     """A digest of the names, sizes and change times of a table's files. Their content is not read."""
     if loaded := _loaded(spark, data_dir, name):
         return sha256(" ".join(sorted(loaded.read().inputFiles())).encode()).hexdigest()
-    files = spark.read.load(f"{data_dir}/{name}.parquet", "binaryFile", recursiveFileLookup=True)
+    return files_fingerprint(spark, f"{data_dir}/{name}.parquet")
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """The same for a file, or for all files under a folder."""
+    files = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
     count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
     return f"{count}:{digest}"
 
 
-def read_files(
-    spark: SparkSession, paths: str | list[str], pattern: str, max_bytes: int | None = None
-) -> DataFrame:
-    """The files of a folder or list whose names match the glob ``pattern``, as ``file_name``, ``file_bytes``."""
-    files = spark.read.load(paths if isinstance(paths, list) else str(paths), "binaryFile", pathGlobFilter=pattern)
-    # Spark lists files of no bytes but returns no row for them, and a loader must be able to refuse them.
-    names = [unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()]
-    listed = pa.table({"file_name": pa.array(names, pa.string())})
-    empty = spark.createDataFrame(listed).join(named_files(files), "file_name", "left_anti")
-    filled = named_files(files if max_bytes is None else files.where(f"length <= {max_bytes}"))
-    return filled.union(empty.selectExpr("file_name", "binary('')"))
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``file_name`` of every file of a folder that matches the glob ``pattern``, even an empty or hidden one."""
+    visible = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern).inputFiles()
+    names = [unquote(uri.rpartition("/")[2]) for uri in visible] + Folder(spark, folder).names(f"[_.]{pattern}")
+    return small_table(spark, "file_name string", zip(names))
+
+
+def read_files(spark: SparkSession, folder: str, pattern: str, only: Collection[str] | None = None) -> DataFrame:
+    """``list_files``, or ``only`` some of them, with their ``file_bytes``.
+
+    A loader must account for every file, so one that Spark cannot read gets null; see ``UNREAD_REASON``.
+    """
+    limit = min(int(spark.conf.get(MAX_FILE_SETTING)), _MAX_ROW_BYTES)
+    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern)
+    listed = list_files(spark, folder, pattern)
+    if only is not None:
+        listed = listed.where(F.col("file_name").isin(*only))
+        files = files.where(F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").isin(*only))
+    # Spark returns no row for a file of no bytes.
+    sizes = listed.join(files.selectExpr("substring_index(path, '/', -1) AS file_name", "length"), "file_name", "left")
+    unread = sizes.where(f"length IS NULL OR length > {limit}")
+    contents = "if(length IS NULL AND file_name RLIKE '^[^_.]', binary(''), NULL)"
+    return named_files(files.where(f"length <= {limit}")).union(unread.selectExpr("file_name", contents))
 
 
 def named_files(binary_files: DataFrame) -> DataFrame:

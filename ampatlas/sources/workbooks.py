@@ -68,7 +68,7 @@ def _cells(row: ElementTree.Element, texts: list[str]) -> Iterator[tuple[int, st
             yield column, value
 
 
-def read_sheet(data: bytes) -> Iterator[Record]:
+def read_sheet(data: memoryview) -> Iterator[Record]:
     """The filled rows of the first sheet, with their values as text under the headings of row 1."""
     with ZipFile(io.BytesIO(data)) as book:
         sheet, texts = _first_sheet_and_texts(book)

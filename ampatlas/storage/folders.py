@@ -9,8 +9,9 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._glob = spark._jvm.org.apache.hadoop.fs.GlobFilter
         self._fs = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
-        self._temporary = False
+        self._made: set[str] = set()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -18,11 +19,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The entries of the folder or of one of its subfolders; none if it does not exist."""
-        if not self.has(subfolder):
+    def names(self, pattern: str = "*") -> list[str]:
+        """The last parts of the names that match a glob, hidden ones included; none if the folder does not exist."""
+        outer, _, last = pattern.rpartition("/")
+        if not self.has(outer):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._child(subfolder)))
+        matching = self._fs.listStatus(self._child(outer), self._glob(last))
+        return sorted(status.getPath().getName() for status in matching)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -33,24 +36,38 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Write a new file that readers see whole or not at all."""
-        pending = self._child(f"{name}.pending")
-        stream = self._fs.create(pending, False)
+        stream = self._fs.create(self._child(f"{name}.pending"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(pending, self._child(name)):
-            raise OSError(f"could not publish {self.path}/{name}")
-
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self.has(""):
-            raise FileExistsError(self.path)
-        self._fs.mkdirs(self._child(""))
-        self._fs.deleteOnExit(self._child(""))
-        self._temporary = True
-
-    def remove_temporary(self) -> None:
-        """Remove the folder now, but only if ``create_temporary`` made it."""
-        if self._temporary:
-            self._fs.delete(self._child(""), True)
+        self.move(f"{name}.pending", name)
+
+    def create(self, name: str, temporary: bool = False) -> None:
+        """Create a subfolder, which must be new. A temporary one is removed when the application ends."""
+        if self.has(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        self._fs.mkdirs(self._child(name))
+        self._made.add(name)
+        if temporary:
+            self._fs.deleteOnExit(self._child(name))
+
+    def made(self, name: str) -> bool:
+        """Whether the entry is, lies in, or was moved out of a subfolder that this very object created."""
+        return name in self._made or ("/" in name and self.made(name.rpartition("/")[0]))
+
+    def move(self, name: str, new_name: str) -> None:
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._child(name), target):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+        if self.made(name):
+            self._made.discard(name)
+            self._made.add(new_name)
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that this object ``made``. Anything else is refused."""
+        if not self.made(name):
+            raise PermissionError(f"{self.path}/{name} was not made by this run")
+        self._fs.delete(self._child(name), True)
+        self._made = {other for other in self._made if not f"{other}/".startswith(f"{name}/")}

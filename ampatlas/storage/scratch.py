@@ -6,6 +6,9 @@ true sizes. Each application works in a new folder of its own, which goes away w
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
@@ -14,8 +17,10 @@ from pyspark.sql import functions as F
 
 from ampatlas.storage.folders import Folder
 
-_application_folders: dict[str, Folder] = {}
+# For each application, the shared folder and the name of its own subfolder there.
+_application_folders: dict[str, tuple[Folder, str]] = {}
 _lock = threading.Lock()
+_step_folder: ContextVar[str] = ContextVar("step_folder")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,27 +28,46 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet."""
+def _application_folder(spark: SparkSession) -> tuple[Folder, str]:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            folder = Folder(spark, f"{shared_folder(spark)}/ampatlas-{uuid4().hex}")
-            folder.create_temporary()
-            _application_folders[application] = folder
-    return f"{_application_folders[application].path}/{label}-{uuid4().hex}"
+            shared, name = Folder(spark, shared_folder(spark)), f"ampatlas-{uuid4().hex}"
+            shared.create(name, temporary=True)
+            _application_folders[application] = shared, name
+        return _application_folders[application]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing has used yet."""
+    shared, name = _application_folder(spark)
+    return f"{shared.path}/{_step_folder.get(name)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread stages within the block when it ends, as a stream does for each batch."""
+    shared, name = _application_folder(spark)
+    step = f"{name}/step-{uuid4().hex}"
+    outer = _step_folder.set(step)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        shared.remove(step)
 
 
 def discard_scratch(spark: SparkSession) -> None:
     """Free the space early, in an application that runs for long. Results that were not stored become invalid."""
     with _lock:
-        if folder := _application_folders.pop(spark.sparkContext.applicationId, None):
-            folder.remove_temporary()
+        if own := _application_folders.pop(spark.sparkContext.applicationId, None):
+            shared, name = own
+            shared.remove(name)
 
 
 def stage(df: DataFrame) -> DataFrame:

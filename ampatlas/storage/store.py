@@ -1,15 +1,21 @@
-"""Result tables that are replaced in one step and never deleted.
+"""Result tables that any tool can read, and that survive a stop at any moment.
 
-Spark's overwrite mode first removes what is there, so a stop halfway loses the old rows and a table cannot
-be rewritten from itself. Here every write goes to a new ``version=N`` folder. A small commit file, written
-last, lists the folders that make up the table; a write that did not get that far is never read.
+A table's folder holds just its current data files, in one subfolder per month if it is partitioned. Spark's
+overwrite mode would remove them first, so a stop halfway loses the old rows and a table cannot be rewritten
+from itself. Here new rows go to a hidden folder under ``_writes``. A small file then commits them, and the old
+files are taken out before the new ones are moved in. Whoever opens the table next completes an interrupted swap.
+
+Superseded files are removed only by the object that wrote them. Those of earlier runs are kept under
+``_superseded``, which readers ignore.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ampatlas.assertions import require_unique
@@ -17,7 +23,12 @@ from ampatlas.functions.projection import SRID
 from ampatlas.session import small_table
 from ampatlas.storage.folders import Folder
 
-_COMMIT = "_commit.json"
+# A write's commit file has these names in turn: before the old files are out, before the new are in, and after.
+_COMMITTED, _CLEARED, _DONE = _STATES = ("committed.json", "cleared.json", "done.json")
+
+# ``merge`` gathers the small files of a month once there are this many.
+MAX_SMALL_FILES = 16
+_SMALL_FILE_BYTES = 8 * 2**20
 
 # Standard quoting, with white space, line breaks and the difference of null and empty text preserved.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -26,7 +37,10 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue":
 
 
 class StoredTable:
-    """A table under ``path`` with a single writer, partitioned by the date column ``month`` if one is named."""
+    """A table under ``path`` with a single writer, partitioned by the date column ``month`` if one is named.
+
+    As with any table of plain files, a DataFrame that was read before a write must be read again after it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, month: str | None = None, file_format: str = "parquet"):
         self.spark = spark
@@ -41,80 +55,129 @@ class StoredTable:
         """The note that came with the last write; it tells a restarted job what is already done."""
         return self._last_commit().get("tag")
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows. All others under ``path`` may be archived or removed."""
-        return [f"{self._folder.path}/{name}" for name in self._last_commit().get("folders", [])]
-
     def months(self) -> set[date]:
         """The months that a partitioned table has rows for."""
-        return {date.fromisoformat(folder.rpartition("=")[2]) for folder in self.folders()}
+        return {date.fromisoformat(entry.rpartition("=")[2]) for entry in self._entries()}
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         commit = self._last_commit()
         if not commit:
             raise FileNotFoundError(f"no table has been stored in {self._folder.path}")
-        return self._scan(commit["folders"], schema or StructType.fromJson(commit["schema"]))
+        return self._scan(commit["entries"], schema or StructType.fromJson(commit["schema"]))
 
     def replace(self, df: DataFrame, key: Sequence[str] = (), tag: str | None = None) -> DataFrame:
         """Make ``df`` the whole table. If a ``key`` comes twice, fail and leave the table as it was."""
-        return self._write(df, [], key, tag)
+        return self._write(df, self._entries(), key, tag)
 
     def replace_months(self, df: DataFrame, months: Iterable[date]) -> DataFrame:
         """Make ``df`` the rows of the given months, also where it has none; other months are not touched."""
-        replaced = tuple(f"/{self.month}={month}" for month in months)
-        kept = [name for name in self._last_commit().get("folders", []) if not name.endswith(replaced)]
-        return self._write(df, kept)
-
-    def append(self, df: DataFrame, tag: str) -> DataFrame:
-        """Add the rows of ``df``, unless the last write already carried this ``tag``."""
-        commit = self._last_commit()
-        if commit.get("tag") == tag:
-            return self.read()
-        return self._write(df, commit.get("folders", []), tag=tag)
-
-    def _versions(self) -> list[int]:
-        names = (name for name in self._folder.names() if name.startswith("version="))
-        return sorted((int(name.removeprefix("version=")) for name in names), reverse=True)
+        replaced = {f"{self.month}={month}" for month in months}
+        if commit := self._last_commit():
+            # The months that stay may have columns that these lack.
+            df = df.unionByName(self._scan([], StructType.fromJson(commit["schema"])), allowMissingColumns=True)
+        return self._write(df, sorted(replaced.intersection(commit.get("entries", []))))
+
+    def merge(self, df: DataFrame, outdated: DataFrame) -> DataFrame:
+        """Add ``df``, and drop the stored rows that equal a row of the stored table ``outdated`` in its columns.
+
+        Only the files that hold such rows are rewritten. For a partitioned table ``outdated`` has the month, and
+        no other month is read.
+        """
+        if not self.exists():
+            return self.replace(df)
+        rows = self.read()
+        if self.month:
+            months = outdated.select(self.month).distinct().collect()
+            rows = rows.where(F.col(self.month).isin([month for month, in months]))
+        files = self._files_to_rewrite(rows, outdated) if self._entries() else []
+        staying = self._scan(files, rows.schema).join(outdated, outdated.columns, "left_anti")
+        return self._write(df.unionByName(staying, allowMissingColumns=True), files)
+
+    def _files_to_rewrite(self, rows: DataFrame, outdated: DataFrame) -> list[str]:
+        folder = f"'{self.month}=' || {self.month} || '/'" if self.month else "''"
+        small = f"_metadata.file_size < {_SMALL_FILE_BYTES} AS _small"
+        placed = rows.selectExpr(*outdated.columns, f"{folder} AS _folder", "_metadata.file_name AS _name", small)
+        marked = placed.join(outdated.withColumn("_outdated", F.lit(True)), outdated.columns, "left")
+        files = marked.groupBy("_folder", "_name", "_small").agg(F.max("_outdated")).collect()
+        crowds = Counter(folder for folder, _, is_small, _ in files if is_small)
+        return [
+            folder + name
+            for folder, name, is_small, is_outdated in files
+            if is_outdated or (is_small and crowds[folder] >= MAX_SMALL_FILES)
+        ]
+
+    def _entries(self) -> list[str]:
+        """The data files or month folders of the table. Nothing else in its folder is ever touched."""
+        return self._last_commit().get("entries", [])
+
+    def _write_numbers(self) -> list[int]:
+        return sorted(map(int, self._folder.names("_writes/[0-9]*")), reverse=True)
 
     def _last_commit(self) -> dict:
-        for version in self._versions():
-            if self._folder.has(f"version={version}/{_COMMIT}"):
-                return json.loads(self._folder.read_text(f"version={version}/{_COMMIT}"))
+        for number in self._write_numbers():
+            for state in set(_STATES).intersection(self._folder.names(f"_writes/{number}/*.json")):
+                commit = json.loads(self._folder.read_text(f"_writes/{number}/{state}"))
+                self._swap(number, state, commit["retired"])
+                return commit
         return {}
 
-    def _write(self, df: DataFrame, kept: list[str], key: Sequence[str] = (), tag: str | None = None) -> DataFrame:
-        version = f"version={max(self._versions(), default=0) + 1}"
-        path = f"{self._folder.path}/{version}"
-        df.write.save(path, self._format, partitionBy=self.month, **_WRITE_OPTIONS[self._format])
-        if self.month:
-            written = [f"{version}/{name}" for name in self._folder.names(version) if name.startswith(self.month)]
-        else:
-            written = [version]
-        table = self._scan(kept + written, df.schema)
+    def _swap(self, number: int, state: str, retired: list[str]) -> None:
+        """Carry a committed write through from the given state. Every step may be repeated."""
+        folder, write = self._folder, f"_writes/{number}"
+        if state == _COMMITTED:
+            for entry in filter(folder.has, retired):
+                if folder.made(entry):
+                    folder.remove(entry)
+                else:
+                    folder.move(entry, f"_superseded/{number}/{entry}")
+            folder.move(f"{write}/{_COMMITTED}", f"{write}/{_CLEARED}")
+        if state != _DONE:
+            for entry in self._written(write):
+                files = folder.names(f"{write}/rows/{entry}/part-*") if folder.has(entry) else None
+                for name in [entry] if files is None else [f"{entry}/{file}" for file in files]:
+                    folder.move(f"{write}/rows/{name}", name)
+            folder.move(f"{write}/{_CLEARED}", f"{write}/{_DONE}")
+
+    def _written(self, write: str) -> list[str]:
+        return self._folder.names(f"{write}/rows/[!_.]*")
+
+    def _write(self, df: DataFrame, retired: list[str], key: Sequence[str] = (), tag: str | None = None) -> DataFrame:
+        staying, number = set(self._entries()).difference(retired), max(self._write_numbers(), default=0) + 1
+        write = f"_writes/{number}"
+        self._folder.create(write)
+        # Unless the rows are gathered by month, every task writes a file for every month.
+        gathered = df.hint("rebalance", self.month) if self.month else df
+        options = _WRITE_OPTIONS[self._format]
+        gathered.write.save(f"{self._folder.path}/{write}/rows", self._format, partitionBy=self.month, **options)
+        written = self._written(write)
         if key:
-            require_unique(key, table)
-        commit = {"folders": kept + written, "tag": tag, "schema": df.schema.jsonValue()}
-        self._folder.publish_text(f"{version}/{_COMMIT}", json.dumps(commit))
-        return table
+            require_unique(key, self._scan(written, df.schema, f"{write}/rows/"))
+
+        commit = {"entries": sorted(staying.union(written)), "retired": retired, "tag": tag}
+        self._folder.publish_text(f"{write}/{_COMMITTED}", json.dumps(commit | {"schema": df.schema.jsonValue()}))
+        self._swap(number, _COMMITTED, retired)
+        if self._folder.made(earlier := f"_writes/{number - 1}"):
+            self._folder.remove(earlier)
+        return self._scan(commit["entries"], df.schema)
 
-    def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
+    def _scan(self, entries: list[str], schema: StructType | str, subfolder: str = "") -> DataFrame:
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        if not folders:
+        if not entries:
             return small_table(self.spark, schema)
-        paths = [f"{self._folder.path}/{name}" for name in folders]
-        options = {"basePath": self._folder.path, **_READ_OPTIONS[self._format]}
-        rows = self.spark.read.load(paths, self._format, schema, **options)
+        base = f"{self._folder.path}/{subfolder}"
+        options = {"basePath": base, **_READ_OPTIONS[self._format]}
+        rows = self.spark.read.load([base + entry for entry in entries], self._format, schema, **options)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write a result as CSV with a header, replacing an earlier export."""
+    """Write a result as CSV with a header to ``path/part-*.csv``, replacing an earlier export."""
     StoredTable(df.sparkSession, path, file_format="csv").replace(df)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read the latest export under ``path``. Its header must match the declared schema."""
+    """Read the export under ``path``. Its header must match the declared schema."""
     return StoredTable(spark, path, file_format="csv").read(schema)
 
 

@@ -6,15 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 from ampatlas.schemas import SCHEMAS
 from ampatlas.session import small_table
 from ampatlas.sources.session_files import read_sessions, split_records
+from ampatlas.storage.scratch import passing_scratch
 from ampatlas.storage.store import StoredTable
 from ampatlas.streaming import arrivals
 
 
 class SessionFileLoader:
-    """Appends to three tables under ``target``: the raw sessions, the refused files and an account of all files.
+    """Keeps three tables under ``target``: the raw sessions, the refused files and an account of all files.
 
-    Each table remembers the last batch it took and the account is written last, so a batch that is repeated
-    after a stop adds only what is still missing. A file whose name was loaded before is passed over.
+    A file whose name the account lists as loaded is passed over. Any other replaces whatever is stored under its
+    name, and the account is written last. So a refused file may come again, and neither a repeated batch nor a
+    lost checkpoint can double a file or lose one.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -27,22 +29,20 @@ class SessionFileLoader:
         """Consume a stream of ``file_name``, ``source_month`` and ``file_bytes``."""
         return arrivals.start(files, self.apply_batch, self._checkpoint, every)
 
-    def apply_batch(self, files: DataFrame, batch_id: int) -> None:
-        tag = f"batch {batch_id}"
-        if self.files.tag() == tag:
-            return
+    def apply_batch(self, files: DataFrame, batch_id: int | None = None) -> None:
         earlier = self.files.read() if self.files.exists() else None
         if earlier is not None:
             files = files.join(earlier.where("outcome = 'loaded'"), "file_name", "left_anti")
-        rows, account = read_sessions(split_records(files), earlier)
-        self.records.append(rows, tag)
-        refused = account.where("outcome = 'refused'").select("file_name", "reason")
-        self.quarantine.append(files.join(refused, "file_name"), tag)
-        self.files.append(account, tag)
+        with passing_scratch(files.sparkSession):
+            rows, account = read_sessions(split_records(files), earlier)
+            names, refused = account.select("file_name"), account.where("outcome = 'refused'")
+            self.records.merge(rows, account.select("source_month", "file_name"))
+            self.quarantine.merge(files.join(refused.select("file_name", "reason"), "file_name"), names)
+            self.files.merge(account, names)
 
     def account(self) -> DataFrame:
         """One row per file that arrived: whether it was loaded or refused, and what it contributed."""
         if not self.files.exists():
-            self.apply_batch(small_table(self.files.spark, SCHEMAS["session_files"]), -1)
+            self.apply_batch(small_table(self.files.spark, SCHEMAS["session_files"]))
         shown = ("file_name", "source_month", "outcome", "records", "null_starts", "metered_kwh")
         return self.files.read().select(*shown)

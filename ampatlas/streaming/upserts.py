@@ -1,8 +1,9 @@
 """Keep cleaned sessions and monthly station demand current while charge records stream in.
 
 A correction may come months late and must still win, so there is no watermark and the state is a stored
-table. A batch rewrites only the months it touches. Keeping the final record of a session is the same
-whatever the order or repetition of the records, so restarts and replays cannot change the result.
+table. A batch adds its winners as new files, and rewrites only the files that hold a record it supersedes.
+Keeping the final record of a session is the same whatever the order or repetition of the records, so restarts
+and replays cannot change the result.
 """
 
 from datetime import date
@@ -17,22 +18,36 @@ from ampatlas.operators.demand import station_months
 from ampatlas.schemas import SCHEMAS
 from ampatlas.session import small_table
 from ampatlas.settings import DEFAULTS, Settings
+from ampatlas.storage.scratch import passing_scratch, stage, stage_observed
 from ampatlas.storage.store import StoredTable
 from ampatlas.streaming import arrivals
 
 # All that is needed to find a session's final record and to add it to its station's month.
 _COUNTED_COLUMNS = (
     "record_id", "source_month", "id_session", "station_id", "connector_id", "start_time", "end_time",
-    "total_energy", "total_duration",
+    "party_id", "total_energy", "total_duration",
 )
 
 
 def _upsert(table: StoredTable, records: DataFrame) -> list[date]:
     """Merge records that are within the limits into the table, and return the months that were touched."""
-    months = [row[0] for row in records.select(table.month).distinct().collect()]
-    if table.exists():
-        records = records.unionByName(table.read().where(F.col(table.month).isin(months)))
-    table.replace_months(sessions.dedup_sessions(records), months)
+    month, session = table.month, f"struct({', '.join(sessions.SESSION_KEY)}) AS session"
+    batch, seen = stage_observed(
+        sessions.dedup_sessions(records), months=f"collect_set(string({month}))",
+        first="string(min(start_time))", last="string(max(start_time))",
+    )
+    months = list(map(date.fromisoformat, seen["months"]))
+    if not table.exists():
+        table.replace(batch)
+    elif months:
+        period = f"start_time BETWEEN TIMESTAMP_NTZ'{seen['first']}' AND TIMESTAMP_NTZ'{seen['last']}'"
+        stored = table.read().where(F.col(month).isin(months)).where(period)
+        rivals = stored.selectExpr(session, "end_time AS rival_end", "record_id AS rival_id")
+        keyed = batch.selectExpr("*", session)
+        winners = keyed.join(rivals.join(keyed, "session", "left_semi"), "session", "left")
+        later = "end_time > rival_end OR (end_time = rival_end AND record_id < rival_id)"
+        winners = stage(winners.where(f"rival_id IS NULL OR {later}"))
+        table.merge(winners.select(*batch.columns), winners.selectExpr(month, "rival_id AS record_id").distinct())
     return months
 
 
@@ -48,7 +63,8 @@ class SessionUpserts:
         return arrivals.start(records, self.apply_batch, self._checkpoint, every)
 
     def apply_batch(self, records: DataFrame, batch_id: int | None = None) -> None:
-        _upsert(self.records, sessions.filter_session_bounds(records, self._settings))
+        with passing_scratch(records.sparkSession):
+            _upsert(self.records, sessions.filter_session_bounds(records, self._settings))
 
     def read(self) -> DataFrame:
         """The current sessions, with energy and duration repaired."""
@@ -77,11 +93,12 @@ class StationMonths:
     def apply_batch(self, records: DataFrame, batch_id: int | None = None) -> None:
         usable = sessions.filter_session_bounds(records, self._settings)
         dated = usable.selectExpr(*_COUNTED_COLUMNS, f"{month_of('start_time')} AS start_month")
-        touched = _upsert(self.records, dated)
-        final = self.records.read().where(F.col("start_month").isin(touched)).drop("start_month")
-        valid = sessions.valid_sessions(sessions.unify_sessions(final, self._settings), self._supply)
-        clean = valid.where(sessions.plausible_energy(self._settings))
-        self.months.replace_months(station_months(clean, self._supply, self._settings.pressure_cuts), touched)
+        with passing_scratch(records.sparkSession):
+            touched = _upsert(self.records, dated)
+            final = self.records.read().where(F.col("start_month").isin(touched)).drop("start_month")
+            valid = sessions.valid_sessions(sessions.unify_sessions(final, self._settings), self._supply)
+            clean = valid.where(sessions.plausible_energy(self._settings))
+            self.months.replace_months(station_months(clean, self._supply, self._settings.pressure_cuts), touched)
 
     def read(self) -> DataFrame:
         if not self.months.exists():

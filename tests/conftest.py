@@ -12,7 +12,7 @@ from ampatlas.plans.catalog import JOBS
 from ampatlas.plans.study import Study
 from ampatlas.schemas import SCHEMAS
 from ampatlas.session import start_session
-from tests.helpers import SqlTables
+from tests.helpers import SqlTables, Staged
 
 # The columns that are never null.
 REQUIRED = {
@@ -22,7 +22,10 @@ REQUIRED = {
 
 # Jobs that write the same exports must not run at the same time.
 SHARED_EXPORTS = (
-    ("full_study_run", "expansion_study", "station_context", "station_typologies", "global_moran", "context_crosstabs"),
+    (
+        "full_study_run", "expansion_study", "station_context", "station_typologies", "global_moran",
+        "context_crosstabs", "knn_components",
+    ),
     ("demand_report", "publish_top_stations"),
 )
 
@@ -63,8 +66,25 @@ def any_session(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def staged(spark, monkeypatch) -> list[Staged]:
+    """Every table that is staged during the test."""
+    tables, writer = [], type(spark.range(0).write)
+    write = writer.parquet
+
+    def watched(self, path):
+        write(self, path)
+        plan = self._df._jdf.queryExecution().executedPlan().toString()
+        tables.append(Staged(plan, self._df.columns, spark.read.schema(self._df.schema).parquet(path).count()))
+
+    monkeypatch.setattr(writer, "parquet", watched)
+    return tables
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -121,7 +141,7 @@ def results(spark, rough_dir, study_dir) -> Results:
 
     def run(names):
         for name in names:
-            rewrites = JOBS[name].__module__.endswith("loading") or name == "clean_session_months"
+            rewrites = JOBS[name].__module__.endswith(("loading", "updating")) or name == "clean_session_months"
             try:
                 result = JOBS[name](spark, rough_dir, output_dir=None if rewrites else study_dir)
                 found.outcomes[name] = result.toArrow()

@@ -3,6 +3,8 @@
 import math
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,20 @@ from ampatlas.plans import sql
 from ampatlas.schemas import SCHEMAS
 
 
+class Staged(NamedTuple):
+    """An intermediate table: the physical plan that made it, its columns and its number of rows."""
+
+    plan: str
+    columns: list[str]
+    rows: int
+
+
+def data_files(table: Path | str) -> set[str]:
+    """The files that a plain reader of a stored table sees, relative to its folder."""
+    names = (str(file.relative_to(table)) for file in Path(table).rglob("part-*"))
+    return {name for name in names if not name.startswith("_")}
+
+
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     """A table from tuples, or from dicts that leave out the null columns. ``schema`` may name an input table."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))

@@ -3,21 +3,25 @@
 import csv
 import io
 import re
-from contextlib import suppress
+import sqlite3
+import struct
+from collections import Counter
+from contextlib import closing, suppress
 from datetime import date, datetime
 from decimal import Decimal
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow.parquet as pq
 import pytest
 
-from ampatlas.functions.parsing import BYTE_ORDER_MARK
+from ampatlas.functions.parsing import BYTE_ORDER_MARK, csv_fields
 from ampatlas.plans import ingest
 from ampatlas.schemas import SESSION_AMOUNTS, SESSION_TIMES
-from ampatlas.sources import session_files
-from ampatlas.sources.tables import read_table
+from ampatlas.sources import session_files, shapefiles
+from ampatlas.sources.tables import MAX_FILE_SETTING, read_table
 from ampatlas.storage.store import StoredTable
 from tests import brute_force
-from tests.helpers import assert_same_rows, by_key, column, path, rows_of
+from tests.helpers import assert_same_rows, by_key, column, frame, path, rows_of
 from tests.made_up_files import SOUND_FIELDS, archive, geopackage, polygon_blob, session_csv, shapefile, workbook
 
 TRIANGLE = [0.0, 0.0, 9.0, 0.0, 0.0, 9.0, 0.0, 0.0]
@@ -54,6 +58,8 @@ def test_session_files_are_typed_or_refused_whole(spark, deliver, tmp_path):
         "2024-01 blank.csv": b"\r\n",
         "2024-01 void.csv": b"",
         "undated.csv": session_csv({}),
+        "2024-01 wide.csv": b"," * 5000,
+        "_2024-01.csv": session_csv({}),
     }
     accepted = {
         "2024-01.csv": session_csv(quoted, stray, headings=shuffled, line_end="\r\n\r\n"),
@@ -65,7 +71,8 @@ def test_session_files_are_typed_or_refused_whole(spark, deliver, tmp_path):
     assert (second.cdr_id, second.source_month, second.dt_crtd) == ('say "hi', date(2024, 1, 1), None)
     assert (second.start_date_time, second.start_clock) == (datetime(2024, 3, 31, 1, 30, 0, 250_000), "01:30:00")
     why = [f"bad amount in {name}" for name in ("total_energy", "energia_ponta", "total_energia_total_periodo")]
-    why += ["no column cdr_id", "not UTF-8", "no header", "no header", "no month in the file name"]
+    why += ["no column cdr_id", "not UTF-8", "no header", "no header", "no month in the file name", "over 1000 columns"]
+    why += ["Spark reads no file whose name starts with _ or ."]
     assert reasons(spark, tmp_path, "charge_sessions") == dict.fromkeys(accepted) | dict(zip(refused, why))
 
 
@@ -76,24 +83,43 @@ def test_a_delivered_month_replaces_only_itself(spark, deliver, tmp_path):
     assert column(records, "source_month", "cdr_id") == {date(2024, 1, 1): "new", date(2024, 2, 1): "text"}
 
 
-def test_large_session_files_are_read_in_blocks_with_the_same_result(spark, deliver):
+def test_rows_ids_and_account_are_the_same_in_blocks_as_whole(spark, deliver):
+    records = [{"cdr_id": f'"{number}, quoted"'} for number in range(300)]
+    files = {
+        "2024-01 a+b.csv": BYTE_ORDER_MARK.encode() + session_csv(*records, line_end="\r\n \r\n"),
+        "2024-01 blank.csv": b"\n" * 50_000,
+        "2024-01 late header.csv": f"{BYTE_ORDER_MARK}\n".encode() + session_csv({}),
+        "2024-01 lines.csv": session_csv(*records, {"cdr_id": '"two\nlines"'}),
+        "2024-01 spoilt.csv": session_csv(*records, {"total_time": "n/d"}),
+    }
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    records = [{"cdr_id": f'"{number}, quoted"'} for number in range(300)]
-    folder = deliver(
-        {
-            "2024-01 a+b.csv": BYTE_ORDER_MARK.encode() + session_csv(*records, line_end="\r\n"),
-            "2024-01 lines.csv": session_csv(*records, {"cdr_id": '"two\nlines"'}),
-            "2024-01 spoilt.csv": session_csv(*records, {"total_time": "n/d"}),
-            "2024-01 tiny.csv": session_csv({}),
-        }
-    )
-    blocks = session_files.split_folder(session, folder, whole_file_bytes=10_000)
-    tasks = blocks.where("file_name = '2024-01 a+b.csv'").selectExpr("spark_partition_id()").distinct().count()
-    loaded = session_files.read_sessions(blocks).rows.toPandas().sort_values("record_id")
+    split = session_files.split_folder(session, deliver(files))
+    tasks = split.records.where("file_name = '2024-01 a+b.csv'").selectExpr("spark_partition_id()")
+    assert tasks.distinct().count() > 1
+
+    table = frame(spark, "session_files", [(name, date(2024, 1, 1), data) for name, data in files.items()])
+    in_blocks, whole = map(session_files.read_sessions, (split, session_files.split_records(table)))
+    assert_same_rows(in_blocks.files, whole.files)
+    assert_same_rows(in_blocks.rows, whole.rows)
     ids = [f"{number}, quoted" for number in range(300)]
-    assert tasks > 1 and loaded.record_id.is_unique
-    assert list(loaded.cdr_id) == [*ids, *ids, "two\nlines", "text"]
+    assert [row.cdr_id for row in whole.rows.orderBy("record_id").collect()] == [*ids, "text", *ids, "two\nlines"]
+
+
+def test_fields_are_split_as_the_csv_module_does(spark):
+    records = ["a", ",", "a,,c", '"",x', ' a ,"b ""c"" ,\n", d\\', '"""a"""', "#a,b", "a,b,c,d,e,f", "a,b,c,d", 'a"b,c']
+    table = frame(spark, "record string", [(record,) for record in records])
+    found = column(table.selectExpr("record", f"{csv_fields('record', 4)} AS fields"), "record", "fields")
+    assert found == {record: next(csv.reader([record]))[:4] for record in records}
+
+
+def test_a_file_too_large_to_read_is_refused_and_the_others_are_loaded(spark, deliver, tmp_path):
+    patch = [{"geom": polygon_blob([[TRIANGLE]])}]
+    files = {"small.gpkg": geopackage(3763, cover=patch), "large.gpkg": geopackage(3763, cover=patch * 1000)}
+    session = spark.newSession()
+    session.conf.set(MAX_FILE_SETTING, len(files["small.gpkg"]))
+    assert ingest.load_land_cover(session, deliver(files), tmp_path, layer="cover").count() == 1
+    assert reasons(spark, tmp_path, "land_cover") == {"small.gpkg": None, "large.gpkg": "too large to read"}
 
 
 def test_session_table_equals_what_the_csv_module_reads(results, rough_dir):
@@ -212,6 +238,50 @@ def test_roads_from_zipped_and_loose_shapefiles(spark, deliver, tmp_path):
     }
 
 
+def test_a_long_shapefile_is_decoded_in_ranges_and_still_refused_whole(spark, deliver, tmp_path, staged):
+    count, system = 3 * shapefiles.RANGE_RECORDS, 'PROJCS["ETRS_1989_Portugal_TM06"]'
+    roads = [(str(number), [[0.0, 0.0, float(number), 1.0]]) for number in range(1, count + 1)]
+    parts = shapefile(system, roads)
+    uneven = parts | {"dbf": shapefile(system, roads[:-1])["dbf"]}
+    sets = {"long": parts, "uneven": uneven, "partial": {"shp": parts["shp"]}}
+    folder = deliver({f"{name}.{part}": data for name, members in sets.items() for part, data in members.items()})
+    loaded = rows_of(ingest.load_roads(spark, folder, tmp_path))
+    assert sorted((row["record_no"], int(row["categoria"]), row["geom"][0][1]["x"]) for row in loaded) == [
+        (number, number, number) for number in range(1, count + 1)
+    ]
+    found = reasons(spark, tmp_path, "roads")
+    assert found["long.shp"] is None and found["uneven.shp"] and found["partial.shp"] == "RefusedFile: no .dbf part"
+    assert next(table.rows for table in staged if "content" in table.columns) > 5 * 3
+
+
+def features_in(kind: str, data: bytes) -> int:
+    """The polygons or lines of a map file, counted from its indexes; none if it is cut or in a foreign system."""
+    with suppress(BadZipFile, sqlite3.Error, TypeError), closing(sqlite3.connect(":memory:")) as package:
+        if kind == "roads":
+            zipped = ZipFile(io.BytesIO(data))
+            parts = {name[-3:]: zipped.read(name) for name in zipped.namelist()}
+            srid = int(re.findall(rb"\d+", parts["prj"])[-1])
+            count = sum(parts["shp"][2 * start + 8] == 3 for start, _ in struct.iter_unpack(">II", parts["shx"][100:]))
+        else:
+            package.deserialize(data)
+            layer = "COS2018v2" if kind == "land_cover" else "%"
+            layers = "SELECT table_name, srs_id FROM gpkg_geometry_columns WHERE table_name LIKE ?"
+            table, srid = package.execute(layers, [layer]).fetchone()
+            count = len(package.execute(f'SELECT * FROM "{table}"').fetchall())
+        return count if srid in (3763, 4326, 4258) else 0
+    return 0
+
+
+@pytest.mark.parametrize(
+    "job, kind",
+    [("load_boundary_files", "boundaries"), ("load_land_cover_files", "land_cover"), ("load_road_files", "roads")],
+)
+def test_every_sound_map_file_gives_all_its_features(results, rough_dir, job, kind):
+    files = [file for file in rows_of(pq.read_table(f"{rough_dir}/map_files.parquet")) if file["layer_kind"] == kind]
+    expected = Counter({file["file_name"]: features_in(kind, file["file_bytes"]) for file in files})
+    assert Counter(results[job]["file_name"].to_pylist()) == expected and expected.total()
+
+
 @pytest.mark.parametrize(
     "job, place", [("load_boundary_files", "fid"), ("load_land_cover_files", "fid"), ("load_road_files", "record_no")]
 )

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from ampatlas.operators import sessions
+from ampatlas.settings import Settings
 from tests.helpers import by_key, column, frame, record
 
 SUPPLY = "station_id string, municipality_code string, district string, max_watts int"
@@ -108,3 +109,32 @@ def test_calendar_and_holiday_tags(spark, supply):
         (1, 0, 1, 1, "laboral", "outono", 0, 1, 1, "Feast", "feriado_municipal"),
         (1, 0, 1, 1, "laboral", "outono", 0, 0, 0, None, "dia_util"),
     ]
+
+
+def test_an_operator_sends_minutes_if_over_half_of_its_durations_say_so(spark, supply):
+    # Every session lasts an hour, so 30.5 is as near to its minutes as to its hours.
+    sent = [("M", 60, "110"), ("M", 60, "110.000000000000001"), ("M", 1, 20), ("H", 60, 20), ("H", "30.5", 20)]
+    sent += [(None, "30.500000000000001", 20)]
+    records = [
+        record(n, party_id=party, total_duration=time, total_energy=kwh) for n, (party, time, kwh) in enumerate(sent)
+    ]
+    records += [record(6, total_duration=None, id_charging_station="UNRATED")]
+
+    def converted(units: dict) -> list[tuple]:
+        rows = sessions.in_hours(clean(spark, supply, records), units).orderBy("record_id")
+        return list(map(tuple, rows.selectExpr("duration_unit", "round(duration_hours, 3)", "plausible").collect()))
+
+    assert converted({}) == [
+        ("minutes", 1, True), ("minutes", 1, False), ("minutes", 0.017, False), ("hours", 60, True),
+        ("hours", 30.5, True), ("minutes", 0.508, True), ("minutes", None, True),
+    ]
+    assert [unit for unit, *_ in converted({"H": "minutes", None: "hours"})] == ["minutes"] * 5 + ["hours"] * 2
+
+
+def test_the_energy_limit_reads_minutes_for_the_operators_that_are_set(spark, supply):
+    parties = ["O'Volt\\", "other", None]
+    records = [record(n, party_id=party, total_duration=60, total_energy=111) for n, party in enumerate(parties)]
+    outcomes = sessions.record_outcomes(
+        frame(spark, "charge_sessions", records), supply, Settings(minute_operators=(parties[0],))
+    )
+    assert column(outcomes, "record_id", "outcome") == {0: "implausible_energy", 1: "kept", 2: "kept"}

@@ -4,12 +4,14 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from ampatlas.errors import DataQualityError
+from ampatlas.storage.folders import Folder
 from ampatlas.storage.scratch import discard_scratch, shared_folder, stage
 from ampatlas.storage.store import StoredTable, export_csv, read_csv
-from tests.helpers import assert_same_rows, column, frame
+from tests.helpers import assert_same_rows, column, data_files, frame
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -31,17 +33,62 @@ def test_a_failed_or_refused_write_leaves_the_table_as_it_was(spark, tmp_path):
 def test_months_are_replaced_without_touching_the_others(spark, tmp_path):
     table, schema = StoredTable(spark, tmp_path, month="month"), "month date, note string"
     table.replace(frame(spark, schema, [(JANUARY, "old"), (FEBRUARY, "old"), (MARCH, "old")]))
-    january = table.folders()[0]
+    january = min(data_files(tmp_path))
     table.replace_months(frame(spark, schema, [(FEBRUARY, "new")]), [FEBRUARY, MARCH])
     assert column(table.read(), "month", "note") == {JANUARY: "old", FEBRUARY: "new"}
-    assert january in table.folders()
+    assert january in data_files(tmp_path)
     assert table.replace_months(frame(spark, schema, []), [JANUARY, FEBRUARY]).dtypes == frame(spark, schema, []).dtypes
     assert table.read().isEmpty()
 
 
-def test_an_append_is_not_repeated(spark, tmp_path):
-    table = StoredTable(spark, tmp_path)
-    assert [table.append(spark.range(2), tag).count() for tag in "aab"] == [2, 2, 4]
+def test_a_plain_reader_sees_only_the_current_rows_and_no_earlier_run_loses_a_file(spark, tmp_path):
+    StoredTable(spark, tmp_path).replace(spark.range(18))
+    earlier, table = data_files(tmp_path), StoredTable(spark, tmp_path)
+    for rows in (7, 8, 9):
+        table.replace(spark.range(rows))
+    assert_same_rows(spark.read.parquet(str(tmp_path)), spark.range(9))
+    assert {file.name for file in tmp_path.rglob("part-*")} == data_files(tmp_path) | earlier
+
+
+def test_each_month_is_written_by_one_task(spark, tmp_path):
+    rows = spark.range(0, 600, 1, 20).selectExpr("id", "make_date(2024, id % 3 + 1, 1) AS month")
+    StoredTable(spark, tmp_path, month="month").replace(rows)
+    assert len(data_files(tmp_path)) == 3
+
+
+@pytest.mark.parametrize("moves", range(7))
+def test_a_stop_during_the_swap_never_doubles_rows_and_is_mended_by_the_next_reader(spark, tmp_path, moves):
+    StoredTable(spark, tmp_path).replace(spark.range(0, 4, 1, 2))
+    stopping, allowed = StoredTable(spark, tmp_path), iter(range(moves))
+    move = stopping._folder.move
+    stopping._folder.move = lambda *names: (next(allowed), move(*names))
+    with pytest.raises(StopIteration):
+        stopping.replace(spark.range(10, 16, 1, 2))
+    visible = {value for name in data_files(tmp_path) for value in pq.read_table(tmp_path / name)["id"].to_pylist()}
+    assert visible <= set(range(4)) or visible <= set(range(10, 16))
+    assert_same_rows(StoredTable(spark, tmp_path).read(), spark.range(10, 16) if moves else spark.range(4))
+
+
+def test_a_merge_rewrites_only_the_files_with_outdated_rows_and_gathers_small_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ampatlas.storage.store.MAX_SMALL_FILES", 3)
+    table = StoredTable(spark, tmp_path, month="month")
+
+    def merge(key: int, note: str) -> set[str]:
+        rows = frame(spark, "month date, key int, note string", [(JANUARY, key, note)])
+        table.merge(rows, rows.drop("note"))
+        return data_files(tmp_path)
+
+    first, second, corrected = merge(1, "old"), merge(2, "old"), merge(2, "new")
+    assert first == second & corrected and len(corrected) == 2
+    assert (len(merge(3, "old")), len(merge(4, "old"))) == (3, 1)
+    assert column(table.read(), "key", "note") == {1: "old", 2: "new", 3: "old", 4: "old"}
+
+
+def test_a_folder_removes_only_what_it_made(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    for name in ("theirs", ""):
+        with pytest.raises(PermissionError):
+            Folder(spark, tmp_path).remove(name)
 
 
 def test_text_survives_an_export(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streams end with the same tables as the batch jobs, whatever the order of arrival and however they stop."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from ampatlas.sources.tables import read_table
 from ampatlas.streaming.arrivals import watch_session_files, watch_table
 from ampatlas.streaming.file_loader import SessionFileLoader
 from ampatlas.streaming.upserts import SessionUpserts, StationMonths
-from tests.helpers import assert_same_rows, by_key, column, frame, record, rows_of
+from tests.helpers import assert_same_rows, by_key, column, data_files, frame, record, rows_of
 from tests.made_up_files import session_csv
 
 
@@ -35,7 +36,7 @@ def test_files_are_loaded_once_across_a_crash_between_two_writes(spark, rough_di
     stream = watch_session_files(spark, inbox, files_per_batch=len(files) // 2 + 1)
 
     broken = SessionFileLoader(spark, target)
-    broken.files.append = crash
+    broken.files.merge = crash
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         broken.start(stream).awaitTermination()
     loader = SessionFileLoader(spark, target)
@@ -67,6 +68,37 @@ def test_a_stream_goes_on_where_the_batch_loads_stopped(spark, tmp_path):
     assert [records[key] for key in sorted(records)] == ["2024-01 a", "2024-01 b", "2024-02 a"]
 
 
+def test_a_refused_file_may_come_again_and_a_new_checkpoint_loses_none(spark, tmp_path):
+    def first_batch(**files: bytes) -> SessionFileLoader:
+        loader = SessionFileLoader(spark, tmp_path)
+        rows = [(f"{name}.csv", date(2024, 1, 1), data) for name, data in files.items()]
+        loader.apply_batch(frame(spark, "session_files", rows), 0)
+        return loader
+
+    first_batch(a=session_csv({"total_time": "n/d"}), b=session_csv({"cdr_id": "b"}))
+    loader = first_batch(a=session_csv({"cdr_id": "a"}), b=session_csv({}), c=session_csv({"cdr_id": "c"}))
+    assert column(loader.account(), "file_name", "outcome") == dict.fromkeys(["a.csv", "b.csv", "c.csv"], "loaded")
+    assert sorted(column(loader.records.read(), "record_id", "cdr_id").values()) == ["a", "b", "c"]
+    assert loader.quarantine.read().isEmpty()
+
+
+def test_a_late_record_rewrites_no_month_and_a_batch_leaves_nothing_behind(spark, tmp_path):
+    table, folder = SessionUpserts(spark, tmp_path), tmp_path / "clean_session_months"
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    staged = set(scratch.rglob("part-*"))
+
+    def apply(*records: dict) -> set[str]:
+        table.apply_batch(frame(spark, "charge_sessions", list(records)))
+        return data_files(folder)
+
+    month, late = apply(*map(record, range(500))), apply(record(500))
+    corrected = apply(record(501, id_session=500, lasts=timedelta(hours=2)))
+    assert month < late and late & corrected == month
+    assert apply(record(500), record(502, id_session=7)) == corrected
+    assert set(by_key(table.read(), "record_id")) == {*range(500), 501}
+    assert len(list(folder.rglob("part-*"))) == len(corrected) and set(scratch.rglob("part-*")) == staged
+
+
 def test_upserts_end_with_the_cleaned_table(spark, rough_dir, expected, tmp_path):
     records, inbox = pq.read_table(f"{rough_dir}/charge_sessions.parquet"), tmp_path / "inbox"
     table = SessionUpserts(spark, tmp_path)
