@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampatlas.functions.geometry import CROSSES_RAY, SEGMENT, TIE_M, of_struct, segment_distance
+from ampatlas.functions.geometry import CROSSES_RAY, SEGMENT, TIE_M, join_parts, of_struct, segment_distance
 from ampatlas.functions.numbers import double
 from ampatlas.operators.joins import cell_join, fits_broadcast, lookup_join, row_bytes, text_bytes, total_bytes
 from ampatlas.operators.ranking import closest_per_group
@@ -25,6 +25,28 @@ _EDGES_PER_BAND = 4
 _EDGE_BYTES = 80
 
 
+def polygons_near(points: DataFrame, polygons: DataFrame, key: str, reach: float) -> DataFrame:
+    """The ``key`` and ``geom`` of the polygons whose bounding box comes within ``reach`` of one of the points.
+
+    Only boxes and hashes are shuffled. Of equal geometries only the one with the lowest key is kept, as the
+    others cannot win a search that breaks ties by key.
+    """
+    pad = double(reach + TIE_M)
+    box = [f"{end}_{axis} {sign} {pad} AS {end}_{axis}" for end, sign in (("min", "-"), ("max", "+")) for axis in "xy"]
+    shape = f"xxhash64(geom, transform({join_parts('geom')}, ring -> size(ring))) AS shape"
+    boxes = shapes.with_bounds(polygons, key).selectExpr(key, shape, *box)
+    boxes = boxes.groupBy(*boxes.columns[1:]).agg(F.min(key).alias(key))
+    cell = shapes.grid_level("greatest(max_x - min_x, max_y - min_y, 1) / 2")
+    boxes, seen = stage_observed(boxes.selectExpr("*", f"{cell} AS cell"), cells="collect_set(cell)")
+
+    probes = shapes.own_cell(shapes.on_levels(points.select("x", "y"), seen["cells"]))
+    covered = shapes.in_box_cells(boxes.drop("shape"))
+    pairs = cell_join(probes, covered, shapes.CELL, right_bytes=9 * seen["rows"] * row_bytes(covered))
+    hit = pairs.where("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y").select(key).distinct()
+    hit, seen = stage_observed(hit, size=total_bytes(hit))
+    return lookup_join(polygons.select(key, "geom"), hit, [key], [key], "left_semi", seen["size"], keys_like=hit)
+
+
 def locate(points: DataFrame, polygons: DataFrame, key: str, reach: float) -> DataFrame:
     """One row per point and polygon that holds it or has an edge within ``reach`` metres of it.
 

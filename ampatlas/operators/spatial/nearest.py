@@ -1,23 +1,20 @@
-"""Exact nearest-neighbour searches without a distance limit.
+"""Exact nearest neighbours without a distance limit.
 
-Both searches take two steps. Sorting along a space-filling curve puts some near partners next to each point;
+The search takes two steps. Sorting along a space-filling curve puts some near partners next to each point;
 the distance to them is a ``reach`` within which the true answer must lie. Then each point looks at the few
 cells around it on the grid level that suits its reach. Cities get small cells and the countryside large
 ones, so a point has few candidates wherever it lies.
 """
 
-import math
-from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampatlas.functions.geometry import LENGTH, SEGMENT, TIE_M, distance, segment_distance, z_order
+from ampatlas.functions.geometry import TIE_M, distance, z_order
 from ampatlas.operators.joins import cell_join, row_bytes
-from ampatlas.operators.ranking import closest_per_group, first_per_group, rank_rows
+from ampatlas.operators.ranking import first_per_group, rank_rows
 from ampatlas.operators.spatial import shapes
-from ampatlas.session import small_table
 from ampatlas.storage.scratch import stage_observed
 
 _CURVE = ("z_coarse", "z_fine")
@@ -25,9 +22,6 @@ _CURVE = ("z_coarse", "z_fine")
 # Farther than any two points of a map, for a run that is too short to give a bound.
 _EVERYWHERE = "1e12"
 
-# The finest grid cuts a segment of average length into no more than this many cells.
-_MAX_CELLS_PER_SEGMENT = 64
-
 
 def _with_reach(points: DataFrame, bound: str) -> DataFrame:
     """Add the ``reach``, which leaves room for ties, and the grid level to search."""
@@ -89,70 +83,3 @@ def spatial_weights(graph: DataFrame, key: str) -> DataFrame:
         "other.distance AS distance_m",
         "1 / degree AS weight",
     )
-
-
-def _bound_by_vertices(points: DataFrame, segments: DataFrame) -> tuple[DataFrame, dict]:
-    """Give each point a reach: the distance to the nearer of the line vertices before and after it on the curve."""
-    vertices = segments.selectExpr("x1 AS x", "y1 AS y", "(x1 AS x, y1 AS y) AS vertex", "hash(*) AS salt")
-    both = points.unionByName(vertices, allowMissingColumns=True).selectExpr("*", *z_order())
-    in_run = f"PARTITION BY run ORDER BY {', '.join(_CURVE)}"
-    beside = (
-        both.repartitionByRange(*_CURVE, "salt")
-        .selectExpr("*", "spark_partition_id() AS run")
-        .selectExpr(
-            "*",
-            f"lag(vertex) IGNORE NULLS OVER ({in_run}) AS before",
-            f"lead(vertex) IGNORE NULLS OVER ({in_run}) AS after",
-        )
-        .where("vertex IS NULL OR before IS NULL OR after IS NULL")
-    )
-
-    def bounded(df: DataFrame) -> tuple[DataFrame, dict]:
-        gaps = ", ".join(distance("x", "y", f"{side}.x", f"{side}.y") for side in ("before", "after"))
-        return stage_observed(
-            _with_reach(df, f"least({gaps})"),
-            spacing=f"percentile_approx(greatest({gaps}), 0.25, 100)",
-            cells="collect_set(if(vertex IS NULL, cell, NULL))",
-            bare_runs="collect_set(if(vertex IS NULL AND reach IS NULL, run, NULL))",
-        )
-
-    staged, seen = bounded(beside)
-    if seen["bare_runs"]:
-        staged, seen = bounded(_borrow_vertices(staged.drop("reach", "cell"), seen["bare_runs"]))
-    return staged.where("vertex IS NULL").selectExpr(*points.columns, "reach", "cell"), seen
-
-
-def _borrow_vertices(beside: DataFrame, bare_runs: list[int]) -> DataFrame:
-    """Lend each run that has no vertex the closest ones of the other runs, of which each offers its two ends."""
-    ends = beside.where("vertex IS NOT NULL").orderBy("run", *_CURVE).select("run", "vertex").collect()
-    places = {run: bisect_left(ends, run, key=lambda end: end.run) for run in bare_runs}
-    loans = [(run, ends[max(at - 1, 0)].vertex, ends[min(at, len(ends) - 1)].vertex) for run, at in places.items()]
-    point = beside.schema["vertex"].dataType.simpleString()
-    loans = small_table(beside.sparkSession, f"run int, lent_before {point}, lent_after {point}", loans)
-    filled = {side: F.coalesce(side, f"lent_{side}") for side in ("before", "after")}
-    return beside.join(F.broadcast(loans), "run", "left").withColumns(filled)
-
-
-def _finest_cell(segment_length: float, vertex_spacing: float, segments_per_point: float) -> float:
-    """Smaller cells give each point fewer candidates, but copy each segment more often; this balances the two."""
-    balanced = vertex_spacing * math.sqrt(segments_per_point) / 2
-    size = max(min(balanced, segment_length / 2), segment_length / _MAX_CELLS_PER_SEGMENT, TIE_M)
-    return 4.0 ** math.ceil(math.log(size, 4))
-
-
-def nearest_line(points: DataFrame, lines: DataFrame, key: str) -> DataFrame:
-    """Add to each of the distinct ``points`` the ``key`` of the nearest line and the ``distance`` to it.
-
-    Distances within a micrometre tie, and the lowest key wins. Without any segment the result is empty.
-    """
-    segments = shapes.line_segments(shapes.distinct_shapes(lines, key), key).selectExpr(key, *SEGMENT)
-    segments, network = stage_observed(segments, mean_length=f"avg({LENGTH})")
-    if not network["rows"]:
-        return points.unionByName(lines.selectExpr(key, "0D AS distance"), allowMissingColumns=True).limit(0)
-    searchers, seen = _bound_by_vertices(points, segments)
-    finest = _finest_cell(network["mean_length"], seen["spacing"] or 0.0, network["rows"] / seen["rows"])
-    searchers = searchers.withColumn("cell", F.greatest("cell", F.lit(finest)))
-    cells = sorted({max(cell, finest) for cell in seen["cells"]})
-    targets = shapes.in_cells(shapes.on_levels(segments, cells), TIE_M)
-    pairs = _pairs_in_reach(searchers, seen["rows"], targets, segment_distance())
-    return closest_per_group(pairs.selectExpr(*points.columns, key, "distance"), points.columns, key)

@@ -5,11 +5,9 @@ on single segments means that no geometry is ever copied whole, however many ver
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import bounding_box, complete_vertices, join_parts
 from ampatlas.functions.numbers import double
-from ampatlas.operators.joins import spread
 
 # A grid cell: its side in metres, its column and its row.
 CELL = ("cell", "cell_x", "cell_y")
@@ -31,9 +29,19 @@ def _indexes(low: str, high: str, size: str = "cell") -> str:
     return f"explode(sequence(floor(({low}) / ({size})), floor(({high}) / ({size}))))"
 
 
-def distinct_shapes(features: DataFrame, key: str) -> DataFrame:
-    """Each geometry once, under its lowest key. Copies cannot win a search that breaks ties by key."""
-    return spread(features.where("geom IS NOT NULL"), key).groupBy("geom").agg(F.min(key).alias(key))
+def in_box_cells(boxes: DataFrame) -> DataFrame:
+    """One row per bounding box and grid cell that it overlaps."""
+    columns, rows = (_indexes(f"min_{axis}", f"max_{axis}") for axis in "xy")
+    return boxes.selectExpr("*", f"{columns} AS cell_x").selectExpr("*", f"{rows} AS cell_y")
+
+
+def with_bounds(polygons: DataFrame, key: str) -> DataFrame:
+    """Each feature's ``key`` and ``geom`` with its complete ``vertices`` and their bounding box."""
+    return (
+        polygons.selectExpr(key, "geom", f"{join_parts(join_parts('geom'))} AS vertices")
+        .selectExpr(key, "geom", f"{complete_vertices('vertices')} AS vertices")
+        .selectExpr("*", *bounding_box("vertices"))
+    )
 
 
 def line_segments(lines: DataFrame, *keep: str) -> DataFrame:
@@ -68,12 +76,8 @@ def sized_edges(polygons: DataFrame, key: str, min_cell: float = 1.0) -> DataFra
     A feature of n vertices is about the square root of n cells high, be it a car park or a county.
     """
     height = "greatest(max_x - min_x, max_y - min_y) / sqrt(greatest(size(vertices), 1))"
-    sized = (
-        polygons.selectExpr(key, "geom", f"{join_parts(join_parts('geom'))} AS vertices")
-        .selectExpr(key, "geom", f"{complete_vertices('vertices')} AS vertices")
-        .selectExpr("*", *bounding_box("vertices"))
-        .selectExpr(key, "geom", f"struct(min_x, {grid_level(f'greatest({height}, {min_cell})')} AS cell) AS grid")
-    )
+    cell = grid_level(f"greatest({height}, {min_cell})")
+    sized = with_bounds(polygons, key).selectExpr(key, "geom", f"struct(min_x, {cell} AS cell) AS grid")
     # Unpacking with a generator keeps later filters from being pushed down into the arithmetic above.
     return ring_edges(sized.selectExpr(key, "geom", "inline(array(grid))"), key, "min_x", "cell")
 

@@ -7,9 +7,8 @@ from ampatlas.functions.geometry import distance
 from ampatlas.functions.projection import project_points, unproject_points
 from ampatlas.operators.joins import lookup_join, spread
 from ampatlas.operators.ranking import closest_per_group
-from ampatlas.operators.spatial.containment import add_polygon, best_polygon
-from ampatlas.operators.spatial.nearest import nearest_line
-from ampatlas.operators.spatial.shapes import distinct_shapes
+from ampatlas.operators.spatial.containment import add_polygon, best_polygon, polygons_near
+from ampatlas.operators.spatial.nearest_line import nearest_line
 from ampatlas.schemas import COVER_CLASSES
 from ampatlas.settings import DEFAULTS
 from ampatlas.storage.scratch import stage
@@ -84,7 +83,7 @@ def assign_land_cover(
 ) -> DataFrame:
     """The patch under each station (``cobertura``) or else the nearest within ``radius`` (``proximidade``)."""
     spots = stations.selectExpr("x", "y").distinct()
-    patches = stage(distinct_shapes(land_cover, "cover_id"))
+    patches = stage(spread(polygons_near(spots, land_cover, "cover_id", radius), "cover_id"))
     matches = best_polygon(spots, patches, "cover_id", radius, edges_cover=True)
     classes = land_cover.selectExpr("cover_id", *(f"{old} AS {new}" for old, new in COVER_CLASSES.items()))
     method = "CASE covered WHEN true THEN 'cobertura' WHEN false THEN 'proximidade' END AS method"

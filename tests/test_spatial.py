@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from ampatlas.functions.projection import ORIGIN_LATITUDE, ORIGIN_LONGITUDE, project_points, unproject_points
-from ampatlas.operators.spatial import boundaries, clipping, containment, nearest, topology
+from ampatlas.operators.spatial import boundaries, clipping, containment, nearest, nearest_line, topology
 from ampatlas.schemas import LINES, POLYGONS
 from tests import brute_force
 from tests.helpers import box, by_key, frame, path, rows_of
@@ -78,7 +78,7 @@ def test_nearest_line_is_exact_at_any_distance(any_session):
     spots = np.vstack([random.integers(-60, 110, (300, 2)) * 5, town, [(-3e6, 2e6)]]).tolist()
     points = frame(any_session, POINTS, [(number, *spot) for number, spot in enumerate(spots)])
     roads = frame(any_session, ROADS, list(enumerate(lines)))
-    found = by_key(nearest.nearest_line(points, roads, "road_id"), "point_id")
+    found = by_key(nearest_line.nearest_line(points, roads, "road_id"), "point_id")
     assert len(found) == len(spots)
     segments = [brute_force.segments(line) for line in lines]
     for number, spot in enumerate(spots):
@@ -87,6 +87,36 @@ def test_nearest_line_is_exact_at_any_distance(any_session):
         assert found[number]["distance"] == pytest.approx(gaps.min(), abs=1e-6)
 
 
+def test_a_town_far_from_a_dense_network_meets_few_of_its_segments(spark, monkeypatch):
+    joins, meet = [], nearest_line._meet
+    monkeypatch.setattr(nearest_line, "_meet", lambda *arguments: joins.append(meet(*arguments)) or joins[-1])
+
+    def joined_rows(count: int) -> int:
+        random = np.random.default_rng(count)
+        town, starts = random.normal((30_000, 0), 300, (count, 2)), random.uniform(-1000, 1000, (count, 2))
+        ends = np.hstack([starts, starts + random.normal(0, 30, (count, 2))])
+        roads = frame(spark, ROADS, [(number, [path(*row)]) for number, row in enumerate(ends)])
+        joins.clear()
+        nearest_line.nearest_line(frame(spark, POINTS, [(n, *spot) for n, spot in enumerate(town)]), roads, "road_id")
+        return sum(pairs.count() for pairs in joins)
+
+    few, many = joined_rows(1000), joined_rows(8000)
+    assert few < 100 * 1000 and many < 2 * 8 * few
+
+
+def test_without_any_segment_no_line_is_nearest(spark):
+    roads = frame(spark, ROADS, [(1, None), (2, [path(0, 5)])])
+    assert nearest_line.nearest_line(frame(spark, POINTS, [(1, 0.0, 0.0)]), roads, "road_id").isEmpty()
+
+
+def test_polygons_far_from_all_points_and_copies_are_never_taken_apart(any_session):
+    near = [WITH_HOLE, WITH_HOLE, [[box(120, 0, 130, 100)]], [[box(-9e4, -9e4, 9e4, 9e4)]]]
+    far = [[[box(x, 0, x + 10, 100)]] for x in range(121, 5000, 50)]
+    areas = frame(any_session, AREAS, list(enumerate(near + far + UNUSABLE)))
+    kept = containment.polygons_near(frame(any_session, POINTS, [(1, 100.0, 50.0)]), areas, "area_id", 20.0)
+    assert set(by_key(kept, "area_id")) == {0, 2, 3}
+
+
 def test_nearest_neighbours_are_exact_at_any_density(any_session):
     random = np.random.default_rng(7)
     spots = np.vstack(
