@@ -2,7 +2,7 @@
 
 A permutation is a keyed bijection of the station positions that can be evaluated for any single position. A
 task therefore tests one block of nearby stations under a batch of permutations without seeing the rest of
-the graph. The values reach it by broadcast while they are small enough, and by a join beyond that.
+the graph. It asks each shelf of values for those that it needs, and requests and answers travel as packed arrays.
 """
 
 import math
@@ -11,16 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ampatlas.functions.numbers import double, stable_sum
-from ampatlas.operators.joins import fits_broadcast
 from ampatlas.operators.stats.local_moran import pseudo_p_value, spatial_lag
 from ampatlas.operators.stats.moments import Moments, moments
 from ampatlas.settings import DEFAULTS
 
 BLOCK_STATIONS = 4096
+_BLOCKS_PER_SHELF = 8
 _BATCH_PERMUTATIONS = 125
 _MIXING_STEPS = 6
 
@@ -36,6 +37,10 @@ class Shuffles:
     count: int
     seed: int
 
+    @property
+    def batches(self) -> int:
+        return math.ceil(self.count / _BATCH_PERMUTATIONS)
+
     def batch(self, number: int) -> range:
         return range(self.count)[number * _BATCH_PERMUTATIONS:][:_BATCH_PERMUTATIONS]
 
@@ -78,52 +83,65 @@ class _Block:
         return pa.table({"permutation": np.array(self.permutations, np.int32), "parts": list(parts)})
 
 
-_PARTS = "permutation int, parts array<double>"
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of rows of ``values``, each as one binary."""
+    offsets = np.concatenate([[0], np.cumsum(sizes) * values[:1].nbytes]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def _parts_by_broadcast(blocks: DataFrame, values: DataFrame, shuffles: Shuffles) -> DataFrame:
-    ordered = values.toArrow().sort_by("source")["z"].combine_chunks()
-    shared = blocks.sparkSession.sparkContext.broadcast(ordered.flatten().to_numpy().reshape(len(ordered), -1))
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
-    def test_block(rows: pa.Table) -> pa.Table:
-        block = _Block(rows, shuffles)
-        return block.cross_products(shared.value[block.sources])
 
-    return blocks.groupBy("unit").applyInArrow(test_block, _PARTS)
+def _parts(blocks: DataFrame, values: DataFrame, shuffles: Shuffles, shelf_size: int, tasks: int) -> DataFrame:
+    """Every unit's part of I. A shelf is kept once per batch of permutations, so it serves about one unit per block."""
 
+    def shelves_of(rows: pa.Table) -> tuple[_Block, np.ndarray, np.ndarray]:
+        block = _Block(rows, shuffles)
+        shelves = block.sources.ravel() // shelf_size * shuffles.batches + rows["batch"][0].as_py()
+        return block, shelves, np.argsort(shelves, stable=True)
 
-def _parts_by_join(blocks: DataFrame, values: DataFrame, shuffles: Shuffles) -> DataFrame:
     def request(rows: pa.Table) -> pa.Table:
-        sources = _Block(rows, shuffles).sources.ravel()
-        return rows.select(["unit"]).slice(0, 1).append_column("sources", pa.array([sources]))
+        block, shelves, order = shelves_of(rows)
+        asked, sizes = np.unique(shelves[order], return_counts=True)
+        places = _packed((block.sources.ravel()[order] % shelf_size).astype(np.int32), sizes)
+        unit = pa.repeat(rows["unit"][0], len(asked))
+        return pa.table({"shelf": asked.astype(np.int32), "unit": unit, "packed": places})
+
+    def answer(requests: pa.Table, shelf: pa.Table) -> pa.Table:
+        held = shelf.sort_by("position")["z"].combine_chunks().flatten().to_numpy().reshape(len(shelf), -1)
+        found = held[_unpacked(requests["packed"], np.int32)]
+        return requests.set_column(2, "packed", _packed(found, pc.binary_length(requests["packed"]).to_numpy() // 4))
 
     def test_block(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(rows, shuffles)
-        found = answers.sort_by("place")["z"].combine_chunks().flatten().to_numpy()
+        block, _, order = shelves_of(rows)
+        by_shelf = _unpacked(answers.sort_by("shelf")["packed"], np.float64).reshape(len(order), -1)
+        found = np.empty_like(by_shelf)
+        found[order] = by_shelf
         return block.cross_products(found.reshape(*block.sources.shape, -1))
 
-    requests = blocks.groupBy("unit").applyInArrow(request, "unit int, sources array<bigint>")
-    answers = requests.selectExpr("unit", "posexplode(sources) AS (place, source)")
-    answers = answers.join(values.hint("merge"), "source")
-    return blocks.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(test_block, _PARTS)
+    def by(df: DataFrame, key: str) -> GroupedData:
+        return df.repartition(tasks, key).groupBy(key)
+
+    exchanged = "shelf int, unit int, packed binary"
+    shelves = values.selectExpr("*", f"int(position div {shelf_size} * {shuffles.batches} + batch) AS shelf")
+    requests = by(blocks, "unit").applyInArrow(request, exchanged)
+    answers = by(requests, "shelf").cogroup(by(shelves, "shelf")).applyInArrow(answer, exchanged)
+    tested = by(blocks, "unit").cogroup(by(answers, "unit"))
+    return tested.applyInArrow(test_block, "permutation int, parts array<double>")
 
 
 def _simulate(graph: DataFrame, found: dict[str, Moments], shuffles: Shuffles, block_stations: int) -> DataFrame:
     """``simulated`` values of I: one row per permutation and ``indicator``."""
     spark = graph.sparkSession
     scaled = (f"({name} - {double(mean)}) / {double(math.sqrt(squares))}" for name, (_, mean, squares) in found.items())
-    values = graph.selectExpr("position AS source", f"array({', '.join(scaled)}) AS z")
-    batches = math.ceil(shuffles.count / _BATCH_PERMUTATIONS)
-    tasks = max(spark.sparkContext.defaultParallelism, shuffles.stations // (64 * block_stations))
-    links = "array_prepend(neighbours.position, position) AS links"
+    batched = graph.selectExpr("*", f"explode(sequence(0, {shuffles.batches - 1})) AS batch")
+    values = batched.selectExpr("position", "batch", f"array({', '.join(scaled)}) AS z")
     # A unit of work is one block of stations under one batch of permutations.
-    blocks = (
-        graph.selectExpr("position", links, f"explode(sequence(0, {batches - 1})) AS batch")
-        .selectExpr("*", f"int(position div {block_stations} * {batches} + batch) AS unit")
-        .repartitionById(tasks, "unit")
-    )
-    small = fits_broadcast(spark, 8 * len(found) * shuffles.stations)
-    parts = (_parts_by_broadcast if small else _parts_by_join)(blocks, values, shuffles)
+    unit = f"int(position div {block_stations} * {shuffles.batches} + batch) AS unit"
+    blocks = batched.selectExpr("position", "array_prepend(neighbours.position, position) AS links", "batch", unit)
+    tasks = max(spark.sparkContext.defaultParallelism, shuffles.stations // block_stations)
+    parts = _parts(blocks, values, shuffles, _BLOCKS_PER_SHELF * block_stations, tasks)
     names = f"array({', '.join(map(repr, found))})"
     return (
         parts.selectExpr("permutation", f"inline(arrays_zip({names}, parts)) AS (indicator, part)")

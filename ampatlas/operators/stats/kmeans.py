@@ -1,27 +1,35 @@
 """K-means that gives the same clusters for the same rows, however they are ordered or partitioned.
 
 MLlib seeds its centres partition by partition, so its result changes with the layout, and every restart and
-every k costs its own series of scans. Here Spark first reduces the rows to the weighted means of a bounded
-number of grid cells. Restarts compete on that summary, and Lloyd's iteration then refines the winners on all
-rows, for every k in the same scan.
+every k costs its own series of scans. Here the random choices are hashes of the rows and the sums are whole
+numbers. All restarts for all k advance in the same scans of all rows, and only centres reach the driver.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampatlas.functions.numbers import constant, double, stable_sum
+from ampatlas.functions.numbers import constant, stable_sum
 from ampatlas.settings import DEFAULTS
+from ampatlas.storage.scratch import stage_observed
 
-MAX_CELLS = 2048
-_RESTARTS = 24
-_MAX_ITERATIONS = 100
+log = logging.getLogger(__name__)
 
-# The iteration ends once no more than this share of the rows would still change cluster.
-_SETTLED = 0.01
+RESTARTS = 24
+MAX_ITERATIONS = 100
+
+# A run has converged once an iteration moves no more than this share of the rows to another cluster.
+_SETTLED = 0.005
+# Features are added up in multiples of the inverse of this, at most so many rows at a time.
+_SCALE, _BLOCK_ROWS = 2.0**32, 8192
+
+# A run is named by its number of clusters and the number of its restart.
+Run = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -32,105 +40,124 @@ class Partition:
     sizes: np.ndarray
     within_ss: float
     total_ss: float
+    converged: bool
 
 
-def _nearest(features: Sequence[str], centres: np.ndarray) -> str:
+def nearest_centre(features: Sequence[str], centres: np.ndarray) -> str:
+    """The number of the centre nearest to a row, as an SQL expression."""
     gap = " + ".join(f"pow({name} - _centre[{axis}], 2)" for axis, name in enumerate(features))
     options = constant(centres.tolist(), "array<array<double>>")
-    return f"array_min(transform({options}, (_centre, _no) -> named_struct('gap', {gap}, 'no', _no)))"
+    return f"array_min(transform({options}, (_centre, _no) -> named_struct('gap', {gap}, 'no', _no))).no"
 
 
-def nearest_centre(features: Sequence[str], centres: np.ndarray) -> str:
-    """The number of the centre nearest to a row, as an SQL expression."""
-    return f"{_nearest(features, centres)}.no"
-
-
-def _summarise(df: DataFrame, features: Sequence[str], min_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The means and sizes of the occupied cells of a grid that has at most ``MAX_CELLS`` of them."""
-
-    def cells(width: float) -> list:
-        grid = df.groupBy(*(F.expr(f"floor({name} / {double(width)})") for name in features))
-        means = ", ".join(f"double({stable_sum(name)}) / count(*)" for name in features)
-        mixed = " OR ".join(f"min({name}) < max({name})" for name in features)
-        found = grid.agg(F.expr(f"array({means}) AS mean"), F.expr("count(*) AS size"), F.expr(f"{mixed} AS mixed"))
-        return sorted(found.select("mean", "size", "mixed").limit(MAX_CELLS + 1).collect())
-
-    summary = cells(width := 0.25)
-    while len(summary) < min_cells and any(cell.mixed for cell in summary) and width > 1e-12:
-        summary = cells(width := width / 8)
-    while len(summary) > MAX_CELLS:
-        summary = cells(width := width * 1.5)
-    return np.array([cell.mean for cell in summary]), np.array([cell.size for cell in summary], dtype=float)
-
-
-def _restart(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """One weighted k-means++ run on the summary (Arthur and Vassilvitskii 2007): its cost and its centres."""
-    centres, odds, gaps = np.empty((k, points.shape[1])), weights, np.inf
-    for number in range(k):
-        centres[number] = points[random.choice(len(points), p=odds / odds.sum())]
-        gaps = np.minimum(gaps, ((points - centres[number]) ** 2).sum(axis=1))
-        odds = weights * gaps
-    labels = None
-    for _ in range(_MAX_ITERATIONS):
-        previous, labels = labels, ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        if np.array_equal(labels, previous):
-            break
-        mass = np.bincount(labels, weights, k)[:, None]
-        sums = np.stack([np.bincount(labels, weights * axis, k) for axis in points.T], axis=1)
-        np.divide(sums, mass, out=centres, where=mass > 0)
-    return float(weights @ ((points - centres[labels]) ** 2).sum(axis=1)), centres
-
-
-def _scan(df: DataFrame, features: Sequence[str], centres: dict[int, np.ndarray], before: dict[int, Partition]) -> list:
-    """Per k and cluster: the rows, their feature sums and squares, and how many came from another cluster."""
-    choices = (
-        f"""({k} AS k, {nearest_centre(features, now)} AS cluster,
-            {nearest_centre(features, before[k].centres) if k in before else -1} AS former)"""
-        for k, now in centres.items()
-    )
-    terms = [*features, " + ".join(f"{name} * {name}" for name in features)]
-    sums = f"array({', '.join(f'double({stable_sum(term)})' for term in terms)}) AS sums"
-    clusters = df.selectExpr(*features, f"inline(array({', '.join(choices)}))").groupBy("k", "cluster")
-    totals = clusters.agg(F.expr("count(*) AS size"), F.expr(sums), F.expr("count_if(cluster != former) AS moved"))
-    return sorted(totals.collect())
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows' hashes, and their features as one array per axis."""
+    for batch in batches:
+        for start in range(0, len(batch), _BLOCK_ROWS):
+            hashes, *axes = (column.to_numpy() for column in batch.slice(start, _BLOCK_ROWS).columns)
+            yield hashes.view(np.uint64), np.stack(axes)
+
 
+def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distance from each centre to each point."""
+    return sum((axis - centres[:, [number]]) ** 2 for number, axis in enumerate(points))
 
-def _farthest_row(df: DataFrame, features: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    gap = f"{_nearest(features, centres)}.gap"
-    return np.array(df.selectExpr(f"max(array({gap}, {', '.join(features)}))").first()[0][1:])
+
+def _next_seeds(points: DataFrame, seeds: list[np.ndarray], random: np.random.Generator) -> dict[int, list[float]]:
+    """One step of k-means++ (Arthur and Vassilvitskii 2007) for every restart; none if every row is a seed.
+
+    A row draws a waiting time from its hash, divided by its squared distance to the seeds. The shortest wins.
+    """
+    multipliers = random.integers(2**63, size=len(seeds), dtype=np.uint64) << 1 | 1
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, block in _blocks(batches):
+            waits = -np.log(((np.outer(multipliers, hashes) >> 12) + 0.5) / 2**52)
+            if seeds[0].size:
+                gaps = np.stack([_gaps(block, centres).min(axis=0) for centres in seeds])
+                waits = np.divide(waits, gaps, out=np.full_like(waits, np.inf), where=gaps > 0)
+            winners = np.vstack([waits.min(axis=1), block[:, waits.argmin(axis=1)]])
+            yield pa.record_batch({"restart": np.arange(len(seeds)), "winner": list(winners.T)})
+
+    winners = points.mapInArrow(draw, "restart bigint, winner array<double>").groupBy("restart").agg(F.min("winner"))
+    return {restart: point for restart, (wait, *point) in winners.collect() if wait < np.inf}
+
+
+def _scan(points: DataFrame, centres: dict[Run, np.ndarray], before: dict[Run, np.ndarray]) -> dict[Run, np.ndarray]:
+    """For each run and cluster: its rows, how many of them came from another cluster, and their feature sums."""
+    columns = ["size", "moved", *points.columns[1:]]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in _blocks(batches):
+            whole, totals = np.rint(block * _SCALE).astype(np.int64), []
+            for run, now in centres.items():
+                labels = _gaps(block, now).argmin(axis=0)
+                moved = labels != (_gaps(block, before[run]).argmin(axis=0) if run in before else -1)
+                totals.append(np.zeros((len(columns), len(now)), np.int64))
+                for total, values in zip(totals[-1], [1, moved.astype(np.int64), *whole], strict=True):
+                    np.add.at(total, labels, values)
+            totals = np.hstack(totals)
+            yield pa.record_batch([np.arange(totals.shape[1]), *totals], ["cluster", *columns])
+
+    parts = points.mapInArrow(add_up, ", ".join(f"{name} bigint" for name in ["cluster", *columns]))
+    sums = parts.groupBy("cluster").agg(*(F.expr(f"double(sum(CAST({name} AS decimal(20))))") for name in columns))
+    totals = np.array(sorted(sums.collect()))[:, 1:]
+    totals[:, 2:] /= _SCALE
+    return dict(zip(centres, np.split(totals, np.cumsum([k for k, _ in centres])[:-1]), strict=True))
+
+
+def _partition(centres: np.ndarray, totals: np.ndarray, squares: float) -> Partition:
+    sizes, moved, sums = totals[:, 0], totals[:, 1], totals[:, 2:]
+    means = sums / sizes[:, None]
+    order = np.lexsort(means.T[::-1])
+    return Partition(
+        centres[order],
+        sizes[order].astype(np.int64),
+        within_ss=float(max(squares - sizes[order] @ (means[order] ** 2).sum(axis=1), 0.0)),
+        total_ss=float(squares - (sums.sum(axis=0) ** 2).sum() / sizes.sum()),
+        converged=bool(moved.sum() <= _SETTLED * sizes.sum()),
+    )
 
 
 def kmeans(
-    df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = DEFAULTS.seed
+    df: DataFrame,
+    features: Sequence[str],
+    ks: Sequence[int],
+    seed: int = DEFAULTS.seed,
+    restarts: int = RESTARTS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> dict[int, Partition]:
-    """Partition a stored table by its standardised, non-null ``features`` into k non-empty clusters, for each k.
+    """Partition a table by its standardised, non-null ``features`` into k non-empty clusters, for each k.
 
-    A k above the number of distinct feature vectors is lowered to that number; no rows give no partition.
+    Lloyd's iteration ends for a k once its best restart has converged. If that takes over ``max_iterations``,
+    the partition says so and a warning is logged. A k above the number of distinct feature vectors is lowered
+    to that number; no rows give no partition.
     """
-    points, weights = _summarise(df, features, min_cells=16 * max(ks))
-    centres = {}
-    for k in sorted({min(k, len(points)) for k in ks} - {0}):
-        random = np.random.default_rng([seed % 2**64, k])
-        centres[k] = min((_restart(points, weights, k, random) for _ in range(_RESTARTS)), key=lambda run: run[0])[1]
-
-    partitions: dict[int, Partition] = {}
-    for _ in range(_MAX_ITERATIONS):
+    points, seen = stage_observed(
+        df.selectExpr("xxhash64(*) AS row_hash", *(f"double({name}) AS {name}" for name in features)),
+        squares=f"double({stable_sum(' + '.join(f'{name} * {name}' for name in features))})",
+    )
+    # The first k seeds of a restart are a start for k clusters, so one series of draws serves every k.
+    seeds, random = [np.empty((0, len(features)))] * restarts, np.random.default_rng(seed % 2**64)
+    while len(seeds[0]) < max(ks) and (drawn := _next_seeds(points, seeds, random)):
+        seeds = [np.vstack([earlier, drawn[restart]]) for restart, earlier in enumerate(seeds)]
+
+    counts = sorted({min(k, len(seeds[0])) for k in ks} - {0})
+    centres, before = {(k, restart): seeds[restart][:k] for k in counts for restart in range(restarts)}, {}
+    best: dict[int, Partition] = {}
+    for _ in range(max_iterations):
         if not centres:
             break
-        totals = _scan(df, features, centres, partitions)
-        for k in list(centres):
-            clusters = [row for row in totals if row.k == k]
-            sizes, sums = np.array([row.size for row in clusters]), np.array([row.sums for row in clusters])
-            if sum(row.moved for row in clusters) <= _SETTLED * sizes.sum():
-                del centres[k]
-                continue
-            means, squares = sums[:, :-1] / sizes[:, None], sums[:, -1].sum()
-            if len(clusters) < k:
-                centres[k] = np.vstack([means, _farthest_row(df, features, means)])
-                continue
-            order = np.lexsort(means.T[::-1])
-            within_ss = max(squares - sizes @ (means**2).sum(axis=1), 0.0)
-            total_ss = squares - (sums[:, :-1].sum(axis=0) ** 2).sum() / sizes.sum()
-            partitions[k] = Partition(centres[k][order], sizes[order], float(within_ss), float(total_ss))
-            centres[k] = means[order]
-    return partitions
+        totals = _scan(points, centres, before)
+        filled = (run for run in centres if totals[run][:, 0].all())
+        fits = [_partition(centres[run], totals[run], seen["squares"]) for run in filled]
+        best |= {len(fit.sizes): fit for fit in sorted(fits, key=lambda fit: (-fit.within_ss, fit.converged))}
+        # The centre of an empty cluster stays where it is.
+        before, centres = centres, {
+            run: np.divide(found[:, 2:], found[:, :1], out=centres[run].copy(), where=found[:, :1] > 0)
+            for run, found in totals.items()
+            if not best[run[0]].converged
+        }
+    if unsettled := sorted({k for k, _ in centres}):
+        log.warning("k-means has not converged after %d iterations for k = %s", max_iterations, unsettled)
+    return dict(sorted(best.items()))

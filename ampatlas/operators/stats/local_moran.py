@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.labels import NOT_SIGNIFICANT, QUADRANTS
 from ampatlas.functions.numbers import constant, double
+from ampatlas.operators.joins import broadcast_if_small, row_bytes
 from ampatlas.operators.stats.moments import Moments, moments
 from ampatlas.settings import DEFAULTS
 from ampatlas.storage.scratch import stage_observed
@@ -35,7 +36,7 @@ def _draws(graph: DataFrame, stations: int, size: int, permutations: int, seed:
     numbers = graph.sparkSession.range(permutations, numPartitions=2)
     picks = numbers.selectExpr("id AS draw", f"explode({sample}) AS position")
     return (
-        graph.join(F.broadcast(picks), "position")
+        graph.join(broadcast_if_small(picks, permutations * size * row_bytes(picks)), "position")
         .groupBy("draw")
         .agg(F.expr("sort_array(collect_list((position, z))) AS picked"))
         .selectExpr(
@@ -65,7 +66,7 @@ def _permutation_test(scored: DataFrame, stations: int, slack: float, permutatio
     )
     correction = "aggregate(swaps, 0, (n, swap) -> n + int(swap.own < bar) - int(swap.common < bar))"
     return (
-        scored.join(F.broadcast(swaps), "position", "left")
+        scored.join(broadcast_if_small(swaps, 3 * permutations * (degree + 1) * row_bytes(swaps)), "position", "left")
         .selectExpr("*", f"spatial_lag * {degree} - sign(z) * {double(slack)} AS bar")
         .selectExpr("*", f"{_count_below(seen['sums'], 'bar')} + coalesce({correction}, 0) AS below")
         .selectExpr("*", f"if(z < 0, below, {permutations} - if(z > 0, below, 0)) AS at_least")

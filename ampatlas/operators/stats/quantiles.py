@@ -102,3 +102,34 @@ def exact_quantiles(
     values = df.selectExpr("*", *(f"double({column}) AS {name}_value" for name, (column, _) in wanted.items()))
     grouped = _bracketed(values, keys, wanted, max_values).groupBy(*keys)
     return grouped.agg(*map(F.expr, aggregates)).withColumns(results)
+
+
+def counted_quantiles(df: DataFrame, keys: Sequence[str], wanted: Wanted) -> DataFrame:
+    """The same quantiles from one lazy plan, for the groups that have a value and no null key.
+
+    Nothing runs until the result is used, so it suits views. Equal values are counted before the shuffle. Running
+    counts then work within narrow ranges of values and over the totals of those ranges, never on a whole group.
+    """
+    group = [*keys, "_name", "_fraction"]
+    measures = (f"('{name}', {double(fraction)}, double({column}))" for name, (column, fraction) in wanted.items())
+    values = df.selectExpr(*keys, f"inline(array({', '.join(measures)})) AS (_name, _fraction, _value)")
+    counts = values.where("_value IS NOT NULL").groupBy(*group, "_value").agg(F.count("*").alias("_rows"))
+    counts = counts.selectExpr("*", f"sign(_value) * floor({_SLICES} * log1p(abs(_value))) AS _range")
+    counts = counts.dropna(subset=[*keys, "_range"]).repartition(*group, "_range")
+
+    whole = f"PARTITION BY {', '.join(group)}"
+    ranges = counts.groupBy(*group, "_range").agg(F.sum("_rows").alias("_size")).selectExpr(
+        "*",
+        f"_fraction * (sum(_size) OVER ({whole}) - 1) - (sum(_size) OVER ({whole} ORDER BY _range) - _size) AS _at",
+    )
+    near = counts.join(ranges.where("_at > -1 AND _at < _size").hint("merge"), [*group, "_range"])
+    near = near.selectExpr("*", f"sum(_rows) OVER ({whole}, _range ORDER BY _value) AS _through")
+
+    def interpolated(name: str) -> str:
+        lower, upper = (
+            f"max(_value) FILTER (WHERE _name = '{name}' AND {end}(_at) BETWEEN _through - _rows AND _through - 1)"
+            for end in ("floor", "ceil")
+        )
+        return f"{lower} + max(_at - floor(_at)) FILTER (WHERE _name = '{name}') * ({upper} - {lower}) AS {name}"
+
+    return near.groupBy(*keys).agg(*(F.expr(interpolated(name)) for name in wanted))

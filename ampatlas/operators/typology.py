@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ampatlas.functions.calendar import total_minutes
 from ampatlas.functions.numbers import mean, percent, ratio
@@ -33,15 +34,15 @@ _TRAITS = {
     "z_dc": ("AC", "DC"),
 }
 
-# The outlier screen wants the opposite, so its features are not damped. Both measure energy, where the errors
-# are, and neither grows with a station's size, which keeps a busy but sound hub among the others.
-_SCREEN_FEATURES = {"z_energy": "coalesce(mean_kwh, 0)", "z_load": "coalesce(load_factor, 0)"}
+# The outlier screen looks at a station's worst session, which any number of sound ones cannot dilute, and at its
+# undamped mean, which sets the grossest cases apart. Neither grows with size, so a busy hub stays among the others.
+_SCREEN_FEATURES = {"z_peak": "ln(greatest(peak_load, 1))", "z_energy": "coalesce(mean_kwh, 0)"}
 
 
 def _clustered(stations: DataFrame, features: Mapping[str, str], k: int, seed: int) -> DataFrame:
     """Add the standardised features, the ``cluster`` and its ``cluster_size``."""
     scored = standardise(stations, features)
-    partition = next(iter(kmeans(scored, list(features), [k], seed).values()), None)
+    partition = next(iter(kmeans(scored.select("station_id", *features), list(features), [k], seed).values()), None)
     if partition is None:
         return scored.selectExpr("*", "0 AS cluster", "0L AS cluster_size")
     labelled = scored.selectExpr("*", f"{nearest_centre(list(features), partition.centres)} AS cluster")
@@ -55,7 +56,7 @@ def station_typologies(stations: DataFrame, k: int = DEFAULTS.clusters, seed: in
 
 def typology_count_scan(stations: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = DEFAULTS.seed) -> DataFrame:
     """How well each number of types fits, for choosing among them."""
-    partitions = kmeans(standardise(stations, FEATURES), list(FEATURES), ks, seed)
+    partitions = kmeans(standardise(stations, FEATURES).select("station_id", *FEATURES), list(FEATURES), ks, seed)
     fits = [
         (k, int(fit.sizes.sum()), fit.total_ss, fit.within_ss, int(fit.sizes.min()), int(fit.sizes.max()))
         for k, fit in partitions.items()
@@ -105,8 +106,9 @@ def outlier_screen(valid: DataFrame, settings: Settings = DEFAULTS, tiny_share:
     """Cluster stations on sessions that still include impossible energies, so that the errors stand apart.
 
     ``load_factor`` is the energy over what the station's strongest connector could have delivered while cars
-    were plugged in. A station ``is_suspect`` if it is alone in its cluster, or the cluster has at most
-    ``tiny_share`` of all stations. ``implausible_sessions`` shows what the energy filter will remove there.
+    were plugged in, and ``peak_load`` the same for its worst session. A station ``is_suspect`` if its cluster
+    has at most ``tiny_share`` of all stations, or a typical ``peak_load`` above the ``energy_factor``.
+    ``implausible_sessions`` shows what the energy filter will remove there.
     """
     stations = aggregate(
         valid,
@@ -116,8 +118,12 @@ def outlier_screen(valid: DataFrame, settings: Settings = DEFAULTS, tiny_share:
         mean_kwh=mean("energy_kwh"),
         max_kwh="double(max(energy_kwh))",
         load_factor=ratio("sum(energy_kwh)", f"{total_minutes('elapsed_micros')} / 60 * max(max_watts) / 1000"),
+        peak_load=f"max({ratio('energy_kwh', 'elapsed_minutes / 60 * max_watts / 1000')})",
     )
     stations, seen = stage_observed(stations)
     tiny = f"cluster_size <= {max(1, int(tiny_share * seen['rows']))} AND cluster_size < {seen['rows']}"
     clustered = _clustered(stations, _SCREEN_FEATURES, settings.clusters, settings.seed)
-    return clustered.selectExpr(*stations.columns, "cluster", "cluster_size", f"{tiny} AS is_suspect")
+    typical = aggregate(clustered, ["cluster"], load=f"exp(avg({_SCREEN_FEATURES['z_peak']}))").collect()
+    overloaded = F.col("cluster").isin([cluster for cluster, load in typical if load > settings.energy_factor])
+    suspect = F.expr(tiny) | overloaded
+    return clustered.select(*stations.columns, "cluster", "cluster_size", suspect.alias("is_suspect"))

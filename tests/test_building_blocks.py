@@ -8,7 +8,7 @@ from ampatlas.errors import DataQualityError
 from ampatlas.functions.labels import pressure_class, recode
 from ampatlas.operators import demand, joins, ranking, summaries, supply
 from ampatlas.operators.scope import exclude_districts, only_district
-from ampatlas.operators.stats.quantiles import exact_quantiles
+from ampatlas.operators.stats.quantiles import counted_quantiles, exact_quantiles
 from tests.helpers import by_key, column, frame, rows_of
 
 
@@ -95,6 +95,22 @@ def test_quantiles_stay_exact_when_large_groups_are_narrowed(shuffling, keys):
             assert row[name] == (pytest.approx(np.quantile(values, fraction), rel=1e-12) if values else None)
 
 
+def test_counted_quantiles_are_exact(shuffling):
+    random = np.random.default_rng(3)
+    groups = {
+        "spread": random.normal(0, 50, 5000).tolist(),
+        "two values": [1.0] * 200 + [9.0] * 200,
+        "close": (1 + random.integers(0, 40, 300) / 1e6).tolist(),
+        "single": [-2.0],
+    }
+    rows = [(name, v) for name, values in groups.items() for v in [*values, None]] + [("empty", None)]
+    wanted = {f"q{percent}": ("v", percent / 100) for percent in (0, 25, 50, 90, 100)}
+    found = by_key(counted_quantiles(frame(shuffling, "name string, v double", rows), ["name"], wanted), "name")
+    assert {name: [row[q] for q in wanted] for name, row in found.items()} == {
+        name: pytest.approx(np.quantile(values, [0, 0.25, 0.5, 0.9, 1]), rel=1e-12) for name, values in groups.items()
+    }
+
+
 def test_histogram_edges(spark):
     values = [("range", v) for v in (0.0, 0.1, 0.3, 0.7 - 0.4, 1.0, None)] + [("single", 7.0), ("none", None)]
     bins = by_key(summaries.histogram(frame(spark, "m string, v double", values), "m", "v", bins=10), "m", "bin")

@@ -4,6 +4,7 @@ import itertools
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ampatlas.operators import graphs
@@ -114,7 +115,7 @@ def test_moran_tests_do_not_depend_on_the_way_they_are_run(spark, shuffling):
     whole, spread = graph_of(spark, spots, values, 4), graph_of(shuffling, spots, values, 4).repartition(7)
     (overall,) = rows_of(interpret(global_moran(whole, ["v"], 199)))
     assert overall["interpretation"] == "Positive spatial autocorrelation"
-    assert rows_of(interpret(global_moran(spread, ["v"], 199, block_stations=40))) == [pytest.approx(overall)]
+    assert rows_of(interpret(global_moran(spread, ["v"], 199, block_stations=7))) == [pytest.approx(overall)]
     local = by_key(local_moran(whole, "v"), "id")
     assert by_key(local_moran(spread, "v"), "id") == local
     assert by_key(local_moran(whole, "v", seed=7), "id") != local
@@ -157,3 +158,16 @@ def test_kmeans_finds_planted_groups_in_any_row_order(spark):
 def test_kmeans_makes_no_more_clusters_than_there_are_distinct_rows(spark, values, sizes):
     fits = kmeans.kmeans(frame(spark, "a double", [(value,) for value in values]), ["a"], [4])
     assert {k: fit.sizes.tolist() for k, fit in fits.items()} == ({len(sizes): sizes} if sizes else {})
+
+
+def test_kmeans_centres_are_the_means_of_all_rows_and_an_unfinished_fit_says_so(spark, caplog):
+    points, features = np.random.default_rng(14).uniform(-3, 3, (40_000, 4)) * [2, 1.5, 1, 1], list("abcd")
+    table = spark.createDataFrame(pd.DataFrame(points, columns=features))
+    fit = kmeans.kmeans(table, features, [4], restarts=4)[4]
+    labels = ((points[:, None] - fit.centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert fit.converged and not caplog.text and fit.sizes.tolist() == np.bincount(labels).tolist()
+    assert fit.within_ss == pytest.approx(brute_force.within_ss(points, labels), rel=1e-9)
+    assert (brute_force.nearest_mean(points, labels) == labels).mean() > 0.99
+
+    assert not kmeans.kmeans(table, features, [4], restarts=4, max_iterations=2)[4].converged
+    assert "not converged after 2 iterations" in caplog.text

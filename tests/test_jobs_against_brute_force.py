@@ -134,10 +134,9 @@ def test_outlier_screen_singles_out_stations_with_recording_errors(results, expe
     sessions = expected["mainland_sessions"].to_pandas()
     assert dict(screened.implausible_sessions) == dict(sessions.plausible.ne(True).groupby(sessions.station_id).sum())
     assert dict(screened.cluster.value_counts()) == dict(screened.groupby("cluster").cluster_size.first())
-    suspects = screened[screened.is_suspect]
-    assert 0 < len(suspects) < 0.06 * len(screened)
-    assert screened.mean_kwh.idxmax() in suspects.index
-    assert (suspects.max_kwh > 1000).all()
+    erroneous = screened.max_kwh > 1000
+    assert screened.is_suspect[screened.mean_kwh.idxmax()]
+    assert screened.is_suspect[erroneous].mean() > 0.9 and screened.is_suspect[~erroneous].mean() < 0.05
 
 
 def test_distinct_users_are_within_five_percent(results, expected):
