@@ -9,17 +9,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ampatlas.plans import ingest, views
+from ampatlas.plans import ingest, streams, views
 from ampatlas.plans.catalog import JOBS
 from ampatlas.plans.study import Study
+from ampatlas.plans.updating import update_study_from_deliveries
 from ampatlas.session import start_session
 from ampatlas.settings import DEFAULTS
 from ampatlas.storage.store import StoredTable
 from ampatlas.streaming.arrivals import watch_session_files, watch_table
-from ampatlas.streaming.file_loader import SessionFileLoader
-from ampatlas.streaming.upserts import SessionUpserts, StationMonths
 
 LOADERS = {
+    "all": ingest.load_subfolders,
     "sessions": ingest.load_sessions,
     "registry": ingest.load_registry,
     "registry-update": ingest.update_registry,
@@ -48,12 +48,13 @@ def _add_study_arguments(parser: argparse.ArgumentParser) -> None:
     for name, default in asdict(DEFAULTS).items():
         several = isinstance(default, tuple)
         values = default if several else (default,)
+        kind = type(values[0]) if values else str
         settings.add_argument(
             f"--{name.replace('_', '-')}",
-            type=date.fromisoformat if isinstance(values[0], date) else type(values[0]),
-            nargs=("*" if isinstance(values[0], str) else len(values)) if several else None,
-            metavar=type(values[0]).__name__.upper(),
-            help=f"default: {' '.join(map(str, values))}",
+            type=date.fromisoformat if kind is date else kind,
+            nargs=("*" if kind is str else len(values)) if several else None,
+            metavar=kind.__name__.upper(),
+            help=f"default: {' '.join(map(str, values)) or 'none'}",
         )
 
 
@@ -73,6 +74,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--month", type=month, metavar="YYYY-MM", help="sessions: the month that the files deliver")
     load.add_argument("--layer", help="boundaries, land-cover: the GeoPackage layer")
 
+    update = command("update", "carry new session files and workbooks through to the pressure table")
+    update.add_argument("sessions_folder")
+    update.add_argument("registry_folder")
+    _add_study_arguments(update)
+
     stream = command("stream", "keep a table current with what arrives in a folder")
     stream.add_argument("table", choices=("raw-sessions", "clean-sessions", "station-months"))
     stream.add_argument("inbox", help="CSV deliveries for raw-sessions, otherwise Parquet files of charge records")
@@ -95,20 +101,18 @@ def _parser() -> argparse.ArgumentParser:
 
 def _stream(spark: SparkSession, table: str, inbox: str, target: str, every: str | None) -> DataFrame:
     if table == "raw-sessions":
-        loader = SessionFileLoader(spark, target)
-        loader.start(watch_session_files(spark, inbox), every).awaitTermination()
-        return loader.account()
+        return streams.stream_session_files(watch_session_files(spark, inbox), target, every)
+    records = watch_table(spark, inbox, "charge_sessions")
     if table == "clean-sessions":
-        current = SessionUpserts(spark, target)
-    else:
-        current = StationMonths(Study(spark, target).computed(Study.supply), target)
-    current.start(watch_table(spark, inbox, "charge_sessions"), every).awaitTermination()
-    return current.read()
+        return streams.stream_session_upserts(records, target, every)
+    return streams.stream_station_months(records, Study(spark, target).computed(Study.supply), target, every)
 
 
 def _execute(spark: SparkSession, command: str, **options) -> DataFrame:
     if command == "load":
         return LOADERS[options.pop("kind")](spark, **options)
+    if command == "update":
+        return update_study_from_deliveries(spark, **options)
     if command == "stream":
         return _stream(spark, **options)
     if command == "sql":

@@ -16,6 +16,7 @@ DAY_PERIODS = {
     "noite": range(18, 22),
     "noite_tardia": range(22, 24),
 }
+DAY_PERIOD_HOURS = {name: f"{hours.start:02}:00 to {hours.stop:02}:00" for name, hours in DAY_PERIODS.items()}
 REST_PERIODS = ("madrugada", "noite", "noite_tardia")
 SEASONS = {"inverno": (12, 1, 2), "primavera": (3, 4, 5), "verao": (6, 7, 8), "outono": (9, 10, 11)}
 

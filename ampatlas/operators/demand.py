@@ -14,7 +14,7 @@ from ampatlas.functions.labels import pressure_class
 from ampatlas.functions.numbers import flag, mean, ratio
 from ampatlas.operators.ranking import pseudonymize
 from ampatlas.operators.scope import complete_case
-from ampatlas.operators.stats.quantiles import Wanted, exact_quantiles
+from ampatlas.operators.stats.quantiles import Wanted, counted_quantiles, exact_quantiles
 from ampatlas.operators.summaries import aggregate, scale_to_maximum
 from ampatlas.operators.territory import PLACE
 from ampatlas.settings import DEFAULTS
@@ -81,13 +81,23 @@ def _with_rates(totals: DataFrame) -> DataFrame:
 
 
 def summarise(
-    sessions: DataFrame, keys: Sequence[str], counts: Mapping[str, str], medians: Wanted, sums: Mapping[str, str]
+    sessions: DataFrame,
+    keys: Sequence[str],
+    counts: Mapping[str, str],
+    medians: Wanted,
+    sums: Mapping[str, str],
+    stored: bool = True,
 ) -> DataFrame:
     """The number of ``sessions`` per group with distinct ``counts``, exact ``medians`` and plain ``sums``.
 
-    The sums ride along with the medians, so that the many rows shuffled for the counts are bare keys.
+    For ``stored`` sessions the sums ride along with the medians, so that the many rows shuffled for the counts
+    are bare keys. Otherwise nothing is read now, and Spark later skips the medians if they are not asked for.
     """
-    also = [f"{sql} AS {name}" for name, sql in {"sessions": "count(*)", **sums}.items()]
+    sums = {"sessions": "count(*)", **sums}
+    if not stored:
+        totals = aggregate(sessions, keys, **counts, **sums)
+        return totals.join(counted_quantiles(sessions, keys, medians), list(keys), "left")
+    also = [f"{sql} AS {name}" for name, sql in sums.items()]
     counted = aggregate(sessions, keys, **counts).hint("merge")
     return exact_quantiles(sessions, keys, medians, also).join(counted, list(keys), "left")
 
@@ -102,9 +112,9 @@ def station_totals(sessions: DataFrame, **more: str) -> DataFrame:
     return _with_rates(aggregate(sessions, ["station_id"], **measures, working_hours_share=working_hours))
 
 
-def station_demand(sessions: DataFrame) -> DataFrame:
-    """Sessions, users, energy, duration, cost and monthly rates per station, from stored sessions."""
-    totals = summarise(sessions, ["station_id"], _STATION_COUNTS, MEDIANS, _STATION_SUMS)
+def station_demand(sessions: DataFrame, stored: bool = True) -> DataFrame:
+    """Sessions, users, energy, duration, cost and monthly rates per station."""
+    totals = summarise(sessions, ["station_id"], _STATION_COUNTS, MEDIANS, _STATION_SUMS, stored)
     return _with_rates(totals).selectExpr(*DEMAND_COLUMNS)
 
 

@@ -9,13 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampatlas.functions.calendar import time_tags
+from ampatlas.functions.calendar import month_of, time_tags
 from ampatlas.functions.labels import DAY_TYPES, recode
 from ampatlas.functions.numbers import ratio
 from ampatlas.operators.demand import COST, ENERGY, MEDIANS, MINUTES, summarise
 from ampatlas.operators.ranking import mark_peak
 from ampatlas.operators.scope import in_window, study_window
-from ampatlas.operators.stats.quantiles import exact_quantiles
+from ampatlas.operators.stats.quantiles import counted_quantiles
 from ampatlas.operators.summaries import aggregate, stack, with_shares
 from ampatlas.settings import DEFAULTS
 
@@ -105,10 +105,10 @@ def hourly_weekend_profile(hourly: DataFrame, window: Window = DEFAULTS.window)
     return mark_peak(profile, "sessions_per_day", "start_hour", by=["week_part"])
 
 
-def monthly_demand(sessions: DataFrame, window: Window = DEFAULTS.window) -> DataFrame:
-    """Demand, active infrastructure, users, energy, duration and cost per month, from stored sessions."""
-    counts = _distinct("stations", "raw_evses", "connectors", "users")
-    months = summarise(study_window(sessions, window), ["start_month"], counts, MEDIANS, ENERGY | MINUTES | COST)
+def monthly_demand(sessions: DataFrame, window: Window = DEFAULTS.window, stored: bool = True) -> DataFrame:
+    """Demand, active infrastructure, users, energy, duration and cost per month."""
+    counts, sums = _distinct("stations", "raw_evses", "connectors", "users"), ENERGY | MINUTES | COST
+    months = summarise(study_window(sessions, window), ["start_month"], counts, MEDIANS, sums, stored)
     return months.selectExpr(
         "start_month", "sessions", *counts, *ENERGY, "median_kwh", *MINUTES, "median_minutes", *COST
     )
@@ -154,9 +154,10 @@ def _distinct_per_bucket(sessions: DataFrame, name: str) -> DataFrame:
 def time_profiles(sessions: DataFrame, window: Window = DEFAULTS.window) -> DataFrame:
     """All of ``PROFILES`` in one long table, from stored sessions."""
     sessions, keys, counts = study_window(sessions, window), ["profile", "bucket"], ["stations", "users"]
-    sums = {"sessions": "count(*)", "observed_days": "bigint(size(collect_set(start_date)))", **ENERGY}
-    buckets = stack(sessions, PROFILES, *keys, keep=["start_date", "energy_kwh"])
-    totals = exact_quantiles(buckets, keys, _MEDIAN_ENERGY, [f"{sql} AS {name}" for name, sql in sums.items()])
+    hourly = hourly_totals(sessions).selectExpr("*", f"{month_of('start_date')} AS start_month")
+    totals = _daily_profile(stack(hourly, PROFILES, *keys, keep=["start_date", "n", "kwh", "metered"]), keys, window)
+    energies = stack(sessions, PROFILES, *keys, keep=["energy_kwh"])
+    totals = totals.join(counted_quantiles(energies, keys, _MEDIAN_ENERGY), keys, "left")
     for name in counts:
         totals = totals.join(_distinct_per_bucket(sessions, name).hint("merge"), keys, "left")
     totals = totals.fillna(0, counts)

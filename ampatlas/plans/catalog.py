@@ -17,11 +17,13 @@ from ampatlas.plans import (
     preparation,
     supply,
     typologies,
+    updating,
     views,
 )
 
 _MODULES = (
     loading, preparation, demand, supply, coverage, maps, hotspots, typologies, expansion, context, views, full_run,
+    updating,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -1,13 +1,13 @@
 """Jobs on what surrounds the stations, and on what sets the priority stations apart."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampatlas.assertions import require_equal, require_filled
-from ampatlas.functions.labels import ARTIFICIAL_COVER, LAND_COVER, LISA_CLASSES, PARKING_TYPES, ROAD_CATEGORIES, recode
+from ampatlas.functions.labels import ARTIFICIAL_COVER, LAND_COVER, LISA_CLASSES, recode, spelled_out
 from ampatlas.operators import coverage, summaries, supply
 from ampatlas.operators.joins import flag_members
 from ampatlas.operators.priority import IS_HOT_SPOT
@@ -35,9 +35,12 @@ def _priorities_in_context(study: Study) -> DataFrame:
     return stations
 
 
-def _labelled_frequency(stations: DataFrame, column: str, labels: dict[str, str]) -> DataFrame:
-    label = recode(column, labels, keep_unmapped=True).alias("english_label")
-    return summaries.frequency(stations, column).select(column, label, "stations", "station_pct")
+def _labelled_frequency(stations: DataFrame, column: str, label: Column) -> DataFrame:
+    return summaries.frequency(stations, column).select(column, label.alias("english_label"), "stations", "station_pct")
+
+
+def _land_cover_frequency(stations: DataFrame) -> DataFrame:
+    return _labelled_frequency(stations, "land_cover", recode("land_cover", LAND_COVER, keep_unmapped=True))
 
 
 def _class_crosstabs(stations: DataFrame, dimensions: Sequence[str] = _SURROUNDINGS) -> DataFrame:
@@ -74,20 +77,23 @@ def land_cover_distribution(spark: SparkSession, data_dir: str, **options) -> Da
     """On what kind of land the analysed stations stand."""
     cover, analysed = Study(spark, data_dir, **options).side_by_side(Study.land_cover, Study.analysed)
     stations = supply.active_stations(cover, analysed).selectExpr("label_1 AS land_cover")
-    return _labelled_frequency(stations, "land_cover", LAND_COVER)
+    return _land_cover_frequency(stations)
 
 
-def road_category_distribution(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """What kind of road is nearest to the analysed stations."""
+def road_category_distribution(
+    spark: SparkSession, data_dir: str, labels: Mapping[str, str] | None = None, **options
+) -> DataFrame:
+    """What kind of road is nearest to the analysed stations; ``labels`` translates the categories that it names."""
     roads, analysed = Study(spark, data_dir, **options).side_by_side(Study.nearest_roads, Study.analysed)
     stations = supply.active_stations(roads, analysed).selectExpr("category AS road_category")
-    return _labelled_frequency(stations, "road_category", ROAD_CATEGORIES)
+    return _labelled_frequency(stations, "road_category", recode("road_category", labels or {}, keep_unmapped=True))
 
 
 def parking_distribution(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Where cars park at the analysed stations."""
     study = Study(spark, data_dir, **options)
-    return _labelled_frequency(supply.active_stations(study.amenities, study.analysed), "parking_type", PARKING_TYPES)
+    stations = supply.active_stations(study.amenities, study.analysed)
+    return _labelled_frequency(stations, "parking_type", spelled_out("parking_type"))
 
 
 def road_distance_by_group(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -155,7 +161,7 @@ def station_context(spark: SparkSession, data_dir: str, **options) -> DataFrame:
         clusters = range(study.settings.clusters)
         by_cluster = summaries.crosstab(context, "land_cover", "cluster", clusters)
         study.export(
-            land_cover_distribution=_labelled_frequency(context, "land_cover", LAND_COVER),
+            land_cover_distribution=_land_cover_frequency(context),
             priority_land_cover=summaries.compare_distributions(context, "is_priority", "land_cover"),
             land_cover_by_cluster=summaries.widen(by_cluster, ["land_cover"], "cluster", clusters),
             **_wide_crosstabs(_class_crosstabs(context)),

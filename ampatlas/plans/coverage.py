@@ -1,9 +1,22 @@
 """Jobs on how well each municipality is served, by its residents and by its roads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ampatlas.operators import coverage
+from ampatlas.operators import coverage, summaries
+from ampatlas.operators.joins import merge_one_to_one
+from ampatlas.operators.scope import only_district
 from ampatlas.plans.study import Study
+from ampatlas.storage.scratch import stage
+
+_PER_RESIDENT = ("people_per_km2", "stations_per_10k", "evses_per_10k", "kw_per_10k")
+
+
+def _describe_municipalities(study: Study, name: str, table: DataFrame, indicators: Sequence[str]) -> DataFrame:
+    study.report(f"{name}_count", table.selectExpr("count(*) AS municipalities"))
+    return summaries.describe(table, indicators).withColumnRenamed("stations", "municipalities")
 
 
 def municipal_demographics(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -37,3 +50,25 @@ def coverage_extremes(spark: SparkSession, data_dir: str, **options) -> DataFram
     study = Study(spark, data_dir, **options)
     by_road = study.road_coverage
     return coverage.coverage_extremes(study.population_coverage, by_road)
+
+
+def municipal_coverage_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Export one table of population, supply and roads per mainland municipality, and describe its indicators."""
+    study = Study(spark, data_dir, **options)
+    by_road, by_resident = study.side_by_side(
+        lambda: stage(study.road_coverage), lambda: study.computed(Study.population_coverage)
+    )
+    by_resident = by_resident.select("municipality_code", "population", "stations_per_1k", *_PER_RESIDENT)
+    table = study.publish("municipal_coverage", merge_one_to_one("municipality_code", by_road, by_resident))
+    indicators = ("stations", "evses", "total_kw", "road_km", "stations_per_km", *_PER_RESIDENT)
+    return _describe_municipalities(study, "municipal_coverage", table, indicators)
+
+
+def describe_district_context(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """List the municipalities of one ``district`` by density, and describe how density and supply vary among them."""
+    study = Study(spark, data_dir, **options)
+    context = coverage.municipal_context(study.demographics, study.supply)
+    shown = ("municipality_code", "municipality", *_PER_RESIDENT)
+    table = stage(only_district(context, study.settings.district).select(*shown))
+    study.export(district_context=table.orderBy(F.desc_nulls_last("people_per_km2"), "municipality_code"))
+    return _describe_municipalities(study, "district_context", table, _PER_RESIDENT)

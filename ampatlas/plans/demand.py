@@ -4,15 +4,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ampatlas.functions.labels import DAY_PERIOD_NAMES, DAY_TYPES, SEASON_NAMES, recode
+from ampatlas.functions.calendar import DAY_PERIOD_HOURS
+from ampatlas.functions.labels import DAY_TYPES, SEASON_NAMES, recode
 from ampatlas.operators import demand, profiles, ranking, sketches, summaries, supply
-from ampatlas.operators.scope import exclude_districts
+from ampatlas.operators.scope import exclude_districts, study_window
+from ampatlas.operators.sessions import calendar_features
 from ampatlas.plans.study import Study
 from ampatlas.storage.scratch import stage
 from ampatlas.storage.store import StoredTable
 
 _TOP_STATION_HEADINGS = ("Station", "District", "Municipality", "Sessions", "Unique Users", "Energy (MWh)")
-_CATEGORIES = {"day_type": DAY_TYPES, "day_period": DAY_PERIOD_NAMES, "season": SEASON_NAMES}
+_CATEGORIES = {"day_type": DAY_TYPES, "day_period": DAY_PERIOD_HOURS, "season": SEASON_NAMES}
 
 
 def station_demand(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -75,7 +77,9 @@ def demand_by_day_type(spark: SparkSession, data_dir: str, **options) -> DataFra
 def holiday_demand(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Demand on holidays alone, national against municipal."""
     study = Study(spark, data_dir, **options)
-    return profiles.holiday_demand(study.tagged_sessions("station_id", "energy_kwh"), study.settings.window)
+    holidays = study_window(study.tagged_sessions(), study.settings.window).where("holiday = 1")
+    holidays = stage(holidays.select("start_time", "holiday", "holiday_scope", "station_id", "energy_kwh"))
+    return profiles.holiday_demand(holidays, study.settings.window)
 
 
 def demand_by_period_and_season(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -131,6 +135,14 @@ def _category_table(rows: DataFrame, dimension: str) -> DataFrame:
     return ranking.in_category_order(table, "bucket", labels)
 
 
+def _headline(sessions: DataFrame, installed: DataFrame) -> DataFrame:
+    return summaries.combine_totals(profiles.session_summary(sessions), installed).selectExpr(
+        "sessions", "energy_kwh", "mean_kwh", "stations AS active_stations", "connectors AS active_connectors",
+        "estimated_evses AS active_evses", "daytime_share", "working_hours_share", "installed_stations",
+        "installed_kw", "installed_stations - stations AS idle_stations", "installed_evses", "installed_connectors",
+    )
+
+
 def demand_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The national demand study: export every time profile and the concentration, and return the headline row."""
     study = Study(spark, data_dir, **options)
@@ -159,24 +171,30 @@ def demand_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
         _publish_top_stations(study, totals)
 
     def headline() -> DataFrame:
-        installed = supply.network_totals(study.located_assets)
-        totals = summaries.combine_totals(profiles.session_summary(tagged), installed)
-        summary = totals.selectExpr(
-            "sessions", "energy_kwh", "mean_kwh", "stations AS active_stations", "connectors AS active_connectors",
-            "estimated_evses AS active_evses", "daytime_share", "working_hours_share", "installed_stations",
-            "installed_kw", "installed_stations - stations AS idle_stations", "installed_evses",
-            "installed_connectors",
-        )
-        return study.publish("demand_summary", summary)
+        return study.publish("demand_summary", _headline(tagged, supply.network_totals(study.located_assets)))
 
     return study.side_by_side(headline, monthly_profile, daily_profiles, category_profiles, station_tables)[0]
 
 
+def demand_headline_without_metros(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Export the headline of demand and supply outside the ``excluded_districts``, over all dates.
+
+    Charge points and connectors are added up over the stations, so an id that two stations use counts twice.
+    """
+    study = Study(spark, data_dir, **options)
+    reduced = partial(exclude_districts, districts=study.settings.excluded_districts)
+    installed = supply.supply_summary(reduced(study.supply)).selectExpr(
+        "total_kw AS installed_kw", *(f"{name} AS installed_{name}" for name in ("stations", "evses", "connectors"))
+    )
+    return study.publish("without_metros_summary", _headline(reduced(study.sessions()), installed))
+
+
 def demand_report_without_metros(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Repeat the time profiles without the ``excluded_districts``, to see if they shape the national pattern."""
     study = Study(spark, data_dir, **options)
     reduced = partial(exclude_districts, districts=study.settings.excluded_districts)
-    sessions = reduced(study.sessions("district", "station_id", "user_id", "energy_kwh"))
+    needed = ("start_time", "start_month", "station_id", "user_id", "energy_kwh")
+    sessions = calendar_features(stage(reduced(study.clean_sessions).select(*needed)))
 
     def time_profiles() -> DataFrame:
         rows = stage(profiles.time_profiles(sessions, study.settings.window))

@@ -29,6 +29,15 @@ def station_priorities(spark: SparkSession, data_dir: str, **options) -> DataFra
     )
 
 
+def describe_priority_stations(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of the priority stations' demand, size and technology."""
+    indicators = (
+        "sessions_per_month", "kwh_per_month", "sessions_per_evse", "kwh_per_kw", "evses", "connectors", "total_kw",
+        "max_kw", "has_dc", "has_fast",
+    )
+    return summaries.describe(Study(spark, data_dir, **options).priorities.where("is_priority"), indicators)
+
+
 def hotspot_distribution(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Where the hot spots and priority stations lie, by district and by municipality."""
     return priority.hotspot_distribution(Study(spark, data_dir, **options).priorities)
@@ -67,7 +76,7 @@ def expansion_study(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
     def connectivity() -> None:
         k, graph = study.settings.neighbours, study.graph
-        report_connectivity(k, component_counts(graph, [k])[k], graph.where("size(neighbours) = 0").count())
+        report_connectivity(study, k, component_counts(graph, [k])[k], graph.where("size(neighbours) = 0").count())
 
     def autocorrelation() -> None:
         study.export(global_moran=moran_tests(study, study.graph))

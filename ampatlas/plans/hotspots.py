@@ -22,10 +22,12 @@ def _graph(stations: DataFrame, k: int) -> DataFrame:
     return nearest.nearest_neighbours(stations.select("station_id", "x", "y"), "station_id", k)
 
 
-def report_connectivity(k: int, parts: int, islands: int) -> None:
-    """The statistics assume one connected graph, so anything else is a warning."""
-    level = logging.INFO if parts == 1 and not islands else logging.WARNING
-    log.log(level, "the graph of %d neighbours has %d component(s) and %d island(s)", k, parts, islands)
+def report_connectivity(study: Study, k: int, parts: int, islands: int) -> None:
+    """Export whether the graph is connected. The statistics assume that it is, so anything else is a warning."""
+    row = (k, parts, islands, parts == 1 and not islands)
+    counts = small_table(study.spark, "k int, components bigint, islands bigint, connected boolean", [row])
+    if not study.report("graph_connectivity", counts).connected:
+        log.warning("the graph of %d neighbours has %d component(s) and %d island(s)", k, parts, islands)
 
 
 def moran_tests(study: Study, graph: DataFrame) -> DataFrame:
@@ -43,10 +45,11 @@ def knn_weights(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def knn_components(spark: SparkSession, data_dir: str, ks: Sequence[int] = (3, 8, 12, 13), **options) -> DataFrame:
     """Each analysed station's connected component in the neighbour graph, at several numbers of neighbours."""
-    graph = stage(_graph(Study(spark, data_dir, **options).analysed, max(ks)))
+    study = Study(spark, data_dir, **options)
+    graph = stage(_graph(study.analysed, max(ks)))
     labelled = components.label_components(graph, "station_id", ks)
     densest = labelled.where(f"k = {max(ks)}").selectExpr("coalesce(max(components), 0)", "count_if(is_island)")
-    report_connectivity(max(ks), *densest.first())
+    report_connectivity(study, max(ks), *densest.first())
     return labelled
 
 

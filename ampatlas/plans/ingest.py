@@ -6,14 +6,16 @@ never leaves rows doubled or missing. ``target`` can then serve as the ``data_di
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampatlas.operators.joins import lookup_join, spread
+from ampatlas.functions.projection import project_points
+from ampatlas.operators.joins import lookup_join
 from ampatlas.operators.ranking import rank_rows
 from ampatlas.operators.sessions import clean_months
 from ampatlas.operators.summaries import aggregate
@@ -22,13 +24,33 @@ from ampatlas.settings import DEFAULTS, Settings
 from ampatlas.sources import geopackages, session_files, shapefiles
 from ampatlas.sources.census_files import read_census
 from ampatlas.sources.deliveries import Delivery
-from ampatlas.sources.tables import read_files
+from ampatlas.sources.tables import files_fingerprint, read_files
+from ampatlas.storage.folders import Folder
 from ampatlas.sources.workbooks import read_registry
 from ampatlas.storage.scratch import stage
 from ampatlas.storage.store import StoredTable
 
 log = logging.getLogger(__name__)
 
+# For each kind of delivery, the table that it fills and how to read a table of its files.
+TABLES = {
+    "sessions": "charge_sessions",
+    "registry": "asset_registry",
+    "census": "census",
+    "boundaries": "municipalities",
+    "land_cover": "land_cover",
+    "roads": "roads",
+}
+READERS: dict[str, Callable[..., Delivery]] = {
+    "sessions": lambda files: session_files.read_sessions(session_files.split_records(files)),
+    "registry": read_registry,
+    "census": read_census,
+    "boundaries": geopackages.read_boundaries,
+    "land_cover": geopackages.read_land_cover,
+    "roads": shapefiles.read_roads,
+}
+NO_LOADER = "no loader for this kind"
+
 # The serial key of each table, and the column that orders the rows of one file.
 _SERIALS = {
     "asset_registry": ("asset_id", "sheet_row"),
@@ -101,8 +123,7 @@ def store_missing_months(history: DataFrame, target: str) -> None:
     table = raw_sessions(history.sparkSession, target)
     missing = {row[0] for row in history.select("source_month").distinct().collect()} - table.months()
     if missing or not table.exists():
-        records = history.where(F.col("source_month").isin(missing))
-        table.replace_months(spread(records, "record_id div 4096"), missing)
+        table.replace_months(history.where(F.col("source_month").isin(missing)), missing)
 
 
 def clean_stored_months(
@@ -136,45 +157,132 @@ def upsert_stations(delivery: Delivery, target: str) -> DataFrame:
     return _with_account(delivery.files, target, "asset_registry", store_rows)
 
 
+def reload_months(history: DataFrame, delivery: Delivery, target: str, settings: Settings = DEFAULTS) -> list[date]:
+    """Bring delivered months into the stored copy of a session ``history`` and its cleaned table; return them.
+
+    Other months of the history are copied and cleaned only if they are not stored yet.
+    """
+    raw, cleaned = raw_sessions(history.sparkSession, target), cleaned_sessions(history.sparkSession, target)
+    months = store_session_months(delivery, target)
+    store_missing_months(history, target)
+    clean_stored_months(raw.read(), target, (raw.months() - cleaned.months()).union(months), settings)
+    return months
+
+
+def refresh_stations(registry: DataFrame, delivery: Delivery, target: str) -> DataFrame:
+    """``upsert_stations`` on the stored copy of a ``registry``, which is made first if there is none."""
+    copy = StoredTable(registry.sparkSession, f"{target}/asset_registry")
+    if not copy.exists():
+        copy.replace(project_points(registry))
+    return upsert_stations(delivery, target)
+
+
+def read_folder(spark: SparkSession, kind: str, folder: str, **options) -> Delivery:
+    """Read a folder of delivered files of one of the ``TABLES`` kinds; ``options`` are those of its loader."""
+    files = partial(read_files, spark, folder)
+    if kind == "sessions":
+        return session_files.read_sessions(session_files.split_folder(spark, folder, **options))
+    if kind == "roads":
+        return shapefiles.read_roads(files("*.zip"), files(f"*.{{{','.join(shapefiles.PARTS)}}}"))
+    pattern = {"registry": "*.xlsx", "census": "*.csv"}.get(kind, "*.gpkg")
+    return READERS[kind](files(pattern), **options)
+
+
 def load_sessions(spark: SparkSession, folder: str, target: str, month: date | None = None) -> DataFrame:
     """Load a folder of CSV deliveries into ``charge_sessions``, replacing the months that they deliver.
 
     The files deliver ``month`` or, without it, the ``yyyy-MM`` in their names.
     """
-    store_session_months(session_files.read_sessions(session_files.split_folder(spark, folder, month)), target)
+    store_session_months(read_folder(spark, "sessions", folder, month=month), target)
     return raw_sessions(spark, target).read()
 
 
 def load_registry(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Load a folder of XLSX workbooks as ``asset_registry``."""
-    return store_delivery(read_registry(read_files(spark, folder, "*.xlsx")), target, "asset_registry")
+    return store_delivery(read_folder(spark, "registry", folder), target, "asset_registry")
 
 
 def update_registry(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Merge a folder of XLSX workbooks into a stored ``asset_registry``, station by station."""
-    return upsert_stations(read_registry(read_files(spark, folder, "*.xlsx")), target)
+    return upsert_stations(read_folder(spark, "registry", folder), target)
 
 
 def load_census(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Load a folder of census extracts as ``census``."""
-    return store_delivery(read_census(read_files(spark, folder, "*.csv")), target, "census")
+    return store_delivery(read_folder(spark, "census", folder), target, "census")
 
 
 def load_boundaries(spark: SparkSession, folder: str, target: str, layer: str | None = None) -> DataFrame:
     """Load a folder of GeoPackage files as ``municipalities``. Files with several layers need ``layer``."""
-    delivery = geopackages.read_boundaries(read_files(spark, folder, "*.gpkg"), layer)
-    return store_delivery(delivery, target, "municipalities")
+    return store_delivery(read_folder(spark, "boundaries", folder, layer=layer), target, "municipalities")
 
 
 def load_land_cover(
     spark: SparkSession, folder: str, target: str, layer: str = geopackages.LAND_COVER_LAYER
 ) -> DataFrame:
     """Load the named layer of a folder of GeoPackage files as ``land_cover``."""
-    delivery = geopackages.read_land_cover(read_files(spark, folder, "*.gpkg"), layer)
-    return store_delivery(delivery, target, "land_cover")
+    return store_delivery(read_folder(spark, "land_cover", folder, layer=layer), target, "land_cover")
 
 
 def load_roads(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Load a folder of Shapefiles, zipped or not, as ``roads``."""
-    loose = read_files(spark, folder, f"*.{{{','.join(shapefiles.PARTS)}}}")
-    return store_delivery(shapefiles.read_roads(read_files(spark, folder, "*.zip"), loose), target, "roads")
+    return store_delivery(read_folder(spark, "roads", folder), target, "roads")
+
+
+class Waiting(NamedTuple):
+    """The deliveries of one kind: something that changes whenever they do, and how to read them."""
+
+    fingerprint: str
+    read: Callable[[], Delivery]
+
+
+def _load_unless_finished(spark: SparkSession, target: str, kind: str, waiting: Waiting) -> DataFrame:
+    outcomes, table = StoredTable(spark, f"{target}/load_progress/{kind}"), TABLES[kind]
+    if outcomes.tag() == waiting.fingerprint:
+        log.info("%s is loaded already", table)
+        return outcomes.read()
+    delivery = waiting.read()
+    if kind == "sessions":
+        store_session_months(delivery, target)
+    else:
+        store_delivery(delivery, target, table)
+    stored = aggregate(StoredTable(spark, f"{target}/{table}").read(), ["file_name"], stored_rows="count(*)")
+    account = delivery.files.join(stored, "file_name", "left").selectExpr(
+        "file_name",
+        f"'{kind}' AS kind",
+        "if(reason IS NULL, 'loaded', 'refused') AS outcome",
+        "if(reason IS NULL, coalesce(stored_rows, 0), 0) AS stored_rows",
+        "reason",
+    )
+    return outcomes.replace(account, tag=waiting.fingerprint)
+
+
+def load_all(
+    spark: SparkSession, waiting: Mapping[str, Waiting], target: str, strays: DataFrame | None = None
+) -> DataFrame:
+    """Load every kind of delivery into its table, and store one account of all files as ``deliveries``.
+
+    Started again, it skips the kinds that were finished and have not changed. ``strays`` are the ``file_name``
+    and ``kind`` of files that no loader takes; they are listed as refused.
+    """
+    accounts = side_by_side(spark, *(partial(_load_unless_finished, spark, target, *item) for item in waiting.items()))
+    if strays is not None:
+        accounts.append(strays.selectExpr("file_name", "kind", "'refused'", "0L", f"'{NO_LOADER}'"))
+    return StoredTable(spark, f"{target}/deliveries").replace(reduce(DataFrame.union, accounts))
+
+
+def load_folders(spark: SparkSession, folders: Mapping[str, str], target: str) -> DataFrame:
+    """``load_all`` for one folder of files per kind."""
+    waiting = {
+        kind: Waiting(files_fingerprint(spark, folder), partial(read_folder, spark, kind, folder))
+        for kind, folder in folders.items()
+    }
+    return load_all(spark, waiting, target)
+
+
+def load_subfolders(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load those subfolders of ``folder`` that are named after a kind of delivery."""
+    kinds = [name for name in Folder(spark, folder).names() if name in TABLES]
+    if not kinds:
+        raise FileNotFoundError(f"{folder} has none of the subfolders {', '.join(TABLES)}")
+    return load_folders(spark, {kind: f"{folder}/{kind}" for kind in kinds}, target)

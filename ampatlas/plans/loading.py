@@ -1,30 +1,34 @@
 """Jobs that load the deliveries waiting in the file tables. ``ingest`` does the same for folders of files."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import bounding_box, path_length
-from ampatlas.functions.projection import project_points
+from ampatlas.functions.labels import recode
 from ampatlas.operators.joins import flag_members
 from ampatlas.operators.summaries import aggregate
 from ampatlas.operators.territory import TERRITORY, boundaries
 from ampatlas.plans import ingest
 from ampatlas.plans.study import Study
 from ampatlas.schemas import CENSUS_COUNTS, COVER_CLASSES, SESSION_AMOUNTS
-from ampatlas.sources.census_files import read_census
 from ampatlas.sources.deliveries import Delivery
-from ampatlas.sources.geopackages import read_boundaries, read_land_cover
-from ampatlas.sources.session_files import read_sessions, split_records
-from ampatlas.sources.shapefiles import read_roads
-from ampatlas.sources.workbooks import read_registry
-from ampatlas.storage.store import StoredTable
+from ampatlas.sources.tables import table_fingerprint
 
+# The file table in which each kind of delivery waits; all others are maps.
+_FILE_TABLES = {"sessions": "session_files", "registry": "registry_files", "census": "census_files"}
 
-def _load_layer(study: Study, kind: str, read: Callable[[DataFrame], Delivery], table: str) -> DataFrame:
-    files = study.table("map_files").where(F.col("layer_kind") == kind)
-    return ingest.store_delivery(read(files), study.output_dir, table)
+
+def read_waiting(study: Study, kind: str) -> Delivery:
+    """Read the deliveries of one kind from their file table."""
+    if kind in _FILE_TABLES:
+        return ingest.READERS[kind](study.table(_FILE_TABLES[kind]))
+    return ingest.READERS[kind](study.table("map_files").where(F.col("layer_kind") == kind))
+
+
+def _load(study: Study, kind: str) -> DataFrame:
+    return ingest.store_delivery(read_waiting(study, kind), study.output_dir, ingest.TABLES[kind])
 
 
 def _describe_polygons(features: DataFrame, *columns: str) -> DataFrame:
@@ -37,7 +41,7 @@ def _describe_polygons(features: DataFrame, *columns: str) -> DataFrame:
 def load_session_files(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load the CSV deliveries of charge records by source month, refusing faulty files whole."""
     study = Study(spark, data_dir, **options)
-    ingest.store_session_months(read_sessions(split_records(study.table("session_files"))), study.output_dir)
+    ingest.store_session_months(read_waiting(study, "sessions"), study.output_dir)
     return ingest.raw_sessions(spark, study.output_dir).read().selectExpr(
         "file_name", "source_month", "cdr_id", "id_charging_station AS station_id", "evse_id", "connector_id",
         "party_id", "token_uid", "nivel_tensao_transacao", "start_date_time", "start_date", "start_clock",
@@ -47,9 +51,7 @@ def load_session_files(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 def load_registry_workbooks(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load station, charge point and connector rows from workbooks, with typed power and a projected point."""
-    study = Study(spark, data_dir, **options)
-    delivery = read_registry(study.table("registry_files"))
-    return ingest.store_delivery(delivery, study.output_dir, "asset_registry").selectExpr(
+    return _load(Study(spark, data_dir, **options), "registry").selectExpr(
         "file_name", "sheet_row", "id_charging_station AS station_id", "evse_uid", "evse_id", "connector_uid",
         "station_name", "address", "city", "parking_type", "facility", "power_type", "publish", "max_voltage",
         "max_amperage", "max_electric_power", "latitude", "longitude", "x", "y",
@@ -58,10 +60,9 @@ def load_registry_workbooks(spark: SparkSession, data_dir: str, **options) -> Da
 
 def load_census_files(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load population counts by place, sex and age band from census extracts."""
-    study = Study(spark, data_dir, **options)
     bands = ("", "_15_24", "_25_64", "_65_plus")
     names = (f"{who}{band}" for who in ("population", "men", "women") for band in bands)
-    return ingest.store_delivery(read_census(study.table("census_files")), study.output_dir, "census").selectExpr(
+    return _load(Study(spark, data_dir, **options), "census").selectExpr(
         "file_name",
         "codigo_local_residencia AS place_code",
         "local_de_residencia AS place_name",
@@ -71,20 +72,20 @@ def load_census_files(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 def load_boundary_files(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load municipal boundaries from GeoPackage files, and describe each loaded geometry."""
-    loaded = _load_layer(Study(spark, data_dir, **options), "boundaries", read_boundaries, "municipalities")
+    loaded = _load(Study(spark, data_dir, **options), "boundaries")
     sizes = ("area_ha", "perimetro_km AS perimeter_km", "n_freguesias AS parishes")
     return _describe_polygons(boundaries(loaded), *TERRITORY, *sizes)
 
 
 def load_land_cover_files(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load the land-cover layer of GeoPackage files, and describe each loaded geometry."""
-    loaded = _load_layer(Study(spark, data_dir, **options), "land_cover", read_land_cover, "land_cover")
+    loaded = _load(Study(spark, data_dir, **options), "land_cover")
     return _describe_polygons(loaded.withColumnsRenamed(COVER_CLASSES), "cos_fid", *COVER_CLASSES.values(), "area_ha")
 
 
 def load_road_files(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load the lines of the road network from Shapefiles, and describe each loaded geometry."""
-    loaded = _load_layer(Study(spark, data_dir, **options), "roads", read_roads, "roads")
+    loaded = _load(Study(spark, data_dir, **options), "roads")
     length = f"aggregate(geom, 0D, (metres, line) -> metres + {path_length('line')}) AS length_m"
     return loaded.selectExpr("*", "flatten(geom) AS points").selectExpr(
         "file_name", "record_no", "road_number", "categoria AS category", "distrito AS district",
@@ -93,21 +94,26 @@ def load_road_files(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     )
 
 
-def reload_session_months(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Bring new and corrected months into the stored history and its cleaned table; report every month.
+def load_all_deliveries(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Build all six input tables from the delivered files in one resumable run, and account for every file."""
+    study = Study(spark, data_dir, **options)
+    sources = {kind: _FILE_TABLES.get(kind, "map_files") for kind in ingest.TABLES}
+    states = {table: table_fingerprint(spark, data_dir, table) for table in set(sources.values())}
+    waiting = {kind: ingest.Waiting(states[sources[kind]], partial(read_waiting, study, kind)) for kind in sources}
+    maps = study.table("map_files").selectExpr("file_name", "layer_kind AS kind")
+    strays = maps.where(f"(kind IN {tuple(kind for kind in sources if kind not in _FILE_TABLES)}) IS NOT TRUE")
+
+    account = ingest.load_all(spark, waiting, study.output_dir, strays)
+    source = F.when(F.col("reason") == ingest.NO_LOADER, "map_files").otherwise(recode("kind", sources))
+    return account.select(source.alias("source_table"), "file_name", "kind", "outcome", "stored_rows")
+
 
-    Months of the history that are not stored yet are stored first. After that only delivered months are written.
-    """
+def reload_session_months(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Bring new and corrected months into the stored history and its cleaned table; report every month."""
     study = Study(spark, data_dir, **options)
     target, history = study.output_dir, study.table("charge_sessions")
-    raw, cleaned = ingest.raw_sessions(spark, target), ingest.cleaned_sessions(spark, target)
-    delivery, _ = study.side_by_side(
-        lambda: read_sessions(split_records(study.table("session_files"))),
-        lambda: ingest.store_missing_months(history, target),
-    )
-    months = ingest.store_session_months(delivery, target)
-    stale = (raw.months() - cleaned.months()).union(months)
-    kept = ingest.clean_stored_months(raw.read(), target, stale, study.settings)
+    months = ingest.reload_months(history, read_waiting(study, "sessions"), target, study.settings)
+    raw, kept = ingest.raw_sessions(spark, target), ingest.cleaned_sessions(spark, target).read()
 
     month = ["source_month"]
     delivered = F.col("source_month").isin(months)
@@ -125,13 +131,9 @@ def reload_session_months(spark: SparkSession, data_dir: str, **options) -> Data
 def refresh_registry(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Merge the delivered workbooks into a stored copy of the registry; report every station."""
     study = Study(spark, data_dir, **options)
-    original, copy = study.table("asset_registry"), StoredTable(spark, study.path("asset_registry"))
-    delivery, _ = study.side_by_side(
-        lambda: read_registry(study.table("registry_files")),
-        lambda: copy.exists() or copy.replace(project_points(original)),
-    )
+    original = study.table("asset_registry")
     stations = aggregate(
-        ingest.upsert_stations(delivery, study.output_dir),
+        ingest.refresh_stations(original, read_waiting(study, "registry"), study.output_dir),
         ["id_charging_station"],
         file_name="max(file_name)",
         asset_rows="count(*)",

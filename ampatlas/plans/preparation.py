@@ -1,7 +1,6 @@
 """Jobs that place the registry on the map, clean the sessions and account for what was removed."""
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -18,14 +17,13 @@ from ampatlas.sources.tables import check_schema
 from ampatlas.storage.scratch import stage
 from ampatlas.storage.store import StoredTable, write_points
 
-log = logging.getLogger(__name__)
-
 
 def assign_territory(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store a copy of the registry in which every row has its point, municipality, district and regions."""
-    located = Study(spark, data_dir, **options).store(Study.located_assets)
-    counts = located.selectExpr(*(f"count_if(method <=> {how})" for how in ("'within'", "'snapped'", "NULL")))
-    log.info("registry rows: %d within a municipality, %d snapped to one, %d unmatched", *counts.first())
+    study = Study(spark, data_dir, **options)
+    located = study.store(Study.located_assets)
+    matched = (f"count_if(method = '{how}') AS `{how}`" for how in ("within", "snapped"))
+    study.report("territory_counts", located.selectExpr(*matched, "count_if(method IS NULL) AS unmatched"))
     return located.selectExpr("asset_id", "station_id", "x", "y", "method", *territory.TERRITORY)
 
 
@@ -56,7 +54,8 @@ def unified_sessions(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 def clean_sessions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the valid mainland sessions whose energy the station could have delivered, for all later jobs."""
-    return Study(spark, data_dir, **options).store(Study.clean_sessions).selectExpr(*sessions.SESSION_COLUMNS)
+    clean = Study(spark, data_dir, **options).store(Study.clean_sessions, check_key=False)
+    return clean.selectExpr(*sessions.SESSION_COLUMNS)
 
 
 def session_calendar(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -90,6 +89,24 @@ def duration_units(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return quality.duration_units(Study(spark, data_dir, **options).valid_sessions)
 
 
+def correct_duration_units(
+    spark: SparkSession, data_dir: str, units: Mapping[str | None, str] | None = None, **options
+) -> DataFrame:
+    """Convert all durations to hours, and quarantine the sessions that were plausible only as read in minutes.
+
+    ``units`` sets an operator's unit to ``hours`` or ``minutes``; those of the others are told from their sessions.
+    """
+    study = Study(spark, data_dir, **options)
+    converted = sessions.in_hours(study.computed(Study.clean_sessions), units or {}, study.settings)
+    plausible, rejected = study.side_by_side(
+        partial(StoredTable(spark, study.path("sessions_in_hours")).replace, converted.where("plausible")),
+        partial(StoredTable(spark, study.path("implausible_in_hours")).replace, converted.where("NOT plausible")),
+    )
+    return plausible.union(rejected).select(
+        "record_id", "station_id", "party_id", "duration_unit", "duration_hours", "energy_kwh", "plausible"
+    )
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The records and stations that are left after each step from the raw table to the clean sessions."""
     study = Study(spark, data_dir, **options)

@@ -1,12 +1,3 @@
-SELECT parking_type,
-       CASE parking_type
-           WHEN 'PARKING_LOT' THEN 'Parking lot'
-           WHEN 'PARKING_GARAGE' THEN 'Parking garage'
-           WHEN 'UNDERGROUND_GARAGE' THEN 'Underground garage'
-           WHEN 'ON_STREET' THEN 'On-street parking'
-           WHEN 'ON_DRIVEWAY' THEN 'Private driveway'
-           WHEN 'ALONG_MOTORWAY' THEN 'Motorway service area'
-           ELSE parking_type
-       END AS english_label,
+SELECT parking_type, lower(replace(parking_type, '_', ' ')) AS english_label,
        count(*) AS stations, 100 * stations / sum(stations) OVER () AS station_pct
 FROM analysed_stations JOIN station_amenities USING (station_id) GROUP BY parking_type

@@ -1,14 +1,3 @@
-SELECT category AS road_category,
-       CASE category
-           WHEN 'Auto-estrada' THEN 'Motorway'
-           WHEN 'Autoestrada' THEN 'Motorway'
-           WHEN 'Itinerário Principal' THEN 'Primary Route'
-           WHEN 'Itinerário Complementar' THEN 'Complementary Route'
-           WHEN 'Estrada Nacional' THEN 'National Road'
-           WHEN 'Estrada Regional' THEN 'Regional Road'
-           WHEN 'Ramos de Ligação' THEN 'Link Road'
-           WHEN 'Caminho Paralelo' THEN 'Parallel Road'
-           ELSE category
-       END AS english_label,
+SELECT category AS road_category, category AS english_label,
        count(*) AS stations, 100 * stations / sum(stations) OVER () AS station_pct
 FROM analysed_stations JOIN nearest_road USING (station_id) GROUP BY category

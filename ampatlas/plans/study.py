@@ -28,7 +28,7 @@ _HOT_SPOT_MEASURE = "sessions_per_evse"
 _ASSETS = ("asset_registry", "municipalities", "snap_tolerance_m")
 _COVER = ("land_cover", "cover_radius_m")
 _RECORDS = ("charge_sessions", "min_session_minutes", "max_session_hours")
-_SESSIONS = (*_RECORDS, *_ASSETS, "swapped_months", "energy_factor")
+_SESSIONS = (*_RECORDS, *_ASSETS, "swapped_months", "energy_factor", "minute_operators")
 _PRESSURE = (*_SESSIONS, "pressure_cuts")
 _GRAPH = (*_PRESSURE, "neighbours")
 _REDUCED_GRAPH = (*_PRESSURE, "excluded_districts", "max_neighbours")
@@ -99,7 +99,8 @@ class Study(Workspace):
 
     @property
     def valid_sessions(self) -> DataFrame:
-        return sessions.valid_sessions(self.unified_sessions, self.supply, self.table("charge_sessions"))
+        records = self.table("charge_sessions")
+        return self._once("valid", lambda: sessions.valid_sessions(self.unified_sessions, self.supply, records))
 
     @layer("clean_sessions", "record_id", _SESSIONS)
     def clean_sessions(self) -> DataFrame:

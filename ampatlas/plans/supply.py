@@ -1,7 +1,5 @@
 """Jobs on installed infrastructure, and on how much of it is used."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +10,12 @@ from ampatlas.operators.territory import PLACE
 from ampatlas.plans.study import Study
 from ampatlas.storage.scratch import stage
 
-log = logging.getLogger(__name__)
-
 _DISTRICT_COLUMNS = (
     "district", "stations", "used_stations", "idle_stations", "used_share", "idle_pct", "evses", "connectors",
     "total_kw", "mean_total_kw AS mean_station_kw", "fast_stations",
 )
 _METRICS = (
-    "stations", "dc_stations", "fast_stations", "used_stations", "idle_stations", "used_share", "evses",
+    "stations", "dc_stations", "fast_stations", "used_stations", "idle_stations", "used_share", "idle_share", "evses",
     "connectors", "total_kw", "mean_evses", "mean_connectors", "mean_total_kw", "mean_max_kw", "mean_connector_kw",
 )
 
@@ -77,8 +73,9 @@ def used_versus_idle(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 def station_pressure(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store each station's demand against its capacity, the input of clustering and spatial statistics."""
-    pressure = Study(spark, data_dir, **options).store(Study.pressure)
-    log.info("%d of %d stations are incomplete", *pressure.selectExpr("count_if(NOT analysed)", "count(*)").first())
+    study = Study(spark, data_dir, **options)
+    pressure = study.store(Study.pressure)
+    study.report("pressure_counts", pressure.selectExpr("count(*) AS stations", "count_if(NOT analysed) AS incomplete"))
     return pressure.selectExpr(*demand.PRESSURE_COLUMNS)
 
 
@@ -132,7 +129,7 @@ def supply_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
         f"pressure_{label}": f"count_if(used AND pressure_class = '{name}')"
         for name, label in PRESSURE_CLASSES.items()
     }
-    totals = supply.utilization(stations, **classes)
+    totals = supply.utilization(stations, **classes, idle_share="avg(int(NOT used))")
     metrics = summaries.stack_numbers(totals, [*_METRICS, *classes], "metric", "metric_value")
     used = stations.where("used").selectExpr(
         "station_id", "district", "municipality", "sessions_per_month", "evses", "total_kw", "pressure_class"

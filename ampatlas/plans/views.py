@@ -14,14 +14,9 @@ from ampatlas.plans.study import Study
 View = Callable[[Study], DataFrame]
 
 
-def _measured_sessions(study: Study) -> DataFrame:
-    """For views with exact medians, which scan the sessions more than once."""
-    return study.sessions("district", "evse_id", "evse_estimated", *demand.SESSION_MEASURES)
-
-
 def _profile_views(suffix: str, scope: Callable[[Study, DataFrame], DataFrame]) -> dict[str, View]:
     def monthly(study: Study) -> DataFrame:
-        return profiles.monthly_demand(scope(study, _measured_sessions(study)), study.settings.window)
+        return profiles.monthly_demand(scope(study, study.sessions()), study.settings.window, stored=False)
 
     def daily(profile: Callable, study: Study) -> DataFrame:
         return profile(profiles.hourly_totals(scope(study, study.sessions())), study.settings.window)
@@ -47,7 +42,7 @@ def _valid_boundaries(study: Study) -> DataFrame:
 CORE_VIEWS: dict[str, View] = {
     "clean_sessions": lambda study: study.sessions(),
     "station_supply": lambda study: study.supply,
-    "station_demand": lambda study: demand.station_demand(_measured_sessions(study)),
+    "station_demand": lambda study: demand.station_demand(study.sessions(), stored=False),
     "station_pressure": lambda study: study.pressure,
 }
 VIEWS: dict[str, View] = {
@@ -93,7 +88,11 @@ DISTRICT_SUPPLY_AND_USE = """
 
 
 def register_views(study: Study, names: Iterable[str] = VIEWS) -> None:
-    """Register layers as temporary views, replacing any of the same name. Spatial layers are computed now."""
+    """Register layers as temporary views, replacing any of the same name.
+
+    Spatial layers are computed now. Sessions are read only when a statement needs them, unless the study has an
+    ``output_dir``, where its layers are stored.
+    """
     for name in names:
         VIEWS[name](study).createOrReplaceTempView(name)
 

@@ -7,10 +7,10 @@ from collections.abc import Callable, Hashable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ampatlas.schemas import SCHEMAS
-from ampatlas.session import side_by_side
+from ampatlas.session import side_by_side, small_table
 from ampatlas.settings import Settings
 from ampatlas.sources.tables import read_table, table_fingerprint
 from ampatlas.storage.scratch import scratch_path, stage
@@ -83,6 +83,13 @@ class Workspace:
         self.export(**{name: result})
         return result
 
+    def report(self, name: str, counts: DataFrame) -> Row:
+        """Export and log a single row of counts, and return it."""
+        row = counts.first()
+        self.export(**{name: small_table(self.spark, counts.schema, [row])})
+        log.info("%s: %s", name, row.asDict())
+        return row
+
     def side_by_side(self, *steps: Callable | Layer) -> list:
         """Run independent steps, or build independent layers, as concurrent Spark jobs."""
         tasks = [partial(self.layer, step) if isinstance(step, Layer) else step for step in steps]
@@ -98,16 +105,17 @@ class Workspace:
             return rows
         return self._once(("staged", layer), partial(stage, rows))
 
-    def store(self, layer: Layer, refresh: bool = False) -> DataFrame:
-        """Make sure that the layer is stored, with its key checked, and read it from there.
+    def store(self, layer: Layer, refresh: bool = False, check_key: bool = True) -> DataFrame:
+        """Make sure that the layer is stored, and read it from there.
 
-        With ``refresh`` it is built again even if the stored table is up to date.
+        With ``refresh`` it is built again even if the stored table is up to date. A layer that later runs will
+        build on always has its key checked.
         """
         if self._lasting and not refresh:
             return self.layer(layer)
         with self._locks[layer]:
             if refresh or layer not in self._stored:
-                self._built[layer] = self._write(layer, layer.build(self))
+                self._built[layer] = self._write(layer, layer.build(self), check_key or self._lasting)
             return self._built[layer]
 
     def _once(self, key: Hashable, build: Callable):
@@ -140,8 +148,8 @@ class Workspace:
             return self._write(layer, rows)
         return stage(rows) if layer.reused else rows
 
-    def _write(self, layer: Layer, rows: DataFrame) -> DataFrame:
-        table = self._table_of(layer).replace(rows, key=[layer.key], tag=self._origin(layer))
+    def _write(self, layer: Layer, rows: DataFrame, check_key: bool = True) -> DataFrame:
+        table = self._table_of(layer).replace(rows, key=[layer.key] if check_key else [], tag=self._origin(layer))
         log.info("stored %s", layer.name)
         self._stored.add(layer)
         return table

@@ -4,19 +4,24 @@ import re
 
 import pytest
 
-from ampatlas.operators import profiles, territory
+from ampatlas.operators import profiles, sessions, territory
 from ampatlas.operators.scope import study_window
 from ampatlas.operators.spatial import clipping, nearest
 from ampatlas.operators.spatial.containment import locate
+from ampatlas.operators.spatial.nearest_line import nearest_line
+from ampatlas.plans import demand, views
 from ampatlas.plans.study import Study
 
 
 @pytest.fixture
-def plan(capsys):
+def plan(capsys, staged):
+    """Explain a result, and check it and every table that was staged on the way to it."""
+
     def explain(df) -> str:
         df.explain("formatted")
         text = capsys.readouterr().out
-        assert not re.search("CartesianProduct|NestedLoop|EvalPython|SinglePartition", text)
+        for step in [text, *(table.plan for table in staged)]:
+            assert not re.search("CartesianProduct|NestedLoop|EvalPython|SinglePartition", step)
         return text
 
     return explain
@@ -37,7 +42,7 @@ def test_the_registry_is_placed_without_being_shuffled(study, plan):
 
 def test_sessions_are_pruned_filtered_and_reduced_before_their_only_shuffle(study, plan):
     text = plan(profiles.hourly_totals(study_window(study.sessions())))
-    assert shuffle_keys(text) == ["start_date", "start_time", "station_id"]
+    assert shuffle_keys(text) == ["start_date", "start_time"]
     assert "row_number(), 1, Partial" in text
     assert re.search(r"PushedFilters: .*GreaterThan\(energia_total_periodo.*", text)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(start_date_time", text)
@@ -49,6 +54,30 @@ def test_spatial_joins_are_equi_joins(shuffling, small_dir, plan):
     points = shuffling.range(500).selectExpr("string(id) AS station_id", "id * 37 % 1000 * 90D AS x", "id * 400D AS y")
     plan(locate(points, study.table("land_cover"), "cover_id", 20.0))
     plan(nearest.nearest_neighbours(points, "station_id", 13))
-    plan(nearest.nearest_line(points, study.roads, "road_id"))
+    plan(nearest_line(points, study.roads, "road_id"))
     plan(clipping.length_by_polygon(study.roads, "road_id", study.table("land_cover"), "cover_id"))
     plan(territory.representative_points(points.selectExpr("*", "length(station_id) AS key"), "key", "station_id"))
+
+
+def test_no_geometry_is_a_shuffle_key(shuffling, small_dir, plan, staged):
+    study = Study(shuffling, small_dir)
+    plan(study.land_cover.join(study.nearest_roads, "station_id"))
+    assert not any(re.search(r"hashpartitioning\([^)]*geom", table.plan) for table in staged)
+
+
+def test_outcomes_take_one_scan_and_one_shuffle_of_the_records(study, plan):
+    text = plan(sessions.record_outcomes(study.table("charge_sessions"), study.supply))
+    assert len(shuffle_keys(text)) == text.count("charge_sessions.parquet") == 1
+
+
+def test_the_district_report_writes_no_sessions_and_computes_no_medians(spark, small_dir, study, plan, staged):
+    text = plan(views.district_sql_report(spark.newSession(), small_dir))
+    assert not any("charge_sessions" in table.plan for table in staged)
+    assert text.count("charge_sessions.parquet") == 1
+
+
+@pytest.mark.parametrize("job, share", [(demand.holiday_demand, 0.1), (demand.demand_report_without_metros, 0.9)])
+def test_sessions_are_filtered_before_they_are_written_out(spark, small_dir, study, staged, job, share):
+    job(spark, small_dir)
+    (written,) = (table.rows for table in staged if "start_time" in table.columns)
+    assert 0 < written < share * study.clean_sessions.count()

@@ -1,7 +1,7 @@
 """What the jobs store and export, how they resume, and how they are run."""
 
-import json
 import shutil
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -13,25 +13,37 @@ import pytest
 from ampatlas.__main__ import main
 from ampatlas.errors import DataQualityError
 from ampatlas.functions.labels import LISA_CLASSES
-from ampatlas.plans import expansion, full_run, loading, preparation, views
+from ampatlas.plans import expansion, full_run, ingest, loading, preparation, updating, views
 from ampatlas.plans.study import Study
 from ampatlas.plans.workspace import Layer, Workspace, layer
 from ampatlas.schemas import SCHEMAS
 from ampatlas.settings import DEFAULTS, Settings
+from ampatlas.sources.tables import read_table
 from ampatlas.storage.store import StoredTable
-from tests.helpers import assert_same_rows, by_key, rows_of
+from tests.helpers import SqlTables, assert_same_rows, by_key, data_files, frame, rows_of
 
 
 def versions(folder) -> dict[str, int]:
-    tables = (table for table in Path(folder).iterdir() if table.name != "exports")
-    return {table.name: len(list(table.glob("version=*"))) for table in tables}
+    """How often each table has been written."""
+    return {writes.parent.name: max(int(n.name) for n in writes.iterdir()) for writes in Path(folder).glob("*/_writes")}
+
+
+def months_of(files: set[str]) -> set[str]:
+    return {name.split("/")[0].removeprefix("source_month=") for name in files}
+
+
+def delivered_files(data_dir: str, table: str, folder: Path) -> str:
+    """Lay the files of a file table out in a folder."""
+    folder.mkdir(parents=True)
+    for file in rows_of(pq.read_table(f"{data_dir}/{table}.parquet")):
+        (folder / file["file_name"]).write_bytes(file["file_bytes"])
+    return str(folder)
 
 
 @pytest.fixture
-def exported(spark, study_dir, results):
+def exported(study_dir, results):
     def read(name: str) -> pd.DataFrame:
-        (folder,) = StoredTable(spark, f"{study_dir}/exports/{name}").folders()
-        return pd.concat(pd.read_csv(part) for part in sorted(Path(folder).glob("*.csv")))
+        return pd.concat(pd.read_csv(part) for part in sorted(Path(study_dir, "exports", name).glob("*.csv")))
 
     return read
 
@@ -43,9 +55,12 @@ def test_later_jobs_reuse_the_stored_layers(study_dir, results):
 def test_a_restart_redoes_only_the_unfinished_stages(spark, rough_dir, study_dir, results, tmp_path):
     # The copy looks like a run that stopped while it was writing the last two stages.
     unfinished = ("expansion_study", "station_context")
-    stopped = shutil.copytree(
-        study_dir, tmp_path / "stopped", ignore=lambda at, _: ["_commit.json"] * (Path(at).parent.name in unfinished)
-    )
+
+    def unwritten(folder: str, names: list[str]) -> list[str]:
+        ours = set(Path(folder).parts) & set(unfinished)
+        return [name for name in names if ours and name.startswith(("part-", "done.json"))]
+
+    stopped = shutil.copytree(study_dir, tmp_path / "stopped", ignore=unwritten)
     assert_same_rows(full_run.full_study_run(spark, rough_dir, stopped), results["full_study_run"])
     assert {name for name, count in versions(stopped).items() if count > 1} == set(unfinished)
     assert_same_rows(StoredTable(spark, stopped / "station_context").read(), results["station_context"])
@@ -85,21 +100,92 @@ def test_a_stored_layer_is_rebuilt_when_it_is_stale_or_on_demand(spark, small_di
 
 
 def test_cleaning_one_month_again_leaves_the_other_months(spark, small_dir, tmp_path):
-    whole = preparation.clean_session_months(spark, small_dir, output_dir=tmp_path)
-    again = preparation.clean_session_months(spark, small_dir, [date(2024, 3, 1)], output_dir=tmp_path)
-    assert_same_rows(again, whole)
-    folders = json.loads((tmp_path / "clean_session_months/version=2/_commit.json").read_text())["folders"]
-    assert [name for name in folders if name.startswith("version=2")] == ["version=2/source_month=2024-03-01"]
+    whole = rows_of(preparation.clean_session_months(spark, small_dir, output_dir=tmp_path))
+    files = data_files(tmp_path / "clean_session_months")
+    assert_same_rows(preparation.clean_session_months(spark, small_dir, [date(2024, 3, 1)], output_dir=tmp_path), whole)
+    assert months_of(files ^ data_files(tmp_path / "clean_session_months")) == {"2024-03-01"}
 
 
 def test_reloading_again_rewrites_only_the_delivered_months(spark, small_dir, tmp_path):
     first = rows_of(loading.reload_session_months(spark, small_dir, output_dir=tmp_path))
+    files = {name: data_files(tmp_path / name) for name in ("charge_sessions", "clean_session_months")}
     assert_same_rows(loading.reload_session_months(spark, small_dir, output_dir=tmp_path), first)
-    kept = {f"source_month={row['source_month']}" for row in first if row["outcome"] == "kept"}
+    kept = {str(row["source_month"]) for row in first if row["outcome"] == "kept"}
     assert 0 < len(kept) < len(first)
-    for name in ("charge_sessions", "clean_session_months"):
-        folders = map(Path, StoredTable(spark, tmp_path / name).folders())
-        assert {folder.name for folder in folders if folder.parent.name == "version=1"} == kept
+    assert all(months_of(before & data_files(tmp_path / name)) == kept for name, before in files.items())
+
+
+def test_an_update_equals_a_rebuild_and_may_be_repeated_from_folders(spark, rough_dir, expected, results, tmp_path):
+    folders = [delivered_files(rough_dir, table, tmp_path / table) for table in ("session_files", "registry_files")]
+    for _ in range(2):
+        changes = rows_of(updating.update_study_from_deliveries(spark, rough_dir, *folders, tmp_path / "study"))
+        assert_same_rows(changes, results["update_study_from_deliveries"])
+
+    rebuilt = SqlTables(rough_dir)
+    for name in ("charge_sessions", "asset_registry"):
+        rebuilt.provide(name, read_table(spark, tmp_path / "study", name).toArrow())
+    sizes = rebuilt.connection.sql("SELECT (SELECT count(*) FROM charge_sessions), count(*) FROM asset_registry")
+    reloaded, refreshed = expected["reload_session_months"]["records_after"], expected["refresh_registry"]["asset_rows"]
+    assert sizes.fetchall() == [(pc.sum(reloaded).as_py(), pc.sum(refreshed).as_py())]
+
+    measures = ("sessions", "energy_kwh", "total_kw", "sessions_per_evse", "pressure_class")
+    for side, tables in (("before", expected), ("after", rebuilt)):
+        names = {"station_id": "station_id"} | {name: f"{name}_{side}" for name in measures}
+        found = [{name: row[shown] for name, shown in names.items()} for row in changes if row[f"sessions_{side}"]]
+        assert_same_rows(found, tables["station_pressure"].select(["station_id", *measures]))
+    for row in changes:
+        before, after = row["pressure_class_before"], row["pressure_class_after"]
+        unchanged = "same_class" if before == after else "reclassified"
+        assert row["outcome"] == ("added" if not before else "dropped" if not after else unchanged)
+
+
+def test_loading_everything_agrees_with_the_six_loaders(results, rough_dir):
+    loaders = "session_files registry_workbooks census_files boundary_files land_cover_files road_files".split()
+    account = by_key(results["load_all_deliveries"], "source_table", "file_name")
+    tables = {name: pq.read_table(f"{rough_dir}/{name}.parquet") for name in SCHEMAS if name.endswith("_files")}
+    files = {(name, file) for name, table in tables.items() for file in table["file_name"].to_pylist()}
+    assert set(account) == files and {row["outcome"] for row in account.values()} == {"loaded", "refused"}
+    for kind, loader in zip(ingest.TABLES, loaders, strict=True):
+        stored = Counter({row["file_name"]: row["stored_rows"] for row in account.values() if row["kind"] == kind})
+        assert stored == Counter(results[f"load_{loader}"]["file_name"].to_pylist())
+
+
+def test_a_map_of_an_unknown_kind_is_refused(spark, small_dir, tmp_path):
+    for name in ("session_files", "registry_files", "census_files"):
+        pq.write_table(pq.read_schema(f"{small_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+    kinds = ["Roads", "census", None]
+    frame(spark, "map_files", [(str(kind), kind, b"") for kind in kinds]).write.parquet(f"{tmp_path}/map_files.parquet")
+    found = set(map(tuple, loading.load_all_deliveries(spark, tmp_path).collect()))
+    assert found == {("map_files", str(kind), kind, "refused", 0) for kind in kinds}
+
+
+def test_loading_folders_again_redoes_only_what_changed(spark, small_dir, tmp_path):
+    inbox, target = tmp_path / "inbox", tmp_path / "tables"
+    for kind in ("census", "registry"):
+        delivered_files(small_dir, f"{kind}_files", inbox / kind)
+    first = rows_of(ingest.load_subfolders(spark, inbox, target))
+    (inbox / "census" / "late.csv").write_bytes(b"nothing")
+    main(["load", "all", str(inbox), str(target)])
+    late = {"file_name": "late.csv", "kind": "census", "outcome": "loaded", "stored_rows": 0, "reason": None}
+    assert_same_rows(spark.read.parquet(str(target / "deliveries")), [*first, late])
+    assert (versions(target)["census"], versions(target)["asset_registry"]) == (2, 1)
+
+
+def test_reported_counts_are_exported(exported, results):
+    methods = Counter(results["assign_territory"]["method"].to_pylist())
+    analysed = results["station_pressure"]["analysed"].to_pylist()
+    parts = next(row["components"] for row in rows_of(results["knn_components"]) if row["k"] == 13)
+    district = [row for row in rows_of(results["municipal_context"]) if row["district"] == "Coimbra"]
+    reports = {
+        "territory_counts": {"within": methods["within"], "snapped": methods["snapped"], "unmatched": methods[None]},
+        "pressure_counts": {"stations": len(analysed), "incomplete": analysed.count(False)},
+        "graph_connectivity": {"k": 13, "components": parts, "islands": 0, "connected": parts == 1},
+        "municipal_coverage_count": {"municipalities": len(results["road_coverage"])},
+        "district_context_count": {"municipalities": len(district)},
+    }
+    assert {name: exported(name).to_dict("records")[0] for name in reports} == reports
+    assert len(exported("municipal_coverage")) == len(results["road_coverage"])
+    assert exported("district_context").people_per_km2.dropna().is_monotonic_decreasing
 
 
 @pytest.mark.parametrize(
