@@ -54,7 +54,7 @@ def test_faulty_vocabularies_are_refused():
 
 def test_hard_texts_encode_as_the_library_does_and_decode_again(spark, vocabulary, library):
     draw = random.Random(1)
-    signs = "aeé ß'stm\n\t\r\x1c\x85  　 12½٣,.-中文😀́\x00"
+    signs = "aeé ß'stm\n\t\r\x1c\x85\u00a0\u2028\u3000 12½٣,.-中文😀\u0301\x00"
     texts = [
         "It's  what they'll say:\n\n\n   <|endoftext|>  ",
         "a" * 20_000 + " " * 5_000 + "7" * 3_000,

@@ -23,8 +23,9 @@ def bare_page(seed: int, slogan: str = "The very best of the north") -> str:
     """A page whose markup gives nothing away."""
     body = "".join(f"<div>{line}</div>" for line in article(seed))
     return (
-        f"<div><div>{slogan}</div><div>Start</div><div>Archive</div></div><div>{body}<div>Pass this on to a friend</div>"
-        f"</div><div>Offer number {seed % 4} ends very soon</div><div>All rights are kept by the owners, page {seed}</div>"
+        f"<div><div>{slogan}</div><div>Start</div><div>Archive</div></div>"
+        f"<div>{body}<div>Pass this on to a friend</div></div>"
+        f"<div>Offer number {seed % 4} ends very soon</div><div>All rights are kept by the owners, page {seed}</div>"
     )
 
 
@@ -85,7 +86,8 @@ def test_an_article_survives_being_published_again(spark):
 
 def test_markup_decides_where_nothing_repeats(spark):
     furniture = """<header>Logo</header><div id="cookie-notice">We bake</div><div class="SideBar">More</div>
-        <form>Mail <input></form><section class="comments"><article><p>First!</p></article></section><footer>©</footer>"""
+        <form>Mail <input></form><section class="comments"><article><p>First!</p></article></section>
+        <footer>©</footer>"""
     declared = f"""<body class="has-sidebar">{furniture}<p>Stray</p><main><article><header><h1>Title</h1></header>
         <p>Text with <a href="/">a long link in it</a></p><div class="ad-slot">Buy</div><p>Ok</article></main>"""
     guessed = f"<ul><li><a href=/a/>Home</a></ul><h1>Title</h1><p class=advert>Buy<p>Text</p>{furniture}"

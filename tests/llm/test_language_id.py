@@ -39,7 +39,8 @@ def test_false_positives_of_crowded_filters_are_taken_off(spark):
 
 def test_more_languages_than_one_byte_has_bits(spark):
     def text(seed: int) -> str:
-        return "".join(chr(0x4E00 + 64 * (seed % 19) + letter) for letter in random.Random(seed).choices(range(5), k=99))
+        alphabet = [chr(0x4E00 + 64 * (seed % 19) + letter) for letter in range(5)]
+        return "".join(random.Random(seed).choices(alphabet, k=99))
 
     filters = language_id.fit_filters(documents(spark, map(text, range(38)), lang=lambda number: f"L{number % 19}"))
     found = language_id.identify_languages(documents(spark, map(text, range(38, 57))), filters)
@@ -48,7 +49,8 @@ def test_more_languages_than_one_byte_has_bits(spark):
 
 def test_without_examples_everything_is_undetermined(spark):
     docs = documents(spark, [prose(1, 20)])
-    assert column(language_id.identify_languages(docs, language_id.fit_filters(docs)), "doc_id", "lang_pred") == {0: "und"}
+    found = language_id.identify_languages(docs, language_id.fit_filters(docs))
+    assert column(found, "doc_id", "lang_pred") == {0: "und"}
 
 
 def test_held_out_accuracy(spark, data_root):

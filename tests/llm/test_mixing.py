@@ -32,9 +32,9 @@ def by_source(plan) -> dict:
 
 
 def test_weights_go_round_in_code_point_order(spark):
-    sources = frame(spark, "source string", [(name,) for name in {*SOURCES, "\U0001f600", "￿"}])
+    sources = frame(spark, "source string", [(name,) for name in {*SOURCES, "\U0001f600", "\uffff"}])
     weights = column(mixing.cyclic_weights([5, 2, 1])(sources), "source", "weight")
-    assert weights == {"": 5, "B": 2, "a": 1, "hot": 5, "é": 2, "￿": 1, "\U0001f600": 5, None: 2}
+    assert weights == {"": 5, "B": 2, "a": 1, "hot": 5, "é": 2, "\uffff": 1, "\U0001f600": 5, None: 2}
 
 
 @pytest.mark.parametrize(

@@ -24,14 +24,15 @@ def statistics(docs):
 
 
 def test_statistics_by_hand(spark):
-    docs = documents(spark, ["a b c d\n\n \n \na b c\na b c d\n#😀 <x> y"])
+    docs = documents(spark, ["a b c d\n\n \n \na b c\na b c d\n#😀 <x>\u00a0y"])
     expected = {"doc_id": 0, "n_words": 13, "word_chars": 18, "n_symbols": 3, "n_dup_lines": 1, "n_repeat_words": 11}
     assert rows_of(statistics(docs)) == [expected]
 
 
 def test_statistics_of_random_texts_equal_the_sql(spark):
-    draw, parts = random.Random(5), ["a", "B", "é|", " ", " ", "\n", "\r\n", "\x0b", " "]
-    docs = documents(spark, ["".join(draw.choices(parts, k=draw.randint(0, 150))) for _ in range(300)] + ["x " * 50_000])
+    draw, parts = random.Random(5), ["a", "B", "é|", " ", " ", "\n", "\r\n", "\x0b", "\u2028"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 150))) for _ in range(300)]
+    docs = documents(spark, [*texts, "x " * 50_000])
     assert_same_rows(statistics(docs), stated_statistics(docs))
 
 

@@ -23,14 +23,15 @@ def plain_simhash(text: str) -> int:
 
 
 def plain_pairs(prints: dict[int, int], distance: int) -> set[tuple]:
-    return {(a, b) for a, b in itertools.combinations(sorted(prints), 2) if (prints[a] ^ prints[b]).bit_count() <= distance}
+    pairs = itertools.combinations(sorted(prints), 2)
+    return {(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance}
 
 
 def signed(value: int) -> int:
     return value - 2**64 * (value >> 63)
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "É two", "a b\x1cc d\x0be F", "x y z " * 9, prose(1, 400)])
+@pytest.mark.parametrize("text", ["", " \n", "One", "É two", "a\u00a0b\x1cc d\x0be F", "x y z " * 9, prose(1, 400)])
 def test_fingerprints(text):
     assert simhash.simhash(text.encode()) == signed(plain_simhash(text))
 
@@ -53,8 +54,9 @@ def test_no_pair_is_lost_in_a_cloud_of_near_copies(shuffling, distance, max_buck
     centres, loose = [draw.getrandbits(64) for _ in range(3)], draw.sample(range(63), 15) + [63]
     cloud = {centre ^ sum(1 << bit for bit in draw.sample(loose, draw.randint(0, 4))) for centre in centres * 200}
     prints = dict(enumerate(cloud))
-    distinct = frame(shuffling, "node long, fingerprint long", [(node, signed(value)) for node, value in prints.items()])
-    assert set(map(tuple, simhash.close_pairs(distinct, distance, max_bucket).collect())) == plain_pairs(prints, distance)
+    distinct = frame(shuffling, "node long, fingerprint long", list(enumerate(map(signed, prints.values()))))
+    found = simhash.close_pairs(distinct, distance, max_bucket)
+    assert set(map(tuple, found.collect())) == plain_pairs(prints, distance)
 
 
 def test_groups_follow_chains_of_links_and_one_document_of_each_stays(spark):

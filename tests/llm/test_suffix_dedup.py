@@ -101,5 +101,5 @@ def test_repeated_passages(spark, small_dir):
     texts = column(read_corpus_table(spark, small_dir, "documents"), "doc_id", "text")
     found = by_key(queries.repeated_passages(spark, small_dir), "doc_id")
     for (number, text), (spans, kept) in zip(texts.items(), plain_removal(list(texts.values()), 400), strict=True):
-        size = len(text.encode())
-        assert list(found[number].values()) == [number, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()]
+        size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
+        assert list(found[number].values()) == [number, size, size - len(kept), len(spans), digest]
