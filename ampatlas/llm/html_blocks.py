@@ -8,6 +8,8 @@ from zlib import crc32
 
 # Where a block stands: in declared furniture such as a menu, anywhere else, in the main part, or in an article.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+# Two kinds of furniture are told apart while a page is read: readers' comments, and an article within furniture.
+_COMMENTS, _ENCLOSED = -2, -1
 
 BLOCK_SCHEMA = "struct<text string, path bigint, zone int, container int, link_chars int>"
 
@@ -28,6 +30,7 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies search share sidebar social sponsor sponsored subscribe widget""".split()
 )
+_COMMENT_WORDS = frozenset(["comment", "comments", "replies"])
 # A class such as ``has-sidebar`` or ``tag-social`` describes the content and does not name furniture.
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with".split())
 
@@ -53,23 +56,27 @@ class _Element(NamedTuple):
     unread: bool
 
 
-def _declared(tag: str, attributes: str, outer_zone: int) -> tuple[int, bool]:
+def _declared(tag: str, attributes: str, outer_zone: int, in_code: bool) -> tuple[int, bool]:
     """The zone that an element opens, and whether it is hidden."""
-    words, hidden = {tag} & _FURNITURE_TAGS, False
+    words, hidden, in_article = {tag} & _FURNITURE_TAGS, False, outer_zone in (ARTICLE, _ENCLOSED)
     if attributes:
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         tag = values["role"] if values.get("role") in ("main", "article") else tag
-        for name in f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split():
+        # Ids within an article are made from its headings, and classes within code from its syntax.
+        telling = ["role"] + ["class"] * (not in_code) + ["id"] * (not in_article or tag in ("div", "section"))
+        for name in " ".join(values.get(attribute, "") for attribute in telling).split():
             parts = re.split("[^a-z]+", name)
             if parts[0] not in _DESCRIPTIVE_WORDS:
                 words |= _FURNITURE_WORDS.intersection(parts)
     if tag in ("html", "body", "main"):
         return MAIN if tag == "main" else UNMARKED, hidden
+    if outer_zone == _COMMENTS or words & _COMMENT_WORDS:
+        return _COMMENTS, hidden
+    if tag == "article":
+        return _ENCLOSED if words or outer_zone <= FURNITURE else ARTICLE, hidden
     # The header of an article holds its title.
-    if outer_zone == FURNITURE or words - ({"header"} if outer_zone == ARTICLE else set()):
-        return FURNITURE, hidden
-    return ARTICLE if tag == "article" else outer_zone, hidden
+    return FURNITURE if words - ({"header"} if in_article else set()) else outer_zone, hidden
 
 
 class _PageReader:
@@ -111,8 +118,9 @@ class _PageReader:
         if tag in _VOID_TAGS or (attributes.endswith("/") and tag != "a"):
             return
         outer = self._open[-1]
-        zone, hidden = _declared(tag, attributes, outer.zone)
-        unread = outer.unread or hidden or tag in _UNREAD_TAGS or (not is_block and FURNITURE == zone != outer.zone)
+        in_code = bool(self._open_tags["pre"] or self._open_tags["code"])
+        zone, hidden = _declared(tag, attributes, outer.zone, in_code)
+        unread = outer.unread or hidden or tag in _UNREAD_TAGS or (not is_block and FURNITURE >= zone != outer.zone)
         block, path = len(self._open) if is_block else outer.block, crc32(tag.encode(), outer.path)
         self._elements += 1
         self._open.append(_Element(tag, block, self._elements, path, zone, outer.in_link or tag == "a", unread))
@@ -136,4 +144,11 @@ def read_blocks(html: str) -> list[tuple]:
             reader.open(tag.lower(), attributes)
     reader.add_text(html[position:])
     reader.end_block()
-    return reader.blocks
+
+    # An enclosed article is a teaser, unless a form or a layout class was merely wrapped around the whole page.
+    chars = Counter()
+    for text, _, zone, _, _ in reader.blocks:
+        chars[zone] += len(text)
+    is_body = chars[_ENCLOSED] > chars[UNMARKED] and not chars[MAIN] and not chars[ARTICLE]
+    settled = {_COMMENTS: FURNITURE, _ENCLOSED: ARTICLE if is_body else FURNITURE}
+    return [(text, path, settled.get(zone, zone), *rest) for text, path, zone, *rest in reader.blocks]

@@ -95,6 +95,16 @@ def test_markup_decides_where_nothing_repeats(spark):
     assert extracted(spark, pages) == [["Title", "Text with a long link in it", "Ok"], ["Title", "Text"], []]
 
 
+def test_names_that_only_sound_like_furniture_cost_no_text(spark):
+    body = """<article><header><h1>Title</h1></header><h2 id="related-work">Earlier</h2>
+        <pre>x <span class="comment"># why</span></pre><div id="comments">Nice</div></article>"""
+    pages = [
+        ("http://a.example", f'<div class="sidebar"><article>Teaser</article></div>{body}'),
+        ("http://b.example", f'Skip<form><div class="page sidebar-left"><nav>Home</nav>{body}</div></form>'),
+    ]
+    assert extracted(spark, pages) == [["Title", "Earlier", "x # why"]] * 2
+
+
 def test_main_texts(spark, small_dir):
     found = by_key(queries.main_texts(spark, small_dir), "page_id")
     for page in rows_of(read_corpus_table(spark, small_dir, "pages")):
