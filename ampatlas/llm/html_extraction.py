@@ -2,6 +2,7 @@
 
 The token streams of a host's pages are laid end to end, and a suffix array over them finds every long run of
 tokens that several distinct pages share. Blocks that such runs cover are boilerplate; the unique runs are kept.
+A large host is sorted in shards whose counts are then added up, so the result does not depend on the shards.
 
 Repetition alone cannot see a reader's comment or the menu of a host with a single page, and it would remove an
 article that a host publishes twice. So a page's body may lose only what most of the host's pages have, and
@@ -11,8 +12,9 @@ whatever is left outside a declared article, or inside declared furniture, goes
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from ampatlas.llm import blocks
 from ampatlas.llm.corpus import valid_text
@@ -29,9 +31,12 @@ _COVERED = 0.8
 _TEMPLATE_IN_DECLARED = (8, 0.8)
 _TEMPLATE_IN_GUESSED = (3, 0.5)
 
+# The hash of the empty run. Every page has it, so its count is the number of the host's pages.
+_EMPTY_RUN = 0
 # What a page weighs in its shard even if it is empty.
 _ROW_BYTES = 100
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
+_SHARD = ["host", "shard"]
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,73 +56,126 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = np.cumsum(differs)
 
 
-def pages_sharing(tokens: np.ndarray, page: np.ndarray, counted: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most ``counted`` pages that share a run of ``min_tokens`` tokens around it."""
-    order, differs = suffix_array(tokens, min_tokens)
-    run, pages = np.cumsum(differs) - 1, page[order]
-    within_page = page == np.pad(page, (0, min_tokens - 1), constant_values=-1)[min_tokens - 1 :]
-    new_page = (differs | (np.diff(pages, prepend=-1) != 0)) & counted[pages] & within_page[order]
-    sharing = np.empty(len(tokens), np.int32)
-    sharing[order] = np.bincount(run[new_page], minlength=len(tokens))[run]
-    return blocks.sliding(np.maximum, np.pad(sharing * within_page, (min_tokens - 1, 0)), min_tokens)
-
-
-def _token_stream(page_blocks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Each block as its words between two tokens for its markup, and how many tokens that makes for each."""
-    words = pc.split_pattern(page_blocks["text"], " ")
-    coded, sizes = words.flatten().dictionary_encode(), words.value_lengths().to_numpy() + 2
-    tokens = np.repeat(len(coded.dictionary) + page_blocks["path"].dictionary_encode().indices.to_numpy(), sizes)
-    is_word, offsets = np.ones(len(tokens), bool), blocks.offsets_of(sizes)
-    is_word[offsets[:-1]] = is_word[offsets[1:] - 1] = False
-    tokens[is_word] = coded.indices.to_numpy()
-    return tokens, sizes
-
-
-def _page_maximum(values: np.ndarray, page: np.ndarray) -> np.ndarray:
-    highest = np.zeros(page[-1] + 1, values.dtype)
-    np.maximum.at(highest, page, values)
-    return highest[page]
-
-
-def _judge_blocks(pages: pa.ListArray, min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """For all blocks of a host's pages: whether they are repeated boilerplate, and whether they are kept."""
-    page_blocks, page = pa.RecordBatch.from_struct_array(pages.flatten()), pages.value_parent_indices().to_numpy()
-    if not len(page):
-        return np.zeros((2, 0), bool)
-    zone, chars = page_blocks["zone"].to_numpy(), pc.utf8_length(page_blocks["text"]).to_numpy()
-
-    # Pages that read the same, such as one page under two addresses, count once.
-    whole_texts = pc.binary_join(blocks.nest(page_blocks["text"], pages.value_lengths()), "\n")
-    counted = np.zeros(len(pages), bool)
-    counted[np.unique(whole_texts.dictionary_encode().indices, return_index=True)[1]] = True
-    counted &= pages.value_lengths().to_numpy() > 0
-    tokens, sizes = _token_stream(page_blocks)
-    sharing = pages_sharing(tokens, np.repeat(page, sizes), counted, min_tokens)
-
-    def covered(at_least: int, share: float = 0.0) -> np.ndarray:
-        return blocks.sum_runs(sharing >= max(at_least, share * counted.sum()), sizes) >= _COVERED * sizes
-
-    # Where no body is declared, it is taken to be the container with the most text of its own.
-    own_chars = (zone != FURNITURE) * chars * blocks.sum_runs(1 / np.maximum(sharing, 1), sizes) / sizes
-    _, container = np.unique(page << 31 | page_blocks["container"].to_numpy(), return_inverse=True)
-    weight, innermost = np.bincount(container, own_chars)[container], _page_maximum(zone, page)
-    declared = innermost >= MAIN
-    in_body = np.where(declared, zone == innermost, weight == _page_maximum(weight, page))
-
-    template = np.where(declared, covered(*_TEMPLATE_IN_DECLARED), covered(*_TEMPLATE_IN_GUESSED))
-    # A declared body that is mostly "template" is an article which the host repeats.
-    reprinted = declared & (np.bincount(page, in_body * chars * (template - 0.5))[page] > 0)
-    boilerplate = np.where(in_body, template & ~reprinted, covered(2))
-    link_list = 2 * page_blocks["link_chars"].to_numpy() > chars
-    return boilerplate, ~boilerplate & (zone != FURNITURE) & np.where(declared, in_body, ~link_list)
+def _hashes(texts: pa.Array) -> np.ndarray:
+    coded = texts.cast(pa.binary()).dictionary_encode()
+    return np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)[coded.indices.to_numpy()]
+
+
+class _Shard:
+    """Some pages of a host, with every run of ``min_tokens`` tokens in them in suffix order."""
+
+    def __init__(self, rows: pa.Table, min_tokens: int):
+        self._min_tokens = min_tokens
+        self.pages = rows["blocks"].combine_chunks()
+        self._blocks = pa.RecordBatch.from_struct_array(self.pages.flatten())
+        self._page, self._zone = self.pages.value_parent_indices().to_numpy(), self._blocks["zone"].to_numpy()
+        self._declared = self._page_maximum(self._zone) >= MAIN
+        self._in_declared_body = self._declared & (self._zone == self._page_maximum(self._zone))
+
+        tokens, stretch, self._sizes = self._token_stream()
+        order, differs = suffix_array(pa.array(tokens).dictionary_encode().indices.to_numpy(), min_tokens)
+        whole = (stretch == np.pad(stretch, (0, min_tokens - 1))[min_tokens - 1 :])[order]
+        opens_run = np.diff(np.cumsum(differs)[whole], prepend=0) != 0
+        self._starts, self._run = order[whole], np.cumsum(opens_run) - 1
+        self.runs = np.zeros(opens_run.sum(), np.uint64)
+        for ahead in range(min_tokens):
+            self.runs = blocks.scramble(self.runs + tokens[self._starts[opens_run] + ahead] + 1)
+
+    def _page_maximum(self, values: np.ndarray) -> np.ndarray:
+        highest = np.zeros(len(self.pages), values.dtype)
+        np.maximum.at(highest, self._page, values)
+        return highest[self._page]
+
+    def _token_stream(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens' hashes, the stretch that each lies in, from 1, and the number of tokens in each block.
+
+        A block is its words between two tokens for its markup, and no run leaves its stretch. A paragraph of a
+        declared body matches only as a whole, so it is a stretch of its own that holds exactly one run.
+        """
+        texts, solid = self._blocks["text"], self._in_declared_body
+        words = pc.split_pattern(texts.filter(~solid), " ")
+        sizes, frames = np.full(len(texts), self._min_tokens), self._blocks["path"].to_numpy().astype(np.uint64)
+        sizes[~solid], frames[solid] = words.value_lengths().to_numpy() + 2, _hashes(texts.filter(solid))
+
+        tokens, is_word, offsets = np.repeat(frames, sizes), np.repeat(~solid, sizes), blocks.offsets_of(sizes)
+        is_word[offsets[:-1]] = is_word[offsets[1:] - 1] = False
+        tokens[is_word] = _hashes(words.flatten())
+        opens_stretch = (np.diff(self._page, prepend=-1) != 0) | solid | np.roll(solid, 1)
+        return tokens, np.repeat(np.cumsum(opens_stretch), sizes), sizes
+
+    def pages_with_run(self, counted: np.ndarray) -> np.ndarray:
+        """For each of the distinct ``runs``, how many of the ``counted`` pages have it."""
+        pages = np.repeat(self._page, self._sizes)[self._starts]
+        is_new = (np.diff(self._run, prepend=-1) != 0) | (np.diff(pages, prepend=-1) != 0)
+        return np.bincount(self._run[is_new & counted[pages]], minlength=len(self.runs))
+
+    def judge(self, pages_with_run: np.ndarray, host_pages: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each block, by the counts of the whole host: whether it is boilerplate, and whether it is kept."""
+        page, sizes, declared = self._page, self._sizes, self._declared
+        sharing = np.ones(sizes.sum() + self._min_tokens - 1, np.int64)
+        sharing[self._starts + self._min_tokens - 1] = pages_with_run[self._run]
+        sharing = blocks.sliding(np.maximum, sharing, self._min_tokens)
+
+        def covered(at_least: int, share: float = 0.0) -> np.ndarray:
+            return blocks.sum_runs(sharing >= max(at_least, share * host_pages), sizes) >= _COVERED * sizes
+
+        # Where no body is declared, it is taken to be the container with the most text of its own.
+        chars, is_furniture = pc.utf8_length(self._blocks["text"]).to_numpy(), self._zone == FURNITURE
+        _, container = np.unique(page << 31 | self._blocks["container"].to_numpy(), return_inverse=True)
+        weight = np.bincount(container, ~is_furniture * chars * blocks.sum_runs(1 / sharing, sizes) / sizes)[container]
+        in_body = np.where(declared, self._in_declared_body, weight == self._page_maximum(weight))
+
+        template = np.where(declared, covered(*_TEMPLATE_IN_DECLARED), covered(*_TEMPLATE_IN_GUESSED))
+        # A declared body that is mostly "template" is an article which the host repeats.
+        reprinted = declared & (np.bincount(page, in_body * chars * (template - 0.5))[page] > 0)
+        boilerplate = np.where(in_body, template & ~reprinted, covered(2))
+        link_list = 2 * self._blocks["link_chars"].to_numpy() > chars
+        return boilerplate, ~boilerplate & ~is_furniture & np.where(declared, in_body, ~link_list)
+
+
+def _parsed_shards(pages: DataFrame, shard_bytes: int) -> GroupedData:
+    """The pages as ``blocks``, with a hash of these as ``content``, grouped into shards of one host each."""
+    host = F.xxhash64(F.regexp_extract(F.lower(valid_text("url")), _HOST, 1))
+    hosted = pages.select("page_id", "url", "html", host.alias("host"))
+    size = F.coalesce(F.octet_length("html"), F.lit(0)) + _ROW_BYTES
+    hosts = hosted.groupBy("host").agg(F.ceil(F.sum(size) / shard_bytes).alias("shards"))
+    large, seen = stage_observed(hosts.where("shards > 1"), size=total_bytes(hosts))
+
+    parse = blocks.block_columns(
+        lambda htmls: [list(map(read_blocks, htmls.to_pylist()))], f"blocks array<{BLOCK_SCHEMA}>", valid_text("html")
+    )
+    parsed = hosted.withColumns({**parse, "draw": F.xxhash64("page_id", "url")})
+    sized = lookup_join(parsed, large, ["host"], ["draw"], "left", seen["size"], keys_like=hosted).fillna(1, ["shards"])
+    keyed = ("pmod(draw, shards) AS shard", "xxhash64(blocks.text, blocks.path, blocks.zone) AS content")
+    return sized.selectExpr("host", "shards", *keyed, "page_id", "url", "blocks").groupBy(*_SHARD)
+
+
+def _shared_runs(shards: GroupedData, min_tokens: int) -> DataFrame:
+    """For each shard, those of its runs that several distinct pages of the host have, and how many ``pages``."""
+
+    def count_runs(rows: pa.Table, owned: pa.Table) -> pa.Table:
+        shard, counted = _Shard(rows, min_tokens), np.zeros(len(rows), bool)
+        counted[pc.index_in(owned["content"], rows["content"]).to_numpy()] = True
+        counted &= shard.pages.value_lengths().to_numpy() > 0
+        runs = np.append(shard.runs.view(np.int64), _EMPTY_RUN)
+        counts = np.append(shard.pages_with_run(counted), counted.sum())
+        ours = {name: pa.repeat(rows[name][0], len(runs)) for name in _SHARD}
+        return pa.table({**ours, "run": runs, "pages": counts}).filter((counts > 1) | (rows["shards"][0].as_py() > 1))
+
+    # Pages that read the same, such as one page under two addresses, count once: in the first shard that has them.
+    key = "host bigint, shard bigint"
+    contents = shards.applyInArrow(lambda rows: rows.select([*_SHARD, "content"]), f"{key}, content bigint")
+    owners = contents.groupBy("host", "content").agg(F.min("shard").alias("shard"))
+    counts = shards.cogroup(owners.groupBy(*_SHARD)).applyInArrow(count_runs, f"{key}, run bigint, pages bigint")
+    # A run has at most one row per shard.
+    return counts.withColumn("pages", F.expr("sum(pages) OVER (PARTITION BY host, run)")).where("pages > 1")
 
 
 def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``url``, and the main ``text`` of its whole ``html``.
 
     ``n_blocks`` counts the page's blocks and ``n_boilerplate`` those removed as repeats. The kept blocks are
-    joined by line breaks. A host with more than ``shard_bytes`` of HTML is dealt by a hash into shards of that
-    size. Each is a fair sample of the host and shows its template, so no task grows with the host.
+    joined by line breaks. The pages are parsed and shuffled once, into shards of about ``shard_bytes`` of HTML.
 
     Null or empty HTML, or a page without main text, gives an empty text. Pages without a host in their ``url``
     are treated as one host. Repeated rows get the same text. Other columns are ignored, and an empty table
@@ -126,25 +184,16 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_byte
     if min_tokens < 2:
         raise ValueError("a shared run has at least two tokens")
 
-    def extract(shard: pa.Table) -> pa.Table:
-        parsed = shard["blocks"].combine_chunks()
-        boilerplate, kept = _judge_blocks(parsed, min_tokens)
-        counts = parsed.value_lengths().to_numpy()
-        lines = blocks.nest(parsed.flatten().field("text").filter(kept), blocks.sum_runs(kept, counts, np.int64))
+    def extract(rows: pa.Table, shared: pa.Table) -> pa.Table:
+        shard = _Shard(rows, min_tokens)
+        places = pc.index_in(np.append(shard.runs.view(np.int64), _EMPTY_RUN), shared["run"])
+        pages_with_run = shared["pages"].combine_chunks().take(places).fill_null(1).to_numpy()
+        boilerplate, kept = shard.judge(pages_with_run[:-1], pages_with_run[-1])
+        counts = shard.pages.value_lengths().to_numpy()
+        lines = blocks.nest(shard.pages.flatten().field("text").filter(kept), blocks.sum_runs(kept, counts, np.int64))
         made = [pc.binary_join(lines, "\n"), counts, blocks.sum_runs(boilerplate, counts, np.int32)]
-        return pa.table([shard["page_id"], shard["url"], *made], schema.names)
-
-    host = F.regexp_extract(F.lower(valid_text("url")), _HOST, 1)
-    hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    size = F.coalesce(F.octet_length("html"), F.lit(0)) + _ROW_BYTES
-    hosts = hosted.groupBy("host").agg(F.ceil(F.sum(size) / shard_bytes).alias("shards"))
-    large, seen = stage_observed(hosts.where("shards > 1"), size=total_bytes(hosts))
+        return pa.table([rows["page_id"], rows["url"], *made], schema.names)
 
-    parse = blocks.block_columns(
-        lambda htmls: [list(map(read_blocks, htmls.to_pylist()))], f"blocks array<{BLOCK_SCHEMA}>", valid_text("html")
-    )
-    parsed = hosted.withColumns({**parse, "draw": F.xxhash64("page_id", "url")}).drop("html")
-    sharded = lookup_join(parsed, large, ["host"], ["draw"], "left", seen["size"], keys_like=hosted)
-    sharded = sharded.withColumn("shard", F.expr("pmod(draw, coalesce(shards, 1))")).drop("draw", "shards")
+    shards = _parsed_shards(pages, shard_bytes)
     schema = pages.selectExpr("page_id", "url", "'' AS text", "0 AS n_blocks", "0 AS n_boilerplate").schema.toNullable()
-    return sharded.groupBy("host", "shard").applyInArrow(extract, schema)
+    return shards.cogroup(_shared_runs(shards, min_tokens).groupBy(*_SHARD)).applyInArrow(extract, schema)

@@ -52,23 +52,27 @@ def test_blocks_of_malformed_markup(page, expected):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=25), min_size=1, max_size=6), st.integers(2, 7))
-def test_shared_runs_equal_brute_force(pages, width):
-    runs = [[tuple(page[at : at + width]) for at in range(len(page) - width + 1)] for page in pages]
-    expected = [
-        max((sum(run in others for others in runs) for run in own[max(at - width + 1, 0) : at + 1]), default=0)
-        for page, own in zip(pages, runs, strict=True)
-        for at in range(len(page))
-    ]
-    page = np.repeat(np.arange(len(pages)), list(map(len, pages)))
-    found = html_extraction.pages_sharing(np.concatenate(pages), page, np.ones(len(pages), bool), width)
-    assert found.tolist() == expected
-
-
-@pytest.mark.parametrize("shard_bytes", [10**9, 90_000])
-def test_repetition_alone_finds_the_template(any_session, shard_bytes):
-    pages = [(f"https://North.example:80/{seed}", bare_page(seed)) for seed in range(240)]
-    assert extracted(any_session, pages, shard_bytes=shard_bytes) == [article(seed) for seed in range(240)]
+@given(st.lists(st.integers(0, 2), max_size=60), st.integers(1, 7))
+def test_the_suffix_array_equals_a_plain_sort(tokens, depth):
+    order, differs = html_extraction.suffix_array(np.array(tokens), depth)
+    prefixes = [tokens[at : at + depth] for at in order]
+    assert order.tolist() == sorted(range(len(tokens)), key=lambda at: tokens[at : at + depth])
+    assert differs.tolist() == [this != before for this, before in zip(prefixes, [None, *prefixes])]
+
+
+@pytest.mark.parametrize("shard_bytes", [10**9, 3000])
+def test_repetition_alone_finds_the_template_however_the_host_is_cut(any_session, shard_bytes):
+    rare = "<div>A greeting that just two of the pages have</div>"
+    pages = [(f"https://North.example:80/{seed}", bare_page(seed) + rare * (seed in (7, 90))) for seed in range(120)]
+    assert extracted(any_session, pages, shard_bytes=shard_bytes) == [article(seed) for seed in range(120)]
+
+
+@pytest.mark.parametrize("shard_bytes", [10**9, 300])
+def test_a_declared_article_loses_only_what_most_pages_have(spark, shard_bytes):
+    texts = [article(seed) + ["A popular quotation"] * (seed < 15) for seed in range(20)]
+    shown = [text + ["Share this"] * (seed < 16) for seed, text in enumerate(texts)]
+    pages = [("//a.example/", f"<article><p>{'<p>'.join(text)}</article>") for text in shown + shown[:1] * 30]
+    assert extracted(spark, pages, shard_bytes=shard_bytes) == texts + texts[:1] * 30
 
 
 def test_hosts_do_not_share_their_boilerplate(spark):
