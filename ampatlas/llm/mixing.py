@@ -95,8 +95,8 @@ def solve_tilts(lengths: DataFrame, targets: DataFrame, max_copies: int) -> Data
         stepped = sums.selectExpr(
             *targets.columns,
             "tilt",
-            f"abs(surplus) <= {TOLERANCE} * target AS solved",
             "tilt - try_divide(surplus, curvature) AS newton",
+            f"abs(surplus) <= {TOLERANCE} * target OR float(newton) <=> tilt AS solved",
             "if(surplus < 0, tilt, low) AS low",
             "if(surplus > 0, tilt, high) AS high",
         )

@@ -117,9 +117,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the least id of each group, with all its columns.
 
-    An id names one document: of rows that share it, one stays. Rows with a null id belong to no group and go.
+    An id names one document: of rows that share it, one stays. Rows with a null id are in no group and all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.where("doc_id = component_id").select("doc_id")
     rows = docs.select("doc_id", F.xxhash64("text").alias("tie_break"), whole_row())
-    return first_per_group(rows.join(firsts, "doc_id", "left_semi"), ["doc_id"], ["tie_break"]).select("row.*")
+    kept = first_per_group(rows.join(firsts, "doc_id", "left_semi"), ["doc_id"], ["tie_break"]).select("row.*")
+    return kept.union(docs.where("doc_id IS NULL"))

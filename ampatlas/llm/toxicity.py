@@ -176,7 +176,7 @@ def fit_toxicity(
     """Learn from the documents for which ``labels`` has a non-null ``toxic``; of several labels, 1 wins.
 
     The fit uses a bounded sample, drawn by a hash of ``doc_id``: at most ``max_examples`` documents. Spark picks
-    the ``max_features`` most telling features from their whole texts. The driver receives only where those
+    the ``max_features`` most telling features from their whole texts. The fit receives only where those
     occur, and of only as many documents as give about ``max_occurrences``. Without examples of both kinds
     nothing can be learned, and the model finds nothing toxic.
     """

@@ -77,6 +77,12 @@ def test_the_mix_holds_each_row_as_often_as_planned(corpus, plan):
     assert Counter(row["doc_id"] for row in rows_of(mixed)) == +Counter(column(plan, "doc_id", "copies"))
 
 
+def test_a_target_far_below_the_source_is_still_met(spark):
+    docs = documents(spark, ["word " * size for size in (1, 7, 5000)])
+    rows = rows_of(mixing.plan_mix(docs, mixing.named_weights({None: 1}), budget=1e-5))
+    assert sum(row["rate"] * row["size"] for row in rows) == pytest.approx(5008e-5, rel=1e-5)
+
+
 def test_repeated_rows_share_their_copies(spark):
     docs = frame(spark, DOCUMENTS, [{"doc_id": None, "text": "two words"}] * 10)
     plan = mixing.plan_mix(docs, mixing.named_weights({None: 1}), budget=1.3)

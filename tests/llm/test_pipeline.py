@@ -73,8 +73,8 @@ def test_awkward_rows_and_clashing_columns(spark, data_dir):
     clashing = {name: F.lit("mine") for name in ("row", "score", "predicted", "rank", "copies", "kept_text", "size")}
     results = after_each_stage(frame(spark, DOCUMENTS, awkward_rows()).withColumns(clashing), data_dir)
     ids = [{row["doc_id"] for row in rows} for rows in results]
-    assert ids == [{None, 1, 2, 3, 4, 5, 6}, {1, 4, 5, 6}, {1, 4, 5, 6}, {4, 5, 6}, {4, 5, 6}]
-    assert len(results[1]) == 4 and all(row[name] == "mine" for row in results[3] for name in clashing)
+    assert ids == [{None, 1, 2, 3, 4, 5, 6}, *[{None, 1, 4, 5, 6}] * 2, *[{None, 4, 5, 6}] * 2]
+    assert len(results[1]) == 6 and all(row[name] == "mine" for row in results[3] for name in clashing)
 
 
 def test_an_empty_table_passes_through(spark, data_dir):
