@@ -53,17 +53,18 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _gram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of each token, and of each token together with the one before it."""
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
+def _total(values: Column, zero: float) -> Column:
+    return F.aggregate(values, F.lit(zero), lambda total, value: total + value)
+
 
-    def with_pairs(single: Column) -> Column:
-        def pair(bucket: Column, place: Column) -> Column:
-            return F.hash(F.get(single, place - 1), bucket).bitwiseAND(buckets - 1)
+def _token_buckets(text: Column, buckets: int) -> Column:
+    tokens = F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
+    return F.transform(tokens, lambda token: F.hash(token).bitwiseAND(buckets - 1))
 
-        return F.concat(single, F.transform(single, pair))
 
-    return _let(F.transform(tokens, lambda token: F.hash(token).bitwiseAND(buckets - 1)), with_pairs)
+def _pair_bucket(before: Column, bucket: Column, buckets: int) -> Column:
+    """The bucket of a token together with the one ``before`` it, which is null at the start of a text."""
+    return F.hash(before, bucket).bitwiseAND(buckets - 1)
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
@@ -74,9 +75,12 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     if buckets < 1 or buckets & buckets - 1:
         raise ValueError("the number of buckets must be a power of two")
     marked = mark_trusted(docs.select("doc_id", "text"), trusted)
-    grams = marked.select("trusted", F.explode_outer(_gram_buckets(F.col("text"), buckets)).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
-    counts = [row for row in counts.collect() if row.bucket is not None]
+    # Exploded early, as compiled code over rows is several times as fast as functions over array elements.
+    tokens = marked.select("trusted", _token_buckets(F.col("text"), buckets).alias("tokens"))
+    tokens = tokens.select("*", F.posexplode_outer("tokens").alias("place", "own"))
+    both = F.array("own", _pair_bucket(F.expr("get(tokens, place - 1)"), F.col("own"), buckets))
+    grams = tokens.where("own IS NOT NULL").select("trusted", F.explode(both).alias("bucket"))
+    counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target")).collect()
 
     raw_total, target_total = sum(row.raw for row in counts), sum(row.target for row in counts)
     prior, ratios = _PRIOR_PER_BUCKET * buckets, [0.0] * buckets
@@ -88,35 +92,56 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
 def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
     table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<double>")
 
-    def mean(grams: Column) -> Column:
-        return F.try_divide(F.aggregate(grams, F.lit(0.0), lambda total, gram: total + table[gram]), F.size(grams))
+    def mean(tokens: Column) -> Column:
+        def both_ratios(own: Column, place: Column) -> Column:
+            return F.get(table, own) + F.get(table, _pair_bucket(F.get(tokens, place - 1), own, len(log_ratios)))
+
+        return F.try_divide(_total(F.transform(tokens, both_ratios), 0.0), 2 * F.size(tokens))
+
+    return _let(_token_buckets(text, len(log_ratios)), mean)
+
+
+def _sorted_windows(words: Column, low_bits: Column) -> Column:
+    """Each window as one number: its hash, with the complement of its place in the ``low_bits``."""
+
+    def number(word: Column, place: Column) -> Column:
+        following = (F.get(words, place + ahead) for ahead in range(1, _REPEAT_WINDOW))
+        return F.xxhash64(word, *following).bitwiseOR(low_bits).bitwiseXOR(place)
 
-    return _let(_gram_buckets(text, len(log_ratios)), mean)
+    return F.sort_array(F.transform(words, number))
+
+
+def _neighbours_with_one_hash(windows: Column, low_bits: Column) -> Column:
+    """The two places of every pair of neighbours among the sorted windows that have the same hash."""
+
+    def index_if_alike(window: Column, index: Column) -> Column:
+        return F.when(window <= F.get(windows, index - 1).bitwiseOR(low_bits), index).otherwise(0)
+
+    def place(window: Column) -> Column:
+        return F.bitwise_not(window).bitwiseAND(low_bits).cast("int")
+
+    indexes = F.array_remove(F.transform(windows, index_if_alike), 0)
+    return F.transform(indexes, lambda index: F.transform(F.slice(windows, index, 2), place))
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that the text has twice. Windows are compared by a 64-bit hash."""
+    """How many words lie in a window that the text has twice.
 
-    def window_hash(_: Column, place: Column) -> Column:
-        return F.xxhash64(*(words[place + ahead] for ahead in range(_REPEAT_WINDOW)))
+    A sort of plain numbers brings equal windows together, and only those with one hash are compared word by word.
+    """
 
-    def repeated_places(windows: Column) -> Column:
-        def like_a_neighbour(window: Column, at: Column) -> Column:
-            return (window.hash == F.get(windows, at - 1).hash) | (window.hash == F.get(windows, at + 1).hash)
+    def candidates(low_bits: Column) -> Column:
+        return _let(_sorted_windows(words, low_bits), lambda windows: _neighbours_with_one_hash(windows, low_bits))
 
-        return F.sort_array(F.filter(windows, like_a_neighbour).place)
+    def same_words(pair: Column) -> Column:
+        return F.slice(words, pair[0] + 1, _REPEAT_WINDOW) == F.slice(words, pair[1] + 1, _REPEAT_WINDOW)
 
     def covered(places: Column) -> Column:
         gains = F.transform(places, lambda place, at: F.least(place - F.get(places, at - 1), F.lit(_REPEAT_WINDOW)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
-
-    def count(hashes: Column) -> Column:
-        placed = F.transform(hashes, lambda value, place: F.struct(value.alias("hash"), place.alias("place")))
-        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
-        return F.when(all_differ, 0).otherwise(_let(_let(F.sort_array(placed), repeated_places), covered))
+        return _total(gains, 0)
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0)))
-    return _let(F.transform(firsts, window_hash), count)
+    pairs = _let(F.pow(F.lit(2), F.length(F.bin(F.size(words)))).cast("bigint") - 1, candidates)
+    return _let(F.sort_array(F.flatten(F.filter(pairs, same_words))), covered)
 
 
 def text_statistics(text: Column) -> Column:
