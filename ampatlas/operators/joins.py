@@ -53,9 +53,13 @@ def broadcast_if_small(df: DataFrame, size: int | None = None) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Deal out rows that each cause much work by an SQL ``key``, if there are more cores than input files."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, F.expr(key)) if len(df.inputFiles()) < cores else df
+    """Deal out rows that each cause much work by an SQL ``key``, if their files are too few and small for all cores."""
+    session, plan = df.sparkSession, df._jdf.queryExecution().analyzed()
+    cores, split_bytes = session.sparkContext.defaultParallelism, session._jconf.filesMaxPartitionBytes()
+    if len(df._jdf.inputFiles()) >= cores:
+        return df
+    source_bytes = int(plan.collectLeaves().head().stats().sizeInBytes())
+    return df if source_bytes >= cores * split_bytes else df.repartition(cores, F.expr(key))
 
 
 def crowded_keys(df: DataFrame, on: Sequence[str], rows: int) -> DataFrame | None:

@@ -19,7 +19,10 @@ from ampatlas.storage.scratch import stage_observed
 
 _CURVE = ("z_coarse", "z_fine")
 
-# Farther than any two points of a map, for a run that is too short to give a bound.
+# Points look for their first partners within stretches of the curve that hold at least this many.
+_STRETCH_POINTS = 4096
+
+# Farther than any two points of a map, for a table that has no more than k points in all.
 _EVERYWHERE = "1e12"
 
 
@@ -41,8 +44,10 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, carry: Sequence[str]
     ``neighbours`` is an array ordered by distance, then ``key``. Its elements hold ``distance``, ``key``,
     ``position`` and the ``carry`` columns, so that statistics over neighbours need no further join.
     """
-    numbered = rank_rows(points.selectExpr("*", *z_order()), [*_CURVE, "x", "y", key])
-    frame = f"PARTITION BY run ORDER BY rank ROWS BETWEEN {k} PRECEDING AND {k} FOLLOWING"
+    numbered = rank_rows(points.selectExpr("*", *z_order()), [*_CURVE, "x", "y", key], running="1")
+    size = max(_STRETCH_POINTS, k + 1)
+    stretch = f"least((rank - 1) div {size}, grand_total div {size} - 1)"
+    frame = f"PARTITION BY {stretch} ORDER BY rank ROWS BETWEEN {k} PRECEDING AND {k} FOLLOWING"
     nearby = (f"collect_list({axis}) OVER ({frame}) AS near_{axis}" for axis in "xy")
     numbered = numbered.selectExpr(*points.columns, "rank - 1 AS position", *nearby)
     kth = f"get(sort_array(zip_with(near_x, near_y, (a, b) -> hypot(a - x, b - y))), {k})"

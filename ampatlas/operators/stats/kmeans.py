@@ -2,7 +2,7 @@
 
 MLlib seeds its centres partition by partition, so its result changes with the layout, and every restart and
 every k costs its own series of scans. Here the random choices are hashes of the rows and the sums are whole
-numbers. All restarts for all k advance in the same scans of all rows, and only centres reach the driver.
+numbers. All restarts for all k advance in the same scans of all rows, and only centres are collected.
 """
 
 import logging

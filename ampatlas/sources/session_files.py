@@ -142,14 +142,15 @@ def _layouts(headers: DataFrame) -> tuple[DataFrame, int]:
         "array_size(names) AS width",
         f"coalesce(fault, 'no column ' || get(array_except({needed}, names), 0)) AS fault",
     )
-    return stage(layouts), seen["widest"]
+    return layouts, seen["widest"]
 
 
 def _typed(split: SplitFiles) -> DataFrame:
     """The columns of every record, with a bad amount as its ``fault``, and a row without a record for every file."""
     layouts, widest = _layouts(split.headers)
-    size = layouts.selectExpr(f"{total_bytes(layouts)} + {8 * len(HEADINGS)} * count(*)").first()[0]
-    records = lookup_join(split.records, layouts.where("fault IS NULL"), ["file_name"], ["record_no"], "inner", size)
+    layouts, seen = stage_observed(layouts, size=f"{total_bytes(layouts)} + {8 * len(HEADINGS)} * count(*)")
+    sound = layouts.where("fault IS NULL")
+    records = lookup_join(split.records, sound, ["file_name"], ["record_no"], lookup_bytes=seen["size"])
     text = {name: f"get(fields, places[{number}])" for number, name in enumerate(HEADINGS)}
     typed = records.selectExpr("*", f"{parsing.csv_fields('record', widest, usual='width')} AS fields").selectExpr(
         "file_name", "source_month", "record_no",
@@ -189,9 +190,11 @@ def read_sessions(split: SplitFiles, earlier: DataFrame | None = None) -> Delive
     timestamp. ``record_id`` follows the order of files and lines; it continues after the ``earlier`` account.
     """
     typed = stage(_typed(split))
-    files = stage(_account(typed, earlier))
+    files = _account(typed, earlier)
+    files, seen = stage_observed(files, size=total_bytes(files))
     accepted = files.where("reason IS NULL").select("file_name", "first_id")
-    rows = lookup_join(typed.where("record_no IS NOT NULL"), accepted, ["file_name"], ["record_no"]).selectExpr(
+    records = typed.where("record_no IS NOT NULL")
+    rows = lookup_join(records, accepted, ["file_name"], ["record_no"], lookup_bytes=seen["size"]).selectExpr(
         "first_id + record_no AS record_id",
         "source_month",
         "bigint(NULL) AS id_session",

@@ -22,6 +22,15 @@ def test_broadcast_needs_a_size_that_fits(spark, shuffling):
     assert not joins.fits_broadcast(shuffling, 0)
 
 
+def test_only_a_table_too_small_to_occupy_all_cores_is_spread(spark, tmp_path):
+    spark.range(0, 50_000, 1, 1).write.parquet(str(tmp_path / "table"))
+    session = spark.newSession()
+    table = session.read.parquet(str(tmp_path / "table"))
+    assert largest_partition(joins.spread(table, "id")) < 50_000
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    assert joins.spread(table, "id") is table
+
+
 def test_a_lookup_deals_out_crowded_keys_and_loses_nothing(shuffling):
     facts = shuffling.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     lookup = shuffling.range(20_000).selectExpr("id AS key", "2 * id AS twice")
