@@ -42,6 +42,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to convert thousands of digits, and eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class _Element(NamedTuple):
@@ -90,7 +92,7 @@ class _PageReader:
 
     def add_text(self, text: str) -> None:
         if not self._open[-1].unread:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             self._link_chars += len(self._pieces[-1].strip()) if self._open[-1].in_link else 0
 
     def end_block(self) -> None:

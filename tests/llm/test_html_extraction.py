@@ -44,8 +44,9 @@ def extracted(spark, pages: list[tuple[str, str]], **options) -> list[list[str]]
         ("<div>a<div hidden>b</div>c<span class='ad'>d</span></i></div></div>e<!-- open", ["a", "c", "e"]),
         ("<svg><title/><text>x</text></svg><ul><li>a<li>b</ul><script>never closed <p>c", ["a", "b"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_blocks_of_malformed_markup(page, expected):
     assert [block[0] for block in read_blocks(page)] == expected
