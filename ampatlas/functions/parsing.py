@@ -72,7 +72,8 @@ def csv_fields(record: str, widest: int, usual: str | None = None) -> str:
     filling = f"repeat(',', {widest} - {usual or widest})"
     names = [f"f{place}" for place in range(widest + 1)]
     schema = ", ".join(f"{name} string" for name in names)
-    parsed = f"""from_csv({record} || ',{_END_MARK}' || {filling}, '{schema}', map('escape', '"'))"""
+    closed = f"""{record} || if({ends_inside_quotes(record)}, '"', '')"""
+    parsed = f"""from_csv({closed} || ',{_END_MARK}' || {filling}, '{schema}', map('escape', '"'))"""
     fields = f"""transform(array({parsed}), r -> array({", ".join(f"coalesce(r.{name}, '')" for name in names)}))"""
     count = f"int(pmod(array_position(fields, '{_END_MARK}') - 1, {widest + 1}))"
     return f"if({record} IS NULL, NULL, transform({fields}, fields -> slice(fields, 1, {count}))[0])"

@@ -14,7 +14,6 @@ from ampatlas.functions.calendar import MICROSECONDS_PER_MINUTE, microseconds_be
 from ampatlas.functions.numbers import flag
 from ampatlas.functions.parsing import text_literal
 from ampatlas.operators.joins import broadcast_if_small, lookup_join, table_bytes, total_bytes
-from ampatlas.operators.ranking import first_per_group
 from ampatlas.operators.summaries import aggregate
 from ampatlas.schemas import TARIFFS
 from ampatlas.settings import DEFAULTS, Settings
@@ -24,9 +23,8 @@ _RECORD_NAMES = {"id_charging_station": "station_id", "start_date_time": "start_
 _AMOUNT_NAMES = {"total_energy": "energy_kwh", "total_duration": "duration", "total_cost_excl_vat": "cost"}
 
 # What the records of one session share. Those without a session number are told apart by their connector, lest
-# unrelated ones collapse. The final record has the latest end and, among such, was loaded first.
+# unrelated ones collapse.
 SESSION_KEY = ("start_time", "id_session", "source_month", "if(id_session IS NULL, connector_id, NULL)")
-FINAL_FIRST = "end_time DESC, record_id"
 
 SESSION_COLUMNS = (
     "record_id", "station_id", "municipality_code", "district", "evse_id", "evse_estimated", "connector_id",
@@ -60,9 +58,14 @@ def filter_session_bounds(records: DataFrame, settings: Settings = DEFAULTS) ->
     return with_plain_names(records).where(" AND ".join(_record_limits(settings).values()))
 
 
+def _place_in_session(*finer: str) -> str:
+    """1 for a session's final record, which has the latest end and, among such, was loaded first."""
+    return f"row_number() OVER (PARTITION BY {', '.join([*SESSION_KEY, *finer])} ORDER BY end_time DESC, record_id)"
+
+
 def dedup_sessions(records: DataFrame) -> DataFrame:
     """Keep the final record of each session in each monthly delivery."""
-    return first_per_group(records, list(map(F.expr, SESSION_KEY)), [F.desc("end_time"), "record_id"]).drop("rank")
+    return records.selectExpr("*", f"{_place_in_session()} AS place").where("place = 1").drop("place")
 
 
 def clean_months(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -199,9 +202,9 @@ def record_outcomes(records: DataFrame, supply: DataFrame, settings: Settings =
     records = with_plain_names(records)
     faults = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{fault}'" for fault, rule in _record_limits(settings).items())
     # A faulty record competes with no other, which also spreads the many that lack a time.
-    rivals = f"PARTITION BY {', '.join(SESSION_KEY)}, if(fault IS NULL, NULL, record_id) ORDER BY {FINAL_FIRST}"
+    place = _place_in_session("if(fault IS NULL, NULL, record_id)")
     ranked = records.selectExpr("*", f"CASE {faults} END AS fault")
-    ranked = ranked.selectExpr("*", f"row_number() OVER ({rivals}) > 1 AS superseded", "struct(*) AS delivered")
+    ranked = ranked.selectExpr("*", f"{place} > 1 AS superseded", "struct(*) AS delivered")
     outcome = f"""CASE WHEN fault IS NOT NULL THEN fault WHEN superseded THEN 'duplicate'
         WHEN valid_session = 0 THEN 'zero_value' WHEN municipality_code IS NULL THEN 'no_mainland_station'
         WHEN {plausible_energy(settings)} THEN 'kept' ELSE 'implausible_energy' END AS outcome"""

@@ -26,18 +26,6 @@ _STRETCH_POINTS = 4096
 _EVERYWHERE = "1e12"
 
 
-def _with_reach(points: DataFrame, bound: str) -> DataFrame:
-    """Add the ``reach``, which leaves room for ties, and the grid level to search."""
-    padded = points.selectExpr("*", f"({bound}) + {2 * TIE_M} AS reach")
-    return padded.selectExpr("*", f"{shapes.grid_level('reach')} AS cell")
-
-
-def _pairs_in_reach(searchers: DataFrame, searcher_rows: int, targets: DataFrame, measure: str) -> DataFrame:
-    probes = shapes.cells_in_reach(searchers)
-    pairs = cell_join(probes, targets, shapes.CELL, 9 * searcher_rows * row_bytes(probes))
-    return pairs.selectExpr("*", f"{measure} AS distance").where("distance <= reach")
-
-
 def nearest_neighbours(points: DataFrame, key: str, k: int, carry: Sequence[str] = ()) -> DataFrame:
     """Add to each point its ``position`` along the curve, from 0, and its ``k`` nearest other points.
 
@@ -51,8 +39,10 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, carry: Sequence[str]
     nearby = (f"collect_list({axis}) OVER ({frame}) AS near_{axis}" for axis in "xy")
     numbered = numbered.selectExpr(*points.columns, "rank - 1 AS position", *nearby)
     kth = f"get(sort_array(zip_with(near_x, near_y, (a, b) -> hypot(a - x, b - y))), {k})"
+    # The reach leaves room for ties.
+    reach = f"coalesce({kth}, {_EVERYWHERE}) + {2 * TIE_M} AS reach"
     bounded, seen = stage_observed(
-        _with_reach(numbered, f"coalesce({kth}, {_EVERYWHERE})").drop("near_x", "near_y"),
+        numbered.selectExpr(*points.columns, "position", reach, f"{shapes.grid_level('reach')} AS cell"),
         cells="collect_set(cell)",
         stacked=f"any(reach <= {2 * TIE_M})",
     )
@@ -62,8 +52,9 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, carry: Sequence[str]
     fields = [key, "position", *carry]
     targets = shapes.own_cell(shapes.on_levels(eligible.drop("cell"), seen["cells"]))
     targets = targets.selectExpr(*shapes.CELL, *(f"{name} AS other_{name}" for name in ["x", "y", *fields]))
-    searchers = bounded.selectExpr("position", "x", "y", "reach", "cell")
-    pairs = _pairs_in_reach(searchers, seen["rows"], targets, distance("x", "y", "other_x", "other_y"))
+    probes = shapes.cells_in_reach(bounded.selectExpr("position", "x", "y", "reach", "cell"))
+    pairs = cell_join(probes, targets, shapes.CELL, 9 * seen["rows"] * row_bytes(probes))
+    pairs = pairs.selectExpr("*", f"{distance('x', 'y', 'other_x', 'other_y')} AS distance").where("distance <= reach")
 
     kept = first_per_group(pairs.where("position != other_position"), ["position"], ["distance", f"other_{key}"], k)
     neighbour = f"struct(distance, {', '.join(f'other_{name} AS {name}' for name in fields)})"

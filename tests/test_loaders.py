@@ -108,6 +108,7 @@ def test_rows_ids_and_account_are_the_same_in_blocks_as_whole(spark, deliver):
 
 def test_fields_are_split_as_the_csv_module_does(spark):
     records = ["a", ",", "a,,c", '"",x', ' a ,"b ""c"" ,\n", d\\', '"""a"""', "#a,b", "a,b,c,d,e,f", "a,b,c,d", 'a"b,c']
+    records += ['a,"cut', 'a,"', "\0a,\0,b", '"a\r\n",\t']
     table = frame(spark, "record string", [(record,) for record in records])
     found = column(table.selectExpr("record", f"{csv_fields('record', 4)} AS fields"), "record", "fields")
     assert found == {record: next(csv.reader([record]))[:4] for record in records}
