@@ -26,9 +26,9 @@ from ampatlas.storage.folders import Folder
 # A write's commit file has these names in turn: before the old files are out, before the new are in, and after.
 _COMMITTED, _CLEARED, _DONE = _STATES = ("committed.json", "cleared.json", "done.json")
 
-# ``merge`` gathers the small files of a month once there are this many.
+ROWS_PER_FILE = 2_000_000
+# ``merge`` gathers this many files of a month once they would together fit into one.
 MAX_SMALL_FILES = 16
-_SMALL_FILE_BYTES = 8 * 2**20
 
 # Standard quoting, with white space, line breaks and the difference of null and empty text preserved.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -39,14 +39,25 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue":
 class StoredTable:
     """A table under ``path`` with a single writer, partitioned by the date column ``month`` if one is named.
 
+    The rows of a month are ordered by the columns in ``sort_by`` before they are cut into files.
     As with any table of plain files, a DataFrame that was read before a write must be read again after it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, month: str | None = None, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        month: str | None = None,
+        file_format: str = "parquet",
+        rows_per_file: int = ROWS_PER_FILE,
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.month = month
         self._folder = Folder(spark, path)
         self._format = file_format
+        self._rows_per_file = rows_per_file
+        self._sort_by = sort_by
 
     def exists(self) -> bool:
         return bool(self._last_commit())
@@ -95,10 +106,10 @@ class StoredTable:
 
     def _files_to_rewrite(self, rows: DataFrame, outdated: DataFrame) -> list[str]:
         folder = f"'{self.month}=' || {self.month} || '/'" if self.month else "''"
-        small = f"_metadata.file_size < {_SMALL_FILE_BYTES} AS _small"
-        placed = rows.selectExpr(*outdated.columns, f"{folder} AS _folder", "_metadata.file_name AS _name", small)
+        placed = rows.selectExpr(*outdated.columns, f"{folder} AS _folder", "_metadata.file_name AS _name")
         marked = placed.join(outdated.withColumn("_outdated", F.lit(True)), outdated.columns, "left")
-        files = marked.groupBy("_folder", "_name", "_small").agg(F.max("_outdated")).collect()
+        small = F.count("*") * MAX_SMALL_FILES <= self._rows_per_file
+        files = marked.groupBy("_folder", "_name").agg(small, F.max("_outdated")).collect()
         crowds = Counter(folder for folder, _, is_small, _ in files if is_small)
         return [
             folder + name
@@ -145,10 +156,11 @@ class StoredTable:
         staying, number = set(self._entries()).difference(retired), max(self._write_numbers(), default=0) + 1
         write = f"_writes/{number}"
         self._folder.create(write)
-        # Unless the rows are gathered by month, every task writes a file for every month.
-        gathered = df.hint("rebalance", self.month) if self.month else df
-        options = _WRITE_OPTIONS[self._format]
-        gathered.write.save(f"{self._folder.path}/{write}/rows", self._format, partitionBy=self.month, **options)
+        if self.month:
+            # Unless the rows are gathered by month, every task writes a file for every month.
+            df = df.hint("rebalance", self.month).sortWithinPartitions(self.month, *self._sort_by)
+        options = {"maxRecordsPerFile": self._rows_per_file, **_WRITE_OPTIONS[self._format]}
+        df.write.save(f"{self._folder.path}/{write}/rows", self._format, partitionBy=self.month, **options)
         written = self._written(write)
         if key:
             require_unique(key, self._scan(written, df.schema, f"{write}/rows/"))

@@ -22,6 +22,9 @@ from ampatlas.storage.scratch import passing_scratch, stage, stage_observed
 from ampatlas.storage.store import StoredTable
 from ampatlas.streaming import arrivals
 
+# The most rows that one correction makes a batch rewrite.
+ROWS_PER_FILE = 250_000
+
 # All that is needed to find a session's final record and to add it to its station's month.
 _COUNTED_COLUMNS = (
     "record_id", "source_month", "id_session", "station_id", "connector_id", "start_time", "end_time",
@@ -29,6 +32,11 @@ _COUNTED_COLUMNS = (
 )
 
 
+def _record_table(spark: SparkSession, path: str, month: str) -> StoredTable:
+    """Sessions that start together lie together, as their corrections tend to arrive together."""
+    return StoredTable(spark, path, month, rows_per_file=ROWS_PER_FILE, sort_by=["start_time"])
+
+
 def _upsert(table: StoredTable, records: DataFrame) -> list[date]:
     """Merge records that are within the limits into the table, and return the months that were touched."""
     month, session = table.month, f"struct({', '.join(sessions.SESSION_KEY)}) AS session"
@@ -57,7 +65,7 @@ class SessionUpserts:
     def __init__(self, spark: SparkSession, target: str, settings: Settings = DEFAULTS):
         self._checkpoint = f"{target}/_checkpoints/session_upserts"
         self._settings = settings
-        self.records = StoredTable(spark, f"{target}/clean_session_months", month="source_month")
+        self.records = _record_table(spark, f"{target}/clean_session_months", "source_month")
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         return arrivals.start(records, self.apply_batch, self._checkpoint, every)
@@ -84,7 +92,7 @@ class StationMonths:
         self._checkpoint = f"{target}/_checkpoints/station_months"
         self._supply = supply
         self._settings = settings
-        self.records = StoredTable(supply.sparkSession, f"{target}/station_month_records", month="start_month")
+        self.records = _record_table(supply.sparkSession, f"{target}/station_month_records", "start_month")
         self.months = StoredTable(supply.sparkSession, f"{target}/station_months", month="start_month")
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:

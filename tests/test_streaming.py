@@ -82,7 +82,8 @@ def test_a_refused_file_may_come_again_and_a_new_checkpoint_loses_none(spark, tm
     assert loader.quarantine.read().isEmpty()
 
 
-def test_a_late_record_rewrites_no_month_and_a_batch_leaves_nothing_behind(spark, tmp_path):
+def test_a_late_record_rewrites_no_month_and_a_batch_leaves_nothing_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ampatlas.streaming.upserts.ROWS_PER_FILE", 100)
     table, folder = SessionUpserts(spark, tmp_path), tmp_path / "clean_session_months"
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     staged = set(scratch.rglob("part-*"))
@@ -92,10 +93,10 @@ def test_a_late_record_rewrites_no_month_and_a_batch_leaves_nothing_behind(spark
         return data_files(folder)
 
     month, late = apply(*map(record, range(500))), apply(record(500))
-    corrected = apply(record(501, id_session=500, lasts=timedelta(hours=2)))
-    assert month < late and late & corrected == month
-    assert apply(record(500), record(502, id_session=7)) == corrected
-    assert set(by_key(table.read(), "record_id")) == {*range(500), 501}
+    corrected = apply(record(501, id_session=250, lasts=timedelta(hours=2)))
+    assert len(month) == 5 and month < late and len(late - corrected) == 1
+    assert apply(record(250), record(502, id_session=7)) == corrected
+    assert set(by_key(table.read(), "record_id")) == set(range(502)) - {250}
     assert len(list(folder.rglob("part-*"))) == len(corrected) and set(scratch.rglob("part-*")) == staged
 
 
