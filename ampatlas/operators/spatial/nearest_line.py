@@ -7,6 +7,7 @@ Vincent 1995). It thus meets only a few boxes per level, even if a whole dense n
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +30,16 @@ _NEAR_Y, _FAR_Y = (f"pow({end}(abs(y - south), abs(y - north)), 2)" for end in (
 _SURE_DISTANCE = f"sqrt(least({_NEAR_X} + {_FAR_Y}, {_FAR_X} + {_NEAR_Y}))"
 
 
+class LineTree(NamedTuple):
+    """At most ``size`` segments as ``leaves``, named by their line's ``key``, under ``levels`` levels of ``boxes``."""
+
+    key: str
+    leaves: DataFrame
+    boxes: DataFrame
+    levels: int
+    size: float
+
+
 def _pieces(segments: DataFrame, max_length: float) -> DataFrame:
     """Each segment once per stretch of at most ``max_length``, with that stretch's box, so that boxes stay small."""
 
@@ -57,8 +68,8 @@ def _meet(visits: DataFrame, children: DataFrame, count: float, by: list[str]) -
     return lookup_join(visits, children, ["parent"], by, lookup_bytes=size)
 
 
-def candidate_segments(points: DataFrame, lines: DataFrame, key: str) -> DataFrame:
-    """Pair each of the distinct ``points`` with a few segments, among which are the nearest and all that tie."""
+def line_tree(lines: DataFrame, key: str) -> LineTree:
+    """Pack the segments of the lines in ``geom`` into a tree, which can serve any number of searches."""
     # Copies of a segment cannot win a search that breaks ties by key.
     segments = aggregate(shapes.line_segments(spread(lines, key), key), SEGMENT, **{key: f"min({key})"})
     segments, seen = stage_observed(segments, mean_length=f"greatest(avg({LENGTH}), {TIE_M})")
@@ -71,19 +82,18 @@ def candidate_segments(points: DataFrame, lines: DataFrame, key: str) -> DataFra
     ancestors = ", ".join(f"parent div {_FAN_OUT**level}" for level in range(levels))
     lowest = aggregate(leaves, ["parent"], **_BOX).selectExpr(f"posexplode(array({ancestors})) AS (level, node)", *_BOX)
     boxes = stage(aggregate(lowest, ["level", "node"], **_BOX).selectExpr("*", f"node div {_FAN_OUT} AS parent"))
-
-    by = points.columns
-    visits = points.selectExpr("*", "explode(array(0L)) AS parent")
-    for level in reversed(range(levels)):
-        count = most_pieces / _FAN_OUT ** (level + 1) + 1
-        visits = _within_reach(_meet(visits, boxes.where(f"level = {level}"), count, by), by)
-    return _meet(visits, leaves.select("parent", key, *SEGMENT), most_pieces, by).drop("parent")
+    return LineTree(key, leaves.select("parent", key, *SEGMENT), boxes, levels, most_pieces)
 
 
-def nearest_line(points: DataFrame, lines: DataFrame, key: str) -> DataFrame:
-    """Add to each of the distinct ``points`` the ``key`` of the nearest line and the ``distance`` to it.
+def nearest_line(points: DataFrame, tree: LineTree) -> DataFrame:
+    """Add to each of the distinct ``points`` the key of the nearest line and the ``distance`` to it.
 
     Distances within a micrometre tie, and the lowest key wins. Without any segment the result is empty.
     """
-    pairs = candidate_segments(points, lines, key).selectExpr(*points.columns, key, f"{segment_distance()} AS distance")
-    return closest_per_group(pairs, points.columns, key)
+    # A generator hides from Spark that the root is a constant, which would turn the first join into a nested loop.
+    by, visits = points.columns, points.selectExpr("*", "explode(array(0L)) AS parent")
+    for level in reversed(range(tree.levels)):
+        count = tree.size / _FAN_OUT ** (level + 1) + 1
+        visits = _within_reach(_meet(visits, tree.boxes.where(f"level = {level}"), count, by), by)
+    pairs = _meet(visits, tree.leaves, tree.size, by).selectExpr(*by, tree.key, f"{segment_distance()} AS distance")
+    return closest_per_group(pairs, by, tree.key)

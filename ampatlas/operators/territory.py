@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from ampatlas.functions.geometry import distance
 from ampatlas.functions.projection import project_points, unproject_points
-from ampatlas.operators.joins import lookup_join, spread
+from ampatlas.operators.joins import lookup_join, spread, total_bytes
 from ampatlas.operators.ranking import closest_per_group
 from ampatlas.operators.spatial.containment import add_polygon, best_polygon, polygons_near
-from ampatlas.operators.spatial.nearest_line import nearest_line
+from ampatlas.operators.spatial.nearest_line import LineTree, line_tree, nearest_line
 from ampatlas.schemas import COVER_CLASSES
 from ampatlas.settings import DEFAULTS
-from ampatlas.storage.scratch import stage
+from ampatlas.storage.scratch import stage, stage_observed
 
 TERRITORY = ("municipality_code", "municipality", "district", "nuts_3", "nuts_2", "nuts_1")
 PLACE = TERRITORY[:3]
@@ -73,8 +73,9 @@ def representative_points(rows: DataFrame, key: str, tie_break: str, size: int |
 
 def _describe_matches(stations: DataFrame, matches: DataFrame, features: DataFrame, key: str) -> DataFrame:
     """Hand each spot's match to the stations on it, along with the matched feature's attributes."""
-    matches = stage(matches.withColumnRenamed("distance", "distance_m"))
-    matched = lookup_join(stations.selectExpr("station_id", "x", "y"), matches, ["x", "y"], ["station_id"], "left")
+    matches, seen = stage_observed(matches.withColumnRenamed("distance", "distance_m"), size=total_bytes(matches))
+    placed = stations.selectExpr("station_id", "x", "y")
+    matched = lookup_join(placed, matches, ["x", "y"], ["station_id"], "left", seen["size"])
     return lookup_join(matched, features.drop("geom"), [key], ["station_id"], "left")
 
 
@@ -91,9 +92,9 @@ def assign_land_cover(
     return described.selectExpr("station_id", "cover_id", method, "distance_m", *COVER_CLASSES.values())
 
 
-def nearest_road(stations: DataFrame, roads: DataFrame) -> DataFrame:
-    """The nearest road to each station, however far away."""
-    matches = nearest_line(stations.selectExpr("x", "y").distinct(), roads, "road_id")
+def nearest_road(stations: DataFrame, roads: DataFrame, tree: LineTree | None = None) -> DataFrame:
+    """The nearest road to each station, however far away. ``tree`` is the roads' ``line_tree``, if it is at hand."""
+    matches = nearest_line(stations.selectExpr("x", "y").distinct(), tree or line_tree(roads, "road_id"))
     attributes = [name for name in roads.columns if name not in ("road_id", "geom")]
     described = _describe_matches(stations, matches, roads, "road_id")
     return described.selectExpr("station_id", "road_id", "distance_m", *attributes)

@@ -11,6 +11,7 @@ from ampatlas.operators.joins import merge_one_to_one
 from ampatlas.operators.scope import exclude_districts
 from ampatlas.operators.spatial import nearest
 from ampatlas.operators.spatial.components import minimum_connected_k
+from ampatlas.operators.spatial.nearest_line import line_tree
 from ampatlas.operators.stats.local_moran import lisa_classes, local_moran
 from ampatlas.operators.stats.moments import moments
 from ampatlas.plans.workspace import Workspace, layer
@@ -67,7 +68,9 @@ class Study(Workspace):
 
     @layer("nearest_road", "station_id", (*_ASSETS, "roads"), reused=True)
     def nearest_roads(self) -> DataFrame:
-        return territory.nearest_road(self.computed(Study.supply), self.roads)
+        roads = self.roads
+        stations, tree = self.side_by_side(partial(self.computed, Study.supply), partial(line_tree, roads, "road_id"))
+        return territory.nearest_road(stations, roads, tree)
 
     @property
     def demographics(self) -> DataFrame:

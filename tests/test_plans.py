@@ -8,7 +8,7 @@ from ampatlas.operators import profiles, sessions, territory
 from ampatlas.operators.scope import study_window
 from ampatlas.operators.spatial import clipping, nearest
 from ampatlas.operators.spatial.containment import locate
-from ampatlas.operators.spatial.nearest_line import nearest_line
+from ampatlas.operators.spatial.nearest_line import line_tree, nearest_line
 from ampatlas.plans import demand, views
 from ampatlas.plans.study import Study
 
@@ -54,7 +54,7 @@ def test_spatial_joins_are_equi_joins(shuffling, small_dir, plan):
     points = shuffling.range(500).selectExpr("string(id) AS station_id", "id * 37 % 1000 * 90D AS x", "id * 400D AS y")
     plan(locate(points, study.table("land_cover"), "cover_id", 20.0))
     plan(nearest.nearest_neighbours(points, "station_id", 13))
-    plan(nearest_line(points, study.roads, "road_id"))
+    plan(nearest_line(points, line_tree(study.roads, "road_id")))
     plan(clipping.length_by_polygon(study.roads, "road_id", study.table("land_cover"), "cover_id"))
     plan(territory.representative_points(points.selectExpr("*", "length(station_id) AS key"), "key", "station_id"))
 

@@ -69,6 +69,10 @@ def test_points_find_the_same_polygon_as_by_brute_force(any_session, edges_cover
     assert found == unmatched | expected
 
 
+def nearest_roads(points, roads):
+    return nearest_line.nearest_line(points, nearest_line.line_tree(roads, "road_id"))
+
+
 def test_nearest_line_is_exact_at_any_distance(any_session):
     random = np.random.default_rng(5)
     lines = [geom[0] for geom in tangles(6, 40)]
@@ -78,7 +82,7 @@ def test_nearest_line_is_exact_at_any_distance(any_session):
     spots = np.vstack([random.integers(-60, 110, (300, 2)) * 5, town, [(-3e6, 2e6)]]).tolist()
     points = frame(any_session, POINTS, [(number, *spot) for number, spot in enumerate(spots)])
     roads = frame(any_session, ROADS, list(enumerate(lines)))
-    found = by_key(nearest_line.nearest_line(points, roads, "road_id"), "point_id")
+    found = by_key(nearest_roads(points, roads), "point_id")
     assert len(found) == len(spots)
     segments = [brute_force.segments(line) for line in lines]
     for number, spot in enumerate(spots):
@@ -97,7 +101,7 @@ def test_a_town_far_from_a_dense_network_meets_few_of_its_segments(spark, monkey
         ends = np.hstack([starts, starts + random.normal(0, 30, (count, 2))])
         roads = frame(spark, ROADS, [(number, [path(*row)]) for number, row in enumerate(ends)])
         joins.clear()
-        nearest_line.nearest_line(frame(spark, POINTS, [(n, *spot) for n, spot in enumerate(town)]), roads, "road_id")
+        nearest_roads(frame(spark, POINTS, [(n, *spot) for n, spot in enumerate(town)]), roads)
         return sum(pairs.count() for pairs in joins)
 
     few, many = joined_rows(1000), joined_rows(8000)
@@ -106,7 +110,7 @@ def test_a_town_far_from_a_dense_network_meets_few_of_its_segments(spark, monkey
 
 def test_without_any_segment_no_line_is_nearest(spark):
     roads = frame(spark, ROADS, [(1, None), (2, [path(0, 5)])])
-    assert nearest_line.nearest_line(frame(spark, POINTS, [(1, 0.0, 0.0)]), roads, "road_id").isEmpty()
+    assert nearest_roads(frame(spark, POINTS, [(1, 0.0, 0.0)]), roads).isEmpty()
 
 
 def test_polygons_far_from_all_points_and_copies_are_never_taken_apart(any_session):
