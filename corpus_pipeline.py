@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampatlas.llm import mixing, queries, simhash, suffix_dedup, toxicity
-from ampatlas.llm.corpus import read_corpus_table, whole_row
+from ampatlas.llm.corpus import read_corpus_table
 from ampatlas.storage.scratch import stage
 
 
@@ -23,8 +23,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the long passages that still occur more than once, and count ``n_chars`` anew where a text changed."""
-    cleaned = suffix_dedup.remove_repeats(docs.select("doc_id", "text", whole_row()))
-    row, kept = F.col("row"), F.col("kept_text")
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = suffix_dedup.remove_repeats(docs.select("doc_id", "text", others))
+    row, kept = F.col("row").withField("text", F.col("text")), F.col("kept_text")
     shortened = row.withField("text", kept).withField("n_chars", F.length(kept).cast(docs.schema["n_chars"].dataType))
     return cleaned.select(F.when(F.size("removed_spans") > 0, shortened).otherwise(row).alias("row")).select("row.*")
 
