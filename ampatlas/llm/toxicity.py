@@ -38,6 +38,8 @@ _BIAS = -2.0
 _PENALTY = 2.0
 # Letting a toxic document through costs twice as much as losing a clean one.
 _MISS_COST = 2.0
+# However many labels stay unexplained, no document is condemned without a sentence to blame.
+_MAX_LEAK = 0.25
 _STEPS = 300
 
 
@@ -153,6 +155,7 @@ def _fit_noisy_or(bags: pa.Table, feature_count: int) -> tuple[np.ndarray, float
     # At first, a feature is as strong as it is exclusive to toxic documents. The last parameter is -log(leak).
     precision = np.bincount(feature, toxic[owners], feature_count) / (np.bincount(feature, None, feature_count) + 2)
     parameters = np.append(-_BIAS * precision**2, 4.0)
+    floor = np.append(np.zeros(feature_count), -np.log(_MAX_LEAK))
     mean, square = np.zeros((2, len(parameters)))
     for step in range(1, _STEPS + 1):
         evidence, leak = np.bincount(sentence, parameters[feature]), np.exp(-parameters[-1])
@@ -162,7 +165,7 @@ def _fit_noisy_or(bags: pa.Table, feature_count: int) -> tuple[np.ndarray, float
         gradient = np.append(np.bincount(feature, blame[sentence], feature_count), -leak * slope.sum()) + _PENALTY
         mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
         direction = mean / (np.sqrt(square * (1 - 0.9**step)) + 1e-9)
-        parameters = np.maximum(parameters - 0.5 * (1 - step / _STEPS) * direction, 0)
+        parameters = np.maximum(parameters - 0.5 * (1 - step / _STEPS) * direction, floor)
     return parameters[:-1], float(np.exp(-parameters[-1]))
 
 
