@@ -111,6 +111,12 @@ class _Encoder:
         return [nest(in_order.flatten(), counts)]
 
 
+def _spell(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    spelled = TextBlock.of(tokens.take(ids.flatten()).fill_null(b""))
+    first_tokens = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    return TextBlock(spelled.data, spelled.offsets[first_tokens]).to_arrow()
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each row's whole ``text``.
 
@@ -126,10 +132,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list or a null id stands for no bytes. An id outside the vocabulary fails the job.
     """
     tokens = vocabulary.tokens
+    return encoded.withColumns(block_columns(lambda ids: [_spell(ids, tokens)], "decoded binary", F.col("token_ids")))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` followed by ``decode``, with one Python worker per task instead of two."""
+    encoder = _Encoder(vocabulary)
 
-    def spell(ids: pa.Array) -> list[pa.Array]:
-        spelled = TextBlock.of(tokens.take(ids.flatten()).fill_null(b""))
-        first_tokens = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        return [TextBlock(spelled.data, spelled.offsets[first_tokens]).to_arrow()]
+    def both(texts: pa.Array) -> list[pa.Array]:
+        (ids,) = encoder(texts)
+        return [ids, _spell(ids, vocabulary.tokens)]
 
-    return encoded.withColumns(block_columns(spell, "decoded binary", F.col("token_ids")))
+    return docs.withColumns(block_columns(both, "token_ids array<int>, decoded binary", valid_text()))

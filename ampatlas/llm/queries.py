@@ -34,7 +34,7 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Each document's ``token_ids`` and their number, with digests of the ids and of what they decode to."""
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+    return bpe.encode_and_decode(docs, vocabulary).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
