@@ -18,7 +18,7 @@ from ampatlas.llm import blocks
 from ampatlas.llm.blocks import TextBlock
 from ampatlas.llm.corpus import valid_text, whole_row
 from ampatlas.operators.joins import lookup_join, row_bytes
-from ampatlas.storage.scratch import stage_observed
+from ampatlas.storage.scratch import stage, stage_observed
 
 MAX_EXAMPLES = 50_000
 MAX_FEATURES = 2_000
@@ -29,6 +29,10 @@ _STEM_BYTES = (4, 6)
 # The ideographic full stop, and the full-width exclamation and question marks.
 _WIDE_STOPS = [int.from_bytes(stop.encode(), "little") for stop in "。！？"]
 
+# An example is sketched by the least of its five-word shingles under this many hashes.
+_SKETCH_HASHES = 8
+_SHINGLE_WORDS = 5
+
 # A feature is tried if it leans this many standard deviations towards toxic documents, and is this many times
 # as common in them as in others.
 _MIN_LEANING = 3
@@ -72,16 +76,21 @@ def split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return sentences, np.diff(np.searchsorted(offsets, block.offsets))
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and of their first bytes, and the number of the text that each comes from."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every word: its hash, the number of its text, its first eight bytes and its size."""
     block = blocks.lower_case_words(texts)
     starts, ends = (np.flatnonzero(np.diff(block.data == blocks.SPACE)) + 1).reshape(-1, 2).T
     sizes, words = (ends - starts).astype(np.uint64), blocks.eight_bytes(block.data)
     owners = np.repeat(np.arange(len(block)), np.diff(np.searchsorted(starts, block.offsets)))
     unused = 8 * (8 - np.minimum(sizes, 8))
     heads, tails = words[starts], words[np.maximum(ends - 8, starts)]
-    hashes = [blocks.scramble(blocks.scramble(heads << unused) + sizes) ^ tails << unused]
-    hashes += [heads[sizes >= stem] & 256**stem - 1 for stem in _STEM_BYTES]
+    return blocks.scramble(blocks.scramble(heads << unused) + sizes) ^ tails << unused, owners, heads, sizes
+
+
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and of their first bytes, and the number of the text that each comes from."""
+    words, owners, heads, sizes = _words(texts)
+    hashes = [words, *(heads[sizes >= stem] & 256**stem - 1 for stem in _STEM_BYTES)]
     sources = [owners, *(owners[sizes >= stem] for stem in _STEM_BYTES)]
     return np.concatenate(hashes).view(np.int64), np.concatenate(sources)
 
@@ -99,6 +108,30 @@ def _hazards(evidence: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
 
 
+def _sketches(texts: pa.Array) -> list[pa.Array]:
+    """For each text, its least shingle under each hash. Towards the end of a text the shingles get shorter."""
+    words, owners, _, _ = _words(texts)
+    shingles = words.copy()
+    for ahead in range(1, _SHINGLE_WORDS):
+        shingles = blocks.scramble(shingles)
+        shingles[:-ahead] += words[ahead:] * (owners[ahead:] == owners[:-ahead])
+    least = np.full((_SKETCH_HASHES, len(texts)), np.iinfo(np.int64).max)
+    for seed, row in enumerate(least):
+        np.minimum.at(row, owners, blocks.scramble(shingles + seed).view(np.int64))
+    return [blocks.nest(least.T.ravel(), np.full(len(texts), _SKETCH_HASHES))]
+
+
+def _originals(examples: DataFrame) -> DataFrame:
+    """The ``draw`` and label of each example whose sketch is mostly new among the earlier ones with its label.
+
+    Were its copies counted too, every rare word of one much-copied document would outrank the real insults.
+    """
+    sketched = examples.withColumns(blocks.block_columns(_sketches, "sketch array<bigint>", F.col("text")))
+    hashes = sketched.select("toxic", "draw", F.posexplode_outer("sketch").alias("seed", "least"))
+    firsts = hashes.groupBy("toxic", "seed", "least").agg(F.min("draw").alias("draw"))
+    return firsts.groupBy("draw", "toxic").count().where(2 * F.col("count") > _SKETCH_HASHES).drop("count")
+
+
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def once_per_document(rows: pa.RecordBatch) -> np.ndarray:
         pairs = pa.table(list(_features(rows["text"])), ["feature", "document"])
@@ -178,20 +211,24 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has a non-null ``toxic``; of several labels, 1 wins.
 
-    The fit uses a bounded sample, drawn by a hash of ``doc_id``: at most ``max_examples`` documents. Spark picks
-    the ``max_features`` most telling features from their whole texts. The fit receives only where those
-    occur, and of only as many documents as give about ``max_occurrences``. Without examples of both kinds
-    nothing can be learned, and the model finds nothing toxic.
+    The fit uses a bounded sample, drawn by a hash of ``doc_id``: at most ``max_examples`` documents, among which
+    copies and near copies count once. Spark picks the ``max_features`` most telling features from their whole
+    texts. The fit receives only where those occur, and of only as many documents as give about
+    ``max_occurrences``. Without examples of both kinds nothing can be learned, and the model finds nothing toxic.
     """
     labelled = labels.where("toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
     labelled = labelled.groupBy("doc_id").agg(F.expr("max(int(toxic)) = 1 AS toxic"))
     sample = labelled.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_examples)
-    sample, seen = stage_observed(sample, toxic="count_if(toxic)")
+    sample, seen = stage_observed(sample)
+    sample_bytes = seen["rows"] * row_bytes(sample)
+    texts = docs.select(valid_text().alias("text"), "doc_id")
+    examples = stage(lookup_join(texts, sample, ["doc_id"], ["text"], lookup_bytes=sample_bytes))
+
+    originals, seen = stage_observed(_originals(examples), toxic="count_if(toxic)")
     if not 0 < seen["toxic"] < seen["rows"]:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
 
-    texts = docs.select(valid_text().alias("text"), "doc_id")
-    examples = lookup_join(texts, sample, ["doc_id"], ["text"], lookup_bytes=seen["rows"] * row_bytes(sample))
+    examples = lookup_join(examples, originals.select("draw"), ["draw"], ["text"], "left_semi", sample_bytes)
     features = _screen(examples.select("text", "toxic"), seen["toxic"] / seen["rows"], max_features)
     weights, leak = _fit_noisy_or(_gather_bags(examples, features, max_occurrences), len(features))
     return ToxicityModel(features[weights > 0], weights[weights > 0], leak)

@@ -66,6 +66,18 @@ def test_the_sample_bounds_are_kept(training, monkeypatch):
     assert len(bags) < 200 and features == 5 and sum(map(len, bags["feature"].to_pylist())) < 40
 
 
+def test_a_crowd_of_near_copies_does_not_hide_what_the_other_labels_teach(spark, training):
+    words = hidden_in_prose(4000, 3000).split(" ") + [f"zz{word}" for word in prose(4001, 4000, "south").split()]
+    copies = [(1000 + n, " ".join(word for at, word in enumerate(words) if at % 199 != n)) for n in range(150)]
+    docs = training[0].select("doc_id", "text").union(frame(spark, "doc_id long, text string", copies))
+    labels = training[1].union(spark.range(1000, 1150).selectExpr("id", "1"))
+    model = toxicity.fit_toxicity(docs, labels, max_features=200)
+
+    unseen = [hidden_in_prose(3000 + n, 200) for n in range(8)] + [prose(3100 + n, 2000) for n in range(8)]
+    predicted = column(toxicity.score_toxicity(documents(spark, unseen), model), "doc_id", "predicted")
+    assert [predicted[n] for n in range(16)] == [1] * 8 + [0] * 8
+
+
 def test_labels_of_one_kind_teach_nothing(training):
     docs, labels = training
     assert toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels.where("toxic = 1"))).count() == docs.count()
