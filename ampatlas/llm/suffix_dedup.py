@@ -32,6 +32,10 @@ from ampatlas.storage.scratch import stage, stage_observed
 
 LENGTH = 400
 
+# A passage of this many words is long however few its bytes. It is found if a word and its space average four bytes.
+PASSAGE_WORDS = 51
+PASSAGE_MATCH_BYTES = 200
+
 # The suffixes that are sorted together, and the most that one anchor may bring to a bucket.
 BUCKET_SUFFIXES = 50_000
 MAX_ANCHOR_SUFFIXES = 500_000
@@ -174,16 +178,8 @@ def _kept_text(texts: pa.Array, spans: pa.Array) -> list[list[str]]:
     return [["".join(part.decode(errors="ignore") for part in parts) for parts in _kept_parts(texts, spans)]]
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, max_anchor_suffixes: int = MAX_ANCHOR_SUFFIXES) -> DataFrame:
-    """Remove each byte that lies in a string of ``length`` bytes which also starts anywhere else in the corpus.
-
-    Adds ``removed_spans``, the maximal removed runs as byte offsets ``start`` to ``end`` (exclusive),
-    ``kept_bytes``, and ``kept_text``, which also lacks the characters that a span cuts through.
-
-    All occurrences go, also overlapping ones within one text, and no match reaches across two texts. A null text
-    is empty, and a text shorter than ``length`` stays whole. Repeated rows are copies of each other, whether or
-    not they have an id. An empty table stays empty. ``max_anchor_suffixes`` changes only the plan.
-    """
+def _with_repeats(docs: DataFrame, length: int, max_anchor_suffixes: int) -> DataFrame:
+    """Add ``removed_spans``: the maximal runs of bytes that lie in repeated windows."""
     if length < 8:
         raise ValueError("a repeat has at least 8 bytes")
     candidates = _candidates(docs, length)
@@ -196,9 +192,44 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, max_anchor_suffixes: i
     removed = F.coalesce("removed_spans", F.array())
     row = F.col("row").withField("text", F.col("text")).withField("removed_spans", removed)
     rows = texts.join(spans.hint("merge"), ROW_KEY, "left").join(others.hint("merge"), ROW_KEY)
-    rows = rows.select(row.alias("row")).select("row.*")
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, max_anchor_suffixes: int = MAX_ANCHOR_SUFFIXES) -> DataFrame:
+    """Remove each byte that lies in a string of ``length`` bytes which also starts anywhere else in the corpus.
+
+    Adds ``removed_spans``, the maximal removed runs as byte offsets ``start`` to ``end`` (exclusive),
+    ``kept_bytes``, and ``kept_text``, which also lacks the characters that a span cuts through.
+
+    All occurrences go, also overlapping ones within one text, and no match reaches across two texts. A null text
+    is empty, and a text shorter than ``length`` stays whole. Repeated rows are copies of each other, whether or
+    not they have an id. An empty table stays empty. ``max_anchor_suffixes`` changes only the plan.
+    """
     inputs = utf8_bytes(), F.col("removed_spans")
-    return rows.withColumns(
+    return _with_repeats(docs, length, max_anchor_suffixes).withColumns(
         blocks.block_columns(_kept_bytes, "kept_bytes binary", *inputs)
         | blocks.block_columns(_kept_text, "kept_text string", *inputs)
     )
+
+
+def remove_long_passages(
+    docs: DataFrame, min_words: int = PASSAGE_WORDS, min_bytes: int = LENGTH, length: int = PASSAGE_MATCH_BYTES
+) -> DataFrame:
+    """Remove the repeated passages that have at least ``min_words`` words or ``min_bytes`` bytes.
+
+    Fifty English words are only some 300 bytes, so a limit in bytes alone either misses them or also takes
+    notices and quotations of a few lines. Here repeats of ``length`` bytes are found, and only their long runs go.
+    Adds ``removed_spans`` and ``kept_text``, and treats odd rows, as ``remove_repeats`` does.
+    """
+
+    def is_long(passage: bytes) -> bool:
+        return len(passage) >= min_bytes or len(passage.split()) >= min_words
+
+    def cut(texts: pa.Array, spans: pa.Array) -> list:
+        found = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
+        long = [[run for run in runs if is_long(text[run["start"] : run["end"]])] for text, runs in found]
+        return [long, *_kept_text(texts, pa.array(long, spans.type))]
+
+    schema = "removed_spans array<struct<start bigint, end bigint>>, kept_text string"
+    columns = blocks.block_columns(cut, schema, utf8_bytes(), F.col("removed_spans"))
+    return _with_repeats(docs, length, MAX_ANCHOR_SUFFIXES).withColumns(columns)

@@ -22,9 +22,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the long passages that still occur more than once, and count ``n_chars`` anew where a text changed."""
+    """Cut repeated passages of over 50 words or of 400 bytes, and count ``n_chars`` anew where a text changed."""
     others = F.struct("*").withField("text", F.lit("")).alias("row")
-    cleaned = suffix_dedup.remove_repeats(docs.select("doc_id", "text", others))
+    cleaned = suffix_dedup.remove_long_passages(docs.select("doc_id", "text", others))
     row, kept = F.col("row").withField("text", F.col("text")), F.col("kept_text")
     shortened = row.withField("text", kept).withField("n_chars", F.length(kept).cast(docs.schema["n_chars"].dataType))
     return cleaned.select(F.when(F.size("removed_spans") > 0, shortened).otherwise(row).alias("row")).select("row.*")

@@ -103,3 +103,14 @@ def test_repeated_passages(spark, small_dir):
     for (number, text), (spans, kept) in zip(texts.items(), plain_removal(list(texts.values()), 400), strict=True):
         size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
         assert list(found[number].values()) == [number, size, size - len(kept), len(spans), digest]
+
+
+def test_a_passage_is_long_by_its_words_or_by_its_bytes(spark):
+    def numbered(stem: str, words: int) -> str:
+        return " ".join(f"{stem}{number:02}" for number in range(words))
+
+    wordy, notice, unspaced = numbered("ab", 51), numbered("cdef", 50), "".join(map(chr, range(0x4E00, 0x4E90)))
+    texts = [f"{mark}{passage}{mark}" for passage in (wordy, notice, unspaced) for mark in "<>"]
+    rows = suffix_dedup.remove_long_passages(documents(spark, [*texts, None, ""])).orderBy("doc_id").collect()
+    assert [row.kept_text for row in rows] == ["<<", ">>", *texts[2:4], "<<", ">>", "", ""]
+    assert [len(row.removed_spans) for row in rows] == [1, 1, 0, 0, 1, 1, 0, 0]
