@@ -5,6 +5,7 @@ perfect hash finds those that are tokens as they stand. The others are merged pa
 with a heap over a linked list of their bytes, which takes n log n steps however long a pre-token is.
 """
 
+from array import array
 from base64 import b64decode
 from collections.abc import Mapping, Sequence
 from heapq import heapify, heappop, heappush
@@ -13,39 +14,38 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampatlas.llm.blocks import TextBlock, block_columns, nest, offsets_of, sum_runs
+from ampatlas.llm.blocks import TextBlock, block_columns, nest, offsets_of
 from ampatlas.llm.corpus import valid_text
 from ampatlas.llm.perfect_hash import MinimalPerfectHash
+from ampatlas.llm.pre_tokens import Splitter, split_standard
 
-# The pre-tokens of GPT-2: contractions; runs of letters, of digits or of other signs, after a space; white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# A task forgets the pre-tokens that it has merged once they add up to this many bytes.
-_REMEMBERED_BYTES = 2**22
+# A task forgets the pre-tokens that it has merged once they take this much memory.
+_MEMO_BYTES = 2**27
+# What Python needs for one entry of the memo, beside the bytes of its key and value.
+_ENTRY_BYTES = 120
 
 
 class Vocabulary:
     """Tokens in the order of their ranks, which are also their ids. Every single byte must be a token."""
 
-    def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
+    def __init__(self, tokens: Sequence[bytes], split: Splitter = split_standard):
         if sum(len(token) == 1 for token in set(tokens)) < 256:
             raise ValueError("a byte-level vocabulary has a token for each of the 256 bytes")
-        self.pattern = pattern
+        self.split = split
         self.tokens = pa.array(tokens, pa.large_binary())
         self._index = MinimalPerfectHash(tokens)
         self._rank_in_slot = np.argsort(self._index.slots(tokens)).astype(np.int32)
 
     @classmethod
-    def load(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def load(cls, path: str | Path, split: Splitter = split_standard) -> "Vocabulary":
         """Read a ``.tiktoken`` file, with a token in Base64 and its rank on each line. Executors need no copy."""
         ranked = {int(rank): b64decode(token) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
         if sorted(ranked) != list(range(len(ranked))):
             raise ValueError(f"the ranks in {path} do not count up from 0")
-        return cls([ranked[rank] for rank in range(len(ranked))], pattern)
+        return cls([ranked[rank] for rank in range(len(ranked))], split)
 
     def ranks_of(self, pieces: Sequence[bytes]) -> np.ndarray:
         """The rank of each piece that is a token, and -1 for the others."""
@@ -79,36 +79,32 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return tokens
 
 
-class _Encoder:
-    """Encodes the blocks of one task, and remembers recent merges between them."""
+class _Merges(dict):
+    """The ids of pre-tokens as packed 32-bit numbers. One that is missing is merged, and then remembered."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._ranks: dict[bytes, int] = {}
-        self._merged: dict[bytes, tuple[int, ...]] = {}
-        self._merged_bytes = 0
-
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
-        if not self._ranks:
-            self._ranks = {token: rank for rank, token in enumerate(self._vocabulary.tokens.to_pylist())}
-        if self._merged_bytes > _REMEMBERED_BYTES:
-            self._merged, self._merged_bytes = {}, 0
-        self._merged[piece] = tokens = tuple(merge_pairs(piece, self._ranks))
-        self._merged_bytes += len(piece)
-        return tokens
-
-    def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        split = regex.compile(self._vocabulary.pattern).findall
-        pre_tokens = pa.array([split(text, concurrent=False) for text in texts.to_pylist()], pa.list_(pa.binary()))
-        coded = pre_tokens.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        tokens = [
-            (rank,) if rank >= 0 else self._merged.get(piece) or self._merge(piece)
-            for piece, rank in zip(distinct, self._vocabulary.ranks_of(distinct).tolist(), strict=True)
-        ]
-        in_order = pa.array(tokens, pa.list_(pa.int32())).take(coded.indices)
-        counts = sum_runs(in_order.value_lengths().to_numpy(), pre_tokens.value_lengths().to_numpy(), np.int64)
-        return [nest(in_order.flatten(), counts)]
+        super().__init__()
+        self._ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
+        self._size = 0
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if self._size > _MEMO_BYTES:
+            self.clear()
+            self._size = 0
+        self[piece] = ids = array("i", merge_pairs(piece, self._ranks)).tobytes()
+        self._size += _ENTRY_BYTES + len(piece) + len(ids)
+        return ids
+
+
+def _encode_block(texts: pa.Array, vocabulary: Vocabulary, merges: _Merges) -> pa.Array:
+    pre_tokens = vocabulary.split(texts)
+    coded = pre_tokens.flatten().dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    ranks = vocabulary.ranks_of(distinct)
+    whole = TextBlock(ranks.view(np.uint8), ranks.itemsize * np.arange(len(ranks) + 1)).to_arrow()
+    merged = pa.array([merges[piece] for piece in distinct[ranks < 0]], whole.type)
+    ids = TextBlock.of(pc.replace_with_mask(whole, ranks < 0, merged).take(coded.indices))
+    return nest(ids.data.view(np.int32), np.diff(ids.offsets[pre_tokens.offsets.to_numpy()]) // ranks.itemsize)
 
 
 def _spell(ids: pa.Array, tokens: pa.Array) -> pa.Array:
@@ -123,7 +119,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no tokens. There are no special tokens; their spelling is encoded like any text.
     Rows are independent, so repeated rows stay repeated and an empty table stays empty.
     """
-    return docs.withColumns(block_columns(_Encoder(vocabulary), "token_ids array<int>", valid_text()))
+    merges = _Merges(vocabulary)
+    ids = block_columns(lambda texts: [_encode_block(texts, vocabulary, merges)], "token_ids array<int>", valid_text())
+    return docs.withColumns(ids)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -137,10 +135,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encode`` followed by ``decode``, with one Python worker per task instead of two."""
-    encoder = _Encoder(vocabulary)
+    merges = _Merges(vocabulary)
 
     def both(texts: pa.Array) -> list[pa.Array]:
-        (ids,) = encoder(texts)
+        ids = _encode_block(texts, vocabulary, merges)
         return [ids, _spell(ids, vocabulary.tokens)]
 
     return docs.withColumns(block_columns(both, "token_ids array<int>, decoded binary", valid_text()))

@@ -2,13 +2,15 @@
 
 import hashlib
 import random
+import sys
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ampatlas.llm import bpe, queries
+from ampatlas.llm import bpe, pre_tokens, queries
 from ampatlas.llm.corpus import read_corpus_table
 from ampatlas.llm.perfect_hash import MinimalPerfectHash
 from tests.helpers import by_key, column, frame, rows_of
@@ -27,7 +29,7 @@ def ranks(vocabulary):
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=pre_tokens.STANDARD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @settings(database=None, deadline=None)
@@ -41,6 +43,30 @@ def test_the_first_tier_finds_every_token_and_nothing_else(vocabulary, ranks):
     assert set(vocabulary.ranks_of([token + b"\xff\xfe" for token in ranks])) == {-1}
 
 
+@settings(database=None, deadline=None, max_examples=1000)
+@given(st.lists(st.text("''  \n\u3000\x1cstrevmldé1½.😀", max_size=12), max_size=5))
+def test_the_standard_splitter_finds_the_matches_of_its_pattern(texts):
+    texts = pa.array(["cut off", *texts])[1:]
+    assert pre_tokens.split_standard(texts) == pre_tokens.split_by(pre_tokens.STANDARD_PATTERN)(texts)
+
+
+def test_every_code_point_is_of_the_kind_that_the_library_takes_it_for():
+    chars = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for pattern, member in ((r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\n")):
+        picker = tiktoken.Encoding("kind", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        counts = pre_tokens.split_standard(pa.array([member + char for char in chars])).value_lengths().to_pylist()
+        joining = "".join(char for char, count in zip(chars, counts) if count == 1)
+        assert joining == picker.decode(picker.encode_ordinary("".join(chars)))
+
+
+def test_a_vocabulary_may_bring_its_own_pattern(spark, ranks):
+    pattern, text = r"\p{N}{1,3}|[^\p{N}]+", "In 1234567 ways, it's so"
+    own = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    encoded = bpe.encode(documents(spark, [text]), bpe.Vocabulary(list(ranks), pre_tokens.split_by(pattern)))
+    assert encoded.first().token_ids == own.encode_ordinary(text)
+
+
 def test_equal_ranks_merge_from_the_left():
     assert bpe.merge_pairs(b"aaaaaaa", {b"a": 0, b"aa": 1, b"aaaa": 2}) == [2, 1, 0]
 
