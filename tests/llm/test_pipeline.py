@@ -69,6 +69,12 @@ def test_every_decision_takes_effect_and_clean_documents_are_left_alone(spark, d
         assert Counter((row["doc_id"], row["decoded_sha256"]) for row in result) == digests
 
 
+def test_a_passage_of_just_over_fifty_words_is_cut_although_it_has_few_bytes(spark, data_dir):
+    passage = " ".join(f"ek{number:02}" for number in range(51))
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, [f"({passage})", f"[{passage}]"]), data_dir)
+    assert sorted((row["text"], row["n_chars"]) for row in rows_of(cut)) == [("()", 2), ("[]", 2)]
+
+
 def test_awkward_rows_and_clashing_columns(spark, data_dir):
     clashing = {name: F.lit("mine") for name in ("row", "score", "predicted", "rank", "copies", "kept_text", "size")}
     results = after_each_stage(frame(spark, DOCUMENTS, awkward_rows()).withColumns(clashing), data_dir)
