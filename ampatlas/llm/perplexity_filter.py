@@ -9,6 +9,9 @@ from ampatlas.operators.joins import lookup_join
 from ampatlas.operators.stats.quantiles import exact_quantiles
 from ampatlas.storage.scratch import stage
 
+# A further good text exceeds the greatest of n others once in n + 1 times: from here on, less than once in twenty.
+MIN_TRUSTED = 20
+
 
 def classify_by_perplexity(
     docs: DataFrame,
@@ -16,31 +19,37 @@ def classify_by_perplexity(
     order: int = kneser_ney.ORDER,
     trusted_quantile: float = 0.99,
     corpus_quantile: float = 0.85,
+    min_trusted: int = MIN_TRUSTED,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept``.
 
     The model learns from four fifths of the documents whose ``doc_id`` is in ``trusted``. Perplexities differ
-    by language, so each ``lang`` has its own threshold, the greater of two exact quantiles: ``trusted_quantile``
-    of the fifth that the model has not seen, and ``corpus_quantile`` of all the language's documents. The first
-    limits the loss of good text, and the second protects a language that has little or no trusted text.
+    by language, so each ``lang`` has its own threshold: the exact ``trusted_quantile`` of its trusted texts that
+    the model has not seen, however much of the language that rejects. Fewer than ``min_trusted`` such texts say
+    too little, and only then is the threshold at least the ``corpus_quantile`` of all the language's texts.
+    Copies of a text count once, in both quantiles and towards ``min_trusted``.
 
     A document at the threshold is kept, so without any trusted text all are. A null or empty text has no
-    perplexity and is not kept. A null ``lang`` is a language of its own. Repeated rows count each time, other
-    columns are ignored, and an empty table gives an empty result.
+    perplexity and is not kept. A null ``lang`` is a language of its own. Repeated rows each get their answer,
+    other columns are ignored, and an empty table gives an empty result.
     """
     marked = mark_trusted(docs.select("doc_id", "text"), trusted)
     model = kneser_ney.train(marked.where(F.col("trusted") & ~held_out()), order)
 
-    scores = kneser_ney.perplexities(docs, model, ["doc_id", "lang"])
-    unseen = trusted.select("doc_id").where(held_out()).distinct().withColumn("unseen", F.lit(True))
-    scores = stage(
-        scores.join(unseen, "doc_id", "left").selectExpr(
-            *scores.columns, "array(lang) AS language", "if(unseen, perplexity, NULL) AS trusted_perplexity"
-        )
-    )
+    hashed = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("content"))
+    scores = kneser_ney.perplexities(hashed, model, ["doc_id", "lang", "content"])
+    scores = stage(scores.withColumn("language", F.array("lang")))
+
+    # ``unseen`` is null unless a row is trusted. A held-out copy of a text that the model learned from is not unseen.
+    folds = trusted.select("doc_id").distinct().withColumn("unseen", held_out())
+    copies = scores.join(folds, "doc_id", "left").groupBy("language", "content")
+    texts = copies.agg(F.min("perplexity").alias("perplexity"), F.bool_and("unseen").alias("unseen"))
+    texts = stage(texts.selectExpr("language", "perplexity", "if(unseen, perplexity, NULL) AS trusted_perplexity"))
+
     wanted = {"of_trusted": ("trusted_perplexity", trusted_quantile), "of_all": ("perplexity", corpus_quantile)}
-    thresholds = exact_quantiles(scores, ["language"], wanted)
-    thresholds = stage(thresholds.selectExpr("language", "greatest(of_trusted, of_all) AS threshold"))
+    quantiles = exact_quantiles(texts, ["language"], wanted, ["count(trusted_perplexity) AS n_trusted"])
+    threshold = f"if(n_trusted >= {min_trusted}, of_trusted, greatest(of_trusted, of_all)) AS threshold"
+    thresholds = stage(quantiles.selectExpr("language", threshold))
     return lookup_join(scores, thresholds, ["language"], ["doc_id", "perplexity"]).selectExpr(
         "doc_id", "lang", "perplexity", "threshold", "coalesce(perplexity <= threshold, false) AS kept"
     )

@@ -86,5 +86,34 @@ def test_junk_is_rejected_by_the_quantiles_of_its_language(spark):
     for name in ("north", "south"):
         rows = [row for row in found.values() if row["lang"] == name]
         of_trusted = np.quantile([row["perplexity"] for row in rows if row["doc_id"] < 300 and row["unseen"]], 0.99)
-        of_all = np.quantile([row["perplexity"] for row in rows], 0.85)
-        assert [row["threshold"] for row in rows] == pytest.approx([max(of_trusted, of_all)] * len(rows))
+        assert [row["threshold"] for row in rows] == pytest.approx([of_trusted] * len(rows))
+
+
+def garbled(seed: int) -> str:
+    """Junk that is made up for the tests: prose with its characters shuffled."""
+    text = prose(seed, 120)
+    return "".join(random.Random(seed).sample(text, len(text)))
+
+
+@pytest.mark.parametrize("seeds", [range(200), [*range(20), *[20] * 160]], ids=["two fifths", "a third are copies"])
+def test_junk_is_rejected_however_much_of_a_language_it_is(spark, seeds):
+    docs = documents(spark, [prose(number, 120) for number in range(300)] + [garbled(seed) for seed in seeds])
+    kept = column(classify_by_perplexity(docs, docs.where("doc_id < 250")), "doc_id", "kept")
+    assert sum(kept[300 + place] for place in range(len(seeds))) == 0
+    assert sum(kept[number] for number in range(300)) >= 285
+
+
+def test_a_language_with_few_unseen_trusted_texts_goes_by_its_distinct_texts(spark):
+    ids = spark.range(1000).toDF("doc_id")
+    unseen, learned = ([row.doc_id for row in ids.where(fold).collect()] for fold in (held_out(), ~held_out()))
+    good, junk = [prose(number, 120) for number in range(90)], [garbled(seed) for seed in range(10)]
+    # Of sixty held-out rows, half repeat what the model learns from and half are one text.
+    trusted = [*zip(learned, good[:30]), *zip(unseen, good[:30] + good[30:31] * 30)]
+    texts = dict([*trusted, *enumerate(good[31:] + junk + junk[:1] * 80, 1000)])
+    docs = frame(spark, "doc_id bigint, text string, lang string", [(*row, "north") for row in texts.items()])
+    found = by_key(classify_by_perplexity(docs, docs.where("doc_id < 1000")), "doc_id")
+
+    distinct = {texts[number]: row["perplexity"] for number, row in found.items()}
+    expected = max(np.quantile(list(distinct.values()), 0.85), distinct[good[30]])
+    assert [row["threshold"] for row in found.values()] == pytest.approx([expected] * len(texts))
+    assert not any(row["kept"] for number, row in found.items() if texts[number] in junk)
