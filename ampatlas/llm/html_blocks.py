@@ -11,7 +11,7 @@ FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
 # Two kinds of furniture are told apart while a page is read: readers' comments, and an article within furniture.
 _COMMENTS, _ENCLOSED = -2, -1
 
-BLOCK_SCHEMA = "struct<text string, path bigint, zone int, container int, link_chars int>"
+BLOCK_SCHEMA = "struct<text string, path bigint, zone int, container int, link_chars int, layout bigint>"
 
 # Elements of the HTML standard: those that break the flow of text, have no content, or show no running text.
 _BLOCK_TAGS = frozenset(
@@ -56,13 +56,13 @@ class _Element(NamedTuple):
     zone: int
     in_link: bool
     unread: bool
+    layout: int
 
 
-def _declared(tag: str, attributes: str, outer_zone: int, in_code: bool) -> tuple[int, bool]:
-    """The zone that an element opens, and whether it is hidden."""
+def _declared(tag: str, values: dict[str, str], outer_zone: int, in_code: bool) -> tuple[int, bool]:
+    """The zone that an element with these attribute ``values`` opens, and whether it is hidden."""
     words, hidden, in_article = {tag} & _FURNITURE_TAGS, False, outer_zone in (ARTICLE, _ENCLOSED)
-    if attributes:
-        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    if values:
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         tag = values["role"] if values.get("role") in ("main", "article") else tag
         # Ids within an article are made from its headings, and classes within code from its syntax.
@@ -81,10 +81,21 @@ def _declared(tag: str, attributes: str, outer_zone: int, in_code: bool) -> tupl
     return FURNITURE if words - ({"header"} if in_article else set()) else outer_zone, hidden
 
 
+def _layout(tag: str, values: dict[str, str], zone: int, outer: _Element) -> int:
+    """A hash of the tags and names down to an element, without what differs among the pages of one template."""
+    if zone == _COMMENTS:
+        return 0
+    if outer.zone in (ARTICLE, _ENCLOSED) or outer.zone == zone == MAIN:
+        return outer.layout
+    names = (re.findall("[a-z]+", name) for name in f"{values.get('class', '')} {values.get('id', '')}".split())
+    lasting = {"-".join(parts) for parts in names if parts and parts[0] not in _DESCRIPTIVE_WORDS}
+    return crc32(" ".join([f"<{tag}", *sorted(lasting)]).encode(), outer.layout)
+
+
 class _PageReader:
     def __init__(self):
         self.blocks: list[tuple] = []
-        self._open = [_Element("", 0, 0, 0, UNMARKED, False, False)]
+        self._open = [_Element("", 0, 0, 0, UNMARKED, False, False, 0)]
         self._open_tags: Counter = Counter()
         self._elements = 0
         self._pieces: list[str] = []
@@ -99,7 +110,7 @@ class _PageReader:
         if text := " ".join("".join(self._pieces).split()):
             depth = self._open[-1].block
             block, container = self._open[depth], self._open[self._open[max(depth - 1, 0)].block]
-            self.blocks.append((text, block.path, block.zone, container.number, self._link_chars))
+            self.blocks.append((text, block.path, block.zone, container.number, self._link_chars, block.layout))
         self._pieces, self._link_chars = [], 0
 
     def close(self, tag: str) -> None:
@@ -121,11 +132,13 @@ class _PageReader:
             return
         outer = self._open[-1]
         in_code = bool(self._open_tags["pre"] or self._open_tags["code"])
-        zone, hidden = _declared(tag, attributes, outer.zone, in_code)
+        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        zone, hidden = _declared(tag, values, outer.zone, in_code)
         unread = outer.unread or hidden or tag in _UNREAD_TAGS or (not is_block and FURNITURE >= zone != outer.zone)
         block, path = len(self._open) if is_block else outer.block, crc32(tag.encode(), outer.path)
+        in_link, layout = outer.in_link or tag == "a", _layout(tag, values, zone, outer)
         self._elements += 1
-        self._open.append(_Element(tag, block, self._elements, path, zone, outer.in_link or tag == "a", unread))
+        self._open.append(_Element(tag, block, self._elements, path, zone, in_link, unread, layout))
         self._open_tags[tag] += 1
 
 
@@ -133,6 +146,7 @@ def read_blocks(html: str) -> list[tuple]:
     """The visible blocks in page order, as rows of ``BLOCK_SCHEMA``, with references decoded and spaces collapsed.
 
     ``path`` is a hash of the tags around a block, and ``container`` numbers the block element that holds it.
+    ``layout`` also takes in their classes and ids, but ends at a declared body, and is 0 in readers' comments.
     """
     reader, position = _PageReader(), 0
     for markup in _MARKUP.finditer(html):
@@ -149,7 +163,7 @@ def read_blocks(html: str) -> list[tuple]:
 
     # An enclosed article is a teaser, unless a form or a layout class was merely wrapped around the whole page.
     chars = Counter()
-    for text, _, zone, _, _ in reader.blocks:
+    for text, _, zone, *_ in reader.blocks:
         chars[zone] += len(text)
     is_body = chars[_ENCLOSED] > chars[UNMARKED] and not chars[MAIN] and not chars[ARTICLE]
     settled = {_COMMENTS: FURNITURE, _ENCLOSED: ARTICLE if is_body else FURNITURE}

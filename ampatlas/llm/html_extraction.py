@@ -5,10 +5,14 @@ tokens that several distinct pages share. Blocks that such runs cover are boiler
 A large host is sorted in shards whose counts are then added up, so the result does not depend on the shards.
 
 Repetition alone cannot see a reader's comment or the menu of a host with a single page, and it would remove an
-article that a host publishes twice. So a page's body may lose only what most of the host's pages have, and
-whatever is left outside a declared article, or inside declared furniture, goes too.
+article that a host publishes twice. So a declared body may lose only what most pages with the same template have,
+and a guessed one what most of the host's have. Whatever is left outside a declared article, or inside declared
+furniture, goes too.
 """
 
+from collections.abc import Iterator
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,16 +31,17 @@ SHARD_BYTES = 4 * 2**20
 
 # A block is covered if shared runs hold this much of it.
 _COVERED = 0.8
-# How many pages, and what share of the host's, make a run part of the template: in a declared body, in a guessed one.
+# How many pages, and what share, make a run boilerplate: a template's in a declared body, the host's in a guessed one.
 _TEMPLATE_IN_DECLARED = (8, 0.8)
 _TEMPLATE_IN_GUESSED = (3, 0.5)
 
-# The hash of the empty run. Every page has it, so its count is the number of the host's pages.
+# The hash of the empty run. Every page has it, so its count is the number of a host's or a template's pages.
 _EMPTY_RUN = 0
 # What a page weighs in its shard even if it is empty.
 _ROW_BYTES = 100
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _SHARD = ["host", "shard"]
+_SHARD_SCHEMA = "host bigint, shard bigint"
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,8 +66,86 @@ def _hashes(texts: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)[coded.indices.to_numpy()]
 
 
+def _is_in(values: np.ndarray, members: np.ndarray) -> np.ndarray:
+    return pc.is_in(pa.array(values), pa.array(members)).to_numpy(zero_copy_only=False)
+
+
+class _Runs:
+    """Every run of ``length`` tokens that stays within one stretch of a stream, in suffix order.
+
+    ``hashes`` names the distinct runs. An occurrence has its place in these in ``run``, its token in ``starts``.
+    """
+
+    def __init__(self, tokens: np.ndarray, stretch: np.ndarray, length: int):
+        self._length, self._size = length, len(tokens)
+        order, differs = suffix_array(pa.array(tokens).dictionary_encode().indices.to_numpy(), length)
+        whole = (stretch == np.pad(stretch, (0, length - 1))[length - 1 :])[order]
+        opens_run = np.diff(np.cumsum(differs)[whole], prepend=0) != 0
+        self.starts, self.run = order[whole], np.cumsum(opens_run) - 1
+        firsts = self.starts[opens_run]
+        self.hashes = np.zeros(len(firsts), np.uint64)
+        for ahead in range(length):
+            self.hashes = blocks.scramble(self.hashes + tokens[firsts + ahead] + 1)
+
+    def once_per_page(self, page_of_token: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a run and a ``counted`` page that has it."""
+        pages = page_of_token[self.starts]
+        is_new = ((np.diff(self.run, prepend=-1) != 0) | (np.diff(pages, prepend=-1) != 0)) & counted[pages]
+        return self.run[is_new], pages[is_new]
+
+    def over_tokens(self, values: np.ndarray) -> np.ndarray:
+        """For each token, the greatest of the ``values`` of the occurrences that hold it; 0 if none does."""
+        ends = np.zeros(self._size + self._length - 1, values.dtype)
+        ends[self.starts + self._length - 1] = values
+        return blocks.sliding(np.maximum, ends, self._length)
+
+
+class _Bodies:
+    """The runs of words in the blocks of declared bodies. ``templates`` has a row per likeness and a column per page.
+
+    No run leaves its block. Half a run of margin on either side lets a short block match as a whole, and lets
+    the words between a block's edge and a changing date or name match although they are fewer than a run.
+    """
+
+    def __init__(self, texts: pa.Array, page: np.ndarray, templates: np.ndarray, min_tokens: int):
+        words, margin = pc.split_pattern(texts, " "), min_tokens // 2
+        self._templates, self._words = templates, words.value_lengths().to_numpy()
+        sizes = self._words + 2 * margin
+        places = blocks.places_in_runs(sizes) - margin
+        self._is_word, self._page = (places >= 0) & (places < np.repeat(self._words, sizes)), np.repeat(page, sizes)
+        tokens = np.zeros(len(places), np.uint64)
+        tokens[self._is_word] = _hashes(words.flatten())
+        self._runs = _Runs(tokens, np.repeat(np.arange(len(sizes)) + 1, sizes), min_tokens)
+
+    def _keys(self, run: np.ndarray, template: np.ndarray) -> np.ndarray:
+        return blocks.scramble(self._runs.hashes[run] + template.view(np.uint64)).view(np.int64)
+
+    def counts(self, counted: np.ndarray, share: float, among: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+        """Template, key and count of the runs ``among`` some keys on that ``share`` of a template's pages."""
+        run, page = self._runs.once_per_page(self._page, counted)
+        at_most = np.bincount(run)[run]
+        for template in self._templates:
+            _, member = np.unique(template, return_inverse=True)
+            needed = share * np.bincount(member, counted)[member]
+            possible = at_most >= needed[page]
+            pages = page[possible]
+            keys = self._keys(run[possible], template[pages])
+            if among is not None:
+                asked = _is_in(keys, among)
+                keys, pages = keys[asked], pages[asked]
+            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+            enough = counts >= needed[pages[first]]
+            yield template[pages[first]][enough], keys[enough], counts[enough]
+
+    def covered(self, keys: np.ndarray) -> np.ndarray:
+        """For each block, whether the runs with these keys cover its words."""
+        pages = self._page[self._runs.starts]
+        found = np.any([_is_in(self._keys(self._runs.run, template[pages]), keys) for template in self._templates], 0)
+        return blocks.sum_runs(self._runs.over_tokens(found)[self._is_word], self._words) >= _COVERED * self._words
+
+
 class _Shard:
-    """Some pages of a host, with every run of ``min_tokens`` tokens in them in suffix order."""
+    """Some pages of a host, with their blocks laid end to end."""
 
     def __init__(self, rows: pa.Table, min_tokens: int):
         self._min_tokens = min_tokens
@@ -71,50 +154,65 @@ class _Shard:
         self._page, self._zone = self.pages.value_parent_indices().to_numpy(), self._blocks["zone"].to_numpy()
         self._declared = self._page_maximum(self._zone) >= MAIN
         self._in_declared_body = self._declared & (self._zone == self._page_maximum(self._zone))
-
-        tokens, stretch, self._sizes = self._token_stream()
-        order, differs = suffix_array(pa.array(tokens).dictionary_encode().indices.to_numpy(), min_tokens)
-        whole = (stretch == np.pad(stretch, (0, min_tokens - 1))[min_tokens - 1 :])[order]
-        opens_run = np.diff(np.cumsum(differs)[whole], prepend=0) != 0
-        self._starts, self._run = order[whole], np.cumsum(opens_run) - 1
-        self.runs = np.zeros(opens_run.sum(), np.uint64)
-        for ahead in range(min_tokens):
-            self.runs = blocks.scramble(self.runs + tokens[self._starts[opens_run] + ahead] + 1)
+        self.declares_body = np.bincount(self._page[self._declared], minlength=len(self.pages)) > 0
 
     def _page_maximum(self, values: np.ndarray) -> np.ndarray:
         highest = np.zeros(len(self.pages), values.dtype)
         np.maximum.at(highest, self._page, values)
         return highest[self._page]
 
-    def _token_stream(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens' hashes, the stretch that each lies in, from 1, and the number of tokens in each block.
+    @cached_property
+    def templates(self) -> np.ndarray:
+        """Each page's template by four likenesses, so that markup which varies from page to page need not hide it.
 
-        A block is its words between two tokens for its markup, and no run leaves its stretch. A paragraph of a
-        declared body matches only as a whole, so it is a stretch of its own that holds exactly one run.
+        Pages are alike by their host alone, by the layout that wraps the body, by the tags of the blocks beside
+        the body, and by the layout of all blocks. The order and number of equal blocks do not matter.
+        """
+        layout, path, body = self._blocks["layout"].to_numpy(), self._blocks["path"].to_numpy(), self._in_declared_body
+        templates = []
+        for likeness, marks in enumerate([0 * layout, layout * body, path * (~body & (layout != 0)), layout]):
+            distinct = np.unique((self._page.astype(np.int64) << 32 | marks)[marks != 0])
+            sums = np.full(len(self.pages), likeness, np.uint64)
+            np.add.at(sums, distinct >> 32, blocks.scramble((distinct % 2**32).astype(np.uint64)))
+            templates.append(blocks.scramble(sums).view(np.int64))
+        return np.stack(templates)
+
+    def bodies(self) -> _Bodies:
+        body = self._in_declared_body
+        return _Bodies(self._blocks["text"].filter(body), self._page[body], self.templates, self._min_tokens)
+
+    @cached_property
+    def _stream(self) -> tuple[_Runs, np.ndarray]:
+        """The runs outside declared bodies, and the number of tokens in each block.
+
+        A block is its words between two tokens for its markup, and no run leaves its stretch. A block of a
+        declared body is only a gap here: a stretch of one token.
         """
-        texts, solid = self._blocks["text"], self._in_declared_body
-        words = pc.split_pattern(texts.filter(~solid), " ")
-        sizes, frames = np.full(len(texts), self._min_tokens), self._blocks["path"].to_numpy().astype(np.uint64)
-        sizes[~solid], frames[solid] = words.value_lengths().to_numpy() + 2, _hashes(texts.filter(solid))
+        texts, gap = self._blocks["text"], self._in_declared_body
+        words = pc.split_pattern(texts.filter(~gap), " ")
+        sizes, frames = np.ones(len(texts), np.int64), self._blocks["path"].to_numpy().astype(np.uint64)
+        sizes[~gap] = words.value_lengths().to_numpy() + 2
 
-        tokens, is_word, offsets = np.repeat(frames, sizes), np.repeat(~solid, sizes), blocks.offsets_of(sizes)
+        tokens, is_word, offsets = np.repeat(frames, sizes), np.repeat(~gap, sizes), blocks.offsets_of(sizes)
         is_word[offsets[:-1]] = is_word[offsets[1:] - 1] = False
         tokens[is_word] = _hashes(words.flatten())
-        opens_stretch = (np.diff(self._page, prepend=-1) != 0) | solid | np.roll(solid, 1)
-        return tokens, np.repeat(np.cumsum(opens_stretch), sizes), sizes
+        opens_stretch = (np.diff(self._page, prepend=-1) != 0) | gap | np.roll(gap, 1)
+        return _Runs(tokens, np.repeat(np.cumsum(opens_stretch), sizes), self._min_tokens), sizes
+
+    @property
+    def runs(self) -> np.ndarray:
+        """The hashes of the distinct runs outside declared bodies."""
+        return self._stream[0].hashes
 
     def pages_with_run(self, counted: np.ndarray) -> np.ndarray:
         """For each of the distinct ``runs``, how many of the ``counted`` pages have it."""
-        pages = np.repeat(self._page, self._sizes)[self._starts]
-        is_new = (np.diff(self._run, prepend=-1) != 0) | (np.diff(pages, prepend=-1) != 0)
-        return np.bincount(self._run[is_new & counted[pages]], minlength=len(self.runs))
+        runs, sizes = self._stream
+        return np.bincount(runs.once_per_page(np.repeat(self._page, sizes), counted)[0], minlength=len(self.runs))
 
-    def judge(self, pages_with_run: np.ndarray, host_pages: int) -> tuple[np.ndarray, np.ndarray]:
+    def judge(self, pages_with_run: np.ndarray, host_pages: int, body_keys: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each block, by the counts of the whole host: whether it is boilerplate, and whether it is kept."""
-        page, sizes, declared = self._page, self._sizes, self._declared
-        sharing = np.ones(sizes.sum() + self._min_tokens - 1, np.int64)
-        sharing[self._starts + self._min_tokens - 1] = pages_with_run[self._run]
-        sharing = blocks.sliding(np.maximum, sharing, self._min_tokens)
+        page, (runs, sizes), declared = self._page, self._stream, self._declared
+        sharing = np.maximum(runs.over_tokens(pages_with_run[runs.run]), 1)
 
         def covered(at_least: int, share: float = 0.0) -> np.ndarray:
             return blocks.sum_runs(sharing >= max(at_least, share * host_pages), sizes) >= _COVERED * sizes
@@ -125,7 +223,9 @@ class _Shard:
         weight = np.bincount(container, ~is_furniture * chars * blocks.sum_runs(1 / sharing, sizes) / sizes)[container]
         in_body = np.where(declared, self._in_declared_body, weight == self._page_maximum(weight))
 
-        template = np.where(declared, covered(*_TEMPLATE_IN_DECLARED), covered(*_TEMPLATE_IN_GUESSED))
+        template = ~declared & covered(*_TEMPLATE_IN_GUESSED)
+        if len(body_keys):
+            template[self._in_declared_body] = self.bodies().covered(body_keys)
         # A declared body that is mostly "template" is an article which the host repeats.
         reprinted = declared & (np.bincount(page, in_body * chars * (template - 0.5))[page] > 0)
         boilerplate = np.where(in_body, template & ~reprinted, covered(2))
@@ -134,7 +234,7 @@ class _Shard:
 
 
 def _parsed_shards(pages: DataFrame, shard_bytes: int) -> GroupedData:
-    """The pages as ``blocks``, with a hash of these as ``content``, grouped into shards of one host each."""
+    """The pages as ``blocks``, in shards of one host each. ``content`` hashes them, ``variant`` also the layout."""
     host = F.xxhash64(F.regexp_extract(F.lower(valid_text("url")), _HOST, 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
     size = F.coalesce(F.octet_length("html"), F.lit(0)) + _ROW_BYTES
@@ -147,30 +247,86 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int) -> GroupedData:
     parsed = hosted.withColumns({**parse, "draw": F.xxhash64("page_id", "url")})
     sized = lookup_join(parsed, large, ["host"], ["draw"], "left", seen["size"], keys_like=hosted).fillna(1, ["shards"])
     keyed = ("pmod(draw, shards) AS shard", "xxhash64(blocks.text, blocks.path, blocks.zone) AS content")
-    return sized.selectExpr("host", "shards", *keyed, "page_id", "url", "blocks").groupBy(*_SHARD)
+    rows = sized.selectExpr("host", "shards", *keyed, "page_id", "url", "blocks")
+    return rows.withColumn("variant", F.xxhash64("content", "blocks.layout")).groupBy(*_SHARD)
+
+
+def _owners(shards: GroupedData) -> DataFrame:
+    """Pages that read the same, such as one page under two addresses, count once: as one ``variant`` in one shard."""
+    names = [*_SHARD, "content", "variant"]
+    contents = shards.applyInArrow(lambda rows: rows.select(names), f"{_SHARD_SCHEMA}, content bigint, variant bigint")
+    first = contents.groupBy("host", "content").agg(F.min(F.struct("variant", "shard")).alias("owner"))
+    return first.select("host", "owner.shard", "owner.variant")
+
 
+def _counted(rows: pa.Table, owned: pa.Table) -> np.ndarray:
+    counted = np.zeros(len(rows), bool)
+    counted[pc.index_in(owned["variant"].drop_null(), rows["variant"]).to_numpy()] = True
+    return counted
 
-def _shared_runs(shards: GroupedData, min_tokens: int) -> DataFrame:
+
+def _shared_runs(shards: GroupedData, owners: DataFrame, min_tokens: int) -> DataFrame:
     """For each shard, those of its runs that several distinct pages of the host have, and how many ``pages``."""
 
     def count_runs(rows: pa.Table, owned: pa.Table) -> pa.Table:
-        shard, counted = _Shard(rows, min_tokens), np.zeros(len(rows), bool)
-        counted[pc.index_in(owned["content"], rows["content"]).to_numpy()] = True
+        shard, counted = _Shard(rows, min_tokens), _counted(rows, owned)
         counted &= shard.pages.value_lengths().to_numpy() > 0
         runs = np.append(shard.runs.view(np.int64), _EMPTY_RUN)
         counts = np.append(shard.pages_with_run(counted), counted.sum())
         ours = {name: pa.repeat(rows[name][0], len(runs)) for name in _SHARD}
         return pa.table({**ours, "run": runs, "pages": counts}).filter((counts > 1) | (rows["shards"][0].as_py() > 1))
 
-    # Pages that read the same, such as one page under two addresses, count once: in the first shard that has them.
-    key = "host bigint, shard bigint"
-    contents = shards.applyInArrow(lambda rows: rows.select([*_SHARD, "content"]), f"{key}, content bigint")
-    owners = contents.groupBy("host", "content").agg(F.min("shard").alias("shard"))
-    counts = shards.cogroup(owners.groupBy(*_SHARD)).applyInArrow(count_runs, f"{key}, run bigint, pages bigint")
+    schema = f"{_SHARD_SCHEMA}, run bigint, pages bigint"
+    counts = shards.cogroup(owners.groupBy(*_SHARD)).applyInArrow(count_runs, schema)
     # A run has at most one row per shard.
     return counts.withColumn("pages", F.expr("sum(pages) OVER (PARTITION BY host, run)")).where("pages > 1")
 
 
+def _frequent(counts: DataFrame, at_least: float, share: float) -> DataFrame:
+    """The ``key`` of each run whose counts reach so many of a template's pages, for every shard with that template."""
+    totals = counts.groupBy("host", "template", "key").agg(
+        F.sum("pages").alias("pages"), F.expr(f"collect_list(shard) FILTER (WHERE key = {_EMPTY_RUN}) AS shards")
+    )
+    whole = "OVER (PARTITION BY host, template)"
+    totals = totals.where(f"pages >= {at_least}").selectExpr("*", f"max(pages) {whole} AS all_pages")
+    templates = totals.where(f"pages >= {share} * all_pages").groupBy("host", "template").agg(
+        F.expr("flatten(collect_list(shards)) AS shards"),
+        F.expr(f"collect_list(key) FILTER (WHERE key != {_EMPTY_RUN}) AS keys"),
+    )
+    return templates.withColumn("shard", F.explode("shards")).select(*_SHARD, F.explode("keys").alias("key"))
+
+
+def _template_runs(shards: GroupedData, owners: DataFrame, min_tokens: int) -> DataFrame:
+    """For each shard, the ``key`` of every run that the declared bodies of most pages of one of its templates have.
+
+    Shuffling a count for every word would cost more than the pages do. So a shard first reports only the runs that
+    reach half the needed share in it. The unreported counts of a run add up to less than half of what it needs,
+    so no run is missed by taking those whose reports reach the other half. These are then counted in every shard.
+    """
+    at_least, share = _TEMPLATE_IN_DECLARED
+
+    def counts(given: DataFrame, again: bool) -> DataFrame:
+        def count_runs(rows: pa.Table, owned: pa.Table) -> pa.Table:
+            parts, among = [np.zeros((3, 0), np.int64)], owned["key"].drop_null().to_numpy() if again else None
+            if len(among) if again else len(rows) >= at_least or rows["shards"][0].as_py() > 1:
+                shard = _Shard(rows, min_tokens)
+                counted = _counted(rows, owned) & shard.declares_body
+                for template in shard.templates:
+                    names, member = np.unique(template[shard.declares_body], return_inverse=True)
+                    sizes = np.bincount(member[counted[shard.declares_body]], minlength=len(names))
+                    parts.append((names, np.full(len(names), _EMPTY_RUN), sizes))
+                parts += shard.bodies().counts(counted, 0 if again else share / 2, among)
+            templates, keys, pages = np.concatenate(parts, axis=1)
+            ours = {name: pa.repeat(rows[name][0], len(keys)) for name in _SHARD}
+            return pa.table({**ours, "template": templates, "key": keys, "pages": pages})
+
+        schema = f"{_SHARD_SCHEMA}, template bigint, key bigint, pages bigint"
+        return shards.cogroup(given.groupBy(*_SHARD)).applyInArrow(count_runs, schema)
+
+    candidates = _frequent(counts(owners, again=False), at_least / 2, share / 2)
+    return _frequent(counts(owners.unionByName(candidates, allowMissingColumns=True), again=True), at_least, share)
+
+
 def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``url``, and the main ``text`` of its whole ``html``.
 
@@ -188,7 +344,7 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_byte
         shard = _Shard(rows, min_tokens)
         places = pc.index_in(np.append(shard.runs.view(np.int64), _EMPTY_RUN), shared["run"])
         pages_with_run = shared["pages"].combine_chunks().take(places).fill_null(1).to_numpy()
-        boilerplate, kept = shard.judge(pages_with_run[:-1], pages_with_run[-1])
+        boilerplate, kept = shard.judge(pages_with_run[:-1], pages_with_run[-1], shared["key"].drop_null().to_numpy())
         counts = shard.pages.value_lengths().to_numpy()
         lines = blocks.nest(shard.pages.flatten().field("text").filter(kept), blocks.sum_runs(kept, counts, np.int64))
         made = [pc.binary_join(lines, "\n"), counts, blocks.sum_runs(boilerplate, counts, np.int32)]
@@ -196,4 +352,7 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_byte
 
     shards = _parsed_shards(pages, shard_bytes)
     schema = pages.selectExpr("page_id", "url", "'' AS text", "0 AS n_blocks", "0 AS n_boilerplate").schema.toNullable()
-    return shards.cogroup(_shared_runs(shards, min_tokens).groupBy(*_SHARD)).applyInArrow(extract, schema)
+    owners = _owners(shards)
+    beside, within = _shared_runs(shards, owners, min_tokens), _template_runs(shards, owners, min_tokens)
+    repeats = beside.unionByName(within, allowMissingColumns=True)
+    return shards.cogroup(repeats.groupBy(*_SHARD)).applyInArrow(extract, schema)

@@ -76,6 +76,37 @@ def test_a_declared_article_loses_only_what_most_pages_have(spark, shard_bytes):
     assert extracted(spark, pages, shard_bytes=shard_bytes) == texts + texts[:1] * 30
 
 
+@pytest.mark.parametrize("shard_bytes", [10**9, 9000, 1000])
+def test_each_template_of_a_host_loses_its_own_lines_in_the_body(spark, shard_bytes):
+    share = "Pass this story on to all of your friends"
+    templates = [
+        f"<nav><ul><li>News</ul></nav><article>{{body}}<p>{share}</article>",
+        '<div class="sport post-{seed}"><article>{body}<p>Buy boots</article></div>',
+        '<div class="food post-{seed}"><article>{body}<p>Our pots and pans last for a lifetime</article></div>',
+        '<main class="{slug}">{body}<p>Print this page</main><footer>The owners</footer>',
+    ]
+    # Eleven of another template's fifteen pages quote the first one's line, which is too few to lose it.
+    texts = [article(seed) + [share] * (seed % 4 == 1 and seed < 44) for seed in range(60)]
+    pages = [
+        ("//a.example/", templates[seed % 4].format(body="<p>" + "<p>".join(text), seed=seed, slug="x" * seed))
+        for seed, text in enumerate(texts)
+    ]
+    assert extracted(spark, pages + pages[:8], shard_bytes=shard_bytes) == texts + texts[:8]
+
+
+@pytest.mark.parametrize("shard_bytes", [10**9, 4000])
+def test_a_notice_in_the_body_goes_although_its_date_or_name_changes(spark, shard_bytes):
+    def page(seed: int, text: list[str]) -> str:
+        notices = [f"Last updated on 2024-05-{seed + 1:02} by the editors", f"Send your corrections to writer{seed}"]
+        return f"<article><p>{'<p>'.join(text + notices)}</article>"
+
+    pages = [("//a.example/", page(seed, article(seed))) for seed in range(20)]
+    reprints = [("//b.example/", page(seed, article(0))) for seed in range(20)]
+    texts = extracted(spark, pages + reprints, shard_bytes=shard_bytes)
+    assert texts[:20] == [article(seed) for seed in range(20)]
+    assert all(text[:5] == article(0) for text in texts[20:])
+
+
 def test_hosts_do_not_share_their_boilerplate(spark):
     texts = extracted(spark, [(f"http://host{seed}.example/", bare_page(seed)) for seed in range(5)])
     assert all("Archive" in text for text in texts)
