@@ -22,7 +22,7 @@ _STALLED = 0.75
 _LABELS = "graph int, node bigint, component bigint"
 
 
-def _least_connected(tails: np.ndarray, heads: np.ndarray, nodes: int) -> np.ndarray:
+def least_connected(tails: np.ndarray, heads: np.ndarray, nodes: int) -> np.ndarray:
     """For each of the nodes 0 to ``nodes`` - 1, the least node that the links connect it with."""
     root = np.arange(nodes)
     while len(tails):
@@ -39,7 +39,7 @@ def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     links = np.concatenate(parts, axis=1) if parts else np.empty((3, 0))
     for graph in np.unique(links[0]):
         nodes, ends = np.unique(links[1:, links[0] == graph].ravel(), return_inverse=True)
-        labels = nodes[_least_connected(*ends.reshape(2, -1), len(nodes))]
+        labels = nodes[least_connected(*ends.reshape(2, -1), len(nodes))]
         yield pa.record_batch({"graph": np.full(len(nodes), graph, np.int32), "node": nodes, "component": labels})
 
 
