@@ -9,6 +9,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "pages": "page_id bigint, url string, html string",
+    "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 
 # A word is a run of anything but ASCII white space.
@@ -21,7 +23,7 @@ ROW_KEY = ["id_hash", "content_hash"]
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``name.parquet`` with its declared schema, dealt out over all cores if it comes in only a few files."""
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return table if name == "labels" else spread(table, table.columns[0])
+    return table if name in ("labels", "benchmark") else spread(table, table.columns[0])
 
 
 def held_out(folds: int = 5) -> Column:

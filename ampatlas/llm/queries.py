@@ -6,8 +6,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampatlas.llm import bpe, html_extraction, language_id, mixing, quality_rules, simhash, suffix_dedup, toxicity
+from ampatlas.llm import (
+    bpe,
+    html_extraction,
+    importance,
+    language_id,
+    mixing,
+    quality_rules,
+    simhash,
+    suffix_dedup,
+    toxicity,
+)
 from ampatlas.llm.corpus import held_out, read_corpus_table
+from ampatlas.llm.embedding_dedup import near_duplicate_vectors
 from ampatlas.llm.perplexity_filter import classify_by_perplexity
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -105,3 +116,16 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     log_ratios = quality_rules.fit_log_ratios(docs, _trusted(spark, data_dir))
     return quality_rules.apply_quality_rules(docs.select("doc_id", "text"), log_ratios).drop("text")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and its rank in the tenth that is drawn by that."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = importance.fit_importance(docs, read_corpus_table(spark, data_dir, "benchmark"), max_words=1)
+    weighed = importance.weigh_documents(docs.select("doc_id", "text"), model).drop("text")
+    return importance.draw_by_weight(weighed).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates, the least id of its group, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
