@@ -60,7 +60,12 @@ def first_csv_record(text: str) -> str:
 
 def ends_inside_quotes(line: str) -> str:
     """Whether a line of CSV leaves a quoted field open, so that its record goes on in the next line."""
-    return rf"""(contains({line}, '"') AND {line} RLIKE r'^(?:{_FIELD},)*+{_QUOTED}\z')"""
+    return rf"""(contains({line}, '"') AND {line} RLIKE r'^(?:{_FIELD}[,\r])*+{_QUOTED}\z')"""
+
+
+def raw_csv_fields(record: str) -> str:
+    """All fields of one CSV record, however many, as they are written. Slower than ``csv_fields``."""
+    return f"regexp_extract_all(',' || {record}, r',({_FIELD})', 1)"
 
 
 def csv_fields(record: str, widest: int, usual: str | None = None) -> str:

@@ -24,7 +24,7 @@ from ampatlas.settings import DEFAULTS, Settings
 from ampatlas.sources import geopackages, session_files, shapefiles
 from ampatlas.sources.census_files import read_census
 from ampatlas.sources.deliveries import Delivery
-from ampatlas.sources.tables import files_fingerprint, read_files
+from ampatlas.sources.tables import ending_in, folder_fingerprint, list_files, read_files
 from ampatlas.sources.workbooks import read_registry
 from ampatlas.storage.folders import Folder
 from ampatlas.storage.scratch import stage
@@ -51,6 +51,16 @@ READERS: dict[str, Callable[..., Delivery]] = {
 }
 NO_LOADER = "no loader for this kind"
 
+# The extensions of each kind's files. The parts of a Shapefile are accounted for together, under its ``.shp``.
+_EXTENSIONS = {
+    "sessions": ("csv",),
+    "registry": ("xlsx",),
+    "census": ("csv",),
+    "boundaries": ("gpkg",),
+    "land_cover": ("gpkg",),
+    "roads": ("zip", *shapefiles.PARTS, "shx"),
+}
+
 # The serial key of each table, and the column that orders the rows of one file.
 _SERIALS = {
     "asset_registry": ("asset_id", "sheet_row"),
@@ -177,15 +187,31 @@ def refresh_stations(registry: DataFrame, delivery: Delivery, target: str) -> Da
     return upsert_stations(delivery, target)
 
 
-def read_folder(spark: SparkSession, kind: str, folder: str, **options) -> Delivery:
-    """Read a folder of delivered files of one of the ``TABLES`` kinds; ``options`` are those of its loader."""
+def _read_known_files(spark: SparkSession, kind: str, folder: str, **options) -> Delivery:
     files = partial(read_files, spark, folder)
-    if kind == "sessions":
-        return session_files.read_sessions(session_files.split_folder(spark, folder, **options))
-    if kind == "roads":
-        return shapefiles.read_roads(files("*.zip"), files(f"*.{{{','.join(shapefiles.PARTS)}}}"))
-    pattern = {"registry": "*.xlsx", "census": "*.csv"}.get(kind, "*.gpkg")
-    return READERS[kind](files(pattern), **options)
+    match kind:
+        case "sessions":
+            return session_files.read_sessions(session_files.split_folder(spark, folder, **options))
+        case "boundaries":
+            return geopackages.read_boundary_folder(spark, folder, **options)
+        case "land_cover":
+            return geopackages.read_land_cover_folder(spark, folder, **options)
+        case "roads":
+            return shapefiles.read_roads(files(ending_in("zip")), files(ending_in(*shapefiles.PARTS)))
+    return READERS[kind](files(ending_in(*_EXTENSIONS[kind])), **options)
+
+
+def read_folder(spark: SparkSession, kind: str, folder: str, **options) -> Delivery:
+    """Read a folder of delivered files of one of the ``TABLES`` kinds; ``options`` are those of its loader.
+
+    Extensions may be in any case. A file with a foreign one is not opened, but is in the account as refused.
+    """
+    rows, account = _read_known_files(spark, kind, folder, **options)
+    foreign = list_files(spark, folder).where(rf"NOT file_name RLIKE r'(?i)\.({'|'.join(_EXTENSIONS[kind])})\z'")
+    reason = f"'the name does not end in .{' or .'.join(_EXTENSIONS[kind])}'"
+    refusal = {"outcome": "'refused'", "records": "0L", "null_starts": "0L", "skipped": "0L", "reason": reason}
+    values = (f"{value} AS {name}" for name, value in refusal.items() if name in account.columns)
+    return Delivery(rows, account.unionByName(foreign.selectExpr("file_name", *values), allowMissingColumns=True))
 
 
 def load_sessions(spark: SparkSession, folder: str, target: str, month: date | None = None) -> DataFrame:
@@ -274,7 +300,7 @@ def load_all(
 def load_folders(spark: SparkSession, folders: Mapping[str, str], target: str) -> DataFrame:
     """``load_all`` for one folder of files per kind."""
     waiting = {
-        kind: Waiting(files_fingerprint(spark, folder), partial(read_folder, spark, kind, folder))
+        kind: Waiting(folder_fingerprint(spark, folder), partial(read_folder, spark, kind, folder))
         for kind, folder in folders.items()
     }
     return load_all(spark, waiting, target)

@@ -3,7 +3,7 @@
 import sqlite3
 import struct
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 from xml.etree.ElementTree import ParseError
@@ -36,7 +36,7 @@ class Record(NamedTuple):
     shape: list | None = None
 
 
-_UNPACKED = pa.schema(
+UNPACKED = pa.schema(
     {
         "file_name": pa.string(),
         "reason": pa.string(),
@@ -49,38 +49,48 @@ _UNPACKED = pa.schema(
 _BATCH_ROWS = 500
 
 # How cut or garbled content shows in the standard library's readers.
-_DAMAGE = (
-    ValueError, LookupError, TypeError, EOFError, OSError, OverflowError, RuntimeError,
+DAMAGE = (
+    ValueError, LookupError, TypeError, EOFError, OSError, OverflowError, RuntimeError, MemoryError,
     BadZipFile, ParseError, sqlite3.Error, struct.error, zlib.error,
 )
 
 
+def unpacked_batches(
+    readings: Iterable[tuple[str, str | None, Iterable[NamedTuple]]], schema: pa.Schema = UNPACKED
+) -> Iterator[pa.RecordBatch]:
+    """For each file name, known fault and lazy reading: its records, then a closing row with any failure's reason."""
+
+    def all_rows() -> Iterator[dict]:
+        for name, reason, records in readings:
+            try:
+                for found in () if reason else records:
+                    yield {"file_name": name, **found._asdict()}
+            except DAMAGE as error:
+                reason = f"{type(error).__name__}: {error}"
+            yield {"file_name": name, "reason": reason}
+
+    rows = all_rows()
+    while chunk := list(islice(rows, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(chunk, schema)
+
+
 def unpack(
     files: DataFrame,
     read: Callable[..., Iterator[NamedTuple]],
     inputs: Sequence[str] = ("file_bytes",),
-    schema: pa.Schema = _UNPACKED,
+    schema: pa.Schema = UNPACKED,
 ) -> DataFrame:
     """Stream out what ``read`` finds in each row's ``inputs``, then a closing row with the reason for any failure.
 
     Bytes are handed over as a view of the batch, without a copy.
     """
 
-    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for name, reason, *values in zip(*batch.columns):
-                name, reason = name.as_py(), reason.as_py()
-                try:
-                    for found in () if reason else read(*map(_as_argument, values)):
-                        yield {"file_name": name, **found._asdict()}
-                except _DAMAGE as error:
-                    reason = f"{type(error).__name__}: {error}"
-                yield {"file_name": name, "reason": reason}
+    def records(values: list[pa.Scalar]) -> Iterator[NamedTuple]:
+        yield from read(*map(_as_argument, values))
 
     def unpack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = rows_of(batches)
-        while chunk := list(islice(rows, _BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(chunk, schema)
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        return unpacked_batches(((name.as_py(), why.as_py(), records(values)) for name, why, *values in rows), schema)
 
     unread = f"if({inputs[0]} IS NULL, {UNREAD_REASON}, NULL) AS reason"
     files = spread(files.selectExpr("file_name", unread, *inputs), f"(file_name, length({inputs[0]}))")

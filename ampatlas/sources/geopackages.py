@@ -1,19 +1,15 @@
 """Polygon layers from GeoPackage files: municipal boundaries and land cover."""
 
-import io
-import sqlite3
-import struct
-from collections.abc import Iterator
-from contextlib import closing
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ampatlas.errors import RefusedFile
-from ampatlas.functions.projection import DEGREE_SRIDS, SRID
 from ampatlas.schemas import COVER_CLASSES
-from ampatlas.sources.deliveries import Delivery, Record, accept_whole_files, shape_in_metres, unpack
+from ampatlas.sources.deliveries import Delivery, accept_whole_files, shape_in_metres, unpack
+from ampatlas.sources.geopackage_source import GeoPackageSource, read_layer
+from ampatlas.sources.tables import ending_in, read_files
+from ampatlas.storage.folders import Folder
 
 LAND_COVER_LAYER = "COS2018v2"
 
@@ -35,66 +31,22 @@ _LAND_COVER_FIELDS = {
     "area_ha": ("area_ha", "double"),
 }
 
-# The bytes of a geometry's envelope by its code, and the well-known binary types that are read.
-_ENVELOPE_BYTES = (0, 32, 48, 48, 64)
-_POLYGON, _MULTIPOLYGON = 3, 6
-
-_LAYERS = """
-    SELECT table_name, column_name,
-           CASE WHEN s.srs_id IS NULL THEN g.srs_id
-                WHEN upper(organization) = 'EPSG' THEN organization_coordsys_id END
-    FROM gpkg_geometry_columns g LEFT JOIN gpkg_spatial_ref_sys s ON s.srs_id = g.srs_id
-    WHERE table_name = coalesce(?, table_name)"""
-
-
-def _polygons(wkb: io.BytesIO) -> list[list[np.ndarray]]:
-    """Read a polygon or multipolygon in well-known binary; every member states its own byte order."""
-    order = "<" if wkb.read(1) == b"\x01" else ">"
-    kind, count = struct.unpack(f"{order}II", wkb.read(8))
-    if kind == _MULTIPOLYGON:
-        return [polygon for _ in range(count) for polygon in _polygons(wkb)]
-    if kind != _POLYGON:
-        raise RefusedFile(f"geometry type {kind} is no two-dimensional polygon")
-    rings = []
-    for _ in range(count):
-        (vertices,) = struct.unpack(f"{order}I", wkb.read(4))
-        rings.append(np.frombuffer(wkb.read(16 * vertices), f"{order}f8", 2 * vertices).astype(float))
-    return [rings]
-
-
-def _shape(blob: bytes | None) -> list | None:
-    if blob is None:
-        return None
-    if blob[:2] != b"GP":
-        raise RefusedFile("a geometry lacks the GeoPackage header")
-    return _polygons(io.BytesIO(blob[8 + _ENVELOPE_BYTES[blob[3] >> 1 & 7]:]))
-
-
-def read_layer(layer: str | None, data: memoryview) -> Iterator[Record]:
-    """The features of the named layer, or of the file's only layer."""
-    if data[:15] != b"SQLite format 3":
-        raise RefusedFile("not a GeoPackage")
-    with closing(sqlite3.connect(":memory:")) as package:
-        # Bytes 18 and 19 may ask for a write-ahead log, which an image in memory cannot have.
-        no_log = b"\x01\x01"
-        package.deserialize(data if data[18:20] == no_log else b"".join([data[:18], no_log, data[20:]]))
-        layers = package.execute(_LAYERS, [layer]).fetchall()
-        if len(layers) != 1:
-            raise RefusedFile(f"no layer {layer}" if layer else f"{len(layers)} layers instead of one")
-        table, geometry, srid = layers[0]
-        if srid not in (SRID, *DEGREE_SRIDS):
-            raise RefusedFile(f"unsupported coordinate system {srid}")
-        features = package.execute('SELECT rowid, * FROM "{}"'.format(table.replace('"', '""')))
-        names = [column[0].lower() for column in features.description[1:]]
-        for fid, *values in features:
-            fields = dict(zip(names, values))
-            shape = _shape(fields.pop(geometry.lower()))
-            texts = {name: str(value) for name, value in fields.items() if value is not None}
-            yield Record(fid, texts, srid, shape)
-
-
-def _read_polygons(files: DataFrame, layer: str | None, fields: dict[str, tuple[str, str]]) -> Delivery:
-    records, account = accept_whole_files(unpack(files, partial(read_layer, layer)))
+
+def _unpack_folder(spark: SparkSession, folder: str, layer: str | None) -> DataFrame:
+    """Files on a mounted file system are read in place and in ranges. Others are fetched whole, each by one task."""
+    location = urlsplit(Folder(spark, folder).uri)
+    if location.scheme != "file":
+        return unpack(read_files(spark, folder, ending_in("gpkg")), partial(read_layer, layer))
+    if not Folder(spark, folder).has(""):
+        raise FileNotFoundError(folder)
+    spark.dataSource.register(GeoPackageSource)
+    options = {"max_range_bytes": spark._jconf.filesMaxPartitionBytes(), "tasks": spark.sparkContext.defaultParallelism}
+    reader = spark.read.format(GeoPackageSource.name()).options(**options, **({"layer": layer} if layer else {}))
+    return reader.load(unquote(location.path))
+
+
+def _typed(unpacked: DataFrame, fields: dict[str, tuple[str, str]]) -> Delivery:
+    records, account = accept_whole_files(unpacked)
     columns = (f"try_cast(fields['{field}'] AS {kind}) AS {name}" for name, (field, kind) in fields.items())
     rows = records.selectExpr("file_name", "record_no AS fid", *columns, f"{shape_in_metres()} AS geom")
     return Delivery(rows, account)
@@ -102,9 +54,19 @@ def _read_polygons(files: DataFrame, layer: str | None, fields: dict[str, tuple[
 
 def read_boundaries(files: DataFrame, layer: str | None = None) -> Delivery:
     """The columns of the municipalities table, with ``file_name`` and the feature's ``fid``."""
-    return _read_polygons(files, layer, _BOUNDARY_FIELDS)
+    return _typed(unpack(files, partial(read_layer, layer)), _BOUNDARY_FIELDS)
+
+
+def read_boundary_folder(spark: SparkSession, folder: str, layer: str | None = None) -> Delivery:
+    """``read_boundaries`` for the files of a folder."""
+    return _typed(_unpack_folder(spark, folder, layer), _BOUNDARY_FIELDS)
 
 
 def read_land_cover(files: DataFrame, layer: str = LAND_COVER_LAYER) -> Delivery:
     """The columns of the land-cover table but ``cover_id``, with ``file_name`` and the feature's ``fid``."""
-    return _read_polygons(files, layer, _LAND_COVER_FIELDS)
+    return _typed(unpack(files, partial(read_layer, layer)), _LAND_COVER_FIELDS)
+
+
+def read_land_cover_folder(spark: SparkSession, folder: str, layer: str = LAND_COVER_LAYER) -> Delivery:
+    """``read_land_cover`` for the files of a folder."""
+    return _typed(_unpack_folder(spark, folder, layer), _LAND_COVER_FIELDS)

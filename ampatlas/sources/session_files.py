@@ -16,12 +16,13 @@ from ampatlas.functions.calendar import clock_time
 from ampatlas.operators.joins import lookup_join, spread, total_bytes
 from ampatlas.operators.summaries import aggregate
 from ampatlas.schemas import AMOUNT, SESSION_AMOUNTS, SESSION_TIMES
+from ampatlas.sources.csv_blocks import read_records
 from ampatlas.sources.deliveries import Delivery
-from ampatlas.sources.tables import UNREAD_REASON, list_files, read_files
+from ampatlas.sources.tables import UNREAD_REASON, ending_in, list_files
 from ampatlas.storage.scratch import stage, stage_observed
 
-# A first line with more fields than this is no header, and must not widen the schema for all other files.
-MAX_COLUMNS = 1000
+# The records of a file with more columns are first cut down to the needed ones, lest it widen all other files.
+_NARROW_COLUMNS = 64
 
 _TEXTS = (
     "cdr_id", "id_charging_station", "evse_id", "connector_id", "party_id", "token_uid", "nivel_tensao_transacao",
@@ -73,85 +74,49 @@ def with_month(files: DataFrame, month: date | None = None) -> DataFrame:
     return files.withColumn("source_month", named if month is None else F.lit(month.replace(day=1)))
 
 
-def _filled_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines that are not blank, with their ``block`` of the file and a ``line_id`` that counts up within it."""
-    lines = spark.read.text(str(folder), pathGlobFilter="*.csv").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS block",
-        "value AS record",
-    )
-    # A byte order mark may stand alone in the first line.
-    filled = rf"record RLIKE r'[^ \t{parsing.BYTE_ORDER_MARK}]'"
-    # The ids depend on how blocks are packed into tasks, so they are fixed by writing them out.
-    return stage(lines.where(filled).withColumn("line_id", F.monotonically_increasing_id()))
+def split_folder(spark: SparkSession, folder: str, month: date | None = None) -> SplitFiles:
+    """``split_records`` for the CSV files of a folder, each read by as many tasks as it has blocks."""
+    files, records = read_records(spark, folder, ending_in("csv"))
+    listed = list_files(spark, folder, ending_in("csv")).join(files, "file_name", "left")
+    fault = F.expr(f"if(file_name RLIKE '^[_.]' AND header IS NULL, {UNREAD_REASON}, fault)")
+    return SplitFiles(with_month(listed.withColumn("fault", fault), month), records)
 
 
-def split_folder(spark: SparkSession, folder: str, month: date | None = None) -> SplitFiles:
-    """``split_records`` for the CSV files of a folder, each read by as many tasks as it has blocks.
+def _layouts(headers: DataFrame) -> DataFrame:
+    """Each file's ``fault``, its ``width``, and the ``places`` where its header has the needed columns.
 
-    Only a file in which a quoted field spans lines is read whole, as there a block's first record cannot be
-    found without reading all that comes before. Both ways give the same records with the same numbers.
+    For a wide file these refer to its ``picked`` columns alone.
     """
-    lines = _filled_lines(spark, folder)
-    blocks = aggregate(
-        lines,
-        ["file_name", "block"],
-        lines="count(*)",
-        first_id="min(line_id)",
-        first_line="min_by(record, line_id)",
-        is_utf8="every(is_valid_utf8(record))",
-        multiline=f"any({parsing.ends_inside_quotes('record')})",
-    )
-    in_order, whole_file = "OVER (PARTITION BY file_name ORDER BY block)", "OVER (PARTITION BY file_name)"
-    blocks = stage(
-        blocks.selectExpr(
+    needed = f"array({', '.join(map(repr, HEADINGS.values()))})"
+    name = parsing.stripped(f"""btrim({parsing.stripped("field")}, '"')""")
+    fault = f"""CASE WHEN fault IS NOT NULL THEN fault WHEN header IS NULL THEN 'no header'
+        WHEN source_month IS NULL THEN 'no month in the file name'
+        ELSE 'no column ' || get(array_except({needed}, names), 0) END AS fault"""
+    return (
+        headers.selectExpr("*", f"transform({parsing.raw_csv_fields('header')}, field -> {name}) AS names")
+        .selectExpr("*", f"transform({needed}, name -> int(array_position(names, name)) - 1) AS found")
+        .selectExpr("*", f"if(size(names) > {_NARROW_COLUMNS}, sort_array(found), NULL) AS picked")
+        .selectExpr(
             "file_name",
-            "block",
-            f"sum(lines) {in_order} - lines - first_id - 1 AS shift",
-            f"first({parsing.without_mark('first_line')}) {in_order} AS header",
-            f"if(every(is_utf8) {whole_file}, NULL, 'not UTF-8') AS fault",
-            f"any(multiline) {whole_file} AS multiline",
+            "source_month",
+            "picked",
+            "transform(found, place -> coalesce(int(array_position(picked, place)) - 1, place)) AS places",
+            "coalesce(array_size(picked), array_size(names)) AS width",
+            fault,
         )
     )
-    splittable = blocks.where("NOT multiline")
-    numbered = lookup_join(lines, splittable.select("file_name", "block", "shift"), ["file_name", "block"], ["line_id"])
-    records = numbered.selectExpr("file_name", "line_id + shift AS record_no", "record").where("record_no >= 0")
-    headers = with_month(splittable.select("file_name", "header", "fault").distinct(), month)
-
-    others = list_files(spark, folder, "*.csv").join(splittable, "file_name", "left_anti")
-    whole = split_records(with_month(read_files(spark, folder, "*.csv", [name for name, in others.collect()]), month))
-    return SplitFiles(whole.headers.unionByName(headers), whole.records.unionByName(records))
-
-
-def _layouts(headers: DataFrame) -> tuple[DataFrame, int]:
-    """Each file's ``places``, where its header has the needed columns, its ``width`` and ``fault``; the widest."""
-    commas = "regexp_count(header, ',')"
-    fault = f"""CASE WHEN fault IS NOT NULL THEN fault WHEN header IS NULL THEN 'no header'
-        WHEN {commas} >= {MAX_COLUMNS} THEN 'over {MAX_COLUMNS} columns'
-        WHEN source_month IS NULL THEN 'no month in the file name' END"""
-    widest = f"coalesce(max(if(fault IS NULL, {commas}, 0)), 0) + 1"
-    headers, seen = stage_observed(headers.withColumn("fault", F.expr(fault)), widest=widest)
-
-    needed = f"array({', '.join(map(repr, HEADINGS.values()))})"
-    fields = parsing.csv_fields("if(fault IS NULL, header, NULL)", seen["widest"])
-    named = headers.selectExpr("*", f"""transform({fields}, name -> btrim({parsing.stripped("name")}, '"')) AS names""")
-    layouts = named.selectExpr(
-        "file_name",
-        "source_month",
-        f"transform({needed}, name -> int(array_position(names, name)) - 1) AS places",
-        "array_size(names) AS width",
-        f"coalesce(fault, 'no column ' || get(array_except({needed}, names), 0)) AS fault",
-    )
-    return layouts, seen["widest"]
 
 
 def _typed(split: SplitFiles) -> DataFrame:
     """The columns of every record, with a bad amount as its ``fault``, and a row without a record for every file."""
-    layouts, widest = _layouts(split.headers)
-    layouts, seen = stage_observed(layouts, size=f"{total_bytes(layouts)} + {8 * len(HEADINGS)} * count(*)")
-    sound = layouts.where("fault IS NULL")
+    layouts = _layouts(split.headers)
+    size = f"{total_bytes(layouts)} + {16 * len(HEADINGS)} * count(*)"
+    layouts, seen = stage_observed(layouts, size=size, widest="greatest(max(width), 1)")
+    sound, widest = layouts.where("fault IS NULL"), seen["widest"]
     records = lookup_join(split.records, sound, ["file_name"], ["record_no"], lookup_bytes=seen["size"])
     text = {name: f"get(fields, places[{number}])" for number, name in enumerate(HEADINGS)}
+    needed = f"array_join(filter({parsing.raw_csv_fields('record')}, (field, i) -> array_contains(picked, i)), ',')"
+    records = records.withColumn("record", F.expr(f"if(picked IS NULL, record, {needed})"))
     typed = records.selectExpr("*", f"{parsing.csv_fields('record', widest, usual='width')} AS fields").selectExpr(
         "file_name", "source_month", "record_no",
         *(f"{text[name]} AS {name}" for name in _TEXTS),

@@ -1,11 +1,9 @@
 """Reading the input tables, and folders of files as tables."""
 
-from collections.abc import Collection
 from hashlib import sha256
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ampatlas.assertions import require_columns
@@ -60,24 +58,38 @@ def files_fingerprint(spark: SparkSession, path: str) -> str:
     return f"{count}:{digest}"
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def folder_fingerprint(spark: SparkSession, folder: str) -> str:
+    """``files_fingerprint`` for a folder of deliveries, where an empty or hidden file counts as well."""
+    count, digest = list_files(spark, folder).selectExpr("count(*)", "bit_xor(xxhash64(file_name))").first()
+    return f"{files_fingerprint(spark, folder)}:{count}:{digest}"
+
+
+def ending_in(*extensions: str) -> str:
+    """A glob for the names that have one of the extensions, in any case."""
+    either_case = ("".join(f"[{letter}{letter.upper()}]" for letter in extension) for extension in extensions)
+    return f"*.{{{','.join(either_case)}}}"
+
+
+def max_row_bytes(spark: SparkSession) -> int:
+    """The largest file or record that is read as one value."""
+    return min(int(spark.conf.get(MAX_FILE_SETTING)), _MAX_ROW_BYTES)
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The ``file_name`` of every file of a folder that matches the glob ``pattern``, even an empty or hidden one."""
     visible = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern).inputFiles()
-    names = [unquote(uri.rpartition("/")[2]) for uri in visible] + Folder(spark, folder).names(f"[_.]{pattern}")
-    return small_table(spark, "file_name string", zip(names))
+    names = {unquote(uri.rpartition("/")[2]) for uri in visible}.union(Folder(spark, folder).names(f"[_.]{pattern}"))
+    return small_table(spark, "file_name string", zip(sorted(names)))
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str, only: Collection[str] | None = None) -> DataFrame:
-    """``list_files``, or ``only`` some of them, with their ``file_bytes``.
+def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``list_files`` with their ``file_bytes``.
 
     A loader must account for every file, so one that Spark cannot read gets null; see ``UNREAD_REASON``.
     """
-    limit = min(int(spark.conf.get(MAX_FILE_SETTING)), _MAX_ROW_BYTES)
+    limit = max_row_bytes(spark)
     files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern)
     listed = list_files(spark, folder, pattern)
-    if only is not None:
-        listed = listed.where(F.col("file_name").isin(*only))
-        files = files.where(F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").isin(*only))
     # Spark returns no row for a file of no bytes.
     sizes = listed.join(files.selectExpr("substring_index(path, '/', -1) AS file_name", "length"), "file_name", "left")
     unread = sizes.where(f"length IS NULL OR length > {limit}")

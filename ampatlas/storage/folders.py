@@ -16,6 +16,11 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._fs.makeQualified(self._child("")).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

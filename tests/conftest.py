@@ -81,6 +81,19 @@ def staged(spark, monkeypatch) -> list[Staged]:
     return tables
 
 
+@pytest.fixture
+def deliver(tmp_path_factory):
+    """Writes files, given by name, to a new folder."""
+
+    def write(files: dict[str, bytes]) -> str:
+        folder = tmp_path_factory.mktemp("delivery")
+        for name, data in files.items():
+            (folder / name).write_bytes(data)
+        return str(folder)
+
+    return write
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

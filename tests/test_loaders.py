@@ -17,8 +17,8 @@ import pytest
 from ampatlas.functions.parsing import BYTE_ORDER_MARK, csv_fields
 from ampatlas.plans import ingest
 from ampatlas.schemas import SESSION_AMOUNTS, SESSION_TIMES
-from ampatlas.sources import session_files, shapefiles
-from ampatlas.sources.tables import MAX_FILE_SETTING, read_table
+from ampatlas.sources import geopackages, session_files, shapefiles
+from ampatlas.sources.tables import MAX_FILE_SETTING, read_files, read_table
 from ampatlas.storage.store import StoredTable
 from tests import brute_force
 from tests.helpers import assert_same_rows, by_key, column, frame, path, rows_of
@@ -28,17 +28,6 @@ TRIANGLE = [0.0, 0.0, 9.0, 0.0, 0.0, 9.0, 0.0, 0.0]
 IN_DEGREES = [-8.0, 40.0, -8.1, 40.0, -8.0, 40.1, -8.0, 40.0]
 
 
-@pytest.fixture
-def deliver(tmp_path_factory):
-    def write(files: dict[str, bytes]) -> str:
-        folder = tmp_path_factory.mktemp("delivery")
-        for name, data in files.items():
-            (folder / name).write_bytes(data)
-        return str(folder)
-
-    return write
-
-
 def reasons(spark, target, table: str) -> dict:
     return column(StoredTable(spark, f"{target}/{table}_deliveries").read(), "file_name", "reason")
 
@@ -71,7 +60,7 @@ def test_session_files_are_typed_or_refused_whole(spark, deliver, tmp_path):
     assert (second.cdr_id, second.source_month, second.dt_crtd) == ('say "hi', date(2024, 1, 1), None)
     assert (second.start_date_time, second.start_clock) == (datetime(2024, 3, 31, 1, 30, 0, 250_000), "01:30:00")
     why = [f"bad amount in {name}" for name in ("total_energy", "energia_ponta", "total_energia_total_periodo")]
-    why += ["no column cdr_id", "not UTF-8", "no header", "no header", "no month in the file name", "over 1000 columns"]
+    why += ["no column cdr_id", "not UTF-8", "no header", "no header", "no month in the file name", "no column cdr_id"]
     why += ["Spark reads no file whose name starts with _ or ."]
     assert reasons(spark, tmp_path, "charge_sessions") == dict.fromkeys(accepted) | dict(zip(refused, why))
 
@@ -119,8 +108,9 @@ def test_a_file_too_large_to_read_is_refused_and_the_others_are_loaded(spark, de
     files = {"small.gpkg": geopackage(3763, cover=patch), "large.gpkg": geopackage(3763, cover=patch * 1000)}
     session = spark.newSession()
     session.conf.set(MAX_FILE_SETTING, len(files["small.gpkg"]))
-    assert ingest.load_land_cover(session, deliver(files), tmp_path, layer="cover").count() == 1
-    assert reasons(spark, tmp_path, "land_cover") == {"small.gpkg": None, "large.gpkg": "too large to read"}
+    rows, account = geopackages.read_land_cover(read_files(session, deliver(files), "*.gpkg"), "cover")
+    assert rows.count() == 1
+    assert column(account, "file_name", "reason") == {"small.gpkg": None, "large.gpkg": "too large to read"}
 
 
 def test_session_table_equals_what_the_csv_module_reads(results, rough_dir):
