@@ -68,6 +68,12 @@ def path_length(path: str) -> str:
     return f"aggregate({steps}, 0D, (total, step) -> total + coalesce(step, 0D))"
 
 
+def signed_area(ring: str) -> str:
+    """The area of a closed ring, negative if it runs clockwise. Heights are taken from its start, for precision."""
+    strips = f"zip_with({ring}, slice({ring}, 2, size({ring})), (a, b) -> (a.x - b.x) * (a.y + b.y - 2 * {ring}[0].y))"
+    return f"aggregate({strips}, 0D, (total, strip) -> total + coalesce(strip, 0D)) / 2"
+
+
 def bounding_box(vertices: str) -> list[str]:
     """The columns ``min_x``, ``min_y``, ``max_x`` and ``max_y`` of an array of points."""
     return [f"array_{end}({vertices}.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"]
@@ -84,3 +90,12 @@ def z_order() -> list[str]:
     coarse = interleave(lambda axis: f"pmod(floor({axis} * 32) + {2**30}L, {2**31}L)")
     fine = interleave(lambda axis: f"({axis} * 32 - floor({axis} * 32)) * {2**20}")
     return [f"{coarse} AS z_coarse", f"{fine} AS z_fine"]
+
+
+def hilbert_index(bits: int = 25) -> str:
+    """The point's place, to a metre, on a curve that never jumps, so that any stretch of it has a compact box."""
+    start = ", ".join(f"pmod(floor({axis} + {2 ** (bits - 1)}), {2**bits}) AS {axis}" for axis in "xy")
+    east, north = "bit_get(p.x, level)", "bit_get(p.y, level)"
+    turned = (f"if({north} = 1, p.{a}, if({east} = 1, ~p.{b}, p.{b})) AS {a}" for a, b in ("xy", "yx"))
+    step = f"({', '.join(turned)}, 4 * p.place + ((3 * {east}) ^ {north}) AS place)"
+    return f"aggregate(sequence({bits - 1}, 0), ({start}, 0L AS place), (p, level) -> {step}).place"

@@ -96,6 +96,11 @@ def _salt(
     )
 
 
+def with_salt(df: DataFrame, on: Sequence[str], spread_by: Sequence[str], keys_like: DataFrame) -> DataFrame:
+    """Add a ``salt`` that is 0 for most keys and cuts a crowded one into parts; the arguments are ``lookup_join``'s."""
+    return _salt(crowded_keys(keys_like, on, keys_like.count()), df, df, spread_by, "salt")[0]
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -16,9 +16,14 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def qualified(self) -> str:
+        """The folder's absolute path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._child("")).toString()
+
     @property
     def uri(self) -> str:
-        """The folder's full address, with the scheme of its file system."""
+        """The same with special characters escaped, as libraries outside Spark expect it."""
         return self._fs.makeQualified(self._child("")).toUri().toASCIIString()
 
     def has(self, name: str) -> bool:

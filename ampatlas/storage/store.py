@@ -13,8 +13,9 @@ import json
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import date
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,6 +71,11 @@ class StoredTable:
         """The months that a partitioned table has rows for."""
         return {date.fromisoformat(entry.rpartition("=")[2]) for entry in self._entries()}
 
+    def version(self, month: date) -> str:
+        """A digest of a month's file names. No two writes use the same names, so it changes with the month's rows."""
+        files = self._folder.names(f"{self.month}={month}/part-*")
+        return sha256(" ".join(files).encode()).hexdigest()[:32]
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         commit = self._last_commit()
         if not commit:
@@ -80,36 +86,49 @@ class StoredTable:
         """Make ``df`` the whole table. If a ``key`` comes twice, fail and leave the table as it was."""
         return self._write(df, self._entries(), key, tag)
 
-    def replace_months(self, df: DataFrame, months: Iterable[date]) -> DataFrame:
+    def replace_months(self, df: DataFrame, months: Iterable[date], tag: str | None = None) -> DataFrame:
         """Make ``df`` the rows of the given months, also where it has none; other months are not touched."""
         replaced = {f"{self.month}={month}" for month in months}
         if commit := self._last_commit():
             # The months that stay may have columns that these lack.
             df = df.unionByName(self._scan([], StructType.fromJson(commit["schema"])), allowMissingColumns=True)
-        return self._write(df, sorted(replaced.intersection(commit.get("entries", []))))
+        return self._write(df, sorted(replaced.intersection(commit.get("entries", []))), tag=tag)
+
+    def append(self, df: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add ``df`` as new files."""
+        return self._write(df, [], tag=tag)
 
-    def merge(self, df: DataFrame, outdated: DataFrame) -> DataFrame:
+    def merge(self, df: DataFrame, outdated: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``df``, and drop the stored rows that equal a row of the stored table ``outdated`` in its columns.
 
-        Only the files that hold such rows are rewritten. For a partitioned table ``outdated`` has the month, and
-        no other month is read.
+        Only the files that hold such rows are rewritten, and they are sought only in the ``vicinity``.
         """
         if not self.exists():
-            return self.replace(df)
-        rows = self.read()
-        if self.month:
-            months = outdated.select(self.month).distinct().collect()
-            rows = rows.where(F.col(self.month).isin([month for month, in months]))
-        files = self._files_to_rewrite(rows, outdated) if self._entries() else []
-        staying = self._scan(files, rows.schema).join(outdated, outdated.columns, "left_anti")
-        return self._write(df.unionByName(staying, allowMissingColumns=True), files)
-
-    def _files_to_rewrite(self, rows: DataFrame, outdated: DataFrame) -> list[str]:
+            return self.replace(df, tag=tag)
+        files = self._files_to_rewrite(outdated) if self._entries() else []
+        staying = self._scan(files, self.read().schema).join(outdated, outdated.columns, "left_anti")
+        return self._write(df.unionByName(staying, allowMissingColumns=True), files, tag=tag)
+
+    def vicinity(self, rows: DataFrame) -> tuple[Column, Column]:
+        """Two filters that let a scan skip files: the months of the rows, and their range of the first sort column."""
+        order = next((name for name in self._sort_by[:1] if name in rows.columns), None)
+        if not (self.month or order):
+            return F.lit(True), F.lit(True)
+        ends = (f"string({end}({order or 0}))" for end in ("min", "max"))
+        months, *bounds = rows.selectExpr(f"collect_set({self.month or 0})", *ends).first()
+        bounds = (F.lit(bound).cast(rows.schema[order].dataType) for bound in bounds)
+        in_months = F.col(self.month).isin(months) if self.month else F.lit(True)
+        return in_months, F.col(order).between(*bounds) if order else F.lit(True)
+
+    def _files_to_rewrite(self, outdated: DataFrame) -> list[str]:
+        in_months, in_range = self.vicinity(outdated)
         folder = f"'{self.month}=' || {self.month} || '/'" if self.month else "''"
-        placed = rows.selectExpr(*outdated.columns, f"{folder} AS _folder", "_metadata.file_name AS _name")
-        marked = placed.join(outdated.withColumn("_outdated", F.lit(True)), outdated.columns, "left")
-        small = F.count("*") * MAX_SMALL_FILES <= self._rows_per_file
-        files = marked.groupBy("_folder", "_name").agg(small, F.max("_outdated")).collect()
+        placed = self.read().where(in_months).selectExpr("*", f"{folder} AS _folder", "_metadata.file_name AS _name")
+        hits = placed.where(in_range).join(outdated, outdated.columns, "left_semi").select("_folder", "_name")
+        # Counting the rows of a file reads none of its columns.
+        marked = placed.selectExpr("_folder", "_name", "false AS hit").union(hits.selectExpr("*", "true"))
+        small = F.count_if(~F.col("hit")) * MAX_SMALL_FILES <= self._rows_per_file
+        files = marked.groupBy("_folder", "_name").agg(small, F.max("hit")).collect()
         crowds = Counter(folder for folder, _, is_small, _ in files if is_small)
         return [
             folder + name
@@ -152,20 +171,25 @@ class StoredTable:
     def _written(self, write: str) -> list[str]:
         return self._folder.names(f"{write}/rows/[!_.]*")
 
-    def _write(self, df: DataFrame, retired: list[str], key: Sequence[str] = (), tag: str | None = None) -> DataFrame:
-        staying, number = set(self._entries()).difference(retired), max(self._write_numbers(), default=0) + 1
-        write = f"_writes/{number}"
-        self._folder.create(write)
+    def _save(self, df: DataFrame, subfolder: str) -> dict:
+        """Write the data files, and return what else the commit should record about them."""
         if self.month:
             # Unless the rows are gathered by month, every task writes a file for every month.
             df = df.hint("rebalance", self.month).sortWithinPartitions(self.month, *self._sort_by)
         options = {"maxRecordsPerFile": self._rows_per_file, **_WRITE_OPTIONS[self._format]}
-        df.write.save(f"{self._folder.path}/{write}/rows", self._format, partitionBy=self.month, **options)
+        df.write.save(f"{self._folder.path}/{subfolder}", self._format, partitionBy=self.month, **options)
+        return {}
+
+    def _write(self, df: DataFrame, retired: list[str], key: Sequence[str] = (), tag: str | None = None) -> DataFrame:
+        staying, number = set(self._entries()).difference(retired), max(self._write_numbers(), default=0) + 1
+        write = f"_writes/{number}"
+        self._folder.create(write)
+        notes = self._save(df, f"{write}/rows")
         written = self._written(write)
         if key:
             require_unique(key, self._scan(written, df.schema, f"{write}/rows/"))
 
-        commit = {"entries": sorted(staying.union(written)), "retired": retired, "tag": tag}
+        commit = {"entries": sorted(staying.union(written)), "retired": retired, "tag": tag, **notes}
         self._folder.publish_text(f"{write}/{_COMMITTED}", json.dumps(commit | {"schema": df.schema.jsonValue()}))
         self._swap(number, _COMMITTED, retired)
         if self._folder.made(earlier := f"_writes/{number - 1}"):
