@@ -30,6 +30,26 @@ def clean_rings(polygons: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def clean_polygons(features: DataFrame) -> DataFrame:
+    """Clean ``geom`` in place, by the rules of ``clean_rings``. It becomes null if no polygon is left."""
+    # A third distinct vertex, found in one pass; ``array_distinct`` compares all pairs of structs.
+    usable = "size(array_remove(array_remove({0}, get({0}, 0)), get(array_remove({0}, get({0}, 0)), 0))) > 0".format
+    complete = f"transform(geom, rings -> transform(rings, ring -> {complete_vertices('ring')}))"
+    paths = f"transform(filter(rings, r -> {usable('r')}), ring -> filter(ring, (v, i) -> NOT v <=> get(ring, i - 1)))"
+    closed = f"transform({paths}, path -> if(path[0] = element_at(path, -1), path, array_append(path, path[0])))"
+    polygons = f"transform(filter({complete}, rings -> {usable('get(rings, 0)')}), rings -> {closed})"
+    return _with_geom(features, polygons)
+
+
+def clean_lines(features: DataFrame) -> DataFrame:
+    """Drop the incomplete vertices of ``geom``, and the lines left with fewer than two. Without lines it is null."""
+    return _with_geom(features, f"filter(transform(geom, raw -> {complete_vertices('raw')}), line -> size(line) > 1)")
+
+
+def _with_geom(features: DataFrame, parts: str) -> DataFrame:
+    return features.withColumn("geom", F.expr(parts)).withColumn("geom", F.expr("if(size(geom) > 0, geom, NULL)"))
+
+
 def dissolve(polygons: DataFrame, by: str) -> DataFrame:
     """The outline of each group of polygons as undirected edges.
 

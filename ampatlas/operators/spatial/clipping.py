@@ -11,18 +11,18 @@ from ampatlas.operators.spatial.containment import locate
 from ampatlas.storage.scratch import stage
 
 # A piece this close to an edge runs along it. Shorter pieces than twice this are rounding noise.
-_ON_EDGE_M = 1e-7
+ON_EDGE_M = 1e-7
 _MIN_CELL_M = 100.0
 
 
-def _cut_positions() -> str:
+def cut_positions() -> str:
     """Where the border edge (bx1, by1)-(bx2, by2) meets the segment's line, as fractions of the segment.
 
     An end that lies on the line cuts there, which also bounds every stretch that runs along the border.
     """
     sides = [side(f"bx{end}", f"by{end}") for end in (1, 2)]
     spots = [f"{along(f'bx{end}', f'by{end}')} / {SQUARED_LENGTH}" for end in (1, 2)]
-    on_line = [f"abs({value}) <= {_ON_EDGE_M} * {LENGTH}" for value in sides]
+    on_line = [f"abs({value}) <= {ON_EDGE_M} * {LENGTH}" for value in sides]
     crossing = f"{spots[0]} + ({spots[1]} - {spots[0]}) * try_divide({sides[0]}, {sides[0]} - {sides[1]})"
     crosses = f"NOT ({on_line[0]} OR {on_line[1]}) AND ({sides[0]} > 0) != ({sides[1]} > 0)"
     cases = zip([*on_line, crosses], [*spots, crossing])
@@ -57,7 +57,7 @@ def split_lines(lines: DataFrame, line_key: str, polygons: DataFrame) -> DataFra
     segment_key = [line_key, "line_no", "segment_no"]
     cuts = (
         cell_join(borders, gridded(segments), ["cell_x", "cell_y"], borders.count() * row_bytes(borders))
-        .selectExpr(*segment_key, f"explode({_cut_positions()}) AS cut")
+        .selectExpr(*segment_key, f"explode({cut_positions()}) AS cut")
         .where("cut > 0 AND cut < 1")
         .groupBy(*segment_key)
         .agg(F.expr("sort_array(collect_set(cut)) AS cuts"))
@@ -67,7 +67,7 @@ def split_lines(lines: DataFrame, line_key: str, polygons: DataFrame) -> DataFra
         .withColumn("cuts", F.expr("coalesce(cuts, array())"))
         .selectExpr("*", "inline(arrays_zip(array(0D) || cuts, cuts || array(1D))) AS (start, stop)")
         .selectExpr(*segment_key, *SEGMENT, "start", "stop", f"(stop - start) * {LENGTH} AS length_m")
-        .where(f"length_m > {2 * _ON_EDGE_M}")
+        .where(f"length_m > {2 * ON_EDGE_M}")
     )
 
 
@@ -79,7 +79,7 @@ def _pieces_by_polygon(
     midpoints = split_lines(lines, line_key, polygons).selectExpr(
         line_key, "line_no", "segment_no", "start", "length_m", f"{x} AS x", f"{y} AS y", *carry
     )
-    return locate(midpoints, polygons, polygon_key, _ON_EDGE_M).drop("x", "y", "inside", "distance")
+    return locate(midpoints, polygons, polygon_key, ON_EDGE_M).drop("x", "y", "inside", "distance")
 
 
 def length_by_polygon(lines: DataFrame, line_key: str, polygons: DataFrame, polygon_key: str) -> DataFrame:

@@ -31,14 +31,15 @@ from ampatlas.storage.scratch import stage
 _NODE_GRID = 2.0**-20
 _ON_EDGE_M = 1e-8
 
-_EDGE = f"struct({', '.join(SEGMENT)})"
+EDGE = f"struct({', '.join(SEGMENT)})"
 _ARROW_POLYGONS = pa.list_(pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))))
 
 Point = tuple[float, float]
 
 
-def _odd_edges(edges: DataFrame, key: str) -> DataFrame:
-    counted = edges.where(f"{SQUARED_LENGTH} > 0").groupBy(key, "cell", *SEGMENT).count()
+def odd_edges(edges: DataFrame, *key: str) -> DataFrame:
+    """Each edge that a feature has an odd number of times. Only these have its inside on just one side."""
+    counted = edges.where(f"{SQUARED_LENGTH} > 0").groupBy(*key, "cell", *SEGMENT).count()
     return counted.where("count % 2 = 1").drop("count")
 
 
@@ -57,31 +58,33 @@ def _crossing() -> str:
     return f"if({separates('p', 'q')} AND {separates('q', 'p')}, ({x} AS x, {y} AS y), NULL)"
 
 
-def _nodes(edges: DataFrame, key: str) -> DataFrame:
+def _nodes(edges: DataFrame, key: str, *member: str) -> DataFrame:
     """Each edge with every point ``x``, ``y`` at which an edge of the same feature, or itself, ends or crosses."""
     gridded = shapes.in_cells(edges.withColumn("cell", F.expr("cell / 8")), _ON_EDGE_M)
-    others = gridded.selectExpr(key, "cell_x", "cell_y", f"{_EDGE} AS other")
+    others = gridded.selectExpr(key, "cell_x", "cell_y", f"{EDGE} AS other")
     ends = [(f"other.x{end}", f"other.y{end}") for end in (1, 2)]
     touching = ", ".join(f"if({segment_distance(x, y)} <= {_ON_EDGE_M}, ({x} AS x, {y} AS y), NULL)" for x, y in ends)
     return (
         gridded.join(others.hint("merge"), [key, "cell_x", "cell_y"])
         .where("other.x1 <= x2 + 1 AND x1 <= other.x2 + 1")
         # Both edges of a crossing compute it from the same ordered pair, and so get the same node.
-        .selectExpr("*", f"least({_EDGE}, other) AS p", f"greatest({_EDGE}, other) AS q")
-        .selectExpr(key, "cell * 8 AS cell", *SEGMENT, f"inline(array({touching}, {_crossing()}))")
+        .selectExpr("*", f"least({EDGE}, other) AS p", f"greatest({EDGE}, other) AS q")
+        .selectExpr(key, *member, "cell * 8 AS cell", *SEGMENT, f"inline(array({touching}, {_crossing()}))")
         .where("x IS NOT NULL")
         .withColumns({axis: F.expr(f"rint({axis} / {_NODE_GRID}) * {_NODE_GRID}") for axis in "xy"})
     )
 
 
-def _split_at_nodes(edges: DataFrame, key: str) -> DataFrame:
-    on_edge = f"PARTITION BY {key}, {', '.join(SEGMENT)} ORDER BY {along('x', 'y')}, x, y"
+def split_at_nodes(edges: DataFrame, key: str, *member: str) -> DataFrame:
+    """Cut the edges of each feature where they meet. Edges that differ in the ``member`` columns stay apart."""
+    on_edge = f"PARTITION BY {', '.join([key, *member, *SEGMENT])} ORDER BY {along('x', 'y')}, x, y"
+    kept = key, *member, "cell"
     return (
-        _nodes(edges, key)
-        .selectExpr(key, "cell", "(x, y) AS p", f"lead((x, y)) OVER ({on_edge}) AS q")
+        _nodes(edges, key, *member)
+        .selectExpr(*kept, "(x, y) AS p", f"lead((x, y)) OVER ({on_edge}) AS q")
         .where("q IS NOT NULL")
-        .selectExpr(key, "cell", "least(p, q) AS a", "greatest(p, q) AS b")
-        .selectExpr(key, "cell", "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
+        .selectExpr(*kept, "least(p, q) AS a", "greatest(p, q) AS b")
+        .selectExpr(*kept, "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
     )
 
 
@@ -90,12 +93,12 @@ def _inside_on_left(pieces: DataFrame, key: str) -> DataFrame:
 
     An odd number of crossings puts the inside east of the piece, or north of it if the piece is horizontal.
     """
-    middles = pieces.selectExpr(key, "cell", f"{_EDGE} AS own", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y")
+    middles = pieces.selectExpr(key, "cell", f"{EDGE} AS own", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y")
     return (
         middles.selectExpr(key, "own", "x", "y", "floor(y / cell) AS cell_y")
         .join(shapes.in_bands(pieces).hint("merge"), [key, "cell_y"])
         .groupBy(key, "own")
-        .agg(F.expr(f"count_if({CROSSES_RAY} AND own != {_EDGE}) % 2 = 1 AS odd"))
+        .agg(F.expr(f"count_if({CROSSES_RAY} AND own != {EDGE}) % 2 = 1 AS odd"))
         .selectExpr(key, "own.*", "odd = (own.y2 <= own.y1) AS forward")
     )
 
@@ -160,8 +163,8 @@ def make_valid(polygons: DataFrame, key: str) -> DataFrame:
     Rings are simple and closed and meet only at nodes; outer rings run anticlockwise and holes clockwise.
     Only the final linking sees a whole feature at once, as the input row did.
     """
-    edges = stage(_odd_edges(shapes.sized_edges(polygons, key), key))
-    pieces = _inside_on_left(stage(_odd_edges(_split_at_nodes(edges, key), key)), key)
+    edges = stage(odd_edges(shapes.sized_edges(polygons, key), key))
+    pieces = _inside_on_left(stage(odd_edges(split_at_nodes(edges, key), key)), key)
     key_type = polygons.schema[key].dataType.simpleString()
     features = pieces.repartition(polygons.sparkSession.sparkContext.defaultParallelism, key).groupBy(key)
     return features.applyInArrow(_assemble, f"{key} {key_type}, area_m2 double, geom {POLYGONS}")

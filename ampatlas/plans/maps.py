@@ -1,14 +1,30 @@
 """Jobs that prepare map layers."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ampatlas.operators import coverage, demand
+from ampatlas.operators.joins import spread
 from ampatlas.operators.scope import filter_mainland, only_district
 from ampatlas.operators.spatial import boundaries, topology
+from ampatlas.operators.spatial.union import union_polygons
+from ampatlas.operators.summaries import aggregate
 from ampatlas.operators.supply import CONNECTOR_ATTRIBUTES, distinct_assets
 from ampatlas.plans.study import Study
+from ampatlas.storage.geoparquet import GeoLayer
 from ampatlas.storage.scratch import stage
 
+# The layers that are published, each with its key and with a feature's parts and vertices.
+_POINTS, _POLYGONS = ("array(geom)", "array(geom)"), ("geom", "flatten(flatten(geom))")
+_PUBLISHED = {
+    "stations": ("station_id", *_POINTS),
+    "district_stations": ("station_id", *_POINTS),
+    "municipalities": ("dtmn", *_POLYGONS),
+    "land_cover": ("cover_id", *_POLYGONS),
+    "roads": ("road_id", "geom", "flatten(geom)"),
+}
+
 
 def clean_boundaries(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The municipalities' rings, closed and rid of repeated vertices; collapsed rings are dropped."""
@@ -28,6 +44,17 @@ def district_outlines(spark: SparkSession, data_dir: str, **options) -> DataFram
     return boundaries.dissolve(mainland.where("district IS NOT NULL"), "district")
 
 
+def district_polygons(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Each mainland district as one valid multipolygon, with its holes, area and perimeter."""
+    members = filter_mainland(Study(spark, data_dir, **options).boundaries).dropna(subset=["district", "geom"])
+    grounds = union_polygons(members, "municipality_code", "district").hint("merge")
+    districts = aggregate(members, ["district"], municipalities="count(*)").join(grounds, "district", "left")
+    return districts.selectExpr("* EXCEPT (geom)", "coalesce(geom, array()) AS geom").fillna(0.0).selectExpr(
+        "district", "municipalities", "size(geom) AS polygons", "size(flatten(geom)) - size(geom) AS holes",
+        "area_m2", "perimeter_m", "geom",
+    )
+
+
 def municipality_label_points(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """One point that is certain to lie inside each municipality, for labels and joins."""
     municipalities = Study(spark, data_dir, **options).boundaries
@@ -52,3 +79,40 @@ def connector_map_layer(spark: SparkSession, data_dir: str, **options) -> DataFr
     """A point layer with every mainland connector once, for maps by power type, plug standard or format."""
     connectors = distinct_assets(Study(spark, data_dir, **options).located_assets, "connector_uid")
     return connectors.select("connector_uid", "station_id", "district", *CONNECTOR_ATTRIBUTES, "x", "y")
+
+
+def _publish(study: Study, name: str, features: DataFrame) -> DataFrame:
+    """Store one layer, and describe each feature as it is read back."""
+    layer, (key, parts, vertices) = GeoLayer(study.spark, study.path(f"map_layers/{name}")), _PUBLISHED[name]
+    layer.replace(features)
+    return layer.features().selectExpr(
+        f"'{name}' AS layer",
+        f"string({key}) AS feature_id",
+        "sessions" if "sessions" in features.columns else "bigint(NULL) AS sessions",
+        "srid",
+        "hex(geometry) AS wkb_hex",
+        "geometry_type",
+        f"if(geom IS NULL, NULL, size({parts})) AS parts",
+        f"if(geom IS NULL, NULL, size({vertices})) AS vertices",
+        *(f"bbox.{axis}{end} AS {end}_{axis}" for end in ("min", "max") for axis in "xy"),
+    )
+
+
+def _publish_stations(study: Study) -> DataFrame:
+    totals = demand.station_demand(study.sessions("evse_estimated", *demand.SESSION_MEASURES))
+    places = study.supply.selectExpr("station_id", "district", "municipality", "(x, y) AS geom")
+    stations = stage(totals.join(places, "station_id"))
+    layers = {"stations": stations, "district_stations": only_district(stations, study.settings.district)}
+    return reduce(DataFrame.union, study.side_by_side(*(partial(_publish, study, *item) for item in layers.items())))
+
+
+def export_map_layers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Publish demand, boundaries, land cover and roads as GeoParquet under ``map_layers``, and read them back."""
+    study = Study(spark, data_dir, **options)
+    cleaned = {
+        "municipalities": boundaries.clean_polygons(spread(study.table("municipalities"), "dtmn")),
+        "land_cover": boundaries.clean_polygons(spread(study.table("land_cover"), "cover_id")),
+        "roads": boundaries.clean_lines(study.table("roads")),
+    }
+    steps = (partial(_publish, study, *item) for item in cleaned.items())
+    return reduce(DataFrame.union, study.side_by_side(partial(_publish_stations, study), *steps))
