@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ampatlas.operators.spatial.sql_functions import FUNCTIONS
 from ampatlas.plans import ingest, streams, views
 from ampatlas.plans.catalog import JOBS
 from ampatlas.plans.study import Study
@@ -65,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, purpose: str) -> argparse.ArgumentParser:
         return commands.add_parser(name, help=purpose, argument_default=argparse.SUPPRESS)
 
-    command("list", "show all jobs and views")
+    command("list", "show all jobs, views and SQL functions")
 
     load = command("load", "load a folder of delivered files")
     load.add_argument("kind", choices=LOADERS)
@@ -90,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--months", type=month, nargs="+", metavar="YYYY-MM", help="clean_session_months: only these")
     run.add_argument("--strict", action="store_true", help="quality_checks: fail if a rule is violated")
     run.add_argument("--refresh", action="store_true", help="station_land_cover: rebuild the stored table")
+    run.add_argument("--sessions-folder", help="refresh_demand_summaries: the delivered CSV files")
     _add_study_arguments(run)
 
     ask = command("sql", "query the views")
@@ -132,10 +134,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options["command"] == "list":
         for name, job in JOBS.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
-        print(f"\nviews: {', '.join(views.VIEWS)}")
+        print(f"\nviews: {', '.join(views.VIEWS)}\n")
+        for name, function in FUNCTIONS.items():
+            print(f"{name:30}{function.purpose}")
         return
     if chosen := JOBS.get(options.get("job")) or LOADERS.get(options.get("kind")):
-        own = {"month", "layer", "months", "strict", "refresh"}.intersection(options)
+        own = {"month", "layer", "months", "strict", "refresh", "sessions_folder"}.intersection(options)
         if misplaced := own.difference(inspect.signature(chosen).parameters):
             parser.error(f"--{min(misplaced)} does not apply to {options.get('job') or options['kind']}")
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -27,11 +27,12 @@ MEDIANS = {
     "median_minutes": (f"elapsed_micros / {MICROSECONDS_PER_MINUTE}", 0.5),
 }
 
+USER_YEARS = (2023, 2024)
 _STATION_COUNTS = {
     "active_connectors": "count(DISTINCT connector_id)",
     "active_evses": "count(DISTINCT evse_estimated)",
     "users": "count(DISTINCT user_id)",
-    **{f"users_{year}": f"count(DISTINCT user_id) FILTER (WHERE start_year = {year})" for year in (2023, 2024)},
+    **{f"users_{year}": f"count(DISTINCT user_id) FILTER (WHERE start_year = {year})" for year in USER_YEARS},
     "active_months": "count(DISTINCT start_month)",
 }
 _STATION_SUMS = {**ENERGY, **MINUTES, **COST, "first_start": "min(start_time)", "last_start": "max(start_time)"}
@@ -69,7 +70,8 @@ def _with_ratios(df: DataFrame, **ratios: tuple[str, str]) -> DataFrame:
     return df.selectExpr("*", *(f"{ratio(*operands)} AS {name}" for name, operands in ratios.items()))
 
 
-def _with_rates(totals: DataFrame) -> DataFrame:
+def with_rates(totals: DataFrame) -> DataFrame:
+    """Add the sessions and energy per active month, per session and per user."""
     return _with_ratios(
         totals,
         sessions_per_month=("sessions", "active_months"),
@@ -109,13 +111,35 @@ def station_totals(sessions: DataFrame, **more: str) -> DataFrame:
     """
     measures = {"sessions": "count(*)", **_STATION_COUNTS, **_STATION_SUMS, **more}
     working_hours = USAGE_SHARES["working_hours_share"]
-    return _with_rates(aggregate(sessions, ["station_id"], **measures, working_hours_share=working_hours))
+    return with_rates(aggregate(sessions, ["station_id"], **measures, working_hours_share=working_hours))
 
 
 def station_demand(sessions: DataFrame, stored: bool = True) -> DataFrame:
     """Sessions, users, energy, duration, cost and monthly rates per station."""
     totals = summarise(sessions, ["station_id"], _STATION_COUNTS, MEDIANS, _STATION_SUMS, stored)
-    return _with_rates(totals).selectExpr(*DEMAND_COLUMNS)
+    return with_rates(totals).selectExpr(*DEMAND_COLUMNS)
+
+
+def station_partials(sessions: DataFrame, counted: str) -> DataFrame:
+    """Exact sums of the sessions that meet the condition ``counted``, in groups fine enough for the distinct counts."""
+    keys = ["source_month", "station_id", "max_watts", "start_month", "connector_id", "evse_estimated"]
+    sums = {name: f"sum({name}) FILTER (WHERE counted)" for name in ("energy_kwh", "elapsed_micros", "working_hours")}
+    return aggregate(sessions.selectExpr("*", f"{counted} AS counted"), keys, sessions="count_if(counted)", **sums)
+
+
+def totals_of_partials(partials: DataFrame) -> DataFrame:
+    """Those of the ``station_totals`` that the pressure table needs, from any ``station_partials``."""
+    totals = aggregate(
+        partials.where("sessions > 0"),
+        ["station_id"],
+        **{name: count for name, count in _STATION_COUNTS.items() if name.startswith("active_")},
+        energy_kwh=ENERGY["energy_kwh"],
+        mean_minutes=f"{total_minutes('elapsed_micros')} / sum(sessions)",
+        working_hours_share="sum(working_hours) / sum(sessions)",
+        sessions="sum(sessions)",
+    )
+    per_month = {"sessions_per_month": "sessions", "kwh_per_month": "energy_kwh"}
+    return _with_ratios(totals, **{rate: (total, "active_months") for rate, total in per_month.items()})
 
 
 def station_usage_shares(tagged: DataFrame) -> DataFrame:
@@ -149,11 +173,10 @@ def station_features(demand: DataFrame, supply: DataFrame, cuts: Sequence[float]
     )
 
 
-def station_months(sessions: DataFrame, supply: DataFrame, cuts: Sequence[float] = DEFAULTS.pressure_cuts) -> DataFrame:
-    """Each station's demand and pressure class month by month."""
-    months = aggregate(sessions, ["station_id", "start_month"], sessions="count(*)", energy_kwh=ENERGY["energy_kwh"])
-    return months.join(supply.selectExpr("station_id", "evses"), "station_id").selectExpr(
-        *months.columns,
+def station_months(totals: DataFrame, supply: DataFrame, cuts: Sequence[float] = DEFAULTS.pressure_cuts) -> DataFrame:
+    """Add the pressure and its class to each station's number of ``sessions`` in a month."""
+    return totals.join(supply.selectExpr("station_id", "evses"), "station_id").selectExpr(
+        *totals.columns,
         f"{ratio('sessions', 'evses')} AS sessions_per_evse",
         f"{pressure_class('sessions', cuts)} AS pressure_class",
     )

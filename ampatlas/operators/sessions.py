@@ -116,12 +116,15 @@ def duration_check(sessions: DataFrame) -> DataFrame:
     return elapsed.selectExpr("*", f"{minutes} AS elapsed_minutes", f"abs(duration - {minutes}) AS duration_gap")
 
 
-def valid_sessions(unified: DataFrame, supply: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def valid_sessions(
+    unified: DataFrame, supply: DataFrame, records: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
     """The valid sessions of mainland stations, with the station's territory and ``max_watts``.
 
-    ``records`` are the raw records, if at hand: the busiest stations are cheaper to find there.
+    ``records`` are the raw records, if at hand: the busiest stations are cheaper to find there. With ``how`` as
+    ``left`` the sessions of other stations stay too.
     """
-    return duration_check(_with_station(unified.where("valid_session = 1"), supply, "inner", records))
+    return duration_check(_with_station(unified.where("valid_session = 1"), supply, how, records))
 
 
 def plausible_energy(settings: Settings = DEFAULTS, in_minutes: str | None = None) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ampatlas.functions.calendar import DAY_PERIOD_HOURS
 from ampatlas.functions.labels import DAY_TYPES, SEASON_NAMES, recode
-from ampatlas.operators import demand, profiles, ranking, sketches, summaries, supply
+from ampatlas.operators import demand, profiles, ranking, sketches, station_layout, summaries, supply
 from ampatlas.operators.scope import exclude_districts, study_window
 from ampatlas.operators.sessions import calendar_features
 from ampatlas.plans.study import Study
@@ -23,6 +23,18 @@ def station_demand(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return demand.station_demand(study.sessions("evse_estimated", *demand.SESSION_MEASURES))
 
 
+def stored_station_totals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Store the clean sessions by station, and add up each station's demand from there without shuffling them."""
+    laid_out = Study(spark, data_dir, **options).store(Study.station_sessions, check_key=False)
+    return station_layout.station_totals(laid_out)
+
+
+def station_user_loyalty(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Whether a station lives on regulars or on passers-by: who comes back, how soon, and their share of its use."""
+    laid_out = Study(spark, data_dir, **options).store(Study.station_sessions, check_key=False)
+    return station_layout.user_loyalty(laid_out)
+
+
 def station_usage_shares(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """When each station is used: its shares by time band, season, holiday and tariff."""
     return demand.station_usage_shares(Study(spark, data_dir, **options).tagged_sessions())

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ampatlas.assertions import require_filled
-from ampatlas.operators import coverage, demand, priority, sessions, supply, territory, typology
+from ampatlas.operators import coverage, demand, priority, sessions, station_layout, supply, territory, typology
 from ampatlas.operators.joins import merge_one_to_one
 from ampatlas.operators.scope import exclude_districts
 from ampatlas.operators.spatial import nearest
@@ -109,6 +109,11 @@ class Study(Workspace):
     def clean_sessions(self) -> DataFrame:
         return sessions.clean_sessions(self.valid_sessions, self.settings)
 
+    @layer("station_sessions", "record_id", _SESSIONS, bucket_by=station_layout.BUCKET_KEY)
+    def station_sessions(self) -> DataFrame:
+        """The clean sessions, stored so that those of one station and ``salt`` lie together."""
+        return station_layout.salt_stations(self.clean_sessions, self.table("charge_sessions"))
+
     def sessions(self, *rescanned: str) -> DataFrame:
         """The clean sessions with calendar features.
 

@@ -1,8 +1,10 @@
-"""The monthly update, from delivered files to the stored pressure table."""
+"""The monthly updates, from delivered files to the stored pressure table and demand summaries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ampatlas.operators import demand, month_summaries
 from ampatlas.plans import ingest
+from ampatlas.plans.incremental import DemandSummaries, StationPartials
 from ampatlas.plans.loading import read_waiting
 from ampatlas.plans.study import Study
 from ampatlas.sources.deliveries import Delivery
@@ -24,8 +26,10 @@ class _UpdatedStudy(Study):
         return read_table(self.spark, self.output_dir, name) if is_copied else super().table(name)
 
     @property
-    def cleaned_records(self) -> DataFrame:
-        return ingest.cleaned_sessions(self.spark, self.output_dir).read()
+    def features(self) -> DataFrame:
+        cleaned, supply = ingest.cleaned_sessions(self.spark, self.output_dir), self.computed(Study.supply)
+        partials = StationPartials(cleaned, self.path("station_partials"), self.settings).refresh(supply)
+        return demand.station_features(demand.totals_of_partials(partials), supply, self.settings.pressure_cuts)
 
 
 def pressure_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -53,6 +57,7 @@ def update_study_from_deliveries(
     The deliveries are read from the two folders or, without them, from the file tables. The tables in ``data_dir``
     stay as they are; their copies in ``output_dir`` get the delivered months and stations. All months are then
     judged by the new registry, so the result equals a rebuild, and the same files may be applied any number of times.
+    After the first run, only the delivered months and the stations whose power changed are added up again.
     """
     original = Study(spark, data_dir, **settings)
     target = str(output_dir or original.output_dir)
@@ -70,7 +75,29 @@ def update_study_from_deliveries(
         updated.store(Study.located_assets)
 
     def keep_earlier_pressure() -> DataFrame:
-        return StoredTable(spark, f"{target}/station_pressure_before").replace(original.pressure)
+        table, origin = StoredTable(spark, f"{target}/station_pressure_before"), original.origin(Study.pressure)
+        return table.read() if table.tag() == origin else table.replace(original.pressure, tag=origin)
 
     before, *_ = original.side_by_side(keep_earlier_pressure, update_sessions, update_registry)
     return pressure_changes(before, updated.store(Study.pressure))
+
+
+def refresh_demand_summaries(
+    spark: SparkSession, data_dir: str, sessions_folder: str | None = None, **options
+) -> DataFrame:
+    """Apply a delivery to the stored monthly summaries, and give exact demand for every range of months from them.
+
+    The files are read from ``sessions_folder`` or, without it, from the file table. Only the months that they deliver
+    are summarised again. The tables in ``data_dir`` stay as they are.
+    """
+    study = Study(spark, data_dir, **options)
+    if sessions_folder is None:
+        delivery = read_waiting(study, "sessions")
+    else:
+        delivery = ingest.read_folder(spark, "sessions", sessions_folder)
+    return month_summaries.demand_by_range(DemandSummaries(study).refresh(delivery))
+
+
+def monthly_newcomers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How the network grows: each month's stations, connectors and users, and how many of them are there first."""
+    return month_summaries.newcomers_by_month(DemandSummaries(Study(spark, data_dir, **options)).refresh())

@@ -1,4 +1,4 @@
-"""The study's layers as named views, for ad-hoc SQL."""
+"""The study's layers as named views, and geometry functions beside them, for ad-hoc SQL."""
 
 import re
 from collections.abc import Callable, Iterable
@@ -7,8 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ampatlas.operators import coverage, demand, profiles, supply
+from ampatlas.operators.joins import spread
 from ampatlas.operators.scope import exclude_districts, filter_mainland
 from ampatlas.operators.spatial import topology
+from ampatlas.operators.spatial.sql_functions import FUNCTIONS, register_functions
 from ampatlas.plans.study import Study
 
 View = Callable[[Study], DataFrame]
@@ -45,8 +47,14 @@ CORE_VIEWS: dict[str, View] = {
     "station_demand": lambda study: demand.station_demand(study.sessions(), stored=False),
     "station_pressure": lambda study: study.pressure,
 }
+MAP_VIEWS: dict[str, View] = {
+    "stations": lambda study: study.computed(Study.supply).selectExpr("*", "(x, y) AS geom"),
+    "roads": lambda study: spread(study.roads, "road_id"),
+    "municipalities": lambda study: study.boundaries,
+}
 VIEWS: dict[str, View] = {
     **CORE_VIEWS,
+    **MAP_VIEWS,
     "boundaries": lambda study: study.boundaries,
     "valid_boundaries": _valid_boundaries,
     "located_assets": lambda study: study.located_assets,
@@ -57,6 +65,7 @@ VIEWS: dict[str, View] = {
     "municipal_supply": lambda study: study.municipal_supply,
     "unified_sessions": lambda study: study.unified_sessions,
     "valid_sessions": lambda study: study.valid_sessions,
+    "station_sessions": lambda study: study.station_sessions,
     "tagged_sessions": lambda study: study.tagged_sessions(),
     "station_usage_shares": lambda study: demand.station_usage_shares(study.tagged_sessions()),
     "station_tariff_energy": lambda study: demand.station_tariff_energy(study.clean_sessions),
@@ -86,6 +95,26 @@ DISTRICT_SUPPLY_AND_USE = """
     WHERE upper(s.district) = upper(:district)
     GROUP BY s.municipality_code, s.municipality"""
 
+# Spark's size estimates ignore that the roads are spread over cells, so the hint keeps it from broadcasting them.
+SUPPLY_BESIDE_ROADS = """
+    WITH beside AS (
+        SELECT /*+ MERGE(s) */ r.road_id, s.station_id, s.has_fast, s.total_kw,
+               min(st_distance_to_line(s.geom, c.segment)) AS distance_m
+        FROM roads r
+        JOIN LATERAL st_line_cells(r.geom, :metres + 1, 4 * :metres + 100) c
+        JOIN stations s ON st_cell(s.geom, 4 * :metres + 100) = c.cell AND st_near_line(s.geom, c.segment, :metres)
+        GROUP BY r.road_id, s.station_id, s.has_fast, s.total_kw
+    ), corridors AS (
+        SELECT road_id, count(*) AS stations, sum(has_fast) AS fast_stations, sum(total_kw) AS total_kw,
+               avg(distance_m) AS mean_distance_m
+        FROM beside GROUP BY road_id
+    ), measured AS (
+        SELECT road_id, road_number, category, st_length(geom) AS length_m FROM roads
+    )
+    SELECT m.road_id, road_number, category, length_m, coalesce(stations, 0) AS stations,
+           coalesce(fast_stations, 0) AS fast_stations, total_kw, mean_distance_m
+    FROM measured m LEFT JOIN corridors c ON c.road_id = m.road_id"""
+
 
 def register_views(study: Study, names: Iterable[str] = VIEWS) -> None:
     """Register layers as temporary views, replacing any of the same name.
@@ -98,9 +127,10 @@ def register_views(study: Study, names: Iterable[str] = VIEWS) -> None:
 
 
 def run_sql(study: Study, statement: str, **parameters) -> DataFrame:
-    """Run SQL with ``:named`` parameters, registering just the views that it mentions."""
+    """Run SQL with ``:named`` parameters, registering just the views and geometry functions that it mentions."""
     words = set(re.findall(r"\w+", statement.lower()))
     register_views(study, [name for name in VIEWS if name in words])
+    register_functions(study.spark, words.intersection(FUNCTIONS))
     return study.spark.sql(statement, args=parameters)
 
 
@@ -109,3 +139,10 @@ def district_sql_report(spark: SparkSession, data_dir: str, **options) -> DataFr
     study = Study(spark, data_dir, **options)
     register_views(study, CORE_VIEWS)
     return spark.sql(DISTRICT_SUPPLY_AND_USE, args={"district": study.settings.district})
+
+
+def road_corridor_sql_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Register the map views and geometry functions, and ask them what supply lies within ``corridor_m`` of a road."""
+    study = Study(spark, data_dir, **options)
+    study.side_by_side(partial(register_views, study, MAP_VIEWS), partial(register_functions, spark))
+    return spark.sql(SUPPLY_BESIDE_ROADS, args={"metres": float(study.settings.corridor_m)})

@@ -13,6 +13,7 @@ from ampatlas.schemas import SCHEMAS
 from ampatlas.session import side_by_side, small_table
 from ampatlas.settings import Settings
 from ampatlas.sources.tables import read_table, table_fingerprint
+from ampatlas.storage.buckets import BucketedTable
 from ampatlas.storage.scratch import scratch_path, stage
 from ampatlas.storage.store import StoredTable, export_csv, read_csv
 
@@ -25,7 +26,8 @@ class Layer:
 
     ``depends_on`` names all input tables and settings behind it, directly or through other layers.
     A ``reused`` layer is read several times, so it is written out even when it is not stored. The others stay
-    lazy, so that Spark prunes their columns and fuses them into the job that reads them.
+    lazy, so that Spark prunes their columns and fuses them into the job that reads them. A stored layer may be
+    partitioned by a ``month`` column, or hashed into buckets by the columns ``bucket_by``.
     """
 
     name: str
@@ -34,6 +36,7 @@ class Layer:
     build: Callable[..., DataFrame]
     reused: bool = False
     month: str | None = None
+    bucket_by: tuple[str, ...] = ()
 
     def __get__(self, workspace: "Workspace | None", owner=None):
         return self if workspace is None else workspace.layer(self)
@@ -118,6 +121,10 @@ class Workspace:
                 self._built[layer] = self._write(layer, layer.build(self), check_key or self._lasting)
             return self._built[layer]
 
+    def origin(self, layer: Layer) -> str:
+        """The state of all tables and settings that a layer is made from."""
+        return "; ".join(f"{name}={self._state_of(name)}" for name in layer.depends_on)
+
     def _once(self, key: Hashable, build: Callable):
         """The result of ``build``. Concurrent steps that ask for the same key wait for the first one."""
         with self._locks[key]:
@@ -126,6 +133,8 @@ class Workspace:
             return self._built[key]
 
     def _table_of(self, layer: Layer) -> StoredTable:
+        if layer.bucket_by:
+            return BucketedTable(self.spark, self.path(layer.name), layer.bucket_by)
         return StoredTable(self.spark, self.path(layer.name), layer.month)
 
     def _state_of(self, name: str) -> str:
@@ -135,8 +144,7 @@ class Workspace:
         return repr(tuple(value) if isinstance(value, list) else value)
 
     def _origin(self, layer: Layer) -> str | None:
-        """What a stored layer was made from."""
-        return "; ".join(f"{name}={self._state_of(name)}" for name in layer.depends_on) if self._lasting else None
+        return self.origin(layer) if self._lasting else None
 
     def _resume_or_build(self, layer: Layer) -> DataFrame:
         if self._lasting and self._table_of(layer).tag() == self._origin(layer):

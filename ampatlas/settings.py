@@ -24,6 +24,7 @@ class Settings:
     # Matching points to maps
     snap_tolerance_m: float = 5.0
     cover_radius_m: float = 20.0
+    corridor_m: float = 100.0
 
     # Pressure, spatial statistics and station types
     pressure_cuts: tuple[float, float, float] = (50.0, 200.0, 500.0)
@@ -42,7 +43,7 @@ class Settings:
             "alpha": 0 < self.alpha < 1,
             "priority_percentile": isinstance(self.priority_percentile, int) and 0 <= self.priority_percentile <= 100,
             **{name: not isinstance(getattr(self, name), str) for name in ("minute_operators", "excluded_districts")},
-            **{name: getattr(self, name) >= 0 for name in ("snap_tolerance_m", "cover_radius_m")},
+            **{name: getattr(self, name) >= 0 for name in ("snap_tolerance_m", "cover_radius_m", "corridor_m")},
             **{name: getattr(self, name) >= 1 for name in ("neighbours", "max_neighbours", "permutations", "clusters")},
         }
         if wrong := [f"{name}={getattr(self, name)!r}" for name, is_valid in valid.items() if not is_valid]:

@@ -6,19 +6,19 @@ Keeping the final record of a session is the same whatever the order or repetiti
 and replays cannot change the result.
 """
 
-from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ampatlas.functions.calendar import month_of
 from ampatlas.operators import sessions
 from ampatlas.operators.demand import station_months
+from ampatlas.operators.running_totals import RunningTotals
 from ampatlas.schemas import SCHEMAS
 from ampatlas.session import small_table
 from ampatlas.settings import DEFAULTS, Settings
-from ampatlas.storage.scratch import passing_scratch, stage, stage_observed
+from ampatlas.storage.scratch import passing_scratch, stage
 from ampatlas.storage.store import StoredTable
 from ampatlas.streaming import arrivals
 
@@ -30,6 +30,7 @@ _COUNTED_COLUMNS = (
     "record_id", "source_month", "id_session", "station_id", "connector_id", "start_time", "end_time",
     "party_id", "total_energy", "total_duration",
 )
+_MONTH_TOTALS = RunningTotals(("station_id", "start_month"), "sessions", ("energy_kwh",))
 
 
 def _record_table(spark: SparkSession, path: str, month: str) -> StoredTable:
@@ -37,26 +38,22 @@ def _record_table(spark: SparkSession, path: str, month: str) -> StoredTable:
     return StoredTable(spark, path, month, rows_per_file=ROWS_PER_FILE, sort_by=["start_time"])
 
 
-def _upsert(table: StoredTable, records: DataFrame) -> list[date]:
-    """Merge records that are within the limits into the table, and return the months that were touched."""
-    month, session = table.month, f"struct({', '.join(sessions.SESSION_KEY)}) AS session"
-    batch, seen = stage_observed(
-        sessions.dedup_sessions(records), months=f"collect_set(string({month}))",
-        first="string(min(start_time))", last="string(max(start_time))",
-    )
-    months = list(map(date.fromisoformat, seen["months"]))
+def _changes(table: StoredTable, records: DataFrame) -> DataFrame:
+    """Of records within the limits, those that win, with ``sign`` 1, and with -1 the stored ones that they beat."""
+    batch = stage(sessions.dedup_sessions(records).selectExpr("*", "1 AS sign"))
     if not table.exists():
-        table.replace(batch)
-    elif months:
-        period = f"start_time BETWEEN TIMESTAMP_NTZ'{seen['first']}' AND TIMESTAMP_NTZ'{seen['last']}'"
-        stored = table.read().where(F.col(month).isin(months)).where(period)
-        rivals = stored.selectExpr(session, "end_time AS rival_end", "record_id AS rival_id")
-        keyed = batch.selectExpr("*", session)
-        winners = keyed.join(rivals.join(keyed, "session", "left_semi"), "session", "left")
-        later = "end_time > rival_end OR (end_time = rival_end AND record_id < rival_id)"
-        winners = stage(winners.where(f"rival_id IS NULL OR {later}"))
-        table.merge(winners.select(*batch.columns), winners.selectExpr(month, "rival_id AS record_id").distinct())
-    return months
+        return batch
+    session, (in_months, in_period) = f"struct({', '.join(sessions.SESSION_KEY)}) AS session", table.vicinity(batch)
+    stored = table.read().where(in_months & in_period).selectExpr(*batch.columns[:-1], "-1 AS sign")
+    arrived, rivals = batch.selectExpr(session, "struct(*) AS own"), stored.selectExpr(session, "struct(*) AS rival")
+    pairs = arrived.join(rivals.join(arrived, "session", "left_semi"), "session", "left")
+    later = "own.end_time > rival.end_time OR (own.end_time = rival.end_time AND own.record_id < rival.record_id)"
+    return stage(pairs.where(f"rival IS NULL OR {later}").selectExpr("inline(array_compact(array(own, rival)))"))
+
+
+def _apply(table: StoredTable, changes: DataFrame, tag: str | None = None) -> None:
+    beaten = (f"if(sign < 0, {name}, NULL) AS {name}" for name in ("start_time", "record_id"))
+    table.merge(changes.where("sign > 0").drop("sign"), changes.selectExpr(table.month, *beaten).distinct(), tag)
 
 
 class SessionUpserts:
@@ -72,7 +69,7 @@ class SessionUpserts:
 
     def apply_batch(self, records: DataFrame, batch_id: int | None = None) -> None:
         with passing_scratch(records.sparkSession):
-            _upsert(self.records, sessions.filter_session_bounds(records, self._settings))
+            _apply(self.records, _changes(self.records, sessions.filter_session_bounds(records, self._settings)))
 
     def read(self) -> DataFrame:
         """The current sessions, with energy and duration repaired."""
@@ -84,31 +81,53 @@ class SessionUpserts:
 class StationMonths:
     """Each station's demand and pressure class per month under ``target``, against a fixed ``supply``.
 
-    All records of one session have the same start. The final records are therefore kept by start month, and
-    a touched month is added up afresh, which also takes back what a superseded record had contributed.
+    A batch adds its winning records to the stored totals and subtracts those they supersede, so its work follows its
+    own size and not that of the months it touches. A change must be added exactly once. It is therefore first stored
+    as a journal, under a new tag, and each of the two tables takes that tag on together with the change.
     """
 
     def __init__(self, supply: DataFrame, target: str, settings: Settings = DEFAULTS):
+        spark = supply.sparkSession
         self._checkpoint = f"{target}/_checkpoints/station_months"
         self._supply = supply
         self._settings = settings
-        self.records = _record_table(supply.sparkSession, f"{target}/station_month_records", "start_month")
-        self.months = StoredTable(supply.sparkSession, f"{target}/station_months", month="start_month")
+        self._journal = StoredTable(spark, f"{target}/station_month_changes")
+        self.records = _record_table(spark, f"{target}/station_month_records", "start_month")
+        self.months = StoredTable(
+            spark, f"{target}/station_months", "start_month", rows_per_file=ROWS_PER_FILE, sort_by=["station_id"]
+        )
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         return arrivals.start(records, self.apply_batch, self._checkpoint, every)
 
+    def _add_to_months(self, changes: DataFrame, tag: str) -> None:
+        unified = sessions.unify_sessions(changes.drop("start_month"), self._settings)
+        clean = sessions.valid_sessions(unified, self._supply).where(sessions.plausible_energy(self._settings))
+        parts = [stage(_MONTH_TOTALS.of_changes(clean))]
+        touched = parts[0].select(*_MONTH_TOTALS.keys)
+        if self.months.exists():
+            in_months, in_stations = self.months.vicinity(touched)
+            parts.append(self.months.read().where(in_months & in_stations).join(touched, touched.columns, "left_semi"))
+        rated = station_months(_MONTH_TOTALS.add_up(*parts), self._supply, self._settings.pressure_cuts)
+        self.months.merge(rated, touched, tag)
+
+    def _follow_journal(self) -> None:
+        tag = self._journal.tag()
+        if self.records.tag() != tag:
+            _apply(self.records, self._journal.read(), tag)
+        if self.months.tag() != tag:
+            self._add_to_months(self._journal.read(), tag)
+
     def apply_batch(self, records: DataFrame, batch_id: int | None = None) -> None:
         usable = sessions.filter_session_bounds(records, self._settings)
         dated = usable.selectExpr(*_COUNTED_COLUMNS, f"{month_of('start_time')} AS start_month")
         with passing_scratch(records.sparkSession):
-            touched = _upsert(self.records, dated)
-            final = self.records.read().where(F.col("start_month").isin(touched)).drop("start_month")
-            valid = sessions.valid_sessions(sessions.unify_sessions(final, self._settings), self._supply)
-            clean = valid.where(sessions.plausible_energy(self._settings))
-            self.months.replace_months(station_months(clean, self._supply, self._settings.pressure_cuts), touched)
+            self._follow_journal()
+            self._journal.replace(_changes(self.records, dated), tag=uuid4().hex)
+            self._follow_journal()
 
     def read(self) -> DataFrame:
         if not self.months.exists():
             self.apply_batch(small_table(self.months.spark, SCHEMAS["charge_sessions"]))
-        return self.months.read()
+        shown = ("sessions", "energy_kwh", "sessions_per_evse", "pressure_class")
+        return self.months.read().select(*_MONTH_TOTALS.keys, *shown)

@@ -130,7 +130,8 @@ def study_dir(spark, rough_dir, tmp_path_factory) -> str:
     """An output folder in which every layer of the rough tables is stored."""
     folder = str(tmp_path_factory.mktemp("study"))
     Study(spark, rough_dir, folder).side_by_side(
-        Study.context, Study.reduced_priorities, Study.road_lengths, Study.population_coverage, Study.session_calendar
+        Study.context, Study.reduced_priorities, Study.road_lengths, Study.population_coverage, Study.session_calendar,
+        Study.station_sessions,
     )
     return folder
 

@@ -4,13 +4,15 @@ import re
 
 import pytest
 
-from ampatlas.operators import profiles, sessions, territory
+from ampatlas.operators import profiles, sessions, station_layout, territory
 from ampatlas.operators.scope import study_window
 from ampatlas.operators.spatial import clipping, nearest
 from ampatlas.operators.spatial.containment import locate
 from ampatlas.operators.spatial.nearest_line import line_tree, nearest_line
 from ampatlas.plans import demand, views
 from ampatlas.plans.study import Study
+from ampatlas.storage.buckets import BucketedTable
+from tests.helpers import SqlTables, assert_same_rows
 
 
 @pytest.fixture
@@ -81,3 +83,25 @@ def test_sessions_are_filtered_before_they_are_written_out(spark, small_dir, stu
     job(spark, small_dir)
     (written,) = (table.rows for table in staged if "start_time" in table.columns)
     assert 0 < written < share * study.clean_sessions.count()
+
+
+def test_sessions_stored_by_station_are_added_up_without_being_shuffled(shuffling, study, small_dir, tmp_path, plan):
+    salted = station_layout.salt_stations(study.clean_sessions, study.table("charge_sessions"))
+    folder = tmp_path / "it's stored"
+    BucketedTable(study.spark, folder, station_layout.BUCKET_KEY).replace(salted)
+    stored, tables = BucketedTable(shuffling, folder, station_layout.BUCKET_KEY).read(), SqlTables(small_dir)
+    totals, loyalty = station_layout.station_totals(stored), station_layout.user_loyalty(stored)
+    for result in (totals, loyalty):
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan(result))
+        assert shuffled and not any(re.search("user_id|start_time|record_id", columns) for columns in shuffled)
+    assert_same_rows(totals, tables["stored_station_totals"])
+    assert_same_rows(loyalty, tables["station_user_loyalty"])
+
+
+def test_a_hub_is_dealt_over_several_salts_but_a_user_is_not(spark):
+    station, user = "if(id % 3 = 0, 'hub', string(id % 997)) AS station_id", "string(nullif(id % 50, 0)) AS user_id"
+    made_up = spark.range(30_000).selectExpr("id AS record_id", station, user)
+    salted = station_layout.salt_stations(made_up, made_up)
+    assert salted.groupBy(*station_layout.BUCKET_KEY).count().selectExpr("max(count)").first()[0] < 2500
+    visits = salted.dropna().select("station_id", "user_id", "salt").distinct()
+    assert visits.count() == visits.drop("salt").distinct().count()

@@ -117,7 +117,7 @@ def test_station_months_survive_a_crash_after_the_records_were_merged(spark, rou
         arrive(records, inbox, part)
     supply, stream = Study(spark, rough_dir, study_dir).supply, watch_table(spark, inbox, "charge_sessions", 1)
     broken = StationMonths(supply, tmp_path)
-    broken.months.replace_months = crash
+    broken.months.merge = crash
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         broken.start(stream).awaitTermination()
     table = StationMonths(supply, tmp_path)
