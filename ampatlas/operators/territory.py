@@ -7,8 +7,11 @@ from ampatlas.functions.geometry import distance
 from ampatlas.functions.projection import project_points, unproject_points
 from ampatlas.operators.joins import lookup_join, spread, total_bytes
 from ampatlas.operators.ranking import closest_per_group
+from ampatlas.operators.scope import filter_mainland
 from ampatlas.operators.spatial.containment import add_polygon, best_polygon, polygons_near
 from ampatlas.operators.spatial.nearest_line import LineTree, line_tree, nearest_line
+from ampatlas.operators.spatial.union import union_polygons
+from ampatlas.operators.summaries import aggregate
 from ampatlas.schemas import COVER_CLASSES
 from ampatlas.settings import DEFAULTS
 from ampatlas.storage.scratch import stage, stage_observed
@@ -25,6 +28,17 @@ def boundaries(municipalities: DataFrame) -> DataFrame:
     return municipalities.withColumnsRenamed(dict(zip(("dtmn", "municipio", "distrito"), PLACE)))
 
 
+def districts(municipalities: DataFrame) -> DataFrame:
+    """The union of each mainland district's municipalities. A district without ground has an empty ``geom``."""
+    members = filter_mainland(municipalities).dropna(subset=["district", "geom"])
+    grounds = union_polygons(members, "municipality_code", "district").hint("merge")
+    counted = aggregate(members, ["district"], municipalities="count(*)").join(grounds, "district", "left")
+    return counted.withColumn("geom", F.coalesce("geom", F.array())).fillna(0.0).selectExpr(
+        "district", "municipalities", "size(geom) AS polygons", "size(flatten(geom)) - size(geom) AS holes",
+        "area_m2", "perimeter_m", "geom",
+    )
+
+
 def road_network(roads: DataFrame) -> DataFrame:
     """The roads table under the column names used everywhere else."""
     names = {"categoria": "category", "estado": "road_state", "gestao": "road_operator", "n_vias": "lanes"}

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,22 +41,21 @@ class DemandSummaries:
     def _summarise_history(self) -> None:
         origin = self._study.origin(Study.clean_sessions)
         if derived.versions_held(self.months).get("history") != origin:
-            derived.start_over(self.months, self._summarise_records(self._study.cleaned_records), history=origin)
+            derived.start_over(self.months, self._summarise(self._study.table("charge_sessions")), history=origin)
 
-    def _summarise_records(self, cleaned: DataFrame) -> DataFrame:
+    def _summarise(self, records: DataFrame) -> DataFrame:
         settings, supply = self._study.settings, self._study.computed(Study.supply)
-        valid = sessions.valid_sessions(sessions.unify_sessions(cleaned, settings), supply)
-        ids = month_summaries.month_ids(sessions.clean_sessions(valid, settings))
-        return month_summaries.summarise_months(stage(ids), self._dictionary)
+        unified = sessions.unify_sessions(sessions.clean_months(records, settings), settings)
+        clean = sessions.clean_sessions(sessions.valid_sessions(unified, supply, records), settings)
+        return month_summaries.summarise_months(stage(month_summaries.month_ids(clean)), self._dictionary)
 
     def _summarise_delivered(self, months: list[date]) -> DataFrame:
-        return self._summarise_records(sessions.clean_months(_in_months(self._delivered, months), self._study.settings))
+        return self._summarise(_in_months(self._delivered, months))
 
     def refresh(self, delivery: Delivery | None = None) -> DataFrame:
         """Store a delivery, if one is given, summarise whatever is not summarised yet, and return all summaries."""
-        if delivery is not None:
-            ingest.store_session_months(delivery, self._folder)
-        self._summarise_history()
+        storing = [partial(ingest.store_session_months, delivery, self._folder)] if delivery else []
+        self._study.side_by_side(self._summarise_history, *storing)
         versions = {month: self._delivered.version(month) for month in self._delivered.months()}
         months = derived.catch_up(self.months, versions, self._summarise_delivered)
         log.info("summarised %d delivered months", len(months))
@@ -75,8 +75,9 @@ class StationPartials:
 
     def _partials(self, records: DataFrame, supply: DataFrame) -> DataFrame:
         judged = sessions.valid_sessions(sessions.unify_sessions(records, self._settings), supply, how="left")
-        known = sessions.calendar_features(sessions.normalize_ids(judged.where("station_id IS NOT NULL")))
-        return demand.station_partials(known, sessions.plausible_energy(self._settings))
+        # Only delivered records come with a start date, so it is derived anew for all.
+        known = sessions.normalize_ids(judged.where("station_id IS NOT NULL")).drop("start_date")
+        return demand.station_partials(sessions.calendar_features(known), sessions.plausible_energy(self._settings))
 
     def refresh(self, supply: DataFrame) -> DataFrame:
         """Add up again the months that were cleaned anew and the stations whose power changed; return all rows."""

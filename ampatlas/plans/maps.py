@@ -8,8 +8,6 @@ from ampatlas.operators import coverage, demand
 from ampatlas.operators.joins import spread
 from ampatlas.operators.scope import filter_mainland, only_district
 from ampatlas.operators.spatial import boundaries, topology
-from ampatlas.operators.spatial.union import union_polygons
-from ampatlas.operators.summaries import aggregate
 from ampatlas.operators.supply import CONNECTOR_ATTRIBUTES, distinct_assets
 from ampatlas.plans.study import Study
 from ampatlas.storage.geoparquet import GeoLayer
@@ -46,13 +44,7 @@ def district_outlines(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 def district_polygons(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each mainland district as one valid multipolygon, with its holes, area and perimeter."""
-    members = filter_mainland(Study(spark, data_dir, **options).boundaries).dropna(subset=["district", "geom"])
-    grounds = union_polygons(members, "municipality_code", "district").hint("merge")
-    districts = aggregate(members, ["district"], municipalities="count(*)").join(grounds, "district", "left")
-    return districts.selectExpr("* EXCEPT (geom)", "coalesce(geom, array()) AS geom").fillna(0.0).selectExpr(
-        "district", "municipalities", "size(geom) AS polygons", "size(flatten(geom)) - size(geom) AS holes",
-        "area_m2", "perimeter_m", "geom",
-    )
+    return Study(spark, data_dir, **options).districts
 
 
 def municipality_label_points(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -44,6 +44,10 @@ class Study(Workspace):
     def boundaries(self) -> DataFrame:
         return territory.boundaries(self.table("municipalities"))
 
+    @layer("district_polygons", "district", ("municipalities",))
+    def districts(self) -> DataFrame:
+        return territory.districts(self.boundaries)
+
     @property
     def roads(self) -> DataFrame:
         return territory.road_network(self.table("roads"))

@@ -57,6 +57,7 @@ VIEWS: dict[str, View] = {
     **MAP_VIEWS,
     "boundaries": lambda study: study.boundaries,
     "valid_boundaries": _valid_boundaries,
+    "districts": lambda study: study.districts,
     "located_assets": lambda study: study.located_assets,
     "mainland_assets": lambda study: filter_mainland(study.located_assets),
     "unique_stations": lambda study: supply.unique_stations(study.located_assets),

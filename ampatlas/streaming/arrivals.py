@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ampatlas.schemas import SCHEMAS
 from ampatlas.sources.session_files import with_month
-from ampatlas.sources.tables import named_files
+from ampatlas.sources.tables import ending_in, named_files
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -19,7 +19,7 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 def watch_session_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The CSV deliveries that appear in ``folder``, each with the ``yyyy-MM`` of its month in its name."""
-    options = {"pathGlobFilter": "*.csv", **_pace(files_per_batch)}
+    options = {"pathGlobFilter": ending_in("csv"), **_pace(files_per_batch)}
     return with_month(named_files(spark.readStream.load(str(folder), "binaryFile", _BINARY_FILE, **options)))
 
 
