@@ -89,13 +89,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in long passages that occur more than once, and a digest of the rest."""
-    return suffix_dedup.remove_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+    """How much of each document lies in repeats of 400 bytes, and a digest of the rest.
+
+    The last columns also take in the repeated passages that are shorter than that but have over 50 words: their
+    number, their bytes, and the ``text`` that is left without them.
+    """
+    covered = "aggregate({}, 0L, (total, span) -> total + span.end - span.start)".format
+    return suffix_dedup.remove_repeats_and_mark_passages(read_corpus_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
-        "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        f"{covered('removed_spans')} AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "bigint(size(passage_spans)) AS n_repeated_passages",
+        f"{covered('passage_spans')} AS repeated_passage_bytes",
+        "text_without_passages AS text",
     )
 
 

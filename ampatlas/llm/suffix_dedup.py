@@ -10,15 +10,16 @@ anchor. Neighbouring windows mostly share their anchor and travel together as on
 4. The repeated stretch of each piece is carried back to every place where the piece occurs.
 
 Steps 3 and 4 are one plan and share one shuffle of the texts. Nothing that grows with the corpus is broadcast.
+One search can serve several lengths: the shortest gives the anchors, and tied suffixes are sorted on to the next.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -41,8 +42,9 @@ BUCKET_SUFFIXES = 50_000
 MAX_ANCHOR_SUFFIXES = 500_000
 
 _PIECE_ID = ["anchor", "digest"]
-_PIECES = "pieces array<struct<anchor bigint, digest bigint, start int, windows int, periodic boolean>>"
-_STRETCHES = "anchor bigint, digest bigint, first bigint, last bigint"
+_PIECES = "pieces array<struct<anchor bigint, digest bigint, start int, windows int, size int, periodic boolean>>"
+_STRETCHES = "anchor bigint, digest bigint, length bigint, first bigint, last bigint"
+_SPANS = "array<struct<start bigint, end bigint>>"
 
 
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -54,8 +56,8 @@ def _anchors(data: np.ndarray, length: int) -> np.ndarray:
     return (least << 1 | (hashes[: len(least)] == least)).view(np.int64)
 
 
-def _cut_pieces(texts: pa.Array, length: int) -> list[pa.Array]:
-    """Cut each text into runs of at most ``length`` windows with the same anchor."""
+def _cut_pieces(texts: pa.Array, length: int, depth: int) -> list[pa.Array]:
+    """Cut each text into runs of at most ``length`` windows with the same anchor, each read on to ``depth`` bytes."""
     block = TextBlock.of(texts)
     marked = blocks.per_window(partial(_anchors, length=length), block.data, length)[block.whole_windows(length)]
     anchors, text_starts = marked >> 1, blocks.offsets_of(block.window_counts(length))
@@ -68,17 +70,19 @@ def _cut_pieces(texts: pa.Array, length: int) -> list[pa.Array]:
 
     owners = np.searchsorted(text_starts, firsts, "right") - 1
     starts, data = firsts - text_starts[owners], memoryview(block.data)
-    spans = zip((block.offsets[owners] + starts).tolist(), (windows + length - 1).tolist(), strict=True)
-    digests = np.fromiter((xxh3_64_intdigest(data[at : at + size]) for at, size in spans), np.uint64).view(np.int64)
+    sizes = np.minimum(windows + depth - 1, np.diff(block.offsets)[owners] - starts)
+    spans = zip((block.offsets[owners] + starts).tolist(), sizes.tolist(), windows.tolist(), strict=True)
+    digests = np.fromiter((xxh3_64_intdigest(data[at : at + size], seed) for at, size, seed in spans), np.uint64)
     pieces = pa.StructArray.from_arrays(
-        [anchors[firsts], digests, starts, windows, outlasted > 0], [*_PIECE_ID, "start", "windows", "periodic"]
+        [anchors[firsts], digests.view(np.int64), starts, windows, sizes, outlasted > 0],
+        [*_PIECE_ID, "start", "windows", "size", "periodic"],
     )
     return [blocks.nest(pieces, np.bincount(owners, minlength=len(block)))]
 
 
-def _candidates(docs: DataFrame, length: int) -> DataFrame:
+def _candidates(docs: DataFrame, length: int, depth: int) -> DataFrame:
     """Every occurrence of a piece that shares its anchor with another piece, or that may repeat itself."""
-    cut = blocks.block_columns(partial(_cut_pieces, length=length), _PIECES, utf8_bytes())["pieces"]
+    cut = blocks.block_columns(partial(_cut_pieces, length=length, depth=depth), _PIECES, utf8_bytes())["pieces"]
     keyed = docs.select(*row_key(), cut.alias("pieces"))
     pieces = stage(keyed.select(*ROW_KEY, F.inline_outer("pieces")).where("anchor IS NOT NULL"))
     uses = pieces.groupBy("anchor").agg(F.expr("sum(if(periodic, 2, 1)) AS uses"))
@@ -86,82 +90,96 @@ def _candidates(docs: DataFrame, length: int) -> DataFrame:
     return stage(lookup_join(pieces, shared, ["anchor"], ROW_KEY, "left_semi", lookup_bytes=math.inf))
 
 
-def _with_bytes(texts: DataFrame, distinct: DataFrame, length: int) -> DataFrame:
+def _with_bytes(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """Fetch the ``bytes`` of each distinct piece from the one text that was chosen for it."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (rows for batch in batches for rows in blocks.in_blocks(batch)):
             block, pieces = TextBlock.of(rows["text"]), pa.RecordBatch.from_struct_array(rows["wanted"].flatten())
             starts = np.repeat(block.offsets[:-1], rows["wanted"].value_lengths()) + pieces["start"].to_numpy()
-            ends, data = starts + pieces["windows"].to_numpy() + length - 1, block.data.tobytes()
+            ends, data = starts + pieces["size"].to_numpy(), block.data.tobytes()
             cut = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
-            yield pieces.drop_columns(["start"]).append_column("bytes", pa.array(cut, pa.binary()))
+            yield pieces.drop_columns(["start", "size"]).append_column("bytes", pa.array(cut, pa.binary()))
 
-    piece = F.struct(*_PIECE_ID, "copies", "windows", "start")
+    piece = F.struct(*_PIECE_ID, "copies", "windows", "start", "size")
     wanted = distinct.groupBy(*ROW_KEY).agg(F.collect_list(piece).alias("wanted"))
     found = texts.join(wanted.hint("merge"), ROW_KEY).select(utf8_bytes().alias("text"), "wanted")
     return found.mapInArrow(fetch, "anchor bigint, digest bigint, copies bigint, windows int, bytes binary")
 
 
-def _sort_bucket(pieces: pa.Table, length: int) -> pa.Table:
-    """The ``first`` and ``last`` repeated window of each piece that has one. They are too close to leave a gap."""
+def _sort_bucket(pieces: pa.Table, lengths: Sequence[int]) -> pa.Table:
+    """For each length, a piece's ``first`` and ``last`` repeated window, if any. They are too close to leave a gap."""
     pieces = pieces.sort_by("anchor")
     block, anchors = TextBlock.of(pieces["bytes"].combine_chunks()), pieces["anchor"].to_numpy()
-    windows = block.window_counts(length)
-    firsts, places = blocks.offsets_of(windows)[:-1], blocks.places_in_runs(windows)
-    by_anchor = np.repeat(firsts[np.searchsorted(anchors, anchors)], windows)
-    ranks = rank_suffixes(block.data, np.repeat(block.offsets[:-1], windows) + places, length, by_anchor)
-
-    repeated = np.bincount(ranks, np.repeat(pieces["copies"].to_numpy(), windows))[ranks] > 1
-    first = np.minimum.reduceat(np.where(repeated, places, length), firsts)
-    last = np.maximum.reduceat(np.where(repeated, places, -1), firsts)
-    return pa.table({"anchor": anchors, "digest": pieces["digest"], "first": first, "last": last}).filter(last >= 0)
-
-
-def _sorted_stretches(pieces: DataFrame, suffixes: int, length: int) -> DataFrame:
+    windows, copies = pieces["windows"].to_numpy(), pieces["copies"].to_numpy()
+    owners, places = np.repeat(np.arange(len(block)), windows), blocks.places_in_runs(windows)
+    ranks, sorted_bytes, stretches = np.searchsorted(anchors, anchors)[owners], 0, []
+    for length in lengths:
+        whole = places + length <= np.diff(block.offsets)[owners]
+        owners, places, ranks = owners[whole], places[whole], ranks[whole]
+        if len(owners):
+            ties, skipped = blocks.offsets_of(np.bincount(ranks))[ranks], min(sorted_bytes, length - 8)
+            ranks = rank_suffixes(block.data, block.offsets[owners] + places + skipped, length - skipped, ties)
+        repeated = np.bincount(ranks, copies[owners])[ranks] > 1
+        owners, places, ranks, sorted_bytes = owners[repeated], places[repeated], ranks[repeated], length
+        found, firsts, counts = np.unique(owners, return_index=True, return_counts=True)
+        ends = {"length": np.full(len(found), length), "first": places[firsts], "last": places[firsts + counts - 1]}
+        stretches.append(pa.table({name: pieces[name].take(found) for name in _PIECE_ID} | ends))
+    return pa.concat_tables(stretches)
+
+
+def _sorted_stretches(pieces: DataFrame, suffixes: int, lengths: Sequence[int]) -> DataFrame:
     buckets = max(math.ceil(suffixes / BUCKET_SUFFIXES), 1)
     dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets))).groupBy("bucket")
-    return dealt.applyInArrow(lambda bucket: _sort_bucket(bucket, length), _STRETCHES)
+    return dealt.applyInArrow(lambda bucket: _sort_bucket(bucket, lengths), _STRETCHES)
 
 
-def _counted_stretches(pieces: DataFrame, distinct: DataFrame, length: int) -> DataFrame:
+def _counted_stretches(pieces: DataFrame, distinct: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """The same for pieces whose anchor is too crowded for one task.
 
     Their windows are spread and counted by a 128-bit hash. Those that occur once name their piece, and all
     other windows are repeats, so a frequent window is never a join key.
     """
-    window = f"unhex(md5(substring(bytes, place + 1, {length})))"
-    windows = pieces.selectExpr("*", "explode(sequence(0L, windows - 1)) AS place").groupBy(F.expr(window))
-    counted = windows.agg(F.sum("copies").alias("copies"), *(F.min(name).alias(name) for name in [*_PIECE_ID, "place"]))
-    unique = counted.where("copies = 1").groupBy(*_PIECE_ID).agg(F.collect_list("place").alias("places"))
-    repeated = "array_except(sequence(0L, windows - 1), coalesce(places, array())) AS repeated"
-    stretches = distinct.join(unique, _PIECE_ID, "left").selectExpr(*_PIECE_ID, repeated).where("size(repeated) > 0")
-    return stretches.selectExpr(*_PIECE_ID, "array_min(repeated) AS first", "array_max(repeated) AS last")
 
+    def by_length(df: DataFrame) -> DataFrame:
+        fitting = df.withColumn("length", F.explode(F.lit(list(lengths)).cast("array<bigint>"))).where("length <= size")
+        return fitting.selectExpr("*", "sequence(0L, least(windows - 1, size - length)) AS places")
+
+    key, window = [*_PIECE_ID, "length"], F.expr("unhex(md5(substring(bytes, place + 1, length)))")
+    windows = by_length(pieces.withColumn("size", F.length("bytes"))).withColumn("place", F.explode("places"))
+    owner = (F.min(name).alias(name) for name in [*key, "place"])
+    counted = windows.groupBy(window).agg(F.sum("copies").alias("copies"), *owner)
+    unique = counted.where("copies = 1").groupBy(*key).agg(F.collect_list("place").alias("unique_places"))
+    repeated = "array_except(places, coalesce(unique_places, array())) AS repeated"
+    stretches = by_length(distinct).join(unique, key, "left").selectExpr(*key, repeated).where("size(repeated) > 0")
+    return stretches.selectExpr(*key, "array_min(repeated) AS first", "array_max(repeated) AS last")
 
-def _repeated_stretches(texts: DataFrame, candidates: DataFrame, length: int, max_anchor_suffixes: int) -> DataFrame:
-    chosen = F.min(F.struct(*ROW_KEY, "start", "windows")).alias("chosen")
+
+def _repeated_stretches(
+    texts: DataFrame, candidates: DataFrame, lengths: Sequence[int], max_anchor_suffixes: int
+) -> DataFrame:
+    chosen = F.min(F.struct(*ROW_KEY, "start", "windows", "size")).alias("chosen")
     distinct = candidates.groupBy(*_PIECE_ID).agg(F.count("*").alias("copies"), chosen)
     distinct, seen = stage_observed(distinct.select(*_PIECE_ID, "copies", "chosen.*"), suffixes="sum(windows)")
     loads = distinct.groupBy("anchor").agg(F.sum("windows").alias("load"))
     loads, crowding = stage_observed(loads.where(F.col("load") > max_anchor_suffixes))
     if not crowding["rows"]:
-        return _sorted_stretches(_with_bytes(texts, distinct, length), seen["suffixes"] or 0, length)
+        return _sorted_stretches(_with_bytes(texts, distinct), seen["suffixes"] or 0, lengths)
 
     loaded = lookup_join(distinct, loads, ["anchor"], ["digest"], "left", crowding["rows"] * row_bytes(loads))
     ordinary, crowded = loaded.where("load IS NULL"), loaded.where("load IS NOT NULL")
-    stretches = _sorted_stretches(_with_bytes(texts, ordinary, length), seen["suffixes"], length)
-    return stretches.unionByName(_counted_stretches(_with_bytes(texts, crowded, length), crowded, length))
+    stretches = _sorted_stretches(_with_bytes(texts, ordinary), seen["suffixes"], lengths)
+    return stretches.unionByName(_counted_stretches(_with_bytes(texts, crowded), crowded, lengths))
 
 
 def _maximal_spans(spans: DataFrame) -> DataFrame:
-    """Merge each document's overlapping or touching spans, and list them in order as ``removed_spans``."""
-    in_order = Window.partitionBy(*ROW_KEY).orderBy("start")
+    """Merge each document's overlapping or touching spans of one length, and list them in order as ``repeats``."""
+    in_order = Window.partitionBy(*ROW_KEY).orderBy("length", "start")
     # Spans come from pieces that follow each other, so a later start means a later end.
     opens = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True))
     numbered = spans.withColumn("opens", opens.cast("int")).withColumn("run", F.sum("opens").over(in_order))
-    runs = numbered.groupBy(*ROW_KEY, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return runs.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans"))
+    runs = numbered.groupBy(*ROW_KEY, "length", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return runs.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(F.struct("length", "start", "end"))).alias("repeats"))
 
 
 def _kept_parts(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
@@ -178,37 +196,58 @@ def _kept_text(texts: pa.Array, spans: pa.Array) -> list[list[str]]:
     return [["".join(part.decode(errors="ignore") for part in parts) for parts in _kept_parts(texts, spans)]]
 
 
-def _with_repeats(docs: DataFrame, length: int, max_anchor_suffixes: int) -> DataFrame:
-    """Add ``removed_spans``: the maximal runs of bytes that lie in repeated windows."""
-    if length < 8:
+def _long_spans(texts: pa.Array, spans: pa.Array, min_words: int, min_bytes: int) -> pa.Array:
+    def is_long(passage: bytes) -> bool:
+        return len(passage) >= min_bytes or len(passage.split()) >= min_words
+
+    found = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
+    return pa.array([[s for s in runs if is_long(text[s["start"] : s["end"]])] for text, runs in found], spans.type)
+
+
+def _search(docs: DataFrame, lengths: Sequence[int], max_anchor_suffixes: int = MAX_ANCHOR_SUFFIXES) -> DataFrame:
+    """Each input ``row`` with its ``repeats``: for each length, the maximal runs of bytes in repeated windows."""
+    lengths = sorted(set(lengths))
+    if lengths[0] < 8:
         raise ValueError("a repeat has at least 8 bytes")
-    candidates = _candidates(docs, length)
+    candidates = _candidates(docs, lengths[0], lengths[-1])
     texts = first_per_group(docs.select(*row_key(), "text").repartition(*ROW_KEY), ROW_KEY, ROW_KEY).drop("rank")
-    stretches = _repeated_stretches(texts, candidates, length, max_anchor_suffixes)
+    stretches = _repeated_stretches(texts, candidates, lengths, max_anchor_suffixes)
     spans = lookup_join(candidates, stretches, _PIECE_ID, ROW_KEY, lookup_bytes=math.inf)
-    spans = _maximal_spans(spans.selectExpr(*ROW_KEY, "start + first AS start", f"start + last + {length} AS end"))
+    spans = spans.selectExpr(*ROW_KEY, "length", "start + first AS start", "start + last + length AS end")
 
     others = docs.select(*row_key(), F.struct("*").withField("text", F.lit("")).alias("row"))
-    removed = F.coalesce("removed_spans", F.array())
-    row = F.col("row").withField("text", F.col("text")).withField("removed_spans", removed)
-    rows = texts.join(spans.hint("merge"), ROW_KEY, "left").join(others.hint("merge"), ROW_KEY)
-    return rows.select(row.alias("row")).select("row.*")
+    rows = texts.join(_maximal_spans(spans).hint("merge"), ROW_KEY, "left").join(others.hint("merge"), ROW_KEY)
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row"), "repeats")
+
+
+def _spans_of(length: int) -> Column:
+    return F.expr(f"coalesce(transform(filter(repeats, r -> r.length = {length}), r -> (r.start, r.end)), array())")
+
+
+def _rows_with(found: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    row = F.col("row")
+    for name, column in columns.items():
+        row = row.withField(name, column)
+    return found.select(row.alias("row")).select("row.*")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, max_anchor_suffixes: int = MAX_ANCHOR_SUFFIXES) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` bytes which also starts anywhere else in the corpus.
 
     Adds ``removed_spans``, the maximal removed runs as byte offsets ``start`` to ``end`` (exclusive),
-    ``kept_bytes``, and ``kept_text``, which also lacks the characters that a span cuts through.
+    ``kept_bytes``, and ``kept_text``, which also lacks the characters that a span cuts through. These replace any
+    columns of the same names.
 
     All occurrences go, also overlapping ones within one text, and no match reaches across two texts. A null text
     is empty, and a text shorter than ``length`` stays whole. Repeated rows are copies of each other, whether or
     not they have an id. An empty table stays empty. ``max_anchor_suffixes`` changes only the plan.
     """
-    inputs = utf8_bytes(), F.col("removed_spans")
-    return _with_repeats(docs, length, max_anchor_suffixes).withColumns(
-        blocks.block_columns(_kept_bytes, "kept_bytes binary", *inputs)
-        | blocks.block_columns(_kept_text, "kept_text string", *inputs)
+    inputs = utf8_bytes("row.text"), _spans_of(length)
+    return _rows_with(
+        _search(docs, [length], max_anchor_suffixes),
+        {"removed_spans": _spans_of(length)}
+        | blocks.block_columns(_kept_bytes, "kept_bytes binary", *inputs)
+        | blocks.block_columns(_kept_text, "kept_text string", *inputs),
     )
 
 
@@ -222,14 +261,34 @@ def remove_long_passages(
     Adds ``removed_spans`` and ``kept_text``, and treats odd rows, as ``remove_repeats`` does.
     """
 
-    def is_long(passage: bytes) -> bool:
-        return len(passage) >= min_bytes or len(passage.split()) >= min_words
-
     def cut(texts: pa.Array, spans: pa.Array) -> list:
-        found = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
-        long = [[run for run in runs if is_long(text[run["start"] : run["end"]])] for text, runs in found]
-        return [long, *_kept_text(texts, pa.array(long, spans.type))]
+        long = _long_spans(texts, spans, min_words, min_bytes)
+        return [long, *_kept_text(texts, long)]
+
+    inputs = utf8_bytes("row.text"), _spans_of(length)
+    columns = blocks.block_columns(cut, f"removed_spans {_SPANS}, kept_text string", *inputs)
+    return _rows_with(_search(docs, [length]), columns)
+
+
+def remove_repeats_and_mark_passages(
+    docs: DataFrame,
+    length: int = LENGTH,
+    min_words: int = PASSAGE_WORDS,
+    passage_match_bytes: int = PASSAGE_MATCH_BYTES,
+    max_anchor_suffixes: int = MAX_ANCHOR_SUFFIXES,
+) -> DataFrame:
+    """Both of the above from one suffix array, to see what a limit in bytes leaves behind.
+
+    Adds ``removed_spans`` and ``kept_bytes``, and treats odd rows, as ``remove_repeats`` does. ``passage_spans`` are
+    what ``remove_long_passages`` would take, and ``text_without_passages`` is what it would leave.
+    """
+
+    def cut(texts: pa.Array, repeats: pa.Array, shorter: pa.Array) -> list:
+        passages = _long_spans(texts, shorter, min_words, length)
+        return [*_kept_bytes(texts, repeats), passages, *_kept_text(texts, passages)]
 
-    schema = "removed_spans array<struct<start bigint, end bigint>>, kept_text string"
-    columns = blocks.block_columns(cut, schema, utf8_bytes(), F.col("removed_spans"))
-    return _with_repeats(docs, length, MAX_ANCHOR_SUFFIXES).withColumns(columns)
+    inputs = utf8_bytes("row.text"), _spans_of(length), _spans_of(passage_match_bytes)
+    schema = f"kept_bytes binary, passage_spans {_SPANS}, text_without_passages string"
+    columns = blocks.block_columns(cut, schema, *inputs)
+    found = _search(docs, [length, passage_match_bytes], max_anchor_suffixes)
+    return _rows_with(found, {"removed_spans": _spans_of(length)} | columns)

@@ -32,6 +32,24 @@ def plain_removal(texts: list[str], length: int) -> list[tuple[list[dict], bytes
     return results
 
 
+def plain_passages(texts: list[str], length: int, min_words: int, min_bytes: int) -> list[list[dict]]:
+    def is_long(passage: bytes) -> bool:
+        return len(passage) >= min_bytes or len(passage.split()) >= min_words
+
+    found = zip(texts, plain_removal(texts, length), strict=True)
+    return [[s for s in spans if is_long(text.encode()[s["start"] : s["end"]])] for text, (spans, _) in found]
+
+
+def patchwork(seed: int) -> list[str]:
+    draw, source = random.Random(seed), prose(2, 150, "south")
+
+    def patch() -> str:
+        start = draw.randrange(len(source))
+        return source[start : start + draw.randint(1, 110)] + "".join(draw.choices("xy", k=draw.randint(0, 30)))
+
+    return ["".join(patch() for _ in range(draw.randint(0, 4))) for _ in range(60)]
+
+
 def assert_plain_removal(spark, texts: list[str], length: int, **options):
     found = by_key(suffix_dedup.remove_repeats(documents(spark, texts), length, **options), "doc_id")
     for number, expected in enumerate(plain_removal(texts, length)):
@@ -72,14 +90,16 @@ def test_repeats_at_the_edge_of_the_length(any_session):
 
 @pytest.mark.parametrize("length, max_anchor_suffixes", [(9, 10**6), (50, 10**6), (50, 60)])
 def test_random_patchwork(shuffling, length, max_anchor_suffixes):
-    draw, source = random.Random(length), prose(2, 150, "south")
+    assert_plain_removal(shuffling, patchwork(length), length, max_anchor_suffixes=max_anchor_suffixes)
 
-    def patch() -> str:
-        start = draw.randrange(len(source))
-        return source[start : start + draw.randint(1, 110)] + "".join(draw.choices("xy", k=draw.randint(0, 30)))
 
-    texts = ["".join(patch() for _ in range(draw.randint(0, 4))) for _ in range(60)]
-    assert_plain_removal(shuffling, texts, length, max_anchor_suffixes=max_anchor_suffixes)
+@pytest.mark.parametrize("max_anchor_suffixes", [10**6, 40])
+def test_one_search_serves_two_lengths(shuffling, max_anchor_suffixes):
+    texts = [*patchwork(1), "ab" * 20, "cd" * 100]
+    marked = suffix_dedup.remove_repeats_and_mark_passages(documents(shuffling, texts), 60, 7, 24, max_anchor_suffixes)
+    rows = rows_of(marked.orderBy("doc_id"))
+    assert [(row["removed_spans"], row["kept_bytes"]) for row in rows] == plain_removal(texts, 60)
+    assert [row["passage_spans"] for row in rows] == plain_passages(texts, 24, 7, 60)
 
 
 def test_characters_that_a_span_cuts_leave_the_text_and_rows_without_id_are_copies(spark):
@@ -102,7 +122,11 @@ def test_repeated_passages(spark, small_dir):
     found = by_key(queries.repeated_passages(spark, small_dir), "doc_id")
     for (number, text), (spans, kept) in zip(texts.items(), plain_removal(list(texts.values()), 400), strict=True):
         size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
-        assert list(found[number].values()) == [number, size, size - len(kept), len(spans), digest]
+        assert list(found[number].values())[:5] == [number, size, size - len(kept), len(spans), digest]
+    for number, spans in zip(texts, plain_passages(list(texts.values()), 200, 51, 400), strict=True):
+        data = texts[number].encode()
+        left = bytes(byte for at, byte in enumerate(data) if not any(s["start"] <= at < s["end"] for s in spans))
+        assert list(found[number].values())[5:] == [len(spans), len(data) - len(left), left.decode(errors="ignore")]
 
 
 def test_a_passage_is_long_by_its_words_or_by_its_bytes(spark):
