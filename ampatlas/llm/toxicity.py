@@ -6,7 +6,7 @@ works out which sentences are to blame, and the same scores then point to the of
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,15 @@ from ampatlas.operators.joins import lookup_join, row_bytes
 from ampatlas.storage.scratch import stage, stage_observed
 
 MAX_EXAMPLES = 50_000
-MAX_FEATURES = 2_000
+MAX_FEATURES = 2**20
 MAX_OCCURRENCES = 3_000_000
 THRESHOLD = 0.5
 
 _STEM_BYTES = (4, 6)
+# A run of more letter bytes, or of letters from this UTF-8 lead byte on, may be many words in a script without spaces.
+_WORD_BYTES = 16
+_UNSPACED_LEAD = 0xE0
+_GUARD_BITS = 22
 # The ideographic full stop, and the full-width exclamation and question marks.
 _WIDE_STOPS = [int.from_bytes(stop.encode(), "little") for stop in "。！？"]
 
@@ -47,11 +51,34 @@ _MAX_LEAK = 0.25
 _STEPS = 300
 
 
+@dataclass(frozen=True)
+class FeatureTable:
+    """Any number of chosen features in bounded space.
+
+    A feature's hash modulo ``size`` is its slot, and the features of a slot share a weight. The hash's top bits must
+    also be among the ``guards``, which keeps harmless words from falling into a toxic slot by chance.
+    """
+
+    size: int
+    slots: np.ndarray
+    guards: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.slots)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are chosen features, and the place of each one's slot."""
+        places = pc.index_in(hashes % self.size, pa.array(self.slots, pa.int64())).fill_null(-1).to_numpy()
+        found = np.flatnonzero(places >= 0)
+        found = found[np.isin(hashes[found] >> 64 - _GUARD_BITS, self.guards)]
+        return found, places[found]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The weights of the ``features`` that matter, and the ``leak``: the hazard that no sentence accounts for."""
 
-    features: np.ndarray
+    features: FeatureTable
     weights: np.ndarray
     leak: float
 
@@ -76,31 +103,53 @@ def split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return sentences, np.diff(np.searchsorted(offsets, block.offsets))
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every word: its hash, the number of its text, its first eight bytes and its size."""
-    block = blocks.lower_case_words(texts)
-    starts, ends = (np.flatnonzero(np.diff(block.data == blocks.SPACE)) + 1).reshape(-1, 2).T
-    sizes, words = (ends - starts).astype(np.uint64), blocks.eight_bytes(block.data)
-    owners = np.repeat(np.arange(len(block)), np.diff(np.searchsorted(starts, block.offsets)))
-    unused = 8 * (8 - np.minimum(sizes, 8))
-    heads, tails = words[starts], words[np.maximum(ends - 8, starts)]
-    return blocks.scramble(blocks.scramble(heads << unused) + sizes) ^ tails << unused, owners, heads, sizes
+class _Words:
+    """The runs of letters in some texts, and the ``owners``: the number of each one's text."""
+
+    def __init__(self, texts: pa.Array):
+        block = blocks.lower_case_words(texts)
+        self._data, self._eights = block.data, blocks.eight_bytes(block.data)
+        self._starts, ends = (np.flatnonzero(np.diff(block.data == blocks.SPACE)) + 1).reshape(-1, 2).T
+        self._sizes = ends - self._starts
+        self.owners = np.repeat(np.arange(len(block)), np.diff(np.searchsorted(self._starts, block.offsets)))
+
+    def hashes(self) -> np.ndarray:
+        """A hash of all bytes of each word. The first and the last eight are the whole of most."""
+        starts, sizes = self._starts, self._sizes.astype(np.uint64)
+        unused = 8 * (8 - np.minimum(sizes, 8))
+        heads, tails = self._eights[starts], self._eights[starts + np.maximum(self._sizes - 8, 0)]
+        hashes = blocks.scramble(blocks.scramble(heads << unused) + sizes) ^ tails << unused
+        long = np.flatnonzero(sizes > 16)
+        places = blocks.places_in_runs(windows := self._sizes[long] - 8)
+        middles = blocks.scramble(self._eights[np.repeat(starts[long], windows) + places]) + places.astype(np.uint64)
+        hashes[long] += blocks.sum_runs(blocks.scramble(middles), windows, np.uint64)
+        return hashes
+
+    def stems(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The first bytes of each word with their owners and, in an unspaced run, those from every letter on."""
+        unspaced = self._sizes > _WORD_BYTES
+        unspaced[np.searchsorted(self._starts, np.flatnonzero(self._data >= _UNSPACED_LEAD), "right") - 1] = True
+        word = np.repeat(np.flatnonzero(unspaced), self._sizes[unspaced] - 1)
+        inner = self._starts[word] + blocks.places_in_runs(self._sizes[unspaced] - 1) + 1
+        begins_letter = self._data[inner] & 0xC0 != 0x80
+        word, inner = word[begins_letter], inner[begins_letter]
+        heads, owners = self._eights[np.append(self._starts, inner)], np.append(self.owners, self.owners[word])
+        left = np.append(self._sizes, self._starts[word] + self._sizes[word] - inner)
+        return ((heads[left >= stem] & 256**stem - 1, owners[left >= stem]) for stem in _STEM_BYTES)
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and of their first bytes, and the number of the text that each comes from."""
-    words, owners, heads, sizes = _words(texts)
-    hashes = [words, *(heads[sizes >= stem] & 256**stem - 1 for stem in _STEM_BYTES)]
-    sources = [owners, *(owners[sizes >= stem] for stem in _STEM_BYTES)]
-    return np.concatenate(hashes).view(np.int64), np.concatenate(sources)
+    """The hashes of all words and stems, and the number of the text that each comes from."""
+    words = _Words(texts)
+    hashes, owners = map(np.concatenate, zip((words.hashes(), words.owners), *words.stems(), strict=True))
+    return blocks.scramble(hashes).view(np.int64), owners
 
 
-def _occurrences(sentences: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(sentences: pa.Array, features: FeatureTable) -> tuple[np.ndarray, np.ndarray]:
     """The number of the sentence and of the feature for each occurrence of one, in the order of the sentences."""
     hashes, sentence = _features(sentences)
-    feature = pc.index_in(hashes, pa.array(features, pa.int64())).fill_null(-1).to_numpy()
-    stride = max(len(features), 1)
-    return np.divmod(np.sort(sentence[feature >= 0] * stride + feature[feature >= 0]), stride)
+    (found, feature), stride = features.find(hashes), max(len(features), 1)
+    return np.divmod(np.sort(sentence[found] * stride + feature), stride)
 
 
 def _hazards(evidence: np.ndarray) -> np.ndarray:
@@ -110,7 +159,8 @@ def _hazards(evidence: np.ndarray) -> np.ndarray:
 
 def _sketches(texts: pa.Array) -> list[pa.Array]:
     """For each text, its least shingle under each hash. Towards the end of a text the shingles get shorter."""
-    words, owners, _, _ = _words(texts)
+    found = _Words(texts)
+    words, owners = found.hashes(), found.owners
     shingles = words.copy()
     for ahead in range(1, _SHINGLE_WORDS):
         shingles = blocks.scramble(shingles)
@@ -144,19 +194,20 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 yield counts.append_column("toxic", pa.repeat(toxic, len(counts)))
 
 
-def _screen(examples: DataFrame, toxic_share: float, max_features: int) -> np.ndarray:
-    """The features whose documents are toxic most clearly more often than ``toxic_share``."""
+def _screen(examples: DataFrame, toxic_share: float, max_features: int) -> FeatureTable:
+    """All features whose documents are clearly more often toxic than ``toxic_share``."""
     counts = examples.mapInArrow(_count_documents, "key bigint, count bigint, toxic boolean")
     counts = counts.groupBy("key").agg(F.expr("sum(if(toxic, count, 0)) AS hits"), F.expr("sum(count) AS seen"))
     hits, seen = F.col("hits"), F.col("seen")
     leaning = (hits - toxic_share * seen) / F.sqrt(seen * toxic_share * (1 - toxic_share))
     lifted = hits / toxic_share >= _MIN_LIFT * (seen - hits) / (1 - toxic_share)
     telling = counts.where((hits > 1) & (leaning >= _MIN_LEANING) & lifted)
-    best = telling.orderBy(leaning.desc(), "key").take(max_features)
-    return np.array([row.key for row in best], np.int64)
+    both = F.array(F.pmod("key", F.lit(max_features)), F.shiftright("key", 64 - _GUARD_BITS))
+    parts, values = map(np.asarray, telling.select(F.posexplode(both)).distinct().toArrow().columns)
+    return FeatureTable(max_features, np.sort(values[parts == 0]), values[parts == 1])
 
 
-def _gather_bags(examples: DataFrame, features: np.ndarray, max_occurrences: int) -> pa.Table:
+def _gather_bags(examples: DataFrame, features: FeatureTable, max_occurrences: int) -> pa.Table:
     """For each example, its label, its number of ``sentences``, and which ``sentence`` holds which ``feature``."""
 
     def describe(texts: pa.Array) -> list:
@@ -212,8 +263,8 @@ def fit_toxicity(
     """Learn from the documents for which ``labels`` has a non-null ``toxic``; of several labels, 1 wins.
 
     The fit uses a bounded sample, drawn by a hash of ``doc_id``: at most ``max_examples`` documents, among which
-    copies and near copies count once. Spark picks the ``max_features`` most telling features from their whole
-    texts. The fit receives only where those occur, and of only as many documents as give about
+    copies and near copies count once. Spark finds all telling features in their whole texts and hashes them to at most
+    ``max_features`` weights. The fit receives only where those occur, and of only as many documents as give about
     ``max_occurrences``. Without examples of both kinds nothing can be learned, and the model finds nothing toxic.
     """
     labelled = labels.where("toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -226,12 +277,12 @@ def fit_toxicity(
 
     originals, seen = stage_observed(_originals(examples), toxic="count_if(toxic)")
     if not 0 < seen["toxic"] < seen["rows"]:
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
+        return ToxicityModel(FeatureTable(max_features, *np.empty((2, 0), np.int64)), np.empty(0), 0.0)
 
     examples = lookup_join(examples, originals.select("draw"), ["draw"], ["text"], "left_semi", sample_bytes)
     features = _screen(examples.select("text", "toxic"), seen["toxic"] / seen["rows"], max_features)
     weights, leak = _fit_noisy_or(_gather_bags(examples, features, max_occurrences), len(features))
-    return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
+    return ToxicityModel(replace(features, slots=features.slots[weights > 0]), weights[weights > 0], leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -239,7 +290,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     The offending sentences of a toxic document are those that reach the threshold alone or, failing that, its
     worst. A null or empty text has no sentence and scores only the model's leak. Repeated rows stay repeated,
-    and an empty table stays empty.
+    and an empty table stays empty. Columns that bear one of the three names are replaced.
     """
 
     def score(texts: pa.Array) -> list:

@@ -58,6 +58,19 @@ def test_sentence_scores_combine_by_noisy_or(spark, model):
     assert 0.01 < together < 0.99 and together == pytest.approx(first * second**2)
 
 
+def test_an_insult_in_the_middle_of_unspaced_text_is_learned_and_located(spark):
+    def clause(seed: int, middle: str = "") -> str:
+        signs = [chr(0x4E00 + code) for code in random.Random(seed).choices(range(300), k=20)]
+        return "".join([*signs[:10], middle, *signs[10:], "。"])
+
+    texts = [clause(-n) + clause(n, "朋友" if n % 5 else "蠢蛋") + clause(1000 + n) for n in range(1, 241)]
+    labels = frame(spark, "doc_id long, toxic int", [(n - 1, int(n % 5 == 0)) for n in range(1, 201)])
+    docs = documents(spark, texts)
+    unseen = toxicity.score_toxicity(docs.where("doc_id >= 200"), toxicity.fit_toxicity(docs, labels))
+    quoted = {row.doc_id + 1: [sentence.text for sentence in row.offending_sentences] for row in unseen.collect()}
+    assert quoted == {n: [] if n % 5 else [clause(n, "蠢蛋")] for n in range(201, 241)}
+
+
 def test_the_sample_bounds_are_kept(training, monkeypatch):
     fitted, fit = [], toxicity._fit_noisy_or
     monkeypatch.setattr(toxicity, "_fit_noisy_or", lambda bags, count: fitted.append((bags, count)) or fit(bags, count))
