@@ -2,22 +2,29 @@
 
 Tokens and pairs of tokens are hashed into a fixed number of buckets. One multinomial over the buckets is counted
 from trusted documents and one from the whole corpus. A document's score is the mean, over its n-grams, of the
-log ratio of the two: about zero or above for text like the trusted, and far below for junk.
+log ratio of the two: about zero or above for text like the trusted, and lower for junk. How much lower depends on how
+much junk the corpus holds, so the threshold is taken from trusted documents that the counts have not seen.
 """
 
 import json
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ampatlas.llm.corpus import WORD, mark_trusted, whole_row
+from ampatlas.llm.corpus import WORD, held_out, mark_trusted, whole_row
+from ampatlas.operators.stats.quantiles import exact_quantiles
+from ampatlas.storage.scratch import stage
 
 BUCKETS = 2**14
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+
+# The threshold where there are fewer held-out texts than this to take it from.
 MIN_SCORE = -0.25
+MIN_HELD_OUT = 20
 
 # The corpus lends the trusted multinomial this many n-grams per bucket, so that scant evidence rejects nothing.
 _PRIOR_PER_BUCKET = 1
@@ -101,6 +108,33 @@ def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
     return _let(_token_buckets(text, len(log_ratios)), mean)
 
 
+class QualityModel(NamedTuple):
+    """The log ratio of each bucket, and the least score of a document that is kept."""
+
+    log_ratios: list[float]
+    min_score: float
+
+
+def fit_quality_model(
+    docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, min_words: int = MIN_WORDS
+) -> QualityModel:
+    """``fit_log_ratios`` on four fifths of the ``trusted`` documents, and a threshold from the last fifth.
+
+    The threshold lies twice as far below the median of the held-out scores as their exact first percentile does.
+    Texts under ``min_words`` are left out, and copies count once. With fewer than ``MIN_HELD_OUT`` such texts,
+    all trusted documents are learned from and the threshold is ``MIN_SCORE``.
+    """
+    log_ratios = fit_log_ratios(docs, trusted.where(~held_out()), buckets)
+    unseen = mark_trusted(docs.select("doc_id", "text").where(held_out()), trusted.where(held_out())).where("trusted")
+    score = F.when(F.regexp_count("text", F.lit(WORD)) >= min_words, _mean_log_ratio(F.col("text"), log_ratios))
+    scores = stage(unseen.select(F.xxhash64("text").alias("content"), score.alias("score")).distinct())
+    quantiles = exact_quantiles(scores, [], {"low": ("score", 0.01), "median": ("score", 0.5)}, ["count(score) AS n"])
+    low, median, count = quantiles.select("low", "median", "n").first()
+    if count < MIN_HELD_OUT:
+        return QualityModel(fit_log_ratios(docs, trusted, buckets), MIN_SCORE)
+    return QualityModel(log_ratios, 2 * low - median)
+
+
 def _sorted_windows(words: Column, low_bits: Column) -> Column:
     """Each window as one number: its hash, with the complement of its place in the ``low_bits``."""
 
@@ -176,7 +210,7 @@ def apply_quality_rules(
 
     ``base_failed`` marks a text that is too short or too repetitive. Any other is kept from ``min_score`` on.
     A null text is empty: its counts are 0, its score is null, and it is not kept. Repeated rows stay repeated,
-    and an empty table stays empty.
+    and an empty table stays empty. Columns that bear one of the added names are replaced.
     """
     text = F.coalesce("text", F.lit(""))
     measures = F.struct(text_statistics(text).alias("counts"), _mean_log_ratio(text, log_ratios).alias("score"))

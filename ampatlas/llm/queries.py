@@ -122,8 +122,8 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and repetition counts, and whether it passes the quality rules."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    log_ratios = quality_rules.fit_log_ratios(docs, _trusted(spark, data_dir))
-    return quality_rules.apply_quality_rules(docs.select("doc_id", "text"), log_ratios).drop("text")
+    ratios, threshold = quality_rules.fit_quality_model(docs, _trusted(spark, data_dir))
+    return quality_rules.apply_quality_rules(docs.select("doc_id", "text"), ratios, min_score=threshold).drop("text")
 
 
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:

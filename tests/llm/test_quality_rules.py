@@ -58,6 +58,17 @@ def test_limits_and_junk(any_session):
     assert [number for number, row in sorted(found.items()) if row["base_failed"]] == [240, 243]
 
 
+@pytest.mark.parametrize("junk", [2, 100, 400])
+def test_junk_is_rejected_however_rare_or_common_it_is(spark, junk):
+    # The junk is made up for the test: prose with signs stuck to its words.
+    texts = [prose(seed, 150).replace(" ", "%% " if seed < junk else " ") for seed in range(1000)]
+    docs = documents(spark, texts)
+    ratios, threshold = quality_rules.fit_quality_model(docs, docs.where("doc_id >= 500"))
+    verdicts = quality_rules.apply_quality_rules(docs, ratios, min_score=threshold)
+    assert threshold != quality_rules.MIN_SCORE
+    assert sorted(row.doc_id for row in verdicts.where("NOT kept").collect()) == list(range(junk))
+
+
 def test_rule_verdicts(spark, small_dir):
     docs, verdicts = read_corpus_table(spark, small_dir, "documents"), queries.rule_verdicts(spark, small_dir)
     expected = stated_statistics(docs)
