@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from collections.abc import Mapping
 from html import unescape
+from operator import add, sub
 from typing import NamedTuple
 from zlib import crc32
 
@@ -31,6 +33,14 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related replies search share sidebar social sponsor sponsored subscribe widget""".split()
 )
 _COMMENT_WORDS = frozenset(["comment", "comments", "replies"])
+# A name marks furniture only if its other words merely place it: ``ad-slot`` does, ``share-price`` does not.
+_PLACING_WORDS = frozenset(
+    """area articles bar block body bottom box btn button buttons col column container entry form global icons inner
+    item items left link links list main media mobile outer page panel post posts primary reader right secondary
+    section site slot text thread top unit user wrap wrapper""".split()
+)
+# Furniture of these kinds may be a mere frame around the whole page.
+_FRAME_WORDS = frozenset("footer form header menu nav navbar navigation sidebar widget".split())
 # A class such as ``has-sidebar`` or ``tag-social`` describes the content and does not name furniture.
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with".split())
 
@@ -59,8 +69,16 @@ class _Element(NamedTuple):
     layout: int
 
 
-def _declared(tag: str, values: dict[str, str], outer_zone: int, in_code: bool) -> tuple[int, bool]:
-    """The zone that an element with these attribute ``values`` opens, and whether it is hidden."""
+class _Amount(NamedTuple):
+    """The characters outside links and comments, those in links, and the top headings, of a part of a page."""
+
+    chars: int
+    link_chars: int
+    titles: int
+
+
+def _declared(tag: str, values: dict[str, str], outer_zone: int, in_code: bool) -> tuple[int, bool, bool]:
+    """The zone that an element with these attribute ``values`` opens, whether it is hidden, and whether a frame."""
     words, hidden, in_article = {tag} & _FURNITURE_TAGS, False, outer_zone in (ARTICLE, _ENCLOSED)
     if values:
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
@@ -68,17 +86,18 @@ def _declared(tag: str, values: dict[str, str], outer_zone: int, in_code: bool)
         # Ids within an article are made from its headings, and classes within code from its syntax.
         telling = ["role"] + ["class"] * (not in_code) + ["id"] * (not in_article or tag in ("div", "section"))
         for name in " ".join(values.get(attribute, "") for attribute in telling).split():
-            parts = re.split("[^a-z]+", name)
-            if parts[0] not in _DESCRIPTIVE_WORDS:
-                words |= _FURNITURE_WORDS.intersection(parts)
+            if (parts := set(re.findall("[a-z]+", name.removesuffix("-content"))) - _PLACING_WORDS) <= _FURNITURE_WORDS:
+                words |= parts
     if tag in ("html", "body", "main"):
-        return MAIN if tag == "main" else UNMARKED, hidden
+        return MAIN if tag == "main" else UNMARKED, hidden, False
     if outer_zone == _COMMENTS or words & _COMMENT_WORDS:
-        return _COMMENTS, hidden
+        return _COMMENTS, hidden, False
     if tag == "article":
-        return _ENCLOSED if words or outer_zone <= FURNITURE else ARTICLE, hidden
+        return _ENCLOSED if words or outer_zone <= FURNITURE else ARTICLE, hidden, False
     # The header of an article holds its title.
-    return FURNITURE if words - ({"header"} if in_article else set()) else outer_zone, hidden
+    words -= {"header"} if in_article else set()
+    is_frame = bool(words) and words <= _FRAME_WORDS and tag not in _FURNITURE_TAGS - {"form"}
+    return FURNITURE if words else outer_zone, hidden, is_frame
 
 
 def _layout(tag: str, values: dict[str, str], zone: int, outer: _Element) -> int:
@@ -93,13 +112,36 @@ def _layout(tag: str, values: dict[str, str], zone: int, outer: _Element) -> int
 
 
 class _PageReader:
-    def __init__(self):
+    """Reads a page. The elements whose numbers are ``overruled`` open no zone of their own, or the one given."""
+
+    def __init__(self, html: str, overruled: Mapping[int, int | None]):
         self.blocks: list[tuple] = []
+        self.frames: dict[int, _Amount] = {}
+        self.articles: dict[int, _Amount] = {}
+        self.read = _Amount(0, 0, 0)
+        self._overruled = overruled
         self._open = [_Element("", 0, 0, 0, UNMARKED, False, False, 0)]
         self._open_tags: Counter = Counter()
         self._elements = 0
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._parse(html)
+
+    def _parse(self, html: str) -> None:
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            if markup.start() > position:
+                self.add_text(html[position : markup.start()])
+            position = markup.end()
+            _, closing, tag, attributes = markup.groups()
+            if closing:
+                self.close(tag.lower())
+            elif tag:
+                self.open(tag.lower(), attributes)
+        self.add_text(html[position:])
+        self.end_block()
+        while len(self._open) > 1:
+            self.close(self._open[-1].tag)
 
     def add_text(self, text: str) -> None:
         if not self._open[-1].unread:
@@ -111,14 +153,20 @@ class _PageReader:
             depth = self._open[-1].block
             block, container = self._open[depth], self._open[self._open[max(depth - 1, 0)].block]
             self.blocks.append((text, block.path, block.zone, container.number, self._link_chars, block.layout))
+            if block.zone != _COMMENTS:
+                gained = len(text) - self._link_chars, self._link_chars, block.tag == "h1" and block.zone > FURNITURE
+                self.read = _Amount(*map(add, self.read, gained))
         self._pieces, self._link_chars = [], 0
 
     def close(self, tag: str) -> None:
         while self._open_tags[tag]:
             if self._pieces and self._open[-1].tag in _BLOCK_TAGS:
                 self.end_block()
-            closed = self._open.pop().tag
+            closed, _, number, *_ = self._open.pop()
             self._open_tags[closed] -= 1
+            for measured in (self.frames, self.articles):
+                if number in measured:
+                    measured[number] = _Amount(*map(sub, self.read, measured[number]))
             if closed == tag:
                 break
 
@@ -133,38 +181,56 @@ class _PageReader:
         outer = self._open[-1]
         in_code = bool(self._open_tags["pre"] or self._open_tags["code"])
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-        zone, hidden = _declared(tag, values, outer.zone, in_code)
+        zone, hidden, is_frame = _declared(tag, values, outer.zone, in_code)
+        self._elements += 1
+        if self._elements in self._overruled:
+            zone = outer.zone if self._overruled[self._elements] is None else self._overruled[self._elements]
+        elif is_frame or ARTICLE == zone != outer.zone:
+            (self.frames if is_frame else self.articles)[self._elements] = self.read
         unread = outer.unread or hidden or tag in _UNREAD_TAGS or (not is_block and FURNITURE >= zone != outer.zone)
         block, path = len(self._open) if is_block else outer.block, crc32(tag.encode(), outer.path)
         in_link, layout = outer.in_link or tag == "a", _layout(tag, values, zone, outer)
-        self._elements += 1
         self._open.append(_Element(tag, block, self._elements, path, zone, in_link, unread, layout))
         self._open_tags[tag] += 1
 
 
+def _chars_by_zone(page: _PageReader) -> Counter:
+    chars = Counter()
+    for text, _, zone, _, link_chars, _ in page.blocks:
+        chars[zone] += len(text) - link_chars
+    return chars
+
+
+def _mere_frames(page: _PageReader) -> dict[int, None]:
+    """The forms and layout classes that hold most of a page, and so its story and not its furniture."""
+    free = sum(chars for zone, chars in _chars_by_zone(page).items() if zone > FURNITURE)
+    return {number: None for number, held in page.frames.items() if held.chars > max(page.read.chars / 2, 4 * free)}
+
+
+def _teasers(page: _PageReader) -> dict[int, int | None]:
+    """The articles of a page whose story stands elsewhere. One is furniture if it links on or the title is outside."""
+    chars = _chars_by_zone(page)
+    titled = sum(held.titles for held in page.articles.values())
+    if 0 < titled == page.read.titles or (chars[MAIN] or chars[UNMARKED]) <= 2 * chars[ARTICLE]:
+        return {}
+    return {n: FURNITURE if held.link_chars or page.read.titles else None for n, held in page.articles.items()}
+
+
 def read_blocks(html: str) -> list[tuple]:
     """The visible blocks in page order, as rows of ``BLOCK_SCHEMA``, with references decoded and spaces collapsed.
 
     ``path`` is a hash of the tags around a block, and ``container`` numbers the block element that holds it.
     ``layout`` also takes in their classes and ids, but ends at a declared body, and is 0 in readers' comments.
+    Markup is only a hint: where it would cost most of the text, the page is read again without heeding it.
     """
-    reader, position = _PageReader(), 0
-    for markup in _MARKUP.finditer(html):
-        if markup.start() > position:
-            reader.add_text(html[position : markup.start()])
-        position = markup.end()
-        _, closing, tag, attributes = markup.groups()
-        if closing:
-            reader.close(tag.lower())
-        elif tag:
-            reader.open(tag.lower(), attributes)
-    reader.add_text(html[position:])
-    reader.end_block()
-
-    # An enclosed article is a teaser, unless a form or a layout class was merely wrapped around the whole page.
-    chars = Counter()
-    for text, _, zone, *_ in reader.blocks:
-        chars[zone] += len(text)
+    page, overruled = _PageReader(html, {}), {}
+    for doubt in (_mere_frames, _teasers):
+        if found := doubt(page):
+            overruled |= found
+            page = _PageReader(html, overruled)
+
+    # An enclosed article is a teaser, unless furniture was merely wrapped around the whole page.
+    chars = _chars_by_zone(page)
     is_body = chars[_ENCLOSED] > chars[UNMARKED] and not chars[MAIN] and not chars[ARTICLE]
     settled = {_COMMENTS: FURNITURE, _ENCLOSED: ARTICLE if is_body else FURNITURE}
-    return [(text, path, settled.get(zone, zone), *rest) for text, path, zone, *rest in reader.blocks]
+    return [(text, path, settled.get(zone, zone), *rest) for text, path, zone, *rest in page.blocks]

@@ -141,6 +141,30 @@ def test_names_that_only_sound_like_furniture_cost_no_text(spark):
     assert extracted(spark, pages) == [["Title", "Earlier", "x # why"]] * 2
 
 
+def test_no_layout_costs_a_page_its_story(spark):
+    story, talk = f"<p>{'</p><p>'.join(article(1))}</p>", f'<div class="user-comment">{prose(2, 900)}</div>'
+    teaser = '<article><h3><a href="/next">Next</a></h3><p>A few words from another story</p></article>'
+    layouts = [
+        f"<main>{story}</main>{teaser}",
+        f"{teaser}<div>{story}</div>",
+        f"<main>{story}{teaser}</main>",
+        f'<p>Stray</p><article class="post comments-open">{story}</article>',
+        f'<div class="content-sidebar-wrap">{story}<div class="sidebar">More</div></div>',
+        f'<form><div class="page sidebar-left"><nav>Home</nav>{story}</div><form>Mail <input></form></form>',
+        f'<article><section id="related-work"><div id="binary-search">{story}</div></section></article>',
+        f"<aside>{prose(3, 900)}</aside><article>{story}</article>",
+    ]
+    price = '<article>It costs <span class="share-price">41 euros</span>.<p class="share-buttons">Share</article>'
+    pages = [(f"//host{number}.example", layout + talk) for number, layout in enumerate([*layouts, price])]
+    assert extracted(spark, pages) == [article(1)] * len(layouts) + [["It costs 41 euros."]]
+
+
+def test_a_short_article_beside_a_long_repeated_text_is_what_stays(spark):
+    terms = f"<div><p>{prose(1, 400)}</p></div>"
+    pages = [("//a.example/", f"<article><p>{article(seed)[1]}</p></article>{terms}") for seed in range(12)]
+    assert extracted(spark, pages) == [[article(seed)[1]] for seed in range(12)]
+
+
 def test_main_texts(spark, small_dir):
     found = by_key(queries.main_texts(spark, small_dir), "page_id")
     for page in rows_of(read_corpus_table(spark, small_dir, "pages")):
