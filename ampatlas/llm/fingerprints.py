@@ -6,16 +6,18 @@ give shared features wherever they stand. The features fill a chain of small Blo
 two digests are alike as far as their filters share more bits than chance would give them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ampatlas.functions.numbers import stable_sum
 from ampatlas.llm import blocks
 from ampatlas.llm.blocks import TextBlock
-from ampatlas.llm.corpus import utf8_bytes
+from ampatlas.llm.corpus import utf8_bytes, whole_row
+from ampatlas.operators.summaries import aggregate
 
 WINDOW = 32
 MAX_ENTROPY = 1000
@@ -132,7 +134,8 @@ def _shared_bits(common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return np.where(significant, most * ((common - chance) / (most - chance)), 0)
 
 
-def _likenesses(left_digests: pa.Array, right_digests: pa.Array) -> list[pa.Array]:
+def _best_matches(left_digests: pa.Array, right_digests: pa.Array) -> list[tuple[np.ndarray, ...]]:
+    """For either side: the bits that each filter shares with its best partner, its own bits, and the chains."""
     (left, left_bits, left_chain), (right, right_bits, right_chain) = _filters(left_digests), _filters(right_digests)
     first_partner = np.repeat(blocks.offsets_of(right_chain)[:-1], left_chain)
     partners = np.repeat(right_chain, left_chain)
@@ -144,6 +147,11 @@ def _likenesses(left_digests: pa.Array, right_digests: pa.Array) -> list[pa.Arra
         shared = _shared_bits(common, left_bits[ours], right_bits[theirs])
         np.maximum.at(left_best, ours, shared)
         np.maximum.at(right_best, theirs, shared)
+    return [(left_best, left_bits, left_chain), (right_best, right_bits, right_chain)]
+
+
+def _likenesses(left: pa.Array, right: pa.Array) -> list[pa.Array]:
+    (left_best, left_bits, left_chain), (right_best, right_bits, right_chain) = _best_matches(left, right)
     shared = blocks.sum_runs(left_best, left_chain) + blocks.sum_runs(right_best, right_chain)
     total = blocks.sum_runs(left_bits, left_chain) + blocks.sum_runs(right_bits, right_chain)
     return [pa.array(shared / np.maximum(total, 1), mask=(left_chain == 0) | (right_chain == 0))]
@@ -153,14 +161,54 @@ def likeness(left: str, right: str) -> Column:
     """How alike the digests in two columns are: 1 if equal, 0 if unrelated, null if either is null.
 
     Each filter is matched with its best partner in the other chain. The result is the share of all set bits
-    that these matches explain, and it does not depend on which digest comes first.
+    that these matches explain, and it does not depend on which digest comes first. The time grows with the product
+    of the two lengths: for texts of many megabytes, use ``with_likenesses``.
     """
     return blocks.block_columns(_likenesses, "likeness double", F.col(left), F.col(right))["likeness"]
 
 
+def _likenesses_in_blocks(pairs: DataFrame, block_filters: int) -> DataFrame:
+    """The ``likeness`` of each ``key`` and ``name``'s two digests, with a task for every few pairs of their blocks."""
+
+    def matches(left: pa.Array, right: pa.Array) -> list[pa.Array]:
+        sides = _best_matches(left, right)
+        return [blocks.nest(pa.StructArray.from_arrays(found, ["best", "bits"]), chain) for *found, chain in sides]
+
+    size, sides = block_filters * FILTER_BITS // 8, ("ours", "theirs")
+    for side in sides:
+        starts = pairs.selectExpr("*", f"explode(sequence(1, length({side}), {size})) AS {side}_at")
+        pairs = starts.withColumn(side, F.expr(f"substring({side}, {side}_at, {size})"))
+        pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "key", *pairs.columns[4:])
+    schema = ", ".join(f"{side} array<struct<best double, bits bigint>>" for side in sides)
+    matched = pairs.withColumns(blocks.block_columns(matches, schema, *map(F.col, sides)))
+    both = "inline(array((ours_at AS block, ours AS found), (-theirs_at AS block, theirs AS found)))"
+    filters = matched.selectExpr("key", "name", both).selectExpr("*", "posexplode(found) AS (place, filter)")
+    bests = aggregate(filters, ["key", "name", "block", "place"], best="max(filter.best)", bits="max(filter.bits)")
+    return aggregate(bests, ["key", "name"], likeness=f"double({stable_sum('best')}) / sum(bits)")
+
+
+def with_likenesses(df: DataFrame, left: str, rights: Mapping[str, str], block_filters: int = 1024) -> DataFrame:
+    """Add the ``likeness`` of the digest ``left`` to others, given as ``{new column: column}``, at any length.
+
+    A row whose left digest has more than ``block_filters`` filters is compared block by block, spread over the cluster.
+    """
+    is_long = F.coalesce(F.length(left) > block_filters * FILTER_BITS // 8, F.lit(False))
+    short = df.where(~is_long).withColumns({name: likeness(left, right) for name, right in rights.items()})
+    key = F.array(*(F.md5(name) for name in (left, *rights.values()))).alias("key")
+    others = F.create_map(*(part for name, right in rights.items() for part in (F.lit(name), F.col(right))))
+    pairs = df.where(is_long).select(key, F.col(left).alias("ours"), F.explode(others).alias("name", "theirs"))
+    found = _likenesses_in_blocks(pairs, block_filters)
+    found = aggregate(found, ["key"], found="map_from_entries(collect_list((name, likeness)))")
+    row = F.col("row")
+    for name in rights:
+        row = row.withField(name, F.col("found")[name])
+    long = df.where(is_long).select(key, whole_row()).join(found.hint("merge"), "key", "left")
+    return short.unionByName(long.select(row.alias("row")).select("row.*"))
+
+
 def fingerprint_documents(docs: DataFrame, ranks: np.ndarray | None = None) -> DataFrame:
     """Add the ``digest`` of each row's ``text`` as ``fingerprint``, by the given ranks or the table's own.
 
-    Repeated rows stay repeated, and an empty table stays empty.
+    Repeated rows stay repeated, and an empty table stays empty. A column of that name is replaced.
     """
     return docs.withColumn("fingerprint", digest("text", entropy_ranks(docs) if ranks is None else ranks))

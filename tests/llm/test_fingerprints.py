@@ -75,3 +75,25 @@ def test_likeness_follows_the_share_of_common_text(spark, ranks):
 def test_a_null_digest_has_no_likeness(spark):
     table = frame(spark, "n int, a binary, b binary", [(0, None, bytes(range(256))), (1, None, None)])
     assert column(table.withColumn("like", fingerprints.likeness("a", "b")), "n", "like") == {0: None, 1: None}
+
+
+def plain_likeness(left: bytes, right: bytes) -> float:
+    def shared(a: int, b: int) -> float:
+        ours, theirs, common = a.bit_count(), b.bit_count(), (a & b).bit_count()
+        chance, most = ours * theirs / 2048, min(ours, theirs)
+        needed = max(chance + 4 * math.sqrt(chance * (1 - ours / 2048) * (1 - theirs / 2048)), min(most, 5))
+        return most * (common - chance) / (most - chance) if common >= needed else 0
+
+    chains = [[int.from_bytes(digest[at : at + 256]) for at in range(0, len(digest), 256)] for digest in (left, right)]
+    explained = sum(max(shared(a, b) for b in others) for own, others in (chains, chains[::-1]) for a in own)
+    return explained / int.from_bytes(left + right).bit_count()
+
+
+def test_long_chains_compared_in_blocks_have_the_likeness_of_all_pairs_of_filters(spark, ranks):
+    long, short = prose(30, 12_000), prose(31, 300)
+    pairs = [(long, long[30_000:] + prose(32, 2000)), (long, long), (long, long), (long, short), (short, short + long)]
+    digests = frame(spark, "a string, b string", pairs).withColumns({s: fingerprints.digest(s, ranks) for s in "ab"})
+    table = digests.selectExpr("*", "binary(NULL) AS key")
+    rows = fingerprints.with_likenesses(table, "a", {"row": "b", "none": "key"}, block_filters=4).collect()
+    assert len(rows) == len(pairs) and {row.none for row in rows} == {None}
+    assert [row.row for row in rows] == pytest.approx([plain_likeness(row.a, row.b) for row in rows])
