@@ -114,7 +114,7 @@ def _spell(ids: pa.Array, tokens: pa.Array) -> pa.Array:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``token_ids`` of each row's whole ``text``.
+    """Add the ``token_ids`` of each row's whole ``text``, in place of any column of that name.
 
     A null or empty text has no tokens. There are no special tokens; their spelling is encoded like any text.
     Rows are independent, so repeated rows stay repeated and an empty table stays empty.

@@ -68,6 +68,8 @@ def fit_filters(
     A language contains the n-grams that make up at least ``min_rate`` of its text, which bounds their number,
     and that are at least ``min_ratio`` times as frequent in it as in any other language. Without the second
     rule, quotations and wrong labels would put every n-gram into every language of a large corpus.
+
+    The filters go to every task, so their size is bounded: more than ``MAX_LANGUAGES`` values of ``lang`` are an error.
     """
     if not 3 <= slot_bits <= 64 // PROBES:
         raise ValueError(f"slot_bits must be between 3 and {64 // PROBES}")
@@ -124,7 +126,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with a score of 0, and so is every text if no language was
     learned. A tie, also one at no hits, goes to the language with the most training text. Repeated rows stay
-    repeated, and an empty table stays empty.
+    repeated, and an empty table stays empty. Columns that bear one of the two names are replaced.
     """
 
     def predict(texts: pa.Array) -> list:

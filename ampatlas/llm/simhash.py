@@ -47,7 +47,7 @@ def add_simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
     """Add the ``fingerprint`` of each whole ``text``.
 
     A to Z are lower-cased, and words are split at ASCII white space. A text with fewer words than a shingle is
-    one shingle. A text without words, or a null one, has the fingerprint 0.
+    one shingle. A text without words, or a null one, has the fingerprint 0. A column of that name is replaced.
     """
 
     def fingerprints(texts: pa.Array) -> list[list[int]]:

@@ -1,9 +1,12 @@
 """Accuracy on held-out text, and the correction for false positives."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ampatlas.llm import language_id, queries
 from ampatlas.llm.corpus import read_corpus_table
@@ -29,6 +32,21 @@ def test_short_unseen_texts_are_told_apart_despite_wrong_labels(spark):
     assert [found[number]["lang_pred"] for number in (90, 91, 92)] == ["und", "und", filters.languages[0]]
 
 
+def test_roomy_filters_count_the_same_hits_as_exact_sets(spark):
+    def grams(text: str) -> list[bytes]:
+        data = re.sub(r"\W", " ", f" {text.lower()} ").encode()
+        return [data[at : at + 4] for at in range(len(data) - 3) if data[at : at + 4].strip()]
+
+    counts = {lang: Counter() for lang in LANGUAGES}
+    for row in rows_of(examples(spark)):
+        counts[row["lang"]].update(grams(row["text"]))
+    filters, texts = language_id.fit_filters(examples(spark)), [prose(70, 50, lang) for lang in LANGUAGES]
+    for text, hits in zip(texts, language_id.corrected_hits(pa.array(texts), filters), strict=True):
+        rates = np.array([[counts[lang][g] / counts[lang].total() for lang in filters.languages] for g in grams(text)])
+        typical = (rates >= 1e-5) & (rates >= rates.max(axis=1, keepdims=True) / 4)
+        assert hits == pytest.approx(typical.sum(axis=0), abs=0.01)
+
+
 def test_false_positives_of_crowded_filters_are_taken_off(spark):
     filters = language_id.fit_filters(examples(spark), slot_bits=10)
     assert filters.false_positive_rates.max() > 0.3

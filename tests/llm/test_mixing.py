@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from ampatlas.llm import mixing
+from ampatlas.llm import mixing, queries
+from ampatlas.llm.corpus import read_corpus_table
 from tests.helpers import by_key, column, frame, rows_of
 from tests.llm.made_up import DOCUMENTS, documents
 
@@ -88,3 +89,23 @@ def test_repeated_rows_share_their_copies(spark):
     plan = mixing.plan_mix(docs, mixing.named_weights({None: 1}), budget=1.3)
     assert sorted(row["copies"] for row in rows_of(plan)) == [1] * 7 + [2] * 3
     assert mixing.apply_mix(docs, plan).count() == 13
+
+
+def test_source_mix(spark, small_dir):
+    docs, sizes = by_key(read_corpus_table(spark, small_dir, "documents"), "doc_id"), Counter()
+    for doc in docs.values():
+        sizes[doc["source"]] += len(doc["text"].encode().split())
+    weights, full = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(sizes))}, {}
+    for _ in sizes:
+        share = (1.5 * sizes.total() - sum(full.values())) / sum(w for s, w in weights.items() if s not in full)
+        full |= {source: 2 * size for source, size in sizes.items() if share * weights[source] > 2 * size}
+    targets, taken = {source: share * weight for source, weight in weights.items()} | full, Counter()
+    rows = rows_of(queries.source_mix(spark, small_dir))
+    for row in rows:
+        doc = docs.pop(row["doc_id"])
+        assert (row["size"], row["source_size"]) == (len(doc["text"].encode().split()), sizes[doc["source"]])
+        assert row["target"] == pytest.approx(targets[doc["source"]]) and 0 <= row["taken"] <= 2 * row["size"]
+        taken[doc["source"]] += row["taken"]
+    assert not docs
+    for source, target in targets.items():
+        assert abs(taken[source] - target) <= max(row["size"] for row in rows if row["source"] == source)

@@ -2,13 +2,14 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 from functools import cache
 
 import numpy as np
 import pytest
 
-from ampatlas.llm import kneser_ney
+from ampatlas.llm import kneser_ney, queries
 from ampatlas.llm.corpus import held_out
 from ampatlas.llm.perplexity_filter import classify_by_perplexity
 from tests.helpers import by_key, column, frame
@@ -117,3 +118,16 @@ def test_a_language_with_few_unseen_trusted_texts_goes_by_its_distinct_texts(spa
     expected = max(np.quantile(list(distinct.values()), 0.85), distinct[good[30]])
     assert [row["threshold"] for row in found.values()] == pytest.approx([expected] * len(texts))
     assert not any(row["kept"] for number, row in found.items() if texts[number] in junk)
+
+
+def test_perplexity_verdicts(spark, tmp_path):
+    texts = [prose(number, 8, "east" if number >= 150 else "north") for number in range(160)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(150).selectExpr("id AS doc_id", "1L AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    unseen = [number for number in range(150) if zlib.crc32(str(number).encode()) % 5 == 0]
+    probability = textbook_model([texts[number] for number in range(150) if number not in unseen], kneser_ney.ORDER)
+    logs = [[math.log(probability(gram)) for gram in grams_of(text, kneser_ney.ORDER)] for text in texts]
+    expected = np.exp([-np.mean(steps) for steps in logs])
+    rows = queries.perplexity_verdicts(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.perplexity for row in rows] == pytest.approx(expected, rel=1e-5)
+    assert [row.kept for row in rows] == (expected <= np.quantile(expected[unseen], 0.99)).tolist()
