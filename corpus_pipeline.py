@@ -1,6 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and tokenise.
 
-A stage is a function ``(spark, docs, data_dir)``. All but the last return the columns that they were given.
+A stage is a function ``(spark, docs, data_dir)``. All but the last return the columns that they were given, and
+leave extra columns as they are, whatever their names. Every stage reads whole texts, and makes no rows of no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,31 +13,48 @@ from ampatlas.storage.scratch import stage
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a model learned from the labelled documents in ``data_dir`` finds toxic."""
+    """Drop what a model learned from the labelled documents in ``data_dir`` finds toxic.
+
+    A null or empty text stays, one toxic sentence drops a text of any length, and repeated rows share their fate.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, data_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the least id, of each group of copies and near copies."""
+    """Keep one document, the one with the least id, of each group of copies and near copies.
+
+    Null, empty and blank texts are copies of each other, and so are repeated rows. Rows without an id all stay.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut repeated passages of over 50 words or of 400 bytes, and count ``n_chars`` anew where a text changed."""
+    """Cut repeated passages of over 50 words or of 400 bytes, and count ``n_chars`` anew where a text changed.
+
+    Every row stays. A null text stays null, and repeated rows lose all of a long text. ``n_chars`` may be missing.
+    """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = suffix_dedup.remove_long_passages(docs.select("doc_id", "text", others))
     row, kept = F.col("row").withField("text", F.col("text")), F.col("kept_text")
-    shortened = row.withField("text", kept).withField("n_chars", F.length(kept).cast(docs.schema["n_chars"].dataType))
+    shortened = row.withField("text", kept)
+    if "n_chars" in docs.columns:
+        shortened = shortened.withField("n_chars", F.length(kept).cast(docs.schema["n_chars"].dataType))
     return cleaned.select(F.when(F.size("removed_spans") > 0, shortened).otherwise(row).alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words. Copies keep their ``doc_id``."""
+    """Drop and repeat documents until each source has its share of the words. Copies keep their ``doc_id``.
+
+    A text without words is dropped, a null source is a source of its own, and repeated rows each count.
+    """
     return mixing.apply_mix(docs, queries.mix_plan(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every row, with a digest of the text that they decode to."""
+    """The token ids of every row, with a digest of the text that they decode to.
+
+    A null or empty text has no tokens, repeated rows stay repeated, and of the other columns only ``doc_id`` is kept.
+    """
     return queries.round_trip(docs, queries.multilingual_vocabulary())
 
 
