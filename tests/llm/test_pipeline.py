@@ -75,6 +75,11 @@ def test_a_passage_of_just_over_fifty_words_is_cut_although_it_has_few_bytes(spa
     assert sorted((row["text"], row["n_chars"]) for row in rows_of(cut)) == [("()", 2), ("[]", 2)]
 
 
+def test_passages_are_cut_from_a_table_that_does_not_count_its_characters(spark, data_dir):
+    docs = documents(spark, [f"({PASSAGE})", f"[{PASSAGE}]"]).select("doc_id", "text")
+    assert sorted(corpus_pipeline.cut_repeated_passages(spark, docs, data_dir).collect()) == [(0, "()"), (1, "[]")]
+
+
 def test_awkward_rows_and_clashing_columns(spark, data_dir):
     clashing = {name: F.lit("mine") for name in ("row", "score", "predicted", "rank", "copies", "kept_text", "size")}
     results = after_each_stage(frame(spark, DOCUMENTS, awkward_rows()).withColumns(clashing), data_dir)
