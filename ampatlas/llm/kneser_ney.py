@@ -148,7 +148,7 @@ def perplexities(
     """The columns to ``carry`` and the ``perplexity`` per byte of each row's whole ``text``.
 
     A null or empty text has a null perplexity. Repeated rows are each scored. The texts cross the network once,
-    compressed, into shards of about ``shard_bytes``; a frequent n-gram is asked for once per shard.
+    compressed, into shards of about ``shard_bytes``, one per task; a frequent n-gram is asked for once per shard.
     """
     order = model.order
     grams, seen = stage_observed(_count_grams(docs, order), size="coalesce(sum(count), 1)")
@@ -168,12 +168,15 @@ def perplexities(
             parts.append(pa.array(np.exp(totals / steps), mask=steps == 1))
         return pa.table({"row": shard["row"], "perplexity": pa.concat_arrays(parts)})
 
+    # Hashing the shard numbers once more would bring several shards to one task and none to others.
+    count = math.ceil(seen["size"] / shard_bytes)
     shards = docs.select(
-        F.pmod(F.xxhash64("text", *carry), F.lit(math.ceil(seen["size"] / shard_bytes))).alias("shard"),
+        F.pmod(F.xxhash64("text", *carry), F.lit(count)).cast("int").alias("shard"),
         F.struct(*carry).alias("row"),
         block_columns(_pack, "packed binary", utf8_bytes())["packed"].alias("packed"),
-    )
-    answered = shards.groupBy("shard").applyInArrow(ask, "shard bigint, gram bigint").join(answers, "gram")
+    ).repartitionById(count, "shard")
+    asked = shards.groupBy("shard").applyInArrow(ask, "shard int, gram bigint")
+    answered = asked.join(answers, "gram").repartitionById(count, "shard")
     schema = shards.select("row", F.lit(None).cast("double").alias("perplexity")).schema
     scored = shards.groupBy("shard").cogroup(answered.groupBy("shard")).applyInArrow(score, schema)
     return scored.select("row.*", "perplexity")
