@@ -21,7 +21,7 @@ from ampatlas.operators.sessions import clean_months
 from ampatlas.operators.summaries import aggregate
 from ampatlas.session import side_by_side
 from ampatlas.settings import DEFAULTS, Settings
-from ampatlas.sources import geopackages, session_files, shapefiles
+from ampatlas.sources import geopackages, session_files, shapefile_source, shapefiles
 from ampatlas.sources.census_files import read_census
 from ampatlas.sources.deliveries import Delivery
 from ampatlas.sources.tables import ending_in, folder_fingerprint, list_files, read_files
@@ -58,7 +58,7 @@ _EXTENSIONS = {
     "census": ("csv",),
     "boundaries": ("gpkg",),
     "land_cover": ("gpkg",),
-    "roads": ("zip", *shapefiles.PARTS, "shx"),
+    "roads": ("zip", *shapefiles.PARTS, shapefile_source.INDEX),
 }
 
 # The serial key of each table, and the column that orders the rows of one file.
@@ -188,7 +188,6 @@ def refresh_stations(registry: DataFrame, delivery: Delivery, target: str) -> Da
 
 
 def _read_known_files(spark: SparkSession, kind: str, folder: str, **options) -> Delivery:
-    files = partial(read_files, spark, folder)
     match kind:
         case "sessions":
             return session_files.read_sessions(session_files.split_folder(spark, folder, **options))
@@ -197,8 +196,8 @@ def _read_known_files(spark: SparkSession, kind: str, folder: str, **options) ->
         case "land_cover":
             return geopackages.read_land_cover_folder(spark, folder, **options)
         case "roads":
-            return shapefiles.read_roads(files(ending_in("zip")), files(ending_in(*shapefiles.PARTS)))
-    return READERS[kind](files(ending_in(*_EXTENSIONS[kind])), **options)
+            return shapefile_source.read_road_folder(spark, folder)
+    return READERS[kind](read_files(spark, folder, ending_in(*_EXTENSIONS[kind])), **options)
 
 
 def read_folder(spark: SparkSession, kind: str, folder: str, **options) -> Delivery:

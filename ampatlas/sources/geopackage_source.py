@@ -7,29 +7,20 @@ a path of the operating system: the folder must be mounted on all executors, as
 
 import heapq
 import io
-import math
 import sqlite3
 from collections.abc import Iterator
 from contextlib import closing, suppress
-from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
-from typing import NamedTuple
-
-import pyarrow as pa
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from ampatlas.errors import RefusedFile
 from ampatlas.functions import wkb
 from ampatlas.functions.projection import DEGREE_SRIDS, SRID
-from ampatlas.sources.deliveries import DAMAGE, UNPACKED, Record, unpacked_batches
+from ampatlas.sources.deliveries import DAMAGE, Record
+from ampatlas.sources.mounted import MountedFile, MountedSource, Reading
 
 ALL_IDS = (-(2**63), 2**63 - 1)
 
-# A task reads a share of the folder, but no less than this.
-MIN_RANGE_BYTES = 4 * 2**20
-
 _MAGIC = b"SQLite format 3"
 # The bytes of a geometry's envelope by its code.
 _ENVELOPE_BYTES = (0, 32, 48, 48, 64)
@@ -120,59 +111,22 @@ def read_layer(layer: str | None, source: Path | memoryview, ids: tuple[int, int
         yield from Layer(package, layer).features(ids)
 
 
-class _Range(NamedTuple):
-    path: Path
-    ids: tuple[int, int]
-
-
-@dataclass
-class _FolderReader(DataSourceReader):
-    folder: Path
-    layer: str | None
-    max_range_bytes: int
-    tasks: int
-
-    def _ranges(self, path: Path, count: int) -> list[_Range]:
-        """A file that cannot be cut goes to one task, which then finds what is wrong with it."""
-        if count > 1:
-            with suppress(*DAMAGE), closing(open_package(path)) as package:
-                return [_Range(path, ids) for ids in Layer(package, self.layer).id_ranges(count)]
-        return [_Range(path, ALL_IDS)]
-
-    def partitions(self) -> list[InputPartition]:
-        """Large files are cut and small ones are packed together. Only the large ones are opened here."""
-        paths = filter(Path.is_file, self.folder.glob("*.gpkg", case_sensitive=False))
-        sizes = {path: path.stat().st_size for path in paths}
-        range_bytes = min(self.max_range_bytes, max(sum(sizes.values()) / self.tasks, MIN_RANGE_BYTES))
-        partitions, room = [[]], range_bytes
-        for path, size in sorted(sizes.items()):
-            ranges = self._ranges(path, math.ceil(size / range_bytes))
-            for piece in ranges:
-                if partitions[-1] and room < size / len(ranges):
-                    partitions.append([])
-                    room = range_bytes
-                partitions[-1].append(piece)
-                room -= size / len(ranges)
-        return list(map(InputPartition, partitions))
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return unpacked_batches((path.name, None, read_layer(self.layer, path, ids)) for path, ids in partition.value)
-
-
-class GeoPackageSource(DataSource):
-    """The format ``geopackage``: the features of every ``*.gpkg`` in a folder, and a closing row for each range.
-
-    A closing row holds the ``reason`` if its range could not be read. The options are ``layer``, ``max_range_bytes``
-    and the least number of ``tasks`` to aim at.
-    """
+def _readings(layer: str | None, path: Path, count: int) -> list[Reading]:
+    """A file that cannot be cut goes to one task, which then finds what is wrong with it."""
+    ranges = [ALL_IDS]
+    if count > 1:
+        with suppress(*DAMAGE), closing(open_package(path)) as package:
+            ranges = Layer(package, layer).id_ranges(count)
+    return [partial(read_layer, layer, path, ids) for ids in ranges]
+
+
+class GeoPackageSource(MountedSource):
+    """The format ``geopackage``: the features of every ``*.gpkg`` in a folder. The option ``layer`` names theirs."""
 
     @classmethod
     def name(cls) -> str:
         return "geopackage"
 
-    def schema(self) -> StructType:
-        return from_arrow_schema(UNPACKED)
-
-    def reader(self, schema: StructType) -> DataSourceReader:
-        limits = int(self.options.get("max_range_bytes", 2**27)), int(self.options.get("tasks", 1))
-        return _FolderReader(Path(self.options["path"]).absolute(), self.options.get("layer"), *limits)
+    def files(self, folder: Path) -> list[MountedFile]:
+        paths, layer = filter(Path.is_file, folder.glob("*.gpkg", case_sensitive=False)), self.options.get("layer")
+        return [MountedFile(path.name, path.stat().st_size, partial(_readings, layer, path)) for path in sorted(paths)]

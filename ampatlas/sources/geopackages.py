@@ -1,15 +1,14 @@
 """Polygon layers from GeoPackage files: municipal boundaries and land cover."""
 
 from functools import partial
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ampatlas.schemas import COVER_CLASSES
 from ampatlas.sources.deliveries import Delivery, accept_whole_files, shape_in_metres, unpack
 from ampatlas.sources.geopackage_source import GeoPackageSource, read_layer
+from ampatlas.sources.mounted import mounted_path
 from ampatlas.sources.tables import ending_in, read_files
-from ampatlas.storage.folders import Folder
 
 LAND_COVER_LAYER = "COS2018v2"
 
@@ -34,15 +33,9 @@ _LAND_COVER_FIELDS = {
 
 def _unpack_folder(spark: SparkSession, folder: str, layer: str | None) -> DataFrame:
     """Files on a mounted file system are read in place and in ranges. Others are fetched whole, each by one task."""
-    location = urlsplit(Folder(spark, folder).uri)
-    if location.scheme != "file":
-        return unpack(read_files(spark, folder, ending_in("gpkg")), partial(read_layer, layer))
-    if not Folder(spark, folder).has(""):
-        raise FileNotFoundError(folder)
-    spark.dataSource.register(GeoPackageSource)
-    options = {"max_range_bytes": spark._jconf.filesMaxPartitionBytes(), "tasks": spark.sparkContext.defaultParallelism}
-    reader = spark.read.format(GeoPackageSource.name()).options(**options, **({"layer": layer} if layer else {}))
-    return reader.load(unquote(location.path))
+    if path := mounted_path(spark, folder):
+        return GeoPackageSource.load(spark, path, **({"layer": layer} if layer else {}))
+    return unpack(read_files(spark, folder, ending_in("gpkg")), partial(read_layer, layer))
 
 
 def _typed(unpacked: DataFrame, fields: dict[str, tuple[str, str]]) -> Delivery:

@@ -24,7 +24,8 @@ from ampatlas.operators.summaries import aggregate
 from ampatlas.sources.deliveries import Delivery, Record, accept_whole_files, shape_in_metres, unpack
 from ampatlas.storage.scratch import stage
 
-PARTS = ("shp", "dbf", "prj", "cpg")
+REQUIRED_PARTS = ("shp", "dbf", "prj")
+PARTS = (*REQUIRED_PARTS, "cpg")
 RANGE_RECORDS = 500
 
 # Each column of the roads table with its field in the Shapefile.
@@ -45,7 +46,17 @@ _SYSTEM_NAMES = {"ETRS_1989_Portugal_TM06": SRID, "GCS_WGS_1984": 4326, "GCS_ETR
 _LINE_TYPES = (3, 13, 23)
 
 
-class _Range(NamedTuple):
+class Place(NamedTuple):
+    """A record's number, and the byte at which it starts in the ``.shp`` part."""
+
+    record_no: int
+    offset: int
+
+
+FIRST = Place(1, 100)
+
+
+class RawRange(NamedTuple):
     """The records from ``first_no`` on of the shapes or the attributes, or all of one of the small parts."""
 
     part: str
@@ -53,7 +64,7 @@ class _Range(NamedTuple):
     content: bytes
 
 
-_RANGES = pa.schema(
+RAW_RANGES = pa.schema(
     {**dict.fromkeys(["file_name", "reason", "part"], pa.string()), "first_no": pa.int64(), "content": pa.binary()}
 )
 
@@ -79,38 +90,48 @@ def _exactly(stream: IO[bytes], size: int, part: str) -> bytes:
     return data
 
 
-def _shape_records(shp: IO[bytes]) -> Iterator[bytes]:
-    left = 2 * struct.unpack_from(">I", _exactly(shp, 100, "shp"), 24)[0] - 100
+def _shape_records(shp: IO[bytes], start: Place, end: Place | None) -> Iterator[bytes]:
+    stated = 2 * struct.unpack_from(">I", _exactly(shp, FIRST.offset, "shp"), 24)[0]
+    if start != FIRST:
+        shp.seek(start.offset)
+    left = (end.offset if end else stated) - start.offset
     while left > 0:
         record = _exactly(shp, 8, "shp")
-        record += _exactly(shp, 2 * struct.unpack(">II", record)[1], "shp")
+        record += _exactly(shp, min(2 * struct.unpack(">II", record)[1], left), "shp")
         left -= len(record)
-        yield record
-    if left or shp.read(1):
+        if left >= 0:
+            yield record
+    if left or (not end and shp.read(1)):
         raise RefusedFile("the .shp part does not have its stated length")
 
 
-def cut_part(stream: IO[bytes], part: str) -> Iterator[_Range]:
-    """The ranges of one part. Each range of attributes starts with the header that describes its fields."""
+def cut_part(stream: IO[bytes], part: str, start: Place = FIRST, end: Place | None = None) -> Iterator[RawRange]:
+    """The ranges of one part, or of its records from ``start`` until before ``end``.
+
+    Each range of attributes starts with the header that describes its fields.
+    """
     if part not in ("shp", "dbf"):
         content = stream.read()
         if part == "prj":
             _coordinate_system(content.decode("latin-1"))
-        yield _Range(part, None, content)
+        yield RawRange(part, None, content)
         return
-    header, records = b"", _shape_records(stream)
+    header, records = b"", _shape_records(stream, start, end)
     if part == "dbf":
         total, header_size, record_size = struct.unpack_from("<IHH", header := _exactly(stream, 32, part), 4)
         header += _exactly(stream, max(header_size - 32, 0), part)
-        records = (_exactly(stream, max(record_size, 1), part) for _ in range(total))
-    for first_no in count(1, RANGE_RECORDS):
+        if start != FIRST:
+            stream.seek(len(header) + (start.record_no - 1) * record_size)
+        numbers = range(start.record_no, end.record_no if end else total + 1)
+        records = (_exactly(stream, max(record_size, 1), part) for _ in numbers)
+    for first_no in count(start.record_no, RANGE_RECORDS):
         some = list(islice(records, RANGE_RECORDS))
-        yield _Range(part, first_no, header + b"".join(some))
+        yield RawRange(part, first_no, header + b"".join(some))
         if len(some) < RANGE_RECORDS:
             return
 
 
-def cut_archive(data: memoryview) -> Iterator[_Range]:
+def cut_archive(data: memoryview) -> Iterator[RawRange]:
     """The ranges of the one Shapefile in a ZIP archive, which is unpacked piece by piece."""
     with ZipFile(io.BytesIO(data)) as archive:
         members = {name: name.rpartition(".")[2].lower() for name in archive.namelist() if "/._" not in name}
@@ -161,13 +182,21 @@ def read_range(shp: memoryview, dbf: memoryview, first_no: int, projection: str,
         yield Record(number, fields or {}, srid, [lines] if lines and fields is not None else None)
 
 
-def _decode(ranges: DataFrame) -> DataFrame:
-    """The records of all files, as ``unpack`` gives them, from the stored ranges of their parts."""
+def cut_archives(archives: DataFrame) -> DataFrame:
+    """The ranges of the Shapefiles in a table of ZIP files."""
+    return unpack(archives, cut_archive, schema=RAW_RANGES)
+
+
+def decode_ranges(ranges: DataFrame) -> DataFrame:
+    """The records of all files, as ``unpack`` gives them, from the ranges of their parts."""
 
     def content(part: str) -> str:
         return f"coalesce(max(content) FILTER (WHERE part = '{part}'), binary(''))"
 
-    missing = " ".join(f"WHEN count_if(part = '{part}') = 0 THEN 'RefusedFile: no .{part} part'" for part in PARTS[:3])
+    ranges = stage(ranges)
+    missing = " ".join(
+        f"WHEN count_if(part = '{part}') = 0 THEN 'RefusedFile: no .{part} part'" for part in REQUIRED_PARTS
+    )
     files = aggregate(
         ranges.where("first_no IS NULL OR first_no = 1"),
         ["file_name"],
@@ -182,21 +211,27 @@ def _decode(ranges: DataFrame) -> DataFrame:
     return records.unionByName(files.select("file_name", "reason"), allowMissingColumns=True)
 
 
+def typed_roads(unpacked: DataFrame) -> Delivery:
+    """The decoded records of the files that are whole, as ``read_roads`` gives them."""
+    records, account = accept_whole_files(unpacked, wanted="shape IS NOT NULL")
+    columns = (f"fields['{field}'] AS {name}" for name, field in _FIELDS.items())
+    lines = f"{shape_in_metres()}[0] AS geom"
+    return Delivery(records.selectExpr("file_name", "int(record_no) AS record_no", *columns, lines), account)
+
+
 def read_roads(archives: DataFrame, loose_parts: DataFrame | None = None) -> Delivery:
     """The columns of the roads table but ``road_id``, with ``file_name`` and ``record_no``.
 
     Records that are no lines are counted as ``skipped``. Loose parts belong together by the stem of their name.
     """
-    ranges = unpack(archives, cut_archive, schema=_RANGES)
+    ranges = cut_archives(archives)
     if loose_parts is not None:
         named = loose_parts.selectExpr(
             r"regexp_replace(file_name, r'\.\w+\z', '.shp') AS file_name",
             "lower(substring_index(file_name, '.', -1)) AS part",
             "file_bytes",
         )
-        loose = unpack(named, lambda data, part: cut_part(pa.BufferReader(data), part), ["file_bytes", "part"], _RANGES)
-        ranges = ranges.union(loose)
-    records, account = accept_whole_files(_decode(stage(ranges)), wanted="shape IS NOT NULL")
-    columns = (f"fields['{field}'] AS {name}" for name, field in _FIELDS.items())
-    lines = f"{shape_in_metres()}[0] AS geom"
-    return Delivery(records.selectExpr("file_name", "int(record_no) AS record_no", *columns, lines), account)
+        ranges = ranges.union(
+            unpack(named, lambda data, part: cut_part(pa.BufferReader(data), part), ["file_bytes", "part"], RAW_RANGES)
+        )
+    return typed_roads(decode_ranges(ranges))

@@ -105,3 +105,13 @@ def shapefile(system: str, roads: list[tuple[str, list[list[float]]]]) -> dict[s
         "prj": system.encode(),
         "cpg": b"88591",
     }
+
+
+def with_index(parts: dict[str, bytes]) -> dict[str, bytes]:
+    """The parts of a Shapefile with the ``shx`` that lists its records."""
+    shp, entries, offset = parts["shp"], [], 100
+    while offset < len(shp):
+        (length,) = struct.unpack_from(">I", shp, offset + 4)
+        entries.append(struct.pack(">II", offset // 2, length))
+        offset += 8 + 2 * length
+    return parts | {"shx": struct.pack(">I20xI72x", 9994, 50 + 4 * len(entries)) + b"".join(entries)}

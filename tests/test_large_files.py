@@ -5,16 +5,20 @@ import io
 import random
 import sqlite3
 from contextlib import closing
+from itertools import pairwise
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from ampatlas.plans import ingest
-from ampatlas.sources import geopackages
+from ampatlas.sources import geopackages, shapefile_source
 from ampatlas.sources.csv_blocks import read_records
 from ampatlas.sources.geopackage_source import Layer, open_package
+from ampatlas.sources.shapefiles import FIRST, Place
 from ampatlas.sources.tables import MAX_FILE_SETTING
 from tests.helpers import assert_same_rows, by_key, column, frame, rows_of
-from tests.made_up_files import SOUND_FIELDS, geopackage, polygon_blob, session_csv
+from tests.made_up_files import SOUND_FIELDS, archive, geopackage, polygon_blob, session_csv, shapefile, with_index
 
 
 def in_blocks_of(spark, size: int):
@@ -67,6 +71,68 @@ def test_a_layer_is_read_in_ranges_with_the_same_rows_and_is_still_refused_whole
     assert source.where("file_name LIKE 'large%'").select(F.spark_partition_id()).distinct().count() >= 3
 
 
+def road_network(count: int, long_from: int = 1000) -> dict[str, bytes]:
+    """Roads that bear their number. Every tenth has no line, and the last ones have many more vertices."""
+    lines = ([[0.0, float(n)] * (40 if n > long_from else 2)] if n % 10 else [] for n in range(1, count + 1))
+    roads = [(str(n), line) for n, line in enumerate(lines, 1)]
+    return with_index(shapefile('PROJCS["ETRS_1989_Portugal_TM06"]', roads))
+
+
+def loose(**networks: dict[str, bytes]) -> dict[str, bytes]:
+    return {f"{stem}.{part}": data for stem, parts in networks.items() for part, data in parts.items()}
+
+
+def test_a_shapefile_is_cut_by_its_bytes_and_any_cuts_give_the_same_records(deliver):
+    network = road_network(1200)
+    parts = {path.suffix[1:]: path for path in Path(deliver(loose(roads=network))).iterdir()}
+    ends = [FIRST, *shapefile_source.even_cuts(parts, 4), Place(1201, len(network["shp"]))]
+    sizes = [end.offset - start.offset + 31 * (end.record_no - start.record_no) for start, end in pairwise(ends)]
+    assert sizes == pytest.approx([sum(sizes) / 4] * 4, rel=0.02)
+    for count in (1, 2, 7, 10**6):
+        ranges = pairwise([FIRST, *shapefile_source.even_cuts(parts, count), None])
+        records = [record for ends in ranges for record in shapefile_source.read_records(parts, *ends)]
+        assert [(r.record_no, r.fields["categoria"], r.shape and r.shape[0][0][1]) for r in records] == [
+            (n, str(n), n if n % 10 else None) for n in range(1, 1201)
+        ]
+
+
+def test_a_shapefile_is_read_in_place_as_if_fetched_whole_whatever_its_index_says(spark, deliver, monkeypatch):
+    large, other = road_network(1200), road_network(1100, long_from=3)
+    sound = {
+        "large": large,
+        "capitals": {part.upper(): data for part, data in large.items()},
+        "stale_index": large | {"shx": other["shx"]},
+        "noisy_index": large | {"shx": random.Random(1).randbytes(5000)},
+        "void_index": large | {"shx": b""},
+        "no_index": {part: data for part, data in large.items() if part != "shx"},
+    }
+    damaged = {
+        "cut": large | {"shp": large["shp"][:-40]},
+        "overlong": large | {"shp": large["shp"] + b"x"},
+        "garbled": large | {"shp": large["shp"][:100_000] + b"\xff" * 2000 + large["shp"][102_000:]},
+        "few_fields": large | {"dbf": other["dbf"]},
+        "many_fields": other | {"dbf": large["dbf"]},
+        "foreign": large | {"prj": b'GEOGCS["Any",AUTHORITY["EPSG","2154"]]'},
+        "only_index": {"shx": large["shx"]},
+    }
+    folder = deliver(loose(**sound, **damaged, none=road_network(0)) | {"small.zip": archive(loose(a=road_network(3)))})
+    session = in_blocks_of(spark, 70_000)
+    session.conf.set(MAX_FILE_SETTING, 5000)
+    in_place = ingest.read_folder(session, "roads", folder)
+    monkeypatch.setattr(shapefile_source, "mounted_path", lambda *_: None)
+    fetched = ingest.read_folder(spark, "roads", folder)
+    assert_same_rows(in_place.rows, fetched.rows)
+    for account in (in_place.files, fetched.files):
+        assert {row.file_name: bool(row.reason) or (row.records, row.skipped) for row in account.collect()} == (
+            {f"{stem}.shp": (1080, 120) for stem in sound}
+            | {f"{stem}.shp": True for stem in damaged}
+            | {"none.shp": (0, 0), "small.zip": (3, 0)}
+        )
+
+    source = session.read.load(folder, "shapefile", max_range_bytes=70_000)
+    assert source.where("file_name = 'large.shp'").select(F.spark_partition_id()).distinct().count() >= 3
+
+
 def test_records_with_any_line_breaks_are_those_of_the_csv_module(spark, deliver):
     draw = random.Random(1)
     pieces = ["a", "b", ",", ",", '"', '""', ',"', '",', "\n", "\n", "\r\n", "\r"]
