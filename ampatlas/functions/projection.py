@@ -125,7 +125,20 @@ def unproject_points(df: DataFrame) -> DataFrame:
     return _add_converted(df, "x", "y", _to_degrees())
 
 
+def _convert_each(path: str, steps: list[str]) -> str:
+    return reduce(lambda points, step: f"transform({points}, p -> {step})", steps, path)
+
+
+def in_metres(path: str) -> str:
+    """An array of points whose ``x`` and ``y`` are longitude and latitude, projected."""
+    return _convert_each(path, _to_metres())
+
+
+def in_degrees(path: str) -> str:
+    """The ``longitude`` and ``latitude`` of each in an array of projected points."""
+    return _convert_each(path, _to_degrees())
+
+
 def reproject(path: str, srid: str) -> str:
     """An array of points in metres, projected only if the column ``srid`` says that it is in degrees."""
-    projected = reduce(lambda points, step: f"transform({points}, p -> {step})", _to_metres(), path)
-    return f"if({srid} IN {DEGREE_SRIDS}, {projected}, {path})"
+    return f"if({srid} IN {DEGREE_SRIDS}, {in_metres(path)}, {path})"

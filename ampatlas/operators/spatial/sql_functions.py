@@ -18,7 +18,17 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from ampatlas.functions.geometry import CROSSES_RAY, LENGTH, complete_vertices, join_parts, of_struct, segment_distance
+from ampatlas.functions.geometry import (
+    CROSSES_RAY,
+    LENGTH,
+    complete_vertices,
+    distance,
+    join_parts,
+    of_struct,
+    segment_distance,
+    side,
+)
+from ampatlas.functions.projection import in_degrees, in_metres
 from ampatlas.operators.spatial.clipping import ON_EDGE_M, cut_positions
 from ampatlas.schemas import LINES, POINT, POLYGONS
 
@@ -76,6 +86,22 @@ def _length_inside() -> str:
     return _let("edges", _RING_EDGES, _total(lengths))
 
 
+def _intersects() -> str:
+    """A segment ``s`` that meets no edge ``e`` lies wholly inside or wholly outside, so one of its ends decides."""
+
+    def straddles(ends: str, line: str) -> str:
+        turn = f"signum({of_struct(line, side('{0}', '{1}'))})".format
+        return f"{turn(f'{ends}.x1', f'{ends}.y1')} * {turn(f'{ends}.x2', f'{ends}.y2')} <= 0"
+
+    meets = " AND ".join(
+        f"{a}.x1 <= {b}.x2 AND least({a}.y1, {a}.y2) <= greatest({b}.y1, {b}.y2) AND {straddles(a, b)}"
+        for a, b in ("se", "es")
+    )
+    starts_inside = _let("m", "(s.x1 AS x, s.y1 AS y)", _inside("m", "edges"))
+    touching = f"exists({_LINE_SEGMENTS}, s -> exists(edges, e -> {meets}) OR {starts_inside})"
+    return f"{_let('edges', _RING_EDGES, touching)} IS TRUE"
+
+
 def _box_cells(xs: str, ys: str) -> str:
     """The cells within ``reach`` of the bounding box of some coordinates."""
     columns, rows = (
@@ -95,11 +121,27 @@ def _line_cells() -> str:
 
 
 _TO_POLYGON = _let("edges", _RING_EDGES, f"if({_inside('point', 'edges')}, 0D, {_distance('point', 'edges')})")
+_WITHIN = _let("edges", _RING_EDGES, f"{_inside('point', 'edges')} AND {_distance('point', 'edges')} > 0")
 _POLYGON_CELLS = _let("e", _RING_EDGES, _box_cells("e.x1 || e.x2", "e.y1 || e.y2"))
 _POINT, _LINES, _POLYGONS = f"point {POINT}", f"lines {LINES}", f"polygons {POLYGONS}"
 
 FUNCTIONS = {
     "st_point": SqlFunction("x double, y double", POINT, "named_struct('x', x, 'y', y)", "A point in metres."),
+    "st_from_degrees": SqlFunction(
+        "longitude double, latitude double",
+        POINT,
+        f"{in_metres('array((longitude AS x, latitude AS y))')}[0]",
+        "A position in degrees as a point in metres. Its coordinates are null if it cannot be projected.",
+    ),
+    "st_to_degrees": SqlFunction(
+        _POINT,
+        "struct<longitude: double, latitude: double>",
+        f"{in_degrees('array(point)')}[0]",
+        "The longitude and latitude of a point.",
+    ),
+    "st_distance": SqlFunction(
+        f"{_POINT}, other {POINT}", "double", distance("point.x", "point.y", "other.x", "other.y"), "Metres apart."
+    ),
     "st_distance_to_line": SqlFunction(
         f"{_POINT}, {_LINES}", "double", _distance("point", _LINE_SEGMENTS), "Metres to the nearest segment."
     ),
@@ -121,6 +163,12 @@ FUNCTIONS = {
     "st_covers": SqlFunction(
         f"{_POLYGONS}, {_POINT}", "boolean", f"{_TO_POLYGON} <=> 0D", "Whether the point is inside or on an edge."
     ),
+    "st_within": SqlFunction(
+        f"{_POINT}, {_POLYGONS}", "boolean", f"{_WITHIN} IS TRUE", "Whether the point is inside and on no edge."
+    ),
+    "st_intersects": SqlFunction(
+        f"{_LINES}, {_POLYGONS}", "boolean", _intersects(), "Whether the lines enter or touch the polygons."
+    ),
     "st_length": SqlFunction(
         _LINES, "double", _total(f"transform({_LINE_SEGMENTS}, s -> {of_struct('s', LENGTH)})"), "Metres of line."
     ),

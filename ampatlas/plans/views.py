@@ -96,15 +96,31 @@ DISTRICT_SUPPLY_AND_USE = """
     WHERE upper(s.district) = upper(:district)
     GROUP BY s.municipality_code, s.municipality"""
 
-# Spark's size estimates ignore that the roads are spread over cells, so the hint keeps it from broadcasting them.
-SUPPLY_BESIDE_ROADS = """
-    WITH beside AS (
-        SELECT /*+ MERGE(s) */ r.road_id, s.station_id, s.has_fast, s.total_kw,
+# The stations of a crowded cell are dealt into parts, and only that cell's segments are copied to each part. A part
+# has at least CELL_STATIONS stations and one in _MAX_CROWDED of all, so fewer cells than that are ever broadcast.
+CELL_STATIONS = 1000
+_MAX_CROWDED = 100_000
+
+# Spark's size estimates ignore that the roads are spread over cells, so a hint keeps it from broadcasting them.
+SUPPLY_BESIDE_ROADS = f"""
+    WITH placed AS (
+        SELECT station_id, has_fast, total_kw, geom, st_cell(geom, 4 * :metres + 100) AS cell FROM stations
+    ), crowded AS (
+        SELECT cell,
+               ceil(count(*) / (SELECT greatest(count(*) / {_MAX_CROWDED}, :cell_stations) FROM stations)) AS parts
+        FROM placed GROUP BY cell HAVING parts > 1
+    ), dealt AS (
+        SELECT /*+ BROADCAST(k) */ s.*, pmod(xxhash64(station_id), coalesce(parts, 1)) AS part
+        FROM placed s LEFT JOIN crowded k ON k.cell = s.cell
+    ), segments AS (
+        SELECT /*+ BROADCAST(k) */ r.road_id, c.cell, c.segment, explode(sequence(0, coalesce(parts, 1) - 1)) AS part
+        FROM roads r JOIN LATERAL st_line_cells(r.geom, :metres + 1, 4 * :metres + 100) c
+        LEFT JOIN crowded k ON k.cell = c.cell
+    ), beside AS (
+        SELECT /*+ MERGE(s) */ c.road_id, s.station_id, s.has_fast, s.total_kw,
                min(st_distance_to_line(s.geom, c.segment)) AS distance_m
-        FROM roads r
-        JOIN LATERAL st_line_cells(r.geom, :metres + 1, 4 * :metres + 100) c
-        JOIN stations s ON st_cell(s.geom, 4 * :metres + 100) = c.cell AND st_near_line(s.geom, c.segment, :metres)
-        GROUP BY r.road_id, s.station_id, s.has_fast, s.total_kw
+        FROM segments c JOIN dealt s ON s.cell = c.cell AND s.part = c.part AND st_near_line(s.geom, c.segment, :metres)
+        GROUP BY c.road_id, s.station_id, s.has_fast, s.total_kw
     ), corridors AS (
         SELECT road_id, count(*) AS stations, sum(has_fast) AS fast_stations, sum(total_kw) AS total_kw,
                avg(distance_m) AS mean_distance_m
@@ -146,4 +162,5 @@ def road_corridor_sql_report(spark: SparkSession, data_dir: str, **options) -> D
     """Register the map views and geometry functions, and ask them what supply lies within ``corridor_m`` of a road."""
     study = Study(spark, data_dir, **options)
     study.side_by_side(partial(register_views, study, MAP_VIEWS), partial(register_functions, spark))
-    return spark.sql(SUPPLY_BESIDE_ROADS, args={"metres": float(study.settings.corridor_m)})
+    limits = {"metres": float(study.settings.corridor_m), "cell_stations": CELL_STATIONS}
+    return spark.sql(SUPPLY_BESIDE_ROADS, args=limits)

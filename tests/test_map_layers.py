@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+import re
 import struct
 
 import numpy as np
@@ -13,6 +14,7 @@ from ampatlas.operators.cycles import rank_cycles
 from ampatlas.operators.spatial import boundaries, clipping
 from ampatlas.operators.spatial.sql_functions import register_functions
 from ampatlas.operators.spatial.union import union_polygons
+from ampatlas.plans.views import SUPPLY_BESIDE_ROADS
 from ampatlas.schemas import LINES, POINT, POLYGONS
 from ampatlas.storage.geoparquet import Box, GeoLayer
 from tests import brute_force
@@ -204,6 +206,59 @@ def test_sql_joins_by_cell_lose_no_pair_and_need_neither_python_nor_all_pairs(wi
         assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop"))
 
 
+def test_sql_positions_go_to_metres_and_back(with_functions):
+    places = [(-9.14, 38.72), (-6.2, 41.9), (-8.13, 37.0)]
+    table = frame(with_functions, "lon double, lat double", [*places, (None, 40.0), (120.0, 40.0)])
+    points = table.selectExpr("*", "st_from_degrees(lon, lat) AS p")
+    points = points.selectExpr("*", "st_to_degrees(p) AS back", "st_distance(p, st_point(3, 4)) AS metres")
+    found = {row[:2]: row[2:] for row in points.select("lon", "lat", "p.*", "metres", "back.*").collect()}
+    for place in places:
+        (x, y), values = brute_force.project(*place), found.pop(place)
+        assert values[:3] == pytest.approx((x, y, math.dist((x, y), (3, 4))), abs=1e-3)
+        assert values[3:] == pytest.approx(place, abs=1e-9)
+    assert list(found.values()) == [(None,) * 5] * 2
+
+
+def test_in_sql_a_line_that_only_touches_intersects_but_a_point_on_an_edge_is_not_within(with_functions):
+    draw, shapes = np.random.default_rng(5), [[[box(0, 0, 6, 6), box(1, 1, 5, 5)]], None, *tangles(4, 4)]
+    cases = [(path(*draw.integers(-1, 8, 4)), geom) for geom in shapes for _ in range(60)]
+    rows = [(n, line[0], [line], geom) for n, (line, geom) in enumerate(cases)]
+    table = frame(with_functions, f"n int, p {POINT}, lines {LINES}, geom {POLYGONS}", rows)
+    found = table.selectExpr("n", "st_within(p, geom)", "st_intersects(lines, geom)").collect()
+    for n, within, intersects in found:
+        segment, edges = brute_force.segments([cases[n][0]]), brute_force.edges(cases[n][1])
+        ends = segment.reshape(2, 2)
+        assert within == (brute_force.inside(*ends[0], edges) and brute_force.distance(*ends[0], edges) > 1e-9)
+        assert intersects == (
+            any(brute_force.inside(*end, edges) or brute_force.distance(*end, edges) < 1e-9 for end in ends)
+            or any(brute_force.distance(*corner, segment) < 1e-9 for corner in edges.reshape(-1, 2))
+            or any(brute_force.any_crossing(np.vstack([segment, edge])) for edge in edges)
+        )
+    assert {row[1:] for row in found} == {(False, False), (False, True), (True, True)}
+
+
+@pytest.mark.parametrize("cell_stations", [10**6, 15])
+def test_a_crowded_cell_is_dealt_into_parts_without_changing_any_corridor(with_functions, cell_stations):
+    draw = np.random.default_rng(6)
+    spots = draw.uniform(0, 1000, (200, 2)).tolist() + [[500.0, 510.0]] * 100
+    lines = [[path(0, 500, 1000, 500)], None, *([path(*draw.uniform(0, 1000, 6))] for _ in range(6))]
+    stations = [(str(n), n % 2, float(n), path(*spot)[0]) for n, spot in enumerate(spots)] + [("lost", 1, 1.0, None)]
+    roads = [{"road_id": n, "geom": geom} for n, geom in enumerate(lines)]
+    for name, columns, rows in (
+        ("stations", f"station_id string, has_fast int, total_kw double, geom {POINT}", stations),
+        ("roads", f"road_id bigint, road_number string, category string, geom {LINES}", roads),
+    ):
+        frame(with_functions, columns, rows).createOrReplaceTempView(name)
+    report = with_functions.sql(SUPPLY_BESIDE_ROADS, args={"metres": 30.0, "cell_stations": cell_stations})
+    found = by_key(report, "road_id")
+    for road, geom in enumerate(lines):
+        metres = np.array([brute_force.distance(*spot, brute_force.segments(geom or [])) for spot in spots])
+        near = np.flatnonzero(metres <= 30)
+        expected = [len(near), sum(near % 2), sum(near), metres[near].mean()] if len(near) else [0, 0, None, None]
+        assert list(found[road].values())[4:] == pytest.approx(expected)
+    assert re.search(r"SortMergeJoin \[cell#\w+, part#", report._jdf.queryExecution().executedPlan().toString())
+
+
 def test_districts_cover_the_ground_of_their_municipalities(results, rough_dir):
     areas, members = column(results["repair_polygon_topology"], "municipality_code", "area_m2"), {}
     for row in rows_of(pq.read_table(f"{rough_dir}/municipalities.parquet")):
