@@ -1,7 +1,9 @@
 """Reading malformed pages, finding shared runs, and extracting articles from made-up sites."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -35,6 +37,25 @@ def extracted(spark, pages: list[tuple[str, str]], **options) -> list[list[str]]
     return [texts[n].splitlines() for n in range(len(pages))]
 
 
+def plain_extraction(pages: list[str], length: int = 6) -> list[list[str]]:
+    """The kept blocks of a host whose markup declares nothing, by counting every run of tokens on every page."""
+    parsed = [[(text, (path, *text.split(" "), path), box) for text, path, _, box, *_ in read_blocks(p)] for p in pages]
+    streams = [sum((tokens for _, tokens, _ in page), ()) for page in parsed]
+    distinct = set(filter(None, streams))
+    seen = Counter(run for s in distinct for run in {s[at : at + length] for at in range(len(s) - length + 1)})
+    results = []
+    for page, stream in zip(parsed, streams, strict=True):
+        sharing = np.ones(len(stream))
+        for at in range(len(stream) - length + 1):
+            sharing[at : at + length] = np.maximum(sharing[at : at + length], seen[stream[at : at + length]])
+        shares, own_text = np.split(sharing, np.cumsum([len(tokens) for _, tokens, _ in page])), Counter()
+        for (text, _, box), share in zip(page, shares):
+            own_text[box] += len(text) * np.mean(1 / share)
+        needed = dict.fromkeys(own_text, 2) | {box: max(3, len(distinct) / 2) for box, _ in own_text.most_common(1)}
+        results.append([text for (text, _, box), s in zip(page, shares) if sum(s >= needed[box]) < 0.8 * len(s)])
+    return results
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [
@@ -68,6 +89,27 @@ def test_repetition_alone_finds_the_template_however_the_host_is_cut(any_session
     assert extracted(any_session, pages, shard_bytes=shard_bytes) == [article(seed) for seed in range(120)]
 
 
+@pytest.mark.parametrize("shard_bytes", [10**9, 2500])
+def test_random_sites_lose_what_a_plain_count_of_shared_runs_says(spark, shard_bytes):
+    draw = random.Random(2)
+    stock = [prose(seed, draw.randint(1, 14)) for seed in range(90)]
+
+    def line() -> str:
+        own = prose(draw.randrange(10**9), draw.choice([0, 0, 0, 1, 2, 25]), "south")
+        return f"<div>{draw.choices(stock, [1 / rank for rank in range(1, 91)])[0]} {own}</div>"
+
+    def site(size: int) -> list[str]:
+        boxes = (["".join(line() for _ in range(draw.randint(1, 4))) for _ in range(3)] for _ in range(size))
+        pages = ["".join(f"<div>{box}</div>" for box in page) for page in boxes]
+        return [*pages, *pages[:1] * 5, ""]
+
+    sites = {f"//host{size}.example/": site(size) for size in (1, 4, 45)}
+    pages = [(url, page) for url, htmls in sites.items() for page in htmls]
+    expected = [text for htmls in sites.values() for text in plain_extraction(htmls)]
+    assert 0.2 < sum(map(len, expected)) / sum(len(read_blocks(page)) for _, page in pages) < 0.8
+    assert extracted(spark, pages, shard_bytes=shard_bytes) == expected
+
+
 @pytest.mark.parametrize("shard_bytes", [10**9, 300])
 def test_a_declared_article_loses_only_what_most_pages_have(spark, shard_bytes):
     texts = [article(seed) + ["A popular quotation"] * (seed < 15) for seed in range(20)]

@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -23,6 +25,45 @@ def hidden_in_prose(seed: int, words: int) -> str:
     return f"{prose(seed, before)}\n{insulting(seed)} {prose(-seed, words - before)}"
 
 
+def split_mix(value: int) -> int:
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value %= 2**64
+        value = (value ^ value >> shift) * factor
+    return value
+
+
+def plain_features(word: str) -> list[int]:
+    """The signed hashes of one word and of its stems."""
+    data = word.encode()
+
+    def number(part: bytes) -> int:
+        return int.from_bytes(part, "little")
+
+    whole = split_mix(split_mix(number(data[:8].rjust(8, b"\0"))) + len(data)) ^ number(data[-8:].rjust(8, b"\0"))
+    if len(data) > 16:
+        whole += sum(split_mix(split_mix(number(data[at : at + 8])) + at) for at in range(len(data) - 8))
+    rests = [word[at:].encode() for at in range(len(word) if len(data) > 16 or max(data) >= 0xE0 else 1)]
+    stems = [number(rest[:size]) for rest in rests for size in (4, 6) if len(rest) >= size]
+    return [(split_mix(value) + 2**63) % 2**64 - 2**63 for value in (whole, *stems)]
+
+
+def plain_scores(texts: list[str], model: toxicity.ToxicityModel) -> list[float]:
+    """One minus the product of every sentence's chance to be clean, which is 1 for a sentence without evidence."""
+    weights = dict(zip(model.features.slots.tolist(), model.weights.tolist(), strict=True))
+    guards, size = set(model.features.guards.tolist()), model.features.size
+
+    @cache
+    def weight(word: str) -> float:
+        return sum(weights.get(feature % size, 0) for feature in plain_features(word) if feature >> 42 in guards)
+
+    def clean(sentence: str) -> float:
+        words = re.findall(r"[^\x00-\x60\x7B-\xBF\u2000-\u207F\u3000-\u303F]+", sentence.lower())
+        return (1 + math.exp(-2)) / (1 + math.exp(min(sum(map(weight, words)) - 2, 700)))
+
+    sentences = (re.split(r"(?<=[\n。！？])|(?<=[.!?])(?=[\x00-\x20])", text or "") for text in texts)
+    return [1 - math.exp(-model.leak) * math.prod(map(clean, parts)) for parts in sentences]
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     texts = [hidden_in_prose(n, 150) if n % 5 == 0 else prose(n, 150, ("north", "east")[n % 2]) for n in range(300)]
@@ -96,6 +137,16 @@ def test_labels_of_one_kind_teach_nothing(training):
     assert toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels.where("toxic = 1"))).count() == docs.count()
 
 
+def test_toxicity_scores_equal_a_product_over_plainly_split_sentences(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    texts = column(read_corpus_table(spark, data_dir, "documents"), "doc_id", "text")
+    found = by_key(queries.toxicity_scores(spark, data_dir), "doc_id")
+    expected = plain_scores(list(texts.values()), queries.toxicity_model(spark, data_dir))
+    assert min(expected) < 0.5 < max(expected)
+    assert [found[number]["score"] for number in texts] == pytest.approx(expected, abs=1e-9)
+    assert [found[number]["predicted"] for number in texts] == [int(score >= 0.5) for score in expected]
+
+
 def test_held_out_accuracy(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scores = queries.toxicity_scores(spark, data_dir).where("held_out")
