@@ -11,11 +11,15 @@ anchor. Neighbouring windows mostly share their anchor and travel together as on
 
 Steps 3 and 4 are one plan and share one shuffle of the texts. Nothing that grows with the corpus is broadcast.
 One search can serve several lengths: the shortest gives the anchors, and tied suffixes are sorted on to the next.
+
+A common line in ever new surroundings gives one anchor more distinct pieces than a task can sort. These pieces become
+the texts of another search, whose anchors come from longer strings and so take in the surroundings. If need be, a
+third uses the whole window, and then all windows of an anchor are equal and few distinct pieces are left of them.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,7 @@ from ampatlas.llm import blocks
 from ampatlas.llm.blocks import TextBlock
 from ampatlas.llm.corpus import ROW_KEY, row_key, utf8_bytes
 from ampatlas.llm.deep_shallow import rank_suffixes
-from ampatlas.operators.joins import lookup_join, row_bytes
+from ampatlas.operators.joins import fits_broadcast, lookup_join, row_bytes
 from ampatlas.operators.ranking import first_per_group
 from ampatlas.storage.scratch import stage, stage_observed
 
@@ -41,25 +45,32 @@ PASSAGE_MATCH_BYTES = 200
 BUCKET_SUFFIXES = 50_000
 MAX_ANCHOR_SUFFIXES = 500_000
 
+_LAST_LEVEL = 2
 _PIECE_ID = ["anchor", "digest"]
 _PIECES = "pieces array<struct<anchor bigint, digest bigint, start int, windows int, size int, periodic boolean>>"
 _STRETCHES = "anchor bigint, digest bigint, length bigint, first bigint, last bigint"
 _SPANS = "array<struct<start bigint, end bigint>>"
 
 
-def _anchors(data: np.ndarray, length: int) -> np.ndarray:
+def _anchor_width(length: int, level: int) -> int:
+    """The bytes of the strings that give a window its anchor: at most a third of it, then seven eighths, then all."""
+    third = 2 ** ((length // 3).bit_length() - 1)
+    return max((third, length - length // 8, length)[level], 8)
+
+
+def _anchors(data: np.ndarray, length: int, width: int) -> np.ndarray:
     """Each window's anchor. The lowest bit tells whether the window begins with the string that gave it."""
-    hashes, width = blocks.scramble(blocks.eight_bytes(data)[:-7].copy()), 8
-    while 6 * width <= length:
-        hashes, width = hashes[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + hashes[width:], 2 * width
+    hashes, hashed = blocks.scramble(blocks.eight_bytes(data)[:-7].copy()), 8
+    while step := min(hashed, width - hashed):
+        hashes, hashed = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * hashed) + hashes[step:], hashed + step
     least = blocks.sliding(np.minimum, hashes, length - width + 1)
     return (least << 1 | (hashes[: len(least)] == least)).view(np.int64)
 
 
-def _cut_pieces(texts: pa.Array, length: int, depth: int) -> list[pa.Array]:
+def _cut_pieces(texts: pa.Array, length: int, depth: int, width: int) -> list[pa.Array]:
     """Cut each text into runs of at most ``length`` windows with the same anchor, each read on to ``depth`` bytes."""
-    block = TextBlock.of(texts)
-    marked = blocks.per_window(partial(_anchors, length=length), block.data, length)[block.whole_windows(length)]
+    block, anchor = TextBlock.of(texts), partial(_anchors, length=length, width=width)
+    marked = blocks.per_window(anchor, block.data, length)[block.whole_windows(length)]
     anchors, text_starts = marked >> 1, blocks.offsets_of(block.window_counts(length))
     runs = np.union1d(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, text_starts)
     parts = -(-np.diff(runs) // length)
@@ -80,16 +91,20 @@ def _cut_pieces(texts: pa.Array, length: int, depth: int) -> list[pa.Array]:
     return [blocks.nest(pieces, np.bincount(owners, minlength=len(block)))]
 
 
-def _candidates(docs: DataFrame, length: int, depth: int) -> DataFrame:
+def _candidates(rows: DataFrame, lengths: Sequence[int], level: int) -> DataFrame:
     """Every occurrence of a piece that shares its anchor with another piece, or that may repeat itself."""
-    cut = blocks.block_columns(partial(_cut_pieces, length=length, depth=depth), _PIECES, utf8_bytes())["pieces"]
-    keyed = docs.select(*row_key(), cut.alias("pieces"))
+    cut = partial(_cut_pieces, length=lengths[0], depth=lengths[-1], width=_anchor_width(lengths[0], level))
+    keyed = rows.select(*ROW_KEY, blocks.block_columns(cut, _PIECES, utf8_bytes())["pieces"].alias("pieces"))
     pieces = stage(keyed.select(*ROW_KEY, F.inline_outer("pieces")).where("anchor IS NOT NULL"))
     uses = pieces.groupBy("anchor").agg(F.expr("sum(if(periodic, 2, 1)) AS uses"))
     shared = uses.where("uses > 1").select("anchor")
     return stage(lookup_join(pieces, shared, ["anchor"], ROW_KEY, "left_semi", lookup_bytes=math.inf))
 
 
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    return first_per_group(rows.repartition(*ROW_KEY), ROW_KEY, ROW_KEY).drop("rank")
+
+
 def _with_bytes(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """Fetch the ``bytes`` of each distinct piece from the one text that was chosen for it."""
 
@@ -134,42 +149,48 @@ def _sorted_stretches(pieces: DataFrame, suffixes: int, lengths: Sequence[int])
     return dealt.applyInArrow(lambda bucket: _sort_bucket(bucket, lengths), _STRETCHES)
 
 
-def _counted_stretches(pieces: DataFrame, distinct: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """The same for pieces whose anchor is too crowded for one task.
+def _recut_stretches(
+    rows: DataFrame, crowded: DataFrame, lengths: Sequence[int], max_anchor_suffixes: int, level: int
+) -> Iterator[DataFrame]:
+    """The same, length by length, for pieces whose anchor is too crowded, by a search on the next ``level``.
 
-    Their windows are spread and counted by a 128-bit hash. Those that occur once name their piece, and all
-    other windows are repeats, so a frequent window is never a join key.
+    Equal windows have the same anchor, so all partners of a crowded piece's windows lie in crowded pieces too.
     """
-
-    def by_length(df: DataFrame) -> DataFrame:
-        fitting = df.withColumn("length", F.explode(F.lit(list(lengths)).cast("array<bigint>"))).where("length <= size")
-        return fitting.selectExpr("*", "sequence(0L, least(windows - 1, size - length)) AS places")
-
-    key, window = [*_PIECE_ID, "length"], F.expr("unhex(md5(substring(bytes, place + 1, length)))")
-    windows = by_length(pieces.withColumn("size", F.length("bytes"))).withColumn("place", F.explode("places"))
-    owner = (F.min(name).alias(name) for name in [*key, "place"])
-    counted = windows.groupBy(window).agg(F.sum("copies").alias("copies"), *owner)
-    unique = counted.where("copies = 1").groupBy(*key).agg(F.collect_list("place").alias("unique_places"))
-    repeated = "array_except(places, coalesce(unique_places, array())) AS repeated"
-    stretches = by_length(distinct).join(unique, key, "left").selectExpr(*key, repeated).where("size(repeated) > 0")
-    return stretches.selectExpr(*key, "array_min(repeated) AS first", "array_max(repeated) AS last")
+    owners, seen = stage_observed(crowded.select(*ROW_KEY).distinct())
+    if fits_broadcast(rows.sparkSession, seen["rows"] * row_bytes(owners)):
+        rows = rows.join(F.broadcast(owners), ROW_KEY, "left_semi")
+    pieces = stage(_with_bytes(_distinct_texts(rows), crowded))
+    # Two rows make a piece a repeat as well as any greater number of copies does.
+    pieces = pieces.selectExpr("*", "explode(sequence(1L, least(copies, 2)))")
+    for length in lengths:
+        texts = pieces.selectExpr(*_PIECE_ID, f"string(left(bytes, windows + {length - 1}))").toDF(*ROW_KEY, "text")
+        spans = _repeated_spans(texts, [length], max_anchor_suffixes, level).groupBy(*ROW_KEY, "length")
+        yield spans.agg(F.min("start"), F.max("end") - length).toDF(*_PIECE_ID, "length", "first", "last")
 
 
 def _repeated_stretches(
-    texts: DataFrame, candidates: DataFrame, lengths: Sequence[int], max_anchor_suffixes: int
+    rows: DataFrame, candidates: DataFrame, lengths: Sequence[int], max_anchor_suffixes: int, level: int
 ) -> DataFrame:
     chosen = F.min(F.struct(*ROW_KEY, "start", "windows", "size")).alias("chosen")
     distinct = candidates.groupBy(*_PIECE_ID).agg(F.count("*").alias("copies"), chosen)
     distinct, seen = stage_observed(distinct.select(*_PIECE_ID, "copies", "chosen.*"), suffixes="sum(windows)")
     loads = distinct.groupBy("anchor").agg(F.sum("windows").alias("load"))
-    loads, crowding = stage_observed(loads.where(F.col("load") > max_anchor_suffixes))
-    if not crowding["rows"]:
-        return _sorted_stretches(_with_bytes(texts, distinct), seen["suffixes"] or 0, lengths)
+    loads, crowding = stage_observed(loads.where(F.col("load") > max_anchor_suffixes), suffixes="sum(load)")
+    if not crowding["rows"] or level == _LAST_LEVEL:
+        return _sorted_stretches(_with_bytes(_distinct_texts(rows), distinct), seen["suffixes"] or 0, lengths)
 
     loaded = lookup_join(distinct, loads, ["anchor"], ["digest"], "left", crowding["rows"] * row_bytes(loads))
-    ordinary, crowded = loaded.where("load IS NULL"), loaded.where("load IS NOT NULL")
-    stretches = _sorted_stretches(_with_bytes(texts, ordinary), seen["suffixes"], lengths)
-    return stretches.unionByName(_counted_stretches(_with_bytes(texts, crowded), crowded, lengths))
+    ordinary = _with_bytes(_distinct_texts(rows), loaded.where("load IS NULL"))
+    recut = _recut_stretches(rows, loaded.where("load IS NOT NULL"), lengths, max_anchor_suffixes, level + 1)
+    return reduce(DataFrame.union, recut, _sorted_stretches(ordinary, seen["suffixes"] - crowding["suffixes"], lengths))
+
+
+def _repeated_spans(rows: DataFrame, lengths: Sequence[int], max_anchor_suffixes: int, level: int = 0) -> DataFrame:
+    """For each ``length``, the bytes from ``start`` to ``end`` that each piece of a keyed ``text`` has in repeats."""
+    candidates = _candidates(rows, lengths, level)
+    stretches = _repeated_stretches(rows, candidates, lengths, max_anchor_suffixes, level)
+    spans = lookup_join(candidates, stretches, _PIECE_ID, ROW_KEY, lookup_bytes=math.inf)
+    return spans.selectExpr(*ROW_KEY, "length", "start + first AS start", "start + last + length AS end")
 
 
 def _maximal_spans(spans: DataFrame) -> DataFrame:
@@ -209,12 +230,8 @@ def _search(docs: DataFrame, lengths: Sequence[int], max_anchor_suffixes: int =
     lengths = sorted(set(lengths))
     if lengths[0] < 8:
         raise ValueError("a repeat has at least 8 bytes")
-    candidates = _candidates(docs, lengths[0], lengths[-1])
-    texts = first_per_group(docs.select(*row_key(), "text").repartition(*ROW_KEY), ROW_KEY, ROW_KEY).drop("rank")
-    stretches = _repeated_stretches(texts, candidates, lengths, max_anchor_suffixes)
-    spans = lookup_join(candidates, stretches, _PIECE_ID, ROW_KEY, lookup_bytes=math.inf)
-    spans = spans.selectExpr(*ROW_KEY, "length", "start + first AS start", "start + last + length AS end")
-
+    keyed = docs.select(*row_key(), "text")
+    texts, spans = _distinct_texts(keyed), _repeated_spans(keyed, lengths, max_anchor_suffixes)
     others = docs.select(*row_key(), F.struct("*").withField("text", F.lit("")).alias("row"))
     rows = texts.join(_maximal_spans(spans).hint("merge"), ROW_KEY, "left").join(others.hint("merge"), ROW_KEY)
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row"), "repeats")

@@ -102,6 +102,19 @@ def test_one_search_serves_two_lengths(shuffling, max_anchor_suffixes):
     assert [row["passage_spans"] for row in rows] == plain_passages(texts, 24, 7, 60)
 
 
+def test_a_common_line_in_new_surroundings_is_sorted_in_buckets_of_bounded_size(spark, monkeypatch):
+    draw, line, loads, sort = random.Random(3), prose(9, 40)[:75], [], suffix_dedup._sorted_stretches
+
+    def watched(pieces, *arguments):
+        loads.append(pieces.groupBy("anchor").sum("windows").selectExpr("coalesce(max(`sum(windows)`), 0)").first()[0])
+        return sort(pieces, *arguments)
+
+    monkeypatch.setattr(suffix_dedup, "_sorted_stretches", watched)
+    texts = [line.join("".join(draw.choices("abcé", k=60)) for _ in range(2)) for _ in range(300)]
+    assert_plain_removal(spark, texts + texts[:5] * 3, 80, max_anchor_suffixes=200)
+    assert len(loads) == 3 and 0 < max(loads) <= 200
+
+
 def test_characters_that_a_span_cuts_leave_the_text_and_rows_without_id_are_copies(spark):
     shared, other = prose(3, 100), prose(4, 100)
     rows = [{"doc_id": 1, "text": f"a{shared}é!"}, {"doc_id": 1, "text": f"b{shared}è?"}, *[{"text": other}] * 2]
