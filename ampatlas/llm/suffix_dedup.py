@@ -19,7 +19,7 @@ third uses the whole window, and then all windows of an anchor are equal and few
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -91,10 +91,27 @@ def _cut_pieces(texts: pa.Array, length: int, depth: int, width: int) -> list[pa
     return [blocks.nest(pieces, np.bincount(owners, minlength=len(block)))]
 
 
+def _pieces(lengths: Sequence[int], level: int) -> Column:
+    """The pieces of a ``text``. On the first level one cut serves all lengths.
+
+    Later the text is a crowded piece, whose ``windows`` are cut once for each length. The new anchors take in the old
+    one and the length, so a window never meets itself from another cut, and all cuts can share one search.
+    """
+
+    def cut(text: Column, length: int, depth: int) -> Column:
+        cutter = partial(_cut_pieces, length=length, depth=depth, width=_anchor_width(length, level))
+        return blocks.block_columns(cutter, _PIECES, text)["pieces"]
+
+    def recut(length: int) -> Column:
+        pieces = cut(F.substring(utf8_bytes(), 1, F.col("windows") + length - 1), length, length)
+        return F.transform(pieces, lambda p: p.withField("anchor", F.xxhash64(ROW_KEY[0], F.lit(length), p.anchor)))
+
+    return F.concat(*map(recut, lengths)) if level else cut(utf8_bytes(), lengths[0], lengths[-1])
+
+
 def _candidates(rows: DataFrame, lengths: Sequence[int], level: int) -> DataFrame:
     """Every occurrence of a piece that shares its anchor with another piece, or that may repeat itself."""
-    cut = partial(_cut_pieces, length=lengths[0], depth=lengths[-1], width=_anchor_width(lengths[0], level))
-    keyed = rows.select(*ROW_KEY, blocks.block_columns(cut, _PIECES, utf8_bytes())["pieces"].alias("pieces"))
+    keyed = rows.select(*ROW_KEY, _pieces(lengths, level).alias("pieces"))
     pieces = stage(keyed.select(*ROW_KEY, F.inline_outer("pieces")).where("anchor IS NOT NULL"))
     uses = pieces.groupBy("anchor").agg(F.expr("sum(if(periodic, 2, 1)) AS uses"))
     shared = uses.where("uses > 1").select("anchor")
@@ -151,8 +168,8 @@ def _sorted_stretches(pieces: DataFrame, suffixes: int, lengths: Sequence[int])
 
 def _recut_stretches(
     rows: DataFrame, crowded: DataFrame, lengths: Sequence[int], max_anchor_suffixes: int, level: int
-) -> Iterator[DataFrame]:
-    """The same, length by length, for pieces whose anchor is too crowded, by a search on the next ``level``.
+) -> DataFrame:
+    """The same for pieces whose anchor is too crowded, by a search on the next ``level``.
 
     Equal windows have the same anchor, so all partners of a crowded piece's windows lie in crowded pieces too.
     """
@@ -162,10 +179,9 @@ def _recut_stretches(
     pieces = stage(_with_bytes(_distinct_texts(rows), crowded))
     # Two rows make a piece a repeat as well as any greater number of copies does.
     pieces = pieces.selectExpr("*", "explode(sequence(1L, least(copies, 2)))")
-    for length in lengths:
-        texts = pieces.selectExpr(*_PIECE_ID, f"string(left(bytes, windows + {length - 1}))").toDF(*ROW_KEY, "text")
-        spans = _repeated_spans(texts, [length], max_anchor_suffixes, level).groupBy(*ROW_KEY, "length")
-        yield spans.agg(F.min("start"), F.max("end") - length).toDF(*_PIECE_ID, "length", "first", "last")
+    texts = pieces.selectExpr(*_PIECE_ID, "windows", "string(bytes)").toDF(*ROW_KEY, "windows", "text")
+    spans = _repeated_spans(texts, lengths, max_anchor_suffixes, level).groupBy(*ROW_KEY, "length")
+    return spans.agg(F.min("start"), F.max("end") - F.col("length")).toDF(*_PIECE_ID, "length", "first", "last")
 
 
 def _repeated_stretches(
@@ -182,7 +198,7 @@ def _repeated_stretches(
     loaded = lookup_join(distinct, loads, ["anchor"], ["digest"], "left", crowding["rows"] * row_bytes(loads))
     ordinary = _with_bytes(_distinct_texts(rows), loaded.where("load IS NULL"))
     recut = _recut_stretches(rows, loaded.where("load IS NOT NULL"), lengths, max_anchor_suffixes, level + 1)
-    return reduce(DataFrame.union, recut, _sorted_stretches(ordinary, seen["suffixes"] - crowding["suffixes"], lengths))
+    return _sorted_stretches(ordinary, seen["suffixes"] - crowding["suffixes"], lengths).union(recut)
 
 
 def _repeated_spans(rows: DataFrame, lengths: Sequence[int], max_anchor_suffixes: int, level: int = 0) -> DataFrame:

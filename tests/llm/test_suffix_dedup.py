@@ -102,6 +102,22 @@ def test_one_search_serves_two_lengths(shuffling, max_anchor_suffixes):
     assert [row["passage_spans"] for row in rows] == plain_passages(texts, 24, 7, 60)
 
 
+def test_crowded_pieces_take_one_search_a_level_even_for_lengths_that_are_close(spark, monkeypatch):
+    levels, search = [], suffix_dedup._candidates
+
+    def watched(rows, lengths, level):
+        levels.append(level)
+        return search(rows, lengths, level)
+
+    monkeypatch.setattr(suffix_dedup, "_candidates", watched)
+    texts = [*patchwork(4), "ab" * 26, "cd" * 100]
+    marked = suffix_dedup.remove_repeats_and_mark_passages(documents(spark, texts), 48, 7, 47, 10)
+    rows = rows_of(marked.orderBy("doc_id"))
+    assert [(row["removed_spans"], row["kept_bytes"]) for row in rows] == plain_removal(texts, 48)
+    assert [row["passage_spans"] for row in rows] == plain_passages(texts, 47, 7, 48)
+    assert levels == [0, 1, 2]
+
+
 def test_a_common_line_in_new_surroundings_is_sorted_in_buckets_of_bounded_size(spark, monkeypatch):
     draw, line, loads, sort = random.Random(3), prose(9, 40)[:75], [], suffix_dedup._sorted_stretches
 
