@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from ampatlas.functions.calendar import MICROSECONDS_PER_MINUTE
 from ampatlas.functions.numbers import ratio
 from ampatlas.operators.demand import DEMAND_COLUMNS, MEDIANS, USER_YEARS, with_rates
-from ampatlas.operators.joins import with_salt
+from ampatlas.operators.joins import lookup_join, total_bytes, with_salt
 from ampatlas.operators.sessions import with_plain_names
+from ampatlas.operators.stats.quantiles import Wanted, exact_quantiles
 from ampatlas.operators.summaries import aggregate
+from ampatlas.storage.scratch import stage_observed
 
 BUCKET_KEY = ("station_id", "salt")
 
@@ -55,6 +57,25 @@ def station_totals(laid_out: DataFrame) -> DataFrame:
     return complete.select(*(name for name in DEMAND_COLUMNS if name not in MEDIANS))
 
 
+def station_quantiles(laid_out: DataFrame, wanted: Wanted) -> DataFrame:
+    """Exact quantiles per station. Values leave their bucket only for the few stations that have several salts."""
+    hubs = laid_out.where("salt > 0").select("station_id").distinct()
+    hubs, seen = stage_observed(hubs, size=total_bytes(hubs))
+    if not seen["rows"]:
+        return exact_quantiles(laid_out, BUCKET_KEY, wanted).drop("salt")
+    together, dealt = (
+        lookup_join(laid_out, hubs, ["station_id"], ["salt"], how, seen["size"]) for how in ("left_anti", "left_semi")
+    )
+    in_place = exact_quantiles(together, BUCKET_KEY, wanted).drop("salt")
+    return in_place.union(exact_quantiles(dealt, ["station_id"], wanted))
+
+
+def station_demand(laid_out: DataFrame) -> DataFrame:
+    """The same as ``demand.station_demand``."""
+    medians = station_quantiles(laid_out, MEDIANS)
+    return station_totals(laid_out).join(medians, "station_id", "left").select(*DEMAND_COLUMNS)
+
+
 def user_loyalty(laid_out: DataFrame) -> DataFrame:
     """For each station with identified users: how many come back, how soon, and how much of its use is theirs."""
     before = f"lag(start_time) OVER (PARTITION BY {', '.join(BUCKET_KEY)}, user_id ORDER BY start_time)"

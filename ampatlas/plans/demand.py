@@ -24,9 +24,9 @@ def station_demand(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def stored_station_totals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Store the clean sessions by station, and add up each station's demand from there without shuffling them."""
+    """Store the clean sessions by station, and take each station's demand, medians included, from those buckets."""
     laid_out = Study(spark, data_dir, **options).store(Study.station_sessions, check_key=False)
-    return station_layout.station_totals(laid_out)
+    return station_layout.station_demand(laid_out)
 
 
 def station_user_loyalty(spark: SparkSession, data_dir: str, **options) -> DataFrame:

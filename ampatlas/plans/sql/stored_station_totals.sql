@@ -1 +1 @@
-SELECT * EXCLUDE (median_kwh, median_minutes) FROM station_demand
+SELECT * FROM station_demand

@@ -90,7 +90,7 @@ def test_sessions_stored_by_station_are_added_up_without_being_shuffled(shufflin
     folder = tmp_path / "it's stored"
     BucketedTable(study.spark, folder, station_layout.BUCKET_KEY).replace(salted)
     stored, tables = BucketedTable(shuffling, folder, station_layout.BUCKET_KEY).read(), SqlTables(small_dir)
-    totals, loyalty = station_layout.station_totals(stored), station_layout.user_loyalty(stored)
+    totals, loyalty = station_layout.station_demand(stored), station_layout.user_loyalty(stored)
     for result in (totals, loyalty):
         shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan(result))
         assert shuffled and not any(re.search("user_id|start_time|record_id", columns) for columns in shuffled)
@@ -98,6 +98,16 @@ def test_sessions_stored_by_station_are_added_up_without_being_shuffled(shufflin
     assert_same_rows(loyalty, tables["station_user_loyalty"])
 
 
+@pytest.mark.parametrize("hub_salts, shuffles", [(1, 0), (4, 1)])
+def test_only_the_values_of_a_salted_station_are_shuffled_for_quantiles(spark, tmp_path, plan, hub_salts, shuffles):
+    salt = f"if(id % 3 = 0, id % {hub_salts}, 0) AS salt"
+    rows = spark.range(900).selectExpr("string(id % 3) AS station_id", salt, "id")
+    stored = BucketedTable(spark, tmp_path / "sessions", station_layout.BUCKET_KEY).replace(rows)
+    medians = station_layout.station_quantiles(stored, {"median": ("id", 0.5)})
+    assert len(re.findall(r"\) Exchange\n", plan(medians))) == shuffles
+    assert sorted(medians.collect()) == [("0", 448.5), ("1", 449.5), ("2", 450.5)]
+
+
 def test_a_hub_is_dealt_over_several_salts_but_a_user_is_not(spark):
     station, user = "if(id % 3 = 0, 'hub', string(id % 997)) AS station_id", "string(nullif(id % 50, 0)) AS user_id"
     made_up = spark.range(30_000).selectExpr("id AS record_id", station, user)
