@@ -41,6 +41,11 @@ def _valid_boundaries(study: Study) -> DataFrame:
     return study.boundaries.drop("geom").join(repaired, "municipality_code")
 
 
+def _within_corridors(study: Study, statement: str) -> DataFrame:
+    study.side_by_side(partial(register_views, study, MAP_VIEWS), partial(register_functions, study.spark))
+    return study.spark.sql(statement, args={"metres": float(study.settings.corridor_m), "cell_stations": CELL_STATIONS})
+
+
 CORE_VIEWS: dict[str, View] = {
     "clean_sessions": lambda study: study.sessions(),
     "station_supply": lambda study: study.supply,
@@ -81,6 +86,7 @@ VIEWS: dict[str, View] = {
     "road_coverage": lambda study: study.road_coverage,
     "station_land_cover": lambda study: study.land_cover,
     "nearest_road": lambda study: study.nearest_roads,
+    "stations_beside_roads": lambda study: _within_corridors(study, STATIONS_BESIDE_ROADS),
     "station_typologies": lambda study: study.typologies,
     "station_priorities": lambda study: study.priorities,
     "station_context": lambda study: study.context,
@@ -102,8 +108,7 @@ CELL_STATIONS = 1000
 _MAX_CROWDED = 100_000
 
 # Spark's size estimates ignore that the roads are spread over cells, so a hint keeps it from broadcasting them.
-SUPPLY_BESIDE_ROADS = f"""
-    WITH placed AS (
+_BESIDE = f"""placed AS (
         SELECT station_id, has_fast, total_kw, geom, st_cell(geom, 4 * :metres + 100) AS cell FROM stations
     ), crowded AS (
         SELECT cell,
@@ -121,7 +126,13 @@ SUPPLY_BESIDE_ROADS = f"""
                min(st_distance_to_line(s.geom, c.segment)) AS distance_m
         FROM segments c JOIN dealt s ON s.cell = c.cell AND s.part = c.part AND st_near_line(s.geom, c.segment, :metres)
         GROUP BY c.road_id, s.station_id, s.has_fast, s.total_kw
-    ), corridors AS (
+    )"""
+
+# Each road and station that are at most ``:metres`` apart, once.
+STATIONS_BESIDE_ROADS = f"WITH {_BESIDE} SELECT road_id, station_id, distance_m FROM beside"
+
+SUPPLY_BESIDE_ROADS = f"""
+    WITH {_BESIDE}, corridors AS (
         SELECT road_id, count(*) AS stations, sum(has_fast) AS fast_stations, sum(total_kw) AS total_kw,
                avg(distance_m) AS mean_distance_m
         FROM beside GROUP BY road_id
@@ -160,7 +171,4 @@ def district_sql_report(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 def road_corridor_sql_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Register the map views and geometry functions, and ask them what supply lies within ``corridor_m`` of a road."""
-    study = Study(spark, data_dir, **options)
-    study.side_by_side(partial(register_views, study, MAP_VIEWS), partial(register_functions, spark))
-    limits = {"metres": float(study.settings.corridor_m), "cell_stations": CELL_STATIONS}
-    return spark.sql(SUPPLY_BESIDE_ROADS, args=limits)
+    return _within_corridors(Study(spark, data_dir, **options), SUPPLY_BESIDE_ROADS)

@@ -14,11 +14,12 @@ from ampatlas.operators.cycles import rank_cycles
 from ampatlas.operators.spatial import boundaries, clipping
 from ampatlas.operators.spatial.sql_functions import register_functions
 from ampatlas.operators.spatial.union import union_polygons
-from ampatlas.plans.views import SUPPLY_BESIDE_ROADS
+from ampatlas.plans.study import Study
+from ampatlas.plans.views import SUPPLY_BESIDE_ROADS, run_sql
 from ampatlas.schemas import LINES, POINT, POLYGONS
 from ampatlas.storage.geoparquet import Box, GeoLayer
 from tests import brute_force
-from tests.helpers import box, by_key, column, data_files, frame, path, rows_of
+from tests.helpers import SqlTables, assert_same_rows, box, by_key, column, data_files, frame, path, rows_of
 from tests.test_spatial import UNUSABLE, WITH_HOLE, tangles
 
 
@@ -259,6 +260,15 @@ def test_a_crowded_cell_is_dealt_into_parts_without_changing_any_corridor(with_f
     assert re.search(r"SortMergeJoin \[cell#\w+, part#", report._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_statement_gets_the_stations_beside_roads_without_any_grid_of_its_own(spark, small_dir):
+    statement = """SELECT road_id, count(*) AS stations, avg(distance_m) AS mean_distance_m
+        FROM stations_beside_roads GROUP BY road_id"""
+    found = run_sql(Study(spark.newSession(), small_dir), statement)
+    corridors = rows_of(SqlTables(small_dir)["road_corridor_sql_report"].select(found.columns))
+    assert any(row["stations"] for row in corridors)
+    assert_same_rows(found, [row for row in corridors if row["stations"]])
+
+
 def test_districts_cover_the_ground_of_their_municipalities(results, rough_dir):
     areas, members = column(results["repair_polygon_topology"], "municipality_code", "area_m2"), {}
     for row in rows_of(pq.read_table(f"{rough_dir}/municipalities.parquet")):
