@@ -7,6 +7,7 @@ from ampatlas.functions.labels import MAIN_ROADS
 from ampatlas.functions.numbers import ratio
 from ampatlas.operators.ranking import first_per_group
 from ampatlas.operators.scope import filter_mainland
+from ampatlas.operators.spatial import reach
 from ampatlas.operators.spatial.clipping import clip_lines, length_by_polygon
 from ampatlas.operators.summaries import aggregate
 from ampatlas.operators.supply import supply_summary
@@ -98,6 +99,17 @@ def road_coverage(road_lengths: DataFrame, municipal_supply: DataFrame) -> DataF
     return _with_supply(road_lengths, municipal_supply).selectExpr(*PLACE, *_SUPPLY, "road_km", *_ROAD_CLASSES, *rates)
 
 
+def road_charging_gaps(roads: DataFrame, station_supply: DataFrame, reach_m: float) -> DataFrame:
+    """For every road, the number, total and longest of its stretches with no fast station within ``reach_m``."""
+    segments = reach.measured_segments(roads, "road_id")
+    lengths = aggregate(segments, ["road_id"], length_m="sum(length)")
+    measures = {"gaps": "count(*)", "unserved_m": "sum(to_m - from_m)", "longest_gap_m": "max(to_m - from_m)"}
+    gaps = reach.gaps(segments, "road_id", station_supply.where("has_fast = 1"), reach_m)
+    measured = lengths.join(aggregate(gaps, ["road_id"], **measures), "road_id", "left")
+    named = roads.select("road_id", "road_number", "category")
+    return named.join(measured, "road_id", "left").fillna(0, ["length_m", *measures])
+
+
 def coverage_extremes(by_population: DataFrame, by_road: DataFrame, count: int = 20) -> DataFrame:
     """The best and the worst served municipalities by stations per resident."""
     rated = by_population.where("stations_per_10k IS NOT NULL")

@@ -45,6 +45,12 @@ def road_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return Study(spark, data_dir, **options).road_coverage
 
 
+def road_charging_gaps(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Where a motorist finds no fast charging: how much of each road is over ``fast_reach_m`` from any fast station."""
+    study = Study(spark, data_dir, **options)
+    return coverage.road_charging_gaps(study.roads, study.computed(Study.supply), study.settings.fast_reach_m)
+
+
 def coverage_extremes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The twenty best and the twenty worst served municipalities by stations per resident."""
     study = Study(spark, data_dir, **options)

@@ -25,6 +25,8 @@ class Settings:
     snap_tolerance_m: float = 5.0
     cover_radius_m: float = 20.0
     corridor_m: float = 100.0
+    # How far, in a straight line, a fast station serves the roads around it
+    fast_reach_m: float = 3000.0
 
     # Pressure, spatial statistics and station types
     pressure_cuts: tuple[float, float, float] = (50.0, 200.0, 500.0)
@@ -41,6 +43,7 @@ class Settings:
             "max_session_hours": 0 < self.max_session_hours <= 2400,
             "pressure_cuts": len(self.pressure_cuts) == 3 and list(self.pressure_cuts) == sorted(self.pressure_cuts),
             "alpha": 0 < self.alpha < 1,
+            "fast_reach_m": self.fast_reach_m > 0,
             "priority_percentile": isinstance(self.priority_percentile, int) and 0 <= self.priority_percentile <= 100,
             **{name: not isinstance(getattr(self, name), str) for name in ("minute_operators", "excluded_districts")},
             **{name: getattr(self, name) >= 0 for name in ("snap_tolerance_m", "cover_radius_m", "corridor_m")},
