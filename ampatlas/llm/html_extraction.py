@@ -10,24 +10,28 @@ and a guessed one what most of the host's have. Whatever is left outside a decla
 furniture, goes too.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from ampatlas.llm import blocks
 from ampatlas.llm.corpus import valid_text
 from ampatlas.llm.html_blocks import BLOCK_SCHEMA, FURNITURE, MAIN, read_blocks
-from ampatlas.operators.joins import lookup_join, total_bytes
+from ampatlas.operators.joins import lookup_join, row_bytes
 from ampatlas.storage.scratch import stage_observed
 
 MIN_TOKENS = 6
 SHARD_BYTES = 4 * 2**20
+SHARDS_PER_TASK = 8
 
 # A block is covered if shared runs hold this much of it.
 _COVERED = 0.8
@@ -35,13 +39,14 @@ _COVERED = 0.8
 _TEMPLATE_IN_DECLARED = (8, 0.8)
 _TEMPLATE_IN_GUESSED = (3, 0.5)
 
-# The hash of the empty run. Every page has it, so its count is the number of a host's or a template's pages.
+# The hash of the empty run. Every page has it, so its count is the number of a host's pages.
 _EMPTY_RUN = 0
 # What a page weighs in its shard even if it is empty.
 _ROW_BYTES = 100
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _SHARD = ["host", "shard"]
-_SHARD_SCHEMA = "host bigint, shard bigint"
+# A run outside declared bodies has no template. A key that equals its template counts all of that template's pages.
+_COUNTS = "host bigint NOT NULL, shard int, template bigint, key bigint, pages bigint"
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,6 +186,15 @@ class _Shard:
         body = self._in_declared_body
         return _Bodies(self._blocks["text"].filter(body), self._page[body], self.templates, self._min_tokens)
 
+    def body_counts(self, counted: np.ndarray, share: float, among: np.ndarray | None = None) -> np.ndarray:
+        """The three rows of ``_Bodies.counts``, and how many ``counted`` pages declare a body in each template."""
+        counted = counted & self.declares_body
+        parts = list(self.bodies().counts(counted, share, among))
+        for template in self.templates:
+            names, member = np.unique(template[self.declares_body], return_inverse=True)
+            parts.append((names, names, np.bincount(member[counted[self.declares_body]], minlength=len(names))))
+        return np.concatenate(parts, axis=1)
+
     @cached_property
     def _stream(self) -> tuple[_Runs, np.ndarray]:
         """The runs outside declared bodies, and the number of tokens in each block.
@@ -233,29 +247,56 @@ class _Shard:
         return boilerplate, ~boilerplate & ~is_furniture & np.where(declared, in_body, ~link_list)
 
 
-def _parsed_shards(pages: DataFrame, shard_bytes: int) -> GroupedData:
+class _Shards(NamedTuple):
+    """Parsed ``pages``, dealt over so many ``tasks``. All passes over them read the same shuffle files."""
+
+    pages: DataFrame
+    tasks: int
+
+    def apply(
+        self, function: Callable, given: DataFrame, schema: StructType | str, only: DataFrame | None = None
+    ) -> DataFrame:
+        """Call a function with the pages and the ``given`` rows of every shard, or of those that ``only`` names."""
+        sides = self.pages, given.repartitionById(self.tasks, "shard")
+        if only is not None:
+            named = only.select(*_SHARD).distinct().repartitionById(self.tasks, "shard").hint("merge")
+            sides = (named.join(side, _SHARD) for side in sides)
+        # Both sides stem from the pages, so their columns are named anew to tell them apart.
+        pages, given = (side.toDF(*side.columns).groupBy(*_SHARD) for side in sides)
+        return pages.cogroup(given).applyInArrow(function, schema)
+
+
+def _parsed_shards(pages: DataFrame, shard_bytes: int) -> _Shards:
     """The pages as ``blocks``, in shards of one host each. ``content`` hashes them, ``variant`` also the layout."""
     host = F.xxhash64(F.regexp_extract(F.lower(valid_text("url")), _HOST, 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    size = F.coalesce(F.octet_length("html"), F.lit(0)) + _ROW_BYTES
-    hosts = hosted.groupBy("host").agg(F.ceil(F.sum(size) / shard_bytes).alias("shards"))
-    large, seen = stage_observed(hosts.where("shards > 1"), size=total_bytes(hosts))
+    size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + _ROW_BYTES) / shard_bytes
+    hosts, seen = stage_observed(
+        hosted.groupBy("host").agg(size.alias("shards")), large="count_if(shards > 1)", shards="nvl(sum(shards), 0)"
+    )
+    large = hosts.where("shards > 1").withColumn("shards", F.ceil("shards"))
+    tasks = max(math.ceil(seen["shards"] / SHARDS_PER_TASK), pages.sparkSession.sparkContext.defaultParallelism)
 
     parse = blocks.block_columns(
         lambda htmls: [list(map(read_blocks, htmls.to_pylist()))], f"blocks array<{BLOCK_SCHEMA}>", valid_text("html")
     )
     parsed = hosted.withColumns({**parse, "draw": F.xxhash64("page_id", "url")})
-    sized = lookup_join(parsed, large, ["host"], ["draw"], "left", seen["size"], keys_like=hosted).fillna(1, ["shards"])
-    keyed = ("pmod(draw, shards) AS shard", "xxhash64(blocks.text, blocks.path, blocks.zone) AS content")
-    rows = sized.selectExpr("host", "shards", *keyed, "page_id", "url", "blocks")
-    return rows.withColumn("variant", F.xxhash64("content", "blocks.layout")).groupBy(*_SHARD)
+    sized = lookup_join(parsed, large, ["host"], ["draw"], "left", seen["large"] * row_bytes(large), keys_like=hosted)
+    # A host's shards go to consecutive tasks. The number is marked as never null, lest a join filter it too early.
+    shard = f"nvl(int(pmod(host, {tasks}) + pmod(draw, shards)), 0) AS shard"
+    content = "xxhash64(blocks.text, blocks.path, blocks.zone) AS content"
+    rows = sized.fillna(1, ["shards"]).selectExpr("host", shard, "shards", content, "page_id", "url", "blocks")
+    rows = rows.withColumn("variant", F.xxhash64("content", "blocks.layout"))
+    return _Shards(rows.repartitionById(tasks, "shard"), tasks)
 
 
-def _owners(shards: GroupedData) -> DataFrame:
-    """Pages that read the same, such as one page under two addresses, count once: as one ``variant`` in one shard."""
-    names = [*_SHARD, "content", "variant"]
-    contents = shards.applyInArrow(lambda rows: rows.select(names), f"{_SHARD_SCHEMA}, content bigint, variant bigint")
-    first = contents.groupBy("host", "content").agg(F.min(F.struct("variant", "shard")).alias("owner"))
+def _owners(shards: _Shards) -> DataFrame:
+    """Pages that read the same, such as one page under two addresses, count once: as one ``variant`` in one shard.
+
+    Ties go by a hash of the whole page. For fewer columns, Spark would parse and shuffle the pages a second time.
+    """
+    pages = shards.pages.select("host", "content", F.struct("variant", F.xxhash64("*"), "shard").alias("page"))
+    first = pages.groupBy("host", "content").agg(F.min("page").alias("owner"))
     return first.select("host", "owner.shard", "owner.variant")
 
 
@@ -265,66 +306,67 @@ def _counted(rows: pa.Table, owned: pa.Table) -> np.ndarray:
     return counted
 
 
-def _shared_runs(shards: GroupedData, owners: DataFrame, min_tokens: int) -> DataFrame:
-    """For each shard, those of its runs that several distinct pages of the host have, and how many ``pages``."""
+def _count_rows(rows: pa.Table, templates: np.ndarray | pa.Array, keys: np.ndarray, pages: np.ndarray) -> pa.Table:
+    ours = {name: pa.repeat(rows[name][0], len(keys)) for name in _SHARD}
+    return pa.table({**ours, "template": templates, "key": keys, "pages": pages})
+
+
+def _over_host(counts: DataFrame) -> DataFrame:
+    """Replace each shard's count by that of its whole host. A key has at most one row per shard."""
+    return counts.withColumn("pages", F.expr("sum(pages) OVER (PARTITION BY host, key)"))
+
+
+def _run_counts(shards: _Shards, owners: DataFrame, min_tokens: int) -> DataFrame:
+    """The runs of each shard, with the number of distinct ``pages`` of the host that have them.
+
+    Outside declared bodies that number is exact. Inside, shuffling a count for every word would cost more than the
+    pages do, so a shard reports only the runs that reach half the needed share in it.
+    """
+    at_least, share = _TEMPLATE_IN_DECLARED
 
     def count_runs(rows: pa.Table, owned: pa.Table) -> pa.Table:
-        shard, counted = _Shard(rows, min_tokens), _counted(rows, owned)
+        shard, counted, is_part = _Shard(rows, min_tokens), _counted(rows, owned), rows["shards"][0].as_py() > 1
         counted &= shard.pages.value_lengths().to_numpy() > 0
         runs = np.append(shard.runs.view(np.int64), _EMPTY_RUN)
         counts = np.append(shard.pages_with_run(counted), counted.sum())
-        ours = {name: pa.repeat(rows[name][0], len(runs)) for name in _SHARD}
-        return pa.table({**ours, "run": runs, "pages": counts}).filter((counts > 1) | (rows["shards"][0].as_py() > 1))
+        found = [_count_rows(rows, pa.nulls(len(runs), pa.int64()), runs, counts).filter((counts > 1) | is_part)]
+        if is_part or len(rows) >= at_least:
+            found.append(_count_rows(rows, *shard.body_counts(counted, share / 2)))
+        return pa.concat_tables(found)
 
-    schema = f"{_SHARD_SCHEMA}, run bigint, pages bigint"
-    counts = shards.cogroup(owners.groupBy(*_SHARD)).applyInArrow(count_runs, schema)
-    # A run has at most one row per shard.
-    return counts.withColumn("pages", F.expr("sum(pages) OVER (PARTITION BY host, run)")).where("pages > 1")
+    return _over_host(shards.apply(count_runs, owners, _COUNTS))
 
 
 def _frequent(counts: DataFrame, at_least: float, share: float) -> DataFrame:
     """The ``key`` of each run whose counts reach so many of a template's pages, for every shard with that template."""
-    totals = counts.groupBy("host", "template", "key").agg(
-        F.sum("pages").alias("pages"), F.expr(f"collect_list(shard) FILTER (WHERE key = {_EMPTY_RUN}) AS shards")
+    totals = (
+        counts.where(f"template IS NOT NULL AND pages >= {at_least}")
+        .groupBy("host", "template", "key", "pages")
+        .agg(F.expr("collect_list(shard) FILTER (WHERE key = template) AS shards"))
+        .selectExpr("*", "max(pages) OVER (PARTITION BY host, template) AS all_pages")
     )
-    whole = "OVER (PARTITION BY host, template)"
-    totals = totals.where(f"pages >= {at_least}").selectExpr("*", f"max(pages) {whole} AS all_pages")
     templates = totals.where(f"pages >= {share} * all_pages").groupBy("host", "template").agg(
         F.expr("flatten(collect_list(shards)) AS shards"),
-        F.expr(f"collect_list(key) FILTER (WHERE key != {_EMPTY_RUN}) AS keys"),
+        F.expr("collect_list(key) FILTER (WHERE key != template) AS keys"),
     )
     return templates.withColumn("shard", F.explode("shards")).select(*_SHARD, F.explode("keys").alias("key"))
 
 
-def _template_runs(shards: GroupedData, owners: DataFrame, min_tokens: int) -> DataFrame:
+def _template_runs(shards: _Shards, owners: DataFrame, counts: DataFrame, min_tokens: int) -> DataFrame:
     """For each shard, the ``key`` of every run that the declared bodies of most pages of one of its templates have.
 
-    Shuffling a count for every word would cost more than the pages do. So a shard first reports only the runs that
-    reach half the needed share in it. The unreported counts of a run add up to less than half of what it needs,
-    so no run is missed by taking those whose reports reach the other half. These are then counted in every shard.
+    What the shards left out of a run's ``counts`` adds up to less than half of what it needs, so no run is missed by
+    taking those that reach the other half. These are counted again, and only in the shards that have their template.
     """
     at_least, share = _TEMPLATE_IN_DECLARED
 
-    def counts(given: DataFrame, again: bool) -> DataFrame:
-        def count_runs(rows: pa.Table, owned: pa.Table) -> pa.Table:
-            parts, among = [np.zeros((3, 0), np.int64)], owned["key"].drop_null().to_numpy() if again else None
-            if len(among) if again else len(rows) >= at_least or rows["shards"][0].as_py() > 1:
-                shard = _Shard(rows, min_tokens)
-                counted = _counted(rows, owned) & shard.declares_body
-                for template in shard.templates:
-                    names, member = np.unique(template[shard.declares_body], return_inverse=True)
-                    sizes = np.bincount(member[counted[shard.declares_body]], minlength=len(names))
-                    parts.append((names, np.full(len(names), _EMPTY_RUN), sizes))
-                parts += shard.bodies().counts(counted, 0 if again else share / 2, among)
-            templates, keys, pages = np.concatenate(parts, axis=1)
-            ours = {name: pa.repeat(rows[name][0], len(keys)) for name in _SHARD}
-            return pa.table({**ours, "template": templates, "key": keys, "pages": pages})
-
-        schema = f"{_SHARD_SCHEMA}, template bigint, key bigint, pages bigint"
-        return shards.cogroup(given.groupBy(*_SHARD)).applyInArrow(count_runs, schema)
+    def count_again(rows: pa.Table, given: pa.Table) -> pa.Table:
+        among = given["key"].drop_null().to_numpy()
+        return _count_rows(rows, *_Shard(rows, min_tokens).body_counts(_counted(rows, given), 0, among))
 
-    candidates = _frequent(counts(owners, again=False), at_least / 2, share / 2)
-    return _frequent(counts(owners.unionByName(candidates, allowMissingColumns=True), again=True), at_least, share)
+    candidates = _frequent(counts, at_least / 2, share / 2)
+    given = owners.unionByName(candidates, allowMissingColumns=True)
+    return _frequent(_over_host(shards.apply(count_again, given, _COUNTS, only=candidates)), at_least, share)
 
 
 def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -353,6 +395,7 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_byte
     shards = _parsed_shards(pages, shard_bytes)
     schema = pages.selectExpr("page_id", "url", "'' AS text", "0 AS n_blocks", "0 AS n_boilerplate").schema.toNullable()
     owners = _owners(shards)
-    beside, within = _shared_runs(shards, owners, min_tokens), _template_runs(shards, owners, min_tokens)
-    repeats = beside.unionByName(within, allowMissingColumns=True)
-    return shards.cogroup(repeats.groupBy(*_SHARD)).applyInArrow(extract, schema)
+    counts = _run_counts(shards, owners, min_tokens)
+    beside = counts.where("template IS NULL AND pages > 1").selectExpr(*_SHARD, "key AS run", "pages")
+    within = _template_runs(shards, owners, counts, min_tokens)
+    return shards.apply(extract, beside.unionByName(within, allowMissingColumns=True), schema)

@@ -149,6 +149,31 @@ def test_a_notice_in_the_body_goes_although_its_date_or_name_changes(spark, shar
     assert all(text[:5] == article(0) for text in texts[20:])
 
 
+@pytest.mark.parametrize("line, passes", [("", 2), ("<p>Share this", 3)])
+def test_pages_are_parsed_once_and_bodies_counted_again_only_where_a_line_may_go(spark, monkeypatch, line, passes):
+    parsed, read = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    apply = html_extraction._Shards.apply
+
+    def watched(shards, function, *arguments, **options):
+        return apply(shards, lambda rows, given: read.add(len(rows)) or function(rows, given), *arguments, **options)
+
+    monkeypatch.setattr(html_extraction._Shards, "apply", watched)
+    monkeypatch.setattr(html_extraction, "read_blocks", lambda page: parsed.add(1) or read_blocks(page))
+    texts = [article(seed) for seed in range(80)]
+    bodies = [f"<article><p>{'<p>'.join(text)}" for text in texts]
+    pages = [("//a.example/", body + line) for body in bodies[:40]] + [("//b.example/", body) for body in bodies[40:]]
+    assert extracted(spark, pages, shard_bytes=20_000) == texts
+    assert (parsed.value, read.value) == (80, 40 * passes + 40 * 2)
+
+
+def test_the_shards_of_a_large_host_are_dealt_evenly_over_as_many_tasks_as_its_size_asks(spark):
+    pages = spark.range(9600).selectExpr("id AS page_id", "'//a.example/' AS url", "'' AS html")
+    shards = html_extraction._parsed_shards(pages, shard_bytes=3000)
+    dealt = shards.pages.selectExpr("spark_partition_id() AS task", "shard").distinct()
+    sizes = Counter(row.task for row in dealt.collect())
+    assert sizes.total() == 320 and max(sizes.values()) <= html_extraction.SHARDS_PER_TASK
+
+
 def test_hosts_do_not_share_their_boilerplate(spark):
     texts = extracted(spark, [(f"http://host{seed}.example/", bare_page(seed)) for seed in range(5)])
     assert all("Archive" in text for text in texts)
