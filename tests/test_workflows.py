@@ -76,7 +76,7 @@ def test_a_new_threshold_redoes_only_the_selection(spark, rough_dir, study_dir,
 
 def test_every_setting_that_shapes_a_layer_is_among_its_dependencies():
     declared = {name for value in vars(Study).values() if isinstance(value, Layer) for name in value.depends_on}
-    assert set(vars(DEFAULTS)) - declared == {"window", "district", "corridor_m"}
+    assert set(vars(DEFAULTS)) - declared == {"window", "district", "corridor_m", "fast_reach_m"}
 
 
 class Places(Workspace):
