@@ -20,6 +20,9 @@ BROADCAST_BYTES = 32 * 2**20
 
 _SAMPLE_ROWS_PER_SHARE = 200
 
+# The 64-bit words of a Bloom filter. With all of them in use it is still within the default limit of a broadcast.
+_FILTER_WORDS = 2**20
+
 
 def fits_broadcast(spark: SparkSession, size: float) -> bool:
     """Whether ``size`` bytes may go to every executor."""
@@ -122,6 +125,25 @@ def lookup_join(
     return facts.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def split_repeats(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Cut a table in two without shuffling its rows: those that are surely alone with their SQL ``key``, and the rest.
+
+    Only hashes are counted. The repeated ones are broadcast as a Bloom filter of bounded size, whose false hits merely
+    move rows to the rest. ``df`` is scanned once here and once for each part.
+    """
+    hashed = df.selectExpr("*", f"xxhash64({', '.join(key)}) AS _hash")
+    word = f"pmod(_hash, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in (32, 40, 48))
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    words = repeated.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    words, seen = stage_observed(words, size=total_bytes(words))
+    if not fits_broadcast(df.sparkSession, seen["size"]):
+        return df.limit(0), df
+    hit = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    alone, rest = (hashed.join(F.broadcast(words), hit, how).drop("_hash") for how in ("left_anti", "left_semi"))
+    return alone, rest
+
+
 def cell_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_bytes: float = math.inf, right_bytes: float = math.inf
 ) -> DataFrame:

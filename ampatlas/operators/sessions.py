@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ampatlas.functions.calendar import MICROSECONDS_PER_MINUTE, microseconds_between, month_of, time_tags
 from ampatlas.functions.numbers import flag
 from ampatlas.functions.parsing import text_literal
-from ampatlas.operators.joins import broadcast_if_small, lookup_join, table_bytes, total_bytes
+from ampatlas.operators.joins import broadcast_if_small, lookup_join, split_repeats, table_bytes, total_bytes
 from ampatlas.operators.summaries import aggregate
 from ampatlas.schemas import TARIFFS
 from ampatlas.settings import DEFAULTS, Settings
@@ -58,9 +58,9 @@ def filter_session_bounds(records: DataFrame, settings: Settings = DEFAULTS) ->
     return with_plain_names(records).where(" AND ".join(_record_limits(settings).values()))
 
 
-def _place_in_session(*finer: str) -> str:
+def _place_in_session(*finer: str, ties: str = "record_id") -> str:
     """1 for a session's final record, which has the latest end and, among such, was loaded first."""
-    return f"row_number() OVER (PARTITION BY {', '.join([*SESSION_KEY, *finer])} ORDER BY end_time DESC, record_id)"
+    return f"row_number() OVER (PARTITION BY {', '.join([*SESSION_KEY, *finer])} ORDER BY end_time DESC, {ties})"
 
 
 def dedup_sessions(records: DataFrame) -> DataFrame:
@@ -68,6 +68,17 @@ def dedup_sessions(records: DataFrame) -> DataFrame:
     return records.selectExpr("*", f"{_place_in_session()} AS place").where("place = 1").drop("place")
 
 
+def session_changes(records: DataFrame, final: DataFrame) -> DataFrame:
+    """The new ``records`` that win their session, with ``sign`` 1, and with -1 the ``final`` ones that they beat.
+
+    Only records that may share their session are shuffled. A record does not beat a copy of itself.
+    """
+    both = records.selectExpr("*", "1 AS sign").union(final.selectExpr(*records.columns, "-1 AS sign"))
+    alone, rivals = split_repeats(both, SESSION_KEY)
+    ranked = rivals.selectExpr("*", f"{_place_in_session(ties='record_id, sign')} AS place")
+    return alone.where("sign > 0").union(stage(ranked.where("(place = 1) = (sign > 0)").drop("place")))
+
+
 def clean_months(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The usable records of any number of deliveries, with all their values unchanged."""
     return dedup_sessions(filter_session_bounds(records, settings))

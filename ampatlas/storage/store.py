@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from ampatlas.assertions import require_unique
 from ampatlas.functions.projection import SRID
+from ampatlas.operators.joins import fits_broadcast, table_bytes
 from ampatlas.session import small_table
 from ampatlas.storage.folders import Folder
 
@@ -33,7 +34,10 @@ MAX_SMALL_FILES = 16
 
 # Standard quoting, with white space, line breaks and the difference of null and empty text preserved.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}}
+_WRITE_OPTIONS = {
+    "parquet": {"compression": "zstd"},
+    "csv": {**_CSV, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
+}
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0", "enforceSchema": False}}
 
 
@@ -84,7 +88,7 @@ class StoredTable:
 
     def replace(self, df: DataFrame, key: Sequence[str] = (), tag: str | None = None) -> DataFrame:
         """Make ``df`` the whole table. If a ``key`` comes twice, fail and leave the table as it was."""
-        return self._write(df, self._entries(), key, tag)
+        return self._write(self._gather(df), self._entries(), key, tag)
 
     def replace_months(self, df: DataFrame, months: Iterable[date], tag: str | None = None) -> DataFrame:
         """Make ``df`` the rows of the given months, also where it has none; other months are not touched."""
@@ -92,22 +96,34 @@ class StoredTable:
         if commit := self._last_commit():
             # The months that stay may have columns that these lack.
             df = df.unionByName(self._scan([], StructType.fromJson(commit["schema"])), allowMissingColumns=True)
-        return self._write(df, sorted(replaced.intersection(commit.get("entries", []))), tag=tag)
+        return self._write(self._gather(df), sorted(replaced.intersection(commit.get("entries", []))), tag=tag)
 
     def append(self, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``df`` as new files."""
-        return self._write(df, [], tag=tag)
+        return self._write(self._gather(df), [], tag=tag)
 
     def merge(self, df: DataFrame, outdated: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``df``, and drop the stored rows that equal a row of the stored table ``outdated`` in its columns.
 
-        Only the files that hold such rows are rewritten, and they are sought only in the ``vicinity``.
+        Only the files that hold such rows are rewritten, and they are sought only in the ``vicinity``. As long as
+        ``outdated`` can be broadcast, the rows that stay in a large file are copied without a shuffle.
         """
         if not self.exists():
             return self.replace(df, tag=tag)
-        files = self._files_to_rewrite(outdated) if self._entries() else []
-        staying = self._scan(files, self.read().schema).join(outdated, outdated.columns, "left_anti")
-        return self._write(df.unionByName(staying, allowMissingColumns=True), files, tag=tag)
+        schema, few = self.read().schema, fits_broadcast(self.spark, table_bytes(outdated))
+        outdated = F.broadcast(outdated) if few else outdated
+        small, large = self._files_to_rewrite(outdated) if self._entries() else ([], [])
+        gathered, copied = (small, large) if few else (small + large, [])
+
+        def with_staying(rows: DataFrame, files: list[str]) -> DataFrame:
+            staying = self._scan(files, schema).join(outdated, outdated.columns, "left_anti")
+            return rows.unionByName(staying, allowMissingColumns=True)
+
+        # A scan is dealt out over all cores. With as many files as cores, a task has few enough rows to sort in memory.
+        rows, cores = self._gather(with_staying(df, gathered)), self.spark.sparkContext.defaultParallelism
+        for start in range(0, len(copied), cores):
+            rows = with_staying(rows, copied[start : start + cores])
+        return self._write(rows, small + large, tag=tag)
 
     def vicinity(self, rows: DataFrame) -> tuple[Column, Column]:
         """Two filters that let a scan skip files: the months of the rows, and their range of the first sort column."""
@@ -120,7 +136,8 @@ class StoredTable:
         in_months = F.col(self.month).isin(months) if self.month else F.lit(True)
         return in_months, F.col(order).between(*bounds) if order else F.lit(True)
 
-    def _files_to_rewrite(self, outdated: DataFrame) -> list[str]:
+    def _files_to_rewrite(self, outdated: DataFrame) -> tuple[list[str], list[str]]:
+        """The small files that hold an outdated row or crowd their month, and the large ones that hold such a row."""
         in_months, in_range = self.vicinity(outdated)
         folder = f"'{self.month}=' || {self.month} || '/'" if self.month else "''"
         placed = self.read().where(in_months).selectExpr("*", f"{folder} AS _folder", "_metadata.file_name AS _name")
@@ -130,11 +147,15 @@ class StoredTable:
         small = F.count_if(~F.col("hit")) * MAX_SMALL_FILES <= self._rows_per_file
         files = marked.groupBy("_folder", "_name").agg(small, F.max("hit")).collect()
         crowds = Counter(folder for folder, _, is_small, _ in files if is_small)
-        return [
-            folder + name
-            for folder, name, is_small, is_outdated in files
-            if is_outdated or (is_small and crowds[folder] >= MAX_SMALL_FILES)
-        ]
+        small_files, large_files = [], []
+        for folder, name, is_small, is_outdated in sorted(files):
+            if is_outdated or (is_small and crowds[folder] >= MAX_SMALL_FILES):
+                (small_files if is_small else large_files).append(folder + name)
+        return small_files, large_files
+
+    def _gather(self, df: DataFrame) -> DataFrame:
+        """Bring the rows of a month together, lest every task write a file for every month."""
+        return df.hint("rebalance", self.month) if self.month else df
 
     def _entries(self) -> list[str]:
         """The data files or month folders of the table. Nothing else in its folder is ever touched."""
@@ -174,8 +195,7 @@ class StoredTable:
     def _save(self, df: DataFrame, subfolder: str) -> dict:
         """Write the data files, and return what else the commit should record about them."""
         if self.month:
-            # Unless the rows are gathered by month, every task writes a file for every month.
-            df = df.hint("rebalance", self.month).sortWithinPartitions(self.month, *self._sort_by)
+            df = df.sortWithinPartitions(self.month, *self._sort_by)
         options = {"maxRecordsPerFile": self._rows_per_file, **_WRITE_OPTIONS[self._format]}
         df.write.save(f"{self._folder.path}/{subfolder}", self._format, partitionBy=self.month, **options)
         return {}

@@ -40,20 +40,16 @@ def _record_table(spark: SparkSession, path: str, month: str) -> StoredTable:
 
 def _changes(table: StoredTable, records: DataFrame) -> DataFrame:
     """Of records within the limits, those that win, with ``sign`` 1, and with -1 the stored ones that they beat."""
-    batch = stage(sessions.dedup_sessions(records).selectExpr("*", "1 AS sign"))
     if not table.exists():
-        return batch
-    session, (in_months, in_period) = f"struct({', '.join(sessions.SESSION_KEY)}) AS session", table.vicinity(batch)
-    stored = table.read().where(in_months & in_period).selectExpr(*batch.columns[:-1], "-1 AS sign")
-    arrived, rivals = batch.selectExpr(session, "struct(*) AS own"), stored.selectExpr(session, "struct(*) AS rival")
-    pairs = arrived.join(rivals.join(arrived, "session", "left_semi"), "session", "left")
-    later = "own.end_time > rival.end_time OR (own.end_time = rival.end_time AND own.record_id < rival.record_id)"
-    return stage(pairs.where(f"rival IS NULL OR {later}").selectExpr("inline(array_compact(array(own, rival)))"))
+        return sessions.session_changes(records, records.limit(0))
+    in_months, in_period = table.vicinity(records)
+    return sessions.session_changes(records, table.read().where(in_months & in_period))
 
 
 def _apply(table: StoredTable, changes: DataFrame, tag: str | None = None) -> None:
     beaten = (f"if(sign < 0, {name}, NULL) AS {name}" for name in ("start_time", "record_id"))
-    table.merge(changes.where("sign > 0").drop("sign"), changes.selectExpr(table.month, *beaten).distinct(), tag)
+    outdated = stage(changes.selectExpr(table.month, *beaten).distinct())
+    table.merge(changes.where("sign > 0").drop("sign"), outdated, tag)
 
 
 class SessionUpserts:

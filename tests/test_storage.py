@@ -84,6 +84,15 @@ def test_a_merge_rewrites_only_the_files_with_outdated_rows_and_gathers_small_on
     assert column(table.read(), "key", "note") == {1: "old", 2: "new", 3: "old", 4: "old"}
 
 
+def test_a_merge_does_not_shuffle_the_rows_of_a_large_file_in_with_the_new_ones(spark, tmp_path):
+    table, schema = StoredTable(spark, tmp_path, month="month", rows_per_file=100), "month date, key int, note string"
+    table.replace(frame(spark, schema, [(JANUARY, key, "old") for key in range(50)]))
+    rows = frame(spark, schema, [(JANUARY, 7, "new")])
+    table.merge(rows, rows.drop("note"))
+    notes = sorted(pq.read_table(tmp_path / name)["note"].to_pylist() for name in data_files(tmp_path))
+    assert notes == [["new"], ["old"] * 49]
+
+
 def test_a_folder_removes_only_what_it_made(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     for name in ("theirs", ""):

@@ -132,3 +132,23 @@ def test_a_correction_takes_back_the_record_it_supersedes(spark, tmp_path):
     correction = record(3, id_session=1, lasts=timedelta(hours=2), total_energy=20_000)
     table.apply_batch(frame(spark, "charge_sessions", [correction]))
     assert list(map(tuple, table.read().collect())) == [("A", date(2023, 11, 1), 1, 20.0, 0.5, "Baixa")]
+
+
+def test_only_records_that_share_a_session_are_written_out_on_the_way(spark, tmp_path, staged):
+    table = SessionUpserts(spark, tmp_path)
+    table.apply_batch(frame(spark, "charge_sessions", [*map(record, range(200))]))
+    correction = record(400, id_session=7, lasts=timedelta(hours=2))
+    table.apply_batch(frame(spark, "charge_sessions", [*map(record, range(200, 400)), correction]))
+    assert set(by_key(table.read(), "record_id")) == set(range(401)) - {7}
+    assert max(step.rows for step in staged) == 2
+
+
+def test_copies_and_false_hits_of_the_filter_change_no_upsert(any_session, tmp_path, monkeypatch):
+    monkeypatch.setattr("ampatlas.operators.joins._FILTER_WORDS", 1)
+    table = SessionUpserts(any_session, tmp_path)
+    unnumbered = [record(n, id_session=None, connector_id=f"A-01-0{n % 2}") for n in (300, 301, 302)]
+    first = [*map(record, range(10, 100)), *map(record, range(10, 30)), unnumbered[2]]
+    second = [*map(record, range(80, 200)), record(1, id_session=50), record(200, id_session=51), *unnumbered[:2]]
+    for batch in (first, second):
+        table.apply_batch(frame(any_session, "charge_sessions", batch))
+    assert set(by_key(table.read(), "record_id")) == {1, *range(10, 200), 300, 301} - {50}
