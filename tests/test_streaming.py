@@ -152,3 +152,13 @@ def test_copies_and_false_hits_of_the_filter_change_no_upsert(any_session, tmp_p
     for batch in (first, second):
         table.apply_batch(frame(any_session, "charge_sessions", batch))
     assert set(by_key(table.read(), "record_id")) == {1, *range(10, 200), 300, 301} - {50}
+
+
+def test_station_months_stage_no_copy_of_a_batch_beside_their_journal(spark, tmp_path, staged):
+    schema = "station_id string, municipality_code string, district string, max_watts int, evses long"
+    table = StationMonths(frame(spark, schema, [("A", "0101", "D", 22_000, 2)]), tmp_path)
+    table.apply_batch(frame(spark, "charge_sessions", [*map(record, range(200))]))
+    correction = record(400, id_session=7, lasts=timedelta(hours=2), total_energy=10)
+    table.apply_batch(frame(spark, "charge_sessions", [*map(record, range(200, 400)), correction]))
+    assert list(map(tuple, table.read().collect())) == [("A", date(2024, 1, 1), 400, 7990.0, 200.0, "Alta")]
+    assert max(step.rows for step in staged) == 2
