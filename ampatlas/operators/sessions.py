@@ -84,6 +84,12 @@ def clean_months(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return dedup_sessions(filter_session_bounds(records, settings))
 
 
+def clean_in_place(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``clean_months`` for a caller that keeps all columns: only records that may share a session are shuffled."""
+    alone, rivals = split_repeats(filter_session_bounds(records, settings), SESSION_KEY)
+    return alone.union(dedup_sessions(rivals))
+
+
 def union_months(deliveries: Iterable[DataFrame]) -> DataFrame:
     """Stack deliveries that are kept as separate tables; columns that one of them lacks are null."""
     return reduce(lambda history, month: history.unionByName(month, allowMissingColumns=True), deliveries)

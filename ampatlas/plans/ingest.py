@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ampatlas.functions.projection import project_points
 from ampatlas.operators.joins import lookup_join
 from ampatlas.operators.ranking import rank_rows
-from ampatlas.operators.sessions import clean_months
+from ampatlas.operators.sessions import clean_in_place
 from ampatlas.operators.summaries import aggregate
 from ampatlas.session import side_by_side
 from ampatlas.settings import DEFAULTS, Settings
@@ -28,7 +28,7 @@ from ampatlas.sources.tables import ending_in, folder_fingerprint, list_files, r
 from ampatlas.sources.workbooks import read_registry
 from ampatlas.storage.folders import Folder
 from ampatlas.storage.scratch import stage
-from ampatlas.storage.store import StoredTable
+from ampatlas.storage.store import Monthly, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -133,18 +133,18 @@ def store_missing_months(history: DataFrame, target: str) -> None:
     table = raw_sessions(history.sparkSession, target)
     missing = {row[0] for row in history.select("source_month").distinct().collect()} - table.months()
     if missing or not table.exists():
-        table.replace_months(history.where(F.col("source_month").isin(missing)), missing)
+        table.replace_months(Monthly(history.where(F.col("source_month").isin(missing))), missing)
 
 
 def clean_stored_months(
     records: DataFrame, target: str, months: Collection[date] | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the cleaned table from the raw ``records``: all of it, or only the given source months."""
-    table = cleaned_sessions(records.sparkSession, target)
+    table, clean = cleaned_sessions(records.sparkSession, target), partial(clean_in_place, settings=settings)
     if months is None:
-        return table.replace(clean_months(records, settings))
+        return table.replace(Monthly(records, clean))
     chosen = records.where(F.col("source_month").isin(list(months)))
-    return table.replace_months(clean_months(chosen, settings), months)
+    return table.replace_months(Monthly(chosen, clean), months)
 
 
 def upsert_stations(delivery: Delivery, target: str) -> DataFrame:

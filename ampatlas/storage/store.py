@@ -11,10 +11,13 @@ Superseded files are removed only by the object that wrote them. Those of earlie
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from hashlib import sha256
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,7 +25,7 @@ from pyspark.sql.types import StructType
 from ampatlas.assertions import require_unique
 from ampatlas.functions.projection import SRID
 from ampatlas.operators.joins import fits_broadcast, table_bytes
-from ampatlas.session import small_table
+from ampatlas.session import side_by_side, small_table
 from ampatlas.storage.folders import Folder
 
 # A write's commit file has these names in turn: before the old files are out, before the new are in, and after.
@@ -31,6 +34,8 @@ _COMMITTED, _CLEARED, _DONE = _STATES = ("committed.json", "cleared.json", "done
 ROWS_PER_FILE = 2_000_000
 # ``merge`` gathers this many files of a month once they would together fit into one.
 MAX_SMALL_FILES = 16
+# A month is worth a job of its own if it has this many rows, and at least this share of the rows of its source files.
+MIN_MONTH_ROWS, _MIN_MONTH_SHARE = 100_000, 0.25
 
 # Standard quoting, with white space, line breaks and the difference of null and empty text preserved.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -41,6 +46,16 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0", "enforceSchema": False}}
 
 
+class Monthly(NamedTuple):
+    """The rows that ``derive`` makes of a ``source``, where each month comes from the same month there alone.
+
+    Large months that already lie together in the source's files are stored from there, without a shuffle or a sort.
+    """
+
+    source: DataFrame
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
 class StoredTable:
     """A table under ``path`` with a single writer, partitioned by the date column ``month`` if one is named.
 
@@ -86,17 +101,22 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been stored in {self._folder.path}")
         return self._scan(commit["entries"], schema or StructType.fromJson(commit["schema"]))
 
-    def replace(self, df: DataFrame, key: Sequence[str] = (), tag: str | None = None) -> DataFrame:
+    def replace(self, df: DataFrame | Monthly, key: Sequence[str] = (), tag: str | None = None) -> DataFrame:
         """Make ``df`` the whole table. If a ``key`` comes twice, fail and leave the table as it was."""
-        return self._write(self._gather(df), self._entries(), key, tag)
+        df, apart = self._set_apart(df)
+        return self._write(self._gather(df), self._entries(), key, tag, apart)
 
-    def replace_months(self, df: DataFrame, months: Iterable[date], tag: str | None = None) -> DataFrame:
+    def replace_months(self, df: DataFrame | Monthly, months: Iterable[date], tag: str | None = None) -> DataFrame:
         """Make ``df`` the rows of the given months, also where it has none; other months are not touched."""
         replaced = {f"{self.month}={month}" for month in months}
+        df, apart = self._set_apart(df)
         if commit := self._last_commit():
             # The months that stay may have columns that these lack.
-            df = df.unionByName(self._scan([], StructType.fromJson(commit["schema"])), allowMissingColumns=True)
-        return self._write(self._gather(df), sorted(replaced.intersection(commit.get("entries", []))), tag=tag)
+            columns = self._scan([], StructType.fromJson(commit["schema"]))
+            df = df.unionByName(columns, allowMissingColumns=True)
+            apart = {month: rows.unionByName(columns, allowMissingColumns=True) for month, rows in apart.items()}
+        retired = sorted(replaced.intersection(commit.get("entries", [])))
+        return self._write(self._gather(df), retired, tag=tag, apart=apart)
 
     def append(self, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``df`` as new files."""
@@ -192,19 +212,58 @@ class StoredTable:
     def _written(self, write: str) -> list[str]:
         return self._folder.names(f"{write}/rows/[!_.]*")
 
+    def _months_lying_together(self, source: DataFrame) -> list[date]:
+        try:
+            pieces = source.select(self.month, F.input_file_name().alias("file")).groupBy(self.month, "file").count()
+        except AnalysisException:
+            # A row of a join comes from no single file.
+            return []
+        pieces = pieces.where("file != ''").selectExpr("*", "sum(count) OVER (PARTITION BY file) AS scanned")
+        months = pieces.groupBy(self.month).agg(F.sum("count").alias("own"), F.sum("scanned").alias("scanned"))
+        large = months.dropna().where(f"own >= greatest({MIN_MONTH_ROWS}, {_MIN_MONTH_SHARE} * scanned)")
+        return sorted(row[0] for row in large.collect())
+
+    def _set_apart(self, df: DataFrame | Monthly) -> tuple[DataFrame, dict[date, DataFrame]]:
+        """The rows that must be gathered by month, and those of each month that need not be."""
+        if not isinstance(df, Monthly):
+            return df, {}
+        column, months = F.col(self.month), self._months_lying_together(df.source)
+        filters = [column.isNull() | ~column.isin(months), *(column == month for month in months)]
+        rest, *apart = side_by_side(self.spark, *(partial(df.derive, df.source.where(only)) for only in filters))
+        return rest, dict(zip(months, apart, strict=True))
+
+    def _save_files(self, df: DataFrame, subfolder: str, by: str | None = None) -> None:
+        options = {"maxRecordsPerFile": self._rows_per_file, **_WRITE_OPTIONS[self._format]}
+        df.write.save(f"{self._folder.path}/{subfolder}", self._format, partitionBy=by, **options)
+
+    def _save_month(self, subfolder: str, month: date, df: DataFrame) -> None:
+        entry, rows = f"{self.month}={month}", df.sortWithinPartitions(*self._sort_by) if self._sort_by else df
+        self._save_files(rows.drop(self.month), f"{subfolder}/{entry}")
+        # Spark writes a file even for no rows, but only a month with rows may have a folder.
+        if not self._scan([entry], df.schema, f"{subfolder}/").count():
+            self._folder.remove(f"{subfolder}/{entry}")
+
     def _save(self, df: DataFrame, subfolder: str) -> dict:
         """Write the data files, and return what else the commit should record about them."""
         if self.month:
             df = df.sortWithinPartitions(self.month, *self._sort_by)
-        options = {"maxRecordsPerFile": self._rows_per_file, **_WRITE_OPTIONS[self._format]}
-        df.write.save(f"{self._folder.path}/{subfolder}", self._format, partitionBy=self.month, **options)
+        self._save_files(df, subfolder, self.month)
         return {}
 
-    def _write(self, df: DataFrame, retired: list[str], key: Sequence[str] = (), tag: str | None = None) -> DataFrame:
+    def _write(
+        self,
+        df: DataFrame,
+        retired: list[str],
+        key: Sequence[str] = (),
+        tag: str | None = None,
+        apart: Mapping[date, DataFrame] | None = None,
+    ) -> DataFrame:
         staying, number = set(self._entries()).difference(retired), max(self._write_numbers(), default=0) + 1
         write = f"_writes/{number}"
         self._folder.create(write)
         notes = self._save(df, f"{write}/rows")
+        if apart:
+            side_by_side(self.spark, *(partial(self._save_month, f"{write}/rows", *item) for item in apart.items()))
         written = self._written(write)
         if key:
             require_unique(key, self._scan(written, df.schema, f"{write}/rows/"))

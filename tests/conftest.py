@@ -81,6 +81,20 @@ def staged(spark, monkeypatch) -> list[Staged]:
     return tables
 
 
+@pytest.fixture
+def saved(spark, monkeypatch) -> dict[str, str]:
+    """The physical plan of every write to a stored table during the test, by the folder written."""
+    plans, writer = {}, type(spark.range(0).write)
+    save = writer.save
+
+    def watched(self, path, *arguments, **options):
+        plans[path] = self._df._jdf.queryExecution().executedPlan().toString()
+        save(self, path, *arguments, **options)
+
+    monkeypatch.setattr(writer, "save", watched)
+    return plans
+
+
 @pytest.fixture
 def deliver(tmp_path_factory):
     """Writes files, given by name, to a new folder."""

@@ -118,3 +118,21 @@ def test_a_late_record_is_subtracted_and_added_once_without_touching_its_month(s
     found = {row["station_id"]: (row["sessions"], row["energy_kwh"]) for row in rows_of(table.read())}
     assert found == {"A": (300, 6000.0), "B": (1, None)}
     assert max(step.rows for step in staged) == 2
+
+
+def test_large_months_of_a_history_are_copied_and_cleaned_where_they_lie(spark, deliver, tmp_path, saved, monkeypatch):
+    monkeypatch.setattr("ampatlas.storage.store.MIN_MONTH_ROWS", 20)
+    january = [*map(record, range(30)), record(30, id_session=7, lasts=timedelta(hours=2))]
+    too_short = [record(n, source_month=FEBRUARY, lasts=timedelta(0)) for n in range(40, 70)]
+    records = frame(spark, "charge_sessions", [*january, *too_short, record(70, source_month=MARCH)])
+    history = stage(records.coalesce(1))
+    delivery = ingest.read_folder(spark, "sessions", deliver({"2024-04.csv": session_csv({})}))
+    (april,) = ingest.reload_months(history, delivery, tmp_path)
+
+    raw, cleaned = ingest.raw_sessions(spark, tmp_path), ingest.cleaned_sessions(spark, tmp_path)
+    earlier, expected = f"source_month < DATE'{april}'", sessions.clean_months(history)
+    assert_same_rows(raw.read().where(earlier).select(history.columns), history)
+    assert_same_rows(cleaned.read().where(earlier).select(expected.columns), expected)
+    assert cleaned.months() == raw.months() - {FEBRUARY} == {JANUARY, MARCH, april}
+    copying, cleaning = (plan for folder, plan in saved.items() if folder.endswith(str(JANUARY)))
+    assert "Exchange" not in copying and "Sort" not in copying and "REBALANCE" not in cleaning

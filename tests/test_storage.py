@@ -10,7 +10,7 @@ import pytest
 from ampatlas.errors import DataQualityError
 from ampatlas.storage.folders import Folder
 from ampatlas.storage.scratch import discard_scratch, shared_folder, stage
-from ampatlas.storage.store import StoredTable, export_csv, read_csv
+from ampatlas.storage.store import Monthly, StoredTable, export_csv, read_csv
 from tests.helpers import assert_same_rows, column, data_files, frame
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -56,6 +56,15 @@ def test_each_month_is_written_by_one_task(spark, tmp_path):
     assert len(data_files(tmp_path)) == 3
 
 
+@pytest.mark.parametrize("joined", [False, True])
+def test_large_months_that_are_scattered_over_their_source_are_still_gathered(spark, tmp_path, monkeypatch, joined):
+    monkeypatch.setattr("ampatlas.storage.store.MIN_MONTH_ROWS", 10)
+    rows = stage(spark.range(0, 600, 1, 4).selectExpr("id", "make_date(2024, id % 6 + 1, 1) AS month"))
+    source = rows.join(stage(spark.range(600)), "id") if joined else rows
+    assert_same_rows(StoredTable(spark, tmp_path, month="month").replace(Monthly(source)), rows)
+    assert len(data_files(tmp_path)) == 6
+
+
 @pytest.mark.parametrize("moves", range(7))
 def test_a_stop_during_the_swap_never_doubles_rows_and_is_mended_by_the_next_reader(spark, tmp_path, moves):
     StoredTable(spark, tmp_path).replace(spark.range(0, 4, 1, 2))
