@@ -16,6 +16,7 @@ from ampatlas.operators.stats.local_moran import lisa_classes, local_moran
 from ampatlas.operators.stats.moments import moments
 from ampatlas.plans.workspace import Workspace, layer
 from ampatlas.storage.scratch import stage
+from ampatlas.storage.store import Monthly
 
 MORAN_INDICATORS = ("sessions_per_month", "sessions_per_evse", "kwh_per_kw")
 EXPANSION_COLUMNS = (
@@ -96,7 +97,10 @@ class Study(Workspace):
     def road_coverage(self) -> DataFrame:
         return coverage.road_coverage(*self.side_by_side(Study.road_lengths, Study.municipal_supply))
 
-    @layer("clean_session_months", "record_id", _RECORDS, month="source_month")
+    def _cleaned_by_month(self) -> Monthly:
+        return Monthly(self.table("charge_sessions"), partial(sessions.clean_in_place, settings=self.settings))
+
+    @layer("clean_session_months", "record_id", _RECORDS, month="source_month", monthly=_cleaned_by_month)
     def cleaned_records(self) -> DataFrame:
         return sessions.clean_months(self.table("charge_sessions"), self.settings)
 

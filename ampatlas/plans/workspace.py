@@ -15,7 +15,7 @@ from ampatlas.settings import Settings
 from ampatlas.sources.tables import read_table, table_fingerprint
 from ampatlas.storage.buckets import BucketedTable
 from ampatlas.storage.scratch import scratch_path, stage
-from ampatlas.storage.store import StoredTable, export_csv, read_csv
+from ampatlas.storage.store import Monthly, StoredTable, export_csv, read_csv
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,8 @@ class Layer:
     ``depends_on`` names all input tables and settings behind it, directly or through other layers.
     A ``reused`` layer is read several times, so it is written out even when it is not stored. The others stay
     lazy, so that Spark prunes their columns and fuses them into the job that reads them. A stored layer may be
-    partitioned by a ``month`` column, or hashed into buckets by the columns ``bucket_by``.
+    partitioned by a ``month`` column, or hashed into buckets by the columns ``bucket_by``. ``monthly`` gives the
+    same rows as ``build``, in a form that can be stored month by month.
     """
 
     name: str
@@ -37,6 +38,7 @@ class Layer:
     reused: bool = False
     month: str | None = None
     bucket_by: tuple[str, ...] = ()
+    monthly: Callable[..., Monthly] | None = None
 
     def __get__(self, workspace: "Workspace | None", owner=None):
         return self if workspace is None else workspace.layer(self)
@@ -118,7 +120,7 @@ class Workspace:
             return self.layer(layer)
         with self._locks[layer]:
             if refresh or layer not in self._stored:
-                self._built[layer] = self._write(layer, layer.build(self), check_key or self._lasting)
+                self._built[layer] = self._write(layer, check_key or self._lasting)
             return self._built[layer]
 
     def origin(self, layer: Layer) -> str:
@@ -151,12 +153,13 @@ class Workspace:
             log.info("%s is up to date", layer.name)
             self._stored.add(layer)
             return self._table_of(layer).read()
-        rows = layer.build(self)
         if self._lasting:
-            return self._write(layer, rows)
+            return self._write(layer)
+        rows = layer.build(self)
         return stage(rows) if layer.reused else rows
 
-    def _write(self, layer: Layer, rows: DataFrame, check_key: bool = True) -> DataFrame:
+    def _write(self, layer: Layer, check_key: bool = True) -> DataFrame:
+        rows = (layer.monthly or layer.build)(self)
         table = self._table_of(layer).replace(rows, key=[layer.key] if check_key else [], tag=self._origin(layer))
         log.info("stored %s", layer.name)
         self._stored.add(layer)

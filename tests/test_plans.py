@@ -12,7 +12,7 @@ from ampatlas.operators.spatial.nearest_line import line_tree, nearest_line
 from ampatlas.plans import demand, views
 from ampatlas.plans.study import Study
 from ampatlas.storage.buckets import BucketedTable
-from tests.helpers import SqlTables, assert_same_rows
+from tests.helpers import SqlTables, assert_same_rows, by_key, frame, record
 
 
 @pytest.fixture
@@ -67,6 +67,15 @@ def test_no_geometry_is_a_shuffle_key(shuffling, small_dir, plan, staged):
     assert not any(re.search(r"hashpartitioning\([^)]*geom", table.plan) for table in staged)
 
 
+def test_a_study_stores_large_cleaned_months_without_gathering_them(spark, tmp_path, saved, monkeypatch):
+    monkeypatch.setattr("ampatlas.storage.store.MIN_MONTH_ROWS", 20)
+    records = frame(spark, "charge_sessions", [*map(record, range(30)), record(30, id_session=7)])
+    records.coalesce(1).write.parquet(str(tmp_path / "charge_sessions.parquet"))
+    assert set(by_key(Study(spark, tmp_path, tmp_path / "study").cleaned_records, "record_id")) == set(range(30))
+    (month,) = (text for folder, text in saved.items() if "source_month=" in folder)
+    assert "REBALANCE" not in month and re.search("BroadcastHashJoin .*LeftAnti", month)
+
+
 def test_outcomes_take_one_scan_and_one_shuffle_of_the_records(study, plan):
     text = plan(sessions.record_outcomes(study.table("charge_sessions"), study.supply))
     assert len(shuffle_keys(text)) == text.count("charge_sessions.parquet") == 1
