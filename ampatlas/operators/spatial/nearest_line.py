@@ -4,6 +4,9 @@ The segments are sorted along a space-filling curve and packed into a tree of bo
 Faloutsos 1993), whose levels are tables. All points descend it together, one join per level. On each level a
 point drops the boxes that lie beyond a segment which another box is known to hold (Roussopoulos, Kelley and
 Vincent 1995). It thus meets only a few boxes per level, even if a whole dense network lies far away from it.
+
+A point sets out with a ``reach``: its distance to the segments beside it on the curve. Whatever lies beyond is dropped
+within the joins, so that only a small part of what the point meets is ever sorted or shuffled.
 """
 
 import math
@@ -56,8 +59,10 @@ def _pieces(segments: DataFrame, max_length: float) -> DataFrame:
 
 def _within_reach(candidates: DataFrame, by: list[str]) -> DataFrame:
     """Keep the boxes that may hold a point's nearest segment, or one that ties with it, as the next ``parent``."""
-    reach = f"min({_SURE_DISTANCE}) OVER (PARTITION BY {', '.join(by)}) + {2 * TIE_M} AS reach"
-    return candidates.selectExpr("*", reach).where(f"{_LEAST_DISTANCE} <= reach").selectExpr(*by, "node AS parent")
+    near = candidates.selectExpr(*by, "reach", "node", f"{_LEAST_DISTANCE} AS gap", f"{_SURE_DISTANCE} AS sure")
+    reach = f"least(reach, min(sure) OVER (PARTITION BY {', '.join(by)}) + {2 * TIE_M}) AS reach"
+    near = near.where("gap <= reach").selectExpr(*by, reach, "node AS parent", "gap")
+    return near.where("gap <= reach").drop("gap")
 
 
 def _meet(visits: DataFrame, children: DataFrame, count: float, by: list[str]) -> DataFrame:
@@ -68,6 +73,16 @@ def _meet(visits: DataFrame, children: DataFrame, count: float, by: list[str]) -
     return lookup_join(visits, children, ["parent"], by, lookup_bytes=size)
 
 
+def _with_reach(points: DataFrame, tree: LineTree) -> DataFrame:
+    """Add a ``reach`` that takes in a segment of the lowest box at the point's place on the curve, and any ties."""
+    by = points.columns
+    starts = tree.boxes.where("level = 0").selectExpr("z_coarse", "1 AS starts")
+    placed = points.selectExpr("*", z_order()[0], "0 AS starts").unionByName(starts, allowMissingColumns=True)
+    ranked = rank_rows(placed, ["z_coarse", "starts", *by], running="starts").where("starts = 0")
+    visits = ranked.selectExpr(*by, "greatest(running_total - 1, 0) AS parent")
+    return aggregate(_meet(visits, tree.leaves, tree.size, by), by, reach=f"min({segment_distance()}) + {2 * TIE_M}")
+
+
 def line_tree(lines: DataFrame, key: str) -> LineTree:
     """Pack the segments of the lines in ``geom`` into a tree, which can serve any number of searches."""
     # Copies of a segment cannot win a search that breaks ties by key.
@@ -77,11 +92,13 @@ def line_tree(lines: DataFrame, key: str) -> LineTree:
 
     placed = pieces.selectExpr("*", "(west + east) / 2 AS x", "(south + north) / 2 AS y").selectExpr("*", *z_order())
     ranked = rank_rows(placed, ["z_coarse", "z_fine", *SEGMENT])
-    leaves = stage(ranked.selectExpr(f"(rank - 1) div {_FAN_OUT} AS parent", *pieces.columns))
+    leaves = stage(ranked.selectExpr(f"(rank - 1) div {_FAN_OUT} AS parent", "z_coarse", *pieces.columns))
     levels = max(math.ceil(math.log(most_pieces, _FAN_OUT)) - 1, 1)
     ancestors = ", ".join(f"parent div {_FAN_OUT**level}" for level in range(levels))
-    lowest = aggregate(leaves, ["parent"], **_BOX).selectExpr(f"posexplode(array({ancestors})) AS (level, node)", *_BOX)
-    boxes = stage(aggregate(lowest, ["level", "node"], **_BOX).selectExpr("*", f"node div {_FAN_OUT} AS parent"))
+    bounds = {**_BOX, "z_coarse": "min(z_coarse)"}
+    lowest = aggregate(leaves, ["parent"], **bounds)
+    lowest = lowest.selectExpr(f"posexplode(array({ancestors})) AS (level, node)", *bounds)
+    boxes = stage(aggregate(lowest, ["level", "node"], **bounds).selectExpr("*", f"node div {_FAN_OUT} AS parent"))
     return LineTree(key, leaves.select("parent", key, *SEGMENT), boxes, levels, most_pieces)
 
 
@@ -91,9 +108,9 @@ def nearest_line(points: DataFrame, tree: LineTree) -> DataFrame:
     Distances within a micrometre tie, and the lowest key wins. Without any segment the result is empty.
     """
     # A generator hides from Spark that the root is a constant, which would turn the first join into a nested loop.
-    by, visits = points.columns, points.selectExpr("*", "explode(array(0L)) AS parent")
+    by, visits = points.columns, _with_reach(points, tree).selectExpr("*", "explode(array(0L)) AS parent")
     for level in reversed(range(tree.levels)):
         count = tree.size / _FAN_OUT ** (level + 1) + 1
         visits = _within_reach(_meet(visits, tree.boxes.where(f"level = {level}"), count, by), by)
-    pairs = _meet(visits, tree.leaves, tree.size, by).selectExpr(*by, tree.key, f"{segment_distance()} AS distance")
-    return closest_per_group(pairs, by, tree.key)
+    pairs = _meet(visits, tree.leaves, tree.size, by).selectExpr("*", f"{segment_distance()} AS distance")
+    return closest_per_group(pairs.where("distance <= reach").select(*by, tree.key, "distance"), by, tree.key)

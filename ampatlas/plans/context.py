@@ -145,6 +145,8 @@ def context_crosstabs(spark: SparkSession, data_dir: str, **options) -> DataFram
 def station_context(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The final table per analysed station, built on the expansion study's exports, with the context tables."""
     study = Study(spark, data_dir, **options)
+    # Every branch below needs the supply, and would otherwise place the whole registry on the map again.
+    study.store(Study.supply, check_key=False)
     _, cover, roads = study.side_by_side(
         lambda: export_stations(study, study.expansion), Study.land_cover, Study.nearest_roads
     )

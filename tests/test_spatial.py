@@ -108,6 +108,20 @@ def test_a_town_far_from_a_dense_network_meets_few_of_its_segments(spark, monkey
     assert few < 100 * 1000 and many < 2 * 8 * few
 
 
+def test_within_a_dense_network_few_segments_per_point_are_sorted(spark, monkeypatch):
+    ranked, closest = [], nearest_line.closest_per_group
+    monkeypatch.setattr(nearest_line, "closest_per_group", lambda df, *rest: ranked.append(df) or closest(df, *rest))
+    random = np.random.default_rng(8)
+    town, starts = random.uniform(-900, 900, (300, 2)), random.uniform(-1000, 1000, (4000, 2))
+    ends = np.hstack([starts, starts + random.normal(0, 100, starts.shape)])
+    roads = frame(spark, ROADS, [(number, [path(*row)]) for number, row in enumerate(ends)])
+    found = by_key(nearest_roads(frame(spark, POINTS, [(n, *spot) for n, spot in enumerate(town)]), roads), "point_id")
+    segments = brute_force.segments([path(*row) for row in ends])
+    for number, spot in enumerate(town):
+        assert found[number]["distance"] == pytest.approx(brute_force.distance(*spot, segments), abs=1e-6)
+    assert ranked[0].count() < 10 * len(town)
+
+
 def test_without_any_segment_no_line_is_nearest(spark):
     roads = frame(spark, ROADS, [(1, None), (2, [path(0, 5)])])
     assert nearest_roads(frame(spark, POINTS, [(1, 0.0, 0.0)]), roads).isEmpty()
