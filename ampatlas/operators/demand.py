@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ampatlas.functions.calendar import DAY_PERIODS, MICROSECONDS_PER_MINUTE, REST_PERIODS, SEASONS, total_minutes
 from ampatlas.functions.labels import pressure_class
 from ampatlas.functions.numbers import flag, mean, ratio
+from ampatlas.operators.joins import broadcast_if_small
 from ampatlas.operators.ranking import pseudonymize
 from ampatlas.operators.scope import complete_case
 from ampatlas.operators.stats.quantiles import Wanted, counted_quantiles, exact_quantiles
@@ -175,7 +176,7 @@ def station_features(demand: DataFrame, supply: DataFrame, cuts: Sequence[float]
 
 def station_months(totals: DataFrame, supply: DataFrame, cuts: Sequence[float] = DEFAULTS.pressure_cuts) -> DataFrame:
     """Add the pressure and its class to each station's number of ``sessions`` in a month."""
-    return totals.join(supply.selectExpr("station_id", "evses"), "station_id").selectExpr(
+    return totals.join(broadcast_if_small(supply.selectExpr("station_id", "evses")), "station_id").selectExpr(
         *totals.columns,
         f"{ratio('sessions', 'evses')} AS sessions_per_evse",
         f"{pressure_class('sessions', cuts)} AS pressure_class",

@@ -26,17 +26,23 @@ class RunningTotals:
         """What must be stored to go on later."""
         return [*self.keys, self.count, *(f"{name}_{part}" for name in self.amounts for part in ("sum", "values"))]
 
+    def of_each(self, changes: DataFrame) -> DataFrame:
+        """What each signed row adds to its group, for ``add_up`` to sum in the same shuffle as the stored totals."""
+        measures = [f"bigint(sign) AS {self.count}"]
+        for name in self.amounts:
+            measures.append(f"CAST(if(sign < 0, -{name}, {name}) AS decimal(38, 15)) AS {name}_sum")
+            measures.append(f"bigint(if({name} IS NULL, 0, sign)) AS {name}_values")
+        return changes.selectExpr(*self.keys, *measures)
+
     def of_changes(self, changes: DataFrame) -> DataFrame:
         """What signed rows add to each group that they touch."""
-        measures = {self.count: "sum(sign)"}
-        for name in self.amounts:
-            measures[f"{name}_sum"] = f"CAST(sum(if(sign < 0, -{name}, {name})) AS decimal(38, 15))"
-            measures[f"{name}_values"] = f"sum(if({name} IS NULL, 0, sign))"
-        return aggregate(changes, self.keys, **measures)
+        return self._sums(self.of_each(changes))
 
     def add_up(self, *totals: DataFrame) -> DataFrame:
         """The sum of stored totals and changes, with each amount also as a double under its own name."""
-        parts = reduce(DataFrame.union, (part.select(*self.columns) for part in totals))
-        sums = aggregate(parts, self.keys, **{name: f"sum({name})" for name in self.columns[len(self.keys) :]})
+        sums = self._sums(reduce(DataFrame.union, (part.select(*self.columns) for part in totals)))
         shown = (f"if({name}_values = 0, NULL, double({name}_sum)) AS {name}" for name in self.amounts)
         return sums.where(f"{self.count} != 0").selectExpr("*", *shown)
+
+    def _sums(self, parts: DataFrame) -> DataFrame:
+        return aggregate(parts, self.keys, **{name: f"sum({name})" for name in self.columns[len(self.keys) :]})

@@ -58,9 +58,14 @@ def filter_session_bounds(records: DataFrame, settings: Settings = DEFAULTS) ->
     return with_plain_names(records).where(" AND ".join(_record_limits(settings).values()))
 
 
-def _place_in_session(*finer: str, ties: str = "record_id") -> str:
-    """1 for a session's final record, which has the latest end and, among such, was loaded first."""
-    return f"row_number() OVER (PARTITION BY {', '.join([*SESSION_KEY, *finer])} ORDER BY end_time DESC, {ties})"
+def _session_order(*finer: str, ties: str = "record_id") -> str:
+    """A window led by a session's final record, which has the latest end and, among such, was loaded first."""
+    return f"PARTITION BY {', '.join([*SESSION_KEY, *finer])} ORDER BY end_time DESC, {ties}"
+
+
+def _place_in_session(*finer: str) -> str:
+    """1 for a session's final record."""
+    return f"row_number() OVER ({_session_order(*finer)})"
 
 
 def dedup_sessions(records: DataFrame) -> DataFrame:
@@ -68,15 +73,18 @@ def dedup_sessions(records: DataFrame) -> DataFrame:
     return records.selectExpr("*", f"{_place_in_session()} AS place").where("place = 1").drop("place")
 
 
-def session_changes(records: DataFrame, final: DataFrame) -> DataFrame:
-    """The new ``records`` that win their session, with ``sign`` 1, and with -1 the ``final`` ones that they beat.
+def session_changes(records: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The new ``records`` that win their session, with ``sign`` 1, and with -1 the ``earlier`` ones that they beat.
 
+    Only the final one of a session's earlier records can be beaten, so those it superseded may stay among them.
     Only records that may share their session are shuffled. A record does not beat a copy of itself.
     """
-    both = records.selectExpr("*", "1 AS sign").union(final.selectExpr(*records.columns, "-1 AS sign"))
+    both = records.selectExpr("*", "1 AS sign").union(earlier.selectExpr(*records.columns, "-1 AS sign"))
     alone, rivals = split_repeats(both, SESSION_KEY)
-    ranked = rivals.selectExpr("*", f"{_place_in_session(ties='record_id, sign')} AS place")
-    return alone.where("sign > 0").union(stage(ranked.where("(place = 1) = (sign > 0)").drop("place")))
+    so_far = f"OVER ({_session_order(ties='record_id, sign')} ROWS UNBOUNDED PRECEDING)"
+    ranked = rivals.selectExpr("*", f"row_number() {so_far} AS place", f"count_if(sign < 0) {so_far} AS earlier_place")
+    changed = ranked.where("if(sign > 0, place = 1, place > 1 AND earlier_place = 1)").drop("place", "earlier_place")
+    return alone.where("sign > 0").union(stage(changed))
 
 
 def clean_months(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,6 +10,7 @@ Superseded files are removed only by the object that wrote them. Those of earlie
 """
 
 import json
+import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
@@ -32,7 +33,7 @@ from ampatlas.storage.folders import Folder
 _COMMITTED, _CLEARED, _DONE = _STATES = ("committed.json", "cleared.json", "done.json")
 
 ROWS_PER_FILE = 2_000_000
-# ``merge`` gathers this many files of a month once they would together fit into one.
+# ``merge`` and ``extend`` gather this many files of a folder once they would together fit into one.
 MAX_SMALL_FILES = 16
 # A month is worth a job of its own if it has this many rows, and at least this share of the rows of its source files.
 MIN_MONTH_ROWS, _MIN_MONTH_SHARE = 100_000, 0.25
@@ -56,6 +57,17 @@ class Monthly(NamedTuple):
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
+def vicinity(rows: DataFrame, month: str | None, order: str | None) -> tuple[Column, Column]:
+    """Two filters that let a scan skip files: the rows' values of ``month``, and their range of ``order``."""
+    if not (month or order):
+        return F.lit(True), F.lit(True)
+    ends = (f"string({end}({order or 0}))" for end in ("min", "max"))
+    months, *bounds = rows.selectExpr(f"collect_set({month or 0})", *ends).first()
+    bounds = (F.lit(bound).cast(rows.schema[order].dataType) for bound in bounds)
+    in_months = F.col(month).isin(months) if month else F.lit(True)
+    return in_months, F.col(order).between(*bounds) if order else F.lit(True)
+
+
 class StoredTable:
     """A table under ``path`` with a single writer, partitioned by the date column ``month`` if one is named.
 
@@ -122,6 +134,17 @@ class StoredTable:
         """Add ``df`` as new files."""
         return self._write(self._gather(df), [], tag=tag)
 
+    def extend(self, df: DataFrame, tag: str | None = None) -> DataFrame:
+        """``append`` for an unpartitioned table that takes many writes: small files are gathered once they crowd."""
+        small = set(self._entries())
+        if len(small) >= MAX_SMALL_FILES:
+            files = self.read().selectExpr("_metadata.file_name").groupBy("file_name").count()
+            small -= {name for name, rows in files.collect() if rows * MAX_SMALL_FILES > self._rows_per_file}
+        if len(small) < MAX_SMALL_FILES:
+            return self.append(df, tag)
+        gathered = self._scan(sorted(small), df.schema).coalesce(math.ceil(len(small) / MAX_SMALL_FILES))
+        return self._write(df.union(gathered), sorted(small), tag=tag)
+
     def merge(self, df: DataFrame, outdated: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``df``, and drop the stored rows that equal a row of the stored table ``outdated`` in its columns.
 
@@ -147,14 +170,7 @@ class StoredTable:
 
     def vicinity(self, rows: DataFrame) -> tuple[Column, Column]:
         """Two filters that let a scan skip files: the months of the rows, and their range of the first sort column."""
-        order = next((name for name in self._sort_by[:1] if name in rows.columns), None)
-        if not (self.month or order):
-            return F.lit(True), F.lit(True)
-        ends = (f"string({end}({order or 0}))" for end in ("min", "max"))
-        months, *bounds = rows.selectExpr(f"collect_set({self.month or 0})", *ends).first()
-        bounds = (F.lit(bound).cast(rows.schema[order].dataType) for bound in bounds)
-        in_months = F.col(self.month).isin(months) if self.month else F.lit(True)
-        return in_months, F.col(order).between(*bounds) if order else F.lit(True)
+        return vicinity(rows, self.month, next((name for name in self._sort_by[:1] if name in rows.columns), None))
 
     def _files_to_rewrite(self, outdated: DataFrame) -> tuple[list[str], list[str]]:
         """The small files that hold an outdated row or crowd their month, and the large ones that hold such a row."""

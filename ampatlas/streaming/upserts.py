@@ -1,25 +1,28 @@
 """Keep cleaned sessions and monthly station demand current while charge records stream in.
 
 A correction may come months late and must still win, so there is no watermark and the state is a stored
-table. A batch adds its winners as new files, and rewrites only the files that hold a record it supersedes.
+table. A batch adds its winners as new files, and rewrites at most the files that hold a record it supersedes.
 Keeping the final record of a session is the same whatever the order or repetition of the records, so restarts
 and replays cannot change the result.
 """
 
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ampatlas.functions.calendar import month_of
 from ampatlas.operators import sessions
 from ampatlas.operators.demand import station_months
+from ampatlas.operators.joins import fits_broadcast, total_bytes
 from ampatlas.operators.running_totals import RunningTotals
 from ampatlas.schemas import SCHEMAS
 from ampatlas.session import small_table
 from ampatlas.settings import DEFAULTS, Settings
 from ampatlas.storage.scratch import passing_scratch, stage
-from ampatlas.storage.store import StoredTable
+from ampatlas.storage.store import StoredTable, vicinity
 from ampatlas.streaming import arrivals
 
 # The most rows that one correction makes a batch rewrite.
@@ -27,17 +30,12 @@ ROWS_PER_FILE = 250_000
 
 # All that is needed to find a session's final record and to add it to its station's month.
 _COUNTED_COLUMNS = (
-    "record_id", "source_month", "id_session", "station_id", "connector_id", "start_time", "end_time",
-    "party_id", "total_energy", "total_duration",
+    "record_id", "source_month", "id_session", "station_id", "start_time", "end_time",
+    "party_id", "total_energy", "total_duration", "if(id_session IS NULL, connector_id, NULL) AS connector_id",
 )
 _MONTH_TOTALS = RunningTotals(("station_id", "start_month"), "sessions", ("energy_kwh",))
 
 
-def _record_table(spark: SparkSession, path: str, month: str) -> StoredTable:
-    """Sessions that start together lie together, as their corrections tend to arrive together."""
-    return StoredTable(spark, path, month, rows_per_file=ROWS_PER_FILE, sort_by=["start_time"])
-
-
 def _changes(table: StoredTable, records: DataFrame) -> DataFrame:
     """Of records within the limits, those that win, with ``sign`` 1, and with -1 the stored ones that they beat."""
     if not table.exists():
@@ -46,10 +44,10 @@ def _changes(table: StoredTable, records: DataFrame) -> DataFrame:
     return sessions.session_changes(records, table.read().where(in_months & in_period))
 
 
-def _apply(table: StoredTable, changes: DataFrame, tag: str | None = None) -> None:
+def _apply(table: StoredTable, changes: DataFrame) -> None:
     beaten = (f"if(sign < 0, {name}, NULL) AS {name}" for name in ("start_time", "record_id"))
     outdated = stage(changes.selectExpr(table.month, *beaten).distinct())
-    table.merge(changes.where("sign > 0").drop("sign"), outdated, tag)
+    table.merge(changes.where("sign > 0").drop("sign"), outdated)
 
 
 class SessionUpserts:
@@ -58,7 +56,10 @@ class SessionUpserts:
     def __init__(self, spark: SparkSession, target: str, settings: Settings = DEFAULTS):
         self._checkpoint = f"{target}/_checkpoints/session_upserts"
         self._settings = settings
-        self.records = _record_table(spark, f"{target}/clean_session_months", "source_month")
+        # Sessions that start together lie together, as their corrections tend to arrive together.
+        self.records = StoredTable(
+            spark, f"{target}/clean_session_months", "source_month", rows_per_file=ROWS_PER_FILE, sort_by=["start_time"]
+        )
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         return arrivals.start(records, self.apply_batch, self._checkpoint, every)
@@ -77,9 +78,12 @@ class SessionUpserts:
 class StationMonths:
     """Each station's demand and pressure class per month under ``target``, against a fixed ``supply``.
 
-    A batch adds its winning records to the stored totals and subtracts those they supersede, so its work follows its
-    own size and not that of the months it touches. A change must be added exactly once. It is therefore first stored
-    as a journal, under a new tag, and each of the two tables takes that tag on together with the change.
+    A batch adds its winning records to the stored totals and subtracts those they supersede, so it never sums the
+    records of a month again. A change must be added exactly once. It is therefore first appended to a journal, under
+    a new tag, and the totals take that tag on together with the change.
+
+    Later batches find their rivals in the same journal. Superseded records stay in it, and its files follow the order
+    of arrival, so a record is stored without a shuffle or a sort, and a correction rewrites none.
     """
 
     def __init__(self, supply: DataFrame, target: str, settings: Settings = DEFAULTS):
@@ -87,8 +91,7 @@ class StationMonths:
         self._checkpoint = f"{target}/_checkpoints/station_months"
         self._supply = supply
         self._settings = settings
-        self._journal = StoredTable(spark, f"{target}/station_month_changes")
-        self.records = _record_table(spark, f"{target}/station_month_records", "start_month")
+        self._journal = StoredTable(spark, f"{target}/station_month_journal", rows_per_file=ROWS_PER_FILE)
         self.months = StoredTable(
             spark, f"{target}/station_months", "start_month", rows_per_file=ROWS_PER_FILE, sort_by=["station_id"]
         )
@@ -96,30 +99,54 @@ class StationMonths:
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         return arrivals.start(records, self.apply_batch, self._checkpoint, every)
 
-    def _add_to_months(self, changes: DataFrame, tag: str) -> None:
-        unified = sessions.unify_sessions(changes.drop("start_month"), self._settings)
-        clean = sessions.valid_sessions(unified, self._supply).where(sessions.plausible_energy(self._settings))
+    def _rated(self, *totals: DataFrame) -> DataFrame:
+        return station_months(_MONTH_TOTALS.add_up(*totals), self._supply, self._settings.pressure_cuts)
+
+    def _add_to_stations(self, clean: DataFrame, tag: str) -> None:
+        """Replace just the totals that change."""
         parts = [stage(_MONTH_TOTALS.of_changes(clean))]
         touched = parts[0].select(*_MONTH_TOTALS.keys)
         if self.months.exists():
             in_months, in_stations = self.months.vicinity(touched)
-            parts.append(self.months.read().where(in_months & in_stations).join(touched, touched.columns, "left_semi"))
-        rated = station_months(_MONTH_TOTALS.add_up(*parts), self._supply, self._settings.pressure_cuts)
-        self.months.merge(rated, touched, tag)
+            near = self.months.read().where(in_months & in_stations)
+            parts.append(near.join(F.broadcast(touched), touched.columns, "left_semi"))
+        self.months.merge(self._rated(*parts), touched, tag)
+
+    def _add_to_months(self, clean: DataFrame, months: list[date], tag: str) -> None:
+        """Replace all totals of the months. Picking out very many would shuffle them more often than summing does."""
+        stored = [self.months.read().where(F.col("start_month").isin(months))] if self.months.exists() else []
+        self.months.replace_months(self._rated(_MONTH_TOTALS.of_each(clean), *stored), months, tag)
 
     def _follow_journal(self) -> None:
         tag = self._journal.tag()
-        if self.records.tag() != tag:
-            _apply(self.records, self._journal.read(), tag)
-        if self.months.tag() != tag:
-            self._add_to_months(self._journal.read(), tag)
+        if self.months.tag() == tag:
+            return
+        if tag is None:
+            raise ValueError("the stored station months have no journal; stream the records into a new folder")
+        changes = self._journal.read().where(F.col("tag") == tag)
+        unified = sessions.unify_sessions(changes.drop("start_month"), self._settings)
+        clean = sessions.valid_sessions(unified, self._supply).where(sessions.plausible_energy(self._settings))
+        keys = changes.select(*_MONTH_TOTALS.keys)
+        size, months = keys.selectExpr(total_bytes(keys), "collect_set(start_month)").first()
+        if fits_broadcast(self.months.spark, size):
+            self._add_to_stations(clean, tag)
+        else:
+            self._add_to_months(clean, months, tag)
+
+    def _earlier(self, records: DataFrame) -> DataFrame:
+        """The records that once won a session which one of these may belong to."""
+        if not self._journal.exists():
+            return records.limit(0)
+        in_months, in_period = vicinity(records, "start_month", "start_time")
+        return self._journal.read().where(in_months & in_period).where("sign > 0")
 
     def apply_batch(self, records: DataFrame, batch_id: int | None = None) -> None:
         usable = sessions.filter_session_bounds(records, self._settings)
         dated = usable.selectExpr(*_COUNTED_COLUMNS, f"{month_of('start_time')} AS start_month")
         with passing_scratch(records.sparkSession):
             self._follow_journal()
-            self._journal.replace(_changes(self.records, dated), tag=uuid4().hex)
+            changes, tag = sessions.session_changes(dated, self._earlier(dated)), uuid4().hex
+            self._journal.extend(changes.withColumn("tag", F.lit(tag)), tag)
             self._follow_journal()
 
     def read(self) -> DataFrame:

@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ampatlas.__main__ import main
+from ampatlas.operators.joins import BROADCAST_SETTING
 from ampatlas.plans.study import Study
 from ampatlas.sources.tables import read_table
+from ampatlas.storage.store import MAX_SMALL_FILES, StoredTable
 from ampatlas.streaming.arrivals import watch_session_files, watch_table
 from ampatlas.streaming.file_loader import SessionFileLoader
 from ampatlas.streaming.upserts import SessionUpserts, StationMonths
@@ -162,3 +164,65 @@ def test_station_months_stage_no_copy_of_a_batch_beside_their_journal(spark, tmp
     table.apply_batch(frame(spark, "charge_sessions", [*map(record, range(200, 400)), correction]))
     assert list(map(tuple, table.read().collect())) == [("A", date(2024, 1, 1), 400, 7990.0, 200.0, "Alta")]
     assert max(step.rows for step in staged) == 2
+
+
+def two_stations(spark):
+    schema = "station_id string, municipality_code string, district string, max_watts int, evses long"
+    return frame(spark, schema, [("A", "0101", "D", 22_000, 2), ("B", "0101", "D", 22_000, 1)])
+
+
+def test_station_months_store_a_record_once_and_without_a_shuffle(spark, tmp_path, saved):
+    table = StationMonths(two_stations(spark), tmp_path)
+    table.apply_batch(frame(spark, "charge_sessions", [*map(record, range(200))]))
+    correction = record(400, id_session=7, lasts=timedelta(hours=2))
+    table.apply_batch(frame(spark, "charge_sessions", [*map(record, range(200, 400)), correction]))
+    plans = [plan for path, plan in saved.items() if "/station_months/" not in path]
+    assert len(plans) == 2 and not any("Exchange hashpartitioning" in plan or "Sort " in plan for plan in plans)
+    assert list(map(tuple, table.read().collect())) == [("A", date(2024, 1, 1), 400, 8000.0, 200.0, "Alta")]
+
+
+def test_a_large_batch_joins_no_stored_totals_by_a_shuffle(spark, tmp_path, saved):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "200")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = StationMonths(two_stations(session), tmp_path)
+    others = [record(100, id_charging_station="B"), record(101, datetime(2023, 11, 5))]
+    table.apply_batch(frame(session, "charge_sessions", [*map(record, range(20)), *others]))
+    table.apply_batch(frame(session, "charge_sessions", [*map(record, range(20, 40))]))
+    plans = [plan for path, plan in saved.items() if "/station_months/" in path]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2, 2]
+    assert sorted(tuple(row)[:3] for row in table.read().collect()) == [
+        ("A", date(2023, 11, 1), 1), ("A", date(2024, 1, 1), 40), ("B", date(2024, 1, 1), 1),
+    ]
+
+
+def test_a_session_that_is_corrected_again_and_again_counts_once(any_session, tmp_path):
+    def version(hours: int, **changes) -> dict:
+        return record(hours, id_session=1, lasts=timedelta(hours=hours), total_energy=hours, **changes)
+
+    def after(*records: dict) -> list[tuple]:
+        table = StationMonths(two_stations(any_session), tmp_path)
+        table.apply_batch(frame(any_session, "charge_sessions", list(records)))
+        return [(row.station_id, row.sessions, row.energy_kwh) for row in table.read().collect()]
+
+    assert after(version(1)) == [("A", 1, 1.0)]
+    assert after(version(3, id_charging_station="B")) == [("B", 1, 3.0)]
+    assert after(version(1), version(2)) == [("B", 1, 3.0)]
+    assert after(version(4), version(5)) == [("A", 1, 5.0)]
+    assert after(version(6, id_charging_station="unknown")) == []
+
+
+def test_station_months_without_their_journal_are_not_added_to(spark, tmp_path):
+    table = StationMonths(two_stations(spark), tmp_path)
+    table.months.replace(frame(spark, "station_id string, start_month date", [("A", date(2024, 1, 1))]), tag="other")
+    with pytest.raises(ValueError, match="no journal"):
+        table.apply_batch(frame(spark, "charge_sessions", [record(1)]))
+
+
+def test_a_journal_gathers_its_small_files_and_leaves_the_large_ones(spark, tmp_path):
+    journal = StoredTable(spark, tmp_path, rows_per_file=10 * MAX_SMALL_FILES)
+    large = set(journal.extend(spark.range(0, 100, 1, 1)).inputFiles())
+    journal.extend(spark.range(100, 100 + MAX_SMALL_FILES, 1, MAX_SMALL_FILES))
+    rows = journal.extend(spark.range(100 + MAX_SMALL_FILES, 200, 1, 2))
+    assert sorted(row.id for row in rows.collect()) == list(range(200))
+    assert len(rows.inputFiles()) == 4 and large < set(rows.inputFiles())
